@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.scalar import exact_percentage
 from segmentry.functions.sql_text import quote, text
-from segmentry.operators.aggregates import aggregate, moment_measures
+from segmentry.operators.aggregates import aggregate
 from segmentry.operators.columns import numeric_columns
 from segmentry.operators.frequencies import modes, top_values
+from segmentry.operators.joins import with_summary
 from segmentry.operators.quantiles import QUARTILES, named_quantiles
 from segmentry.operators.reshape import stack_numbers, with_all_levels
 from segmentry.scratch import hold, local_table
@@ -95,12 +96,21 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[s
 
 
 def describe_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``describe`` for a long table of ``keys`` and ``value``."""
-    extremes = ["min(value) AS min_value", "max(value) AS max_value"]
-    moments = aggregate(values, keys, [*moment_measures("value"), *extremes])
-    quartiles = named_quantiles(values, keys, QUARTILES).drop("n")
-    described = moments.join(quartiles, list(keys)).withColumn("std", F.sqrt("variance"))
-    return described.selectExpr(*map(quote, keys), "n", *STATISTICS)
+    """``describe`` for a long table of ``keys`` and ``value``.
+
+    The spread is taken about the median, which keeps it accurate for long codes and coordinates
+    whose values differ only in their last digits.
+    """
+    quartiles = named_quantiles(values, keys, QUARTILES)
+    measures = [
+        "count(*) AS n",
+        "avg(value) AS mean",
+        "stddev_samp(value - median) AS std",
+        "min(value) AS min_value",
+        *[f"max({name}) AS {name}" for name in QUARTILES],
+        "max(value) AS max_value",
+    ]
+    return aggregate(with_summary(values, quartiles, keys), keys, measures)
 
 
 def column_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:

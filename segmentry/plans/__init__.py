@@ -5,14 +5,25 @@ stores tables takes ``output_dir``, which defaults to a new folder under ``spark
 Beside each module of jobs, a ``*_sql`` module states their results in DuckDB SQL for the tests.
 """
 
+import importlib
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-JOBS: dict[str, Callable[..., DataFrame]] = {}
+Job = Callable[..., DataFrame]
 
+_JOBS: dict[str, Job] = {}
 
-def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+
+def job(function: Job) -> Job:
     """Offer a function on the command line under its own name."""
-    JOBS[function.__name__] = function
+    _JOBS[function.__name__] = function
     return function
+
+
+def all_jobs() -> dict[str, Job]:
+    """The jobs of every module in this package, by name."""
+    for module in pkgutil.walk_packages(__path__, f"{__name__}."):
+        importlib.import_module(module.name)
+    return dict(_JOBS)

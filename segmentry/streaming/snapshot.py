@@ -1,16 +1,19 @@
 """The study year's snapshot of sales, kept current batch by batch instead of being rebuilt."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from segmentry.operators.columns import conform
 from segmentry.operators.joins import latest_per_key
 from segmentry.plans.properties.acquire import sold_properties
 from segmentry.plans.properties.domain import STUDY_YEAR
 from segmentry.sources.merged_table import MergedTable
+from segmentry.streaming.feeds import UNTIL_CAUGHT_UP
 
 SALE_SCHEMA = "transaction_id bigint, parcelid bigint, tdate date, logerror double"
 FIRST_DAY, LAST_DAY = date(STUDY_YEAR, 1, 1), date(STUDY_YEAR, 12, 31)
@@ -48,6 +51,21 @@ def merge_batches(table: MergedTable, batches: Iterable[DataFrame], properties:
             merge_transactions(table, batch_no, batch, properties)
 
 
+def track_snapshot(
+    feed: DataFrame,
+    properties: DataFrame,
+    table: MergedTable,
+    trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """Start merging each batch of a stream. The stream numbers them, so give it its own table."""
+
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        merge_transactions(table, batch_no, batch, properties)
+
+    writer = feed.writeStream.foreachBatch(merge).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{table.path}/progress")
+
+
 def current_snapshot(table: MergedTable) -> DataFrame:
     """The stored sales as of the last complete merge, without the markers of deleted parcels."""
     return table.read().where(F.col("tdate") <= LAST_DAY)
