@@ -39,7 +39,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the jobs")
 
-    run = commands.add_parser("run", parents=[folders], help="store a job's result in OUTPUT/results")
+    run = commands.add_parser(
+        "run", parents=[folders], help="store a job's result in OUTPUT/results"
+    )
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--refresh", action="store_true", help="rebuild snapshots even if complete")
 
@@ -54,8 +56,12 @@ def _parser() -> argparse.ArgumentParser:
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     function = all_jobs()[options.job]
     offered = {"output_dir": options.output, "refresh": options.refresh}
-    taken = {name: offered[name] for name in inspect.signature(function).parameters if name in offered}
-    write_table(function(spark, options.data, **taken), f"{options.output}/results", options.job).show()
+    taken = {
+        name: offered[name] for name in inspect.signature(function).parameters if name in offered
+    }
+    write_table(
+        function(spark, options.data, **taken), f"{options.output}/results", options.job
+    ).show()
 
 
 def _start_stream(spark: SparkSession, options: argparse.Namespace) -> StreamingQuery:

@@ -22,7 +22,9 @@ def cut(column: Column | str, edges: Sequence[float]) -> Column:
     return first_match({f"({low}, {high}]": (value > low) & (value <= high) for low, high in bins})
 
 
-def equal_width_bin(column: Column | str, low: Column | str, high: Column | str, bins: int) -> Column:
+def equal_width_bin(
+    column: Column | str, low: Column | str, high: Column | str, bins: int
+) -> Column:
     """The 0-based bin of a value between ``low`` and ``high``; only the last bin is closed."""
     value, start, end = as_column(column), as_column(low), as_column(high)
     position = F.try_divide((value - start) * bins, end - start)

@@ -13,7 +13,13 @@ from segmentry.operators.filters import filter_not_null
 
 def aggregate(df: DataFrame, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
     """SQL aggregates per group, leaving out rows whose group is null."""
-    return filter_not_null(df, by).groupBy(*map(quote, by)).agg(*map(F.expr, measures))
+    keys = list(map(quote, by))
+    if not keys:
+        return df.selectExpr(*measures)
+    # Spark would push a filter on the keys below their computation and so compute them twice.
+    is_named = f"count({', '.join(keys)}) > 0 AS _is_named"
+    groups = df.groupBy(*keys).agg(*map(F.expr, [*measures, is_named]))
+    return groups.where("_is_named").drop("_is_named")
 
 
 def group_size(df: DataFrame, by: Sequence[str]) -> DataFrame:

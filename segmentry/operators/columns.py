@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
@@ -76,6 +76,14 @@ def with_formulas(df: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
 
+def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column in such a way that later filters read it instead of computing it anew.
+
+    Spark copies a projected expression into every filter that uses it, but not a generated one.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
     floating = [name for name, kind in df.dtypes if kind in ("double", "float")]

@@ -40,7 +40,11 @@ def corr_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     )
     cells = local_table(
         df.sparkSession,
-        [(pair, columns[a], columns[b]) for pair, (i, j) in pairs.items() for a, b in {(i, j), (j, i)}],
+        [
+            (pair, columns[a], columns[b])
+            for pair, (i, j) in pairs.items()
+            for a, b in {(i, j), (j, i)}
+        ],
         "pair int, column_a string, column_b string",
     )
     return cells.join(correlate(paired, "x", "y", ["pair"]), "pair", "left").selectExpr(

@@ -19,23 +19,28 @@ from segmentry.operators.joins import join_inner, with_summary
 from segmentry.operators.ordering import top_per_group
 from segmentry.operators.outliers import FENCE_TOLERANCE, lower_fence, upper_fence
 from segmentry.operators.quantiles import QUARTILES, named_quantiles
-from segmentry.operators.reshape import stack_numbers, with_all_levels
+from segmentry.operators.reshape import name_columns, stack_numbers, with_all_columns
 from segmentry.scratch import hold
 
 # Whiskers reach at most this many interquartile ranges beyond the box.
 WHISKER_REACH = 1.5
 
 
-def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10, by: Sequence[str] = ()) -> DataFrame:
-    """``bin_no``, ``lower_edge``, ``upper_edge`` and ``n`` per group and column, empty bins kept."""
-    keys = [*by, "column_name"]
+def histogram(
+    df: DataFrame, columns: Sequence[str], bins: int = 10, by: Sequence[str] = ()
+) -> DataFrame:
+    """``bin_no``, ``lower_edge``, ``upper_edge`` and ``n`` of every bin, empty ones included."""
+    keys = [*by, "column_no"]
     values = stack_numbers(df, columns, by)
     ranges = hold(aggregate(values, keys, _range_measures("value", "")))
     bin_no = equal_width_bin("value", "_low", "_high", bins)
-    counts = group_size(join_inner(values, ranges, keys).withColumn("bin_no", bin_no), [*keys, "bin_no"])
+    counts = group_size(
+        join_inner(values, ranges, keys).withColumn("bin_no", bin_no), [*keys, "bin_no"]
+    )
     all_bins = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
-    return all_bins.join(counts, [*keys, "bin_no"], "left").selectExpr(
-        *map(quote, keys),
+    return name_columns(all_bins.join(counts, [*keys, "bin_no"], "left"), columns).selectExpr(
+        *map(quote, by),
+        "column_name",
         "bin_no",
         f"_low + bin_no * (_high - _low) / {bins} AS lower_edge",
         f"_low + (bin_no + 1) * (_high - _low) / {bins} AS upper_edge",
@@ -49,7 +54,7 @@ def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     ``whisker_low`` and ``whisker_high`` are the outermost values that occur within the fences.
     Without groups, a column that has no values keeps its row, with counts of 0.
     """
-    keys = [*by, "column_name"]
+    keys = [*by, "column_no"]
     values = stack_numbers(df, columns, by)
     quartiles = named_quantiles(values, keys, QUARTILES)
     inside = (
@@ -63,15 +68,21 @@ def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
         f"count_if(NOT {inside}) AS n_outliers",
     ]
     boxes = aggregate(with_summary(values, quartiles, keys), keys, measures)
-    return boxes if by else with_all_levels(boxes, "column_name", columns, zero=["n", "n_outliers"])
+    boxes = boxes if by else with_all_columns(boxes, columns, zero=["n", "n_outliers"])
+    return name_columns(boxes, columns)
 
 
-def bin_columns(df: DataFrame, columns: Sequence[str], bins: int, by: Sequence[str] = ()) -> DataFrame:
+def bin_columns(
+    df: DataFrame, columns: Sequence[str], bins: int, by: Sequence[str] = ()
+) -> DataFrame:
     """Add ``<column>_bin``, the equal-width bin within the range of the row's group."""
     measures = [m for i, c in enumerate(columns) for m in _range_measures(f"double({quote(c)})", i)]
     ranges = aggregate(df, by, measures)
     binned = with_summary(df, ranges, by).withColumns(
-        {f"{c}_bin": equal_width_bin(c, f"_low{i}", f"_high{i}", bins) for i, c in enumerate(columns)}
+        {
+            f"{c}_bin": equal_width_bin(c, f"_low{i}", f"_high{i}", bins)
+            for i, c in enumerate(columns)
+        }
     )
     return binned.drop(*ranges.columns[len(by) :])
 
@@ -92,7 +103,9 @@ def joint_histogram(
     """
     binned = bin_columns(filter_not_null(df, [*by, *hue, x, y]), [x, y], bins, by)
     groups = [quote(c) for c in (*by, *hue)]
-    cells = binned.selectExpr(*groups, f"{quote(f'{x}_bin')} AS x_bin", f"{quote(f'{y}_bin')} AS y_bin")
+    cells = binned.selectExpr(
+        *groups, f"{quote(f'{x}_bin')} AS x_bin", f"{quote(f'{y}_bin')} AS y_bin"
+    )
     counts = group_size(cells, cells.columns)
     if not margins:
         return counts
@@ -100,7 +113,9 @@ def joint_histogram(
     return counts.groupingSets(sets, *sets[0]).agg(F.sum("n").alias("n"))
 
 
-def pair_histograms(df: DataFrame, columns: Sequence[str], bins: int = 10, hue: Sequence[str] = ()) -> DataFrame:
+def pair_histograms(
+    df: DataFrame, columns: Sequence[str], bins: int = 10, hue: Sequence[str] = ()
+) -> DataFrame:
     """The count ``n`` per ``hue`` group, ``column_a``, ``column_b``, ``bin_a`` and ``bin_b``.
 
     Every column is paired with those after it, and with itself, which gives its histogram. A
@@ -116,8 +131,10 @@ def pair_histograms(df: DataFrame, columns: Sequence[str], bins: int = 10, hue:
     return group_size(cells, cells.columns)
 
 
-def sample_by_group(df: DataFrame, key: str, by: Sequence[str], size: int, seed: int | str) -> DataFrame:
-    """The ``size`` rows of each group whose key hashes lowest, with the ``n_in_group`` drawn from."""
+def sample_by_group(
+    df: DataFrame, key: str, by: Sequence[str], size: int, seed: int | str
+) -> DataFrame:
+    """The ``size`` rows of each group whose key hashes lowest, out of ``n_in_group``."""
     drawn = top_per_group(df, by, [seeded_md5(seed, key), key], size).drop("place")
     return drawn.join(aggregate(df, by, ["count(*) AS n_in_group"]), list(by))
 

@@ -8,14 +8,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.scalar import label_codes
-from segmentry.functions.sql_text import as_column, quote, text
+from segmentry.functions.sql_text import as_column, quote
 from segmentry.operators.aggregates import sorted_levels
 from segmentry.operators.columns import with_formulas
-from segmentry.operators.filters import rows_to_fit
+from segmentry.operators.filters import FitOn, rows_to_fit
 from segmentry.operators.joins import join_lookups
 from segmentry.operators.ordering import number_rows
 from segmentry.operators.reshape import stack_typed
@@ -49,25 +49,20 @@ def fit_ordinal(df: DataFrame, columns: Sequence[str]) -> OrdinalEncoder:
     many levels as the table has rows.
     """
     cells, slots = stack_typed(df, columns, keep_null=False)
-    values = sorted(set(slots.values()))
-    levels = number_rows(cells.distinct(), values, "place", by=["column_name"])
-    position = f"array_position(array({', '.join(map(text, columns))}), column_name) - 1"
-    parts = stage_parts(
-        levels.selectExpr(*values, "place - 1 AS _code", f"{position} AS part"), len(columns)
-    )
+    values = cells.columns[1:]
+    levels = number_rows(cells.distinct(), values, "place", by=["column_no"])
+    codes = levels.selectExpr("column_no", *values, "place - 1 AS _code")
+    parts = zip(columns, slots, stage_parts(codes, "column_no", len(columns)), strict=True)
     return OrdinalEncoder(
-        {
-            column: part.selectExpr(f"{slots[column]} AS {quote(column)}", "_code")
-            for column, part in zip(columns, parts, strict=True)
-        }
+        {c: part.selectExpr(f"{slot} AS {quote(c)}", "_code") for c, slot, part in parts}
     )
 
 
 def ordinal_encode(
-    df: DataFrame, columns: Sequence[str], fit_where: Column | str | None = None, suffix: str = ""
+    df: DataFrame, columns: Sequence[str], fit_on: FitOn = None, suffix: str = ""
 ) -> DataFrame:
     """Code all rows by the levels of the rows to learn from, so a code means the same in all."""
-    return fit_ordinal(rows_to_fit(df, fit_where), columns).transform(df, suffix)
+    return fit_ordinal(rows_to_fit(df, fit_on), columns).transform(df, suffix)
 
 
 def rank_encode(df: DataFrame, columns: Sequence[str] | None = None, suffix: str = "") -> DataFrame:
@@ -84,14 +79,19 @@ def encode_declared(
     """Code each value as its position in the column's declared order; this learns nothing."""
     positions = {c: {level: i for i, level in enumerate(order)} for c, order in levels.items()}
     return df.withColumns(
-        {c + suffix: F.coalesce(label_codes(c, codes), F.lit(unknown)) for c, codes in positions.items()}
+        {
+            c + suffix: F.coalesce(label_codes(c, codes), F.lit(unknown))
+            for c, codes in positions.items()
+        }
     )
 
 
 def add_indicators(df: DataFrame, column: str, levels: Mapping[str, Any]) -> DataFrame:
     """Add a named 0/1 column for each given level; null gives all zeros."""
     value = as_column(column)
-    return df.withColumns({name: value.eqNullSafe(level).cast("int") for name, level in levels.items()})
+    return df.withColumns(
+        {name: value.eqNullSafe(level).cast("int") for name, level in levels.items()}
+    )
 
 
 def one_hot(df: DataFrame, column: str, keep_source: bool = False) -> DataFrame:

@@ -10,6 +10,9 @@ from segmentry.functions.predicates import all_of, any_of, first_match
 from segmentry.functions.sql_text import as_column, quote
 from segmentry.operators.columns import select_columns
 
+# What to learn from: the rows that meet a condition, a table of its own, or None for all rows.
+FitOn = Column | str | DataFrame | None
+
 
 def filter_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with a value in all of ``columns``. Unlike ``dropna``, it reaches the scan."""
@@ -52,6 +55,8 @@ def segment_by_value(df: DataFrame, column: str, values: Iterable[Any]) -> dict[
     return {value: df.where(as_column(column).eqNullSafe(value)) for value in values}
 
 
-def rows_to_fit(df: DataFrame, fit_where: Column | str | None) -> DataFrame:
-    """The rows that an operator learns from: those meeting the condition, or all without one."""
-    return df if fit_where is None else df.where(fit_where)
+def rows_to_fit(df: DataFrame, fit_on: FitOn) -> DataFrame:
+    """The rows that an operator learns from."""
+    if isinstance(fit_on, DataFrame):
+        return fit_on
+    return df if fit_on is None else df.where(fit_on)

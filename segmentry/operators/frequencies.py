@@ -12,7 +12,7 @@ from segmentry.operators.aggregates import aggregate, group_size, sorted_levels
 from segmentry.operators.columns import numeric_columns, select_columns
 from segmentry.operators.filters import filter_not_null
 from segmentry.operators.ordering import number_rows, top_per_group
-from segmentry.operators.reshape import stack_typed
+from segmentry.operators.reshape import name_columns, stack_typed
 from segmentry.scratch import hold
 
 
@@ -33,10 +33,10 @@ def top_values(df: DataFrame, columns: Sequence[str] | None = None, k: int = 10)
     """
     columns = df.columns if columns is None else columns
     top, slots = _most_frequent(df, columns, k, keep_null=True)
-    numeric = {slots[c] for c in numeric_columns(df) if c in slots}
+    numeric = {slots[columns.index(c)] for c in numeric_columns(df) if c in columns}
     numbers = "".join(f"double({slot}), " for slot in sorted(numeric))
-    texts = "".join(f"string({slot}), " for slot in sorted(set(slots.values()) - numeric))
-    return top.selectExpr(
+    texts = "".join(f"string({slot}), " for slot in sorted(set(slots) - numeric))
+    return name_columns(top, columns).selectExpr(
         "column_name",
         "place",
         f"coalesce({numbers}double(NULL)) AS number_value",
@@ -48,7 +48,7 @@ def top_values(df: DataFrame, columns: Sequence[str] | None = None, k: int = 10)
 def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
     """The most frequent present value of each column that has one; the smallest wins a tie."""
     top, slots = _most_frequent(df, columns, 1, keep_null=False)
-    return {row.column_name: row[slots[row.column_name]] for row in top.collect()}
+    return {columns[row.column_no]: row[slots[row.column_no]] for row in top.collect()}
 
 
 def crosstab(df: DataFrame, rows: str, columns: str) -> DataFrame:
@@ -65,7 +65,7 @@ def crosstab(df: DataFrame, rows: str, columns: str) -> DataFrame:
 
 def _most_frequent(
     df: DataFrame, columns: Sequence[str], k: int, keep_null: bool
-) -> tuple[DataFrame, dict[str, str]]:
+) -> tuple[DataFrame, list[str]]:
     cells, slots = stack_typed(df, columns, keep_null)
-    order = [F.desc("count"), *map(F.asc_nulls_last, sorted(set(slots.values())))]
-    return top_per_group(cells.groupBy(*cells.columns).count(), ["column_name"], order, k), slots
+    order = [F.desc("count"), *map(F.asc_nulls_last, cells.columns[1:])]
+    return top_per_group(cells.groupBy(*cells.columns).count(), ["column_no"], order, k), slots

@@ -94,8 +94,10 @@ def anova_oneway(
     return anova_from_moments(group_moments(df, value, [*by, group]), by, alpha)
 
 
-def anova_from_moments(moments: DataFrame, by: Sequence[str] = (), alpha: float = 0.05) -> DataFrame:
-    """``n``, ``n_groups``, ``dof_between``, ``dof_within`` and ``f_statistic`` from group moments."""
+def anova_from_moments(
+    moments: DataFrame, by: Sequence[str] = (), alpha: float = 0.05
+) -> DataFrame:
+    """``n``, ``n_groups``, ``dof_between``, ``dof_within`` and ``f_statistic`` of the groups."""
     measures = [
         "coalesce(sum(n), 0) AS n",
         "count(*) AS n_groups",
@@ -113,14 +115,18 @@ def anova_from_moments(moments: DataFrame, by: Sequence[str] = (), alpha: float
     return _decide(tests, f_p_value(tests.f_statistic, tests.dof_between, tests.dof_within), alpha)
 
 
-def levene(df: DataFrame, value: str, group: str, by: Sequence[str] = (), alpha: float = 0.05) -> DataFrame:
+def levene(
+    df: DataFrame, value: str, group: str, by: Sequence[str] = (), alpha: float = 0.05
+) -> DataFrame:
     """Whether the spread differs between groups: ANOVA on distances from the exact group median."""
     distances = _median_distances(df, value, [*by, group])
     tests = anova_oneway(distances, "_distance", group, by, alpha)
     return tests.withColumnRenamed("f_statistic", "w_statistic")
 
 
-def ttest_groups_vs_overall(df: DataFrame, value: str, group: str, alpha: float = 0.05) -> DataFrame:
+def ttest_groups_vs_overall(
+    df: DataFrame, value: str, group: str, alpha: float = 0.05
+) -> DataFrame:
     """A one-sample t-test of each group against ``overall_mean``, which all rows share in.
 
     ``verdict`` is ``high`` or ``low`` where the test rejects, else ``same``.
@@ -135,7 +141,7 @@ def ttest_groups_vs_overall(df: DataFrame, value: str, group: str, alpha: float
         "overall_mean",
         "try_divide(mean - overall_mean, sqrt(variance / n)) AS t_statistic",
     )
-    verdict = "CASE WHEN NOT reject THEN 'same' WHEN t_statistic > 0 THEN 'high' WHEN reject THEN 'low' END"
+    verdict = "IF(reject, IF(t_statistic > 0, 'high', 'low'), IF(NOT reject, 'same', NULL))"
     decided = _decide(tests, t_p_value(tests.t_statistic, tests.n - 1), alpha)
     return with_formulas(decided, {"verdict": verdict})
 
@@ -229,7 +235,9 @@ def _side_by_side(moments: DataFrame, group: str, pairs: Pairs, by: Sequence[str
     level, level_type = as_column(group), moments.schema[group].dataType
     pair_type = StructType([StructField(f"group_{side}", level_type) for side in "ab"])
     listed = F.array(*[F.struct(F.lit(a), F.lit(b)).cast(pair_type) for a, b in pairs])
-    members = moments.select("*", F.inline(listed)).where(level.isin(F.col("group_a"), F.col("group_b")))
+    members = moments.select("*", F.inline(listed)).where(
+        level.isin(F.col("group_a"), F.col("group_b"))
+    )
     if not by:
         all_pairs = local_table(moments.sparkSession, pairs, pair_type)
         members = members.unionByName(all_pairs, allowMissingColumns=True)

@@ -63,7 +63,7 @@ def point_of(features: Sequence[str]) -> Column:
 
 
 def kmeans_fit(df: DataFrame, features: Sequence[str], k: int, seed: int = SEED) -> Clustering:
-    """Fit ``k`` centres, fewer only if there are fewer distinct points. Rows with gaps are skipped."""
+    """Fit ``k`` centres to the complete rows; fewer only if there are fewer distinct points."""
     return kmeans_fit_many(df, {"points": point_of(features)}, [k], seed)["points", k]
 
 
@@ -154,7 +154,9 @@ def _refine(
     for iteration in range(1, max_iterations + 1):
         if not moving:
             break
-        steps = _lloyd_step(blocks, [(key[0], centres) for key, centres in moving.items()], iteration)
+        steps = _lloyd_step(
+            blocks, [(key[0], centres) for key, centres in moving.items()], iteration
+        )
         for key, (measured, moved) in zip(list(moving), steps, strict=True):
             if ((moved.centres - measured.centres) ** 2).sum(axis=1).max() <= settled_moves[key[0]]:
                 results[key] = measured
@@ -184,7 +186,10 @@ def _lloyd_step(
         means = _means(total[:, 2 : 2 + centres.shape[1]], sizes, centres)
         remaining = np.maximum(costs - sizes * ((means - centres) ** 2).sum(axis=1), 0)
         steps.append(
-            (Clustering(centres, sizes, costs, iteration), Clustering(means, sizes, remaining, iteration))
+            (
+                Clustering(centres, sizes, costs, iteration),
+                Clustering(means, sizes, remaining, iteration),
+            )
         )
     return steps
 

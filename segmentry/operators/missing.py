@@ -4,16 +4,17 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.sql_text import as_column, double, quote
 from segmentry.operators.columns import drop_columns, with_formulas
-from segmentry.operators.filters import filter_not_null, rows_to_fit
+from segmentry.operators.filters import FitOn, filter_not_null, rows_to_fit
 from segmentry.operators.frequencies import modes
 from segmentry.operators.profile import row_null_count, table_info
 from segmentry.operators.quantiles import named_quantiles
 from segmentry.operators.reshape import stack_numbers
+from segmentry.session import concurrently
 
 
 def required_values(share: float, total: int) -> int:
@@ -26,9 +27,9 @@ def sparse_columns(info: DataFrame, share: float) -> list[str]:
     return [c.column_name for c in info.collect() if c.n_present < required_values(share, c.n_rows)]
 
 
-def drop_sparse_columns(df: DataFrame, share: float = 0.5, fit_where: Column | str | None = None) -> DataFrame:
+def drop_sparse_columns(df: DataFrame, share: float = 0.5, fit_on: FitOn = None) -> DataFrame:
     """Keep the columns that have values in at least ``share`` of the rows."""
-    return df.drop(*sparse_columns(table_info(rows_to_fit(df, fit_where)), share))
+    return df.drop(*sparse_columns(table_info(rows_to_fit(df, fit_on)), share))
 
 
 def drop_sparse_rows(df: DataFrame, share: float = 0.75, ignore: Sequence[str] = ()) -> DataFrame:
@@ -57,36 +58,55 @@ def prune_missing(
 
 def fill_constant(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:
     """Fill each column's nulls. A fractional value widens a whole-number column to double."""
-    return df.withColumns({c: F.coalesce(as_column(c), F.lit(value)) for c, value in values.items()})
+    return df.withColumns(
+        {c: F.coalesce(as_column(c), F.lit(value)) for c, value in values.items()}
+    )
+
+
+def impute(
+    df: DataFrame,
+    mean: Sequence[str] = (),
+    median: Sequence[str] = (),
+    mode: Sequence[str] = (),
+    fit_on: FitOn = None,
+) -> DataFrame:
+    """Fill the nulls of the listed columns with their mean, exact median or most frequent value.
+
+    Columns filled by mean or median become doubles, and infinities count in both. The smallest
+    mode wins a tie. A column without values to learn from keeps its nulls.
+    """
+    known = rows_to_fit(df, fit_on)
+    means, medians, most_frequent = concurrently(
+        df.sparkSession,
+        lambda: _means(known, mean) if mean else {},
+        lambda: _medians(known, median) if median else {},
+        lambda: modes(known, mode) if mode else {},
+    )
+    averages = means | medians
+    formulas = {c: f"coalesce({quote(c)}, {double(averages.get(c))})" for c in (*mean, *median)}
+    return with_formulas(fill_constant(df, most_frequent), formulas)
 
 
-def impute_mean(df: DataFrame, columns: Sequence[str], fit_where: Column | str | None = None) -> DataFrame:
-    """Fill nulls with the mean. The columns become doubles."""
-    if not columns:
-        return df
-    means = rows_to_fit(df, fit_where).selectExpr(*[f"avg({quote(c)})" for c in columns]).first()
-    return _fill_doubles(df, dict(zip(columns, means, strict=True)))
+def impute_mean(df: DataFrame, columns: Sequence[str], fit_on: FitOn = None) -> DataFrame:
+    """``impute`` by the mean alone."""
+    return impute(df, mean=columns, fit_on=fit_on)
 
 
-def impute_median(df: DataFrame, columns: Sequence[str], fit_where: Column | str | None = None) -> DataFrame:
-    """Fill nulls with the exact median, infinities counted. The columns become doubles."""
-    if not columns:
-        return df
-    values = stack_numbers(rows_to_fit(df, fit_where), columns)
-    medians = dict(named_quantiles(values, ["column_name"], {"median": 0.5}).drop("n").collect())
-    return _fill_doubles(df, {c: medians.get(c) for c in columns})
+def impute_median(df: DataFrame, columns: Sequence[str], fit_on: FitOn = None) -> DataFrame:
+    """``impute`` by the median alone."""
+    return impute(df, median=columns, fit_on=fit_on)
 
 
-def impute_mode(df: DataFrame, columns: Sequence[str], fit_where: Column | str | None = None) -> DataFrame:
-    """Fill nulls with the most frequent value, the smallest on ties. Types stay as they are."""
-    return fill_constant(df, modes(rows_to_fit(df, fit_where), columns)) if columns else df
+def impute_mode(df: DataFrame, columns: Sequence[str], fit_on: FitOn = None) -> DataFrame:
+    """``impute`` by the mode alone."""
+    return impute(df, mode=columns, fit_on=fit_on)
 
 
-def cap_infinite(df: DataFrame, columns: Sequence[str], fit_where: Column | str | None = None) -> DataFrame:
+def cap_infinite(df: DataFrame, columns: Sequence[str], fit_on: FitOn = None) -> DataFrame:
     """Replace positive infinity with the column's largest finite value."""
     names = [quote(c) for c in columns]
     largest = [f"max({c}) FILTER (WHERE abs({c}) < double('inf'))" for c in names]
-    caps = rows_to_fit(df, fit_where).selectExpr(*largest).first()
+    caps = rows_to_fit(df, fit_on).selectExpr(*largest).first()
     return with_formulas(
         df,
         {
@@ -96,5 +116,10 @@ def cap_infinite(df: DataFrame, columns: Sequence[str], fit_where: Column | str
     )
 
 
-def _fill_doubles(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
-    return with_formulas(df, {c: f"coalesce({quote(c)}, {double(v)})" for c, v in values.items()})
+def _means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    return df.selectExpr(*[f"avg({quote(c)}) AS {quote(c)}" for c in columns]).first().asDict()
+
+
+def _medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    medians = named_quantiles(stack_numbers(df, columns), ["column_no"], {"median": 0.5})
+    return {columns[row.column_no]: row.median for row in medians.collect()}

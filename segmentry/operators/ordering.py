@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmentry.functions.sql_text import as_column, quote, text
+from segmentry.functions.sql_text import as_column, quote
 from segmentry.operators.columns import select_columns
 from segmentry.operators.filters import filter_not_null
 from segmentry.operators.joins import join_inner, join_lookups
 from segmentry.operators.reshape import stack_numbers
-from segmentry.scratch import checkpoint, hold, stage
+from segmentry.scratch import checkpoint, hold, stage_parts
 
 Order = Sequence[Column | str]
 
@@ -52,26 +52,17 @@ def average_ranks(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
     Only distinct values are sorted, so a value that fills a third of the rows is ranked once.
     """
-    keys = [*by, "column_name"]
+    keys = [*by, "column_no"]
     counts = stack_numbers(df, columns, by).groupBy(*map(quote, keys), "value").count()
     piece = f"PARTITION BY _range, {', '.join(map(quote, keys))} ORDER BY _serial"
-    ranks = stage(
-        _sorted_ranges(counts, ["value"], keys, weight="count").selectExpr(
-            *map(quote, keys),
-            "value",
-            f"_earlier + sum(count) OVER ({piece}) - (count - 1) / 2 AS _rank",
-        )
+    rank = f"_earlier + sum(count) OVER ({piece}) - (count - 1) / 2 AS _rank"
+    ranks = _sorted_ranges(counts, ["value"], keys, "count").selectExpr(
+        *map(quote, keys), "value", rank
     )
-    lookups = [
-        (
-            ranks.where(f"column_name = {text(c)}").selectExpr(
-                *map(quote, by), f"value AS {quote(c)}", f"_rank AS _rank{i}"
-            ),
-            [*by, c],
-        )
-        for i, c in enumerate(columns)
-    ]
-    ranked = join_lookups(df.withColumns({c: as_column(c).cast("double") for c in columns}), lookups)
+    parts = zip(columns, stage_parts(ranks, "column_no", len(columns)), strict=True)
+    lookups = [(part.toDF(*by, c, f"_rank{i}"), [*by, c]) for i, (c, part) in enumerate(parts)]
+    doubles = df.withColumns({c: as_column(c).cast("double") for c in columns})
+    ranked = join_lookups(doubles, lookups)
     ranked = ranked.withColumns({c: F.col(f"_rank{i}") for i, c in enumerate(columns)})
     return select_columns(ranked, df.columns)
 

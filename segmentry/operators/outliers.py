@@ -14,7 +14,7 @@ from segmentry.operators.filters import filter_not_null
 from segmentry.operators.joins import join_inner, with_summary
 from segmentry.operators.profile import describe_values
 from segmentry.operators.quantiles import named_quantiles
-from segmentry.operators.reshape import stack_numbers, with_all_levels
+from segmentry.operators.reshape import name_columns, stack_numbers, with_all_columns
 from segmentry.scratch import checkpoint, hold
 
 # A value this close to a fence counts as on it, so that rounding in the fence decides nothing.
@@ -28,40 +28,43 @@ def upper_outlier_distance(value: str, fence: str) -> str:
     return f"IF({value} - {fence} <= {double(FENCE_TOLERANCE)}, 0D, {value} - {fence})"
 
 
-def outlier_columns(df: DataFrame, columns: Sequence[str] | None = None, k: float = 1.5) -> DataFrame:
+def outlier_columns(
+    df: DataFrame, columns: Sequence[str] | None = None, k: float = 1.5
+) -> DataFrame:
     """Add ``<column>_outliers``, the distance above the upper fence, by default for all numbers."""
     columns = numeric_columns(df) if columns is None else columns
     distances = [
-        f"{upper_outlier_distance(quote(c), upper_fence(k, f'_q1_{i}', f'_q3_{i}'))}"
-        f" AS {quote(f'{c}_outliers')}"
+        f"{upper_outlier_distance(quote(c), f'_fence{i}')} AS {quote(f'{c}_outliers')}"
         for i, c in enumerate(columns)
     ]
-    return _with_quartiles(df, columns).selectExpr(*map(quote, df.columns), *distances)
+    fenced = _with_limits(df, columns, {"_fence": upper_fence(k)})
+    return fenced.selectExpr(*map(quote, df.columns), *distances)
 
 
-def outlier_summary(df: DataFrame, columns: Sequence[str], fences: Mapping[str, float]) -> DataFrame:
+def outlier_summary(
+    df: DataFrame, columns: Sequence[str], fences: Mapping[str, float]
+) -> DataFrame:
     """Per column and named ``fence`` width: ``upper_fence``, ``n_outliers`` and their distances.
 
     The distances are described by ``profile.STATISTICS``, which are null without outliers.
     """
     values = stack_numbers(df, columns)
-    quartiles = named_quantiles(values, ["column_name"], _HINGES)
-    widths = [f"struct({text(name)} AS fence, {upper_fence(k)} AS upper_fence)" for name, k in fences.items()]
-    limits = hold(
-        with_all_levels(quartiles, "column_name", columns).selectExpr(
-            "column_name", f"inline(array({', '.join(widths)}))"
-        )
+    quartiles = with_all_columns(named_quantiles(values, ["column_no"], _HINGES), columns)
+    widths = ", ".join(
+        f"struct({text(name)} AS fence, {upper_fence(k)} AS upper_fence)"
+        for name, k in fences.items()
     )
-    keys = ["column_name", "fence"]
+    limits = hold(quartiles.selectExpr("column_no", f"inline(array({widths}))"))
+    keys = ["column_no", "fence"]
     distances = checkpoint(upper_outliers(values, limits).selectExpr(*keys, "distance AS value"))
     described = describe_values(distances, keys).withColumnRenamed("n", "n_outliers")
-    return limits.join(described, keys, "left").fillna(0, ["n_outliers"])
+    return name_columns(limits.join(described, keys, "left").fillna(0, ["n_outliers"]), columns)
 
 
 def upper_outliers(values: DataFrame, fences: DataFrame) -> DataFrame:
-    """The stacked values that exceed an ``upper_fence`` of their column, with their ``distance``."""
+    """The stacked values above an ``upper_fence`` of their column, with their ``distance``."""
     distance = upper_outlier_distance("value", "upper_fence")
-    fenced = join_inner(values, fences, ["column_name"])
+    fenced = join_inner(values, fences, ["column_no"])
     return fenced.selectExpr("*", f"{distance} AS distance").where("distance > 0")
 
 
@@ -77,49 +80,59 @@ def iqr_filter(
     The quartiles are taken once, before any row is dropped. With ``by`` each group is judged by
     its own, and rows without a group are left out.
     """
-    judged = _with_quartiles(df, columns, by)
-    return select_columns(judged.where(f"NOT {_any_outside(columns, k, tolerance)}"), df.columns)
+    fenced = _with_limits(df, columns, _fences("", k, tolerance), by)
+    return select_columns(fenced.where(f"NOT {_any_outside('', columns)}"), df.columns)
 
 
-def iqr_losses(df: DataFrame, columns: Sequence[str], ks: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+def iqr_losses(
+    df: DataFrame, columns: Sequence[str], ks: Sequence[float], by: Sequence[str] = ()
+) -> DataFrame:
     """What ``iqr_filter`` would remove at each ``k``, counted in one pass after the quartiles."""
-    removed = ", ".join(
-        f"struct({double(k)} AS k, count(*) AS n_rows,"
-        f" count_if({_any_outside(columns, k, FENCE_TOLERANCE)}) AS n_removed)"
-        for k in ks
-    )
+    limits, losses = {}, []
+    for i, k in enumerate(ks):
+        limits |= _fences(f"_k{i}", k, FENCE_TOLERANCE)
+        removed = f"count_if({_any_outside(f'_k{i}', columns)})"
+        losses.append(f"struct({double(k)} AS k, count(*) AS n_rows, {removed} AS n_removed)")
+    fenced = _with_limits(df, columns, limits, by)
     return (
-        aggregate(_with_quartiles(df, columns, by), by, [f"array({removed}) AS _losses"])
+        aggregate(fenced, by, [f"array({', '.join(losses)}) AS _losses"])
         .selectExpr(*map(quote, by), "inline(_losses)")
         .selectExpr("*", "try_divide(n_removed, n_rows) AS frac_removed")
     )
 
 
-def lower_fence(k: float, q1: str = "q1", q3: str = "q3") -> str:
-    """SQL for the lower fence."""
-    return f"({q1} - {double(k)} * ({q3} - {q1}))"
+def lower_fence(k: float) -> str:
+    """SQL for the lower fence, from the columns ``q1`` and ``q3``."""
+    return f"(q1 - {double(k)} * (q3 - q1))"
 
 
-def upper_fence(k: float, q1: str = "q1", q3: str = "q3") -> str:
-    """SQL for the upper fence."""
-    return f"({q3} + {double(k)} * ({q3} - {q1}))"
+def upper_fence(k: float) -> str:
+    """SQL for the upper fence, from the columns ``q1`` and ``q3``."""
+    return f"(q3 + {double(k)} * (q3 - q1))"
 
 
-def _with_quartiles(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Give each row the quartiles ``_q1_<i>`` and ``_q3_<i>`` of column i within its group."""
-    long = named_quantiles(stack_numbers(df, columns, by), [*by, "column_name"], _HINGES)
+def _with_limits(
+    df: DataFrame, columns: Sequence[str], limits: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Give each row ``<limit><i>``: a formula of the quartiles of column i within its group."""
+    quartiles = named_quantiles(stack_numbers(df, columns, by), [*by, "column_no"], _HINGES)
     wide = [
-        f"max(IF(column_name = {text(c)}, {q}, NULL)) AS _{q}_{i}"
-        for i, c in enumerate(columns)
-        for q in _HINGES
+        f"max(IF(column_no = {i}, {formula}, NULL)) AS {name}{i}"
+        for i in range(len(columns))
+        for name, formula in limits.items()
     ]
-    return with_summary(filter_not_null(df, by), aggregate(long, by, wide), by)
+    return with_summary(filter_not_null(df, by), aggregate(quartiles, by, wide), by)
+
 
+def _fences(tag: str, k: float, tolerance: float) -> dict[str, str]:
+    return {
+        f"{tag}_low": f"{lower_fence(k)} - {double(tolerance)}",
+        f"{tag}_high": f"{upper_fence(k)} + {double(tolerance)}",
+    }
 
-def _any_outside(columns: Sequence[str], k: float, tolerance: float) -> str:
-    tests = []
-    for i, value in enumerate(map(quote, columns)):
-        quartiles = (f"_q1_{i}", f"_q3_{i}")
-        tests.append(f"{lower_fence(k, *quartiles)} - {value} > {double(tolerance)}")
-        tests.append(f"{value} - {upper_fence(k, *quartiles)} > {double(tolerance)}")
+
+def _any_outside(tag: str, columns: Sequence[str]) -> str:
+    tests = [
+        f"{quote(c)} < {tag}_low{i} OR {quote(c)} > {tag}_high{i}" for i, c in enumerate(columns)
+    ]
     return f"coalesce({' OR '.join(tests)}, false)"

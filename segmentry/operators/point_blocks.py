@@ -30,7 +30,9 @@ def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = batch.filter(set_nos == set_no)
             axes = rows["point"].flatten().to_numpy().reshape(len(rows), -1).T
             numbers = np.vstack([rows["weight"], rows["draw"], axes]).tobytes()
-            yield pa.record_batch({"set_no": [set_no], "n_points": [len(rows)], "numbers": [numbers]})
+            yield pa.record_batch(
+                {"set_no": [set_no], "n_points": [len(rows)], "numbers": [numbers]}
+            )
 
 
 def draw_candidates(

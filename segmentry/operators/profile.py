@@ -16,8 +16,9 @@ from segmentry.operators.columns import numeric_columns
 from segmentry.operators.frequencies import modes, top_values
 from segmentry.operators.joins import with_summary
 from segmentry.operators.quantiles import QUARTILES, named_quantiles
-from segmentry.operators.reshape import stack_numbers, with_all_levels
+from segmentry.operators.reshape import name_columns, stack_numbers, with_all_columns
 from segmentry.scratch import hold, local_table
+from segmentry.session import concurrently
 
 STATISTICS = ["mean", "std", "min_value", "q1", "median", "q3", "max_value"]
 
@@ -85,14 +86,16 @@ def nulls_by_row(df: DataFrame) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+def describe(
+    df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """``n`` and the exact ``STATISTICS`` of numeric columns; ``std`` is that of a sample.
 
     Without groups, a column that has no values keeps its row, with ``n`` 0.
     """
     columns = numeric_columns(df, exclude=by) if columns is None else columns
-    described = describe_values(stack_numbers(df, columns, by), [*by, "column_name"])
-    return described if by else with_all_levels(described, "column_name", columns, zero=["n"])
+    described = describe_values(stack_numbers(df, columns, by), [*by, "column_no"])
+    return name_columns(described if by else with_all_columns(described, columns, ["n"]), columns)
 
 
 def describe_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -130,9 +133,16 @@ def profile(df: DataFrame) -> Profile:
     ``top_count`` is the frequency of a column's most frequent value, null included. The statistics
     are null for columns that are not numeric.
     """
-    top = hold(top_values(df))
+    spark = df.sparkSession
+
+    def statistics() -> DataFrame:
+        if numeric_columns(df):
+            return describe(df).drop("n")
+        return local_table(
+            spark, [], ", ".join(["column_name string", *[f"{s} double" for s in STATISTICS]])
+        )
+
+    top, described = concurrently(spark, lambda: hold(top_values(df)), statistics)
     top_counts = top.where("place = 1").selectExpr("column_name", "n_rows AS top_count")
     report = table_info(df).join(top_counts, "column_name", "left").fillna(0, ["top_count"])
-    if not numeric_columns(df):
-        return Profile(report.selectExpr("*", *[f"double(NULL) AS {s}" for s in STATISTICS]), top)
-    return Profile(report.join(describe(df).drop("n"), "column_name", "left"), top)
+    return Profile(report.join(described, "column_name", "left"), top)

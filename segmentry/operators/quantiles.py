@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.sql_text import double, quote
 from segmentry.operators.joins import join_inner
-from segmentry.operators.reshape import stack_numbers, with_all_levels
+from segmentry.operators.reshape import name_columns, stack_numbers, with_all_columns
 from segmentry.scratch import hold
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -35,9 +35,8 @@ def quantiles(
     Without groups, a column that has no values keeps its rows, with ``n`` 0 and a null quantile.
     """
     named = {f"_q{i}": probability for i, probability in enumerate(probabilities)}
-    wide = named_quantiles(stack_numbers(df, columns, by), [*by, "column_name"], named)
-    if not by:
-        wide = with_all_levels(wide, "column_name", columns, zero=["n"])
+    wide = named_quantiles(stack_numbers(df, columns, by), [*by, "column_no"], named)
+    wide = name_columns(wide if by else with_all_columns(wide, columns, zero=["n"]), columns)
     rows = ", ".join(f"struct({double(p)} AS p, n, {name} AS q)" for name, p in named.items())
     return wide.selectExpr(
         *map(quote, by), "column_name", f"inline(array({rows})) AS (probability, n, quantile_value)"

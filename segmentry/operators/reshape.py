@@ -1,64 +1,71 @@
-"""Long forms of a table, in which one grouped job treats many columns or segments at once."""
+"""Long forms of a table, in which one grouped job treats many columns or segments at once.
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+Stacked cells name their column by its position, ``column_no``, which is far cheaper to group and
+join on than text. ``name_columns`` puts the names into the summary.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from segmentry.functions.sql_text import quote, text
 from segmentry.operators.filters import filter_not_null
 from segmentry.scratch import local_table
 
-# A wide table is stacked a few columns at a time. A columnar source is still read only once, and
-# each task has fewer groups to hold and a loop that is short enough to compile well.
-COLUMNS_PER_SCAN = 8
-
 
-def stack_cells(
-    df: DataFrame, columns: Sequence[str], fields: Callable[[str], str], by: Sequence[str] = ()
-) -> DataFrame:
-    """One row per cell: ``by``, ``column_name`` and the SQL select list ``fields(column)``."""
-    if not columns:
+def stack_values(df: DataFrame, formulas: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``by``, ``column_no`` and ``value`` for each row and each SQL formula, all of one type."""
+    if not formulas:
         raise ValueError("There are no columns to work on")
-    grouped = filter_not_null(df, by)
-    cells = [f"struct({text(c)} AS column_name, {fields(c)})" for c in columns]
-    scans = [
-        grouped.selectExpr(
-            *map(quote, by), f"inline(array({', '.join(cells[start : start + COLUMNS_PER_SCAN])}))"
-        )
-        for start in range(0, len(cells), COLUMNS_PER_SCAN)
-    ]
-    return reduce(DataFrame.union, scans)
+    cells = f"posexplode(array({', '.join(formulas)})) AS (column_no, value)"
+    return filter_not_null(df, by).selectExpr(*map(quote, by), cells)
 
 
 def stack_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The present values of numeric columns as ``by``, ``column_name`` and a double ``value``."""
-    cells = stack_cells(df, columns, lambda c: f"double({quote(c)}) AS value", by)
+    """The present values of numeric columns as ``by``, ``column_no`` and a double ``value``."""
+    cells = stack_values(df, [f"double({quote(c)})" for c in columns], by)
     return cells.where("value IS NOT NULL AND NOT isnan(value)")
 
 
 def stack_typed(
     df: DataFrame, columns: Sequence[str], keep_null: bool
-) -> tuple[DataFrame, dict[str, str]]:
+) -> tuple[DataFrame, list[str]]:
     """The cells of columns of any type, without converting a value.
 
-    The long table has one slot column per data type; the second result names each column's slot.
-    As a column fills only its own slot, sorting by all slots sorts it in its own type.
+    Beside ``column_no``, the long table has one slot column per data type; the second result names
+    each column's slot. A column fills only its own, so sorting by all slots sorts it in its type.
     """
     types = dict(df.dtypes)
-    slots = {kind: f"_slot{i}" for i, kind in enumerate(dict.fromkeys(types[c] for c in columns))}
-
-    def fields(column: str) -> str:
-        return ", ".join(
-            f"CAST({quote(column) if kind == types[column] else 'NULL'} AS {kind}) AS {slot}"
-            for kind, slot in slots.items()
-        )
-
-    cells = stack_cells(df, columns, fields)
-    if not keep_null:
-        cells = cells.where(" OR ".join(f"{slot} IS NOT NULL" for slot in slots.values()))
-    return cells, {c: slots[types[c]] for c in columns}
+    kinds = list(dict.fromkeys(types[c] for c in columns))
+    slots = [f"_slot{kinds.index(types[c])}" for c in columns]
+    arrays, picks = [], []
+    for slot in dict.fromkeys(slots):
+        members = [c for c, own in zip(columns, slots, strict=True) if own == slot]
+        places = ", ".join(str(members.index(c)) if c in members else "-1" for c in columns)
+        arrays.append(f"array({', '.join(map(quote, members))}) AS {slot}")
+        picks.append(f"get({slot}, array({places})[column_no]) AS {slot}")
+    cells = (
+        df.selectExpr(*arrays)
+        .selectExpr("*", f"explode(sequence(0, {len(columns) - 1})) AS column_no")
+        .selectExpr("column_no", *picks)
+    )
+    is_present = " OR ".join(f"{slot} IS NOT NULL" for slot in dict.fromkeys(slots))
+    return cells if keep_null else cells.where(is_present), slots
+
+
+def name_columns(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn ``column_no`` into ``column_name``."""
+    name = f"array({', '.join(map(text, columns))})[column_no] AS column_name"
+    return summary.selectExpr(*[name if c == "column_no" else quote(c) for c in summary.columns])
+
+
+def with_all_columns(
+    summary: DataFrame, columns: Sequence[str], zero: Sequence[str] = ()
+) -> DataFrame:
+    """Add a row for each ``column_no`` that a summary lacks; see ``with_all_levels``."""
+    return with_all_levels(summary, "column_no", range(len(columns)), zero)
 
 
 def stack_labels(df: DataFrame, labels: Mapping[str, Column], name: str, label: str) -> DataFrame:
@@ -77,8 +84,8 @@ def stack_segments(df: DataFrame, segments: Mapping[str, str]) -> DataFrame:
 
 
 def with_all_levels(
-    summary: DataFrame, column: str, levels: Sequence[str], zero: Sequence[str] = ()
+    summary: DataFrame, column: str, levels: Iterable, zero: Sequence[str] = ()
 ) -> DataFrame:
     """Add a row for each level that a summary lacks, with 0 in the counts ``zero``, else null."""
-    expected = local_table(summary.sparkSession, zip(levels), f"{quote(column)} string")
+    expected = local_table(summary.sparkSession, zip(levels), StructType([summary.schema[column]]))
     return expected.join(summary, column, "left").fillna(0, list(zero))

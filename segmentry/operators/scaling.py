@@ -8,12 +8,12 @@ one they replace the originals.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from segmentry.functions.sql_text import double, quote
 from segmentry.operators.aggregates import aggregate
 from segmentry.operators.columns import with_formulas
-from segmentry.operators.filters import rows_to_fit
+from segmentry.operators.filters import FitOn, rows_to_fit
 from segmentry.operators.joins import with_summary
 
 
@@ -43,31 +43,33 @@ def fit_standard(df: DataFrame, columns: Sequence[str]) -> Scaler:
 
 
 def minmax_scale(
-    df: DataFrame, columns: Sequence[str], fit_where: Column | str | None = None, suffix: str = ""
+    df: DataFrame, columns: Sequence[str], fit_on: FitOn = None, suffix: str = ""
 ) -> DataFrame:
     """Scale all rows by the range of the rows to learn from."""
-    return fit_minmax(rows_to_fit(df, fit_where), columns).transform(df, suffix)
+    return fit_minmax(rows_to_fit(df, fit_on), columns).transform(df, suffix)
 
 
 def standard_scale(
-    df: DataFrame, columns: Sequence[str], fit_where: Column | str | None = None, suffix: str = ""
+    df: DataFrame, columns: Sequence[str], fit_on: FitOn = None, suffix: str = ""
 ) -> DataFrame:
     """Scale all rows by the mean and population deviation of the rows to learn from."""
-    return fit_standard(rows_to_fit(df, fit_where), columns).transform(df, suffix)
+    return fit_standard(rows_to_fit(df, fit_on), columns).transform(df, suffix)
 
 
 def minmax_scale_by_group(
     df: DataFrame,
     columns: Sequence[str],
     by: Sequence[str],
-    fit_where: Column | str | None = None,
+    fit_on: FitOn = None,
     suffix: str = "",
 ) -> DataFrame:
     """``minmax_scale`` with each group's own ranges, for any number of groups."""
     scales = {column: f"_scale{i}" for i, column in enumerate(columns)}
     measures = [f"{_range_scale(column)} AS {scale}" for column, scale in scales.items()]
-    joined = with_summary(df, aggregate(rows_to_fit(df, fit_where), by, measures), by)
-    formulas = {c + suffix: f"({quote(c)} - {scale}[0]) / {scale}[1]" for c, scale in scales.items()}
+    joined = with_summary(df, aggregate(rows_to_fit(df, fit_on), by, measures), by)
+    formulas = {
+        c + suffix: f"({quote(c)} - {scale}[0]) / {scale}[1]" for c, scale in scales.items()
+    }
     return with_formulas(joined, formulas).drop(*scales.values())
 
 

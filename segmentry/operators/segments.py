@@ -68,7 +68,9 @@ def fit_feature_scaler(
 ) -> Scaler:
     """A scaler, learned from complete rows, that standardises some features and passes the rest."""
     complete = train.where(all_finite([*standardised, *unscaled]))
-    return Scaler({**fit_standard(complete, standardised).scales, **dict.fromkeys(unscaled, (0, 1))})
+    return Scaler(
+        {**fit_standard(complete, standardised).scales, **dict.fromkeys(unscaled, (0, 1))}
+    )
 
 
 def scale_features(df: DataFrame, scaler: Scaler) -> tuple[DataFrame, list[str]]:
@@ -123,7 +125,9 @@ def kmeans_elbow(
         for name, models in elbow_models(df, feature_sets, ks).items()
         for k, model in models.items()
     ]
-    return local_table(df.sparkSession, rows, "feature_set string, k int, n_rows bigint, inertia double")
+    return local_table(
+        df.sparkSession, rows, "feature_set string, k int, n_rows bigint, inertia double"
+    )
 
 
 def elbow_models(
@@ -152,7 +156,7 @@ def elbow_bend(inertias: Mapping[int, float]) -> int:
 def compare_clusterings(
     df: DataFrame, variants: Mapping[str, Sequence[str]], k: int, columns: Sequence[str]
 ) -> DataFrame:
-    """Cluster on two named choices of features and give the ``cluster_profile`` of each ``variant``.
+    """Cluster on two choices of features and give the ``cluster_profile`` of each ``variant``.
 
     ``largest_overlap`` is the most rows that a cluster shares with one of the other variant.
     """
@@ -161,29 +165,41 @@ def compare_clusterings(
     fits = kmeans_fit_many(df, {name: point_of(f) for name, f in variants.items()}, [k])
     labels = {name: f"_cluster{i}" for i, name in enumerate(variants)}
     for name, features in variants.items():
-        df = kmeans_assign(df, features, fits[name, k].centres).withColumnRenamed("cluster", labels[name])
+        df = kmeans_assign(df, features, fits[name, k].centres).withColumnRenamed(
+            "cluster", labels[name]
+        )
     shared = group_size(df, list(labels.values()))
 
     def describe_variant(name: str) -> DataFrame:
-        profiles = cluster_profile(df.withColumnRenamed(labels[name], "cluster"), columns, variants[name])
-        overlaps = shared.groupBy(F.col(labels[name]).alias("cluster")).agg(F.max("n").alias("largest_overlap"))
-        return profiles.join(overlaps, "cluster", "left").selectExpr(f"{text(name)} AS variant", "*")
+        profiles = cluster_profile(
+            df.withColumnRenamed(labels[name], "cluster"), columns, variants[name]
+        )
+        overlaps = shared.groupBy(F.col(labels[name]).alias("cluster")).agg(
+            F.max("n").alias("largest_overlap")
+        )
+        return profiles.join(overlaps, "cluster", "left").selectExpr(
+            f"{text(name)} AS variant", "*"
+        )
 
     return union_all([describe_variant(name) for name in variants])
 
 
 def _distances(features: Sequence[str], centres: np.ndarray) -> Column:
-    sums = [
-        " + ".join(f"pow({quote(c)} - {double(x)}, 2)" for c, x in zip(features, centre, strict=True))
-        for centre in centres
-    ]
-    return F.expr(f"CAST(array({', '.join(sums)}) AS array<double>)")
+    def distance(centre: np.ndarray) -> str:
+        axes = zip(map(quote, features), map(double, centre), strict=True)
+        return " + ".join(f"pow({value} - {middle}, 2)" for value, middle in axes)
+
+    return F.expr(f"array({', '.join(map(distance, centres)) or 'double(NULL)'})")
 
 
 def _with_nearest(df: DataFrame, features: Sequence[str], distances: Column) -> DataFrame:
+    # The lambda also keeps this projection out of whole-stage code, where the terms of a large
+    # model would make one method too long for the JVM to compile. Here each centre gets its own.
+    point = ", ".join(f"double({quote(c)})" for c in features)
+    is_complete = F.expr(f"forall(array({point}), _x -> abs(_x) < double('inf'))")
     nearest = {
         "cluster": F.expr("int(array_position(_distances, array_min(_distances))) - 1"),
         "sq_distance": F.array_min("_distances"),
     }
-    measured = df.withColumn("_distances", F.when(all_finite(features), distances))
+    measured = df.withColumn("_distances", F.when(is_complete, distances))
     return measured.withColumns(nearest).drop("_distances")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from segmentry.functions.sql_text import double, quote
 from segmentry.operators.aggregates import aggregate
 from segmentry.operators.joins import with_summary
-from segmentry.operators.reshape import stack_cells, stack_numbers, with_all_levels
+from segmentry.operators.reshape import name_columns, stack_numbers, stack_values, with_all_columns
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -17,10 +17,12 @@ DISTINCT_SKETCH_BITS = 14
 def approx_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 0.001
 ) -> DataFrame:
-    """``column_name``, ``probability``, ``n`` and an ``estimate`` within ``rank_error * n`` ranks."""
-    sketched = _sketch(stack_numbers(df, columns), ["column_name"], probabilities, rank_error)
-    rows = ", ".join(f"struct({double(p)} AS p, n, q[{i}] AS q)" for i, p in enumerate(probabilities))
-    return with_all_levels(sketched, "column_name", columns, zero=["n"]).selectExpr(
+    """Per column and ``probability``, ``n`` and an ``estimate`` within ``rank_error * n`` ranks."""
+    sketched = _sketch(stack_numbers(df, columns), ["column_no"], probabilities, rank_error)
+    rows = ", ".join(
+        f"struct({double(p)} AS p, n, q[{i}] AS q)" for i, p in enumerate(probabilities)
+    )
+    return name_columns(with_all_columns(sketched, columns, zero=["n"]), columns).selectExpr(
         "column_name", f"inline(array({rows})) AS (probability, n, estimate)"
     )
 
@@ -29,7 +31,7 @@ def approx_fences(
     df: DataFrame, columns: Sequence[str], by: Sequence[str], k: float, rank_error: float = 0.001
 ) -> DataFrame:
     """Fences ``k`` estimated quartile ranges beyond the quartiles, and the exact ``n_outside``."""
-    keys = [*by, "column_name"]
+    keys = [*by, "column_no"]
     values = stack_numbers(df, columns, by)
     fences = _sketch(values, keys, [0.25, 0.75], rank_error).selectExpr(
         *map(quote, keys),
@@ -40,21 +42,24 @@ def approx_fences(
         f"q[1] + {double(k)} * (q[1] - q[0]) AS upper_fence",
     )
     outside = "count_if(value < lower_fence OR value > upper_fence) AS n_outside"
-    return aggregate(with_summary(values, fences, keys), fences.columns, [outside])
+    carried = [f"max({name}) AS {name}" for name in fences.columns[len(keys) :]]
+    counted = aggregate(with_summary(values, fences, keys), keys, [*carried, outside])
+    return name_columns(counted, columns)
 
 
 def approx_distinct(df: DataFrame) -> DataFrame:
     """Each column's exact ``n_present`` and estimated ``n_distinct``; null is one more value."""
-    cells = stack_cells(
-        df, df.columns, lambda c: f"IF({quote(c)} IS NULL, NULL, xxhash64({quote(c)})) AS item"
+    hashes = stack_values(
+        df, [f"IF({c} IS NULL, NULL, xxhash64({c}))" for c in map(quote, df.columns)]
     )
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(item, {DISTINCT_SKETCH_BITS}))"
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(value, {DISTINCT_SKETCH_BITS}))"
     measures = [
-        "count(item) AS n_present",
-        f"least({estimate}, count(item)) + int(count(item) < count(*)) AS n_distinct",
+        "count(value) AS n_present",
+        f"least({estimate}, count(value)) + int(count(value) < count(*)) AS n_distinct",
     ]
-    counts = aggregate(cells, ["column_name"], measures)
-    return with_all_levels(counts, "column_name", df.columns, zero=["n_present", "n_distinct"])
+    counts = aggregate(hashes, ["column_no"], measures)
+    counts = with_all_columns(counts, df.columns, zero=["n_present", "n_distinct"])
+    return name_columns(counts, df.columns)
 
 
 def approx_frequent(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -64,10 +69,10 @@ def approx_frequent(df: DataFrame, columns: Sequence[str], share: float = 0.01)
     """
     # A frequent-items sketch of m counters errs by at most 3.5 n / m: here by under share / 8.
     cut_off, counters = 0.75 * share, math.ceil(32 / share)
-    cells = stack_cells(df, columns, lambda c: f"string({quote(c)}) AS value")
+    texts = stack_values(df, [f"string({quote(c)})" for c in columns]).where("value IS NOT NULL")
     top = f"approx_top_k(value, {math.ceil(2 / share)}, {counters}) AS top"
     return (
-        aggregate(cells.where("value IS NOT NULL"), ["column_name"], ["count(*) AS n_present", top])
+        name_columns(aggregate(texts, ["column_no"], ["count(*) AS n_present", top]), columns)
         .selectExpr("column_name", "n_present", "inline(top) AS (value_text, n_estimate)")
         .where(f"n_estimate >= {double(cut_off)} * n_present")
         .select("column_name", "value_text", "n_present", "n_estimate")

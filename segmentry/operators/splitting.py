@@ -19,21 +19,21 @@ SPLITS = ("train", "validate", "test")
 IS_TRAIN = "split = 'train'"
 
 
-def assign_split(df: DataFrame, key: str, seed: int, test: float = 0.2, validate: float = 0.3) -> DataFrame:
+def assign_split(
+    df: DataFrame, key: str, seed: int, test: float = 0.2, validate: float = 0.3
+) -> DataFrame:
     """Hold out about ``test`` of the rows, then about ``validate`` of the rest, without a shuffle.
 
     A row's draw is the first eight hex digits of the MD5 of ``<seed>:<key>`` over 2^32. The lowest
     draws go to test and the next to validate, so a row keeps its split as the table grows.
     """
     test_share, validate_share = _shares(test, validate)
-    digits = F.substring(seeded_md5(seed, key), 1, 8)
-
-    def draw_below(share: Fraction) -> Column:
-        limit = math.ceil(share * 2**32)
-        return F.lit(True) if limit == 2**32 else digits < f"{limit:08x}"
-
     held_out = test_share + (1 - test_share) * validate_share
-    return _with_split(df, draw_below(test_share), draw_below(held_out))
+    first_validate, first_train = (math.ceil(share * 2**32) for share in (test_share, held_out))
+    draw = F.conv(F.substring(seeded_md5(seed, key), 1, 8), 16, 10).cast("bigint")
+    # One bucket around the validate draws tells all three splits apart while hashing only once.
+    side = F.width_bucket(draw, F.lit(first_validate - 0.75), F.lit(first_train - 0.25), 1)
+    return df.withColumn("split", F.get(F.lit(["test", "validate", "train"]), side.cast("int")))
 
 
 def assign_exact_split(
@@ -65,12 +65,15 @@ def assign_exact_split(
                 return (draw < run.value) | ((draw == run.value) & (key_value < first_key))
         return F.lit(True)
 
-    return _with_split(df, before_cut(0), before_cut(1))
+    split = F.when(before_cut(0), "test").when(before_cut(1), "validate").otherwise("train")
+    return df.withColumn("split", split)
 
 
 def split_tables(df: DataFrame) -> dict[str, DataFrame]:
     """The train, validate and test rows as three tables without the ``split`` column."""
-    return {name: rows.drop("split") for name, rows in segment_by_value(df, "split", SPLITS).items()}
+    return {
+        name: rows.drop("split") for name, rows in segment_by_value(df, "split", SPLITS).items()
+    }
 
 
 def _shares(*shares: float) -> list[Fraction]:
@@ -81,7 +84,3 @@ def _shares(*shares: float) -> list[Fraction]:
 
 def _rounded_up(share: Fraction, total: str) -> str:
     return f"(({total} * {share.numerator} + {share.denominator - 1}) div {share.denominator})"
-
-
-def _with_split(df: DataFrame, is_test: Column, is_held_out: Column) -> DataFrame:
-    return df.withColumn("split", F.when(is_test, "test").when(is_held_out, "validate").otherwise("train"))

@@ -64,7 +64,7 @@ def code_among(levels: str) -> str:
 
 def range_of(value: str, partition: str = "") -> tuple[str, str]:
     """The ends of a value's histogram, as window expressions."""
-    low, high = f"min({value}::double) OVER ({partition})", f"max({value}::double) OVER ({partition})"
+    low, high = (f"{end}({value}::double) OVER ({partition})" for end in ("min", "max"))
     widening = f"CASE WHEN {low} = {high} THEN 0.5 ELSE 0 END"
     return f"({low} - {widening})", f"({high} + {widening})"
 
@@ -139,7 +139,9 @@ def profile_of(table: str, types: dict[str, str]) -> str:
                (SELECT coalesce(max(n), 0) FROM (SELECT count(*) AS n FROM {table} GROUP BY {c}))
                    AS top_count,
                {STATISTICS}
-        FROM (SELECT {c}, {c if kind in ("bigint", "double") else "NULL"}::double AS x FROM {table})"""
+        FROM (
+            SELECT {c}, {c if kind in ("bigint", "double") else "NULL"}::double AS x FROM {table}
+        )"""
         for c, kind in types.items()
     ]
     return " UNION ALL ".join(rows)
@@ -150,6 +152,6 @@ def types_of(schema: str) -> dict[str, str]:
     return dict(field.split() for field in schema.split(","))
 
 
-QUARTILES = f"{quartile('x', 0.25)} AS q1, {quartile('x', 0.5)} AS median, {quartile('x', 0.75)} AS q3"
+QUARTILES = "quantile_cont(x, 0.25) AS q1, median(x) AS median, quantile_cont(x, 0.75) AS q3"
 STATISTICS = f"""avg(x) AS mean, list_stddev_samp([v - min(x) FOR v IN list(x)]) AS std,
     min(x) AS min_value, {QUARTILES}, max(x) AS max_value"""

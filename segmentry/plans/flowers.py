@@ -25,7 +25,9 @@ def cluster_flowers_by_sepal(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def flower_sepal_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts behind the scatter plot of the train flowers' sepal sizes, by cluster."""
-    return group_size(cluster_flowers_by_sepal(spark, data_dir).where(IS_TRAIN), ["cluster", *SEPAL])
+    return group_size(
+        cluster_flowers_by_sepal(spark, data_dir).where(IS_TRAIN), ["cluster", *SEPAL]
+    )
 
 
 @job

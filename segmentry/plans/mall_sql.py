@@ -20,11 +20,12 @@ SELECT * FROM ({sql.each(_GAPS, _COLUMNS, " UNION ALL ")})
 LEFT JOIN described USING (column_name) LEFT JOIN outliers USING (column_name)
 """
 
+_KEPT = "count({c}) OVER () >= round_even(count(*) OVER () / 2, 0) AS {c}_kept"
 _RANK = "CASE WHEN {c}_kept THEN dense_rank() OVER (ORDER BY {c}) - 1 END AS {c}_rank"
 
 PREPARE_MALL_RANK_SCALED = f"""
 WITH judged AS (
-    SELECT *, {sql.each("count({c}) OVER () >= round_even(count(*) OVER () / 2, 0) AS {c}_kept", _COLUMNS)}
+    SELECT *, {sql.each(_KEPT, _COLUMNS)}
     FROM mall_customers
 ), ranked AS (
     SELECT customer_id, {sql.split_of("customer_id")} AS split, {sql.each(_RANK, _COLUMNS)}

@@ -1,9 +1,12 @@
 """Jobs on a study that measured ``x`` in two periods and two groups, delivered as raw CSV lines."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions.scalar import replace_values
+from segmentry.operators.columns import compute_once
 from segmentry.operators.distributions import histogram
 from segmentry.operators.frequencies import value_counts
 from segmentry.operators.inference import ttest_student
@@ -32,13 +35,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Headers and empty lines are left out. Nothing is quoted or trimmed. A line whose status is
     ``field_count`` or ``bad_number`` rather than ``ok`` has null fields.
     """
-    line = F.regexp_replace("line_text", r"\r\z", "")
-    fields = F.col("_fields")
-    x, time, group = (F.get(fields, i) for i in range(3))
-    number = F.when(x.rlike(NUMBER_PATTERN), x.try_cast("double"))
+    line = F.expr(
+        "IF(endswith(line_text, chr(13)), left(line_text, len(line_text) - 1), line_text)"
+    )
+    lines = compute_once(lines.where(~line.isin("", HEADER)), "_fields", F.split(line, ",", 4))
+    x, time, group = (F.get("_fields", i) for i in range(3))
+    lines = compute_once(lines, "_number", F.when(x.rlike(NUMBER_PATTERN), x.try_cast("double")))
     status = (
-        F.when(F.size(fields) != 3, "field_count")
-        .when(x.isin(MISSING_MARKS) | (F.abs("_number") < float("inf")), "ok")
+        F.when(F.size("_fields") != 3, "field_count")
+        .when(x.isin(MISSING_MARKS) | (F.abs("_number") < math.inf), "ok")
         .otherwise("bad_number")
     )
     is_ok = F.col("status") == "ok"
@@ -47,19 +52,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "time": F.when(is_ok & (time != ""), time),
         "group_name": F.when(is_ok & (group != ""), group),
     }
-    return (
-        lines.where(~line.isin("", HEADER))
-        .withColumn("_fields", F.split(line, ",", 4))
-        .withColumn("_number", number)
-        .withColumn("status", status)
-        .withColumns(typed)
-        .drop("_fields", "_number")
-    )
+    return lines.withColumn("status", status).withColumns(typed).drop("_fields", "_number")
 
 
 @job
-def read_period_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse the study's lines; store the good ones typed and quarantine the rest with their text."""
+def read_period_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Parse the study's lines; store the good ones typed, and quarantine the rest as raw text."""
     folder = output_folder(spark, output_dir)
     lines = parse_lines(load_table(spark, data_dir, "period_csv"))
     lines = lines.withColumn("period_label", replace_values("time", PERIOD_LABELS))
@@ -79,7 +79,7 @@ def period_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def period_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Describe the measurement overall, per period and per group; also stores five-bin histograms."""
+    """Describe the measurement overall, per period and per group; also stores its histograms."""
     segments = GROUP_SEGMENTS | PERIOD_SEGMENTS
     values = stack_segments(checkpoint(_measurements(spark, data_dir)), segments)
     histograms = histogram(values, ["x"], bins=5, by=["segment"])
@@ -90,7 +90,7 @@ def period_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def period_change_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the measurement changed from the first period to the second, overall and per group."""
+    """Whether the measurement changed between the two periods, overall and per group."""
     values = stack_segments(_measurements(spark, data_dir), GROUP_SEGMENTS)
     tests = ttest_student(values, "x", "time", [("one", "two")], by=["segment"])
     tests = tests.drop("group_a", "group_b").withColumnsRenamed(

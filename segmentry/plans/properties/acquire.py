@@ -44,12 +44,16 @@ def sold_properties(feed: DataFrame, properties: DataFrame, since: date | None =
     if since:
         transactions = transactions.where(transactions.tdate >= since)
     located = filter_not_null(properties, ["latitude", "longitude"])
-    return join_latest(transactions, located.withColumnRenamed("id", "property_id"), "parcelid", "tdate")
+    return join_latest(
+        transactions, located.withColumnRenamed("id", "property_id"), "parcelid", "tdate"
+    )
 
 
 def latest_sales(spark: SparkSession, data_dir: str, year: int | None = STUDY_YEAR) -> DataFrame:
     """The ``sold_properties`` whose latest date is in ``year``, or in any year for None."""
-    feed, properties = load_table(spark, data_dir, "predictions_2017"), load_properties(spark, data_dir)
+    feed, properties = load_table(spark, data_dir, "predictions_2017"), load_properties(
+        spark, data_dir
+    )
     if year is None:
         return sold_properties(feed, properties)
     first, last = date(year, 1, 1), date(year, 12, 31)
@@ -102,18 +106,24 @@ def cached_property_snapshot(
 
 
 @job
-def export_snapshot_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_snapshot_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Hand the snapshot over as CSV files, and return it as read back from them."""
     snapshot = acquire_property_snapshot(spark, data_dir)
     return write_csv(snapshot, output_folder(spark, output_dir), "property_snapshot_csv")
 
 
 @job
-def export_by_county(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_by_county(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each county's properties in a folder of its own, and list what was stored."""
     properties = in_counties(load_properties(spark, data_dir))
     stored = write_table(properties, output_folder(spark, output_dir), "properties", ["county"])
-    return stored.select("county", "id", "parcelid", "fips", "regionidzip", "propertycountylandusecode")
+    return stored.select(
+        "county", "id", "parcelid", "fips", "regionidzip", "propertycountylandusecode"
+    )
 
 
 @job
@@ -143,7 +153,9 @@ def latest_transaction_per_parcel(spark: SparkSession, data_dir: str) -> DataFra
         "sum(n) AS n_transactions",
         "max_by(n, tdate) AS n_on_latest_date",
     ]
-    return aggregate(aggregate(transactions, ["parcelid", "tdate"], per_day), ["parcelid"], per_parcel)
+    return aggregate(
+        aggregate(transactions, ["parcelid", "tdate"], per_day), ["parcelid"], per_parcel
+    )
 
 
 @job
@@ -157,7 +169,9 @@ def listed_unsold_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties that are on the parcel list and in no transaction."""
     properties = load_properties(spark, data_dir)
     listed = rows_by_key(properties, "parcelid", load_table(spark, data_dir, "unique_properties"))
-    unsold = rows_by_key(listed, "parcelid", load_table(spark, data_dir, "predictions_2017"), exclude=True)
+    unsold = rows_by_key(
+        listed, "parcelid", load_table(spark, data_dir, "predictions_2017"), exclude=True
+    )
     return unsold.select("id", "parcelid", "fips", "regionidzip", "taxvaluedollarcnt")
 
 

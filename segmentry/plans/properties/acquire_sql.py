@@ -3,7 +3,8 @@
 from segmentry.plans import common_sql as sql
 from segmentry.sources.tables import SCHEMAS
 
-COUNTY = "CASE fips WHEN 6037 THEN 'Los Angeles' WHEN 6059 THEN 'Orange' WHEN 6111 THEN 'Ventura' END"
+COUNTY = """CASE fips
+    WHEN 6037 THEN 'Los Angeles' WHEN 6059 THEN 'Orange' WHEN 6111 THEN 'Ventura' END"""
 COUNTY_PROPERTIES = f"(SELECT *, {COUNTY} AS county FROM properties_2017 WHERE county IS NOT NULL)"
 
 _OWN_LISTS = ["airconditioning", "heatingorsystem", "propertylanduse"]
@@ -14,7 +15,9 @@ _SHARED_JOIN = """LEFT JOIN (
 ) USING ({c}typeid)"""
 
 PROPERTY_TYPES = sql.types_of(SCHEMAS["properties_2017"])
-MEASURES = [c for c, kind in PROPERTY_TYPES.items() if kind != "string" and c not in ("id", "parcelid")]
+MEASURES = [
+    c for c, kind in PROPERTY_TYPES.items() if kind != "string" and c not in ("id", "parcelid")
+]
 SNAPSHOT_TYPES = {
     **sql.types_of("transaction_id bigint, tdate date, logerror double, property_id bigint"),
     **{c: kind for c, kind in PROPERTY_TYPES.items() if c != "id"},
@@ -54,7 +57,9 @@ EXPORT_BY_COUNTY = f"""
 SELECT county, id, parcelid, fips, regionidzip, propertycountylandusecode FROM {COUNTY_PROPERTIES}
 """
 
-LATEST_SALE_DATES = f"{WITH_SALES} SELECT parcelid, max(tdate) AS tdate FROM transactions GROUP BY 1"
+LATEST_SALE_DATES = f"""{WITH_SALES}
+SELECT parcelid, max(tdate) AS tdate FROM transactions GROUP BY parcelid
+"""
 
 LATEST_TRANSACTION_PER_PARCEL = f"""{WITH_SALES}
 SELECT *, count(*) OVER (PARTITION BY parcelid) AS n_transactions,

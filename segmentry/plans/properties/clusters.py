@@ -34,10 +34,14 @@ def cluster_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_property_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster each county's properties by place, age and size, with its own outliers and scale."""
     features = PLACE_AGE_AND_SIZE
-    rows = drop_incomplete(in_counties(load_properties(spark, data_dir)).select("id", "county", *features))
+    rows = drop_incomplete(
+        in_counties(load_properties(spark, data_dir)).select("id", "county", *features)
+    )
     rows = iqr_filter(rows, features, k=6, by=["county"], tolerance=0)
     rows = minmax_scale_by_group(rows, features, ["county"])
-    return kmeans_by_group(rows, features, CLUSTERS, "county", list(COUNTIES.values())).drop(*features)
+    return kmeans_by_group(
+        rows, features, CLUSTERS, "county", list(COUNTIES.values())
+    ).drop(*features)
 
 
 @job

@@ -1,12 +1,14 @@
 """The exploration table: the snapshot pruned, split and filled, and the views taken of it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.scalar import cast_int
 from segmentry.operators.columns import conform, numeric_columns, rename_columns
 from segmentry.operators.distributions import histogram
 from segmentry.operators.encoding import ordinal_encode
-from segmentry.operators.missing import fill_constant, impute_median, impute_mode, prune_missing
+from segmentry.operators.missing import fill_constant, impute, prune_missing
 from segmentry.operators.outliers import iqr_filter
 from segmentry.operators.profile import describe
 from segmentry.operators.scaling import minmax_scale, minmax_scale_by_group
@@ -14,7 +16,7 @@ from segmentry.operators.splitting import IS_TRAIN, assign_split, split_tables
 from segmentry.plans import job
 from segmentry.plans.properties.acquire import acquire_property_snapshot
 from segmentry.plans.properties.domain import FLOOR_AREA, with_county
-from segmentry.scratch import stage
+from segmentry.scratch import checkpoint, stage
 from segmentry.sources.parquet import output_folder, write_table
 
 # Snapshot columns that repeat another column or its description, and the free-text zoning.
@@ -28,7 +30,13 @@ REDUNDANT = [
 ]
 
 # Codes, whose gaps take the train mode, and amounts, whose gaps take the train median.
-FILLED_BY_MODE = ["buildingqualitytypeid", "regionidcity", "regionidzip", "yearbuilt", "censustractandblock"]
+FILLED_BY_MODE = [
+    "buildingqualitytypeid",
+    "regionidcity",
+    "regionidzip",
+    "yearbuilt",
+    "censustractandblock",
+]
 FILLED_BY_MEDIAN = [
     "taxamount",
     "taxvaluedollarcnt",
@@ -77,21 +85,28 @@ SHORT_NAMES = {
 }
 
 
-def exploration_table(snapshot: DataFrame) -> DataFrame:
-    """Label, prune, split and fill a stored snapshot, keeping every column that survives.
+def exploration_table(snapshot: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Label, prune, split and fill a stored snapshot.
 
-    Pruning comes first, so a column is judged by its recorded values and not by filled ones.
+    Pruning comes first, so a column is judged by its recorded values and not by filled ones. All
+    surviving columns are kept, or only those among ``columns``, which spares learning the others.
     """
     labelled = fill_constant(with_county(snapshot), {"heatingorsystemdesc": "None"})
     pruned = prune_missing(labelled, REDUNDANT, 0.5, 0.75, ignore=["transaction_id"])
-    rows = assign_split(pruned, "transaction_id", seed=123)
-    rows = impute_mode(rows, [c for c in FILLED_BY_MODE if c in pruned.columns], IS_TRAIN)
-    return impute_median(rows, [c for c in FILLED_BY_MEDIAN if c in pruned.columns], IS_TRAIN)
+    kept = [c for c in pruned.columns if columns is None or c in columns]
+    rows = assign_split(pruned, "transaction_id", seed=123).select("split", *kept)
+    by_median = [c for c in FILLED_BY_MEDIAN if c in kept]
+    by_mode = [c for c in FILLED_BY_MODE if c in kept]
+    train = checkpoint(rows.where(IS_TRAIN).select(*by_median, *by_mode))
+    return impute(rows, median=by_median, mode=by_mode, fit_on=train)
 
 
-def exploration_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def exploration_train(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
+) -> DataFrame:
     """The train rows of the exploration table; the held-out rows are never explored."""
-    return split_tables(conform(_explore_sources(spark, data_dir), EXPLORATION_SCHEMA))["train"]
+    table = conform(_explore_sources(spark, data_dir, columns), EXPLORATION_SCHEMA)
+    return split_tables(table)["train"].select(columns or "*")
 
 
 def without_county_outliers(train: DataFrame) -> DataFrame:
@@ -100,8 +115,10 @@ def without_county_outliers(train: DataFrame) -> DataFrame:
 
 
 @job
-def prepare_exploration_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the exploration table by split with all surviving columns, and return the usual ones."""
+def prepare_exploration_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the exploration table by split with all surviving columns; return the usual ones."""
     table, folder = _explore_sources(spark, data_dir), output_folder(spark, output_dir)
     return conform(write_table(table, folder, "exploration_table", ["split"]), EXPLORATION_SCHEMA)
 
@@ -114,7 +131,9 @@ def readable_exploration_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def exploration_county_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def exploration_county_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Describe every numeric train column in each county; also stores their ten-bin histograms."""
     train = stage(exploration_train(spark, data_dir).drop("transaction_id", "parcelid"))
     histograms = histogram(train, numeric_columns(train), bins=10, by=["county"])
@@ -123,7 +142,9 @@ def exploration_county_summary(spark: SparkSession, data_dir: str, output_dir: s
 
 
 @job
-def county_outlier_free_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def county_outlier_free_train(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The train rows without each county's own outliers, stored as one table per county."""
     kept = without_county_outliers(exploration_train(spark, data_dir))
     return write_table(kept, output_folder(spark, output_dir), "outlier_free_train", ["county"])
@@ -134,7 +155,9 @@ def county_scaled_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of the outlier-free train rows, scaled from 0 to 1 within each county."""
     kept = without_county_outliers(exploration_train(spark, data_dir))
     measures = numeric_columns(kept, NOT_MEASURES)
-    return minmax_scale_by_group(kept.select("transaction_id", "county", *measures), measures, ["county"])
+    return minmax_scale_by_group(
+        kept.select("transaction_id", "county", *measures), measures, ["county"]
+    )
 
 
 @job
@@ -145,5 +168,7 @@ def prepare_exploration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return minmax_scale(coded, numeric_columns(coded, ["transaction_id"]), IS_TRAIN)
 
 
-def _explore_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exploration_table(stage(acquire_property_snapshot(spark, data_dir)))
+def _explore_sources(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    return exploration_table(stage(acquire_property_snapshot(spark, data_dir)), columns)

@@ -8,7 +8,7 @@ from segmentry.functions.sql_text import quote
 from segmentry.operators.columns import rename_columns
 from segmentry.operators.encoding import one_hot, ordinal_encode, rank_encode
 from segmentry.operators.filters import filter_not_null
-from segmentry.operators.missing import fill_constant, impute_mean, impute_median, impute_mode
+from segmentry.operators.missing import fill_constant, impute
 from segmentry.operators.profile import row_null_count
 from segmentry.operators.scaling import minmax_scale, minmax_scale_by_group, standard_scale
 from segmentry.operators.splitting import IS_TRAIN, assign_exact_split, assign_split
@@ -25,8 +25,16 @@ from segmentry.scratch import checkpoint
 from segmentry.sources.parquet import output_folder, write_features_and_target, write_table
 
 # Short names of the amenities, and of the coded categories, in the assessed value model.
-AMENITY_NAMES = {"hashottuborspa": "hottub_spa", "fireplacecnt": "fireplace", "garagecarcnt": "garage"}
-CATEGORY_CODE_NAMES = {"regionidzip": "zip_cc", "propertylandusetypeid": "useid_cc", "yearbuilt": "year_cc"}
+AMENITY_NAMES = {
+    "hashottuborspa": "hottub_spa",
+    "fireplacecnt": "fireplace",
+    "garagecarcnt": "garage",
+}
+CATEGORY_CODE_NAMES = {
+    "regionidzip": "zip_cc",
+    "propertylandusetypeid": "useid_cc",
+    "yearbuilt": "year_cc",
+}
 
 
 @job
@@ -49,20 +57,30 @@ def exact_size_split(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def impute_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps by a constant or by the train mean, median or mode, counting the filled cells."""
-    by_median, by_mode = ["lotsizesquarefeet", "yearbuilt"], ["regionidzip", "propertycountylandusecode"]
+    by_median, by_mode = ["lotsizesquarefeet", "yearbuilt"], [
+        "regionidzip",
+        "propertycountylandusecode",
+    ]
     columns = ["poolcnt", "taxamount", *by_median, *by_mode]
     rows = assign_split(load_properties(spark, data_dir).select("id", *columns), "id", seed=123)
     rows = fill_constant(rows.withColumn("n_gaps", row_null_count(columns)), {"poolcnt": 0})
-    rows = impute_mean(rows, ["taxamount"], IS_TRAIN)
-    rows = impute_median(rows, by_median, IS_TRAIN)
-    rows = impute_mode(rows, by_mode, IS_TRAIN)
-    return rows.select("id", "split", *columns, (rows.n_gaps - row_null_count(columns)).alias("n_filled"))
+    train = checkpoint(rows.where(IS_TRAIN).select("taxamount", *by_median, *by_mode))
+    rows = impute(rows, mean=["taxamount"], median=by_median, mode=by_mode, fit_on=train)
+    return rows.select(
+        "id", "split", *columns, (rows.n_gaps - row_null_count(columns)).alias("n_filled")
+    )
 
 
 @job
 def ordinal_encode_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code categories with many levels as integers that mean the same in every split."""
-    columns = ["propertycountylandusecode", "propertyzoningdesc", "regionidcity", "regionidzip", "yearbuilt"]
+    columns = [
+        "propertycountylandusecode",
+        "propertyzoningdesc",
+        "regionidcity",
+        "regionidzip",
+        "yearbuilt",
+    ]
     rows = assign_split(load_properties(spark, data_dir).select("id", *columns), "id", seed=123)
     return ordinal_encode(rows, columns, IS_TRAIN, suffix="_code").drop(*columns)
 
@@ -76,7 +94,9 @@ def rank_encode_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def one_hot_land_use(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def one_hot_land_use(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land use as a list of 0/1 indicators; also stores the tax roll with a column for each."""
     properties, land_use = load_properties(spark, data_dir), "propertylandusetypeid"
     encoded = one_hot(properties, land_use, keep_source=True)
@@ -97,14 +117,24 @@ def standard_scale_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def minmax_scale_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale property measures by the train range of the property's own county."""
-    columns = [FLOOR_AREA, "lotsizesquarefeet", "taxvaluedollarcnt", "yearbuilt", "buildingqualitytypeid"]
+    columns = [
+        FLOOR_AREA,
+        "lotsizesquarefeet",
+        "taxvaluedollarcnt",
+        "yearbuilt",
+        "buildingqualitytypeid",
+    ]
     measures = in_counties(load_properties(spark, data_dir)).select("id", "county", *columns)
     rows = assign_split(measures, "id", seed=13)
-    return minmax_scale_by_group(rows, columns, ["county"], IS_TRAIN, suffix="_scaled").drop(*columns)
+    return minmax_scale_by_group(
+        rows, columns, ["county"], IS_TRAIN, suffix="_scaled"
+    ).drop(*columns)
 
 
 @job
-def prepare_tax_value_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_tax_value_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Scaled features for modelling assessed value; an unrecorded amenity counts as absent.
 
     Also stores the features and the target of each split.
@@ -119,6 +149,8 @@ def prepare_tax_value_matrix(spark: SparkSession, data_dir: str, output_dir: str
     rows = rank_encode(rows, list(CATEGORY_CODE_NAMES), suffix="_cc")
     rows = rename_columns(rows, {f"{c}_cc": name for c, name in CATEGORY_CODE_NAMES.items()})
     rows = assign_split(filter_not_null(rows, required), "id", seed=123)
-    matrix = minmax_scale(checkpoint(rows.select("id", "split", target, *features)), features, IS_TRAIN)
+    matrix = minmax_scale(
+        checkpoint(rows.select("id", "split", target, *features)), features, IS_TRAIN
+    )
     write_features_and_target(matrix, target, "id", output_folder(spark, output_dir), "tax_value")
     return matrix

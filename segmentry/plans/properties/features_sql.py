@@ -33,7 +33,10 @@ FILLED_BY_MODE = """coalesce({c}, (
     SELECT {c} FROM train WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1
 )) AS {c}"""
 
-_BY_MEDIAN, _BY_MODE = ["lotsizesquarefeet", "yearbuilt"], ["regionidzip", "propertycountylandusecode"]
+_BY_MEDIAN, _BY_MODE = ["lotsizesquarefeet", "yearbuilt"], [
+    "regionidzip",
+    "propertycountylandusecode",
+]
 _WAS_FILLED = "(t.{c} IS NULL AND filled.{c} IS NOT NULL)::int"
 
 IMPUTE_FROM_TRAIN = f"""{_WITH_SPLIT}, filled AS (
@@ -47,18 +50,23 @@ SELECT filled.*,
 FROM filled JOIN t USING (id)
 """
 
-_CODED = ["propertycountylandusecode", "propertyzoningdesc", "regionidcity", "regionidzip", "yearbuilt"]
+_CODED = [
+    "propertycountylandusecode",
+    "propertyzoningdesc",
+    "regionidcity",
+    "regionidzip",
+    "yearbuilt",
+]
 
 ORDINAL_ENCODE_FROM_TRAIN = f"""{_WITH_SPLIT}
 SELECT id, split, {sql.each(sql.code_among("train") + " AS {c}_code", _CODED)} FROM t
 """
 
+_RANKED = ["taxamount", "taxvaluedollarcnt", "latitude", "longitude"]
 _RANK = "CASE WHEN {c} IS NULL THEN -1 ELSE dense_rank() OVER (ORDER BY {c} NULLS LAST) - 1 END"
 
 RANK_ENCODE_PROPERTIES = f"""
-SELECT id,
-       {sql.each(_RANK + " AS {c}_rank", ["taxamount", "taxvaluedollarcnt", "latitude", "longitude"])}
-FROM properties_2017
+SELECT id, {sql.each(_RANK + " AS {c}_rank", _RANKED)} FROM properties_2017
 """
 
 ONE_HOT_LAND_USE = """

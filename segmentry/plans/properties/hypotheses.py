@@ -23,7 +23,12 @@ from segmentry.operators.joins import with_summary
 from segmentry.operators.reshape import stack_labels, with_all_levels
 from segmentry.plans import job
 from segmentry.plans.properties.acquire import county_errors, latest_sales
-from segmentry.plans.properties.domain import BUILDING_PERIOD_EDGES, COUNTIES, FLOOR_AREA, load_properties
+from segmentry.plans.properties.domain import (
+    BUILDING_PERIOD_EDGES,
+    COUNTIES,
+    FLOOR_AREA,
+    load_properties,
+)
 from segmentry.plans.properties.exploration import exploration_train
 from segmentry.scratch import checkpoint, hold
 
@@ -36,7 +41,7 @@ ERROR_MOMENT_NAMES = {"mean": "mean_logerror", "variance": "var_logerror"}
 
 @job
 def county_error_anova(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the mean pricing error differs between counties, with their means as a cross-check."""
+    """Whether the mean pricing error differs between counties, beside their means."""
     counties = hold(group_moments(county_errors(spark, data_dir), "logerror", ["county"]))
     test = anova_from_moments(counties, alpha=ALPHA).drop("n", "n_groups")
     return with_summary(counties.withColumnsRenamed(ERROR_MOMENT_NAMES), test)
@@ -76,7 +81,9 @@ def zip_error_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def year_built_error_anova_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, in each zip code, the pricing error differs between building periods."""
-    sales = latest_sales(spark, data_dir).withColumn("period", cut("yearbuilt", BUILDING_PERIOD_EDGES))
+    sales = latest_sales(spark, data_dir).withColumn(
+        "period", cut("yearbuilt", BUILDING_PERIOD_EDGES)
+    )
     return anova_oneway(sales, "logerror", "period", ["regionidzip"], ALPHA).selectExpr(
         "regionidzip", "n", "n_groups AS n_bins", "f_statistic", "p_value", "reject"
     )
@@ -87,7 +94,9 @@ def area_error_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, in each county, floor area and pricing error are related, linearly and by rank."""
     errors = checkpoint(county_errors(spark, data_dir, FLOOR_AREA))
     tests = [
-        corr_test(errors, FLOOR_AREA, "logerror", method, ["county"], ALPHA).withColumn("method", F.lit(method))
+        corr_test(errors, FLOOR_AREA, "logerror", method, ["county"], ALPHA).withColumn(
+            "method", F.lit(method)
+        )
         for method in ("pearson", "spearman")
     ]
     return union_all(tests).select("county", "method", "n", "r", "p_value", "reject")
@@ -96,7 +105,9 @@ def area_error_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def zip_land_use_chi2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether land use is independent of zip code, over the whole tax roll."""
-    test = chi2_independence(load_properties(spark, data_dir), "regionidzip", "propertylandusetypeid")
+    test = chi2_independence(
+        load_properties(spark, data_dir), "regionidzip", "propertylandusetypeid"
+    )
     return test.withColumnsRenamed({"levels_a": "n_zips", "levels_b": "n_land_uses"})
 
 
@@ -117,15 +128,17 @@ def explore_error_questions(spark: SparkSession, data_dir: str) -> DataFrame:
         "bedrooms": F.when(in_orange, _side_of(F.col("bedroomcnt"), 3)),
         "area": F.when(in_orange, _side_of(cast_int(FLOOR_AREA), 4200)),
     }
-    train = exploration_train(spark, data_dir)
-    train = checkpoint(train.select("logerror", "county", "bedroomcnt", "yearbuilt", FLOOR_AREA))
+    columns = ["logerror", "county", "bedroomcnt", "yearbuilt", FLOOR_AREA]
+    train = checkpoint(exploration_train(spark, data_dir, columns))
 
     grouped = stack_labels(train, several_groups, "question", "level")
     anovas = anova_oneway(grouped, "logerror", "level", ["question"], ALPHA).selectExpr(
         "*", "IF(f_statistic IS NULL, NULL, 'anova') AS test_name", "f_statistic AS statistic"
     )
     sided = stack_labels(train, two_sides, "question", "side")
-    t_tests = compare_means(sided, "logerror", "side", [("a", "b")], ["question"], ALPHA).selectExpr(
+    t_tests = compare_means(
+        sided, "logerror", "side", [("a", "b")], ["question"], ALPHA
+    ).selectExpr(
         "*", "n_a + n_b AS n", "t_statistic AS statistic"
     )
     answers = union_all([anovas, t_tests]).select(

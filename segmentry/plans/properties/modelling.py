@@ -9,7 +9,13 @@ from segmentry.operators.scaling import minmax_scale
 from segmentry.operators.splitting import IS_TRAIN, assign_split
 from segmentry.plans import job
 from segmentry.plans.properties.acquire import acquire_property_snapshot
-from segmentry.plans.properties.domain import FLOOR_AREA, RATIOS, only_plausible, with_county, with_features
+from segmentry.plans.properties.domain import (
+    FLOOR_AREA,
+    RATIOS,
+    only_plausible,
+    with_county,
+    with_features,
+)
 from segmentry.scratch import stage
 from segmentry.sources.parquet import output_folder, write_features_and_target, write_table
 
@@ -33,14 +39,16 @@ FILLED_BY_MEDIAN = [FLOOR_AREA, "age", "acres", *RATIOS]
 
 
 def feature_table(snapshot: DataFrame, plausible_only: bool = False) -> DataFrame:
-    """The ``FEATURES`` and the ``TARGET`` of each sale, split, with gaps filled from the train rows.
+    """The ``FEATURES`` and the ``TARGET`` of each sale, split, and filled from the train rows.
 
     Features are derived from recorded values and only then filled, so that no ratio mixes a
     property's own number with a median.
     """
     rows = with_features(with_county(snapshot))
     rows = only_plausible(rows) if plausible_only else rows
-    rows = add_indicators(fill_constant(rows, {"heatingorsystemdesc": "None"}), "county", COUNTY_INDICATORS)
+    rows = add_indicators(
+        fill_constant(rows, {"heatingorsystemdesc": "None"}), "county", COUNTY_INDICATORS
+    )
     rows = assign_split(rows, "transaction_id", seed=13)
     rows = stage(rows.select("transaction_id", "split", *FEATURES, TARGET))
     filled = impute_median(rows, FILLED_BY_MEDIAN, IS_TRAIN)
@@ -53,14 +61,18 @@ def model_matrix(features: DataFrame) -> DataFrame:
     return minmax_scale(ordinal_encode(capped, CATEGORIES, IS_TRAIN), FEATURES, IS_TRAIN)
 
 
-def features_from_sources(spark: SparkSession, data_dir: str, plausible_only: bool = False) -> DataFrame:
+def features_from_sources(
+    spark: SparkSession, data_dir: str, plausible_only: bool = False
+) -> DataFrame:
     """The ``feature_table`` of the source tables, joining only the descriptions that it uses."""
     snapshot = acquire_property_snapshot(spark, data_dir, ["heatingorsystem", "propertylanduse"])
     return feature_table(snapshot, plausible_only)
 
 
 @job
-def prepare_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The 17 features and the pricing error of each sale; also stores the two apart, by split."""
     table, folder = features_from_sources(spark, data_dir), output_folder(spark, output_dir)
     write_features_and_target(table, TARGET, "transaction_id", folder, "pricing_error")
@@ -74,7 +86,9 @@ def plausible_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def prepare_model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_model_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The all-numeric, scaled model matrix, stored by split."""
     matrix = model_matrix(features_from_sources(spark, data_dir))
     return write_table(matrix, output_folder(spark, output_dir), "model_matrix", ["split"])

@@ -6,7 +6,13 @@ from segmentry.plans.properties.features_sql import DERIVED_FEATURES
 from segmentry.plans.properties.selection_sql import IS_PLAUSIBLE
 
 _WHOLE = ["bathroomcnt", "calculatedfinishedsquarefeet", "roomcnt", "age"]
-_RATIOS = ["taxrate", "acres", "structure_dollar_per_sqft", "land_dollar_per_sqft", "bed_bath_ratio"]
+_RATIOS = [
+    "taxrate",
+    "acres",
+    "structure_dollar_per_sqft",
+    "land_dollar_per_sqft",
+    "bed_bath_ratio",
+]
 _CATEGORIES = ["heatingorsystemdesc", "propertylandusedesc", "county"]
 _INDICATORS = ["is_la", "is_orange", "is_ventura"]
 _FEATURES = [*_WHOLE, "latitude", "longitude", *_RATIOS, *_CATEGORIES, *_INDICATORS]

@@ -12,7 +12,9 @@ COUNTY_HISTOGRAMS = WITH_SALES + sql.histogram_of(
     sql.cells_of("county_sales", ["logerror", *_BINNED], "county,"), 10, "county, column_name"
 )
 
-COUNTY_ERROR_BOX_STATS = WITH_SALES + sql.box_of("(SELECT county, logerror AS x FROM county_errors)", "county")
+COUNTY_ERROR_BOX_STATS = WITH_SALES + sql.box_of(
+    "(SELECT county, logerror AS x FROM county_errors)", "county"
+)
 
 ERROR_BOX_STATS = f"""{WITH_SALES}, bins(column_name, lo, hi) AS (
     VALUES ('bedroomcnt', 0, 3), ('bedroomcnt', 3, 9),

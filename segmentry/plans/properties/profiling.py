@@ -8,12 +8,24 @@ from segmentry.operators.correlation import corr_matrix
 from segmentry.operators.frequencies import crosstab, top_values, value_counts
 from segmentry.operators.joins import join_lookups
 from segmentry.operators.outliers import outlier_summary
-from segmentry.operators.profile import column_stats, nulls_by_col, nulls_by_row, profile, row_null_count
+from segmentry.operators.profile import (
+    column_stats,
+    nulls_by_col,
+    nulls_by_row,
+    profile,
+    row_null_count,
+)
 from segmentry.operators.quantiles import QUARTILES, quantiles
 from segmentry.plans import job
 from segmentry.plans.properties.acquire import acquire_property_snapshot, latest_sales
-from segmentry.plans.properties.domain import FLOOR_AREA, in_counties, load_properties, measure_columns
+from segmentry.plans.properties.domain import (
+    FLOOR_AREA,
+    in_counties,
+    load_properties,
+    measure_columns,
+)
 from segmentry.scratch import checkpoint, stage
+from segmentry.session import concurrently
 from segmentry.sources.parquet import output_folder, write_table
 from segmentry.sources.tables import load_table
 
@@ -74,9 +86,14 @@ def distinct_zips_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles of the pricing error and of property columns with few repeated values."""
-    transactions = load_table(spark, data_dir, "predictions_2017").select("id", "logerror").distinct()
-    of_errors = quantiles(checkpoint(transactions.drop("id")), ["logerror"], _QUARTILES)
-    of_properties = quantiles(load_properties(spark, data_dir), CONTINUOUS, _QUARTILES)
+    transactions = load_table(spark, data_dir, "predictions_2017").select(
+        "id", "logerror"
+    ).distinct()
+    of_errors, of_properties = concurrently(
+        spark,
+        lambda: quantiles(checkpoint(transactions.drop("id")), ["logerror"], _QUARTILES),
+        lambda: quantiles(load_properties(spark, data_dir), CONTINUOUS, _QUARTILES),
+    )
     return of_errors.union(of_properties).selectExpr("column_name", _PERCENT, "n", "quantile_value")
 
 
@@ -110,7 +127,9 @@ def property_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def profile_property_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def profile_property_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Type, gaps and statistics of each snapshot column.
 
     Also stores each column's ten most frequent values and each row's number of missing cells.
@@ -142,11 +161,15 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels, zip codes, use codes and zonings that hold about 1% of their column or more."""
     codes = ["regionidzip", "propertycountylandusecode", "propertyzoningdesc"]
-    parcels = sketches.approx_frequent(load_table(spark, data_dir, "predictions_2017"), ["parcelid"])
+    parcels = sketches.approx_frequent(
+        load_table(spark, data_dir, "predictions_2017"), ["parcelid"]
+    )
     return parcels.union(sketches.approx_frequent(load_properties(spark, data_dir), codes))
 
 
 @job
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zip code's fences for size and value, from estimated quartiles, and what lies beyond."""
-    return sketches.approx_fences(load_properties(spark, data_dir), SIZE_AND_VALUE, ["regionidzip"], k=6)
+    return sketches.approx_fences(
+        load_properties(spark, data_dir), SIZE_AND_VALUE, ["regionidzip"], k=6
+    )

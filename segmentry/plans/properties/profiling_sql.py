@@ -77,7 +77,9 @@ PROPERTY_FILL_CANDIDATES = sql.each(
 _CORRELATED = """logerror bathroomcnt bedroomcnt calculatedfinishedsquarefeet lotsizesquarefeet
     yearbuilt taxvaluedollarcnt taxamount latitude longitude garagecarcnt poolcnt""".split()
 
-PROPERTY_CORRELATION_MATRIX = WITH_SALES + sql.correlations_of("sales", "transaction_id", _CORRELATED)
+PROPERTY_CORRELATION_MATRIX = WITH_SALES + sql.correlations_of(
+    "sales", "transaction_id", _CORRELATED
+)
 
 LAND_USE_HEATING_CROSSTAB = """
 WITH counts AS (

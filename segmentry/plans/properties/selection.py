@@ -65,16 +65,22 @@ def single_unit_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def single_unit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each snapshot column is among the single homes, to choose what to prune."""
-    return column_completeness(single_homes(acquire_property_snapshot(spark, data_dir)).drop("first_rule"))
+    return column_completeness(
+        single_homes(acquire_property_snapshot(spark, data_dir)).drop("first_rule")
+    )
 
 
 @job
-def single_unit_complete_cases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def single_unit_complete_cases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the single homes as a table without gaps, and list the transactions that survive."""
     cohort = stage(single_homes(acquire_property_snapshot(spark, data_dir)).drop("first_rule"))
     complete = prune_missing(cohort, column_share=0.6, row_share=0.75, drop_remaining=True)
     stored = write_table(complete, output_folder(spark, output_dir), "single_unit_complete_cases")
-    return stored.selectExpr("transaction_id", "parcelid", "tdate", f"{len(stored.columns)} AS n_kept_columns")
+    return stored.selectExpr(
+        "transaction_id", "parcelid", "tdate", f"{len(stored.columns)} AS n_kept_columns"
+    )
 
 
 @job
@@ -137,7 +143,9 @@ def filter_plausible_properties(spark: SparkSession, data_dir: str) -> DataFrame
 def filter_with_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small, old or Orange County properties not known to be one unit or to have a garage."""
     of_interest = (
-        compare("bedroomcnt", "<=", 3) | compare("yearbuilt", "<", 1940) | compare("fips", "==", 6059)
+        compare("bedroomcnt", "<=", 3)
+        | compare("yearbuilt", "<", 1940)
+        | compare("fips", "==", 6059)
     )
     return (
         load_properties(spark, data_dir)
@@ -158,7 +166,9 @@ def preview_count_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The room and amenity counts of the first five properties."""
     counts = select_by_suffix(select_numeric(load_properties(spark, data_dir)), "cnt", also=["id"])
     wanted = drop_columns(drop_by_suffix(counts, "dollarcnt"), ["fullbathcnt"])
-    return head(rename_columns(wanted, {"fireplacecnt": "fireplace", "garagecarcnt": "garage"}), "id")
+    return head(
+        rename_columns(wanted, {"fireplacecnt": "fireplace", "garagecarcnt": "garage"}), "id"
+    )
 
 
 @job
@@ -176,19 +186,31 @@ def prune_sparse_properties(
     wanted = drop_columns(properties, remove)
     before = hold(table_info(properties))
     pruned = drop_sparse_rows(wanted.drop(*sparse_columns(before, 0.5)), 0.75)
-    after = hold(table_info(write_table(pruned, output_folder(spark, output_dir), "pruned_properties")))
+    after = hold(
+        table_info(write_table(pruned, output_folder(spark, output_dir), "pruned_properties"))
+    )
 
     name = F.col("column_name")
-    fates = {"removed": name.isin(*remove), "kept": name.isin(pruned.columns), "sparse": F.lit(True)}
-    report = before.select(name, first_match(fates).alias("status"), F.expr("n_present AS n_present_before"))
-    report = report.join(after.selectExpr("column_name", "n_present AS n_present_after"), "column_name", "left")
+    fates = {
+        "removed": name.isin(*remove),
+        "kept": name.isin(pruned.columns),
+        "sparse": F.lit(True),
+    }
+    report = before.select(
+        name, first_match(fates).alias("status"), F.expr("n_present AS n_present_before")
+    )
+    report = report.join(
+        after.selectExpr("column_name", "n_present AS n_present_after"), "column_name", "left"
+    )
     return with_summary(report, after.selectExpr("n_rows AS n_rows_after"))
 
 
 @job
 def iqr_filter_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties with no measure over six interquartile ranges beyond its quartiles."""
-    measures = load_properties(spark, data_dir).select("id", "fips", "regionidzip", *OUTLIER_MEASURES)
+    measures = load_properties(spark, data_dir).select(
+        "id", "fips", "regionidzip", *OUTLIER_MEASURES
+    )
     return iqr_filter(measures, OUTLIER_MEASURES, k=6)
 
 

@@ -14,6 +14,7 @@ from segmentry.plans.properties.acquire import acquire_property_snapshot
 from segmentry.plans.properties.exploration import exploration_table
 from segmentry.plans.properties.modelling import feature_table, model_matrix
 from segmentry.scratch import local_table
+from segmentry.session import concurrently
 from segmentry.sources.parquet import output_folder
 from segmentry.sources.snapshots import Snapshot, cached_source
 from segmentry.sources.tables import check_table
@@ -28,7 +29,9 @@ SOURCE_TABLES = [
 ]
 
 
-def prepare_stages(spark: SparkSession, data_dir: str, folder: str, refresh: bool = False) -> dict[str, DataFrame]:
+def prepare_stages(
+    spark: SparkSession, data_dir: str, folder: str, refresh: bool = False
+) -> dict[str, DataFrame]:
     """Bring the stages ``snapshot``, ``exploration``, ``features`` and ``matrix`` up to date.
 
     Each stage records the stamp of the one it was made from. A finished stage is reused only
@@ -45,10 +48,14 @@ def prepare_stages(spark: SparkSession, data_dir: str, folder: str, refresh: boo
             spark, folder, name, parent.stamp, lambda: prepare(parent.rows), partition_by=["split"]
         )
 
+    def prepare_for_modelling() -> tuple[Snapshot, Snapshot]:
+        features = derive("features", snapshot, feature_table)
+        return features, derive("matrix", features, model_matrix)
+
     snapshot = cached_source(spark, folder, "snapshot", data_dir, acquire, refresh=refresh)
-    exploration = derive("exploration", snapshot, exploration_table)
-    features = derive("features", snapshot, feature_table)
-    matrix = derive("matrix", features, model_matrix)
+    exploration, (features, matrix) = concurrently(
+        spark, lambda: derive("exploration", snapshot, exploration_table), prepare_for_modelling
+    )
     return {
         "snapshot": snapshot.rows,
         "exploration": exploration.rows,
@@ -67,7 +74,9 @@ def run_acquire_and_prepare(
     for name, rows in stages.items():
         is_split = "split" in rows.columns
         split = rows["split"] if is_split else F.lit("all")
-        stored.append(rows.select(F.lit(name).alias("stage"), split.alias("split"), "transaction_id"))
+        stored.append(
+            rows.select(F.lit(name).alias("stage"), split.alias("split"), "transaction_id")
+        )
         expected += [(name, part) for part in (SPLITS if is_split else ["all"])]
     measures = [
         "count(*) AS n_rows",
@@ -80,7 +89,9 @@ def run_acquire_and_prepare(
 
 
 @job
-def model_matrix_with_target(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_matrix_with_target(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored model matrix with each sale's unscaled pricing error, ready for fitting."""
     stages = prepare_stages(spark, data_dir, output_folder(spark, output_dir))
     return align_columns(stages["matrix"], stages["features"], ["transaction_id"])

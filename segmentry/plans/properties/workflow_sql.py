@@ -10,7 +10,9 @@ _EXTENT = """count(*) AS n_rows, min(transaction_id) AS min_transaction_id,
     max(transaction_id) AS max_transaction_id"""
 _SPLIT_EXTENTS = " ".join(
     f"UNION ALL SELECT '{stage}', '{split}', {_EXTENT} FROM {stage} WHERE split = '{split}'"
-    for stage, split in product(["exploration", "features", "matrix"], ["train", "validate", "test"])
+    for stage, split in product(
+        ["exploration", "features", "matrix"], ["train", "validate", "test"]
+    )
 )
 
 RUN_ACQUIRE_AND_PREPARE = f"""{_WITH_STAGES}

@@ -55,7 +55,9 @@ def tips_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def tips_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations of the amounts, the table size and the coded labels; a stray label is a gap."""
-    return corr_matrix(encode_declared(_load(spark, data_dir), LABELS, unknown=None), [*NUMBERS, *LABELS])
+    return corr_matrix(
+        encode_declared(_load(spark, data_dir), LABELS, unknown=None), [*NUMBERS, *LABELS]
+    )
 
 
 @job
@@ -80,7 +82,9 @@ def tips_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def tips_joint_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint distribution of bill and tip; in the rows of a margin the other bin is -1."""
-    return joint_histogram(_load(spark, data_dir), "total_bill", "tip", bins=20, margins=True).selectExpr(
+    return joint_histogram(
+        _load(spark, data_dir), "total_bill", "tip", bins=20, margins=True
+    ).selectExpr(
         "CASE WHEN y_bin IS NULL THEN 'bill' WHEN x_bin IS NULL THEN 'tip' ELSE 'cell' END AS kind",
         "coalesce(x_bin, -1) AS bill_bin",
         "coalesce(y_bin, -1) AS tip_bin",
@@ -92,13 +96,17 @@ def tips_joint_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def tips_pair_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairwise distributions of bill, tip and table size, by the payer's sex."""
     bills = _load(spark, data_dir)
-    return pair_histograms(bills.where(bills.sex.isin(LABELS["sex"])), NUMBERS, bins=10, hue=["sex"])
+    return pair_histograms(
+        bills.where(bills.sex.isin(LABELS["sex"])), NUMBERS, bins=10, hue=["sex"]
+    )
 
 
 @job
 def tips_party_size_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, on the train bills, parties of two and of four leave different tips."""
-    return ttest_student(_train(spark, data_dir), "tip", "diners", [(2, 4)]).drop("group_a", "group_b")
+    return ttest_student(_train(spark, data_dir), "tip", "diners", [(2, 4)]).drop(
+        "group_a", "group_b"
+    )
 
 
 @job

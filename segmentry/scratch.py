@@ -51,15 +51,15 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stage_parts(df: DataFrame, count: int) -> list[DataFrame]:
-    """Stage rows in one pass as ``count`` tables, by their ``part`` number from 0."""
-    spark, schema = df.sparkSession, df.drop("part").schema
+def stage_parts(df: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """Stage rows in one pass as ``count`` tables, by their number from 0 in ``column``."""
+    spark, schema = df.sparkSession, df.drop(column).schema
     path = new_folder(spark, "staged")
-    df.write.partitionBy("part").parquet(path)
+    df.write.partitionBy(column).parquet(path)
     written = list_names(spark, path)
     return [
         spark.read.schema(schema).parquet(f"{path}/{name}")
-        if (name := f"part={part}") in written
+        if (name := f"{column}={part}") in written
         else local_table(spark, [], schema)
         for part in range(count)
     ]
@@ -77,7 +77,9 @@ def hold(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(first_rows, saved.schema)
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A table of a few constant rows that Spark can read without a Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

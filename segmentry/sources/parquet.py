@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from segmentry.functions.sql_text import quote
 from segmentry.operators.columns import split_xy
 from segmentry.scratch import new_folder
+from segmentry.session import concurrently
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -15,7 +16,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
-def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Store the rows as ``<folder>/<name>``, in place of an earlier table, and read them back.
 
     With ``partition_by`` each value gets a subfolder that can be read on its own. Every task
@@ -28,10 +31,13 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[st
 
 
 def write_features_and_target(df: DataFrame, target: str, key: str, folder: str, name: str) -> None:
-    """Store a split table as ``<name>_features`` and ``<name>_target``, by split, tied by ``key``."""
+    """Store ``<name>_features`` and ``<name>_target``, each by split and tied by ``key``."""
     features, targets = split_xy(df, target, [key, "split"])
-    write_table(features, folder, f"{name}_features", ["split"])
-    write_table(targets, folder, f"{name}_target", ["split"])
+    concurrently(
+        df.sparkSession,
+        lambda: write_table(features, folder, f"{name}_features", ["split"]),
+        lambda: write_table(targets, folder, f"{name}_target", ["split"]),
+    )
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

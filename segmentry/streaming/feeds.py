@@ -11,7 +11,9 @@ from segmentry.sources.tables import SCHEMAS
 UNTIL_CAUGHT_UP = MappingProxyType({"availableNow": True})
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+) -> DataFrame:
     """The files that arrive in ``folder``, with the declared schema of the source ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -52,7 +52,9 @@ def track_monthly_errors(
         table.merge(batch_no, _pool(per_parcel.join(counties, "parcelid")), _pool)
 
     first_deliveries = as_transactions(feed).dropDuplicates(["transaction_id"])
-    errors = first_deliveries.selectExpr("parcelid", "trunc(tdate, 'month') AS month_start", "logerror")
+    errors = first_deliveries.selectExpr(
+        "parcelid", "trunc(tdate, 'month') AS month_start", "logerror"
+    )
     with _default_settings(feed.sparkSession, STATE_STORE_SETTINGS):
         writer = errors.writeStream.foreachBatch(update).trigger(**trigger)
         return writer.start(checkpointLocation=f"{table.path}/progress")

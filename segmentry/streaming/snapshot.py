@@ -30,8 +30,10 @@ def snapshot_table(
     return MergedTable(spark, f"{folder}/merged_snapshot", schema, "parcelid", buckets)
 
 
-def merge_transactions(table: MergedTable, batch_no: int, batch: DataFrame, properties: DataFrame) -> None:
-    """Merge a batch of the feed: a later date replaces a parcel's rows and an equal one adds to them.
+def merge_transactions(
+    table: MergedTable, batch_no: int, batch: DataFrame, properties: DataFrame
+) -> None:
+    """Merge a batch: a later date replaces a parcel's rows and an equal one adds to them.
 
     A sale after the study year deletes the parcel's rows. It leaves a marker with only the parcel
     and the date, which keeps sales of the study year out even if they arrive afterwards.

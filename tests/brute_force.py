@@ -69,7 +69,9 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 
 
-def lloyd(points: np.ndarray, centres: np.ndarray, limit: int = 300) -> tuple[np.ndarray, np.ndarray, int]:
+def lloyd(
+    points: np.ndarray, centres: np.ndarray, limit: int = 300
+) -> tuple[np.ndarray, np.ndarray, int]:
     """The final centres, the last labels and the number of iterations."""
     for iteration in range(1, limit + 1):
         labels = squared_distances(points, centres).argmin(axis=1)

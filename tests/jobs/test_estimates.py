@@ -27,7 +27,9 @@ def assert_near_rank(estimate, values, probability):
 
 def test_estimated_quartiles(spark, data_dir, properties):
     rows = profiling.approx_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted((c, pct) for c in MEASURES for pct in (25, 50, 75))
+    assert sorted(row[:2] for row in rows) == sorted(
+        (c, pct) for c in MEASURES for pct in (25, 50, 75)
+    )
     for name, pct, n, estimate in rows:
         assert n == properties[name].count() and (estimate is None) == (n == 0)
         if n:
@@ -51,7 +53,9 @@ def test_dominant_values(spark, data_dir):
         ("properties_2017", "propertycountylandusecode"),
         ("properties_2017", "propertyzoningdesc"),
     ]:
-        counts = frame_of(data_dir, f"SELECT {name}::varchar AS text FROM {table}").text.value_counts()
+        counts = frame_of(
+            data_dir, f"SELECT {name}::varchar AS text FROM {table}"
+        ).text.value_counts()
         n, listed = counts.sum(), found[found.column_name == name].set_index("value_text")
         assert set(counts.index[counts >= 0.01 * n]) <= set(listed.index)
         assert set(listed.index) <= set(counts.index[counts >= 0.005 * n])

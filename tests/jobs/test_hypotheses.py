@@ -103,7 +103,9 @@ def test_land_use_against_zip_code(spark, data_dir):
     properties = frame_of(data_dir, "FROM properties_2017")
     observed = pd.crosstab(properties.regionidzip, properties.propertylandusetypeid).to_numpy()
     expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / observed.sum()
-    chi2, dof = ((observed - expected) ** 2 / expected).sum(), math.prod(n - 1 for n in observed.shape)
+    chi2, dof = ((observed - expected) ** 2 / expected).sum(), math.prod(
+        n - 1 for n in observed.shape
+    )
     p = brute_force.chi2_tail(chi2, dof)
     result = hypotheses.zip_land_use_chi2(spark, data_dir)
     assert_rows(result, [(observed.sum(), *observed.shape, dof, chi2, p, p < 0.05)])
@@ -178,14 +180,23 @@ def padded(width, *rows):
         (hypotheses.zip_land_use_chi2, [(0, 0, 0, 0, 0.0, 1.0, False)]),
         (
             hypotheses.explore_error_questions,
-            padded(7, *[(q, None, 0) for q in ("county", "la_ventura", "bedrooms", "area", "year_built")]),
+            padded(
+                7,
+                *[(q, None, 0) for q in ("county", "la_ventura", "bedrooms", "area", "year_built")],
+            ),
         ),
         (tips.tips_party_size_ttest, padded(8, (0, 0))),
         (
             tips.tips_sex_smoker_chi2,
-            padded(7, *[(sex, smoker, 0, 0.0) for sex in ("Male", "Female") for smoker in ("Yes", "No")]),
+            padded(
+                7,
+                *[(sex, smoker, 0, 0.0) for sex in ("Male", "Female") for smoker in ("Yes", "No")],
+            ),
+        ),
+        (
+            periods.period_change_ttest,
+            padded(9, ("all", 0, 0), ("group_a", 0, 0), ("group_b", 0, 0)),
         ),
-        (periods.period_change_ttest, padded(9, ("all", 0, 0), ("group_a", 0, 0), ("group_b", 0, 0))),
     ],
 )
 def test_nothing_is_claimed_without_rows(spark, empty_dir, job, expected):

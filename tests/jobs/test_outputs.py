@@ -53,14 +53,18 @@ def files_of(table):
 
 def test_each_county_gets_a_folder_that_a_second_run_replaces(run, stored, tmp_path):
     first, second = run(acquire.export_by_county), run(acquire.export_by_county)
-    assert sorted(first.id) == sorted(second.id) and subfolders(tmp_path / "properties") == COUNTY_FOLDERS
+    assert sorted(first.id) == sorted(second.id) and subfolders(
+        tmp_path / "properties"
+    ) == COUNTY_FOLDERS
     orange = stored("properties/county=Orange")
     assert set(orange.fips) == {6059} and orange.shape == ((first.county == "Orange").sum(), 59)
 
 
 def test_snapshots_are_served_without_their_sources_and_kept_apart(spark, own_tables, tmp_path):
     def request(**options):
-        return acquire.request_sales_snapshot(spark, str(own_tables), str(tmp_path), **options).collect()
+        return acquire.request_sales_snapshot(
+            spark, str(own_tables), str(tmp_path), **options
+        ).collect()
 
     any_year, one_year = request(), request(year=2017)
     odd_tables.write(own_tables, {})
@@ -75,13 +79,19 @@ def test_the_snapshot_profile_stores_top_values_and_gaps(run, stored):
     top, gaps = stored("snapshot_top_values"), stored("snapshot_missing_by_row")
     assert top.groupby("column_name").n_rows.max().to_dict() == report.top_count.to_dict()
     assert top.place.max() == 10
-    assert gaps.transaction_id.nunique() == report.n_rows.iloc[0] and gaps.n_missing.sum() == report.n_missing.sum()
+    assert gaps.transaction_id.nunique() == report.n_rows.iloc[
+        0
+    ] and gaps.n_missing.sum() == report.n_missing.sum()
 
 
 def test_pruned_tables_hold_exactly_what_is_reported(spark, odd_dir, run, stored):
     report = run(selection.prune_sparse_properties).set_index("column_name")
-    assert stored("pruned_properties").count().to_dict() == report.n_present_after.dropna().to_dict()
-    cases, complete = run(selection.single_unit_complete_cases), stored("single_unit_complete_cases")
+    assert stored(
+        "pruned_properties"
+    ).count().to_dict() == report.n_present_after.dropna().to_dict()
+    cases, complete = run(selection.single_unit_complete_cases), stored(
+        "single_unit_complete_cases"
+    )
     assert complete.shape == complete.dropna().shape == (len(cases), cases.n_kept_columns[0])
     with pytest.raises(ValueError, match="typo"):
         selection.prune_sparse_properties(spark, odd_dir, remove=["typo"])
@@ -90,7 +100,9 @@ def test_pruned_tables_hold_exactly_what_is_reported(spark, odd_dir, run, stored
 def test_the_wide_table_has_a_column_per_land_use(run, stored):
     levels = run(features.one_hot_land_use).propertylandusetypeid.value_counts()
     indicators = stored("properties_one_hot").filter(like="propertylandusetypeid").sum()
-    assert indicators.to_dict() == {f"propertylandusetypeid_{level:.0f}": n for level, n in levels.items()}
+    assert indicators.to_dict() == {
+        f"propertylandusetypeid_{level:.0f}": n for level, n in levels.items()
+    }
 
 
 @pytest.mark.parametrize(
@@ -103,14 +115,18 @@ def test_the_wide_table_has_a_column_per_land_use(run, stored):
 def test_features_and_target_are_stored_apart(run, stored, tmp_path, job, name, key, target):
     result, inputs, targets = run(job), stored(f"{name}_features"), stored(f"{name}_target")
     assert target not in inputs and set(targets) == {key, "split", target}
-    assert subfolders(tmp_path / f"{name}_features") == subfolders(tmp_path / f"{name}_target") == SPLIT_FOLDERS
+    assert subfolders(tmp_path / f"{name}_features") == subfolders(
+        tmp_path / f"{name}_target"
+    ) == SPLIT_FOLDERS
     rejoined = inputs.merge(targets, on=[key, "split"])[result.columns]
     assert rejoined.set_index(key).sort_index().equals(result.set_index(key).sort_index())
 
 
 def test_exploration_tables_are_stored_by_split_and_county(run, stored, tmp_path):
     table = run(exploration.prepare_exploration_table)
-    assert table.finishedsquarefeet12.isna().all() and "finishedsquarefeet12" not in stored("exploration_table")
+    assert table.finishedsquarefeet12.isna().all() and "finishedsquarefeet12" not in stored(
+        "exploration_table"
+    )
     assert subfolders(tmp_path / "exploration_table") == SPLIT_FOLDERS
     run(exploration.county_outlier_free_train)
     assert subfolders(tmp_path / "outlier_free_train") == COUNTY_FOLDERS
@@ -119,27 +135,39 @@ def test_exploration_tables_are_stored_by_split_and_county(run, stored, tmp_path
 def test_mall_jobs_store_their_tables(run, stored, tmp_path):
     report = run(mall.mall_summary_report).set_index("column_name")
     bins = stored("mall_histograms").groupby("column_name").n
-    assert set(bins.size()) == {20} and bins.sum().to_dict() == report.n_present.drop("gender").to_dict()
+    assert set(
+        bins.size()
+    ) == {20} and bins.sum().to_dict() == report.n_present.drop("gender").to_dict()
     assert set(stored("mall_top_values").column_name) == set(report.index)
 
     prepared = run(mall.prepare_mall_rank_scaled)
-    assert set(stored("mall_train_ranks").customer_id) == set(prepared.customer_id[prepared.split == "train"])
-    assert subfolders(tmp_path / "mall_scaled") == SPLIT_FOLDERS and len(stored("mall_scaled")) == len(prepared)
+    assert set(stored("mall_train_ranks").customer_id) == set(
+        prepared.customer_id[prepared.split == "train"]
+    )
+    assert subfolders(tmp_path / "mall_scaled") == SPLIT_FOLDERS and len(
+        stored("mall_scaled")
+    ) == len(prepared)
 
 
 def test_period_jobs_quarantine_raw_lines_and_store_histograms(run, stored):
     lines, quarantine = run(periods.read_period_files), stored("period_quarantine")
-    assert len(stored("period_readings")) == (lines.status == "ok").sum() == len(lines) - len(quarantine)
+    assert len(stored("period_readings")) == (
+        lines.status == "ok"
+    ).sum() == len(lines) - len(quarantine)
     statuses = quarantine.set_index("line_text").status
     assert (statuses["1e999,one,a"], statuses["\r\r"]) == ("bad_number", "field_count")
 
     summary, bins = run(periods.period_summary), stored("period_histograms").groupby("segment").n
-    assert set(bins.size()) == {5} and bins.sum().to_dict() == summary.set_index("segment").n.to_dict()
+    assert set(
+        bins.size()
+    ) == {5} and bins.sum().to_dict() == summary.set_index("segment").n.to_dict()
 
 
 def test_the_workflow_resumes_even_a_stopped_refresh(spark, own_tables, tmp_path, monkeypatch):
     def run_workflow(refresh=False):
-        return workflow.run_acquire_and_prepare(spark, str(own_tables), str(tmp_path / "out"), refresh)
+        return workflow.run_acquire_and_prepare(
+            spark, str(own_tables), str(tmp_path / "out"), refresh
+        )
 
     def stop(snapshot):
         raise InterruptedError
@@ -177,6 +205,16 @@ def test_the_command_line_lists_runs_and_streams(spark, odd_dir, tmp_path, capsy
 
     name = "predictions_2017"
     odd_tables.write_file(tmp_path / "feed" / "all.parquet", name, odd_tables.build()[name])
-    cli.main(["stream", "latest-transactions", "--feed", str(tmp_path / "feed"), "--buckets", "2", *folders])
+    cli.main(
+        [
+            "stream",
+            "latest-transactions",
+            "--feed",
+            str(tmp_path / "feed"),
+            "--buckets",
+            "2",
+            *folders,
+        ]
+    )
     parcels = latest_transactions_table(spark, str(tmp_path)).read().select("parcelid", "tdate")
     assert_rows(parcels, acquire.latest_sale_dates(spark, odd_dir).collect())

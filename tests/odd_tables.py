@@ -15,9 +15,36 @@ import pyarrow.parquet as pq
 from segmentry.plans.common_sql import types_of
 from segmentry.sources.tables import SCHEMAS
 
-ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "date": pa.date32()}
-TEXTS = ["", " ", "NA", "null", "0400", "40E2", "a", "A", "a ", 'x,"y"\\', "l1\r\nl2", "é", "é", "￮", "😀"]
-DAYS = [date(2016, 12, 31), date(2017, 1, 1), date(2017, 6, 5), date(2017, 12, 31), date(2018, 1, 1)]
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+}
+TEXTS = [
+    "",
+    " ",
+    "NA",
+    "null",
+    "0400",
+    "40E2",
+    "a",
+    "A",
+    "a ",
+    'x,"y"\\',
+    "l1\r\nl2",
+    "é",
+    "é",
+    "￮",
+    "😀",
+]
+DAYS = [
+    date(2016, 12, 31),
+    date(2017, 1, 1),
+    date(2017, 6, 5),
+    date(2017, 12, 31),
+    date(2018, 1, 1),
+]
 
 Rows = list[dict]
 
@@ -31,7 +58,9 @@ def write(folder: Path, tables: Mapping[str, Rows]) -> str:
 
 def write_file(file: Path, table: str, rows: Rows) -> None:
     """Store rows with the schema of a source table."""
-    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in types_of(SCHEMAS[table]).items()})
+    schema = pa.schema(
+        {column: ARROW_TYPES[kind] for column, kind in types_of(SCHEMAS[table]).items()}
+    )
     file.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), file)
 
@@ -94,7 +123,9 @@ def _property(i: int, pick, amount) -> dict:
     if i % 50 == 49:
         return keys
     mostly_empty = {
-        column: pick({"bigint": [1, 2, 3, 99], "double": [1.0, 1.0, 2.5], "string": TEXTS}[kind], 0.8)
+        column: pick(
+            {"bigint": [1, 2, 3, 99], "double": [1.0, 1.0, 2.5], "string": TEXTS}[kind], 0.8
+        )
         for column, kind in types_of(SCHEMAS["properties_2017"]).items()
     }
     return mostly_empty | keys | {
@@ -144,9 +175,19 @@ def _transactions(size: int, rng: random.Random, pick) -> Rows:
 
 
 def _code_lists() -> dict[str, Rows]:
-    descriptions = {1: "None", 2: None, 3: 'Poêle, "old"', 4: "Same", 5: "Same", 261: "House", 266: "flat"}
+    descriptions = {
+        1: "None",
+        2: None,
+        3: 'Poêle, "old"',
+        4: "Same",
+        5: "Same",
+        261: "House",
+        266: "flat",
+    }
     tables = {
-        f"{name}type": [{f"{name}typeid": code, f"{name}desc": text} for code, text in descriptions.items()]
+        f"{name}type": [
+            {f"{name}typeid": code, f"{name}desc": text} for code, text in descriptions.items()
+        ]
         for name in ("airconditioning", "heatingorsystem", "propertylanduse")
     }
     tables["structure_codes"] = [
@@ -158,11 +199,40 @@ def _code_lists() -> dict[str, Rows]:
 
 
 def _period_lines(size: int, rng: random.Random) -> Rows:
-    numbers = ["", "NA", "na", "1e3", "-2E-2", "1e999", "+1", ".5", "5.", "1d", " 1", "NaN", "٣", "1\n", "-0"]
-    broken = ["", "\r", "\r\r", "x,time,group", "x,time,group\r", "1;one;a", "1,one", "1,one,a,", ",,"]
+    numbers = [
+        "",
+        "NA",
+        "na",
+        "1e3",
+        "-2E-2",
+        "1e999",
+        "+1",
+        ".5",
+        "5.",
+        "1d",
+        " 1",
+        "NaN",
+        "٣",
+        "1\n",
+        "-0",
+    ]
+    broken = [
+        "",
+        "\r",
+        "\r\r",
+        "x,time,group",
+        "x,time,group\r",
+        "1;one;a",
+        "1,one",
+        "1,one,a,",
+        ",,",
+    ]
     lines = broken + [f"{number},one,a" for number in numbers]
     for _ in range(size):
         time = rng.choice(["one", "two"] * 9 + ["", "One", "1"])
         group = rng.choice(["a", "b", "a\r"] * 5 + ["", "B", "b\r\r"])
         lines.append(f"{rng.gauss(50, 9):.1f},{time},{group}")
-    return [{"line_id": i, "file_name": f"{i // 99}.csv", "line_text": line} for i, line in enumerate(lines)]
+    return [
+        {"line_id": i, "file_name": f"{i // 99}.csv", "line_text": line}
+        for i, line in enumerate(lines)
+    ]

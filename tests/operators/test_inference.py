@@ -10,7 +10,9 @@ PAIR = [("a", "b")]
 @pytest.fixture
 def samples(table):
     def build(**groups):
-        return table("g string, x double", [(g, x) for g, xs in groups.items() for x in xs]).repartition(3)
+        return table(
+            "g string, x double", [(g, x) for g, xs in groups.items() for x in xs]
+        ).repartition(3)
 
     return build
 
@@ -18,7 +20,12 @@ def samples(table):
 @pytest.fixture
 def counted(table):
     def build(*rows):
-        cells = [(a, b) for a, row in enumerate(rows) for b, count in enumerate(row) for _ in range(count)]
+        cells = [
+            (a, b)
+            for a, row in enumerate(rows)
+            for b, count in enumerate(row)
+            for _ in range(count)
+        ]
         return table("a int, b int", cells)
 
     return build
@@ -30,31 +37,52 @@ def outcome(tests, *names):
 
 def test_t_tests(samples):
     rows, names = samples(a=[1, 3, None], b=[4, 8], other=[99]), ("t_statistic", "dof", "p_value")
-    assert outcome(inference.ttest_student(rows, "x", "g", PAIR), *names) == pytest.approx((-1.7888544, 2, 0.2155355))
-    assert outcome(inference.ttest_welch(rows, "x", "g", PAIR), *names)[:2] == pytest.approx((-1.7888544, 1.4705882))
-
-
-@pytest.mark.parametrize("test", [inference.ttest_student, inference.ttest_welch, inference.compare_means])
-@pytest.mark.parametrize("groups", [{"a": [1], "b": [4, 8, 9]}, {"a": [1, 2]}, {"a": [0.1] * 9, "b": [0.7] * 9}])
+    assert outcome(inference.ttest_student(rows, "x", "g", PAIR), *names) == pytest.approx(
+        (-1.7888544, 2, 0.2155355)
+    )
+    assert outcome(inference.ttest_welch(rows, "x", "g", PAIR), *names)[:2] == pytest.approx(
+        (-1.7888544, 1.4705882)
+    )
+
+
+@pytest.mark.parametrize(
+    "test", [inference.ttest_student, inference.ttest_welch, inference.compare_means]
+)
+@pytest.mark.parametrize(
+    "groups", [{"a": [1], "b": [4, 8, 9]}, {"a": [1, 2]}, {"a": [0.1] * 9, "b": [0.7] * 9}]
+)
 def test_a_t_test_needs_two_values_each_and_some_variation(samples, test, groups):
     result = test(samples(**groups), "x", "g", PAIR)
-    assert outcome(result, "n_a", "t_statistic", "dof", "p_value", "reject") == (len(groups["a"]), *[None] * 4)
+    assert outcome(result, "n_a", "t_statistic", "dof", "p_value", "reject") == (
+        len(groups["a"]),
+        *[None] * 4,
+    )
 
 
 @pytest.mark.parametrize("offset", [0, 1e8])
 def test_anova_is_not_disturbed_by_an_offset(samples, offset):
     rows = samples(a=[1, 2, 3], b=[2, 3, 4], c=[6, 7, 8]).selectExpr("g", f"x + {offset} AS x")
-    result = outcome(inference.anova_oneway(rows, "x", "g"), "f_statistic", "dof_between", "dof_within", "p_value")
+    result = outcome(
+        inference.anova_oneway(rows, "x", "g"),
+        "f_statistic",
+        "dof_between",
+        "dof_within",
+        "p_value",
+    )
     assert result == pytest.approx((21, 2, 6, 1 / 512))
 
 
 def test_anova_of_two_groups_is_the_squared_t_test(samples):
     rows = samples(a=[1, 2, 7], b=[4, 8, 9, 15])
     t, p = outcome(inference.ttest_student(rows, "x", "g", PAIR), "t_statistic", "p_value")
-    assert outcome(inference.anova_oneway(rows, "x", "g"), "f_statistic", "p_value") == pytest.approx((t * t, p))
+    assert outcome(
+        inference.anova_oneway(rows, "x", "g"), "f_statistic", "p_value"
+    ) == pytest.approx((t * t, p))
 
 
-@pytest.mark.parametrize("groups", [{"a": [1, 2]}, {"a": [1], "b": [2]}, {"a": [0.1] * 9, "b": [0.7] * 9}])
+@pytest.mark.parametrize(
+    "groups", [{"a": [1, 2]}, {"a": [1], "b": [2]}, {"a": [0.1] * 9, "b": [0.7] * 9}]
+)
 def test_anova_needs_two_groups_that_vary(samples, groups):
     result = inference.anova_oneway(samples(**groups), "x", "g")
     assert outcome(result, "f_statistic", "p_value", "reject") == (None, None, None)
@@ -62,7 +90,9 @@ def test_anova_needs_two_groups_that_vary(samples, groups):
 
 def test_levene_centres_on_the_median(samples):
     result = inference.levene(samples(a=[1, 2, 3], b=[2, 4, 9]), "x", "g")
-    assert outcome(result, "w_statistic", "dof_between", "dof_within") == pytest.approx((1.25, 1, 4))
+    assert outcome(
+        result, "w_statistic", "dof_between", "dof_within"
+    ) == pytest.approx((1.25, 1, 4))
 
 
 def test_levene_sees_no_variation_in_groups_of_two(samples):
@@ -74,7 +104,9 @@ def test_levene_sees_no_variation_in_groups_of_two(samples):
 def test_the_spreads_choose_the_t_test(samples, stretch, chosen):
     rows = samples(a=range(12), b=[stretch * x for x in range(9)])
     direct = getattr(inference, f"ttest_{chosen}")(rows, "x", "g", PAIR)
-    name, *result = outcome(inference.compare_means(rows, "x", "g", PAIR), "test_name", "dof", "p_value")
+    name, *result = outcome(
+        inference.compare_means(rows, "x", "g", PAIR), "test_name", "dof", "p_value"
+    )
     assert name == chosen and result == pytest.approx(outcome(direct, "dof", "p_value"))
 
 
@@ -86,14 +118,20 @@ def test_groups_are_called_high_or_low(samples):
 
 def test_a_monotone_relation_is_perfect_only_by_rank(table):
     rows = table("y double", [1, 4, 9, 100, None])
-    assert outcome(inference.corr_test(rows, "id", "y", "spearman"), "n", "r", "p_value") == (4, 1, 0)
+    assert outcome(
+        inference.corr_test(rows, "id", "y", "spearman"), "n", "r", "p_value"
+    ) == (4, 1, 0)
     assert inference.corr_test(rows, "id", "y").first().r < 0.9
-    assert outcome(inference.corr_test(rows.where("id < 2"), "id", "y"), "r", "p_value") == (None, None)
+    assert outcome(
+        inference.corr_test(rows.where("id < 2"), "id", "y"), "r", "p_value"
+    ) == (None, None)
 
 
 def test_yates_correction_applies_at_one_degree_of_freedom_only(counted):
     def result(*rows):
-        return outcome(inference.chi2_independence(counted(*rows), "a", "b"), "dof", "chi2", "p_value")
+        return outcome(
+            inference.chi2_independence(counted(*rows), "a", "b"), "dof", "chi2", "p_value"
+        )
 
     assert result((10, 20), (30, 40)) == pytest.approx((1, 0.4464286, 0.5040359))
     assert result((4, 0), (0, 4))[:2] == pytest.approx((1, 4.5))

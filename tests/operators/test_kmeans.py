@@ -20,7 +20,9 @@ def points_table(table):
 
 def blobs(centres, sizes, seed=0):
     rng = np.random.default_rng(seed)
-    return np.vstack([rng.normal(centre, 1, (size, 2)) for centre, size in zip(centres, sizes, strict=True)])
+    return np.vstack(
+        [rng.normal(centre, 1, (size, 2)) for centre, size in zip(centres, sizes, strict=True)]
+    )
 
 
 def test_a_tiny_remote_cluster_is_found_beside_a_hot_point(points_table):
@@ -28,13 +30,17 @@ def test_a_tiny_remote_cluster_is_found_beside_a_hot_point(points_table):
     points = np.vstack([blobs(planted, [6000, 6000, 6000, 3]), np.zeros((9000, 2))])
     model = kmeans_fit(points_table(points), XY, 4)
     assert sorted(model.sizes) == [3, 6000, 6000, 15_000]
-    assert model.inertia == pytest.approx(brute_force.squared_distances(points, model.centres).min(axis=1).sum())
+    assert model.inertia == pytest.approx(
+        brute_force.squared_distances(points, model.centres).min(axis=1).sum()
+    )
 
 
 @pytest.mark.usefixtures("any_size")
 def test_a_fit_on_heavy_tails_is_as_good_as_ten_full_runs(points_table):
     points = np.random.default_rng(3).lognormal(size=(4000, 2))
-    assert kmeans_fit(points_table(points), XY, 6).inertia <= 1.02 * brute_force.best_inertia(points, 6)
+    assert kmeans_fit(
+        points_table(points), XY, 6
+    ).inertia <= 1.02 * brute_force.best_inertia(points, 6)
 
 
 def test_a_fit_does_not_depend_on_the_layout(points_table, request):
@@ -45,15 +51,26 @@ def test_a_fit_does_not_depend_on_the_layout(points_table, request):
 
 
 def test_there_are_no_more_centres_than_distinct_points(table):
-    rows = table("x double, y double", [(1, 1), (1, 1), (2, 5), (None, 1), (math.inf, 1), (math.nan, 1)])
+    rows = table(
+        "x double, y double", [(1, 1), (1, 1), (2, 5), (None, 1), (math.inf, 1), (math.nan, 1)]
+    )
     model = kmeans_fit(rows, XY, 4)
     assert model.centres.tolist() == [[1, 1], [2, 5]] and model.inertia == 0
-    assert column_of(segments.kmeans_assign(rows, XY, model.centres), "cluster") == [0, 0, 1, None, None, None]
+    assert column_of(segments.kmeans_assign(rows, XY, model.centres), "cluster") == [
+        0,
+        0,
+        1,
+        None,
+        None,
+        None,
+    ]
 
 
 def test_ties_go_to_the_lowest_centre_and_an_empty_centre_stays(table):
     rows = table("x double", [0, 1, 2])
-    assert column_of(segments.kmeans_assign(rows, ["x"], np.array([[2.0], [0.0]])), "cluster") == [1, 0, 0]
+    assert column_of(
+        segments.kmeans_assign(rows, ["x"], np.array([[2.0], [0.0]])), "cluster"
+    ) == [1, 0, 0]
     model = kmeans_refine(rows, ["x"], [[0], [2], [99]])
     assert model.centres.tolist() == [[0.5], [2], [99]] and model.sizes.tolist() == [2, 1, 0]
     assert model.inertias.tolist() == [0.5, 0, 0] and model.iterations == 2
@@ -69,7 +86,10 @@ def test_refining_stops_at_the_iteration_limit(points_table):
 
 def test_elbow_from_one_cluster_to_more_than_there_are_points(table):
     curve = segments.kmeans_elbow(table("x int", [0, 2, 10, 12]), {"line": ["x"]}, range(1, 6))
-    assert_rows(curve, [("line", k, 4, float(inertia)) for k, inertia in enumerate([104, 4, 2, 0, 0], start=1)])
+    assert_rows(
+        curve,
+        [("line", k, 4, float(inertia)) for k, inertia in enumerate([104, 4, 2, 0, 0], start=1)],
+    )
 
 
 def test_the_bend_is_at_the_planted_number_of_clusters(points_table):
@@ -79,7 +99,10 @@ def test_the_bend_is_at_the_planted_number_of_clusters(points_table):
 
 
 def test_groups_are_clustered_apart(table):
-    rows = table("g string, x int", [("a", 0), ("a", 2), ("a", 50), ("b", 0), ("b", 2), ("c", None), (None, 1)])
+    rows = table(
+        "g string, x int",
+        [("a", 0), ("a", 2), ("a", 50), ("b", 0), ("b", 2), ("c", None), (None, 1)],
+    )
     labelled = segments.kmeans_by_group(rows, ["x"], 2, "g")
     assert column_of(labelled, "cluster") == [0, 0, 1, 0, 1, None, None]
     assert column_of(labelled, "sq_distance") == pytest.approx([1, 1, 0, 0, 0, None, None])

@@ -11,7 +11,10 @@ from segmentry.operators import encoding, missing, scaling, splitting
 from tests.support import assert_rows, column_of
 
 
-@pytest.mark.parametrize(("share", "total", "needed"), [(0.75, 6, 4), (0.75, 2, 2), (0.5, 5, 2), (0.5, 7, 4), (0.35, 90, 32)])
+@pytest.mark.parametrize(
+    ("share", "total", "needed"),
+    [(0.75, 6, 4), (0.75, 2, 2), (0.5, 5, 2), (0.5, 7, 4), (0.35, 90, 32)],
+)
 def test_thresholds_round_half_to_even(share, total, needed):
     assert missing.required_values(share, total) == needed
 
@@ -19,16 +22,22 @@ def test_thresholds_round_half_to_even(share, total, needed):
 def test_rows_are_judged_by_the_columns_that_remain(table):
     rows = table(
         "a int, b int, c int, sparse int, unwanted int",
-        [(1, 1, 1, None, None), (1, 1, None, None, 1), (1, None, None, 1, 1), (None, 1, 1, None, 1)],
+        [
+            (1, 1, 1, None, None),
+            (1, 1, None, None, 1),
+            (1, None, None, 1, 1),
+            (None, 1, 1, None, 1),
+        ],
     )
     pruned = missing.prune_missing(rows, ["unwanted"])
     assert pruned.columns == ["id", "a", "b", "c"] and column_of(pruned, "id") == [0, 1, 3]
     assert column_of(missing.prune_missing(rows, ["unwanted"], drop_remaining=True), "id") == [0]
-    assert "sparse" in missing.drop_sparse_columns(rows, fit_where="id = 2").columns
+    assert "sparse" in missing.drop_sparse_columns(rows, fit_on="id = 2").columns
 
 
 @pytest.mark.parametrize(
-    ("impute", "filling"), [(missing.impute_mean, 3.0), (missing.impute_median, 2.5), (missing.impute_mode, 1)]
+    ("impute", "filling"),
+    [(missing.impute_mean, 3.0), (missing.impute_median, 2.5), (missing.impute_mode, 1)],
 )
 def test_fill_values_come_only_from_the_rows_to_learn_from(table, impute, filling):
     values = [3, 3, 1, 1, 2, 8, None, 1000, 1000, 1000, None]
@@ -40,18 +49,30 @@ def test_fill_values_come_only_from_the_rows_to_learn_from(table, impute, fillin
 
 def test_only_positive_infinity_is_capped(table):
     rows = table("x double", [1.5, math.inf, None, -math.inf, 9])
-    assert column_of(missing.cap_infinite(rows, ["x"], "id < 4"), "x") == [1.5, 1.5, None, -math.inf, 9]
+    assert column_of(missing.cap_infinite(rows, ["x"], "id < 4"), "x") == [
+        1.5,
+        1.5,
+        None,
+        -math.inf,
+        9,
+    ]
 
 
 def test_a_hashed_split_has_about_the_right_sizes_and_is_stable(spark):
     splits = column_of(splitting.assign_split(spark.range(20_000), "id", seed=1), "split")
     shares = {name: count / len(splits) for name, count in Counter(splits).items()}
     assert shares == pytest.approx({"train": 0.56, "validate": 0.24, "test": 0.2}, abs=0.01)
-    assert column_of(splitting.assign_split(spark.range(99).repartition(5), "id", seed=1), "split") == splits[:99]
-    assert set(column_of(splitting.assign_split(spark.range(99), "id", 1, test=1), "split")) == {"test"}
+    assert column_of(
+        splitting.assign_split(spark.range(99).repartition(5), "id", seed=1), "split"
+    ) == splits[:99]
+    assert set(
+        column_of(splitting.assign_split(spark.range(99), "id", 1, test=1), "split")
+    ) == {"test"}
 
 
-@pytest.mark.parametrize(("n", "sizes"), [(1, (0, 0, 1)), (2, (0, 1, 1)), (15, (8, 4, 3)), (13, (7, 3, 3))])
+@pytest.mark.parametrize(
+    ("n", "sizes"), [(1, (0, 0, 1)), (2, (0, 1, 1)), (15, (8, 4, 3)), (13, (7, 3, 3))]
+)
 def test_exact_sizes_round_up(spark, n, sizes):
     tables = splitting.split_tables(splitting.assign_exact_split(spark.range(n), "id", seed=1))
     assert tuple(rows.count() for rows in tables.values()) == sizes
@@ -77,16 +98,26 @@ def test_an_exact_split_stays_exact_when_draws_collide(spark, monkeypatch):
 def test_codes_follow_each_column_s_own_order(table):
     rows = table(
         "text string, number int, day date",
-        [("9", 9, None), ("10", 10, None), ("", 9, None), ("new", 1, date(2017, 1, 1)), (None, None, None)],
+        [
+            ("9", 9, None),
+            ("10", 10, None),
+            ("", 9, None),
+            ("new", 1, date(2017, 1, 1)),
+            (None, None, None),
+        ],
     )
     coded = encoding.ordinal_encode(rows, ["text", "number", "day"], "id < 3")
-    assert_rows(coded, [(0, 2, 0, -1), (1, 1, 1, -1), (2, 0, 0, -1), (3, -1, -1, -1), (4, -1, -1, -1)])
+    assert_rows(
+        coded, [(0, 2, 0, -1), (1, 1, 1, -1), (2, 0, 0, -1), (3, -1, -1, -1), (4, -1, -1, -1)]
+    )
     assert column_of(encoding.rank_encode(rows), "number") == [1, 2, 1, 0, -1]
 
 
 def test_declared_order_decides_the_codes(table):
     rows = table("day string", ["Sun", "Thur", "sun", None])
-    assert column_of(encoding.encode_declared(rows, {"day": ["Thur", "Sun"]}), "day") == [1, 0, -1, -1]
+    assert column_of(
+        encoding.encode_declared(rows, {"day": ["Thur", "Sun"]}), "day"
+    ) == [1, 0, -1, -1]
 
 
 def test_every_level_gets_an_indicator(table):
@@ -101,9 +132,14 @@ def test_a_key_column_is_not_expanded(spark):
 
 
 def test_minmax_scaling_does_not_clip(table):
-    rows = table("x double, flat int, blank int", [(2, 5, None), (4, 5, None), (-math.inf, None, None), (6, 7, 1)])
+    rows = table(
+        "x double, flat int, blank int",
+        [(2, 5, None), (4, 5, None), (-math.inf, None, None), (6, 7, 1)],
+    )
     scaled = scaling.minmax_scale(rows, ["x", "flat", "blank"], "id < 3").drop("id")
-    assert_rows(scaled, [(0.0, 0.0, None), (1.0, 0.0, None), (-math.inf, None, None), (2.0, 2.0, None)])
+    assert_rows(
+        scaled, [(0.0, 0.0, None), (1.0, 0.0, None), (-math.inf, None, None), (2.0, 2.0, None)]
+    )
 
 
 def test_standard_scaling_uses_the_population_and_spares_constants(table):
@@ -115,6 +151,8 @@ def test_standard_scaling_uses_the_population_and_spares_constants(table):
 
 @pytest.mark.usefixtures("any_size")
 def test_each_group_is_scaled_by_its_own_range(table):
-    rows = table("g string, x int", [("a", 0), ("a", 10), ("b", 5), ("a", 5), ("b", 7), ("c", 1), (None, 1)])
+    rows = table(
+        "g string, x int", [("a", 0), ("a", 10), ("b", 5), ("a", 5), ("b", 7), ("c", 1), (None, 1)]
+    )
     scaled = scaling.minmax_scale_by_group(rows, ["x"], ["g"], "id < 3")
     assert column_of(scaled, "x") == [0, 1, 0, 0.5, 2, None, None]

@@ -24,7 +24,11 @@ def test_columns_are_chosen_by_name_and_type(table):
     rows = table("`bed.cnt` double, bath_cnt int, note_cnt string", [(math.nan, 2, "x")])
     assert columns.select_numeric(rows).columns == ["id", "bed.cnt", "bath_cnt"]
     assert columns.select_columns(rows, ["bed.cnt", "id"]).columns == ["bed.cnt", "id"]
-    assert columns.select_by_suffix(rows, "_cnt", also=["id"]).columns == ["id", "bath_cnt", "note_cnt"]
+    assert columns.select_by_suffix(rows, "_cnt", also=["id"]).columns == [
+        "id",
+        "bath_cnt",
+        "note_cnt",
+    ]
     assert columns.drop_by_suffix(rows, "cnt").columns == ["id"]
     assert columns.rename_columns(rows, list("abcd")).columns == list("abcd")
     assert columns.rename_columns(rows, {"id": "bath_cnt", "bath_cnt": "id"}).first().id == 2
@@ -44,12 +48,18 @@ def test_features_and_target_fit_together_again(table):
     features, target = columns.split_xy(rows, "y", ["id"])
     assert (features.columns, target.columns) == (["id", "x"], ["id", "y"])
     assert_rows(joins.align_columns(features, target, ["id"]), rows.collect())
-    assert column_of(joins.align_columns(features, target.where("id = 0"), ["id"]), "y") == [10, None, None]
+    assert column_of(joins.align_columns(features, target.where("id = 0"), ["id"]), "y") == [
+        10,
+        None,
+        None,
+    ]
 
 
 def test_a_date_range_includes_the_whole_last_day(table):
     moments = [datetime(2016, 12, 31, 23), datetime(2017, 1, 1), datetime(2017, 12, 31, 23), None]
-    kept = filters.filter_date_range(table("at timestamp_ntz", moments), "at", date(2017, 1, 1), date(2017, 12, 31))
+    kept = filters.filter_date_range(
+        table("at timestamp_ntz", moments), "at", date(2017, 1, 1), date(2017, 12, 31)
+    )
     assert column_of(kept, "id") == [1, 2]
 
 
@@ -72,17 +82,23 @@ def test_keys_count_once_and_null_names_nothing(table, as_table):
 @pytest.mark.usefixtures("any_size")
 def test_lookups_chain_and_keep_unmatched_rows(table):
     codes = [1] * 30 + [None] * 20 + [2] * 10 + [3, 4]
-    rows, kinds = table("code int", codes), table("code bigint, kind string", [(1, "a"), (2, "b"), (3, None)])
+    rows, kinds = table("code int", codes), table(
+        "code bigint, kind string", [(1, "a"), (2, "b"), (3, None)]
+    )
     sizes = table("kind string, size int", [("a", 7)]).drop("id")
     joined = joins.join_lookups(rows, [(kinds.drop("id"), ["code"]), (sizes, ["kind"])])
     expected = {1: ("a", 7), 2: ("b", None)}
-    assert_rows(joined, [(i, code, *expected.get(code, (None, None))) for i, code in enumerate(codes)])
+    assert_rows(
+        joined, [(i, code, *expected.get(code, (None, None))) for i, code in enumerate(codes)]
+    )
     assert joins.join_inner(rows, kinds.drop("id"), ["code"]).count() == 41
 
 
 def test_only_a_small_lookup_is_broadcast(spark):
     rows = spark.range(10)
-    small, large = (stage(spark.range(n).withColumn("text", F.expr("md5(string(id))"))) for n in (10, 500_000))
+    small, large = (
+        stage(spark.range(n).withColumn("text", F.expr("md5(string(id))"))) for n in (10, 500_000)
+    )
     assert joins.fits_broadcast(small) and not joins.fits_broadcast(large)
     assert "Broadcast" in plan_of(joins.join_lookups(rows, [(small, ["id"])]))
     assert "Broadcast" not in plan_of(joins.join_lookups(rows, [(large, ["id"])]))
@@ -93,14 +109,18 @@ def test_a_hot_key_is_shared_among_tasks(spark):
     events = spark.range(3000).selectExpr("id", "IF(id < 2000, 0, id) AS key", "1 AS day")
     entities = spark.range(3000).selectExpr("id AS key", "-id AS attribute")
     assert [row.key for row in HotKeys.find(events, ["key"]).found] == [0]
-    for joined in joins.join_inner(events, entities, ["key"]), joins.join_latest(events, entities, "key", "day"):
+    for joined in joins.join_inner(events, entities, ["key"]), joins.join_latest(
+        events, entities, "key", "day"
+    ):
         assert joined.count() == 3000 and largest_share(joined) < 0.3
 
 
 @pytest.mark.usefixtures("any_size")
 def test_latest_rows_keep_ties_and_lose_copies(table):
     busy = [(key, day, sale) for key in (7, 8, 9) for day in (1, 2) for sale in "aabc"]
-    events = table("key int, day int, sale string", [*busy, (1, 5, None), (1, None, "x"), (None, 9, "x")])
+    events = table(
+        "key int, day int, sale string", [*busy, (1, 5, None), (1, None, "x"), (None, 9, "x")]
+    )
     expected = [(key, 2, sale) for key in (7, 8, 9) for sale in "abc"]
     assert_rows(joins.latest_per_key(events.drop("id"), "key", "day"), [*expected, (1, 5, None)])
 
@@ -116,12 +136,17 @@ def test_sorting_puts_nulls_last_and_breaks_ties_by_key(table):
 def test_top_rows_of_each_group(spark, k):
     rows = spark.range(3000).selectExpr("id", "IF(id = 0, NULL, id % 2) AS side")
     top = ordering.top_per_group(rows, ["side"], [F.desc("id")], k)
-    assert_rows(top, [(3000 - 2 * place + side, side, place) for side in (0, 1) for place in range(1, k + 1)])
+    assert_rows(
+        top,
+        [(3000 - 2 * place + side, side, place) for side in (0, 1) for place in range(1, k + 1)],
+    )
 
 
 @pytest.mark.usefixtures("any_size")
 def test_tied_values_share_their_mean_rank(table):
-    values = [("ab"[i % 2], None if i % 11 == 0 else 4 if i % 3 == 0 else i % 17) for i in range(90)]
+    values = [
+        ("ab"[i % 2], None if i % 11 == 0 else 4 if i % 3 == 0 else i % 17) for i in range(90)
+    ]
     ranked = ordering.average_ranks(table("side string, x int", values), ["x"], ["side"])
     expected = pd.DataFrame(values, columns=["side", "x"]).groupby("side").x.rank()
     assert column_of(ranked, "x") == [None if math.isnan(rank) else rank for rank in expected]
@@ -130,8 +155,13 @@ def test_tied_values_share_their_mean_rank(table):
 def test_the_first_table_wins_with_its_gaps(table):
     first, second = table("a int", [None]), table("b int, a int", [(5, 6), (7, 8)])
     stacked = duplicates.union_all([first, second], "source")
-    assert_rows(duplicates.dedupe_by_key(stacked, ["id"], ["source"]), [(0, None, 1, None), (1, 8, 2, 7)])
-    assert_rows(duplicates.dedupe_by_key(stacked, ["id"], ["source"], last=True), [(0, 6, 2, 5), (1, 8, 2, 7)])
+    assert_rows(
+        duplicates.dedupe_by_key(stacked, ["id"], ["source"]), [(0, None, 1, None), (1, 8, 2, 7)]
+    )
+    assert_rows(
+        duplicates.dedupe_by_key(stacked, ["id"], ["source"], last=True),
+        [(0, 6, 2, 5), (1, 8, 2, 7)],
+    )
     with pytest.raises(ValueError, match="comes 2 times"):
         duplicates.require_unique(stacked, ["id"])
 

@@ -14,7 +14,9 @@ from tests.support import assert_rows, column_of
 
 
 def test_quartiles_interpolate_and_empty_columns_stay(table):
-    rows = table("x int, blank double", [(4, None), (1, math.nan), (3, None), (2, None), (None, None)])
+    rows = table(
+        "x int, blank double", [(4, None), (1, math.nan), (3, None), (2, None), (None, None)]
+    )
     found = [("x", p, 4, value) for p, value in [(0.25, 1.75), (0.5, 2.5), (0.75, 3.25)]]
     absent = [("blank", p, 0, None) for p in (0.25, 0.5, 0.75)]
     assert_rows(quantiles(rows, ["x", "blank"], [0.25, 0.5, 0.75]), found + absent)
@@ -31,7 +33,11 @@ def test_quantiles_are_exact_for_awkward_distributions(table):
         "single": np.array([-3.0]),
     }
     rows = table("shape string, x double", [(name, x) for name, xs in groups.items() for x in xs])
-    expected = [(name, "x", float(p), len(xs), np.quantile(xs, p)) for name, xs in groups.items() for p in probabilities]
+    expected = [
+        (name, "x", float(p), len(xs), np.quantile(xs, p))
+        for name, xs in groups.items()
+        for p in probabilities
+    ]
     assert_rows(quantiles(rows, ["x"], probabilities, ["shape"]), expected, tolerance=3e-16)
 
 
@@ -45,13 +51,18 @@ def test_order_statistics_equal_those_of_a_sort(table, groups):
 
 
 def test_infinities_count_in_a_median(table):
-    rows = table("a double, b double, c double", [(1, 1, math.inf), (2, math.inf, math.inf), (math.inf, None, None)])
+    rows = table(
+        "a double, b double, c double",
+        [(1, 1, math.inf), (2, math.inf, math.inf), (math.inf, None, None)],
+    )
     medians = quantiles(rows, ["a", "b", "c"], [0.5])
     assert column_of(medians, "quantile_value", "column_name") == [2, math.inf, math.inf]
 
 
 def test_description_keeps_its_accuracy_far_from_zero(table):
-    rows = table("code bigint, one double", [(10**15 + 1, 5), (10**15 + 2, None), (10**15 + 4, None)])
+    rows = table(
+        "code bigint, one double", [(10**15 + 1, 5), (10**15 + 2, None), (10**15 + 4, None)]
+    )
     spreads = column_of(profile.describe(rows, ["code", "one"]), "std", "column_name")
     assert spreads == [pytest.approx(np.std([1, 2, 4], ddof=1), rel=1e-14), None]
 
@@ -68,7 +79,9 @@ def test_a_very_wide_table_is_counted(spark):
 
 
 def test_groups_skip_null_keys_and_count_null_values(table):
-    rows = table("g string, x int", [("a", 1), ("a", None), ("a", 3), ("a", 3), ("b", None), (None, 5)])
+    rows = table(
+        "g string, x int", [("a", 1), ("a", None), ("a", 3), ("a", 3), ("b", None), (None, 5)]
+    )
     assert_rows(aggregates.group_mean(rows.drop("id"), ["g"]), [("a", 4, 7 / 3), ("b", 1, None)])
     assert_rows(aggregates.group_max(rows, ["g"], ["x"]), [("a", 3), ("b", None)])
     assert_rows(aggregates.count_distinct(rows, ["x"], ["g"]), [("a", 4, 3), ("b", 1, 1)])
@@ -76,11 +89,17 @@ def test_groups_skip_null_keys_and_count_null_values(table):
 
 def test_frequent_values_are_compared_in_their_own_type(table):
     big = 2**60
-    rows = table("n bigint, s string", [(big + 1, "9"), (big + 1, "10"), (big, None), (big + 2, None), (None, None)])
+    rows = table(
+        "n bigint, s string",
+        [(big + 1, "9"), (big + 1, "10"), (big, None), (big + 2, None), (None, None)],
+    )
     assert frequencies.modes(rows, ["n", "s"]) == {"n": big + 1, "s": "10"}
     assert frequencies.modes(rows.where("id = 4"), ["n", "s"]) == {}
     assert_rows(frequencies.value_counts(rows, "s"), [("10", 1, 1), ("9", 1, 2)])
-    assert_rows(frequencies.value_counts(rows, "s", keep_null=True), [(None, 3, 1), ("10", 1, 2), ("9", 1, 3)])
+    assert_rows(
+        frequencies.value_counts(rows, "s", keep_null=True),
+        [(None, 3, 1), ("10", 1, 2), ("9", 1, 3)],
+    )
 
 
 @pytest.mark.usefixtures("any_size")
@@ -91,9 +110,13 @@ def test_crosstab_has_empty_cells_and_no_null_level(table):
 
 
 def test_correlation_ignores_offsets_and_is_null_for_constants(table):
-    rows = table("x double, flat double", [(1e9 + x, 0.1) for x in (0, 1, 4, 9, 16, 25, 36)]).repartition(3)
+    rows = table(
+        "x double, flat double", [(1e9 + x, 0.1) for x in (0, 1, 4, 9, 16, 25, 36)]
+    ).repartition(3)
     r = {(a, b): value for a, b, _, value in corr_matrix(rows).collect()}
-    assert r["id", "x"] == r["x", "id"] == pytest.approx(np.corrcoef(range(7), np.arange(7) ** 2)[0, 1])
+    assert r["id", "x"] == r["x", "id"] == pytest.approx(
+        np.corrcoef(range(7), np.arange(7) ** 2)[0, 1]
+    )
     assert r["x", "x"] == 1 and r["x", "flat"] is None and r["flat", "flat"] is None
 
 
@@ -116,8 +139,12 @@ def test_a_constant_column_fills_the_middle_bin(table):
 
 def test_sketches_keep_their_bounds_when_they_must_compress(spark):
     n = 300_000
-    rows = spark.range(0, n, 1, 12).selectExpr("id", "IF(id % 99 = 0, -1, IF(id % 201 = 1, -2, id)) AS x")
-    for _, probability, _, estimate in sketches.approx_quantiles(rows, ["id"], [0.25, 0.5]).collect():
+    rows = spark.range(0, n, 1, 12).selectExpr(
+        "id", "IF(id % 99 = 0, -1, IF(id % 201 = 1, -2, id)) AS x"
+    )
+    for _, probability, _, estimate in sketches.approx_quantiles(
+        rows, ["id"], [0.25, 0.5]
+    ).collect():
         assert abs(estimate - probability * n) <= 0.001 * n
     assert abs(sketches.approx_distinct(rows.select("id")).first().n_distinct - n) <= 0.05 * n
     ((_, value, _, estimate),) = sketches.approx_frequent(rows, ["x"]).collect()

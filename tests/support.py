@@ -37,13 +37,17 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_rows(_tuples(actual), _tuples(expected))
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
+def assert_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
     """The same rows in any order, with fractions equal up to rounding."""
     found = actual.collect() if isinstance(actual, DataFrame) else actual
     found, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (found, expected))
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}: {found[:9]}"
     for row, other in zip(found, wanted, strict=True):
-        assert all(_same(a, b, tolerance) for a, b in zip(row, other, strict=True)), f"{row} != {other}"
+        assert all(
+            _same(a, b, tolerance) for a, b in zip(row, other, strict=True)
+        ), f"{row} != {other}"
 
 
 def plan_of(df: DataFrame) -> str:

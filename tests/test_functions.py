@@ -22,20 +22,50 @@ def evaluate(rows, expression):
 def test_unlisted_codes_lose_their_label_but_survive_replacing(table):
     rows = table("x string", ["one", "two", "One", None])
     assert evaluate(rows, scalar.label_codes("x", {"one": 1, "two": 2})) == [1, 2, None, None]
-    assert evaluate(rows, scalar.replace_values("x", {"one": 1, "two": 2})) == ["1", "2", "One", None]
-    assert evaluate(rows, scalar.replace_values("x", {"one": "two", "two": None})) == ["two", None, "One", None]
-    assert evaluate(rows.where("id < 2"), scalar.replace_values("x", {"one": 1, "two": 2}, "int")) == [1, 2]
+    assert evaluate(rows, scalar.replace_values("x", {"one": 1, "two": 2})) == [
+        "1",
+        "2",
+        "One",
+        None,
+    ]
+    assert evaluate(rows, scalar.replace_values("x", {"one": "two", "two": None})) == [
+        "two",
+        None,
+        "One",
+        None,
+    ]
+    assert evaluate(
+        rows.where("id < 2"), scalar.replace_values("x", {"one": 1, "two": 2}, "int")
+    ) == [1, 2]
 
 
 def test_ratios_survive_zero_divisors(table):
-    rows = table("a double, b double", [(3, 2), (4, 0), (-4, 0), (4, -0.0), (0, 0), (None, 0), (1, None)])
-    assert evaluate(rows, scalar.ratio("a", "b")) == [1.5, math.inf, -math.inf, math.inf, None, None, None]
+    rows = table(
+        "a double, b double", [(3, 2), (4, 0), (-4, 0), (4, -0.0), (0, 0), (None, 0), (1, None)]
+    )
+    assert evaluate(rows, scalar.ratio("a", "b")) == [
+        1.5,
+        math.inf,
+        -math.inf,
+        math.inf,
+        None,
+        None,
+        None,
+    ]
 
 
 def test_truncating_and_rounding(table):
     rows = table("x double", [2.5, -2.999, 0.125, 0.135, 2.675, math.inf, None])
     assert evaluate(rows, scalar.cast_int("x")) == [2, -2, 0, 0, 2, None, None]
-    assert evaluate(rows, scalar.round_values("x", 2)) == [2.5, -3, 0.12, 0.14, 2.68, math.inf, None]
+    assert evaluate(rows, scalar.round_values("x", 2)) == [
+        2.5,
+        -3,
+        0.12,
+        0.14,
+        2.68,
+        math.inf,
+        None,
+    ]
 
 
 def test_percentages_round_exact_halves_to_even(table):
@@ -76,7 +106,9 @@ def test_the_greatest_value_is_in_the_last_equal_width_bin(table):
 
 def test_names_and_constants_survive_as_sql(spark):
     awkward, numbers = "it's `a` \\ b.c", [0.1 + 0.2, 5e-324, -math.inf, None]
-    row = spark.range(1).selectExpr(f"{text(awkward)} AS {quote(awkward)}", *map(double, numbers)).first()
+    row = spark.range(1).selectExpr(
+        f"{text(awkward)} AS {quote(awkward)}", *map(double, numbers)
+    ).first()
     assert row[awkward] == awkward and list(row[1:]) == numbers
 
 
@@ -94,19 +126,29 @@ def test_f_tail_agrees_with_commons_math(table):
 
 
 def test_chi2_tail_agrees_with_commons_math(table):
-    cases = [(dof * ratio, dof) for dof in (1, 2, 15, 5600, 10**6) for ratio in (0.01, 0.999, 1, 1.004, 1.5, 9)]
+    cases = [
+        (dof * ratio, dof)
+        for dof in (1, 2, 15, 5600, 10**6)
+        for ratio in (0.01, 0.999, 1, 1.004, 1.5, 9)
+    ]
     rows = table("chi2 double, dof bigint", cases)
     expected = [brute_force.chi2_tail(*case) for case in cases]
-    assert evaluate(rows, chi2_p_value(rows.chi2, rows.dof)) == pytest.approx(expected, rel=1e-7, abs=1e-300)
+    assert evaluate(rows, chi2_p_value(rows.chi2, rows.dof)) == pytest.approx(
+        expected, rel=1e-7, abs=1e-300
+    )
 
 
 def test_t_tail_becomes_the_normal_tail_for_huge_samples(table):
     statistics = [1e-9, 0.5, -1.7, 1.96, 6, -30]
     rows = table("t double", statistics)
     expected = [math.erfc(abs(t) / math.sqrt(2)) for t in statistics]
-    assert evaluate(rows, t_p_value(rows.t, F.lit(10**15))) == pytest.approx(expected, rel=1e-9, abs=0)
+    assert evaluate(rows, t_p_value(rows.t, F.lit(10**15))) == pytest.approx(
+        expected, rel=1e-9, abs=0
+    )
 
 
 def test_tails_at_the_edges(table):
-    rows = table("t double, dof double", [(0, 5), (math.inf, 5), (1e150, 50), (None, 5), (1, None), (1, 0)])
+    rows = table(
+        "t double, dof double", [(0, 5), (math.inf, 5), (1e150, 50), (None, 5), (1, None), (1, 0)]
+    )
     assert evaluate(rows, t_p_value(rows.t, rows.dof)) == [1, 0, 0, None, None, None]

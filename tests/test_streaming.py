@@ -30,7 +30,9 @@ def deliver(spark, tmp_path):
         for files in (0, 1), (2, 3):
             for i in files:
                 odd_tables.write_file(tmp_path / "feed" / f"{i}.parquet", name, rows[i::4])
-            start(read_feed(spark, str(tmp_path / "feed"), name, files_per_batch=1)).awaitTermination()
+            start(
+                read_feed(spark, str(tmp_path / "feed"), name, files_per_batch=1)
+            ).awaitTermination()
             if files == (0, 1):
                 # As if the job had stopped after storing the batch but before noting so.
                 commits = list(tmp_path.glob("**/progress/commits/*1*"))
@@ -44,13 +46,17 @@ def deliver(spark, tmp_path):
 def test_latest_transactions(spark, odd_dir, tmp_path, deliver):
     table = latest.latest_transactions_table(spark, str(tmp_path), buckets=3)
     deliver("predictions_2017", lambda feed: latest.track_latest_transactions(feed, table))
-    expected = f"SELECT parcelid, transaction_id, tdate, logerror FROM ({LATEST_TRANSACTION_PER_PARCEL})"
+    expected = f"""
+        SELECT parcelid, transaction_id, tdate, logerror FROM ({LATEST_TRANSACTION_PER_PARCEL})
+    """
     assert table.last_batch() == 3
     assert_matches_sql(table.read(), odd_dir, expected)
 
 
 def test_monthly_errors_count_each_transaction_once(spark, odd_dir, tmp_path, deliver):
-    table, properties = monthly.monthly_error_table(spark, str(tmp_path)), load_properties(spark, odd_dir)
+    table, properties = monthly.monthly_error_table(spark, str(tmp_path)), load_properties(
+        spark, odd_dir
+    )
     deliver("predictions_2017", lambda feed: monthly.track_monthly_errors(feed, properties, table))
     expected = f"""{WITH_SALES}
         SELECT county, date_trunc('month', tdate)::date AS month_start, count(*) AS n_transactions,
@@ -66,7 +72,10 @@ def test_monthly_errors_count_each_transaction_once(spark, odd_dir, tmp_path, de
 def test_customers_are_labelled_once_by_the_stored_model(spark, odd_dir, tmp_path, deliver):
     folder = str(tmp_path)
     mall.publish_mall_segmentation(spark, odd_dir, folder)
-    deliver("mall_customers", lambda feed: segments.label_customers(feed, mall.segmentation_file(folder), folder))
+    deliver(
+        "mall_customers",
+        lambda feed: segments.label_customers(feed, mall.segmentation_file(folder), folder),
+    )
     at_rest = mall.segment_mall_customers(spark, odd_dir).dropna(subset=mall.MEASURES)
     expected = at_rest.selectExpr("customer_id", "split = 'train'", "cluster", "sq_distance")
     assert_rows(segments.labelled_customers(spark, folder), expected.collect())
@@ -74,14 +83,20 @@ def test_customers_are_labelled_once_by_the_stored_model(spark, odd_dir, tmp_pat
 
 @pytest.mark.usefixtures("any_size")
 def test_a_merged_snapshot_equals_a_rebuilt_one(spark, odd_dir, tmp_path, deliver):
-    table, properties = snapshot.snapshot_table(spark, str(tmp_path), buckets=3), load_properties(spark, odd_dir)
+    table, properties = snapshot.snapshot_table(spark, str(tmp_path), buckets=3), load_properties(
+        spark, odd_dir
+    )
     deliver("predictions_2017", lambda feed: snapshot.track_snapshot(feed, properties, table))
-    expected = f"{WITH_SALES} SELECT transaction_id, parcelid, tdate, logerror, fips, regionidzip FROM sales"
+    expected = f"""{WITH_SALES}
+        SELECT transaction_id, parcelid, tdate, logerror, fips, regionidzip FROM sales
+    """
     assert_matches_sql(snapshot.current_snapshot(table), odd_dir, expected)
 
 
 def test_batches_add_replace_and_delete_for_good(spark, odd_dir, tmp_path):
-    table, properties = snapshot.snapshot_table(spark, str(tmp_path), buckets=2), load_properties(spark, odd_dir)
+    table, properties = snapshot.snapshot_table(spark, str(tmp_path), buckets=2), load_properties(
+        spark, odd_dir
+    )
     batches = []
     for transaction_id, day, stored in [
         (1, date(2017, 3, 1), [1]),
@@ -92,7 +107,11 @@ def test_batches_add_replace_and_delete_for_good(spark, odd_dir, tmp_path):
         (5, date(2018, 1, 1), []),
         (6, date(2017, 12, 31), []),
     ]:
-        batch = local_table(spark, [(transaction_id, 2**33, None, day)], SCHEMAS["predictions_2017"])
+        batch = local_table(
+            spark, [(transaction_id, 2**33, None, day)], SCHEMAS["predictions_2017"]
+        )
         snapshot.merge_batches(table, [*batches, batch], properties)
-        assert column_of(snapshot.current_snapshot(table), "transaction_id", "transaction_id") == stored
+        assert column_of(
+            snapshot.current_snapshot(table), "transaction_id", "transaction_id"
+        ) == stored
         batches.append(batch.where("raise_error('an earlier batch was read again') IS NULL"))
