@@ -1,8 +1,10 @@
-"""The command line: list the jobs, run one, or feed a stream."""
+"""The command line: import source tables, list the jobs, run one, or feed a stream."""
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,9 @@ from segmentry.plans import all_jobs
 from segmentry.plans.mall import segmentation_file
 from segmentry.plans.properties.domain import load_properties
 from segmentry.session import build_session
+from segmentry.sources.database import import_table
 from segmentry.sources.parquet import write_table
+from segmentry.sources.tables import SCHEMAS
 from segmentry.streaming import latest, monthly, segments, snapshot
 from segmentry.streaming.feeds import UNTIL_CAUGHT_UP, read_feed
 
@@ -24,6 +28,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         for name, function in sorted(all_jobs().items()):
             print(f"{name:34}{inspect.getdoc(function).splitlines()[0]}")
+    elif options.command == "import":
+        spark, connection = build_session(), json.loads(options.connection.read_text())
+        import_table(
+            spark, connection, options.data, options.table, options.remote, options.readers
+        )
     elif options.command == "run":
         _run_job(build_session(), options)
     else:
@@ -31,21 +40,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--data", required=True, help="folder of the source tables")
-    folders.add_argument("--output", required=True, help="folder for everything that is stored")
+    data, output = (argparse.ArgumentParser(add_help=False) for _ in range(2))
+    data.add_argument("--data", required=True, help="folder of the source tables")
+    output.add_argument("--output", required=True, help="folder for everything that is stored")
 
     parser = argparse.ArgumentParser(prog="segmentry", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the jobs")
 
-    run = commands.add_parser(
-        "run", parents=[folders], help="store a job's result in OUTPUT/results"
-    )
+    copy = commands.add_parser("import", parents=[data], help="copy a table from a database")
+    copy.add_argument("table", choices=SCHEMAS)
+    copy.add_argument("--connection", required=True, type=Path, help="JSON file of JDBC options")
+    copy.add_argument("--remote", help="the table's name in the database, if it differs")
+    copy.add_argument("--readers", type=int, default=16, help="number of parallel connections")
+
+    run = commands.add_parser("run", parents=[data, output], help="run a job and store its result")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--refresh", action="store_true", help="rebuild snapshots even if complete")
 
-    stream = commands.add_parser("stream", parents=[folders], help="take in newly arrived files")
+    stream = commands.add_parser("stream", parents=[data, output], help="take in new files")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--feed", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")

@@ -69,7 +69,7 @@ def moment_measures(value: str, prefix: str = "") -> list[str]:
 
 def pooled_mean(n: str, mean: str) -> str:
     """SQL for the mean of all values, from the sizes and means of their groups."""
-    return f"try_divide(sum({n} * {mean}), sum({n}))"
+    return f"try_divide(sum({n} * double({mean})), sum({n}) FILTER (WHERE {mean} IS NOT NULL))"
 
 
 def squares_between(n: str, mean: str) -> str:
@@ -78,7 +78,8 @@ def squares_between(n: str, mean: str) -> str:
     Written with covariances, it needs neither an earlier pass for the pooled mean nor a difference
     of large squares.
     """
-    spread = f"covar_pop({n} * {mean}, {mean}) - {pooled_mean(n, mean)} * covar_pop({n}, {mean})"
+    about_zero = f"covar_pop({n} * double({mean}), {mean})"
+    spread = f"{about_zero} - {pooled_mean(n, mean)} * covar_pop({n}, {mean})"
     return f"greatest(count({mean}) * ({spread}), 0D)"
 
 

@@ -62,23 +62,30 @@ def point_of(features: Sequence[str]) -> Column:
     return F.when(all_finite(features), F.expr(f"array({coordinates})"))
 
 
-def kmeans_fit(df: DataFrame, features: Sequence[str], k: int, seed: int = SEED) -> Clustering:
+def kmeans_fit(
+    df: DataFrame, features: Sequence[str], k: int, weight: str = "1", seed: int = SEED
+) -> Clustering:
     """Fit ``k`` centres to the complete rows; fewer only if there are fewer distinct points."""
-    return kmeans_fit_many(df, {"points": point_of(features)}, [k], seed)["points", k]
+    return kmeans_fit_many(df, {"points": point_of(features)}, [k], weight, seed)["points", k]
 
 
 def kmeans_fit_many(
-    df: DataFrame, point_sets: Mapping[Hashable, Column], ks: Sequence[int], seed: int = SEED
+    df: DataFrame,
+    point_sets: Mapping[Hashable, Column],
+    ks: Sequence[int],
+    weight: str = "1",
+    seed: int = SEED,
 ) -> dict[tuple[Hashable, int], Clustering]:
     """Fit a model for every named point set and every k, with centres in ascending order.
 
     A point set is an array of finite doubles that is null for the rows outside the set. Sets may
-    be groups of rows, choices of features, or both.
+    be groups of rows, choices of features, or both. ``weight`` is a SQL expression for how many
+    rows a row stands for.
     """
     if min(ks) < 1:
         raise ValueError("k must be at least 1")
     names = list(point_sets)
-    with _blocks(df, list(point_sets.values()), seed) as blocks:
+    with _blocks(df, list(point_sets.values()), weight, seed) as blocks:
         starts, settled_moves = {}, {}
         for set_no, summary in _summarise(blocks, max(CANDIDATES_PER_DRAW, 2 * max(ks))).items():
             settled_moves[set_no] = TOLERANCE * _variance(summary)
@@ -101,19 +108,22 @@ def kmeans_refine(
     start = np.array(centres, dtype=float)
     if start.shape[1:] != (len(features),):
         raise ValueError("Every centre needs one coordinate per feature")
-    with _blocks(df, [point_of(features)], SEED) as blocks:
+    with _blocks(df, [point_of(features)], "1", SEED) as blocks:
         return _refine(blocks, {(0, len(start)): start}, {0: 0.0}, max_iterations)[0, len(start)]
 
 
 @contextmanager
-def _blocks(df: DataFrame, point_sets: Sequence[Column], seed: int) -> Iterator[DataFrame]:
+def _blocks(
+    df: DataFrame, point_sets: Sequence[Column], weight: str, seed: int
+) -> Iterator[DataFrame]:
     """The distinct points of each set with their weights, cached on top of a checkpoint."""
     uniform = f"(shiftrightunsigned(xxhash64({seed}, point), 12) + 0.5D) / {2**52}"
+    members = F.posexplode(F.array(*point_sets)).alias("set_no", "point")
     points = (
-        df.select(F.posexplode(F.array(*point_sets)).alias("set_no", "point"))
+        df.select(members, F.expr(f"double({weight}) AS weight"))
         .where("point IS NOT NULL")
         .groupBy("set_no", "point")
-        .agg(F.expr("double(count(*)) AS weight"))
+        .agg(F.expr("sum(weight) AS weight"))
         .selectExpr("*", f"-ln({uniform}) AS draw")
     )
     blocks = checkpoint(points.mapInArrow(point_blocks.pack, point_blocks.BLOCK_SCHEMA)).persist()

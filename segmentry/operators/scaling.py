@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from segmentry.functions.sql_text import double, quote
-from segmentry.operators.aggregates import aggregate
+from segmentry.operators.aggregates import aggregate, pooled_mean, squares_between
 from segmentry.operators.columns import with_formulas
 from segmentry.operators.filters import FitOn, rows_to_fit
 from segmentry.operators.joins import with_summary
@@ -23,6 +23,11 @@ class Scaler:
 
     scales: Mapping[str, tuple[float | None, float | None]]
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the scaled columns."""
+        return list(self.scales)
+
     def transform(self, df: DataFrame, suffix: str = "") -> DataFrame:
         """Scale any table, or stream, that has the columns."""
         formulas = {
@@ -37,9 +42,12 @@ def fit_minmax(df: DataFrame, columns: Sequence[str]) -> Scaler:
     return _fit(df, columns, _range_scale)
 
 
-def fit_standard(df: DataFrame, columns: Sequence[str]) -> Scaler:
-    """A scaler that gives each column mean 0 and population variance 1."""
-    return _fit(df, columns, _standard_scale)
+def fit_standard(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> Scaler:
+    """A scaler that gives each column mean 0 and population variance 1.
+
+    ``weight`` is a SQL expression for how many rows a row stands for.
+    """
+    return _fit(df, columns, lambda column: _standard_scale(column, weight))
 
 
 def minmax_scale(
@@ -85,7 +93,12 @@ def _range_scale(column: str) -> str:
     return f"array({low}, IF({low} = {high}, 1D, {high} - {low}))"
 
 
-def _standard_scale(column: str) -> str:
+def _standard_scale(column: str, weight: str | None) -> str:
     value = f"double({quote(column)})"
-    flat = f"min({value}) = max({value}) OR stddev_pop({value}) = 0"
-    return f"IF({flat}, array(min({value}), 1D), array(avg({value}), stddev_pop({value})))"
+    mean, deviation = f"avg({value})", f"stddev_pop({value})"
+    if weight:
+        total = f"sum({weight}) FILTER (WHERE {value} IS NOT NULL)"
+        mean = pooled_mean(weight, value)
+        deviation = f"sqrt({squares_between(weight, value)} / {total})"
+    flat = f"min({value}) = max({value}) OR {deviation} = 0"
+    return f"IF({flat}, array(min({value}), 1D), array({mean}, {deviation}))"

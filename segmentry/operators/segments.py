@@ -1,25 +1,19 @@
-"""Putting k-means to use: labelling rows, describing clusters and choosing their number."""
+"""Segmentation: k-means on standardised features, applied and reported in original units."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.predicates import all_finite
-from segmentry.functions.scalar import label_codes
-from segmentry.functions.sql_text import as_column, double, quote, text
-from segmentry.operators.aggregates import aggregate, group_size, sorted_levels
-from segmentry.operators.duplicates import union_all
-from segmentry.operators.kmeans import Clustering, kmeans_fit, kmeans_fit_many, point_of
+from segmentry.operators import clusters
+from segmentry.operators.aggregates import group_size
+from segmentry.operators.kmeans import kmeans_fit
 from segmentry.operators.scaling import Scaler, fit_standard
-from segmentry.scratch import local_table
+from segmentry.scratch import checkpoint
 from segmentry.sources.files import read_record, write_record
 
-_SCALED = "_scaled"
-
 
 @dataclass(frozen=True, eq=False)
 class Segmentation:
@@ -28,25 +22,16 @@ class Segmentation:
     scaler: Scaler
     centres: np.ndarray
 
-    @classmethod
-    def fit(
-        cls, train: DataFrame, standardised: Sequence[str], k: int, unscaled: Sequence[str] = ()
-    ) -> "Segmentation":
-        """Learn from the rows that have all features. Indicators belong in ``unscaled``."""
-        scaler = fit_feature_scaler(train, standardised, unscaled)
-        scaled, features = scale_features(train, scaler)
-        return cls(scaler, kmeans_fit(scaled, features, k).centres)
-
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``cluster`` and ``sq_distance`` to a table or stream, leaving its values unscaled."""
-        scaled, features = scale_features(df, self.scaler)
-        return kmeans_assign(scaled, features, self.centres).drop(*features)
+        scaled, features = _with_scaled_copies(df, self.scaler)
+        return clusters.kmeans_assign(scaled, features, self.centres).drop(*features)
 
-    def profile(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def profile(self, df: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
         """The ``cluster_profile`` of the model's features."""
-        scaled, features = scale_features(df, self.scaler)
-        labelled = kmeans_assign(scaled, features, self.centres)
-        return cluster_profile(labelled, list(self.scaler.scales), features, by)
+        scaled, features = _with_scaled_copies(df, self.scaler)
+        labelled = clusters.kmeans_assign(scaled, features, self.centres)
+        return clusters.cluster_profile(labelled, self.scaler.columns, features, by, weight)
 
     def save(self, spark: SparkSession, file: str) -> None:
         """Store the model as one JSON file."""
@@ -63,143 +48,49 @@ class Segmentation:
         return cls(Scaler(scales), np.array(record["centres"]))
 
 
-def fit_feature_scaler(
-    train: DataFrame, standardised: Sequence[str], unscaled: Sequence[str] = ()
-) -> Scaler:
-    """A scaler, learned from complete rows, that standardises some features and passes the rest."""
-    complete = train.where(all_finite([*standardised, *unscaled]))
-    return Scaler(
-        {**fit_standard(complete, standardised).scales, **dict.fromkeys(unscaled, (0, 1))}
-    )
-
-
-def scale_features(df: DataFrame, scaler: Scaler) -> tuple[DataFrame, list[str]]:
-    """The table with scaled copies of the scaler's columns, and the names of those copies."""
-    return scaler.transform(df, _SCALED), [column + _SCALED for column in scaler.scales]
-
+class Segmenter:
+    """Learns segmentations from the train rows that have all features.
 
-def kmeans_assign(df: DataFrame, features: Sequence[str], centres: np.ndarray) -> DataFrame:
-    """Add the nearest centre as ``cluster``, the lowest on ties, and the ``sq_distance`` to it.
-
-    Both are null for a row with a missing or infinite feature. This is a plain projection.
+    The rows are read once, into ``points``: their distinct features with a count ``n``. Scaling,
+    fitting and profiling all work on those, which for ages, scores or rounded measurements are far
+    fewer than the rows. Features such as 0/1 indicators belong in ``unscaled``.
     """
-    return _with_nearest(df, features, _distances(features, centres))
-
-
-def kmeans_by_group(
-    df: DataFrame, features: Sequence[str], k: int, group: str, levels: Sequence | None = None
-) -> DataFrame:
-    """Fit each group's own ``k`` centres, all in the same passes, and label its rows by them.
 
-    Giving the group's ``levels`` saves the pass that finds them.
-    """
-    levels = sorted_levels(df, group) if levels is None else levels
-    if not levels:
-        return kmeans_assign(df, features, np.empty(0))
-    point = point_of(features)
-    fits = kmeans_fit_many(df, {v: F.when(as_column(group) == v, point) for v in levels}, [k])
-    distances = {level: _distances(features, fits[level, k].centres) for level in levels}
-    return _with_nearest(df, features, label_codes(group, distances))
-
-
-def cluster_profile(
-    labelled: DataFrame, columns: Sequence[str], features: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Each cluster's ``n_observations``, ``mean_<column>``, and ``inertia`` in ``features``."""
-    means = [f"avg({quote(c)}) AS {quote(f'mean_{c}')}" for c in columns]
-    measures = ["count(*) AS n_observations", *means, inertia_measure(features)]
-    return aggregate(labelled, [*by, "cluster"], measures)
-
-
-def inertia_measure(features: Sequence[str]) -> str:
-    """SQL for ``inertia``, the summed squared distance of a group's rows from their mean."""
-    return f"count(*) * ({' + '.join(f'var_pop({quote(c)})' for c in features)}) AS inertia"
-
-
-def kmeans_elbow(
-    df: DataFrame, feature_sets: Mapping[str, Sequence[str]], ks: Sequence[int]
-) -> DataFrame:
-    """The ``inertia`` of ``n_rows`` rows for each named ``feature_set`` and each ``k``."""
-    rows = [
-        (name, k, int(model.sizes.sum()), model.inertia)
-        for name, models in elbow_models(df, feature_sets, ks).items()
-        for k, model in models.items()
-    ]
-    return local_table(
-        df.sparkSession, rows, "feature_set string, k int, n_rows bigint, inertia double"
-    )
-
-
-def elbow_models(
-    df: DataFrame, feature_sets: Mapping[str, Sequence[str]], ks: Sequence[int]
-) -> dict[str, dict[int, Clustering]]:
-    """For each feature set and rising k, the best model found that has at most k centres."""
-    ks = sorted(ks)
-    fits = kmeans_fit_many(df, {name: point_of(f) for name, f in feature_sets.items()}, ks)
-
-    def better(fewer: Clustering, more: Clustering) -> Clustering:
-        return more if more.inertia < fewer.inertia else fewer
-
-    return {
-        name: dict(zip(ks, accumulate((fits[name, k] for k in ks), better), strict=True))
-        for name in feature_sets
-    }
-
-
-def elbow_bend(inertias: Mapping[int, float]) -> int:
-    """The k at which the curve lies furthest below the straight line between its ends."""
-    first, last = min(inertias), max(inertias)
-    slope = (inertias[last] - inertias[first]) / max(last - first, 1)
-    return min(sorted(inertias), key=lambda k: inertias[k] - slope * k)
-
-
-def compare_clusterings(
-    df: DataFrame, variants: Mapping[str, Sequence[str]], k: int, columns: Sequence[str]
-) -> DataFrame:
-    """Cluster on two choices of features and give the ``cluster_profile`` of each ``variant``.
-
-    ``largest_overlap`` is the most rows that a cluster shares with one of the other variant.
-    """
-    if len(variants) != 2:
-        raise ValueError("Exactly two variants can be compared")
-    fits = kmeans_fit_many(df, {name: point_of(f) for name, f in variants.items()}, [k])
-    labels = {name: f"_cluster{i}" for i, name in enumerate(variants)}
-    for name, features in variants.items():
-        df = kmeans_assign(df, features, fits[name, k].centres).withColumnRenamed(
-            "cluster", labels[name]
-        )
-    shared = group_size(df, list(labels.values()))
-
-    def describe_variant(name: str) -> DataFrame:
-        profiles = cluster_profile(
-            df.withColumnRenamed(labels[name], "cluster"), columns, variants[name]
-        )
-        overlaps = shared.groupBy(F.col(labels[name]).alias("cluster")).agg(
-            F.max("n").alias("largest_overlap")
-        )
-        return profiles.join(overlaps, "cluster", "left").selectExpr(
-            f"{text(name)} AS variant", "*"
-        )
-
-    return union_all([describe_variant(name) for name in variants])
-
-
-def _distances(features: Sequence[str], centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> str:
-        axes = zip(map(quote, features), map(double, centre), strict=True)
-        return " + ".join(f"pow({value} - {middle}, 2)" for value, middle in axes)
-
-    return F.expr(f"array({', '.join(map(distance, centres)) or 'double(NULL)'})")
-
-
-def _with_nearest(df: DataFrame, features: Sequence[str], distances: Column) -> DataFrame:
-    # The lambda also keeps this projection out of whole-stage code, where the terms of a large
-    # model would make one method too long for the JVM to compile. Here each centre gets its own.
-    point = ", ".join(f"double({quote(c)})" for c in features)
-    is_complete = F.expr(f"forall(array({point}), _x -> abs(_x) < double('inf'))")
-    nearest = {
-        "cluster": F.expr("int(array_position(_distances, array_min(_distances))) - 1"),
-        "sq_distance": F.array_min("_distances"),
-    }
-    measured = df.withColumn("_distances", F.when(is_complete, distances))
-    return measured.withColumns(nearest).drop("_distances")
+    def __init__(self, train: DataFrame, standardised: Sequence[str], unscaled: Sequence[str] = ()):
+        features = [*standardised, *unscaled]
+        self.points = checkpoint(group_size(train.where(all_finite(features)), features))
+        learned = fit_standard(self.points, standardised, weight="n")
+        self.scaler = Scaler({**learned.scales, **dict.fromkeys(unscaled, (0, 1))})
+
+    def fit(self, k: int) -> Segmentation:
+        """The segmentation with ``k`` centres."""
+        scaled = self.scaler.transform(self.points)
+        return Segmentation(self.scaler, kmeans_fit(scaled, self.scaler.columns, k, "n").centres)
+
+    def fit_at_bend(self, ks: Sequence[int]) -> Segmentation:
+        """The segmentation whose number of centres lies at the bend of the elbow curve."""
+        scaled = self.scaler.transform(self.points)
+        models = clusters.elbow_models(scaled, {"all": self.scaler.columns}, ks, "n")["all"]
+        bend = clusters.elbow_bend({k: model.inertia for k, model in models.items()})
+        return Segmentation(self.scaler, models[bend].centres)
+
+    def elbow(
+        self, ks: Sequence[int], feature_sets: clusters.FeatureSets | None = None
+    ) -> DataFrame:
+        """``kmeans_elbow`` for named choices among the features, by default for ``all``."""
+        feature_sets = feature_sets or {"all": self.scaler.columns}
+        return clusters.kmeans_elbow(self.scaler.transform(self.points), feature_sets, ks, "n")
+
+    def profile(self, model: Segmentation) -> DataFrame:
+        """The profile of a segmentation on the train rows."""
+        return model.profile(self.points, weight="n")
+
+    def compare_scaling(self, k: int) -> DataFrame:
+        """``compare_clusterings`` for the variants ``scaled`` and ``unscaled``."""
+        both, features = _with_scaled_copies(self.points, self.scaler)
+        variants = {"scaled": features, "unscaled": self.scaler.columns}
+        return clusters.compare_clusterings(both, variants, k, self.scaler.columns, "n")
+
+
+def _with_scaled_copies(df: DataFrame, scaler: Scaler) -> tuple[DataFrame, list[str]]:
+    return scaler.transform(df, "__scaled"), [f"{column}__scaled" for column in scaler.columns]

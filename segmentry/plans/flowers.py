@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.operators.aggregates import group_size
-from segmentry.operators.scaling import standard_scale
-from segmentry.operators.segments import Segmentation, kmeans_elbow
+from segmentry.operators.segments import Segmenter
 from segmentry.operators.splitting import IS_TRAIN, assign_split
 from segmentry.plans import job
 from segmentry.sources.tables import load_table
@@ -19,30 +17,28 @@ CLUSTER_COUNTS_TRIED = range(1, 12)
 def cluster_flowers_by_sepal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flower, unscaled, with the nearest of three clusters of the train rows' sepal sizes."""
     flowers = _split_flowers(spark, data_dir).select("flower_id", *SEPAL, "split")
-    return Segmentation.fit(flowers.where(IS_TRAIN), SEPAL, CLUSTERS).transform(flowers)
+    return Segmenter(flowers.where(IS_TRAIN), SEPAL).fit(CLUSTERS).transform(flowers)
 
 
 @job
 def flower_sepal_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts behind the scatter plot of the train flowers' sepal sizes, by cluster."""
-    return group_size(
-        cluster_flowers_by_sepal(spark, data_dir).where(IS_TRAIN), ["cluster", *SEPAL]
-    )
+    segmenter = Segmenter(_split_flowers(spark, data_dir).where(IS_TRAIN), SEPAL)
+    return segmenter.fit(CLUSTERS).transform(segmenter.points).select("cluster", *SEPAL, "n")
 
 
 @job
 def flower_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three clusters of the train flowers on all four measurements, described in centimetres."""
-    train = _split_flowers(spark, data_dir).where(IS_TRAIN)
-    return Segmentation.fit(train, MEASUREMENTS, CLUSTERS).profile(train)
+    segmenter = Segmenter(_split_flowers(spark, data_dir).where(IS_TRAIN), MEASUREMENTS)
+    return segmenter.profile(segmenter.fit(CLUSTERS))
 
 
 @job
 def flower_elbow_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elbow curves of the fully measured train flowers, by sepal size and by all measurements."""
-    train = _split_flowers(spark, data_dir).where(IS_TRAIN).dropna(subset=MEASUREMENTS)
-    scaled = standard_scale(train, MEASUREMENTS)
-    return kmeans_elbow(scaled, {"sepal": SEPAL, "all": MEASUREMENTS}, CLUSTER_COUNTS_TRIED)
+    segmenter = Segmenter(_split_flowers(spark, data_dir).where(IS_TRAIN), MEASUREMENTS)
+    return segmenter.elbow(CLUSTER_COUNTS_TRIED, {"sepal": SEPAL, "all": MEASUREMENTS})
 
 
 def _split_flowers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from segmentry.plans.properties.domain import STUDY_YEAR, in_counties, load_prop
 from segmentry.sources.csv import write_csv
 from segmentry.sources.parquet import output_folder, write_table
 from segmentry.sources.snapshots import cached_source, snapshot_name
-from segmentry.sources.tables import SCHEMAS, load_table
+from segmentry.sources.tables import STRUCTURE_CODE_LISTS, load_table
 
 # Code list L describes the property column Ltypeid by Ldesc.
 CODE_LISTS = [
@@ -177,7 +177,7 @@ def listed_unsold_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _code_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A code list from its own table or, if it has none, from ``structure_codes``."""
-    if f"{name}type" in SCHEMAS:
+    if name not in STRUCTURE_CODE_LISTS:
         return load_table(spark, data_dir, f"{name}type")
     codes = load_table(spark, data_dir, "structure_codes")
     return codes.where(codes.codelist == name).selectExpr(

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.operators.aggregates import aggregate, moment_measures
+from segmentry.operators.clusters import inertia_measure, kmeans_assign, kmeans_by_group
 from segmentry.operators.inference import anova_from_moments
 from segmentry.operators.joins import with_summary
 from segmentry.operators.kmeans import kmeans_fit
 from segmentry.operators.missing import drop_incomplete
 from segmentry.operators.outliers import iqr_filter
 from segmentry.operators.scaling import minmax_scale_by_group, standard_scale
-from segmentry.operators.segments import inertia_measure, kmeans_assign, kmeans_by_group
 from segmentry.operators.splitting import IS_TRAIN
 from segmentry.plans import job
 from segmentry.plans.properties.acquire import latest_sales

@@ -34,10 +34,10 @@ SELECT column_name,
        )::int AS place,
        number_value, text_value, count(*) AS n_rows
 FROM (
-    SELECT column_name, x AS number_value, NULL AS text_value
-    FROM {sql.cells_of("properties_2017", MEASURES)}
+    {sql.each("SELECT '{c}', {c}::double, NULL FROM properties_2017", MEASURES, " UNION ALL ")}
     {sql.each("UNION ALL SELECT '{c}', NULL, {c} FROM properties_2017", _TEXTS, " ")}
-) GROUP BY column_name, number_value, text_value QUALIFY place <= 10
+) cells(column_name, number_value, text_value)
+GROUP BY column_name, number_value, text_value QUALIFY place <= 10
 """
 
 ZIP_VALUE_COUNTS = f"""

@@ -63,6 +63,18 @@ class MergedTable:
         copies.update({name: f"{version}/{name}" for name in written})
         write_record(self.spark, self._manifest_file(batch_no), {**manifest, "batch": batch_no})
 
+    def superseded_folders(self) -> list[str]:
+        """The copies of buckets that later batches have replaced, for a retention job to remove."""
+        manifest = self._manifest()
+        finished = {f"batch-{number}" for number in range(manifest["batch"] + 1)}
+        stored = {
+            f"{version}/{name}"
+            for version in finished.intersection(list_names(self.spark, self.path))
+            for name in list_names(self.spark, f"{self.path}/{version}")
+            if name.startswith("bucket=")
+        }
+        return [f"{self.path}/{copy}" for copy in sorted(stored - {*manifest["copies"].values()})]
+
     def _read_copies(self, copies: Iterable[str]) -> DataFrame:
         folders = [f"{self.path}/{copy}" for copy in copies]
         if not folders:

@@ -46,6 +46,9 @@ SCHEMAS = {
     "period_csv": "line_id bigint, file_name string, line_text string",
 }
 
+# The code lists that share the table structure_codes.
+STRUCTURE_CODE_LISTS = ["architecturalstyle", "buildingclass", "story", "typeconstruction"]
+
 # The tables whose producers write NaN for a missing number.
 _NAN_MEANS_MISSING = {"restaurant_tips", "flowers"}
 

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from segmentry.operators.aggregates import aggregate, pooled_mean, squares_between
@@ -18,7 +19,7 @@ SCHEMA = """
     squares double, low double, high double
 """
 
-# A copy may arrive at any time, so every id is remembered. RocksDB keeps them off the heap.
+# A copy may arrive at any time, so no transaction is forgotten. RocksDB keeps them off the heap.
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,13 +52,12 @@ def track_monthly_errors(
         per_parcel = _moments(batch, ["parcelid", "month_start"])
         table.merge(batch_no, _pool(per_parcel.join(counties, "parcelid")), _pool)
 
-    first_deliveries = as_transactions(feed).dropDuplicates(["transaction_id"])
-    errors = first_deliveries.selectExpr(
-        "parcelid", "trunc(tdate, 'month') AS month_start", "logerror"
+    errors = as_transactions(feed).selectExpr(
+        "transaction_id", "parcelid", "trunc(tdate, 'month') AS month_start", "logerror"
     )
+    writer = _first_deliveries(errors).writeStream.outputMode("update").foreachBatch(update)
     with _default_settings(feed.sparkSession, STATE_STORE_SETTINGS):
-        writer = errors.writeStream.foreachBatch(update).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{table.path}/progress")
+        return writer.trigger(**trigger).start(checkpointLocation=f"{table.path}/progress")
 
 
 def monthly_error_report(table: MergedTable) -> DataFrame:
@@ -73,6 +73,17 @@ def monthly_error_report(table: MergedTable) -> DataFrame:
     )
 
 
+def _first_deliveries(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once, in the batch that first delivers it.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task, whereas an aggregate merges
+    them beforehand. A row is new if the current batch is both the first and the last to hold it.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return stamped.groupBy(*stream.columns).agg(is_new.alias("_is_new")).where("_is_new")
+
+
 def _moments(transactions: DataFrame, by: Sequence[str]) -> DataFrame:
     measures = [
         "count(*) AS n_transactions",

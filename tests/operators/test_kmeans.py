@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from segmentry.operators import segments
+from segmentry.operators import clusters
 from segmentry.operators.kmeans import kmeans_fit, kmeans_refine
+from segmentry.operators.segments import Segmentation, Segmenter
 from tests import brute_force
 from tests.support import assert_rows, column_of, plan_of
 
@@ -56,7 +57,7 @@ def test_there_are_no_more_centres_than_distinct_points(table):
     )
     model = kmeans_fit(rows, XY, 4)
     assert model.centres.tolist() == [[1, 1], [2, 5]] and model.inertia == 0
-    assert column_of(segments.kmeans_assign(rows, XY, model.centres), "cluster") == [
+    assert column_of(clusters.kmeans_assign(rows, XY, model.centres), "cluster") == [
         0,
         0,
         1,
@@ -69,7 +70,7 @@ def test_there_are_no_more_centres_than_distinct_points(table):
 def test_ties_go_to_the_lowest_centre_and_an_empty_centre_stays(table):
     rows = table("x double", [0, 1, 2])
     assert column_of(
-        segments.kmeans_assign(rows, ["x"], np.array([[2.0], [0.0]])), "cluster"
+        clusters.kmeans_assign(rows, ["x"], np.array([[2.0], [0.0]])), "cluster"
     ) == [1, 0, 0]
     model = kmeans_refine(rows, ["x"], [[0], [2], [99]])
     assert model.centres.tolist() == [[0.5], [2], [99]] and model.sizes.tolist() == [2, 1, 0]
@@ -85,7 +86,7 @@ def test_refining_stops_at_the_iteration_limit(points_table):
 
 
 def test_elbow_from_one_cluster_to_more_than_there_are_points(table):
-    curve = segments.kmeans_elbow(table("x int", [0, 2, 10, 12]), {"line": ["x"]}, range(1, 6))
+    curve = clusters.kmeans_elbow(table("x int", [0, 2, 10, 12]), {"line": ["x"]}, range(1, 6))
     assert_rows(
         curve,
         [("line", k, 4, float(inertia)) for k, inertia in enumerate([104, 4, 2, 0, 0], start=1)],
@@ -94,8 +95,8 @@ def test_elbow_from_one_cluster_to_more_than_there_are_points(table):
 
 def test_the_bend_is_at_the_planted_number_of_clusters(points_table):
     rows = points_table(blobs([(0, 0), (0, 20), (20, 0), (20, 20)], [200] * 4))
-    curve = segments.kmeans_elbow(rows, {"plane": XY}, range(1, 10))
-    assert segments.elbow_bend({row.k: row.inertia for row in curve.collect()}) == 4
+    curve = clusters.kmeans_elbow(rows, {"plane": XY}, range(1, 10))
+    assert clusters.elbow_bend({row.k: row.inertia for row in curve.collect()}) == 4
 
 
 def test_groups_are_clustered_apart(table):
@@ -103,26 +104,26 @@ def test_groups_are_clustered_apart(table):
         "g string, x int",
         [("a", 0), ("a", 2), ("a", 50), ("b", 0), ("b", 2), ("c", None), (None, 1)],
     )
-    labelled = segments.kmeans_by_group(rows, ["x"], 2, "g")
+    labelled = clusters.kmeans_by_group(rows, ["x"], 2, "g")
     assert column_of(labelled, "cluster") == [0, 0, 1, 0, 1, None, None]
     assert column_of(labelled, "sq_distance") == pytest.approx([1, 1, 0, 0, 0, None, None])
 
 
 def test_overlap_between_two_clusterings(points_table):
     rows = points_table([(0.0, 0.0)] * 5 + [(0, 9)] * 2 + [(9, 9)] * 3)
-    compared = segments.compare_clusterings(rows, {"by_x": ["x"], "by_y": ["y"]}, 2, [])
+    compared = clusters.compare_clusterings(rows, {"by_x": ["x"], "by_y": ["y"]}, 2, [])
     expected = [("by_x", 0, 7, 5), ("by_x", 1, 3, 3), ("by_y", 0, 5, 5), ("by_y", 1, 5, 3)]
     assert_rows(compared.drop("inertia"), expected)
 
 
 def test_a_stored_segmentation_labels_held_out_rows_in_the_jvm(spark, points_table, tmp_path):
     planted, file = [(0, 0), (15, 40), (30, 0)], str(tmp_path / "model.json")
-    model = segments.Segmentation.fit(points_table(blobs(planted, [300] * 3)), XY, 3)
+    model = Segmenter(points_table(blobs(planted, [300] * 3)), XY).fit(3)
     with pytest.raises(FileNotFoundError):
-        segments.Segmentation.load(spark, file)
+        Segmentation.load(spark, file)
     model.save(spark, file)
     held_out = points_table(blobs(planted, [50] * 3, seed=1)).repartition(2)
-    labelled = segments.Segmentation.load(spark, file).transform(held_out)
+    labelled = Segmentation.load(spark, file).transform(held_out)
     assert column_of(labelled, "cluster") == [0] * 50 + [1] * 50 + [2] * 50
     assert_rows(labelled, model.transform(held_out).collect(), tolerance=0)
     assert "Python" not in plan_of(labelled) and "Arrow" not in plan_of(labelled)
