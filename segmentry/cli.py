@@ -26,8 +26,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, function in sorted(all_jobs().items()):
-            print(f"{name:34}{inspect.getdoc(function).splitlines()[0]}")
+        jobs = sorted(all_jobs().items())
+        print("\n".join(f"{name:34}{job.__doc__.splitlines()[0]}" for name, job in jobs))
     elif options.command == "import":
         spark, connection = build_session(), json.loads(options.connection.read_text())
         import_table(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.operators import sketches
 from segmentry.operators.aggregates import count_distinct
+from segmentry.operators.columns import rename_columns
 from segmentry.operators.correlation import corr_matrix
 from segmentry.operators.frequencies import crosstab, top_values, value_counts
 from segmentry.operators.joins import join_lookups
@@ -80,7 +81,7 @@ def distinct_zips_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's exact numbers of zip codes, cities and census blocks, as a sanity check."""
     regions = ["regionidzip", "regionidcity", "censustractandblock"]
     counts = count_distinct(in_counties(load_properties(spark, data_dir)), regions, ["county"])
-    return counts.toDF("county", "n_properties", "n_zips", "n_cities", "n_blocks")
+    return rename_columns(counts, ["county", "n_properties", "n_zips", "n_cities", "n_blocks"])
 
 
 @job

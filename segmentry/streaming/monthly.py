@@ -40,11 +40,13 @@ def track_monthly_errors(
     properties: DataFrame,
     table: MergedTable,
     trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start adding every transaction, once, to the moments of its county and month.
 
     A batch is reduced per parcel and month before it meets the properties, so a much-traded parcel
-    is a few rows in that join.
+    is a few rows in that join. The first start fixes ``state_partitions`` for good, by default to
+    the session's shuffle partitions, so choose it for the size that the feed will reach.
     """
     counties = in_counties(properties).select("parcelid", "county")
 
@@ -56,7 +58,11 @@ def track_monthly_errors(
         "transaction_id", "parcelid", "trunc(tdate, 'month') AS month_start", "logerror"
     )
     writer = _first_deliveries(errors).writeStream.outputMode("update").foreachBatch(update)
-    with _default_settings(feed.sparkSession, STATE_STORE_SETTINGS):
+    spark = feed.sparkSession
+    settings = {name: spark.conf.get(name, value) for name, value in STATE_STORE_SETTINGS.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with _while_starting(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=f"{table.path}/progress")
 
 
@@ -110,13 +116,16 @@ def _pool(moments: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a stream copies them when it starts."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings just long enough for a stream to copy them."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
