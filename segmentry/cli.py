@@ -69,12 +69,9 @@ def _parser() -> argparse.ArgumentParser:
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     function = all_jobs()[options.job]
     offered = {"output_dir": options.output, "refresh": options.refresh}
-    taken = {
-        name: offered[name] for name in inspect.signature(function).parameters if name in offered
-    }
-    write_table(
-        function(spark, options.data, **taken), f"{options.output}/results", options.job
-    ).show()
+    wanted = offered.keys() & inspect.signature(function).parameters
+    result = function(spark, options.data, **{name: offered[name] for name in wanted})
+    write_table(result, f"{options.output}/results", options.job).show()
 
 
 def _start_stream(spark: SparkSession, options: argparse.Namespace) -> StreamingQuery:

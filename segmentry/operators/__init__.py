@@ -5,8 +5,9 @@ Conventions:
 * Null is the only missing value; ``columns.nan_to_null`` converts tables that use NaN.
 * ``by`` names grouping columns. Statistics leave out rows whose group is null.
 * Statistics of many columns come as a long table with one row per ``column_name``.
-* Operators that learn something take ``fit_on``, the rows to learn from, and apply it to all.
+* Operators that learn something do so from the rows ``fit_on``, and apply it to all rows.
 * Operators that need several passes read their input that often. Give them a stored table, or
   use ``scratch.stage`` or ``scratch.checkpoint`` on one that is costly to compute.
-* Column names that start with an underscore are reserved for intermediate results.
+* Column names that start with an underscore are reserved for intermediate results, and a grouping
+  column must not share its name with a result column such as ``n`` or ``value``.
 """

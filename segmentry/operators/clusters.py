@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.scalar import label_codes
 from segmentry.functions.sql_text import as_column, double, quote
-from segmentry.operators.aggregates import aggregate, pooled_mean, sorted_levels, squares_between
+from segmentry.operators.aggregates import aggregate, pooled_mean, squares_between
 from segmentry.operators.duplicates import union_all
 from segmentry.operators.kmeans import Clustering, kmeans_fit_many, point_of
 from segmentry.scratch import local_table
@@ -29,15 +29,12 @@ def kmeans_assign(df: DataFrame, features: Sequence[str], centres: np.ndarray) -
 
 
 def kmeans_by_group(
-    df: DataFrame, features: Sequence[str], k: int, group: str, levels: Sequence | None = None
+    df: DataFrame, features: Sequence[str], k: int, group: str, levels: Sequence
 ) -> DataFrame:
-    """Fit each group's own ``k`` centres, all in the same passes, and label its rows by them.
+    """Fit ``k`` centres for each of a few ``levels`` of a group, and label its rows by them.
 
-    Giving the group's ``levels`` saves the pass that finds them.
+    All levels share the same passes. Rows of any other level get no label.
     """
-    levels = sorted_levels(df, group) if levels is None else levels
-    if not levels:
-        return kmeans_assign(df, features, np.empty(0))
     point = point_of(features)
     fits = kmeans_fit_many(df, {v: F.when(as_column(group) == v, point) for v in levels}, [k])
     distances = {level: _distances(features, fits[level, k].centres) for level in levels}

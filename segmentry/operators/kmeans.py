@@ -15,7 +15,7 @@ Draws come from hashes of the points, so a fit does not depend on partitioning o
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -164,9 +164,8 @@ def _refine(
     for iteration in range(1, max_iterations + 1):
         if not moving:
             break
-        steps = _lloyd_step(
-            blocks, [(key[0], centres) for key, centres in moving.items()], iteration
-        )
+        models = [(set_no, centres) for (set_no, _), centres in moving.items()]
+        steps = _lloyd_step(blocks, models, iteration)
         for key, (measured, moved) in zip(list(moving), steps, strict=True):
             if ((moved.centres - measured.centres) ** 2).sum(axis=1).max() <= settled_moves[key[0]]:
                 results[key] = measured
@@ -195,12 +194,8 @@ def _lloyd_step(
         sizes, costs = total[:, 0].astype(np.int64), total[:, 1]
         means = _means(total[:, 2 : 2 + centres.shape[1]], sizes, centres)
         remaining = np.maximum(costs - sizes * ((means - centres) ** 2).sum(axis=1), 0)
-        steps.append(
-            (
-                Clustering(centres, sizes, costs, iteration),
-                Clustering(means, sizes, remaining, iteration),
-            )
-        )
+        measured = Clustering(centres, sizes, costs, iteration)
+        steps.append((measured, replace(measured, centres=means, inertias=remaining)))
     return steps
 
 
@@ -211,26 +206,33 @@ def _best_start(summary: Clustering, k: int, rng: np.random.Generator) -> np.nda
         return points
     origin = np.average(points, axis=0, weights=weights)
     points = points - origin
-    norms = (points**2).sum(axis=1)
+    runs, costs = _seed_runs(points, weights, k, rng), np.full(RESTARTS, np.inf)
+    improving = np.arange(RESTARTS)
+    while len(improving):
+        distances = _squared_distances(runs[improving], points)
+        shares = (distances.argmin(axis=1, keepdims=True) == np.arange(k)[:, None]) * weights
+        runs[improving] = _means(shares @ points, shares.sum(axis=2), runs[improving])
+        earlier, costs[improving] = costs[improving], distances.min(axis=1) @ weights
+        improving = improving[costs[improving] < earlier * (1 - TOLERANCE)]
+    return np.array(sorted((runs[costs.argmin()] + origin).tolist()))
 
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return norms + (centres**2).sum(axis=-1, keepdims=True) - 2 * centres @ points.T
 
+def _seed_runs(
+    points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> np.ndarray:
+    """K-means++ seeds (Arthur and Vassilvitskii, 2007), indexed by run, centre and axis."""
     seeds, gaps = [], np.ones((RESTARTS, len(points)))
     while len(seeds) < k:
         picked = points[np.argmax(weights * gaps / rng.exponential(size=gaps.shape), axis=1)]
-        gaps = np.minimum(gaps, squared_distances(picked)) if seeds else squared_distances(picked)
+        distances = _squared_distances(picked, points)
+        gaps = np.minimum(gaps, distances) if seeds else distances
         seeds.append(picked)
+    return np.stack(seeds, axis=1)
 
-    runs, costs = np.stack(seeds, axis=1), np.full(RESTARTS, np.inf)
-    improving = np.arange(RESTARTS)
-    while len(improving):
-        distances = squared_distances(runs[improving])
-        shares = (distances.argmin(axis=1, keepdims=True) == np.arange(k)[:, None]) * weights
-        runs[improving] = _means(shares @ points, shares.sum(axis=2), runs[improving])
-        earlier, costs[improving] = costs[improving], np.maximum(distances.min(axis=1), 0) @ weights
-        improving = improving[costs[improving] < earlier * (1 - TOLERANCE)]
-    return np.array(sorted((runs[costs.argmin()] + origin).tolist()))
+
+def _squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    norms = (centres**2).sum(axis=-1, keepdims=True) + (points**2).sum(axis=1)
+    return np.maximum(norms - 2 * centres @ points.T, 0)
 
 
 def _means(sums: np.ndarray, sizes: np.ndarray, if_empty: np.ndarray) -> np.ndarray:

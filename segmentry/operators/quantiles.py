@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.sql_text import double, quote
+from segmentry.operators.columns import select_columns
 from segmentry.operators.joins import join_inner
 from segmentry.operators.reshape import name_columns, stack_numbers, with_all_columns
 from segmentry.scratch import hold
@@ -88,7 +89,7 @@ def runs_at_ranks(values: DataFrame, keys: Sequence[str], ranks: Sequence[str])
         if mixed.isEmpty():
             break
         inside = join_inner(values, mixed, keys).where("value BETWEEN _low AND _high")
-        cells = cells.where("_low = _high").union(_finer_cells(inside, group).where(is_wanted))
+        cells = _finer_cells(inside, cells.where("_low = _high"), group).where(is_wanted)
         if mixed.where(f"_size > {MAX_SORTED_ROWS}").isEmpty():
             break
     return cells.selectExpr(*group, "n", "_low AS value", "_size", "_before")
@@ -108,11 +109,14 @@ def _first_cells(values: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _finer_cells(inside: DataFrame, group: Sequence[str]) -> DataFrame:
+def _finer_cells(inside: DataFrame, settled: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Divide the cells whose values are ``inside``, and pass on those that hold just one value."""
     even_part = f"floor(try_divide(value - _low, _high - _low) * {PARTS_PER_CELL})"
     part = f"IF(_size > {MAX_SORTED_ROWS}, double({even_part}), value)"
+    parts = select_columns(_count_cells(inside, [*group, "n", "_before", part]), settled.columns)
     window = f"PARTITION BY {', '.join(group)}, _before ORDER BY _low"
-    return _count_cells(inside, [*group, "n", "_before", part]).selectExpr(
+    by_group = parts.union(settled).repartition(*group)
+    return by_group.selectExpr(
         *group,
         "n",
         f"_before + sum(_size) OVER ({window}) - _size AS _before",

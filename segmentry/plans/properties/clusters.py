@@ -39,9 +39,8 @@ def county_property_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows = iqr_filter(rows, features, k=6, by=["county"], tolerance=0)
     rows = minmax_scale_by_group(rows, features, ["county"])
-    return kmeans_by_group(
-        rows, features, CLUSTERS, "county", list(COUNTIES.values())
-    ).drop(*features)
+    labelled = kmeans_by_group(rows, features, CLUSTERS, "county", list(COUNTIES.values()))
+    return labelled.drop(*features)
 
 
 @job

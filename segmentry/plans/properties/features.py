@@ -126,9 +126,8 @@ def minmax_scale_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     measures = in_counties(load_properties(spark, data_dir)).select("id", "county", *columns)
     rows = assign_split(measures, "id", seed=13)
-    return minmax_scale_by_group(
-        rows, columns, ["county"], IS_TRAIN, suffix="_scaled"
-    ).drop(*columns)
+    scaled = minmax_scale_by_group(rows, columns, ["county"], IS_TRAIN, suffix="_scaled")
+    return scaled.drop(*columns)
 
 
 @job

@@ -136,11 +136,8 @@ def explore_error_questions(spark: SparkSession, data_dir: str) -> DataFrame:
         "*", "IF(f_statistic IS NULL, NULL, 'anova') AS test_name", "f_statistic AS statistic"
     )
     sided = stack_labels(train, two_sides, "question", "side")
-    t_tests = compare_means(
-        sided, "logerror", "side", [("a", "b")], ["question"], ALPHA
-    ).selectExpr(
-        "*", "n_a + n_b AS n", "t_statistic AS statistic"
-    )
+    t_tests = compare_means(sided, "logerror", "side", [("a", "b")], ["question"], ALPHA)
+    t_tests = t_tests.selectExpr("*", "n_a + n_b AS n", "t_statistic AS statistic")
     answers = union_all([anovas, t_tests]).select(
         "question", "test_name", "n", "levene_p", "statistic", "p_value", "reject"
     )

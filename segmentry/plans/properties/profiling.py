@@ -87,12 +87,11 @@ def distinct_zips_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles of the pricing error and of property columns with few repeated values."""
-    transactions = load_table(spark, data_dir, "predictions_2017").select(
-        "id", "logerror"
-    ).distinct()
+    feed = load_table(spark, data_dir, "predictions_2017")
+    errors = feed.select("id", "logerror").distinct().drop("id")
     of_errors, of_properties = concurrently(
         spark,
-        lambda: quantiles(checkpoint(transactions.drop("id")), ["logerror"], _QUARTILES),
+        lambda: quantiles(checkpoint(errors), ["logerror"], _QUARTILES),
         lambda: quantiles(load_properties(spark, data_dir), CONTINUOUS, _QUARTILES),
     )
     return of_errors.union(of_properties).selectExpr("column_name", _PERCENT, "n", "quantile_value")

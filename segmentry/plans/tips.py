@@ -82,9 +82,8 @@ def tips_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def tips_joint_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint distribution of bill and tip; in the rows of a margin the other bin is -1."""
-    return joint_histogram(
-        _load(spark, data_dir), "total_bill", "tip", bins=20, margins=True
-    ).selectExpr(
+    cells = joint_histogram(_load(spark, data_dir), "total_bill", "tip", bins=20, margins=True)
+    return cells.selectExpr(
         "CASE WHEN y_bin IS NULL THEN 'bill' WHEN x_bin IS NULL THEN 'tip' ELSE 'cell' END AS kind",
         "coalesce(x_bin, -1) AS bill_bin",
         "coalesce(y_bin, -1) AS tip_bin",

@@ -16,6 +16,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.artifact.isolation.enabled": "false",
+        # Any join that degenerates into a Cartesian product fails its test.
+        "spark.sql.crossJoin.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

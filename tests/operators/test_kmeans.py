@@ -104,7 +104,7 @@ def test_groups_are_clustered_apart(table):
         "g string, x int",
         [("a", 0), ("a", 2), ("a", 50), ("b", 0), ("b", 2), ("c", None), (None, 1)],
     )
-    labelled = clusters.kmeans_by_group(rows, ["x"], 2, "g")
+    labelled = clusters.kmeans_by_group(rows, ["x"], 2, "g", ["a", "b", "c"])
     assert column_of(labelled, "cluster") == [0, 0, 1, 0, 1, None, None]
     assert column_of(labelled, "sq_distance") == pytest.approx([1, 1, 0, 0, 0, None, None])
 
