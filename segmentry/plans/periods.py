@@ -14,6 +14,7 @@ from segmentry.operators.profile import describe
 from segmentry.operators.reshape import stack_segments, with_all_levels
 from segmentry.plans import job
 from segmentry.scratch import checkpoint
+from segmentry.session import concurrently
 from segmentry.sources.parquet import output_folder, write_table
 from segmentry.sources.tables import load_table
 
@@ -66,8 +67,11 @@ def read_period_files(
     origin = ["line_id", "file_name", "status"]
     good = lines.where("status = 'ok'").select(*origin, "x", "period_label", "group_name")
     bad = lines.where("status != 'ok'").select(*origin, "line_text")
-    readings = write_table(good, folder, "period_readings")
-    quarantined = write_table(bad, folder, "period_quarantine")
+    readings, quarantined = concurrently(
+        spark,
+        lambda: write_table(good, folder, "period_readings"),
+        lambda: write_table(bad, folder, "period_quarantine"),
+    )
     return readings.unionByName(quarantined.select(origin), allowMissingColumns=True)
 
 

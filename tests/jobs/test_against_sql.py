@@ -6,6 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from segmentry.plans import all_jobs
+from segmentry.session import concurrently
 from tests.support import assert_matches_sql
 
 JOBS = all_jobs()
@@ -16,11 +17,12 @@ def statement_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_of(name))
+def test_job_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
+    def check(data_dir):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_of(name))
+
+    concurrently(spark, lambda: check(sample_dir), lambda: check(odd_dir), lambda: check(empty_dir))
 
 
 @pytest.mark.usefixtures("as_if_huge")
