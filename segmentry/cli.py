@@ -15,7 +15,7 @@ from segmentry.plans.properties.domain import load_properties
 from segmentry.session import build_session
 from segmentry.sources.database import import_table
 from segmentry.sources.parquet import write_table
-from segmentry.sources.tables import SCHEMAS
+from segmentry.sources.tables import SCHEMAS, check_table, stored_tables
 from segmentry.streaming import latest, monthly, segments, snapshot
 from segmentry.streaming.feeds import UNTIL_CAUGHT_UP, read_feed
 
@@ -29,10 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         jobs = sorted(all_jobs().items())
         print("\n".join(f"{name:34}{job.__doc__.splitlines()[0]}" for name, job in jobs))
     elif options.command == "import":
-        spark, connection = build_session(), json.loads(options.connection.read_text())
-        import_table(
-            spark, connection, options.data, options.table, options.remote, options.readers
-        )
+        _import_table(build_session(), options)
     elif options.command == "run":
         _run_job(build_session(), options)
     else:
@@ -66,7 +63,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _import_table(spark: SparkSession, options: argparse.Namespace) -> None:
+    connection = json.loads(options.connection.read_text())
+    import_table(spark, connection, options.data, options.table, options.remote, options.readers)
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    for name in stored_tables(spark, options.data):
+        check_table(spark, options.data, name)
     function = all_jobs()[options.job]
     offered = {"output_dir": options.output, "refresh": options.refresh}
     wanted = offered.keys() & inspect.signature(function).parameters

@@ -38,15 +38,9 @@ def corr_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
         .selectExpr("row", f"explode(array({', '.join(map(str, pairs))})) AS pair")
         .selectExpr("pair", f"row[int(pair div {width})] AS x", f"row[pair % {width}] AS y")
     )
-    cells = local_table(
-        df.sparkSession,
-        [
-            (pair, columns[a], columns[b])
-            for pair, (i, j) in pairs.items()
-            for a, b in {(i, j), (j, i)}
-        ],
-        "pair int, column_a string, column_b string",
-    )
+    mirrored = {(pair, a, b) for pair, (i, j) in pairs.items() for a, b in [(i, j), (j, i)]}
+    named = [(pair, columns[a], columns[b]) for pair, a, b in sorted(mirrored)]
+    cells = local_table(df.sparkSession, named, "pair int, column_a string, column_b string")
     return cells.join(correlate(paired, "x", "y", ["pair"]), "pair", "left").selectExpr(
         "column_a",
         "column_b",

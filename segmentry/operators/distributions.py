@@ -34,9 +34,8 @@ def histogram(
     values = stack_numbers(df, columns, by)
     ranges = hold(aggregate(values, keys, _range_measures("value", "")))
     bin_no = equal_width_bin("value", "_low", "_high", bins)
-    counts = group_size(
-        join_inner(values, ranges, keys).withColumn("bin_no", bin_no), [*keys, "bin_no"]
-    )
+    binned = join_inner(values, ranges, keys).withColumn("bin_no", bin_no)
+    counts = group_size(binned, [*keys, "bin_no"])
     all_bins = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
     return name_columns(all_bins.join(counts, [*keys, "bin_no"], "left"), columns).selectExpr(
         *map(quote, by),

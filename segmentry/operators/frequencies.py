@@ -19,7 +19,7 @@ from segmentry.scratch import hold
 def value_counts(
     df: DataFrame, column: str, by: Sequence[str] = (), keep_null: bool = False
 ) -> DataFrame:
-    """The count ``n`` of every value, and its ``place`` in the group: most frequent, then least."""
+    """The count ``n`` of every value, and its ``place`` by falling count and then rising value."""
     counted = filter_not_null(df, by if keep_null else [*by, column])
     counts = counted.groupBy(*map(quote, [*by, column])).agg(F.expr("count(*) AS n"))
     return number_rows(counts, [F.desc("n"), as_column(column).asc_nulls_last()], "place", by)

@@ -160,7 +160,9 @@ def corr_test(
     complete = filter_not_null(select_columns(df, [*by, x, y]), [*by, x, y])
     if method == "spearman":
         complete = average_ranks(complete, [x, y], by)
-    tests = with_formulas(correlate(complete, x, y, by), {"r": "IF(n >= 3, r, NULL)"})
+    tests = correlate(complete, x, y, by).selectExpr(
+        *map(quote, by), f"'{method}' AS method", "n", "IF(n >= 3, r, NULL) AS r"
+    )
     t_squared = F.expr("IF(abs(r) = 1, double('inf'), try_divide(r * r * (n - 2), 1 - r * r))")
     return _decide(tests, f_p_value(t_squared, F.lit(1), tests.n - 2), alpha)
 

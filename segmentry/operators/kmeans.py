@@ -117,7 +117,9 @@ def _blocks(
     df: DataFrame, point_sets: Sequence[Column], weight: str, seed: int
 ) -> Iterator[DataFrame]:
     """The distinct points of each set with their weights, cached on top of a checkpoint."""
-    uniform = f"(shiftrightunsigned(xxhash64({seed}, point), 12) + 0.5D) / {2**52}"
+    # Hashing in single precision keeps the draws the same when scaling differs in its last bits.
+    hashed = f"xxhash64({seed}, CAST(point AS array<float>))"
+    uniform = f"(shiftrightunsigned({hashed}, 12) + 0.5D) / {2**52}"
     members = F.posexplode(F.array(*point_sets)).alias("set_no", "point")
     points = (
         df.select(members, F.expr(f"double({weight}) AS weight"))

@@ -56,9 +56,8 @@ def average_ranks(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     counts = stack_numbers(df, columns, by).groupBy(*map(quote, keys), "value").count()
     piece = f"PARTITION BY _range, {', '.join(map(quote, keys))} ORDER BY _serial"
     rank = f"_earlier + sum(count) OVER ({piece}) - (count - 1) / 2 AS _rank"
-    ranks = _sorted_ranges(counts, ["value"], keys, "count").selectExpr(
-        *map(quote, keys), "value", rank
-    )
+    ranged = _sorted_ranges(counts, ["value"], keys, weight="count")
+    ranks = ranged.selectExpr(*map(quote, keys), "value", rank)
     parts = zip(columns, stage_parts(ranks, "column_no", len(columns)), strict=True)
     lookups = [(part.toDF(*by, c, f"_rank{i}"), [*by, c]) for i, (c, part) in enumerate(parts)]
     doubles = df.withColumns({c: as_column(c).cast("double") for c in columns})

@@ -3,7 +3,7 @@
 Spark's ``percentile`` keeps all distinct values of a group in one buffer. Here the values are
 instead counted into ordered cells, which tasks add up before the shuffle. The running count shows
 which cells hold the wanted ranks, and only those are divided further in the next pass. Two passes
-settle tens of millions of rows per group, and each further pass allows about 65,000 times more.
+usually settle millions of rows per group and three passes trillions; no input needs more than five.
 """
 
 from collections.abc import Mapping, Sequence

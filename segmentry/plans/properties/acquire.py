@@ -10,7 +10,7 @@ from segmentry.operators.duplicates import duplicate_rows
 from segmentry.operators.filters import filter_date_range, filter_not_null, rows_by_key
 from segmentry.operators.joins import join_latest, join_lookups
 from segmentry.plans import job
-from segmentry.plans.properties.domain import STUDY_YEAR, in_counties, load_properties
+from segmentry.plans.properties.domain import STUDY_YEAR, in_counties, load_feed, load_properties
 from segmentry.sources.csv import write_csv
 from segmentry.sources.parquet import output_folder, write_table
 from segmentry.sources.snapshots import cached_source, snapshot_name
@@ -44,16 +44,13 @@ def sold_properties(feed: DataFrame, properties: DataFrame, since: date | None =
     if since:
         transactions = transactions.where(transactions.tdate >= since)
     located = filter_not_null(properties, ["latitude", "longitude"])
-    return join_latest(
-        transactions, located.withColumnRenamed("id", "property_id"), "parcelid", "tdate"
-    )
+    located = located.withColumnRenamed("id", "property_id")
+    return join_latest(transactions, located, "parcelid", "tdate")
 
 
 def latest_sales(spark: SparkSession, data_dir: str, year: int | None = STUDY_YEAR) -> DataFrame:
     """The ``sold_properties`` whose latest date is in ``year``, or in any year for None."""
-    feed, properties = load_table(spark, data_dir, "predictions_2017"), load_properties(
-        spark, data_dir
-    )
+    feed, properties = load_feed(spark, data_dir), load_properties(spark, data_dir)
     if year is None:
         return sold_properties(feed, properties)
     first, last = date(year, 1, 1), date(year, 12, 31)
@@ -120,7 +117,8 @@ def export_by_county(
 ) -> DataFrame:
     """Store each county's properties in a folder of its own, and list what was stored."""
     properties = in_counties(load_properties(spark, data_dir))
-    stored = write_table(properties, output_folder(spark, output_dir), "properties", ["county"])
+    folder = output_folder(spark, output_dir)
+    stored = write_table(properties, folder, "county_properties", ["county"])
     return stored.select(
         "county", "id", "parcelid", "fips", "regionidzip", "propertycountylandusecode"
     )
@@ -129,7 +127,7 @@ def export_by_county(
 @job
 def latest_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each parcel was last sold."""
-    transactions = as_transactions(load_table(spark, data_dir, "predictions_2017"))
+    transactions = as_transactions(load_feed(spark, data_dir))
     return group_max(transactions, ["parcelid"], ["tdate"]).withColumnRenamed("max_tdate", "tdate")
 
 
@@ -140,7 +138,7 @@ def latest_transaction_per_parcel(spark: SparkSession, data_dir: str) -> DataFra
     ``n_on_latest_date`` above 1 shows where a tie had to be broken. Copies, days and parcels are
     each reduced before their shuffle, so a much-traded parcel burdens no task.
     """
-    transactions = as_transactions(load_table(spark, data_dir, "predictions_2017")).distinct()
+    transactions = as_transactions(load_feed(spark, data_dir)).distinct()
     per_day = [
         "max(transaction_id) AS transaction_id",
         "max_by(logerror, transaction_id) AS logerror",
@@ -153,15 +151,14 @@ def latest_transaction_per_parcel(spark: SparkSession, data_dir: str) -> DataFra
         "sum(n) AS n_transactions",
         "max_by(n, tdate) AS n_on_latest_date",
     ]
-    return aggregate(
-        aggregate(transactions, ["parcelid", "tdate"], per_day), ["parcelid"], per_parcel
-    )
+    days = aggregate(transactions, ["parcelid", "tdate"], per_day)
+    return aggregate(days, ["parcelid"], per_parcel)
 
 
 @job
 def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surplus copies of fully equal rows in the feed."""
-    return duplicate_rows(load_table(spark, data_dir, "predictions_2017"))
+    return duplicate_rows(load_feed(spark, data_dir))
 
 
 @job
@@ -169,9 +166,7 @@ def listed_unsold_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties that are on the parcel list and in no transaction."""
     properties = load_properties(spark, data_dir)
     listed = rows_by_key(properties, "parcelid", load_table(spark, data_dir, "unique_properties"))
-    unsold = rows_by_key(
-        listed, "parcelid", load_table(spark, data_dir, "predictions_2017"), exclude=True
-    )
+    unsold = rows_by_key(listed, "parcelid", load_feed(spark, data_dir), exclude=True)
     return unsold.select("id", "parcelid", "fips", "regionidzip", "taxvaluedollarcnt")
 
 

@@ -56,6 +56,11 @@ def load_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "properties_2017")
 
 
+def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction feed: one row per delivery of a sale, copies included."""
+    return load_table(spark, data_dir, "predictions_2017")
+
+
 def measure_columns(properties: DataFrame) -> list[str]:
     """The numeric columns of the tax roll other than its keys."""
     return numeric_columns(properties, exclude=["id", "parcelid"])

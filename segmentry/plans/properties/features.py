@@ -57,18 +57,15 @@ def exact_size_split(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def impute_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps by a constant or by the train mean, median or mode, counting the filled cells."""
-    by_median, by_mode = ["lotsizesquarefeet", "yearbuilt"], [
-        "regionidzip",
-        "propertycountylandusecode",
-    ]
+    by_median = ["lotsizesquarefeet", "yearbuilt"]
+    by_mode = ["regionidzip", "propertycountylandusecode"]
     columns = ["poolcnt", "taxamount", *by_median, *by_mode]
     rows = assign_split(load_properties(spark, data_dir).select("id", *columns), "id", seed=123)
     rows = fill_constant(rows.withColumn("n_gaps", row_null_count(columns)), {"poolcnt": 0})
     train = checkpoint(rows.where(IS_TRAIN).select("taxamount", *by_median, *by_mode))
     rows = impute(rows, mean=["taxamount"], median=by_median, mode=by_mode, fit_on=train)
-    return rows.select(
-        "id", "split", *columns, (rows.n_gaps - row_null_count(columns)).alias("n_filled")
-    )
+    n_filled = rows.n_gaps - row_null_count(columns)
+    return rows.select("id", "split", *columns, n_filled.alias("n_filled"))
 
 
 @job
@@ -148,8 +145,7 @@ def prepare_tax_value_matrix(
     rows = rank_encode(rows, list(CATEGORY_CODE_NAMES), suffix="_cc")
     rows = rename_columns(rows, {f"{c}_cc": name for c, name in CATEGORY_CODE_NAMES.items()})
     rows = assign_split(filter_not_null(rows, required), "id", seed=123)
-    matrix = minmax_scale(
-        checkpoint(rows.select("id", "split", target, *features)), features, IS_TRAIN
-    )
+    rows = checkpoint(rows.select("id", "split", target, *features))
+    matrix = minmax_scale(rows, features, IS_TRAIN)
     write_features_and_target(matrix, target, "id", output_folder(spark, output_dir), "tax_value")
     return matrix

@@ -33,10 +33,8 @@ FILLED_BY_MODE = """coalesce({c}, (
     SELECT {c} FROM train WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1
 )) AS {c}"""
 
-_BY_MEDIAN, _BY_MODE = ["lotsizesquarefeet", "yearbuilt"], [
-    "regionidzip",
-    "propertycountylandusecode",
-]
+_BY_MEDIAN = ["lotsizesquarefeet", "yearbuilt"]
+_BY_MODE = ["regionidzip", "propertycountylandusecode"]
 _WAS_FILLED = "(t.{c} IS NULL AND filled.{c} IS NOT NULL)::int"
 
 IMPUTE_FROM_TRAIN = f"""{_WITH_SPLIT}, filled AS (

@@ -81,9 +81,8 @@ def zip_error_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def year_built_error_anova_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, in each zip code, the pricing error differs between building periods."""
-    sales = latest_sales(spark, data_dir).withColumn(
-        "period", cut("yearbuilt", BUILDING_PERIOD_EDGES)
-    )
+    period = cut("yearbuilt", BUILDING_PERIOD_EDGES)
+    sales = latest_sales(spark, data_dir).withColumn("period", period)
     return anova_oneway(sales, "logerror", "period", ["regionidzip"], ALPHA).selectExpr(
         "regionidzip", "n", "n_groups AS n_bins", "f_statistic", "p_value", "reject"
     )
@@ -94,20 +93,17 @@ def area_error_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, in each county, floor area and pricing error are related, linearly and by rank."""
     errors = checkpoint(county_errors(spark, data_dir, FLOOR_AREA))
     tests = [
-        corr_test(errors, FLOOR_AREA, "logerror", method, ["county"], ALPHA).withColumn(
-            "method", F.lit(method)
-        )
+        corr_test(errors, FLOOR_AREA, "logerror", method, ["county"], ALPHA)
         for method in ("pearson", "spearman")
     ]
-    return union_all(tests).select("county", "method", "n", "r", "p_value", "reject")
+    return union_all(tests)
 
 
 @job
 def zip_land_use_chi2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether land use is independent of zip code, over the whole tax roll."""
-    test = chi2_independence(
-        load_properties(spark, data_dir), "regionidzip", "propertylandusetypeid"
-    )
+    properties = load_properties(spark, data_dir)
+    test = chi2_independence(properties, "regionidzip", "propertylandusetypeid")
     return test.withColumnsRenamed({"levels_a": "n_zips", "levels_b": "n_land_uses"})
 
 

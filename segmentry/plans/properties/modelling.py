@@ -46,9 +46,8 @@ def feature_table(snapshot: DataFrame, plausible_only: bool = False) -> DataFram
     """
     rows = with_features(with_county(snapshot))
     rows = only_plausible(rows) if plausible_only else rows
-    rows = add_indicators(
-        fill_constant(rows, {"heatingorsystemdesc": "None"}), "county", COUNTY_INDICATORS
-    )
+    rows = fill_constant(rows, {"heatingorsystemdesc": "None"})
+    rows = add_indicators(rows, "county", COUNTY_INDICATORS)
     rows = assign_split(rows, "transaction_id", seed=13)
     rows = stage(rows.select("transaction_id", "split", *FEATURES, TARGET))
     filled = impute_median(rows, FILLED_BY_MEDIAN, IS_TRAIN)

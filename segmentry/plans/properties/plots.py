@@ -55,9 +55,8 @@ def error_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_error_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density of floor area against pricing error, per county and bedroom group."""
     errors = county_errors(spark, data_dir, FLOOR_AREA, "bedroomcnt")
-    errors = checkpoint(
-        errors.withColumn("bedroom_bin", cut("bedroomcnt", BIN_EDGES["bedroomcnt"]))
-    )
+    bedroom_bin = cut("bedroomcnt", BIN_EDGES["bedroomcnt"])
+    errors = checkpoint(errors.withColumn("bedroom_bin", bedroom_bin))
     grid = joint_histogram(
         errors, FLOOR_AREA, "logerror", bins=20, by=["county"], hue=["bedroom_bin"]
     )

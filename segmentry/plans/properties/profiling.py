@@ -22,6 +22,7 @@ from segmentry.plans.properties.acquire import acquire_property_snapshot, latest
 from segmentry.plans.properties.domain import (
     FLOOR_AREA,
     in_counties,
+    load_feed,
     load_properties,
     measure_columns,
 )
@@ -87,7 +88,7 @@ def distinct_zips_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles of the pricing error and of property columns with few repeated values."""
-    feed = load_table(spark, data_dir, "predictions_2017")
+    feed = load_feed(spark, data_dir)
     errors = feed.select("id", "logerror").distinct().drop("id")
     of_errors, of_properties = concurrently(
         spark,
@@ -161,9 +162,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels, zip codes, use codes and zonings that hold about 1% of their column or more."""
     codes = ["regionidzip", "propertycountylandusecode", "propertyzoningdesc"]
-    parcels = sketches.approx_frequent(
-        load_table(spark, data_dir, "predictions_2017"), ["parcelid"]
-    )
+    parcels = sketches.approx_frequent(load_feed(spark, data_dir), ["parcelid"])
     return parcels.union(sketches.approx_frequent(load_properties(spark, data_dir), codes))
 
 

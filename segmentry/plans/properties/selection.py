@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.functions.predicates import any_of, compare, first_match
+from segmentry.functions.predicates import compare
+from segmentry.operators.aggregates import aggregate
 from segmentry.operators.columns import (
     drop_by_suffix,
     drop_columns,
@@ -20,6 +21,7 @@ from segmentry.operators.missing import drop_sparse_rows, prune_missing, sparse_
 from segmentry.operators.ordering import head, sort_values
 from segmentry.operators.outliers import iqr_filter, iqr_losses, outlier_columns
 from segmentry.operators.profile import column_completeness, table_info
+from segmentry.operators.reshape import stack_segments, with_all_levels
 from segmentry.plans import job
 from segmentry.plans.properties.acquire import acquire_property_snapshot, latest_sales
 from segmentry.plans.properties.domain import (
@@ -65,9 +67,8 @@ def single_unit_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def single_unit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each snapshot column is among the single homes, to choose what to prune."""
-    return column_completeness(
-        single_homes(acquire_property_snapshot(spark, data_dir)).drop("first_rule")
-    )
+    cohort = single_homes(acquire_property_snapshot(spark, data_dir))
+    return column_completeness(cohort.drop("first_rule"))
 
 
 @job
@@ -97,22 +98,13 @@ def cohort_rule_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     properties = load_properties(spark, data_dir)
     rules = single_home_rules(properties)
     patterns = properties.groupBy(*[rule.alias(name) for name, rule in rules.items()]).count()
-    alone = f"{' + '.join(f'int({name})' for name in rules)} = 1"
-    tallies = [
-        f"""struct(
-            '{name}' AS rule_name,
-            sum(count) FILTER (WHERE `{name}`) AS n_matched,
-            sum(count) FILTER (WHERE `{name}` AND NOT land_use) AS n_gained,
-            sum(count) FILTER (WHERE `{name}` AND {alone}) AS n_only
-        )"""
-        for name in [*rules, "any"]
-    ]
-    return (
-        patterns.withColumn("any", any_of(map(F.col, rules)))
-        .selectExpr(f"array({', '.join(tallies)}) AS tallies")
-        .selectExpr("inline(tallies)")
-        .fillna(0)
-    )
+    patterns = patterns.withColumn("n_rules", sum(F.col(name).cast("int") for name in rules))
+    conditions = {name: name for name in rules} | {"any": "n_rules > 0"}
+    tallies = {"n_matched": "true", "n_gained": "NOT land_use", "n_only": "n_rules = 1"}
+    measures = [f"sum(count) FILTER (WHERE {rows}) AS {name}" for name, rows in tallies.items()]
+    counts = aggregate(stack_segments(patterns, conditions), ["segment"], measures)
+    counts = with_all_levels(counts, "segment", conditions, zero=list(tallies))
+    return counts.withColumnRenamed("segment", "rule_name")
 
 
 @job
@@ -166,9 +158,8 @@ def preview_count_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The room and amenity counts of the first five properties."""
     counts = select_by_suffix(select_numeric(load_properties(spark, data_dir)), "cnt", also=["id"])
     wanted = drop_columns(drop_by_suffix(counts, "dollarcnt"), ["fullbathcnt"])
-    return head(
-        rename_columns(wanted, {"fireplacecnt": "fireplace", "garagecarcnt": "garage"}), "id"
-    )
+    renamed = rename_columns(wanted, {"fireplacecnt": "fireplace", "garagecarcnt": "garage"})
+    return head(renamed, "id")
 
 
 @job
@@ -186,31 +177,23 @@ def prune_sparse_properties(
     wanted = drop_columns(properties, remove)
     before = hold(table_info(properties))
     pruned = drop_sparse_rows(wanted.drop(*sparse_columns(before, 0.5)), 0.75)
-    after = hold(
-        table_info(write_table(pruned, output_folder(spark, output_dir), "pruned_properties"))
-    )
+    stored = write_table(pruned, output_folder(spark, output_dir), "pruned_properties")
+    after = hold(table_info(stored))
 
     name = F.col("column_name")
-    fates = {
-        "removed": name.isin(*remove),
-        "kept": name.isin(pruned.columns),
-        "sparse": F.lit(True),
-    }
-    report = before.select(
-        name, first_match(fates).alias("status"), F.expr("n_present AS n_present_before")
-    )
-    report = report.join(
-        after.selectExpr("column_name", "n_present AS n_present_after"), "column_name", "left"
-    )
-    return with_summary(report, after.selectExpr("n_rows AS n_rows_after"))
+    status = F.when(name.isin(*remove), "removed").when(name.isin(pruned.columns), "kept")
+    fates = before.withColumn("status", status.otherwise("sparse"))
+    fates = fates.selectExpr("column_name", "status", "n_present AS n_present_before")
+    remaining = after.selectExpr("column_name", "n_present AS n_present_after")
+    report = fates.join(remaining, "column_name", "left")
+    return with_summary(report, after.selectExpr("max(n_rows) AS n_rows_after"))
 
 
 @job
 def iqr_filter_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties with no measure over six interquartile ranges beyond its quartiles."""
-    measures = load_properties(spark, data_dir).select(
-        "id", "fips", "regionidzip", *OUTLIER_MEASURES
-    )
+    properties = load_properties(spark, data_dir)
+    measures = properties.select("id", "fips", "regionidzip", *OUTLIER_MEASURES)
     return iqr_filter(measures, OUTLIER_MEASURES, k=6)
 
 

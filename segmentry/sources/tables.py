@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from segmentry.operators.columns import nan_to_null
+from segmentry.sources.files import list_names
 
 SCHEMAS = {
     "properties_2017": """
@@ -60,6 +61,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def stored_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of the source tables that a folder holds."""
+    entries = list_names(spark, data_dir)
+    return [name for name in SCHEMAS if f"{name}.parquet" in entries]
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table with its declared schema, and with null as its only missing value."""
     path = table_path(data_dir, name)

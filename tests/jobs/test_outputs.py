@@ -54,9 +54,9 @@ def files_of(table):
 def test_each_county_gets_a_folder_that_a_second_run_replaces(run, stored, tmp_path):
     first, second = run(acquire.export_by_county), run(acquire.export_by_county)
     assert sorted(first.id) == sorted(second.id) and subfolders(
-        tmp_path / "properties"
+        tmp_path / "county_properties"
     ) == COUNTY_FOLDERS
-    orange = stored("properties/county=Orange")
+    orange = stored("county_properties/county=Orange")
     assert set(orange.fips) == {6059} and orange.shape == ((first.county == "Orange").sum(), 59)
 
 
@@ -89,9 +89,8 @@ def test_pruned_tables_hold_exactly_what_is_reported(spark, odd_dir, run, stored
     assert stored(
         "pruned_properties"
     ).count().to_dict() == report.n_present_after.dropna().to_dict()
-    cases, complete = run(selection.single_unit_complete_cases), stored(
-        "single_unit_complete_cases"
-    )
+    cases = run(selection.single_unit_complete_cases)
+    complete = stored("single_unit_complete_cases")
     assert complete.shape == complete.dropna().shape == (len(cases), cases.n_kept_columns[0])
     with pytest.raises(ValueError, match="typo"):
         selection.prune_sparse_properties(spark, odd_dir, remove=["typo"])

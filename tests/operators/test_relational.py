@@ -82,9 +82,8 @@ def test_keys_count_once_and_null_names_nothing(table, as_table):
 @pytest.mark.usefixtures("any_size")
 def test_lookups_chain_and_keep_unmatched_rows(table):
     codes = [1] * 30 + [None] * 20 + [2] * 10 + [3, 4]
-    rows, kinds = table("code int", codes), table(
-        "code bigint, kind string", [(1, "a"), (2, "b"), (3, None)]
-    )
+    rows = table("code int", codes)
+    kinds = table("code bigint, kind string", [(1, "a"), (2, "b"), (3, None)])
     sizes = table("kind string, size int", [("a", 7)]).drop("id")
     joined = joins.join_lookups(rows, [(kinds.drop("id"), ["code"]), (sizes, ["kind"])])
     expected = {1: ("a", 7), 2: ("b", None)}

@@ -54,9 +54,8 @@ def test_latest_transactions(spark, odd_dir, tmp_path, deliver):
 
 
 def test_monthly_errors_count_each_transaction_once(spark, odd_dir, tmp_path, deliver):
-    table, properties = monthly.monthly_error_table(spark, str(tmp_path)), load_properties(
-        spark, odd_dir
-    )
+    table = monthly.monthly_error_table(spark, str(tmp_path))
+    properties = load_properties(spark, odd_dir)
     deliver("predictions_2017", lambda feed: monthly.track_monthly_errors(feed, properties, table))
     expected = f"""{WITH_SALES}
         SELECT county, date_trunc('month', tdate)::date AS month_start, count(*) AS n_transactions,
@@ -83,9 +82,8 @@ def test_customers_are_labelled_once_by_the_stored_model(spark, odd_dir, tmp_pat
 
 @pytest.mark.usefixtures("any_size")
 def test_a_merged_snapshot_equals_a_rebuilt_one(spark, odd_dir, tmp_path, deliver):
-    table, properties = snapshot.snapshot_table(spark, str(tmp_path), buckets=3), load_properties(
-        spark, odd_dir
-    )
+    table = snapshot.snapshot_table(spark, str(tmp_path), buckets=3)
+    properties = load_properties(spark, odd_dir)
     deliver("predictions_2017", lambda feed: snapshot.track_snapshot(feed, properties, table))
     expected = f"""{WITH_SALES}
         SELECT transaction_id, parcelid, tdate, logerror, fips, regionidzip FROM sales
@@ -94,9 +92,8 @@ def test_a_merged_snapshot_equals_a_rebuilt_one(spark, odd_dir, tmp_path, delive
 
 
 def test_batches_add_replace_and_delete_for_good(spark, odd_dir, tmp_path):
-    table, properties = snapshot.snapshot_table(spark, str(tmp_path), buckets=2), load_properties(
-        spark, odd_dir
-    )
+    table = snapshot.snapshot_table(spark, str(tmp_path), buckets=2)
+    properties = load_properties(spark, odd_dir)
     batches = []
     for transaction_id, day, stored in [
         (1, date(2017, 3, 1), [1]),
