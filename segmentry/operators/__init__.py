@@ -8,6 +8,6 @@ Conventions:
 * Operators that learn something do so from the rows ``fit_on``, and apply it to all rows.
 * Operators that need several passes read their input that often. Give them a stored table, or
   use ``scratch.stage`` or ``scratch.checkpoint`` on one that is costly to compute.
-* Column names that start with an underscore are reserved for intermediate results, and a grouping
-  column must not share its name with a result column such as ``n`` or ``value``.
+* Column names that start with an underscore are reserved for intermediate results, and a column to
+  group or segment by must not share its name with a result column such as ``n`` or ``value``.
 """

@@ -18,9 +18,11 @@ def correlate(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFram
     Spark's running moments are centred, so a large offset in a column costs no accuracy.
     """
     a, b = quote(x), quote(y)
-    r = f"try_divide(covar_pop({a}, {b}), sqrt(var_pop({a}) * var_pop({b})))"
+    covariance = f"covar_pop({a}, {b})"
+    squared = f"try_divide({covariance}, var_pop({a})) * try_divide({covariance}, var_pop({b}))"
+    r = f"signum({covariance}) * sqrt(IF({squared} > 1, 1, {squared}))"
     varies = f"min({a}) < max({a}) AND min({b}) < max({b})"
-    measures = ["count(*) AS n", f"IF({varies}, IF(abs({r}) > 1, signum({r}), {r}), NULL) AS r"]
+    measures = ["count(*) AS n", f"IF({varies}, {r}, NULL) AS r"]
     return aggregate(filter_not_null(df, [x, y]), by, measures)
 
 
@@ -30,15 +32,15 @@ def corr_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     Each pair of columns is computed once and mirrored. Tasks shuffle one row per pair.
     """
     columns = numeric_columns(df) if columns is None else columns
-    width = len(columns)
-    pairs = {i * width + j: (i, j) for i, j in combinations_with_replacement(range(width), 2)}
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    x, y = (f"row[array({', '.join(map(str, side))})[pair]]" for side in zip(*pairs, strict=True))
     values = ", ".join(f"double({quote(c)})" for c in columns)
     paired = (
         df.selectExpr(f"array({values}) AS row")
-        .selectExpr("row", f"explode(array({', '.join(map(str, pairs))})) AS pair")
-        .selectExpr("pair", f"row[int(pair div {width})] AS x", f"row[pair % {width}] AS y")
+        .selectExpr("row", f"explode(sequence(0, {len(pairs) - 1})) AS pair")
+        .selectExpr("pair", f"{x} AS x", f"{y} AS y")
     )
-    mirrored = {(pair, a, b) for pair, (i, j) in pairs.items() for a, b in [(i, j), (j, i)]}
+    mirrored = {(pair, a, b) for pair, (i, j) in enumerate(pairs) for a, b in [(i, j), (j, i)]}
     named = [(pair, columns[a], columns[b]) for pair, a, b in sorted(mirrored)]
     cells = local_table(df.sparkSession, named, "pair int, column_a string, column_b string")
     return cells.join(correlate(paired, "x", "y", ["pair"]), "pair", "left").selectExpr(

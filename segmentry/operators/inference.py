@@ -35,10 +35,8 @@ Pairs = Sequence[tuple[Any, Any]]
 _SAMPLES = ["group_a", "group_b", "n_a", "n_b", "mean_a", "mean_b"]
 _WELCH_SPREAD = "(variance_a / n_a + variance_b / n_b)"
 _WELCH_T = f"try_divide(mean_a - mean_b, sqrt({_WELCH_SPREAD}))"
-_WELCH_DOF = (
-    f"try_divide(pow({_WELCH_SPREAD}, 2),"
-    " pow(variance_a / n_a, 2) / (n_a - 1) + pow(variance_b / n_b, 2) / (n_b - 1))"
-)
+_SHARE_A = f"try_divide(variance_a / n_a, {_WELCH_SPREAD})"
+_WELCH_DOF = f"1 / (pow({_SHARE_A}, 2) / (n_a - 1) + pow(1 - {_SHARE_A}, 2) / (n_b - 1))"
 _POOLED_DOF = "(n_a + n_b - 2)"
 
 

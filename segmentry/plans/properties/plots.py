@@ -1,6 +1,7 @@
 """The tables behind the plots of properties and pricing errors."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmentry.functions.binning import cut
 from segmentry.operators.distributions import box_stats, histogram, joint_histogram, sample_by_group
@@ -16,7 +17,7 @@ from segmentry.plans.properties.domain import (
 )
 from segmentry.scratch import checkpoint
 
-POINTS_PER_COUNTY = 200
+POINTS_PER_STRIP = 200
 
 
 @job
@@ -44,28 +45,63 @@ def county_error_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def error_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's box plots of pricing error for bins of bedrooms, building year and area."""
-    errors = checkpoint(county_errors(spark, data_dir, *BIN_EDGES))
-    bins = {column: cut(column, edges) for column, edges in BIN_EDGES.items()}
-    binned = stack_labels(errors, bins, "binned_by", "bin_label")
-    boxes = box_stats(binned, ["logerror"], ["county", "binned_by", "bin_label"])
-    return boxes.drop("column_name").withColumnRenamed("binned_by", "column_name")
+    binned = _by_bin(checkpoint(county_errors(spark, data_dir, *BIN_EDGES)))
+    return _error_boxes(binned, "bin_label")
+
+
+@job
+def error_box_stats_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box plots for each single bedroom count and building year, from which bins are chosen."""
+    levels = {column: F.col(column).cast("double") for column in ("bedroomcnt", "yearbuilt")}
+    errors = checkpoint(county_errors(spark, data_dir, *levels))
+    return _error_boxes(stack_labels(errors, levels, "plotted_by", "level"), "level")
 
 
 @job
 def area_error_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density of floor area against pricing error, per county and bedroom group."""
-    errors = county_errors(spark, data_dir, FLOOR_AREA, "bedroomcnt")
-    bedroom_bin = cut("bedroomcnt", BIN_EDGES["bedroomcnt"])
-    errors = checkpoint(errors.withColumn("bedroom_bin", bedroom_bin))
-    grid = joint_histogram(
-        errors, FLOOR_AREA, "logerror", bins=20, by=["county"], hue=["bedroom_bin"]
-    )
-    return grid.withColumnsRenamed({"x_bin": "area_bin", "y_bin": "error_bin"})
+    return _area_error_grid(spark, data_dir, "bedroomcnt", "bedroom_bin")
+
+
+@job
+def area_error_grid_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The density of floor area against pricing error, per county and building period."""
+    return _area_error_grid(spark, data_dir, "yearbuilt", "period")
 
 
 @job
 def sample_errors_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible sample of equal size from each county, to plot single pricing errors."""
     errors = checkpoint(county_errors(spark, data_dir, "transaction_id"))
-    drawn = sample_by_group(errors, "transaction_id", ["county"], POINTS_PER_COUNTY, seed="sample")
+    drawn = sample_by_group(errors, "transaction_id", ["county"], POINTS_PER_STRIP, seed="sample")
     return drawn.selectExpr("county", "transaction_id", "logerror", "n_in_group AS n_in_county")
+
+
+@job
+def sample_errors_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible sample of single errors from each county's bins of bedrooms, year and area."""
+    binned = _by_bin(checkpoint(county_errors(spark, data_dir, "transaction_id", *BIN_EDGES)))
+    strip = ["county", "plotted_by", "bin_label"]
+    drawn = sample_by_group(binned, "transaction_id", strip, POINTS_PER_STRIP, seed="sample")
+    names = {"plotted_by": "column_name", "n_in_group": "n_in_bin"}
+    return drawn.select(
+        *strip, "transaction_id", "logerror", "n_in_group"
+    ).withColumnsRenamed(names)
+
+
+def _by_bin(errors: DataFrame) -> DataFrame:
+    """Each row once for every column, ``plotted_by``, in which it has a ``bin_label``."""
+    bins = {column: cut(column, edges) for column, edges in BIN_EDGES.items()}
+    return stack_labels(errors, bins, "plotted_by", "bin_label")
+
+
+def _error_boxes(labelled: DataFrame, label: str) -> DataFrame:
+    boxes = box_stats(labelled, ["logerror"], ["county", "plotted_by", label])
+    return boxes.drop("column_name").withColumnRenamed("plotted_by", "column_name")
+
+
+def _area_error_grid(spark: SparkSession, data_dir: str, coloured_by: str, hue: str) -> DataFrame:
+    errors = county_errors(spark, data_dir, FLOOR_AREA, coloured_by)
+    errors = checkpoint(errors.withColumn(hue, cut(coloured_by, BIN_EDGES[coloured_by])))
+    grid = joint_histogram(errors, FLOOR_AREA, "logerror", bins=20, by=["county"], hue=[hue])
+    return grid.withColumnsRenamed({"x_bin": "area_bin", "y_bin": "error_bin"})

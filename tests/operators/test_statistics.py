@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from segmentry.operators import aggregates, distributions, frequencies, outliers, profile, sketches
-from segmentry.operators.correlation import corr_matrix
+from segmentry.operators.correlation import corr_matrix, correlate
 from segmentry.operators.quantiles import order_statistics, quantiles
 from tests.support import assert_rows, column_of
 
@@ -120,6 +120,11 @@ def test_correlation_ignores_offsets_and_is_null_for_constants(table):
     assert r["x", "x"] == 1 and r["x", "flat"] is None and r["flat", "flat"] is None
 
 
+def test_correlation_of_huge_values_does_not_overflow(table):
+    rows = table("x double, y double", [(x, -2 * x) for x in (1e150, 3e150, 4e150)])
+    assert correlate(rows, "x", "y").first().r == pytest.approx(-1)
+
+
 def test_distances_above_the_fence(table):
     rows = table("x int", [1, 2, 3, 4, 100, None])
     assert column_of(outliers.outlier_columns(rows, ["x"]), "x_outliers") == [0, 0, 0, 0, 93, None]
