@@ -7,13 +7,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentry.operators.columns import conform
 from segmentry.scratch import checkpoint, local_table
 from segmentry.sources.files import list_names, read_record, write_record
 
+# Up to this many changes, their keys are broadcast to single out the stored rows they concern.
+MAX_BROADCAST_CHANGES = 100_000
+
 
 @dataclass(frozen=True)
 class MergedTable:
-    """Rows divided into ``buckets`` by the hash of ``key``.
+    """Rows divided into ``buckets`` by the hash of ``key``, which is never null.
 
     A batch writes new copies of just the buckets it touches, and then a manifest that names the
     current copy of every bucket. Readers follow the newest whole manifest, so they never see half
@@ -40,28 +44,30 @@ class MergedTable:
     ) -> None:
         """Merge a batch, unless its number shows that it is merged already.
 
-        ``resolve`` gets the changes together with the stored rows of the same buckets, and returns
-        the rows to keep. The changes are computed once even for a repeated batch, as a stateful
-        stream requires in order to commit its state.
+        ``resolve`` gets the changes together with the stored rows of at least the same keys, and
+        returns the rows to keep for each key. The changes are computed even for a repeated batch,
+        as a stateful stream requires in order to commit its state.
         """
-        changes = checkpoint(changes)
+        changes = checkpoint(conform(changes, self.schema))
         manifest = self._manifest()
         if batch_no <= manifest["batch"]:
             return
 
         bucket = F.pmod(F.xxhash64(self.key), F.lit(manifest["buckets"]))
-        touched = {f"bucket={number}" for (number,) in changes.select(bucket).distinct().collect()}
-        copies = manifest["copies"]
-        stored = self._read_copies([copies.pop(name) for name in touched if name in copies])
-
-        version = f"batch-{batch_no}"
-        merged = resolve(stored.unionByName(changes)).withColumn("bucket", bucket)
-        writer = merged.hint("rebalance", "bucket").write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/{version}", mode="overwrite", partitionBy="bucket")
-
-        written = touched.intersection(list_names(self.spark, f"{self.path}/{version}"))
-        copies.update({name: f"{version}/{name}" for name in written})
-        write_record(self.spark, self._manifest_file(batch_no), {**manifest, "batch": batch_no})
+        sizes = dict(changes.groupBy(bucket).count().collect())
+        touched, copies = {f"bucket={number}" for number in sizes}, dict(manifest["copies"])
+        replaced = [copies.pop(name) for name in touched if name in copies]
+        stored = self._read_copies(replaced)
+        if replaced and sum(sizes.values()) <= MAX_BROADCAST_CHANGES:
+            keys = F.broadcast(changes.select(self.key))
+            concerned, others = (stored.join(keys, self.key, how) for how in ("semi", "anti"))
+            merged = resolve(concerned.unionByName(changes)).unionByName(others)
+        else:
+            merged = resolve(stored.unionByName(changes))
+
+        copies |= self._write_copies(batch_no, merged.withColumn("bucket", bucket))
+        manifest |= {"batch": batch_no, "copies": copies}
+        write_record(self.spark, self._manifest_file(batch_no), manifest)
 
     def superseded_folders(self) -> list[str]:
         """The copies of buckets that later batches have replaced, for a retention job to remove."""
@@ -70,11 +76,21 @@ class MergedTable:
         stored = {
             f"{version}/{name}"
             for version in finished.intersection(list_names(self.spark, self.path))
-            for name in list_names(self.spark, f"{self.path}/{version}")
-            if name.startswith("bucket=")
+            for name in self._buckets_in(version)
         }
         return [f"{self.path}/{copy}" for copy in sorted(stored - {*manifest["copies"].values()})]
 
+    def _write_copies(self, batch_no: int, rows: DataFrame) -> dict[str, str]:
+        """Store rows by ``bucket``, over what a stopped attempt left, and say where each went."""
+        version = f"batch-{batch_no}"
+        writer = rows.hint("rebalance", "bucket").write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/{version}", mode="overwrite", partitionBy="bucket")
+        return {name: f"{version}/{name}" for name in self._buckets_in(version)}
+
+    def _buckets_in(self, version: str) -> list[str]:
+        names = list_names(self.spark, f"{self.path}/{version}")
+        return [name for name in names if name.startswith("bucket=")]
+
     def _read_copies(self, copies: Iterable[str]) -> DataFrame:
         folders = [f"{self.path}/{copy}" for copy in copies]
         if not folders:
