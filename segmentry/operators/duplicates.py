@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.sql_text import quote
+from segmentry.functions.sql_text import as_column, quote
+from segmentry.session import shuffle_partitions
 
 # The copies of one row are produced in portions of this size, which are shared among the tasks.
 COPIES_PER_PORTION = 100_000
@@ -46,13 +47,18 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     """All but one of every set of fully equal rows, null being equal to null."""
     columns = list(map(quote, df.columns))
     surplus = df.groupBy(*columns).agg(F.expr("count(*) - 1 AS _surplus")).where("_surplus > 0")
-    portions = surplus.selectExpr(
-        "*", f"explode(sequence(0L, _surplus - 1, {COPIES_PER_PORTION})) AS _start"
-    )
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = f"explode(array_repeat(0, int(least(_surplus - _start, {COPIES_PER_PORTION}))))"
-    spread = portions.repartition(tasks, *columns, "_start")
-    return spread.selectExpr(*columns, f"{copies} AS _copy").drop("_copy")
+    return _repeat_in_portions(surplus, "_surplus", "_copy").select(*columns)
+
+
+def repeat_rows(df: DataFrame, count: str, number: str) -> DataFrame:
+    """Each row as often as its column ``count`` says, with the copies numbered from 0.
+
+    Only rows with very many copies are shuffled, so that many tasks share the making of them.
+    """
+    is_few = F.expr(f"{quote(count)} <= {COPIES_PER_PORTION}")
+    numbers = F.expr(f"explode(sequence(0L, {quote(count)} - 1))")
+    few = df.where(is_few & (as_column(count) > 0)).withColumn(number, numbers)
+    return few.unionByName(_repeat_in_portions(df.where(~is_few), count, number))
 
 
 def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
@@ -61,3 +67,12 @@ def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
     if example := repeated.first():
         key = {name: example[name] for name in keys}
         raise ValueError(f"The key {key} comes {example['_rows']} times")
+
+
+def _repeat_in_portions(df: DataFrame, count: str, number: str) -> DataFrame:
+    starts = f"explode(sequence(0L, {quote(count)} - 1, {COPIES_PER_PORTION}))"
+    numbers = f"explode(sequence(_start, least({quote(count)}, _start + {COPIES_PER_PORTION}) - 1))"
+    portions = df.withColumn("_start", F.expr(starts))
+    tasks = shuffle_partitions(df.sparkSession)
+    spread = portions.repartition(tasks, *map(quote, portions.columns))
+    return spread.withColumn(number, F.expr(numbers)).drop("_start")

@@ -1,7 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
-from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from segmentry.functions.sql_text import as_column
 from segmentry.operators.columns import select_columns
 from segmentry.operators.filters import filter_not_null
 from segmentry.operators.skew import HotKeys
-from segmentry.scratch import hold
+from segmentry.scratch import hold, stage
 
 # A table of this size is broadcast even if the session's own threshold is lower.
 ALWAYS_BROADCAST_BYTES = 1 << 20
@@ -28,16 +27,18 @@ def join_lookups(
 ) -> DataFrame:
     """Add the columns of each (lookup table, key columns) pair, by a left or inner join.
 
-    A lookup is broadcast only if its size allows. A larger one is joined by a shuffle in which
-    the hot keys of ``rows`` are spread, at the cost of one more pass over the key columns.
+    A lookup is broadcast only if its size allows. A larger one is joined by a shuffle that the
+    hot keys of ``rows`` bypass, at the cost of one more pass over the key columns.
     """
-    joined, added = rows, []
+    joined, added, is_forked = rows, [], False
     for lookup, keys in lookups:
         if fits_broadcast(lookup):
             joined = joined.join(F.broadcast(lookup), list(keys), how)
         else:
-            keyed = rows if set(keys) <= set(rows.columns) else joined
-            joined = HotKeys.find(keyed, keys).join(joined, lookup, how)
+            hot = HotKeys.find(rows if set(keys) <= set(rows.columns) else joined, keys)
+            # A join with hot keys reads its rows twice, which must not double along a chain.
+            joined = hot.join(stage(joined) if hot.count and is_forked else joined, lookup, how)
+            is_forked = is_forked or hot.count > 0
         added += [c for c in lookup.columns if c not in keys]
     return select_columns(joined, [*rows.columns, *added])
 
@@ -70,36 +71,33 @@ def latest_per_key(events: DataFrame, key: str, time: str) -> DataFrame:
 
     Rows without a key or a time are ignored.
     """
-    return _latest_and_hot_keys(events, key, time)[0]
+    dated = filter_not_null(events, [key, time])
+    hot = HotKeys.find(dated, [key])
+    latest = _latest_by_window(dated.where(~hot.is_hot), key, time)
+    if not hot.count:
+        return latest
+    return latest.unionByName(_latest_of_few_keys(dated.where(hot.is_hot), key, time))
 
 
 def join_latest(events: DataFrame, entities: DataFrame, key: str, time: str) -> DataFrame:
-    """``latest_per_key`` joined to the entity of each key, sharing one search for hot keys."""
-    latest, hot = _latest_and_hot_keys(events, key, time)
-    return hot.join(latest, entities, "inner")
+    """``latest_per_key`` joined to the entity of each key. No event is shuffled twice."""
+    dated = filter_not_null(events, [key, time])
+    hot = HotKeys.find(dated, [key])
+    joined = _latest_by_window(dated.where(~hot.is_hot), key, time).join(entities, [key])
+    if not hot.count:
+        return joined
+    hot_latest = _latest_of_few_keys(dated.where(hot.is_hot), key, time)
+    return joined.unionByName(hot.join_in_place(hot_latest, entities, "inner"))
 
 
-def _latest_and_hot_keys(events: DataFrame, key: str, time: str) -> tuple[DataFrame, HotKeys]:
-    """Ordinary keys go through a window, whose shuffle a following join on the key reuses.
+def _latest_by_window(events: DataFrame, key: str, time: str) -> DataFrame:
+    """One shuffle on the key serves the window, the removal of copies and a following join."""
+    latest = F.max(as_column(time)).over(Window.partitionBy(as_column(key)))
+    marked = events.withColumn("_latest", latest)
+    return marked.where(as_column(time) == F.col("_latest")).drop("_latest").distinct()
 
-    A hot key's latest time comes with the count that finds it, so its other rows are filtered
-    away at the scan and its ties never meet in one task.
-    """
-    dated = filter_not_null(events, [key, time])
-    key_value, time_value = as_column(key), as_column(time)
-    hot = HotKeys.find(dated, [key], F.max(time_value).alias("_latest"))
-    latest_of_hot = {row[key]: row["_latest"] for row in hot.found}
-    is_hot = key_value.isin(list(latest_of_hot))
-
-    latest = (
-        dated.where(~is_hot)
-        .withColumn("_latest", F.max(time_value).over(Window.partitionBy(key_value)))
-        .where(time_value == F.col("_latest"))
-        .drop("_latest")
-        .distinct()
-    )
-    if latest_of_hot:
-        times = F.create_map(*map(F.lit, chain.from_iterable(latest_of_hot.items())))
-        is_latest = is_hot & (time_value == F.try_element_at(times, key_value))
-        latest = latest.unionByName(dated.where(is_latest).distinct())
-    return latest, hot
+
+def _latest_of_few_keys(events: DataFrame, key: str, time: str) -> DataFrame:
+    """Earlier rows are filtered away at the scan, and a key's ties never meet in one task."""
+    latest = events.groupBy(as_column(key)).agg(F.max(as_column(time)).alias(time))
+    return events.join(F.broadcast(latest), [key, time], "left_semi").distinct()

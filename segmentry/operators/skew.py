@@ -1,52 +1,63 @@
 """Finding the keys that would overload one task, and joining around them."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.sql_text import as_column, quote
+from segmentry.functions.sql_text import as_column
+from segmentry.session import shuffle_partitions
 
-# A key with more rows than this is hot.
+# A key with about this many rows, or more, is hot.
 HOT_KEY_ROWS = 20_000
 
-# Only the heaviest keys are spread. Any other holds under 1/500 of the rows and takes the
-# ordinary path, which gives the same result.
-MAX_HOT_KEYS = 500
+# The most lookup rows that are broadcast for each hot key, on average.
+MAX_PARTNERS_PER_KEY = 10
+
+# Keys are counted in a sample just large enough to show a hot key this many times.
+_SAMPLED_ROWS = 100
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of some key columns, null included."""
+    """The most frequent values of some key columns, null included, known by their hashes.
+
+    Which keys count as hot decides only how a row travels, never what becomes of it.
+    """
 
     columns: Sequence[str]
-    found: Sequence[Row]
+    count: int
+    is_hot: Column
 
     @classmethod
-    def find(cls, df: DataFrame, columns: Sequence[str], *aggregates: Column) -> "HotKeys":
-        """Count rows per key in one pass that also takes ``aggregates`` of each hot key."""
-        keys = list(map(quote, columns))
-        counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates)
-        heaviest = counts.where(f"_rows > {HOT_KEY_ROWS}").orderBy(F.desc("_rows"))
-        found = heaviest.limit(MAX_HOT_KEYS).withColumn("_hash", F.xxhash64(*keys))
-        return cls(columns, found.collect())
+    def find(cls, df: DataFrame, columns: Sequence[str]) -> "HotKeys":
+        """Scan the key columns once, shuffling only a sample of them.
+
+        The list has room for four keys per shuffle partition or more, so a key that is not on
+        it fills less than a quarter of an average task.
+        """
+        key_hash = F.xxhash64(*[as_column(c).try_cast(df.schema[c].dataType) for c in columns])
+        share = min(1.0, _SAMPLED_ROWS / HOT_KEY_ROWS)
+        counts = df.select(key_hash.alias("key")).sample(share, seed=0).groupBy("key").count()
+        heaviest = counts.where(F.col("count") > share * HOT_KEY_ROWS).orderBy(F.desc("count"))
+        room = max(1000, 4 * shuffle_partitions(df.sparkSession))
+        hashes = [row.key for row in heaviest.limit(room).collect()]
+        return cls(columns, len(hashes), key_hash.isin(hashes))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-        """An inner or left join in which the rows of each hot key are shared among many tasks.
+        """An inner or left join that shuffles only the rows of ordinary keys."""
+        ordinary = rows.where(~self.is_hot).join(lookup, list(self.columns), how)
+        if not self.count:
+            return ordinary
+        return ordinary.unionByName(self.join_in_place(rows.where(self.is_hot), lookup, how))
+
+    def join_in_place(self, hot_rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """Join rows of hot keys where they lie, to a broadcast of just their partners.
 
-        Those rows are dealt into slices by their own hash, so a retried task deals them alike.
-        Only their partners in ``lookup`` are copied, once per slice.
+        If the keys are frequent in ``lookup`` too, Spark's own handling of skew takes over.
         """
-        if not self.found:
-            return rows.join(lookup, list(self.columns), how)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = 4 * min(tasks, math.ceil(self.found[0]["_rows"] / HOT_KEY_ROWS))
-
-        keys = [as_column(c).try_cast(rows.schema[c].dataType) for c in self.columns]
-        is_hot = F.xxhash64(*keys).isin([row["_hash"] for row in self.found])
-        width = F.when(is_hot, slices).otherwise(1).cast("bigint")
-        dealt = rows.withColumn("_slice", F.pmod(F.expr("xxhash64(*)"), width))
-        copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), width - 1)))
-        return dealt.join(copied, [*self.columns, "_slice"], how).drop("_slice")
+        partners = lookup.where(self.is_hot)
+        if partners.count() <= MAX_PARTNERS_PER_KEY * self.count:
+            partners = F.broadcast(partners)
+        return hot_rows.join(partners, list(self.columns), how)

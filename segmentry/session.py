@@ -29,6 +29,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which a shuffle deals its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of independent steps, run together so that they fill each other's idle time."""
     with ThreadPoolExecutor(len(steps)) as pool:

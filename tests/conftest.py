@@ -39,6 +39,8 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest copy of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -65,7 +67,6 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     """Shrink every size limit, so that small tables take the paths meant for huge ones."""
     monkeypatch.setattr("segmentry.scratch.MAX_LOCAL_ROWS", 2)
     monkeypatch.setattr("segmentry.operators.skew.HOT_KEY_ROWS", 5)
-    monkeypatch.setattr("segmentry.operators.skew.MAX_HOT_KEYS", 2)
     monkeypatch.setattr("segmentry.operators.joins.ALWAYS_BROADCAST_BYTES", 0)
     monkeypatch.setattr("segmentry.operators.quantiles.MAX_SORTED_ROWS", 20)
     monkeypatch.setattr("segmentry.operators.quantiles.PARTS_PER_CELL", 8)

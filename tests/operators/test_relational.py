@@ -1,7 +1,7 @@
 """Choosing columns and rows, joining, ordering and removing duplicates."""
 
 import math
-from collections import Counter
+import re
 from datetime import date, datetime
 
 import pandas as pd
@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 from segmentry.operators import columns, duplicates, filters, joins, ordering
 from segmentry.operators.skew import HotKeys
 from segmentry.scratch import stage
-from tests.support import assert_rows, column_of, plan_of
-
-
-def largest_share(df):
-    """The share of the rows that the busiest task holds."""
-    sizes = Counter(task for (task,) in df.select(F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
+from tests.support import assert_rows, column_of, largest_share, plan_of
 
 
 def test_columns_are_chosen_by_name_and_type(table):
@@ -107,13 +101,52 @@ def test_only_a_small_lookup_is_broadcast(spark):
 def test_a_hot_key_is_shared_among_tasks(spark):
     events = spark.range(3000).selectExpr("id", "IF(id < 2000, 0, id) AS key", "1 AS day")
     entities = spark.range(3000).selectExpr("id AS key", "-id AS attribute")
-    assert [row.key for row in HotKeys.find(events, ["key"]).found] == [0]
+    assert_rows(entities.where(HotKeys.find(events, ["key"]).is_hot), [(0, 0)])
     for joined in joins.join_inner(events, entities, ["key"]), joins.join_latest(
         events, entities, "key", "day"
     ):
         assert joined.count() == 3000 and largest_share(joined) < 0.3
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_equal_rows_of_a_hot_key_leave_no_task_above_twice_the_mean(spark):
+    rows = spark.range(3000, numPartitions=8).selectExpr("IF(id % 3 > 0, -1, id) AS key")
+    lookup = spark.range(-1, 3000).selectExpr("id AS key", "-id AS attribute")
+    joined = joins.join_inner(rows, lookup, ["key"])
+    assert joined.count() == 3000
+    assert largest_share(joined) < 2 / joined.rdd.getNumPartitions()
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_hundreds_of_hot_keys_are_all_found(spark):
+    rows = spark.range(7000).selectExpr("IF(id < 6000, id % 600, id) AS key")
+    hot = HotKeys.find(rows, ["key"])
+    assert (hot.count, rows.where(hot.is_hot).count()) == (600, 6000)
+
+
+def test_a_sample_is_enough_to_find_a_hot_key(spark):
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, NULL, id % 100) AS key")
+    assert_rows(rows.where(HotKeys.find(rows, ["key"]).is_hot).distinct(), [(None,)])
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_many_partners_of_a_hot_key_are_not_broadcast(spark):
+    rows, lookup = (spark.range(40).selectExpr("id div 40 AS key", f"id AS {c}") for c in "ab")
+    joined = joins.join_inner(rows, lookup, ["key"])
+    assert "Broadcast" not in plan_of(joined) and joined.count() == 1600
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_latest_join_shuffles_events_once_despite_a_hot_key(spark):
+    events = spark.range(3000).selectExpr("id", "IF(id < 1000, 0, id) AS key", "id % 7 AS day")
+    entities = spark.range(3000).selectExpr("id AS key", "-id AS attribute")
+    plan = plan_of(joins.join_latest(events, entities, "key", "day"))
+    ordinary, hot = plan.split("BroadcastHashJoin", 1)
+    # One shuffle of the events and one of the entities; hot events are filtered where they lie.
+    assert len(re.findall("Exchange hashpartitioning", ordinary)) == 2
+    assert "LeftSemi" in hot and "Window" not in hot and "SortMergeJoin" not in hot
+
+
 @pytest.mark.usefixtures("any_size")
 def test_latest_rows_keep_ties_and_lose_copies(table):
     busy = [(key, day, sale) for key in (7, 8, 9) for day in (1, 2) for sale in "aabc"]
@@ -171,3 +204,10 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(table):
     surplus = duplicates.duplicate_rows(rows)
     assert_rows(surplus, [(1, None)] * 700 + [(2, 2)])
     assert largest_share(surplus) < 0.3
+
+
+@pytest.mark.usefixtures("any_size")
+def test_rows_are_repeated_and_numbered(table):
+    counts = [2, 0, None, 30]
+    repeated = duplicates.repeat_rows(table("n int", counts), "n", "copy")
+    assert_rows(repeated, [(i, n, copy) for i, n in enumerate(counts) for copy in range(n or 0)])

@@ -1,12 +1,14 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from segmentry.sources.tables import SCHEMAS, table_path
 
@@ -50,6 +52,12 @@ def assert_rows(
         ), f"{row} != {other}"
 
 
+def largest_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task holds."""
+    sizes = Counter(task for (task,) in df.select(F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
