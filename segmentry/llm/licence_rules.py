@@ -15,6 +15,9 @@ SPELLINGS = {
     "licences": "licenses",
     "ver": "version",
     "v": "version",
+    "gplv": "gpl version",
+    "lgplv": "lgpl version",
+    "agplv": "agpl version",
 }
 
 _UNDER = r"under (?:the terms (?:and conditions )?of )?(?:the |an? )?"
