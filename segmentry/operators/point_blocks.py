@@ -17,9 +17,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_SCHEMA = "set_no bigint, n_points bigint, numbers binary"
 CANDIDATE_SCHEMA = "set_no bigint, arrival double, point array<double>"
 
-# Up to this many centres are compared by plain differences, which keeps ties exact.
-_MAX_EXACT_CENTRES = 32
-_POINTS_PER_PRODUCT = 256
+_SCORES_PER_PRODUCT = 1 << 15
+
+# Scores this close, relative to the squared lengths behind them, may differ only by rounding.
+_NEAR_TIE = 1e-11
 
 
 def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,12 +92,20 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _nearest(axes: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre, the lowest on ties, and its squared distance from it."""
-    if len(centres) <= _MAX_EXACT_CENTRES:
-        distances = np.array([((axes - centre[:, None]) ** 2).sum(axis=0) for centre in centres])
-        return distances.argmin(axis=0), distances.min(axis=0)
+    pieces = np.array_split(axes, axes.shape[1] * len(centres) // _SCORES_PER_PRODUCT + 1, axis=1)
+    labels = np.concatenate([_labels(piece, centres) for piece in pieces])
+    return labels, ((axes - centres.T[:, labels]) ** 2).sum(axis=0)
+
+
+def _labels(axes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A matrix product settles the clear cases, and plain differences the near ties."""
     origin = centres.mean(axis=0)
-    shifted = centres - origin
-    half_norms = (shifted**2).sum(axis=1) / 2
-    pieces = np.array_split(axes.T - origin, axes.shape[1] // _POINTS_PER_PRODUCT + 1)
-    labels = np.concatenate([(half_norms - piece @ shifted.T).argmin(axis=1) for piece in pieces])
-    return labels, ((axes - centres[labels].T) ** 2).sum(axis=0)
+    points, shifted = axes - origin[:, None], centres - origin
+    half_norms = (shifted**2).sum(axis=1, keepdims=True) / 2
+    scores = half_norms - shifted @ points
+    slack = _NEAR_TIE * (half_norms.max() + (points**2).sum(axis=0))
+    shortlisted = scores <= scores.min(axis=0) + slack
+    labels, tied = shortlisted.argmax(axis=0), shortlisted.sum(axis=0) > 1
+    squares = ((x - c[:, None]) ** 2 for x, c in zip(axes[:, tied], centres.T, strict=True))
+    labels[tied] = sum(squares).argmin(axis=0)
+    return labels

@@ -127,3 +127,13 @@ def test_a_stored_segmentation_labels_held_out_rows_in_the_jvm(spark, points_tab
     assert column_of(labelled, "cluster") == [0] * 50 + [1] * 50 + [2] * 50
     assert_rows(labelled, model.transform(held_out).collect(), tolerance=0)
     assert "Python" not in plan_of(labelled) and "Arrow" not in plan_of(labelled)
+
+
+@pytest.mark.parametrize("k", [4, 33, 200])
+def test_fitting_and_labelling_give_ties_to_the_lowest_centre_for_any_k(table, k):
+    centres = np.array([*range(0, 2 * k - 2, 2), 1001.0])[:, None]
+    halfway = table("x double", map(float, range(1, 2 * k - 4, 2)))
+    labels = column_of(clusters.kmeans_assign(halfway, ["x"], centres), "cluster")
+    moved = kmeans_refine(halfway, ["x"], centres, max_iterations=1).centres
+    assert labels == list(range(k - 2))
+    assert (moved - centres).ravel().tolist() == [1] * (k - 2) + [0, 0]
