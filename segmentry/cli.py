@@ -15,7 +15,7 @@ from segmentry.plans.properties.domain import load_properties
 from segmentry.session import build_session
 from segmentry.sources.database import import_table
 from segmentry.sources.parquet import write_table
-from segmentry.sources.tables import SCHEMAS, check_table, stored_tables
+from segmentry.sources.tables import SCHEMAS
 from segmentry.streaming import latest, monthly, segments, snapshot
 from segmentry.streaming.feeds import UNTIL_CAUGHT_UP, read_feed
 
@@ -59,7 +59,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--feed", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    stream.add_argument("--buckets", type=int, default=256, help="buckets of a new merged table")
     return parser
 
 
@@ -69,8 +68,6 @@ def _import_table(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    for name in stored_tables(spark, options.data):
-        check_table(spark, options.data, name)
     function = all_jobs()[options.job]
     offered = {"output_dir": options.output, "refresh": options.refresh}
     wanted = offered.keys() & inspect.signature(function).parameters
@@ -87,11 +84,11 @@ def _start_stream(spark: SparkSession, options: argparse.Namespace) -> Streaming
 
     feed = read_feed(spark, options.feed, "predictions_2017")
     if options.stream == "latest-transactions":
-        table = latest.latest_transactions_table(spark, folder, options.buckets)
+        table = latest.latest_transactions_table(spark, folder)
         return latest.track_latest_transactions(feed, table, trigger)
     properties = load_properties(spark, options.data)
     if options.stream == "monthly-errors":
         table = monthly.monthly_error_table(spark, folder)
         return monthly.track_monthly_errors(feed, properties, table, trigger)
-    table = snapshot.snapshot_table(spark, folder, options.buckets)
+    table = snapshot.snapshot_table(spark, folder)
     return snapshot.track_snapshot(feed, properties, table, trigger)

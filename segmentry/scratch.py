@@ -51,6 +51,17 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Stage rows in sorted buckets of ``key``, so that joins on it shuffle only the other side."""
+    spark, name = df.sparkSession, f"segmentry_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=new_folder(spark, "staged"))
+    staged = spark.table(name)
+    # Only the catalog entry goes. The files stay, and the plan has noted their layout.
+    spark.sql(f"DROP TABLE {name}")
+    return staged
+
+
 def stage_parts(df: DataFrame, column: str, count: int) -> list[DataFrame]:
     """Stage rows in one pass as ``count`` tables, by their number from 0 in ``column``."""
     spark, schema = df.sparkSession, df.drop(column).schema
@@ -68,13 +79,17 @@ def stage_parts(df: DataFrame, column: str, count: int) -> list[DataFrame]:
 def hold(summary: DataFrame) -> DataFrame:
     """Compute a summary once, in a form whose true size the planner knows.
 
-    A short summary becomes a local table. One with very many groups stays distributed.
+    A short summary becomes a local table, and nothing is written. One with very many groups stays
+    distributed, and is staged from the shuffle output that the first look at it has left.
     """
-    saved = checkpoint(summary)
-    first_rows = saved.limit(MAX_LOCAL_ROWS + 1).toArrow()
+    # Unlike a second action on the summary itself, actions on its executed plan reuse its stages.
+    spark, frame = summary.sparkSession, summary._jdf
+    executed = frame.queryExecution().toRdd(), frame.schema(), frame.isStreaming()
+    shuffled = DataFrame(spark._jsparkSession.internalCreateDataFrame(*executed), spark)
+    first_rows = shuffled.limit(MAX_LOCAL_ROWS + 1).toArrow()
     if first_rows.num_rows > MAX_LOCAL_ROWS:
-        return stage(saved)
-    return summary.sparkSession.createDataFrame(first_rows, saved.schema)
+        return stage(shuffled)
+    return spark.createDataFrame(first_rows, shuffled.schema)
 
 
 def local_table(

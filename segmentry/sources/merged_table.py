@@ -5,31 +5,28 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from segmentry.operators.columns import conform
-from segmentry.scratch import checkpoint, local_table
+from segmentry.scratch import local_table
 from segmentry.sources.files import list_names, read_record, write_record
-
-# Up to this many changes, their keys are broadcast to single out the stored rows they concern.
-MAX_BROADCAST_CHANGES = 100_000
+from segmentry.sources.parquet import write_table
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """Rows divided into ``buckets`` by the hash of ``key``, which is never null.
+    """Batches stored side by side as parts, which ``resolve`` reduces to the current rows.
 
-    A batch writes new copies of just the buckets it touches, and then a manifest that names the
-    current copy of every bucket. Readers follow the newest whole manifest, so they never see half
-    a merge. Superseded copies stay for readers that still use them. There may be one writer at a
-    time, and an existing table keeps the number of buckets it was made with.
+    ``resolve`` must give the same result if some of its rows were resolved before, as maxima and
+    sums do. A batch writes only its own rows, and then a manifest that names the current parts, so
+    readers never see half a merge. A part is compacted with the later ones once they have as many
+    rows as it has, which keeps the number of parts logarithmic. Superseded parts stay for readers
+    that still use them. There may be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    key: str
-    buckets: int
+    resolve: Callable[[DataFrame], DataFrame]
 
     def last_batch(self) -> int:
         """The number of the last merged batch, or -1 before the first."""
@@ -37,62 +34,43 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The rows as of the last complete merge."""
-        return self._read_copies(self._manifest()["copies"].values())
+        parts = self._manifest()["parts"]
+        return self._resolved(parts) if len(parts) > 1 else self._read_parts(parts)
 
-    def merge(
-        self, batch_no: int, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Merge a batch, unless its number shows that it is merged already.
+    def merge(self, batch_no: int, changes: DataFrame) -> None:
+        """Merge changes that are resolved among themselves, unless their batch is merged already.
 
-        ``resolve`` gets the changes together with the stored rows of at least the same keys, and
-        returns the rows to keep for each key. The changes are computed even for a repeated batch,
-        as a stateful stream requires in order to commit its state.
+        They are computed even then, as a stateful stream requires in order to commit its state.
         """
-        changes = checkpoint(conform(changes, self.schema))
         manifest = self._manifest()
         if batch_no <= manifest["batch"]:
+            changes.write.format("noop").mode("append").save()
             return
-
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(manifest["buckets"]))
-        sizes = dict(changes.groupBy(bucket).count().collect())
-        touched, copies = {f"bucket={number}" for number in sizes}, dict(manifest["copies"])
-        replaced = [copies.pop(name) for name in touched if name in copies]
-        stored = self._read_copies(replaced)
-        if replaced and sum(sizes.values()) <= MAX_BROADCAST_CHANGES:
-            keys = F.broadcast(changes.select(self.key))
-            concerned, others = (stored.join(keys, self.key, how) for how in ("semi", "anti"))
-            merged = resolve(concerned.unionByName(changes)).unionByName(others)
-        else:
-            merged = resolve(stored.unionByName(changes))
-
-        copies |= self._write_copies(batch_no, merged.withColumn("bucket", bucket))
-        manifest |= {"batch": batch_no, "copies": copies}
-        write_record(self.spark, self._manifest_file(batch_no), manifest)
+        parts = manifest["parts"] | self._write_part(f"changes-{batch_no}", changes)
+        if outgrown := _outgrown(parts):
+            parts = {name: rows for name, rows in parts.items() if name not in outgrown}
+            parts |= self._write_part(f"compacted-{batch_no}", self._resolved(outgrown))
+        write_record(self.spark, self._manifest_file(batch_no), {"batch": batch_no, "parts": parts})
 
     def superseded_folders(self) -> list[str]:
-        """The copies of buckets that later batches have replaced, for a retention job to remove."""
+        """The parts that later ones have replaced, for a retention job to remove."""
         manifest = self._manifest()
-        finished = {f"batch-{number}" for number in range(manifest["batch"] + 1)}
-        stored = {
-            f"{version}/{name}"
-            for version in finished.intersection(list_names(self.spark, self.path))
-            for name in self._buckets_in(version)
-        }
-        return [f"{self.path}/{copy}" for copy in sorted(stored - {*manifest["copies"].values()})]
-
-    def _write_copies(self, batch_no: int, rows: DataFrame) -> dict[str, str]:
-        """Store rows by ``bucket``, over what a stopped attempt left, and say where each went."""
-        version = f"batch-{batch_no}"
-        writer = rows.hint("rebalance", "bucket").write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/{version}", mode="overwrite", partitionBy="bucket")
-        return {name: f"{version}/{name}" for name in self._buckets_in(version)}
-
-    def _buckets_in(self, version: str) -> list[str]:
-        names = list_names(self.spark, f"{self.path}/{version}")
-        return [name for name in names if name.startswith("bucket=")]
-
-    def _read_copies(self, copies: Iterable[str]) -> DataFrame:
-        folders = [f"{self.path}/{copy}" for copy in copies]
+        return [
+            f"{self.path}/parts/{name}"
+            for name in sorted(list_names(self.spark, f"{self.path}/parts"))
+            if name not in manifest["parts"] and int(name.split("-")[1]) <= manifest["batch"]
+        ]
+
+    def _write_part(self, name: str, rows: DataFrame) -> dict[str, int]:
+        """Store a part, over what a stopped attempt left, and give its size unless it is empty."""
+        size = write_table(conform(rows, self.schema), f"{self.path}/parts", name).count()
+        return {name: size} if size else {}
+
+    def _resolved(self, parts: Iterable[str]) -> DataFrame:
+        return conform(self.resolve(self._read_parts(parts)), self.schema)
+
+    def _read_parts(self, parts: Iterable[str]) -> DataFrame:
+        folders = [f"{self.path}/parts/{name}" for name in parts]
         if not folders:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -103,7 +81,17 @@ class MergedTable:
         for batch_no in sorted(numbers, reverse=True):
             if manifest := read_record(self.spark, self._manifest_file(batch_no)):
                 return manifest
-        return {"batch": -1, "buckets": self.buckets, "copies": {}}
+        return {"batch": -1, "parts": {}}
 
     def _manifest_file(self, batch_no: int) -> str:
         return f"{self.path}/manifests/{batch_no}.json"
+
+
+def _outgrown(parts: dict[str, int]) -> list[str]:
+    """The oldest part that has no more rows than all later ones together, and those later ones."""
+    later = sum(parts.values())
+    for position, rows in enumerate(parts.values()):
+        later -= rows
+        if rows <= later:
+            return list(parts)[position:]
+    return []

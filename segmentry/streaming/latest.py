@@ -14,9 +14,9 @@ from segmentry.streaming.feeds import UNTIL_CAUGHT_UP
 SCHEMA = "parcelid bigint, transaction_id bigint, tdate date, logerror double"
 
 
-def latest_transactions_table(spark: SparkSession, folder: str, buckets: int = 256) -> MergedTable:
+def latest_transactions_table(spark: SparkSession, folder: str) -> MergedTable:
     """The stored table, which has one row per parcel."""
-    return MergedTable(spark, f"{folder}/latest_transactions", SCHEMA, "parcelid", buckets)
+    return MergedTable(spark, f"{folder}/latest_transactions", SCHEMA, _latest)
 
 
 def track_latest_transactions(
@@ -29,7 +29,7 @@ def track_latest_transactions(
     """
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        table.merge(batch_no, _latest(batch), _latest)
+        table.merge(batch_no, _latest(batch))
 
     writer = as_transactions(feed).writeStream.foreachBatch(upsert).trigger(**trigger)
     return writer.start(checkpointLocation=f"{table.path}/progress")

@@ -4,13 +4,16 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from segmentry.operators.aggregates import aggregate, pooled_mean, squares_between
 from segmentry.plans.properties.acquire import as_transactions
 from segmentry.plans.properties.domain import in_counties
+from segmentry.scratch import stage_bucketed
+from segmentry.session import shuffle_partitions
 from segmentry.sources.merged_table import MergedTable
 from segmentry.streaming.feeds import UNTIL_CAUGHT_UP
 
@@ -32,7 +35,7 @@ _GROUP = ["county", "month_start"]
 
 def monthly_error_table(spark: SparkSession, folder: str) -> MergedTable:
     """The stored moments of each county and month; ``squares`` are those about the mean."""
-    return MergedTable(spark, f"{folder}/monthly_county_error", SCHEMA, "county", buckets=1)
+    return MergedTable(spark, f"{folder}/monthly_county_error", SCHEMA, _pool)
 
 
 def track_monthly_errors(
@@ -44,24 +47,26 @@ def track_monthly_errors(
 ) -> StreamingQuery:
     """Start adding every transaction, once, to the moments of its county and month.
 
-    A batch is reduced per parcel and month before it meets the properties, so a much-traded parcel
-    is a few rows in that join. The first start fixes ``state_partitions`` for good, by default to
-    the session's shuffle partitions, so choose it for the size that the feed will reach.
+    The properties are read once per start, into a map from parcel to county that is bucketed for
+    the join. A batch is reduced per parcel and month before it meets that map, so a much-traded
+    parcel is a few rows. The first start fixes ``state_partitions`` for good, by default to the
+    session's shuffle partitions, so choose it for the size that the feed will reach.
     """
-    counties = in_counties(properties).select("parcelid", "county")
+    spark = feed.sparkSession
+    partitions = state_partitions or shuffle_partitions(spark)
+    located = in_counties(properties).select("parcelid", "county")
+    counties = stage_bucketed(located, "parcelid", partitions)
 
     def update(batch: DataFrame, batch_no: int) -> None:
         per_parcel = _moments(batch, ["parcelid", "month_start"])
-        table.merge(batch_no, _pool(per_parcel.join(counties, "parcelid")), _pool)
+        table.merge(batch_no, _pool(per_parcel.join(counties, "parcelid")))
 
     errors = as_transactions(feed).selectExpr(
         "transaction_id", "parcelid", "trunc(tdate, 'month') AS month_start", "logerror"
     )
-    writer = _first_deliveries(errors).writeStream.outputMode("update").foreachBatch(update)
-    spark = feed.sparkSession
+    writer = _first_deliveries(errors).writeStream.foreachBatch(update)
     settings = {name: spark.conf.get(name, value) for name, value in STATE_STORE_SETTINGS.items()}
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    settings["spark.sql.shuffle.partitions"] = str(partitions)
     with _while_starting(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=f"{table.path}/progress")
 
@@ -80,14 +85,16 @@ def monthly_error_report(table: MergedTable) -> DataFrame:
 
 
 def _first_deliveries(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once, in the batch that first delivers it.
+    """Each transaction once, in the batch that first delivers it. The state holds only its id.
 
-    ``dropDuplicates`` would shuffle all copies of a row to one task, whereas an aggregate merges
-    them beforehand. A row is new if the current batch is both the first and the last to hold it.
+    ``dropDuplicates`` sends all copies to one task, so each task first thins out those it reads.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*stream.columns).agg(is_new.alias("_is_new")).where("_is_new")
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["transaction_id"], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(["transaction_id"])
 
 
 def _moments(transactions: DataFrame, by: Sequence[str]) -> DataFrame:

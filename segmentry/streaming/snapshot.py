@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,12 @@ FIRST_DAY, LAST_DAY = date(STUDY_YEAR, 1, 1), date(STUDY_YEAR, 12, 31)
 
 
 def snapshot_table(
-    spark: SparkSession,
-    folder: str,
-    buckets: int = 256,
-    property_schema: str = "fips bigint, regionidzip bigint",
+    spark: SparkSession, folder: str, property_schema: str = "fips bigint, regionidzip bigint"
 ) -> MergedTable:
     """The stored sales, with those property columns that ``property_schema`` names."""
     schema = f"{SALE_SCHEMA}, {property_schema}"
-    return MergedTable(spark, f"{folder}/merged_snapshot", schema, "parcelid", buckets)
+    latest = partial(latest_per_key, key="parcelid", time="tdate")
+    return MergedTable(spark, f"{folder}/merged_snapshot", schema, latest)
 
 
 def merge_transactions(
@@ -42,7 +41,7 @@ def merge_transactions(
     in_year = sales.tdate <= LAST_DAY
     details = [c for c in sales.columns if c not in ("parcelid", "tdate")]
     changes = sales.withColumns({c: F.when(in_year, sales[c]) for c in details})
-    table.merge(batch_no, changes, lambda rows: latest_per_key(rows, "parcelid", "tdate"))
+    table.merge(batch_no, changes)
 
 
 def merge_batches(table: MergedTable, batches: Iterable[DataFrame], properties: DataFrame) -> None:

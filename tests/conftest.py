@@ -71,7 +71,6 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     monkeypatch.setattr("segmentry.operators.quantiles.MAX_SORTED_ROWS", 20)
     monkeypatch.setattr("segmentry.operators.quantiles.PARTS_PER_CELL", 8)
     monkeypatch.setattr("segmentry.operators.duplicates.COPIES_PER_PORTION", 7)
-    monkeypatch.setattr("segmentry.sources.merged_table.MAX_BROADCAST_CHANGES", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -1,6 +1,7 @@
 """The incremental jobs, fed with late, repeated and shuffled rows and restarted along the way."""
 
 import random
+import shutil
 from datetime import date
 
 import pytest
@@ -44,7 +45,7 @@ def deliver(spark, tmp_path):
 
 
 def test_latest_transactions(spark, odd_dir, tmp_path, deliver):
-    table = latest.latest_transactions_table(spark, str(tmp_path), buckets=3)
+    table = latest.latest_transactions_table(spark, str(tmp_path))
     deliver("predictions_2017", lambda feed: latest.track_latest_transactions(feed, table))
     expected = f"""
         SELECT parcelid, transaction_id, tdate, logerror FROM ({LATEST_TRANSACTION_PER_PARCEL})
@@ -68,6 +69,23 @@ def test_monthly_errors_count_each_transaction_once(spark, odd_dir, tmp_path, de
     assert all(spark.conf.get(name, None) is None for name in monthly.STATE_STORE_SETTINGS)
 
 
+def test_monthly_errors_read_the_tax_roll_only_at_the_start(spark, odd_dir, tmp_path):
+    tables = shutil.copytree(odd_dir, tmp_path / "tables")
+    (tmp_path / "feed").mkdir()
+    table = monthly.monthly_error_table(spark, str(tmp_path))
+    feed = read_feed(spark, str(tmp_path / "feed"), "predictions_2017")
+    properties, trigger = load_properties(spark, str(tables)), {"processingTime": "0 seconds"}
+    stream = monthly.track_monthly_errors(feed, properties, table, trigger, state_partitions=2)
+    try:
+        (tables / "properties_2017.parquet").unlink()
+        (tables / "predictions_2017.parquet").rename(tmp_path / "feed" / "all.parquet")
+        while table.last_batch() < 0:
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert not monthly.monthly_error_report(table).isEmpty()
+
+
 def test_customers_are_labelled_once_by_the_stored_model(spark, odd_dir, tmp_path, deliver):
     folder = str(tmp_path)
     mall.publish_mall_segmentation(spark, odd_dir, folder)
@@ -82,7 +100,7 @@ def test_customers_are_labelled_once_by_the_stored_model(spark, odd_dir, tmp_pat
 
 @pytest.mark.usefixtures("any_size")
 def test_a_merged_snapshot_equals_a_rebuilt_one(spark, odd_dir, tmp_path, deliver):
-    table = snapshot.snapshot_table(spark, str(tmp_path), buckets=3)
+    table = snapshot.snapshot_table(spark, str(tmp_path))
     properties = load_properties(spark, odd_dir)
     deliver("predictions_2017", lambda feed: snapshot.track_snapshot(feed, properties, table))
     expected = f"""{WITH_SALES}
@@ -92,7 +110,7 @@ def test_a_merged_snapshot_equals_a_rebuilt_one(spark, odd_dir, tmp_path, delive
 
 
 def test_batches_add_replace_and_delete_for_good(spark, odd_dir, tmp_path):
-    table = snapshot.snapshot_table(spark, str(tmp_path), buckets=2)
+    table = snapshot.snapshot_table(spark, str(tmp_path))
     properties = load_properties(spark, odd_dir)
     batches = []
     for transaction_id, day, stored in [
