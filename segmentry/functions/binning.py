@@ -1,5 +1,6 @@
 """Bins with given edges or of equal width."""
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -25,7 +26,11 @@ def cut(column: Column | str, edges: Sequence[float]) -> Column:
 def equal_width_bin(
     column: Column | str, low: Column | str, high: Column | str, bins: int
 ) -> Column:
-    """The 0-based bin of a value between ``low`` and ``high``; only the last bin is closed."""
+    """The 0-based bin of a value between ``low`` and ``high``; only the last bin is closed.
+
+    The infinities have bins of their own, -1 and ``bins``. Null and NaN have none.
+    """
     value, start, end = as_column(column), as_column(low), as_column(high)
-    position = F.try_divide((value - start) * bins, end - start)
-    return F.when(value.isNotNull(), F.least(position, F.lit(bins - 1))).cast("int")
+    position = F.least(F.try_divide((value - start) * bins, end - start), F.lit(bins - 1))
+    outer = F.when(value == -math.inf, -1).when(value == math.inf, bins)
+    return outer.when(value < math.inf, position).cast("int")

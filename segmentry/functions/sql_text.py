@@ -23,6 +23,11 @@ def double(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def finite(name: str) -> str:
+    """A numeric column as a double that is null where it would be infinite or NaN."""
+    return f"IF(abs(double({quote(name)})) < double('inf'), double({quote(name)}), NULL)"
+
+
 def as_column(column: Column | str) -> Column:
     """The column of that name, or the expression itself."""
     return F.col(quote(column)) if isinstance(column, str) else column

@@ -2,7 +2,8 @@
 
 Conventions:
 
-* Null is the only missing value; ``columns.nan_to_null`` converts tables that use NaN.
+* Null is the missing value. Counts of gaps, summaries, pruning and filling take NaN for missing
+  too; for all else, ``columns.nan_to_null`` converts tables that use it.
 * ``by`` names grouping columns. Statistics leave out rows whose group is null.
 * Statistics of many columns come as a long table with one row per ``column_name``.
 * Operators that learn something do so from the rows ``fit_on``, and apply it to all rows.

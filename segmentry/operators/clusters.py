@@ -47,11 +47,17 @@ def cluster_profile(
     features: Sequence[str],
     by: Sequence[str] = (),
     weight: str = "1",
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Each cluster's ``n_observations``, ``mean_<column>``, and ``inertia`` in ``features``."""
-    means = [f"{pooled_mean(weight, quote(c))} AS {quote(f'mean_{c}')}" for c in columns]
-    measures = [f"sum({weight}) AS n_observations", *means, inertia_measure(features, weight)]
-    return aggregate(labelled, [*by, "cluster"], measures)
+    """Each cluster's ``n_observations``, ``mean_<column>``, and ``inertia`` in ``features``.
+
+    The columns ``also`` were not clustered on and may have gaps, so ``n_<column>`` counts their
+    values beside their means.
+    """
+    counts = [f"sum(IF({quote(c)} IS NULL, 0, {weight})) AS {quote(f'n_{c}')}" for c in also]
+    means = [f"{pooled_mean(weight, quote(c))} AS {quote(f'mean_{c}')}" for c in (*columns, *also)]
+    measures = [f"sum({weight}) AS n_observations", *counts, *means]
+    return aggregate(labelled, [*by, "cluster"], [*measures, inertia_measure(features, weight)])
 
 
 def inertia_measure(features: Sequence[str], weight: str = "1") -> str:

@@ -18,6 +18,12 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"The table lacks the columns: {', '.join(lacking)}")
 
 
+def require_unused(df: DataFrame, name: str) -> None:
+    """Refuse to add a result column that would replace, or double, one of the table's own."""
+    if name.lower() in map(str.lower, df.columns):
+        raise ValueError(f"The result has a column {name}; rename that of the table first")
+
+
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """The names of the numeric columns, in table order."""
     numeric = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
@@ -84,10 +90,19 @@ def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
-def nan_to_null(df: DataFrame) -> DataFrame:
-    """Turn NaN into null in every floating-point column."""
-    floating = [name for name, kind in df.dtypes if kind in ("double", "float")]
-    return with_formulas(df, {c: f"IF(isnan({quote(c)}), NULL, {quote(c)})" for c in floating})
+def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Turn NaN into null in the floating-point ones among ``columns``, by default among all."""
+    names = df.columns if columns is None else list(columns)
+    values = dict(zip(names, present_values(df, names), strict=True))
+    return with_formulas(df, {c: value for c, value in values.items() if value != quote(c)})
+
+
+def present_values(df: DataFrame, columns: Iterable[str]) -> list[str]:
+    """SQL for each column's value that is null wherever it is missing, so also for NaN."""
+    floating = {name: kind for name, kind in df.dtypes if kind in ("double", "float")}
+    return [
+        f"nanvl({quote(c)}, {floating[c]}(NULL))" if c in floating else quote(c) for c in columns
+    ]
 
 
 def ratio_features(df: DataFrame, ratios: Mapping[str, tuple[str, str]]) -> DataFrame:

@@ -1,7 +1,8 @@
 """The tables behind plots: histograms, box plots, density grids and samples of single points.
 
 Their size depends on the number of bins and groups, never on the number of rows. Equal-width bins
-span a column's smallest to greatest value; if those are equal, they move 0.5 outward.
+span a column's smallest to greatest finite value; if those are equal, they move 0.5 outward. Where
+infinities occur, they are counted apart, in a bin -1 or in one after the last.
 """
 
 from collections.abc import Sequence
@@ -12,14 +13,15 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.binning import equal_width_bin
 from segmentry.functions.scalar import seeded_md5
-from segmentry.functions.sql_text import double, quote, text
+from segmentry.functions.sql_text import double, finite, quote, text
 from segmentry.operators.aggregates import aggregate, group_size
+from segmentry.operators.columns import require_unused
 from segmentry.operators.filters import filter_not_null
 from segmentry.operators.joins import join_inner, with_summary
-from segmentry.operators.ordering import top_per_group
+from segmentry.operators.ordering import number_rows, top_per_group
 from segmentry.operators.outliers import FENCE_TOLERANCE, lower_fence, upper_fence
 from segmentry.operators.quantiles import QUARTILES, named_quantiles
-from segmentry.operators.reshape import name_columns, stack_numbers, with_all_columns
+from segmentry.operators.reshape import name_columns, stack_numbers, stack_values, with_all_columns
 from segmentry.scratch import hold
 
 # Whiskers reach at most this many interquartile ranges beyond the box.
@@ -35,15 +37,36 @@ def histogram(
     ranges = hold(aggregate(values, keys, _range_measures("value", "")))
     bin_no = equal_width_bin("value", "_low", "_high", bins)
     binned = join_inner(values, ranges, keys).withColumn("bin_no", bin_no)
-    counts = group_size(binned, [*keys, "bin_no"])
-    all_bins = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
-    return name_columns(all_bins.join(counts, [*keys, "bin_no"], "left"), columns).selectExpr(
+    zeros = ranges.where("_low IS NOT NULL").selectExpr(
+        "*", f"explode(sequence(0, {bins - 1})) AS bin_no", "0 AS n"
+    )
+    cell = [*map(quote, keys), "_low", "_high", "bin_no"]
+    ones = binned.selectExpr(*cell, "1 AS n")
+
+    def edge(number: str) -> str:
+        outer = f"CASE bin_no WHEN -1 THEN double('-inf') WHEN {bins} THEN double('inf')"
+        return f"{outer} ELSE _low + {number} * (_high - _low) / {bins} END"
+
+    counts = ones.unionByName(zeros).groupBy(*cell).agg(F.sum("n").alias("n"))
+    return name_columns(counts, columns).selectExpr(
         *map(quote, by),
         "column_name",
         "bin_no",
-        f"_low + bin_no * (_high - _low) / {bins} AS lower_edge",
-        f"_low + (bin_no + 1) * (_high - _low) / {bins} AS upper_edge",
-        "coalesce(n, 0) AS n",
+        f"{edge('bin_no')} AS lower_edge",
+        f"{edge('(bin_no + 1)')} AS upper_edge",
+        "n",
+    )
+
+
+def bar_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The count ``n`` of each ``value_text``, and its ``bin_no`` from 0 in code point order.
+
+    This is the histogram of a column that is not numeric. It has a bin for every distinct value.
+    """
+    values = stack_values(df, [f"string({quote(c)})" for c in columns])
+    bars = number_rows(group_size(values, values.columns), ["value"], "place", ["column_no"])
+    return name_columns(bars, columns).selectExpr(
+        "column_name", "place - 1 AS bin_no", "value AS value_text", "n"
     )
 
 
@@ -75,7 +98,7 @@ def bin_columns(
     df: DataFrame, columns: Sequence[str], bins: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``<column>_bin``, the equal-width bin within the range of the row's group."""
-    measures = [m for i, c in enumerate(columns) for m in _range_measures(f"double({quote(c)})", i)]
+    measures = [m for i, c in enumerate(columns) for m in _range_measures(c, i)]
     ranges = aggregate(df, by, measures)
     binned = with_summary(df, ranges, by).withColumns(
         {
@@ -134,10 +157,12 @@ def sample_by_group(
     df: DataFrame, key: str, by: Sequence[str], size: int, seed: int | str
 ) -> DataFrame:
     """The ``size`` rows of each group whose key hashes lowest, out of ``n_in_group``."""
-    drawn = top_per_group(df, by, [seeded_md5(seed, key), key], size).drop("place")
+    require_unused(df, "n_in_group")
+    drawn = top_per_group(df, by, [seeded_md5(seed, key), key], size, "_place").drop("_place")
     return drawn.join(aggregate(df, by, ["count(*) AS n_in_group"]), list(by))
 
 
-def _range_measures(value: str, tag: int | str) -> list[str]:
+def _range_measures(column: str, tag: int | str) -> list[str]:
+    value = finite(column)
     widening = f"IF(min({value}) = max({value}), 0.5D, 0D)"
     return [f"min({value}) - {widening} AS _low{tag}", f"max({value}) + {widening} AS _high{tag}"]

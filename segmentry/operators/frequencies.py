@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from segmentry.functions.sql_text import as_column, quote
 from segmentry.operators.aggregates import aggregate, group_size, sorted_levels
-from segmentry.operators.columns import numeric_columns, select_columns
+from segmentry.operators.columns import nan_to_null, numeric_columns, select_columns
 from segmentry.operators.filters import filter_not_null
 from segmentry.operators.ordering import number_rows, top_per_group
 from segmentry.operators.reshape import name_columns, stack_typed
@@ -47,20 +47,23 @@ def top_values(df: DataFrame, columns: Sequence[str] | None = None, k: int = 10)
 
 def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
     """The most frequent present value of each column that has one; the smallest wins a tie."""
-    top, slots = _most_frequent(df, columns, 1, keep_null=False)
+    top, slots = _most_frequent(nan_to_null(df, columns), columns, 1, keep_null=False)
     return {columns[row.column_no]: row[slots[row.column_no]] for row in top.collect()}
 
 
 def crosstab(df: DataFrame, rows: str, columns: str) -> DataFrame:
     """The count ``n`` for every level of ``rows`` with every level of ``columns``, zeros included.
 
-    Rows that lack either value are left out. ``rows`` may have any number of levels; for those of
-    ``columns`` see ``sorted_levels``.
+    Rows that lack either value are left out. Either side may have any number of levels; for those
+    of the side with fewer see ``sorted_levels``.
     """
     observed = hold(group_size(df, [rows, columns]))
-    levels = F.lit(sorted_levels(observed, columns)).cast(ArrayType(df.schema[columns].dataType))
-    zeros = select_columns(observed, [rows]).distinct().select("*", F.explode(levels), F.lit(0))
-    return aggregate(observed.union(zeros), [rows, columns], ["sum(n) AS n"])
+    n_rows, n_columns = observed.agg(*[F.count_distinct(quote(c)) for c in (rows, columns)]).first()
+    long, short = (rows, columns) if n_rows >= n_columns else (columns, rows)
+    levels = F.lit(sorted_levels(observed, short)).cast(ArrayType(df.schema[short].dataType))
+    grid = select_columns(observed, [long]).distinct().withColumn(short, F.explode(levels))
+    cells = observed.unionByName(grid.withColumn("n", F.lit(0)))
+    return aggregate(cells, [rows, columns], ["sum(n) AS n"])
 
 
 def _most_frequent(

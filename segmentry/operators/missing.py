@@ -7,8 +7,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.sql_text import as_column, double, quote
-from segmentry.operators.columns import drop_columns, with_formulas
+from segmentry.functions.sql_text import as_column, double, finite, quote
+from segmentry.operators.columns import drop_columns, nan_to_null, present_values, with_formulas
 from segmentry.operators.filters import FitOn, filter_not_null, rows_to_fit
 from segmentry.operators.frequencies import modes
 from segmentry.operators.profile import row_null_count, table_info
@@ -35,12 +35,13 @@ def drop_sparse_columns(df: DataFrame, share: float = 0.5, fit_on: FitOn = None)
 def drop_sparse_rows(df: DataFrame, share: float = 0.75, ignore: Sequence[str] = ()) -> DataFrame:
     """Keep the rows that have values in at least ``share`` of the columns outside ``ignore``."""
     counted = [c for c in df.columns if c not in ignore]
-    return df.where(row_null_count(counted) <= len(counted) - required_values(share, len(counted)))
+    gaps_allowed = len(counted) - required_values(share, len(counted))
+    return df.where(row_null_count(df, counted) <= gaps_allowed)
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Keep the rows without any null."""
-    return filter_not_null(df, df.columns)
+    """Keep the rows without any missing value."""
+    return filter_not_null(df, df.columns).dropna()
 
 
 def prune_missing(
@@ -57,8 +58,8 @@ def prune_missing(
 
 
 def fill_constant(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:
-    """Fill each column's nulls. A fractional value widens a whole-number column to double."""
-    return df.withColumns(
+    """Fill each column's gaps. A fractional value widens a whole-number column to double."""
+    return nan_to_null(df, values).withColumns(
         {c: F.coalesce(as_column(c), F.lit(value)) for c, value in values.items()}
     )
 
@@ -70,7 +71,7 @@ def impute(
     mode: Sequence[str] = (),
     fit_on: FitOn = None,
 ) -> DataFrame:
-    """Fill the nulls of the listed columns with their mean, exact median or most frequent value.
+    """Fill the gaps of the listed columns with their mean, exact median or most frequent value.
 
     Columns filled by mean or median become doubles, and infinities count in both. The smallest
     mode wins a tie. A column without values to learn from keeps its nulls.
@@ -79,12 +80,22 @@ def impute(
     means, medians, most_frequent = concurrently(
         df.sparkSession,
         lambda: _means(known, mean) if mean else {},
-        lambda: _medians(known, median) if median else {},
+        lambda: column_medians(known, median) if median else {},
         lambda: modes(known, mode) if mode else {},
     )
-    averages = means | medians
-    formulas = {c: f"coalesce({quote(c)}, {double(averages.get(c))})" for c in (*mean, *median)}
-    return with_formulas(fill_constant(df, most_frequent), formulas)
+    return fill_numbers(fill_constant(df, most_frequent), means | medians)
+
+
+def fill_numbers(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
+    """Make each column a double and fill its gaps; the value None leaves them null."""
+    gaps = zip(values.items(), present_values(df, values), strict=True)
+    return with_formulas(df, {c: f"coalesce({own}, {double(fill)})" for (c, fill), own in gaps})
+
+
+def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The exact median of each column, infinities counted; None for one without values."""
+    medians = named_quantiles(stack_numbers(df, columns), ["column_no"], {"median": 0.5})
+    return dict.fromkeys(columns) | {columns[r.column_no]: r.median for r in medians.collect()}
 
 
 def impute_mean(df: DataFrame, columns: Sequence[str], fit_on: FitOn = None) -> DataFrame:
@@ -104,22 +115,18 @@ def impute_mode(df: DataFrame, columns: Sequence[str], fit_on: FitOn = None) ->
 
 def cap_infinite(df: DataFrame, columns: Sequence[str], fit_on: FitOn = None) -> DataFrame:
     """Replace positive infinity with the column's largest finite value."""
-    names = [quote(c) for c in columns]
-    largest = [f"max({c}) FILTER (WHERE abs({c}) < double('inf'))" for c in names]
-    caps = rows_to_fit(df, fit_on).selectExpr(*largest).first()
-    return with_formulas(
-        df,
-        {
-            column: f"IF({name} = double('inf'), {double(cap)}, {name})"
-            for column, name, cap in zip(columns, names, caps, strict=True)
-        },
-    )
+    caps = rows_to_fit(df, fit_on).selectExpr(*[f"max({finite(c)})" for c in columns]).first()
+    return replace_infinite(df, dict(zip(columns, caps, strict=True)))
 
 
-def _means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    return df.selectExpr(*[f"avg({quote(c)}) AS {quote(c)}" for c in columns]).first().asDict()
+def replace_infinite(df: DataFrame, caps: Mapping[str, float | None]) -> DataFrame:
+    """Replace positive infinity with each column's given cap."""
+    formulas = {
+        c: f"IF({quote(c)} = double('inf'), {double(cap)}, {quote(c)})" for c, cap in caps.items()
+    }
+    return with_formulas(df, formulas)
 
 
-def _medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    medians = named_quantiles(stack_numbers(df, columns), ["column_no"], {"median": 0.5})
-    return {columns[row.column_no]: row.median for row in medians.collect()}
+def _means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    means = df.selectExpr(*[f"avg({value})" for value in present_values(df, columns)]).first()
+    return dict(zip(columns, means, strict=True))

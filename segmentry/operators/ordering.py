@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentry.functions.sql_text import as_column, quote
-from segmentry.operators.columns import select_columns
+from segmentry.operators.columns import require_unused, select_columns
 from segmentry.operators.filters import filter_not_null
 from segmentry.operators.joins import join_inner, join_lookups
 from segmentry.operators.reshape import stack_numbers
@@ -25,22 +25,26 @@ def head(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     return df.orderBy(as_column(key)).limit(n)
 
 
-def top_per_group(df: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group, with their ``place`` from 1.
+def top_per_group(
+    df: DataFrame, by: Sequence[str], order: Order, k: int, name: str = "place"
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the new column ``name``.
 
     Spark cuts every task's share of a group to ``k`` rows before the shuffle, but only for a
     small ``k``. A larger one takes the distributed numbering.
     """
+    require_unused(df, name)
+    place = as_column(name)
     if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        numbered = number_rows(df, order, "place", by).where(f"place <= {k}")
-        return numbered.withColumn("place", F.expr("int(place)"))
+        numbered = number_rows(df, order, name, by)
+        return numbered.where(place <= k).withColumn(name, place.cast("int"))
     window = Window.partitionBy(*map(quote, by)).orderBy(*map(as_column, order))
-    numbered = filter_not_null(df, by).withColumn("place", F.row_number().over(window))
-    return numbered.where(f"place <= {k}")
+    return filter_not_null(df, by).withColumn(name, F.row_number().over(window)).where(place <= k)
 
 
 def number_rows(df: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group from 1, in one shuffle. ``order`` must leave no ties."""
+    """Number each group's rows from 1, in one shuffle. Only equal rows may tie in ``order``."""
+    require_unused(df, name)
     ranged = _sorted_ranges(df, order, by, weight="1")
     return ranged.selectExpr(
         *map(quote, df.columns), f"_earlier + (_serial - _first) + 1 AS {quote(name)}"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from segmentry.functions.scalar import exact_percentage
 from segmentry.functions.sql_text import quote, text
 from segmentry.operators.aggregates import aggregate
-from segmentry.operators.columns import numeric_columns
+from segmentry.operators.columns import numeric_columns, present_values
 from segmentry.operators.frequencies import modes, top_values
 from segmentry.operators.joins import with_summary
 from segmentry.operators.quantiles import QUARTILES, named_quantiles
@@ -30,14 +30,16 @@ class Profile(NamedTuple):
     top_values: DataFrame
 
 
-def table_info(df: DataFrame) -> DataFrame:
+def table_info(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``column_name``, ``data_type``, ``n_rows``, ``n_present`` and ``n_missing``, in one pass."""
-    counts = ", ".join(f"count({quote(c)})" for c in df.columns)
-    names, types = (", ".join(map(text, part)) for part in zip(*df.dtypes, strict=True))
+    described = {name: kind for name, kind in df.dtypes if name not in by}
+    counts = ", ".join(f"count({value})" for value in present_values(df, described))
+    names, types = (", ".join(map(text, part)) for part in (described, described.values()))
     return (
-        df.selectExpr("count(*) AS n_rows", f"array({counts}) AS counts")
-        .selectExpr("n_rows", "posexplode(counts) AS (position, n_present)")
+        aggregate(df, by, ["count(*) AS n_rows", f"array({counts}) AS counts"])
+        .selectExpr(*map(quote, by), "n_rows", "posexplode(counts) AS (position, n_present)")
         .selectExpr(
+            *map(quote, by),
             f"array({names})[position] AS column_name",
             f"array({types})[position] AS data_type",
             "n_rows",
@@ -67,9 +69,10 @@ def column_completeness(df: DataFrame) -> DataFrame:
     return nulls_by_col(df).select("column_name", "n_present", "pct_present", "n_missing")
 
 
-def row_null_count(columns: Sequence[str]) -> Column:
-    """How many of the columns are null in a row."""
-    terms = [f"int({quote(c)} IS NULL)" for c in columns] or ["0"]
+def row_null_count(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """How many of a table's ``columns``, by default of all, are missing in a row."""
+    values = present_values(df, df.columns if columns is None else columns)
+    terms = [f"int({value} IS NULL)" for value in values] or ["0"]
     while len(terms) > 1:
         # Adding in pairs keeps the expression shallow however wide the table is.
         terms = [f"({' + '.join(terms[i : i + 2])})" for i in range(0, len(terms), 2)]
@@ -78,7 +81,7 @@ def row_null_count(columns: Sequence[str]) -> Column:
 
 def nulls_by_row(df: DataFrame) -> DataFrame:
     """How many rows, ``num_rows``, lack ``num_cols_missing`` values, or ``pct_cols_missing``."""
-    counts = df.groupBy(row_null_count(df.columns).alias("num_cols_missing")).count()
+    counts = df.groupBy(row_null_count(df).alias("num_cols_missing")).count()
     return counts.selectExpr(
         "num_cols_missing",
         f"100 * num_cols_missing / {len(df.columns)} AS pct_cols_missing",

@@ -1,8 +1,8 @@
 """Min-max and standard scaling of plain numeric columns.
 
-Both compute (x - offset) / span. A span of 0 counts as 1, nothing is clipped, null stays null, and
-a column without values to learn from becomes null. ``suffix`` names the scaled columns; without
-one they replace the originals.
+Both compute (x - offset) / span, learned from the finite values. A span of 0 counts as 1, nothing
+is clipped, null and the infinities stay as they are, and a column without values to learn from
+becomes null. ``suffix`` names the scaled columns; without one they replace the originals.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from segmentry.functions.sql_text import double, quote
+from segmentry.functions.sql_text import double, finite, quote
 from segmentry.operators.aggregates import aggregate, pooled_mean, squares_between
 from segmentry.operators.columns import with_formulas
 from segmentry.operators.filters import FitOn, rows_to_fit
@@ -43,7 +43,7 @@ def fit_minmax(df: DataFrame, columns: Sequence[str]) -> Scaler:
 
 
 def fit_standard(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> Scaler:
-    """A scaler that gives each column mean 0 and population variance 1.
+    """A scaler that gives each column's finite values mean 0 and population variance 1.
 
     ``weight`` is a SQL expression for how many rows a row stands for.
     """
@@ -87,14 +87,12 @@ def _fit(df: DataFrame, columns: Sequence[str], scale: Callable[[str], str]) ->
 
 
 def _range_scale(column: str) -> str:
-    value = f"double({quote(column)})"
-    finite = f"IF(abs({value}) < double('inf'), {value}, NULL)"
-    low, high = f"min({finite})", f"max({finite})"
+    low, high = f"min({finite(column)})", f"max({finite(column)})"
     return f"array({low}, IF({low} = {high}, 1D, {high} - {low}))"
 
 
 def _standard_scale(column: str, weight: str | None) -> str:
-    value = f"double({quote(column)})"
+    value = finite(column)
     mean, deviation = f"avg({value})", f"stddev_pop({value})"
     if weight:
         total = f"sum({weight}) FILTER (WHERE {value} IS NOT NULL)"

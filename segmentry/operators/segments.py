@@ -27,11 +27,13 @@ class Segmentation:
         scaled, features = _with_scaled_copies(df, self.scaler)
         return clusters.kmeans_assign(scaled, features, self.centres).drop(*features)
 
-    def profile(self, df: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
-        """The ``cluster_profile`` of the model's features."""
+    def profile(
+        self, df: DataFrame, by: Sequence[str] = (), weight: str = "1", also: Sequence[str] = ()
+    ) -> DataFrame:
+        """The ``cluster_profile`` of the model's features, and of the further columns ``also``."""
         scaled, features = _with_scaled_copies(df, self.scaler)
         labelled = clusters.kmeans_assign(scaled, features, self.centres)
-        return clusters.cluster_profile(labelled, self.scaler.columns, features, by, weight)
+        return clusters.cluster_profile(labelled, self.scaler.columns, features, by, weight, also)
 
     def save(self, spark: SparkSession, file: str) -> None:
         """Store the model as one JSON file."""
@@ -67,6 +69,12 @@ class Segmenter:
         scaled = self.scaler.transform(self.points)
         return Segmentation(self.scaler, kmeans_fit(scaled, self.scaler.columns, k, "n").centres)
 
+    def fit_each(self, ks: Sequence[int]) -> dict[int, Segmentation]:
+        """The segmentation for each number of centres; all share the same passes."""
+        scaled = self.scaler.transform(self.points)
+        models = clusters.elbow_models(scaled, {"all": self.scaler.columns}, ks, "n")["all"]
+        return {k: Segmentation(self.scaler, model.centres) for k, model in models.items()}
+
     def fit_at_bend(self, ks: Sequence[int]) -> Segmentation:
         """The segmentation whose number of centres lies at the bend of the elbow curve."""
         scaled = self.scaler.transform(self.points)

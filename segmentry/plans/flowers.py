@@ -8,7 +8,8 @@ from segmentry.plans import job
 from segmentry.sources.tables import load_table
 
 SEPAL = ["sepal_length", "sepal_width"]
-MEASUREMENTS = [*SEPAL, "petal_length", "petal_width"]
+PETAL = ["petal_length", "petal_width"]
+MEASUREMENTS = [*SEPAL, *PETAL]
 CLUSTERS = 3
 CLUSTER_COUNTS_TRIED = range(1, 12)
 
@@ -27,6 +28,13 @@ def flower_sepal_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmenter.fit(CLUSTERS).transform(segmenter.points).select("cluster", *SEPAL, "n")
 
 
+@job
+def sepal_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train flowers' sepal clusters, described also by the petals that they ignore."""
+    train = _split_flowers(spark, data_dir).where(IS_TRAIN)
+    return Segmenter(train, SEPAL).fit(CLUSTERS).profile(train, also=PETAL)
+
+
 @job
 def flower_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three clusters of the train flowers on all four measurements, described in centimetres."""

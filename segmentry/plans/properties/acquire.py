@@ -2,16 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from segmentry.functions.predicates import first_match
 from segmentry.operators.aggregates import aggregate, group_max
+from segmentry.operators.columns import rename_columns
 from segmentry.operators.duplicates import duplicate_rows
 from segmentry.operators.filters import filter_date_range, filter_not_null, rows_by_key
 from segmentry.operators.joins import join_latest, join_lookups
 from segmentry.plans import job
 from segmentry.plans.properties.domain import STUDY_YEAR, in_counties, load_feed, load_properties
-from segmentry.sources.csv import write_csv
+from segmentry.scratch import stage
+from segmentry.sources.csv import read_csv, write_csv
 from segmentry.sources.parquet import output_folder, write_table
 from segmentry.sources.snapshots import cached_source, snapshot_name
 from segmentry.sources.tables import STRUCTURE_CODE_LISTS, load_table
@@ -27,6 +32,17 @@ CODE_LISTS = [
     "typeconstruction",
 ]
 
+# What can become of a transaction on its way into the snapshot; the first that applies counts.
+OUTCOMES = {
+    "no_parcel": "parcelid IS NULL",
+    "no_date": "transactiondate IS NULL",
+    "superseded": "transactiondate < latest",
+    f"outside_{STUDY_YEAR}": f"year(transactiondate) != {STUDY_YEAR}",
+    "no_property": "is_located IS NULL",
+    "no_coordinates": "NOT is_located",
+    "kept": "true",
+}
+
 
 def as_transactions(feed: DataFrame) -> DataFrame:
     """The feed's deliveries that name a parcel and a date, under the snapshot's column names."""
@@ -35,6 +51,37 @@ def as_transactions(feed: DataFrame) -> DataFrame:
     )
 
 
+def located_properties(properties: DataFrame) -> DataFrame:
+    """The properties that have both coordinates, with their id as ``property_id``."""
+    located = filter_not_null(properties, ["latitude", "longitude"])
+    return located.withColumnRenamed("id", "property_id")
+
+
+def with_descriptions(properties: DataFrame, data_dir: str, code_lists: Sequence[str]) -> DataFrame:
+    """Add the description from each code list, which is null for a null or unknown code."""
+    load = cache(partial(load_table, properties.sparkSession, data_dir))
+    keys, lookups = {}, []
+    for name in code_lists:
+        if name in STRUCTURE_CODE_LISTS:
+            # Looking all these lists up in their whole table lets them share one read of it.
+            keys[f"_{name}"] = F.expr(f"concat('{name} ', {name}typeid)")
+            listed = f"concat(codelist, ' ', typeid) AS _{name}", f"typedesc AS {name}desc"
+            lookups.append((load("structure_codes").selectExpr(*listed), [f"_{name}"]))
+        else:
+            lookups.append((load(f"{name}type"), [f"{name}typeid"]))
+    return join_lookups(properties.withColumns(keys), lookups).drop(*keys)
+
+
+def read_sales_export(spark: SparkSession, path: str) -> DataFrame:
+    """Sales from the CSV export of a database join, as data frame tools write it.
+
+    Such files start with an unnamed row number, write ``NA`` for gaps, and have two columns ``id``:
+    first the property's, then the transaction's.
+    """
+    names = {"id": "property_id", "id.1": "transaction_id", "transactiondate": "tdate"}
+    return rename_columns(read_csv(spark, path, row_id="export_row"), names)
+
+
 def sold_properties(feed: DataFrame, properties: DataFrame, since: date | None = None) -> DataFrame:
     """Each parcel's transactions on its latest date, with its property if that has coordinates.
 
@@ -43,9 +90,7 @@ def sold_properties(feed: DataFrame, properties: DataFrame, since: date | None =
     transactions = as_transactions(feed)
     if since:
         transactions = transactions.where(transactions.tdate >= since)
-    located = filter_not_null(properties, ["latitude", "longitude"])
-    located = located.withColumnRenamed("id", "property_id")
-    return join_latest(transactions, located, "parcelid", "tdate")
+    return join_latest(transactions, located_properties(properties), "parcelid", "tdate")
 
 
 def latest_sales(spark: SparkSession, data_dir: str, year: int | None = STUDY_YEAR) -> DataFrame:
@@ -71,8 +116,35 @@ def acquire_property_snapshot(
 
     A property whose code is null or unknown stays, with a null description.
     """
-    lookups = [(_code_list(spark, data_dir, name), [f"{name}typeid"]) for name in code_lists]
-    return join_lookups(latest_sales(spark, data_dir), lookups)
+    return with_descriptions(latest_sales(spark, data_dir), data_dir, code_lists)
+
+
+@job
+def audit_snapshot_losses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """For every transaction, whether the snapshot keeps it, or else the first reason why not.
+
+    Stores this audit, and the number of transactions and deliveries of each outcome.
+    """
+    feed, folder = load_feed(spark, data_dir), output_folder(spark, output_dir)
+    located = load_properties(spark, data_dir).selectExpr(
+        "parcelid", "latitude IS NOT NULL AND longitude IS NOT NULL AS is_located"
+    )
+    latest = aggregate(feed, ["parcelid"], ["max(transactiondate) AS latest"])
+    parcels = stage(latest.join(located, "parcelid", "left"))
+    outcome = first_match({name: F.expr(condition) for name, condition in OUTCOMES.items()})
+    deliveries = join_lookups(feed, [(parcels, ["parcelid"])]).select(
+        F.col("id").alias("transaction_id"),
+        "parcelid",
+        F.col("transactiondate").alias("tdate"),
+        outcome.alias("outcome"),
+    )
+    counted = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("n_deliveries"))
+    audit = write_table(counted, folder, "snapshot_audit")
+    totals = ["count(*) AS n_transactions", "sum(n_deliveries) AS n_deliveries"]
+    write_table(aggregate(audit, ["outcome"], totals), folder, "snapshot_outcomes")
+    return audit.select("transaction_id", "parcelid", "tdate", "n_deliveries", "outcome")
 
 
 def request_sales_snapshot(
@@ -168,13 +240,3 @@ def listed_unsold_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = rows_by_key(properties, "parcelid", load_table(spark, data_dir, "unique_properties"))
     unsold = rows_by_key(listed, "parcelid", load_feed(spark, data_dir), exclude=True)
     return unsold.select("id", "parcelid", "fips", "regionidzip", "taxvaluedollarcnt")
-
-
-def _code_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A code list from its own table or, if it has none, from ``structure_codes``."""
-    if name not in STRUCTURE_CODE_LISTS:
-        return load_table(spark, data_dir, f"{name}type")
-    codes = load_table(spark, data_dir, "structure_codes")
-    return codes.where(codes.codelist == name).selectExpr(
-        f"typeid AS {name}typeid", f"typedesc AS {name}desc"
-    )

@@ -75,3 +75,18 @@ SELECT id, parcelid, fips, regionidzip, taxvaluedollarcnt
 FROM properties_2017
 SEMI JOIN unique_properties USING (parcelid) ANTI JOIN predictions_2017 USING (parcelid)
 """
+
+AUDIT_SNAPSHOT_LOSSES = """
+SELECT t.id AS transaction_id, parcelid, tdate, n_deliveries, CASE
+    WHEN parcelid IS NULL THEN 'no_parcel'
+    WHEN tdate IS NULL THEN 'no_date'
+    WHEN tdate < max(tdate) OVER (PARTITION BY parcelid) THEN 'superseded'
+    WHEN year(tdate) != 2017 THEN 'outside_2017'
+    WHEN p.id IS NULL THEN 'no_property'
+    WHEN latitude IS NULL OR longitude IS NULL THEN 'no_coordinates'
+    ELSE 'kept' END AS outcome
+FROM (
+    SELECT id, parcelid, transactiondate AS tdate, count(*) AS n_deliveries
+    FROM predictions_2017 GROUP BY ALL
+) t LEFT JOIN properties_2017 p USING (parcelid)
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.operators.aggregates import aggregate, moment_measures
+from segmentry.operators.aggregates import aggregate, moment_measures, pooled_mean
 from segmentry.operators.clusters import inertia_measure, kmeans_assign, kmeans_by_group
 from segmentry.operators.inference import anova_from_moments
 from segmentry.operators.joins import with_summary
@@ -15,12 +15,21 @@ from segmentry.plans import job
 from segmentry.plans.properties.acquire import latest_sales
 from segmentry.plans.properties.domain import COUNTIES, FLOOR_AREA, in_counties, load_properties
 from segmentry.plans.properties.hypotheses import ERROR_MOMENT_NAMES
-from segmentry.plans.properties.modelling import FEATURES, features_from_sources, model_matrix
-from segmentry.scratch import checkpoint, hold
+from segmentry.plans.properties.modelling import (
+    FEATURES,
+    features_from_sources,
+    matrix_encoder,
+    model_matrix,
+)
+from segmentry.scratch import checkpoint, hold, local_table
+from segmentry.sources.parquet import output_folder, write_table
 
 CLUSTERS = 5
 PLACE_AGE_AND_SIZE = ["latitude", "longitude", "yearbuilt", FLOOR_AREA]
 
+# The cluster of a sale that lacks a feature.
+UNLABELLED = -1
+
 
 @job
 def cluster_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +39,61 @@ def cluster_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans_assign(matrix, FEATURES, model.centres).drop(*FEATURES)
 
 
+@job
+def run_property_segmentation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """From the source tables to stored segments, and how well they foretell the pricing error.
+
+    Replaces ``property_centres``, in the units of the model matrix, and ``property_segments``, the
+    unscaled sales with their ``cluster``. Preparation and centres come from the train rows alone.
+    """
+    features, folder = features_from_sources(spark, data_dir), output_folder(spark, output_dir)
+    both = matrix_encoder(features).transform(features, suffix="_scaled")
+    scaled = [f"{feature}_scaled" for feature in FEATURES]
+    centres = kmeans_fit(both.where(IS_TRAIN), scaled, CLUSTERS).centres
+
+    schema = ", ".join(["cluster int", *[f"{feature} double" for feature in FEATURES]])
+    rows = [(cluster, *centre) for cluster, centre in enumerate(centres)]
+    write_table(local_table(spark, rows, schema).coalesce(1), folder, "property_centres")
+    labelled = kmeans_assign(both, scaled, centres).drop(*scaled).fillna({"cluster": UNLABELLED})
+    return segment_report(write_table(labelled, folder, "property_segments", ["split"]))
+
+
+def segment_report(segments: DataFrame) -> DataFrame:
+    """Describe each split's clusters, and compare two forecasts of their pricing errors.
+
+    ``predicted_error`` is the cluster's mean among the train rows, and ``baseline_error`` that of
+    all train rows. Clusters are of use where ``rmse`` stays below ``baseline_rmse`` when held out.
+    """
+    described = {
+        "n_rows": "count(*)",
+        "inertia": "sum(sq_distance)",
+        "mean_age": "avg(age)",
+        "mean_area": f"avg({FLOOR_AREA})",
+        "mean_acres": "avg(acres)",
+        "mean_latitude": "avg(latitude)",
+        "mean_longitude": "avg(longitude)",
+        "n_errors": "count(logerror)",
+        "mean_logerror": "avg(logerror)",
+    }
+    measures = [f"{measure} AS {name}" for name, measure in described.items()]
+    cells = hold(aggregate(segments, ["split", "cluster"], [*measures, "var_pop(logerror) spread"]))
+    train = cells.where(IS_TRAIN)
+    baseline = train.selectExpr(f"{pooled_mean('n_errors', 'mean_logerror')} AS baseline_error")
+    learned = train.where(f"cluster != {UNLABELLED}").selectExpr("cluster", "mean_logerror learned")
+    forecasts = with_summary(cells, baseline).join(learned, "cluster", "left")
+    return forecasts.selectExpr(
+        "split",
+        "cluster",
+        *described,
+        "baseline_error",
+        "coalesce(learned, baseline_error) AS predicted_error",
+        "sqrt(spread + pow(mean_logerror - predicted_error, 2)) AS rmse",
+        "sqrt(spread + pow(mean_logerror - baseline_error, 2)) AS baseline_rmse",
+    )
+
+
 @job
 def county_property_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster each county's properties by place, age and size, with its own outliers and scale."""

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.scalar import cast_int
-from segmentry.operators.columns import conform, numeric_columns, rename_columns
-from segmentry.operators.distributions import histogram
+from segmentry.operators.columns import conform, drop_columns, numeric_columns, rename_columns
+from segmentry.operators.distributions import bar_counts, histogram
+from segmentry.operators.duplicates import union_all
 from segmentry.operators.encoding import ordinal_encode
 from segmentry.operators.missing import fill_constant, impute, prune_missing
 from segmentry.operators.outliers import iqr_filter
@@ -17,6 +18,7 @@ from segmentry.plans import job
 from segmentry.plans.properties.acquire import acquire_property_snapshot
 from segmentry.plans.properties.domain import FLOOR_AREA, with_county
 from segmentry.scratch import checkpoint, stage
+from segmentry.session import concurrently
 from segmentry.sources.parquet import output_folder, write_table
 
 # Snapshot columns that repeat another column or its description, and the free-text zoning.
@@ -91,14 +93,7 @@ def exploration_table(snapshot: DataFrame, columns: Sequence[str] | None = None)
     Pruning comes first, so a column is judged by its recorded values and not by filled ones. All
     surviving columns are kept, or only those among ``columns``, which spares learning the others.
     """
-    labelled = fill_constant(with_county(snapshot), {"heatingorsystemdesc": "None"})
-    pruned = prune_missing(labelled, REDUNDANT, 0.5, 0.75, ignore=["transaction_id"])
-    kept = [c for c in pruned.columns if columns is None or c in columns]
-    rows = assign_split(pruned, "transaction_id", seed=123).select("split", *kept)
-    by_median = [c for c in FILLED_BY_MEDIAN if c in kept]
-    by_mode = [c for c in FILLED_BY_MODE if c in kept]
-    train = checkpoint(rows.where(IS_TRAIN).select(*by_median, *by_mode))
-    return impute(rows, median=by_median, mode=by_mode, fit_on=train)
+    return _prune_split_and_fill(_labelled(snapshot), columns)
 
 
 def exploration_train(
@@ -130,6 +125,21 @@ def readable_exploration_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.withColumn("squarefeet", cast_int("squarefeet"))
 
 
+@job
+def exploration_train_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of every train column: ten bins of a number, or each text or date."""
+    explored = exploration_train(spark, data_dir).drop("transaction_id")
+    train = stage(explored.withColumn(FLOOR_AREA, cast_int(FLOOR_AREA)))
+    numeric = numeric_columns(train)
+    others = [c for c in train.columns if c not in numeric]
+    parts = concurrently(
+        spark, lambda: histogram(train, numeric, bins=10), lambda: bar_counts(train, others)
+    )
+    return union_all(parts).selectExpr(
+        "column_name", "bin_no", "lower_edge", "upper_edge", "value_text", "n"
+    )
+
+
 @job
 def exploration_county_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -171,4 +181,20 @@ def prepare_exploration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def _explore_sources(
     spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    return exploration_table(stage(acquire_property_snapshot(spark, data_dir)), columns)
+    labelled = stage(_labelled(acquire_property_snapshot(spark, data_dir)))
+    return _prune_split_and_fill(labelled, columns)
+
+
+def _labelled(snapshot: DataFrame) -> DataFrame:
+    labelled = fill_constant(with_county(snapshot), {"heatingorsystemdesc": "None"})
+    return drop_columns(labelled, REDUNDANT)
+
+
+def _prune_split_and_fill(labelled: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+    pruned = prune_missing(labelled, ignore=["transaction_id"])
+    kept = [c for c in pruned.columns if columns is None or c in columns]
+    rows = assign_split(pruned, "transaction_id", seed=123).select("split", *kept)
+    by_median = [c for c in FILLED_BY_MEDIAN if c in kept]
+    by_mode = [c for c in FILLED_BY_MODE if c in kept]
+    train = checkpoint(rows.where(IS_TRAIN).select(*by_median, *by_mode))
+    return impute(rows, median=by_median, mode=by_mode, fit_on=train)

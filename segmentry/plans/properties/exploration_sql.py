@@ -52,6 +52,19 @@ SELECT * REPLACE (trunc(squarefeet)::bigint AS squarefeet) FROM (
 )
 """
 
+_BINNED = ["parcelid", *_NUMBERS]
+_BARS = """SELECT '{c}', row_number() OVER (ORDER BY {c}) - 1, NULL, NULL, {c}::varchar, count(*)
+    FROM explored WHERE {c} IS NOT NULL GROUP BY {c}"""
+
+EXPLORATION_TRAIN_DISTRIBUTIONS = f"""{WITH_EXPLORATION}, truncated AS (
+    SELECT * REPLACE (trunc(calculatedfinishedsquarefeet) AS calculatedfinishedsquarefeet)
+    FROM explored
+)
+SELECT column_name, bin_no::bigint AS bin_no, lower_edge, upper_edge, NULL AS value_text, n
+FROM ({sql.histogram_of(sql.cells_of("truncated", _BINNED), 10)})
+UNION ALL {sql.each(_BARS, [c for c in _TYPES if c not in _BINNED], " UNION ALL ")}
+"""
+
 EXPLORATION_COUNTY_SUMMARY = f"""{WITH_EXPLORATION}
 SELECT county, column_name, count(*) AS n, {sql.STATISTICS}
 FROM {sql.cells_of("explored", _NUMBERS, "county,")}

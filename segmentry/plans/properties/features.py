@@ -61,10 +61,10 @@ def impute_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
     by_mode = ["regionidzip", "propertycountylandusecode"]
     columns = ["poolcnt", "taxamount", *by_median, *by_mode]
     rows = assign_split(load_properties(spark, data_dir).select("id", *columns), "id", seed=123)
-    rows = fill_constant(rows.withColumn("n_gaps", row_null_count(columns)), {"poolcnt": 0})
+    rows = fill_constant(rows.withColumn("n_gaps", row_null_count(rows, columns)), {"poolcnt": 0})
     train = checkpoint(rows.where(IS_TRAIN).select("taxamount", *by_median, *by_mode))
     rows = impute(rows, mean=["taxamount"], median=by_median, mode=by_mode, fit_on=train)
-    n_filled = rows.n_gaps - row_null_count(columns)
+    n_filled = rows.n_gaps - row_null_count(rows, columns)
     return rows.select("id", "split", *columns, n_filled.alias("n_filled"))
 
 

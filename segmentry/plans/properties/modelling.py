@@ -1,22 +1,41 @@
 """From the snapshot to the features, target and scaled matrix of a pricing error model."""
 
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmentry.functions.scalar import cast_int
-from segmentry.operators.encoding import add_indicators, ordinal_encode
-from segmentry.operators.missing import cap_infinite, fill_constant, impute_median
-from segmentry.operators.scaling import minmax_scale
-from segmentry.operators.splitting import IS_TRAIN, assign_split
+from segmentry.operators.columns import drop_columns
+from segmentry.operators.encoding import add_indicators
+from segmentry.operators.matrix import MatrixEncoder
+from segmentry.operators.missing import (
+    column_medians,
+    drop_sparse_rows,
+    fill_constant,
+    fill_numbers,
+    sparse_columns,
+)
+from segmentry.operators.profile import table_info
+from segmentry.operators.splitting import IS_TRAIN, SPLITS, assign_split
 from segmentry.plans import job
-from segmentry.plans.properties.acquire import acquire_property_snapshot
+from segmentry.plans.properties.acquire import (
+    acquire_property_snapshot,
+    located_properties,
+    with_descriptions,
+)
 from segmentry.plans.properties.domain import (
     FLOOR_AREA,
     RATIOS,
+    load_properties,
     only_plausible,
     with_county,
     with_features,
 )
-from segmentry.scratch import stage
+from segmentry.scratch import hold, local_table, stage
+from segmentry.session import concurrently
+from segmentry.sources.files import read_record, write_record
 from segmentry.sources.parquet import output_folder, write_features_and_target, write_table
 
 TARGET = "logerror"
@@ -35,8 +54,74 @@ CATEGORIES = ["heatingorsystemdesc", "propertylandusedesc", "county"]
 COUNTY_INDICATORS = {"is_la": "Los Angeles", "is_orange": "Orange", "is_ventura": "Ventura"}
 FEATURES = [*WHOLE_NUMBERS, *FRACTIONS, *CATEGORIES, *COUNTY_INDICATORS]
 
+FILLED_BY_CONSTANT = {"heatingorsystemdesc": "None"}
 FILLED_BY_MEDIAN = [FLOOR_AREA, "age", "acres", *RATIOS]
 
+# The code lists whose descriptions are features.
+USED_CODE_LISTS = ["heatingorsystem", "propertylanduse"]
+
+# Recorded columns whose gaps also take the train median when all columns are carried along.
+ALSO_FILLED_BY_MEDIAN = [
+    "structuretaxvaluedollarcnt",
+    "taxamount",
+    "taxvaluedollarcnt",
+    "landtaxvaluedollarcnt",
+    "lotsizesquarefeet",
+    "unitcnt",
+    "regionidzip",
+    "yearbuilt",
+    "censustractandblock",
+]
+
+# Keys, codes and near-copies of other columns, which no model is given.
+NEVER_FEATURES = [
+    "property_id",
+    "parcelid",
+    "tdate",
+    "fips",
+    "propertylandusetypeid",
+    "heatingorsystemtypeid",
+    "propertyzoningdesc",
+    "calculatedbathnbr",
+    "buildingqualitytypeid",
+    "finishedsquarefeet12",
+    "fullbathcnt",
+    "regionidcounty",
+    "regionidcity",
+    "propertycountylandusecode",
+]
+
+
+@dataclass(frozen=True)
+class Preparation:
+    """All that the train rows teach about turning a property into a row of the model matrix."""
+
+    medians: Mapping[str, float | None]
+    encoder: MatrixEncoder
+
+    @classmethod
+    def fit(cls, snapshot: DataFrame) -> "Preparation":
+        """Learn the medians, codes, caps and ranges from a snapshot's train rows."""
+        train = stage(_split(_derive(snapshot)).where(IS_TRAIN).select(*FEATURES))
+        medians = column_medians(train, FILLED_BY_MEDIAN)
+        return cls(medians, MatrixEncoder.fit(_fill(train, medians), FEATURES, CATEGORIES))
+
+    def transform(self, described: DataFrame) -> DataFrame:
+        """Give properties that have their descriptions the scaled ``FEATURES``, row by row."""
+        return self.encoder.transform(_fill(_derive(described), self.medians))
+
+    def save(self, spark: SparkSession, file: str) -> None:
+        """Store the preparation as one JSON file."""
+        write_record(spark, file, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, file: str) -> "Preparation":
+        """A stored preparation, which prepares exactly as the one that was saved."""
+        record = read_record(spark, file)
+        if record is None:
+            raise FileNotFoundError(f"There is no complete preparation at {file}")
+        return cls(record["medians"], MatrixEncoder(**record["encoder"]))
+
 
 def feature_table(snapshot: DataFrame, plausible_only: bool = False) -> DataFrame:
     """The ``FEATURES`` and the ``TARGET`` of each sale, split, and filled from the train rows.
@@ -44,30 +129,38 @@ def feature_table(snapshot: DataFrame, plausible_only: bool = False) -> DataFram
     Features are derived from recorded values and only then filled, so that no ratio mixes a
     property's own number with a median.
     """
-    rows = with_features(with_county(snapshot))
+    rows = _split(_derive(snapshot))
     rows = only_plausible(rows) if plausible_only else rows
-    rows = fill_constant(rows, {"heatingorsystemdesc": "None"})
-    rows = add_indicators(rows, "county", COUNTY_INDICATORS)
-    rows = assign_split(rows, "transaction_id", seed=13)
     rows = stage(rows.select("transaction_id", "split", *FEATURES, TARGET))
-    filled = impute_median(rows, FILLED_BY_MEDIAN, IS_TRAIN)
-    return filled.withColumns({column: cast_int(column) for column in WHOLE_NUMBERS})
+    return _fill(rows, column_medians(rows.where(IS_TRAIN), FILLED_BY_MEDIAN))
+
+
+def matrix_encoder(features: DataFrame) -> MatrixEncoder:
+    """The codes, caps and ranges of a feature table's train rows."""
+    return MatrixEncoder.fit(features.where(IS_TRAIN), FEATURES, CATEGORIES)
 
 
 def model_matrix(features: DataFrame) -> DataFrame:
     """The features as numbers: coded, capped and scaled, all as learned from the train rows."""
-    capped = cap_infinite(features.drop(TARGET), FRACTIONS, IS_TRAIN)
-    return minmax_scale(ordinal_encode(capped, CATEGORIES, IS_TRAIN), FEATURES, IS_TRAIN)
+    return matrix_encoder(features).transform(features.drop(TARGET))
 
 
 def features_from_sources(
     spark: SparkSession, data_dir: str, plausible_only: bool = False
 ) -> DataFrame:
     """The ``feature_table`` of the source tables, joining only the descriptions that it uses."""
-    snapshot = acquire_property_snapshot(spark, data_dir, ["heatingorsystem", "propertylanduse"])
+    snapshot = acquire_property_snapshot(spark, data_dir, USED_CODE_LISTS)
     return feature_table(snapshot, plausible_only)
 
 
+def prepare_tax_roll(spark: SparkSession, data_dir: str, preparation_file: str) -> DataFrame:
+    """The scaled features of every property with coordinates. No transaction is read."""
+    properties = located_properties(load_properties(spark, data_dir))
+    described = with_descriptions(properties, data_dir, USED_CODE_LISTS)
+    prepared = Preparation.load(spark, preparation_file).transform(described)
+    return prepared.select("property_id", "parcelid", *FEATURES)
+
+
 @job
 def prepare_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -91,3 +184,85 @@ def prepare_model_matrix(
     """The all-numeric, scaled model matrix, stored by split."""
     matrix = model_matrix(features_from_sources(spark, data_dir))
     return write_table(matrix, output_folder(spark, output_dir), "model_matrix", ["split"])
+
+
+@job
+def apply_stored_preparation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store what the sold train rows teach, and prepare the whole tax roll from the stored file."""
+    file = f"{output_folder(spark, output_dir)}/preparation.json"
+    Preparation.fit(acquire_property_snapshot(spark, data_dir, USED_CODE_LISTS)).save(spark, file)
+    return prepare_tax_roll(spark, data_dir, file)
+
+
+@job
+def prune_features_after_imputing(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    column_share: float = 0.5,
+    row_share: float = 0.75,
+) -> DataFrame:
+    """Fill the sales' gaps first, then drop sparse columns and rows; report what each split keeps.
+
+    Filling first saves the columns and rows that only lack what a median can stand in for. A
+    column needs values in ``column_share`` of the train rows, and a row in ``row_share`` of the
+    kept columns. The surviving rows are stored by split.
+    """
+    snapshot = _with_county_features(acquire_property_snapshot(spark, data_dir))
+    recorded = stage(drop_columns(_split(snapshot), NEVER_FEATURES))
+    medians, gaps = concurrently(
+        spark,
+        lambda: column_medians(recorded.where(IS_TRAIN), FILLED_BY_MEDIAN + ALSO_FILLED_BY_MEDIAN),
+        lambda: _gaps_by_split(recorded.drop("transaction_id")),
+    )
+    fillable = [*FILLED_BY_CONSTANT, *[c for c, median in medians.items() if median is not None]]
+    n_filled = F.when(F.col("column_name").isin(fillable), F.col("n_missing")).otherwise(0)
+    before = gaps.withColumns({"n_filled": n_filled, "n_present": F.col("n_present") + n_filled})
+
+    filled = fill_numbers(fill_constant(recorded, FILLED_BY_CONSTANT), medians)
+    dense = filled.drop(*sparse_columns(before.where(IS_TRAIN), column_share))
+    surviving = drop_sparse_rows(dense, row_share, ignore=["transaction_id", "split"])
+    stored = write_table(surviving, output_folder(spark, output_dir), "pruned_features", ["split"])
+
+    after = _gaps_by_split(stored).selectExpr(
+        "split", "column_name", "n_present AS n_present_after", "n_rows AS n_rows_after"
+    )
+    return (
+        before.join(after.drop("n_rows_after"), ["split", "column_name"], "left")
+        .join(after.select("split", "n_rows_after").distinct(), "split")
+        .selectExpr(
+            "split",
+            "column_name",
+            "n_present_after IS NOT NULL AS is_kept",
+            "n_filled",
+            "n_present",
+            "n_present_after",
+            "n_rows_after",
+        )
+    )
+
+
+def _with_county_features(properties: DataFrame) -> DataFrame:
+    return add_indicators(with_features(with_county(properties)), "county", COUNTY_INDICATORS)
+
+
+def _derive(described: DataFrame) -> DataFrame:
+    return fill_constant(_with_county_features(described), FILLED_BY_CONSTANT)
+
+
+def _split(sales: DataFrame) -> DataFrame:
+    return assign_split(sales, "transaction_id", seed=13)
+
+
+def _fill(derived: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
+    filled = fill_numbers(derived, medians)
+    return filled.withColumns({column: cast_int(column) for column in WHOLE_NUMBERS})
+
+
+def _gaps_by_split(sales: DataFrame) -> DataFrame:
+    """The counts of ``table_info`` for each split, with zeros for one that has no rows."""
+    cells = [(split, c) for split in SPLITS for c in sales.columns if c != "split"]
+    grid = local_table(sales.sparkSession, cells, "split string, column_name string")
+    return hold(grid.join(table_info(sales, ["split"]), grid.columns, "left").fillna(0))

@@ -1,8 +1,9 @@
 """The feature table and the model matrix, stated in DuckDB SQL."""
 
 from segmentry.plans import common_sql as sql
-from segmentry.plans.properties.acquire_sql import COUNTY, WITH_SALES
+from segmentry.plans.properties.acquire_sql import COUNTY, SNAPSHOT_TYPES, WITH_SALES
 from segmentry.plans.properties.features_sql import DERIVED_FEATURES
+from segmentry.plans.properties.modelling import ALSO_FILLED_BY_MEDIAN, NEVER_FEATURES
 from segmentry.plans.properties.selection_sql import IS_PLAUSIBLE
 
 _WHOLE = ["bathroomcnt", "calculatedfinishedsquarefeet", "roomcnt", "age"]
@@ -24,14 +25,13 @@ _FILLED = """coalesce({c}::double, (
 )) AS {c}"""
 _CAPPED = """CASE WHEN {c} = 'inf'::double
     THEN (SELECT max({c}) FROM train_features WHERE isfinite({c})) ELSE {c} END AS {c}"""
+_SPLIT_SALES = f"SELECT *, {sql.split_of('transaction_id', seed=13)} AS split FROM snapshot"
 
 
-def feature_steps(condition: str = "true") -> str:
-    """The steps from ``snapshot`` to ``features`` and ``matrix``, for rows meeting a condition."""
+def feature_steps(condition: str = "true", rows: str = _SPLIT_SALES) -> str:
+    """The steps to ``features`` and ``matrix``, for those split ``rows`` that meet a condition."""
     return f"""derived AS (
-        SELECT *, {DERIVED_FEATURES}, {COUNTY} AS county,
-               {sql.split_of("transaction_id", seed=13)} AS split
-        FROM snapshot WHERE {condition}
+        SELECT *, {DERIVED_FEATURES}, {COUNTY} AS county FROM ({rows}) WHERE {condition}
     ), filled AS (
         SELECT * REPLACE ({sql.each(_FILLED, ["calculatedfinishedsquarefeet", "age", *_RATIOS])})
         FROM derived
@@ -63,3 +63,47 @@ PREPARE_FEATURE_TABLE = f"{WITH_SALES}, {feature_steps()} FROM features"
 PLAUSIBLE_FEATURE_TABLE = f"{WITH_SALES}, {feature_steps(IS_PLAUSIBLE)} FROM features"
 
 PREPARE_MODEL_MATRIX = f"{WITH_SALES}, {feature_steps()} FROM matrix"
+
+# The tax roll passes through the steps as one more split, from which nothing is learned.
+_SALES_AND_ROLL = f"""{_SPLIT_SALES} UNION ALL BY NAME
+    SELECT *, id AS transaction_id, 'roll' AS split FROM properties_2017
+    LEFT JOIN heatingorsystemtype USING (heatingorsystemtypeid)
+    LEFT JOIN propertylandusetype USING (propertylandusetypeid)
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL"""
+
+APPLY_STORED_PREPARATION = f"""{WITH_SALES}, {feature_steps(rows=_SALES_AND_ROLL)}
+SELECT id AS property_id, parcelid, matrix.* EXCLUDE (transaction_id, split)
+FROM matrix JOIN properties_2017 ON id = transaction_id WHERE split = 'roll'
+"""
+
+_CARRIED = [
+    c
+    for c in dict.fromkeys([*SNAPSHOT_TYPES, *_FEATURES])
+    if c not in ("transaction_id", *NEVER_FEATURES)
+]
+_CELLS = "SELECT transaction_id, split, '{c}' AS column_name, {c} IS NOT NULL AS had FROM carried"
+_BY_MEDIAN = ["calculatedfinishedsquarefeet", "age", *_RATIOS, *ALSO_FILLED_BY_MEDIAN]
+
+PRUNE_FEATURES_AFTER_IMPUTING = f"""{WITH_SALES}, {feature_steps()}, carried AS (
+    SELECT *, {sql.each("0 AS {c}", _INDICATORS)} FROM derived
+), cells AS (
+    SELECT *, had OR column_name = 'heatingorsystemdesc' OR column_name IN {tuple(_BY_MEDIAN)}
+              AND bool_or(had AND split = 'train') OVER (PARTITION BY column_name) AS has
+    FROM ({sql.each(_CELLS, _CARRIED, " UNION ALL ")})
+), judged AS (
+    SELECT column_name, count(*) FILTER (has) >= round_even(0.5 * count(has), 0) AS is_kept
+    FROM unnest({_CARRIED}) names(column_name)
+    LEFT JOIN (FROM cells WHERE split = 'train') USING (column_name) GROUP BY column_name
+), survivors AS (
+    SELECT transaction_id, true AS survives FROM cells JOIN judged USING (column_name)
+    GROUP BY transaction_id
+    HAVING count_if(has AND is_kept) >= round_even(0.75 * count(*) FILTER (is_kept), 0)
+)
+SELECT split, column_name, is_kept, count(*) FILTER (has AND NOT had) AS n_filled,
+       count(*) FILTER (has) AS n_present,
+       CASE WHEN is_kept THEN count(*) FILTER (has AND survives) END AS n_present_after,
+       count(survives) AS n_rows_after
+FROM (SELECT *, unnest(['train', 'validate', 'test']) AS split FROM judged)
+LEFT JOIN cells USING (split, column_name) LEFT JOIN survivors USING (transaction_id)
+GROUP BY split, column_name, is_kept
+"""

@@ -138,7 +138,7 @@ def profile_property_snapshot(
     folder = output_folder(spark, output_dir)
     snapshot = stage(acquire_property_snapshot(spark, data_dir))
     report = profile(snapshot)
-    gaps = snapshot.select("transaction_id", row_null_count(snapshot.columns).alias("n_missing"))
+    gaps = snapshot.select("transaction_id", row_null_count(snapshot).alias("n_missing"))
     write_table(report.top_values, folder, "snapshot_top_values")
     write_table(gaps, folder, "snapshot_missing_by_row")
     return report.columns

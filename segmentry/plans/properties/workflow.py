@@ -1,6 +1,7 @@
 """One resumable run from the source tables to the stored model matrix."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +18,6 @@ from segmentry.scratch import local_table
 from segmentry.session import concurrently
 from segmentry.sources.parquet import output_folder
 from segmentry.sources.snapshots import Snapshot, cached_source
-from segmentry.sources.tables import check_table
-
-SOURCE_TABLES = [
-    "properties_2017",
-    "predictions_2017",
-    "airconditioningtype",
-    "heatingorsystemtype",
-    "propertylandusetype",
-    "structure_codes",
-]
 
 
 def prepare_stages(
@@ -37,24 +28,11 @@ def prepare_stages(
     Each stage records the stamp of the one it was made from. A finished stage is reused only
     while that stamp holds, so even a refresh that stopped halfway never mixes old and new rows.
     """
-
-    def acquire() -> DataFrame:
-        for table in SOURCE_TABLES:
-            check_table(spark, data_dir, table)
-        return acquire_property_snapshot(spark, data_dir)
-
-    def derive(name: str, parent: Snapshot, prepare: Callable[[DataFrame], DataFrame]) -> Snapshot:
-        return cached_source(
-            spark, folder, name, parent.stamp, lambda: prepare(parent.rows), partition_by=["split"]
-        )
-
-    def prepare_for_modelling() -> tuple[Snapshot, Snapshot]:
-        features = derive("features", snapshot, feature_table)
-        return features, derive("matrix", features, model_matrix)
-
-    snapshot = cached_source(spark, folder, "snapshot", data_dir, acquire, refresh=refresh)
+    snapshot = _snapshot_stage(spark, data_dir, folder, refresh)
     exploration, (features, matrix) = concurrently(
-        spark, lambda: derive("exploration", snapshot, exploration_table), prepare_for_modelling
+        spark,
+        lambda: _derive(snapshot, folder, "exploration", exploration_table),
+        lambda: _modelling_stages(snapshot, folder),
     )
     return {
         "snapshot": snapshot.rows,
@@ -93,5 +71,25 @@ def model_matrix_with_target(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The stored model matrix with each sale's unscaled pricing error, ready for fitting."""
-    stages = prepare_stages(spark, data_dir, output_folder(spark, output_dir))
-    return align_columns(stages["matrix"], stages["features"], ["transaction_id"])
+    folder = output_folder(spark, output_dir)
+    features, matrix = _modelling_stages(_snapshot_stage(spark, data_dir, folder), folder)
+    return align_columns(matrix.rows, features.rows, ["transaction_id"])
+
+
+def _snapshot_stage(
+    spark: SparkSession, data_dir: str, folder: str, refresh: bool = False
+) -> Snapshot:
+    acquire = partial(acquire_property_snapshot, spark, data_dir)
+    return cached_source(spark, folder, "snapshot", data_dir, acquire, refresh=refresh)
+
+
+def _modelling_stages(snapshot: Snapshot, folder: str) -> tuple[Snapshot, Snapshot]:
+    features = _derive(snapshot, folder, "features", feature_table)
+    return features, _derive(features, folder, "matrix", model_matrix)
+
+
+def _derive(
+    parent: Snapshot, folder: str, name: str, prepare: Callable[[DataFrame], DataFrame]
+) -> Snapshot:
+    spark, build = parent.rows.sparkSession, partial(prepare, parent.rows)
+    return cached_source(spark, folder, name, parent.stamp, build, partition_by=["split"])

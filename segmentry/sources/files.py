@@ -2,8 +2,9 @@
 
 import json
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -38,6 +39,17 @@ def read_record(spark: SparkSession, file: str) -> dict[str, Any] | None:
         stream.close()
 
 
+def first_file_columns(table: DataFrame) -> list[str]:
+    """The columns in the footer of a Parquet table's first file, read without starting a job."""
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if not len(files):
+        return []
+    file_system, path = _locate(spark, unquote(files[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(file_system.getConf(), path).getFileMetaData().getSchema()
+    return [schema.getFieldName(i) for i in range(schema.getFieldCount())]
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -1,10 +1,9 @@
 """The source tables by name, with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from segmentry.operators.columns import nan_to_null
-from segmentry.sources.files import list_names
+from segmentry.sources.files import first_file_columns
 
 SCHEMAS = {
     "properties_2017": """
@@ -61,22 +60,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def stored_tables(spark: SparkSession, data_dir: str) -> list[str]:
-    """The names of the source tables that a folder holds."""
-    entries = list_names(spark, data_dir)
-    return [name for name in SCHEMAS if f"{name}.parquet" in entries]
-
-
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A source table with its declared schema, and with null as its only missing value."""
+    """A source table with its declared schema, and with null as its only missing value.
+
+    A stored table that lacks a declared column is refused, as it would be read as all null.
+    """
     path = table_path(data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if not set(table.columns) <= set(first_file_columns(table)) and table.inputFiles():
+        # The folder names of a partitioned table hold further columns.
+        stored = {column.lower() for column in spark.read.parquet(path).columns}
+        if lacking := [column for column in table.columns if column not in stored]:
+            raise ValueError(f"Table {name} lacks the columns: {', '.join(lacking)}")
     return nan_to_null(table) if name in _NAN_MEANS_MISSING else table
-
-
-def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Refuse a stored table that lacks a declared column, which would be read as all null."""
-    stored = spark.read.parquet(table_path(data_dir, name)).columns
-    lacking = [c for c in StructType.fromDDL(SCHEMAS[name]).names if c not in stored]
-    if lacking:
-        raise ValueError(f"Table {name} lacks the columns: {', '.join(lacking)}")

@@ -1,6 +1,7 @@
 """What the jobs store, how they resume, and the command line."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -193,6 +194,29 @@ def test_the_workflow_names_a_lacking_column(spark, own_tables):
         workflow.run_acquire_and_prepare(spark, str(own_tables))
 
 
+def test_the_audit_accounts_for_every_delivery(spark, odd_dir, run, stored):
+    audit = run(acquire.audit_snapshot_losses)
+    totals = stored("snapshot_outcomes").set_index("outcome")
+    assert totals.n_transactions.to_dict() == audit.outcome.value_counts().to_dict()
+    assert totals.n_deliveries.sum() == len(odd_tables.build()["predictions_2017"])
+    assert totals.n_transactions["kept"] == acquire.latest_sales(spark, odd_dir).count()
+
+
+def test_a_stored_preparation_needs_no_transactions(spark, own_tables, tmp_path):
+    first = modelling.apply_stored_preparation(spark, str(own_tables), str(tmp_path)).collect()
+    (own_tables / "predictions_2017.parquet").unlink()
+    later = modelling.prepare_tax_roll(spark, str(own_tables), str(tmp_path / "preparation.json"))
+    assert_rows(later, first, tolerance=0)
+
+
+def test_pruning_after_imputing_stores_what_it_reports(run, stored):
+    report = run(partial(modelling.prune_features_after_imputing, column_share=0.9, row_share=1))
+    rows, kept = stored("pruned_features"), report[report.is_kept]
+    assert set(rows.columns) == {"transaction_id", "split", *kept.column_name}
+    assert rows.notna().all(axis=None) and kept.n_filled.sum() > 0
+    assert rows.groupby("split").size().equals(report.groupby("split").n_rows_after.max())
+
+
 def test_the_command_line_lists_runs_and_streams(spark, odd_dir, tmp_path, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())
@@ -204,16 +228,6 @@ def test_the_command_line_lists_runs_and_streams(spark, odd_dir, tmp_path, capsy
 
     name = "predictions_2017"
     odd_tables.write_file(tmp_path / "feed" / "all.parquet", name, odd_tables.build()[name])
-    cli.main(
-        [
-            "stream",
-            "latest-transactions",
-            "--feed",
-            str(tmp_path / "feed"),
-            "--buckets",
-            "2",
-            *folders,
-        ]
-    )
+    cli.main(["stream", "latest-transactions", "--feed", str(tmp_path / "feed"), *folders])
     parcels = latest_transactions_table(spark, str(tmp_path)).read().select("parcelid", "tdate")
     assert_rows(parcels, acquire.latest_sale_dates(spark, odd_dir).collect())

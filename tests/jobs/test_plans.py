@@ -1,12 +1,22 @@
 """The shape of the physical plans, which decides how the jobs behave on large tables."""
 
 import re
+import uuid
 
 import pytest
 
 from segmentry.operators.profile import describe
 from segmentry.plans import periods, tips
-from segmentry.plans.properties import features, hypotheses, plots, profiling, selection
+from segmentry.plans.properties import (
+    exploration,
+    features,
+    hypotheses,
+    modelling,
+    plots,
+    profiling,
+    selection,
+    workflow,
+)
 from segmentry.sources.tables import load_table
 from tests.support import plan_of
 
@@ -72,12 +82,31 @@ def test_costly_expressions_are_computed_once(spark, sample_dir):
     assert plan_of(readings).count("RLIKE") == plan_of(readings).count("split(") == 1
 
 
+def spark_jobs(spark, build):
+    """How many Spark jobs it takes to build and compute a table."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "")
+    build().collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
 def test_more_columns_take_no_more_passes(spark):
     def jobs_to_describe(width):
         rows = spark.range(5000).selectExpr(*[f"id * {i + 1} AS c{i}" for i in range(width)])
-        spark.sparkContext.setJobGroup(f"width {width}", "")
-        describe(rows).collect()
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"width {width}"))
+        return spark_jobs(spark, lambda: describe(rows))
 
     assert 0 < jobs_to_describe(60) < 1.5 * jobs_to_describe(2)
+
+
+@pytest.mark.parametrize(
+    ("job", "most"),
+    [
+        (exploration.prepare_exploration_table, 26),
+        (modelling.prepare_model_matrix, 22),
+        (workflow.model_matrix_with_target, 32),
+    ],
+)
+def test_pipelines_take_few_jobs(spark, sample_dir, tmp_path, job, most):
+    assert 0 < spark_jobs(spark, lambda: job(spark, sample_dir, str(tmp_path))) <= most
+    assert not (tmp_path / "exploration").exists()
