@@ -1,36 +1,10 @@
 """Jobs give the same rows when shuffle output vanishes, as it does with a lost executor."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from segmentry.plans import mall
 from segmentry.plans.properties import acquire, features, plots, selection
-from tests.support import assert_rows
-
-
-@contextmanager
-def losing_shuffle_output(spark):
-    """Make Spark forget each shuffle's output once, as soon as some of it has been written."""
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    stop, lost = threading.Event(), set()
-    first = spark.sparkContext._jsc.sc().newShuffleId()
-
-    def forget():
-        while not stop.wait(0.002):
-            for shuffle in set(range(first, max(lost, default=first) + 8)) - lost:
-                if tracker.getNumAvailableOutputs(shuffle):
-                    tracker.unregisterAllMapAndMergeOutput(shuffle)
-                    lost.add(shuffle)
-
-    saboteur = threading.Thread(target=forget)
-    saboteur.start()
-    try:
-        yield lost
-    finally:
-        stop.set()
-        saboteur.join()
+from tests.support import assert_rows, losing_shuffle_output
 
 
 @pytest.mark.usefixtures("as_if_huge")

@@ -1,13 +1,15 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import threading
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.sources.tables import SCHEMAS, table_path
@@ -63,6 +65,29 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
+    """Make Spark forget each shuffle's output once, as soon as some of it has been written."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    stop, lost = threading.Event(), set()
+    first = spark.sparkContext._jsc.sc().newShuffleId()
+
+    def forget():
+        while not stop.wait(0.002):
+            for shuffle in set(range(first, max(lost, default=first) + 8)) - lost:
+                if tracker.getNumAvailableOutputs(shuffle):
+                    tracker.unregisterAllMapAndMergeOutput(shuffle)
+                    lost.add(shuffle)
+
+    saboteur = threading.Thread(target=forget)
+    saboteur.start()
+    try:
+        yield lost
+    finally:
+        stop.set()
+        saboteur.join()
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist()]
 
