@@ -173,8 +173,8 @@ def _fill_shards(
     end = np.uint32(end_id).tobytes()
     doc_ids, lengths, ids = [], [], bytearray()
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            encoded = encoder.encode(text.as_py()) + end
+        for doc_id, tokens in zip(batch["doc_id"], encoder.encode(batch["text"]), strict=True):
+            encoded = tokens.as_py() + end
             doc_ids.append(doc_id.as_py())
             lengths.append(len(encoded) // ID_BYTES)
             ids += encoded

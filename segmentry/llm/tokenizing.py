@@ -2,21 +2,26 @@
 
 import os
 from array import array
+from collections.abc import Sequence
+from itertools import batched, chain, islice
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from segmentry.llm.texts import text_bytes
 
-# A worker remembers the ids of this many words of up to this many bytes: about 130 MB.
-MAX_CACHED_WORDS = 1_000_000
+# A worker remembers the ids of this many words of up to this many bytes: about 200 MB.
+MAX_CACHED_WORDS = 1_250_000
 MAX_CACHED_WORD_BYTES = 32
 
 ID_BYTES = 4
 
+_WORDS_PER_CALL = 256
+_SEPARATOR = b" \x01 "
 _PROBE = b" It's  one\tword\nafter, another's 12 3.\r\n\n'll end "
 
 
@@ -35,51 +40,72 @@ class Encoder:
 
     def __init__(self, spark: SparkSession, file: str, by_word: bool = False):
         definition = Path(file).read_text(encoding="utf-8")
-        word_ids = _WordIds(definition)
-        if by_word and word_ids.encode_by_word(_PROBE) != word_ids.encode(_PROBE):
+        own, probe = _LoadedTokenizer(definition), pa.array([_PROBE])
+        if by_word and own.encode_by_word(probe) != own.encode_whole(probe):
             raise ValueError(f"White space matters to {file}, so it cannot encode word by word")
-        self.vocabulary_size = max(word_ids.tokenizer.get_vocab().values()) + 1
+        self.vocabulary_size = max(own.tokenizer.get_vocab().values()) + 1
         self._by_word = by_word
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, as the bytes of an array of unsigned 32-bit integers."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each UTF-8 text, as the bytes of an array of unsigned 32-bit integers."""
         # A worker keeps a broadcast value between tasks, and with it the words seen so far.
         shared = self._shared.value
-        if "word_ids" not in shared:
+        if "loaded" not in shared:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            shared["word_ids"] = _WordIds(shared["definition"])
-        word_ids = shared["word_ids"]
-        return word_ids.encode_by_word(text) if self._by_word else word_ids.encode(text)
+            shared["loaded"] = _LoadedTokenizer(shared["definition"])
+        loaded = shared["loaded"]
+        return loaded.encode_by_word(texts) if self._by_word else loaded.encode_whole(texts)
 
     def count(self, text: Column | str) -> Column:
         """The number of ids of a text; null has none."""
 
         @F.arrow_udf("bigint")
         def count_tokens(texts: pa.Array) -> pa.Array:
-            return pa.array([len(self.encode(t.as_py())) // ID_BYTES for t in texts], pa.int64())
+            return pc.divide(pc.binary_length(self.encode(texts)), ID_BYTES)
 
         return count_tokens(text_bytes(text))
 
 
-class _WordIds(dict):
-    """The ids of each word, worked out when it is first asked for."""
+class _LoadedTokenizer:
+    """One process's copy of a tokenizer, with the ids of the words that it has met."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.encode(word)
-        if len(self) < MAX_CACHED_WORDS and len(word) <= MAX_CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: bytes) -> bytes:
+        self._separator_ids = self._ids(_SEPARATOR)
+        self._known = {}
+
+    def encode_whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids(text.as_py()) for text in texts], pa.binary())
+
+    def encode_by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._look_up(distinct), pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        found = list(map(self._known.get, words))
+        gaps = [i for i, ids in enumerate(found) if ids is None]
+        calls = batched((words[i] for i in gaps), _WORDS_PER_CALL)
+        for i, ids in zip(gaps, chain.from_iterable(map(self._ids_of_each, calls)), strict=True):
+            found[i] = ids
+        short = ((words[i], found[i]) for i in gaps if len(words[i]) <= MAX_CACHED_WORD_BYTES)
+        self._known.update(islice(short, MAX_CACHED_WORDS - len(self._known)))
+        return found
+
+    def _ids_of_each(self, words: Sequence[bytes]) -> list[bytes]:
+        """One call for all words, unless the separator's ids also turn up within one of them."""
+        if self._separator_ids:
+            pieces = self._ids(_SEPARATOR.join(words)).split(self._separator_ids)
+            if len(pieces) == len(words) and not any(len(ids) % ID_BYTES for ids in pieces):
+                return pieces
+        return list(map(self._ids, words))
+
+    def _ids(self, text: bytes) -> bytes:
         texts = [text.decode(errors="replace")]
         (encoding,) = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return array("I", encoding.ids).tobytes()
-
-    def encode_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))

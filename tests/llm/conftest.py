@@ -2,8 +2,10 @@
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from segmentry.llm.jobs import corpus_encoder
+from segmentry.llm.jobs import VOCABULARY, corpus_encoder
+from segmentry.llm.tokenizing import tokenizer_file
 from segmentry.scratch import local_table
 from tests.llm.corpora import DOCUMENTS, ODD_DOCUMENTS
 
@@ -40,3 +42,10 @@ def many_ranges(spark):
 def encoder(spark):
     """The tokenizer of the corpus jobs."""
     return corpus_encoder(spark)
+
+
+@pytest.fixture(scope="session")
+def plain_ids():
+    """Encode a text with that vocabulary by a plain call of the library."""
+    tokenizer = Tokenizer.from_file(tokenizer_file(VOCABULARY))
+    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids

@@ -55,9 +55,9 @@ def test_no_other_boundaries_pad_less(histogram, buckets):
     assert padded_size(histogram, found) == least
 
 
-def test_every_token_of_the_sample_corpus_is_placed(spark, sample_dir, encoder):
+def test_every_token_of_the_sample_corpus_is_placed(spark, sample_dir, plain_ids):
     docs = jobs.load(spark, sample_dir).collect()
-    sizes = [(doc.doc_id, len(encoder.encode(doc.text.encode())) // 4 + 1) for doc in docs]
+    sizes = [(doc.doc_id, len(plain_ids(doc.text)) + 1) for doc in docs]
     rows = jobs.training_batches(spark, sample_dir).collect()
     assert_sound_packing(rows, sizes, 4096, 16, 65_536)
 

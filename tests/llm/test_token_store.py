@@ -4,6 +4,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,13 +17,12 @@ from segmentry.llm.wavelet import WaveletMatrix
 from tests.llm.corpora import ODD_DOCUMENTS, id_order
 from tests.support import assert_rows
 
-TRICKY_PIECES = [*" \n\t\x1c\x85\u00a0\u0301Σİ", "'s", "'", "<|endoftext|>", "word", "42"]
+TRICKY_PIECES = [*" \n\v\x01\x1c\x85\u00a0\u0301Σİ.,A", "'s", "'", "<|endoftext|>", "word", "42"]
 
 
-@pytest.fixture(scope="module")
-def plain_ids():
-    tokenizer = Tokenizer.from_file(tokenizer_file(jobs.VOCABULARY))
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+def encoded(encoder, texts):
+    packed = encoder.encode(pa.array([text.encode() for text in texts]))
+    return [np.frombuffer(ids, np.uint32).tolist() for ids in packed.to_pylist()]
 
 
 @pytest.mark.parametrize("length", [0, 1, 511, 512, 513, 3000])
@@ -42,16 +42,15 @@ def test_the_matrix_answers_like_the_plain_sequence(length, levels):
 @settings(deadline=None, max_examples=300)
 @given(pieces=st.lists(st.sampled_from(TRICKY_PIECES) | st.text(max_size=3)))
 def test_encoding_by_word_equals_encoding_whole_texts(plain_ids, encoder, pieces):
-    text = "".join(pieces)
-    assert np.frombuffer(encoder.encode(text.encode()), np.uint32).tolist() == plain_ids(text)
+    texts = ["".join(pieces), *pieces]
+    assert encoded(encoder, texts) == list(map(plain_ids, texts))
 
 
 def test_a_vocabulary_that_keeps_white_space_encodes_whole_texts_only(spark):
     file, text = tokenizer_file("byte_bpe_50k.json"), "two  spaces\n"
     with pytest.raises(ValueError, match="White space matters"):
         Encoder(spark, file, by_word=True)
-    ids = np.frombuffer(Encoder(spark, file).encode(text.encode()), np.uint32)
-    assert Tokenizer.from_file(file).decode(ids.tolist()) == text
+    assert Tokenizer.from_file(file).decode(*encoded(Encoder(spark, file), [text])) == text
 
 
 def test_the_sample_corpus_comes_back_from_its_files(spark, sample_dir, plain_ids):
