@@ -14,7 +14,7 @@ from segmentry.llm.simhash import near_duplicates
 from segmentry.llm.texts import text_bytes
 from segmentry.llm.token_store import TokenStore
 from segmentry.llm.tokenizing import ID_BYTES, Encoder, tokenizer_file
-from segmentry.llm.url_filter import Rule, UrlModel, judge_urls, labels_from_rules
+from segmentry.llm.url_filter import Rule, UrlModel, judge_urls, labels_from_words
 from segmentry.sources.parquet import output_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -35,6 +35,12 @@ URL_RULES = (
     Rule("block", "net", "/fr/"),
 )
 
+# Words that mark gambling, adult, drug and spam hosts, and so label the URLs to learn from.
+UNWANTED_HOST_WORDS = (
+    "casino", "poker", "slots", "bet", "bets", "betting", "adult", "porn", "xxx", "escort",
+    "pills", "viagra", "cialis", "spam", "warez",
+)
+
 
 def load(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """The table ``documents``, ``pages`` or ``embeddings`` of a data folder."""
@@ -84,9 +90,9 @@ def stored_tokens(
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page. Trees learn from the URLs that rules decide, and judge the rest."""
+    """Allow or block each page: by the rules, else by trees that learn from the unwanted hosts."""
     pages = load(spark, data_dir, "pages").select("page_id", "url")
-    model = UrlModel.fit(labels_from_rules(pages, URL_RULES))
+    model = UrlModel.fit(labels_from_words(pages, UNWANTED_HOST_WORDS))
     return judge_urls(pages, model, URL_RULES).drop("url")
 
 

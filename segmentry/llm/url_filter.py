@@ -115,10 +115,15 @@ def judge_urls(
     return carried.restore(judged, ["host", "path", "rule", "verdict", "block_score"])
 
 
-def labels_from_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each ``url`` with whether the rules have it ``blocked``; null if none fits."""
-    ruled = _with_rule(_with_host_and_path(pages.select("url"), F.col("url")), rules)
-    return ruled.selectExpr("url", "verdict = 'block' AS blocked")
+def labels_from_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Weak labels for want of better ones: a ``url`` is ``blocked`` if its host has such a word.
+
+    The trees never see words, so they carry the labels over to other hosts of the same shape. A
+    URL without a host gets no label.
+    """
+    parsed = _with_host_and_path(pages.selectExpr("url AS given"), F.col("given"))
+    has_word = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))
+    return parsed.select("given", F.when(F.col("host") != "", has_word)).toDF("url", "blocked")
 
 
 def lexical_features(pages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from segmentry.llm import jobs
 from segmentry.llm.boosting import BoostedTrees
-from segmentry.llm.url_filter import UrlModel, judge_urls, labels_from_rules, lexical_features
+from segmentry.llm.url_filter import UrlModel, judge_urls, labels_from_words, lexical_features
 from tests.llm.corpora import prose
 from tests.support import assert_rows, column_of, plan_of
 
@@ -55,7 +55,7 @@ def made_up_url(seed):
 def test_the_longest_rule_wins_and_the_model_judges_the_rest(table):
     pages = table("url string", [url for url, *_ in RULED + UNRULED])
     pages = pages.withColumns(dict.fromkeys(["HOST", "verdict", "entropy", "suffix"], F.lit(7)))
-    model = UrlModel.fit(labels_from_rules(pages, jobs.URL_RULES))
+    model = UrlModel.fit(labels_from_words(pages, ["net"]))
     rows = sorted(judge_urls(pages, model, jobs.URL_RULES).collect())
     ruled, others = rows[: len(RULED)], rows[len(RULED) :]
     assert [(r.url, r.host, r.path, r.rule, r.verdict) for r in ruled] == RULED
@@ -64,6 +64,12 @@ def test_the_longest_rule_wins_and_the_model_judges_the_rest(table):
     assert all(r.entropy == r.suffix == 7 for r in rows)
 
 
+def test_only_whole_words_of_the_host_label_a_url(table):
+    urls = ["http://Top-CASINO7.com/", "http://alphabet.com/casino", "casino", None]
+    labels = labels_from_words(table("url string", urls), jobs.UNWANTED_HOST_WORDS)
+    assert_rows(labels, zip(urls, [True, False, None, None], strict=True))
+
+
 def test_features_have_their_hand_values(table):
     url = "http://my-2nd.site.info/a//b.html?x=1&y&&z=3#f&g"
     entropy = -sum(n / len(url) * math.log2(n / len(url)) for n in Counter(url).values())
