@@ -1,6 +1,6 @@
 """Cross-polytope hashing (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015).
 
-Three rounds of random signs and a fast Hadamard transform rotate a vector almost uniformly. Its
+Random signs and a fast Hadamard transform, three times over, rotate a vector almost uniformly. Its
 hash is the nearest signed axis, and the next nearest are where its neighbours most likely went.
 """
 
@@ -32,6 +32,11 @@ class CrossPolytopeHash:
         shape = (len(axes), _ROTATION_STEPS, width, tables)
         return cls(np.random.default_rng(seed).choice([-1.0, 1.0], shape), tuple(axes))
 
+    @property
+    def tables(self) -> int:
+        """The number of hash tables."""
+        return self.signs.shape[3]
+
     @property
     def cells_per_table(self) -> int:
         """The number of values that one table's hash can take."""
@@ -39,14 +44,13 @@ class CrossPolytopeHash:
 
     def cells(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
         """The ``probes`` best cells, best first, by vector and table. Tables share no cell."""
-        width, tables = self.signs.shape[2:]
-        step = max(_NUMBERS_PER_STEP // (tables * width * probes), 1)
+        step = max(_NUMBERS_PER_STEP // (self.tables * self.axes[0] * probes), 1)
         parts = np.split(vectors, range(step, len(vectors), step))
         return np.concatenate([self._best_cells(part, probes) for part in parts])
 
     def _best_cells(self, vectors: np.ndarray, probes: int) -> np.ndarray:
         """A cell scores the sum of its axes' coordinates; the best extend the best beginnings."""
-        cells = np.tile(np.arange(self.signs.shape[-1])[:, None], (len(vectors), 1, 1))
+        cells = np.tile(np.arange(self.tables)[:, None], (len(vectors), 1, 1))
         scores = np.zeros(cells.shape)
         for coordinates in self._signed_coordinates(vectors):
             sums = (scores[..., None] + coordinates[:, :, None]).reshape(*cells.shape[:2], -1)

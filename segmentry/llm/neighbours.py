@@ -27,6 +27,7 @@ from segmentry.scratch import stage
 TILE_VECTORS = 4096
 TILE_QUERIES = 512
 
+_CELLS_PER_BATCH = 1 << 20
 _SCORED = "query_id bigint, vec_id bigint, score double"
 _PAIRS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -52,11 +53,12 @@ def nearest_neighbours(
     n_items = items.count()
     dimensions = items.unionByName(asked).agg(F.max(F.size("embedding"))).first()[0] or 1
     hasher = CrossPolytopeHash.draw(dimensions, tables, n_items / cell_vectors, seed)
-    probes = _probes_needed(items, hasher, k, target_recall, tuning_rows) if n_items else 1
+    draw = F.shiftrightunsigned(F.xxhash64("vec_id", "embedding"), 11) / 2**53
+    sample = items.where(draw * n_items < 2 * tuning_rows).orderBy(draw).limit(tuning_rows)
+    probes = _probes_needed(items, sample.toArrow(), hasher, k, target_recall)
 
-    indexed = stage(items.withColumn("cells", _cells(hasher, 1)))
-    probing = stage(asked.withColumn("cells", _cells(hasher, probes)))
-    found = stage(_search_cells(indexed, probing, k))
+    indexed, probing = _with_cells(items, hasher, 1), _with_cells(asked, hasher, probes)
+    found = stage(_search_cells(stage(indexed), stage(probing), k))
     answered = found.where(F.col("rank") == k).select("query_id")
     short = asked.join(answered.toDF("vec_id"), "vec_id", "left_anti")
     if short.isEmpty():
@@ -88,10 +90,9 @@ def _distinct_items(corpus: DataFrame, k: int) -> DataFrame:
 
 
 def _probes_needed(
-    items: DataFrame, hasher: CrossPolytopeHash, k: int, target_recall: float, tuning_rows: int
+    items: DataFrame, sample: pa.Table, hasher: CrossPolytopeHash, k: int, target_recall: float
 ) -> int:
     """The fewest probes per table with which a sample finds enough of its true neighbours."""
-    sample = items.orderBy(F.xxhash64("vec_id", "embedding")).limit(tuning_rows).toArrow()
 
     def score_sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,22 +106,30 @@ def _probes_needed(
     if not len(truth):
         return 1
     askers = pc.index_in(truth["query_id"], sample["vec_id"].combine_chunks()).to_numpy()
-    homes, depth = hasher.cells(_unit_vectors(truth["embedding"])), 1
+    vectors, depth = _unit_vectors(sample["embedding"]), 32
+    homes = hasher.cells(_unit_vectors(truth["embedding"]))
     while True:
-        probed = hasher.cells(_unit_vectors(sample["embedding"]), depth)[askers]
-        recalls = np.maximum.accumulate((probed == homes).any(axis=1), axis=1).mean(axis=0)
+        recalls = 0
+        for asker in np.unique(askers):
+            hits = (hasher.cells(vectors[[asker]], depth) == homes[askers == asker]).any(axis=1)
+            recalls += np.maximum.accumulate(hits, axis=1).sum(axis=0) / len(truth)
         if recalls[-1] >= target_recall or depth >= hasher.cells_per_table:
             return int((recalls < target_recall).sum()) + 1
-        depth *= 2
+        depth *= 4
 
 
-def _cells(hasher: CrossPolytopeHash, probes: int) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def hash_vectors(vectors: pa.Array) -> pa.Array:
-        cells = hasher.cells(_unit_vectors(vectors), probes).reshape(len(vectors), -1)
-        return pa.array(list(cells), pa.list_(pa.int64()))
+def _with_cells(vectors: DataFrame, hasher: CrossPolytopeHash, probes: int) -> DataFrame:
+    """Add each vector's best ``cells`` of all tables."""
+    step = max(_CELLS_PER_BATCH // (hasher.tables * probes), 1)
 
-    return hash_vectors("embedding")
+    def hash_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in pa.table(batch).to_batches(step):
+                cells = hasher.cells(_unit_vectors(rows["embedding"]), probes)
+                yield rows.append_column("cells", pa.array(list(cells.reshape(len(rows), -1))))
+
+    shape = vectors.withColumn("cells", F.lit(None).cast("array<bigint>"))
+    return vectors.mapInArrow(hash_vectors, shape.schema)
 
 
 def _search_all(items: DataFrame, queries: DataFrame, k: int) -> DataFrame:
