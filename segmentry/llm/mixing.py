@@ -1,8 +1,8 @@
 """Mixing sources to target weights, by fitting whole documents to each source's budget.
 
-Documents are counted by source and exact length. Each source's histogram, and nothing more, goes
-to one task, which works out how many documents of each length meet the target. That many are then
-drawn from each length in seeded order.
+Documents are counted by source and exact length. One task gets a source's histogram, which has
+at most a row per token of its longest document, and works out how many documents of each length
+meet the target. A range sort then draws that many from each length, in seeded order.
 """
 
 from collections.abc import Sequence

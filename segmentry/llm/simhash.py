@@ -90,6 +90,9 @@ def near_pairs(distinct: DataFrame, max_distance: int, segment_bits: int = 2) ->
     visits the cells within half the distance and an equi-join does the rest. Narrow segments keep
     the cells nearly empty: with 2 bits each, two unrelated texts share one with a chance of 2e-14.
     A point then visits about 49 cells for a distance of 2, and about 1,200 for 3 or 4.
+
+    A huge group of copies makes no hot cell. Exact copies are one fingerprint here, and near copies
+    scatter, as flipping any one bit leads to another cell.
     """
     if 64 % segment_bits or segment_bits > 32:
         raise ValueError("segment_bits must be 1, 2, 4, 8, 16 or 32")

@@ -54,6 +54,7 @@ class TokenStore:
         self.n_tokens = manifest["n_tokens"]
         files = spark.read.schema(f"{_SHARD_SCHEMA}, range int").parquet(f"{folder}/shards")
         ranges = local_table(spark, manifest["range_starts"], "range int, range_start bigint")
+        self._range_starts = manifest["range_starts"]
         self._shards = files.join(F.broadcast(ranges), "range")
 
     @classmethod
@@ -101,7 +102,7 @@ class TokenStore:
                 packed = [ids[doc].astype("<u4").tobytes() for doc in docs]
                 yield [shard.doc_ids.take(docs), shard.start + shard.bounds[docs], packed]
 
-        return self._from_shards(read, doc_id="bigint", start="bigint", ids="binary")
+        return _read_shards(self._shards, read, doc_id="bigint", start="bigint", ids="binary")
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
         """The ``doc_id``, ``offset`` and ``token`` at each distinct ``position`` that exists."""
@@ -112,8 +113,11 @@ class TokenStore:
             for local in _in_batches(wanted[first:end] - shard.start):
                 yield [*shard.locate(local), shard.matrix.access(local)]
 
+        numbers, starts = np.array(self._range_starts, np.int64).reshape(-1, 2).T
+        holds_any = np.diff(np.searchsorted(wanted, [*starts, self.n_tokens])) > 0
+        shards = self._shards.where(F.col("range").isin(numbers[holds_any].tolist()))
         columns = dict.fromkeys(["position", "doc_id", "offset", "token"], "bigint")
-        return self._from_shards(read, **columns)
+        return _read_shards(shards, read, **columns)
 
     def count(self, tokens: Sequence[int]) -> DataFrame:
         """The number ``n`` of occurrences of each distinct ``token``."""
@@ -122,7 +126,7 @@ class TokenStore:
         def read(shard: _Shard) -> Iterator[list]:
             yield [wanted, np.fromiter(map(shard.matrix.count, wanted.tolist()), np.int64)]
 
-        counts = self._from_shards(read, token="bigint", n="bigint")
+        counts = _read_shards(self._shards, read, token="bigint", n="bigint")
         return counts.groupBy("token").agg(F.sum("n").alias("n"))
 
     def occurrences(self, token: int) -> DataFrame:
@@ -132,18 +136,20 @@ class TokenStore:
             for numbers in _in_batches(np.arange(shard.matrix.count(token))):
                 yield shard.locate(shard.matrix.select(token, numbers))
 
-        return self._from_shards(read, position="bigint", doc_id="bigint", offset="bigint")
+        return _read_shards(self._shards, read, position="bigint", doc_id="bigint", offset="bigint")
 
-    def _from_shards(self, read: Callable[[_Shard], Iterable[list]], **types: str) -> DataFrame:
-        """The table whose columns ``read`` yields, batch by batch, for each shard."""
 
-        def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in _open_shards(batches):
-                for columns in read(shard):
-                    yield pa.record_batch(columns, list(types))
+def _read_shards(
+    shards: DataFrame, read: Callable[[_Shard], Iterable[list]], **types: str
+) -> DataFrame:
+    """The table whose columns ``read`` yields, batch by batch, for each shard."""
 
-        schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-        return self._shards.mapInArrow(read_all, schema)
+    def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _open_shards(batches):
+            for columns in read(shard):
+                yield pa.record_batch(columns, list(types))
+
+    return shards.mapInArrow(read_all, ", ".join(f"{name} {kind}" for name, kind in types.items()))
 
 
 def _build_shards(

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from segmentry.llm import jobs
+from segmentry.llm.__main__ import main
 from segmentry.llm.token_store import TokenStore
 from segmentry.llm.tokenizing import Encoder, tokenizer_file
 from segmentry.llm.wavelet import WaveletMatrix
@@ -53,13 +54,15 @@ def test_a_vocabulary_that_keeps_white_space_encodes_whole_texts_only(spark):
     assert Tokenizer.from_file(file).decode(*encoded(Encoder(spark, file), [text])) == text
 
 
-def test_the_sample_corpus_comes_back_from_its_files(spark, sample_dir, plain_ids):
+def test_the_sample_corpus_comes_back_from_its_files(spark, sample_dir, plain_ids, tmp_path):
     expected, start = [], 0
     for doc in sorted(jobs.load(spark, sample_dir).collect()):
         ids = np.array([*plain_ids(doc.text), 1], "<u4")
         expected.append((doc.doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert_rows(jobs.stored_tokens(spark, sample_dir), expected)
+    main(["stored_tokens", "--data", sample_dir, "--output", str(tmp_path)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/results/stored_tokens"), expected)
+    assert TokenStore(spark, f"{tmp_path}/tokens").n_tokens == start
 
 
 @pytest.mark.usefixtures("many_ranges")
