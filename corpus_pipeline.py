@@ -4,6 +4,8 @@ A stage takes the session, the documents that its predecessor kept and the data
 last return rows of their input, with every column unchanged. No rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.llm import jobs
@@ -13,6 +15,7 @@ from segmentry.llm.mixing import cycling_weights, mix_sources
 from segmentry.llm.packing import pack_batches
 from segmentry.llm.simhash import drop_near_duplicates
 from segmentry.scratch import stage
+from segmentry.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the table of batches")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
