@@ -1,19 +1,20 @@
 """Finding the keys that would overload one task, and joining around them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from segmentry.functions.sql_text import as_column
+from segmentry.functions.sql_text import quote
 from segmentry.session import shuffle_partitions
 
 # A key with about this many rows, or more, is hot.
 HOT_KEY_ROWS = 20_000
 
-# The most lookup rows that are broadcast for each hot key, on average.
-MAX_PARTNERS_PER_KEY = 10
+# The most lookup rows that are broadcast for all hot keys together.
+MAX_BROADCAST_PARTNERS = 100_000
 
 # Keys are counted in a sample just large enough to show a hot key this many times.
 _SAMPLED_ROWS = 100
@@ -21,14 +22,17 @@ _SAMPLED_ROWS = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of some key columns, null included, known by their hashes.
+    """The most frequent values of some key columns, null included.
 
-    Which keys count as hot decides only how a row travels, never what becomes of it.
+    ``is_hot`` knows them by their hashes. ``may_match`` holds for all their partners in a join,
+    and is plain enough for a scan to skip data by it. Which keys count as hot decides only how a
+    row travels, never what becomes of it.
     """
 
     columns: Sequence[str]
     count: int
     is_hot: Column
+    may_match: Column
 
     @classmethod
     def find(cls, df: DataFrame, columns: Sequence[str]) -> "HotKeys":
@@ -37,13 +41,22 @@ class HotKeys:
         The list has room for four keys per shuffle partition or more, so a key that is not on
         it fills less than a quarter of an average task.
         """
-        key_hash = F.xxhash64(*[as_column(c).try_cast(df.schema[c].dataType) for c in columns])
+        types = {quote(c): df.schema[c].dataType for c in columns}
+        typed = ", ".join(f"try_cast({c} AS {kind.simpleString()})" for c, kind in types.items())
         share = min(1.0, _SAMPLED_ROWS / HOT_KEY_ROWS)
-        counts = df.select(key_hash.alias("key")).sample(share, seed=0).groupBy("key").count()
-        heaviest = counts.where(F.col("count") > share * HOT_KEY_ROWS).orderBy(F.desc("count"))
+        sample = df.selectExpr(*types).sample(share, seed=0)
+        counts = sample.groupBy(*types).agg(F.count("*").alias("_rows"))
+        heaviest = counts.where(f"_rows > {share * HOT_KEY_ROWS}").orderBy(F.desc("_rows"))
         room = max(1000, 4 * shuffle_partitions(df.sparkSession))
-        hashes = [row.key for row in heaviest.limit(room).collect()]
-        return cls(columns, len(hashes), key_hash.isin(hashes))
+        found = heaviest.limit(room).selectExpr(*types, f"xxhash64({typed})").collect()
+
+        is_hot = _is_among(f"xxhash64({typed})", (row[-1] for row in found))
+        matches = [
+            _is_among(key, (row[i] for row in found))
+            for i, (key, kind) in enumerate(types.items())
+            if isinstance(kind, IntegralType)
+        ]
+        return cls(columns, len(found), F.expr(is_hot), F.expr(" AND ".join(["true", *matches])))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         """An inner or left join that shuffles only the rows of ordinary keys."""
@@ -57,7 +70,12 @@ class HotKeys:
 
         If the keys are frequent in ``lookup`` too, Spark's own handling of skew takes over.
         """
-        partners = lookup.where(self.is_hot)
-        if partners.count() <= MAX_PARTNERS_PER_KEY * self.count:
+        partners = lookup.where(self.may_match & self.is_hot)
+        if partners.count() <= MAX_BROADCAST_PARTNERS:
             partners = F.broadcast(partners)
         return hot_rows.join(partners, list(self.columns), how)
+
+
+def _is_among(value: str, numbers: Iterable[int | None]) -> str:
+    listed = ", ".join(f"{number}L" for number in sorted(set(numbers) - {None}))
+    return f"{value} IN ({listed})" if listed else "false"

@@ -130,7 +130,8 @@ def test_a_sample_is_enough_to_find_a_hot_key(spark):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_many_partners_of_a_hot_key_are_not_broadcast(spark):
+def test_many_partners_of_a_hot_key_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("segmentry.operators.skew.MAX_BROADCAST_PARTNERS", 39)
     rows, lookup = (spark.range(40).selectExpr("id div 40 AS key", f"id AS {c}") for c in "ab")
     joined = joins.join_inner(rows, lookup, ["key"])
     assert "Broadcast" not in plan_of(joined) and joined.count() == 1600
@@ -140,11 +141,12 @@ def test_many_partners_of_a_hot_key_are_not_broadcast(spark):
 def test_the_latest_join_shuffles_events_once_despite_a_hot_key(spark):
     events = spark.range(3000).selectExpr("id", "IF(id < 1000, 0, id) AS key", "id % 7 AS day")
     entities = spark.range(3000).selectExpr("id AS key", "-id AS attribute")
-    plan = plan_of(joins.join_latest(events, entities, "key", "day"))
+    plan = plan_of(joins.join_latest(events, stage(entities), "key", "day"))
     ordinary, hot = plan.split("BroadcastHashJoin", 1)
     # One shuffle of the events and one of the entities; hot events are filtered where they lie.
     assert len(re.findall("Exchange hashpartitioning", ordinary)) == 2
     assert "LeftSemi" in hot and "Window" not in hot and "SortMergeJoin" not in hot
+    assert re.search(r"PushedFilters: .*EqualTo\(key,0\)", hot)
 
 
 @pytest.mark.usefixtures("any_size")
