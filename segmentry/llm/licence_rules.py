@@ -5,7 +5,7 @@ from typing import NamedTuple
 # Every known sentence, in lower case, contains one of these.
 KEYWORDS = (
     "licen", "copyright", "reserved", "permission", "warrant", "distribut", "endorse", "under",
-    "domain", "provided", "unencumbered", "misrepresent", "subject",
+    "domain", "provided", "unencumbered", "misrepresent", "subject", "cc by", "cc-by", "commons",
 )
 
 # Spellings that count as the same word in a normalised sentence.
@@ -20,12 +20,13 @@ SPELLINGS = {
     "agplv": "agpl version",
 }
 
-_UNDER = r"under (?:the terms (?:and conditions )?of )?(?:the |an? )?"
+_TAG = r"license (?:identifier )?"
+_UNDER = rf"(?:under (?:the terms (?:and conditions )?of )?(?:the |an? )?|{_TAG})"
 _VERSION = r"(?: license)?(?: version)?"
 _FREE_SOFTWARE = r"(?: as published by the free software foundation)?(?: either)?(?: version)?"
 _GPL = r"(?:gnu )?(?:general public license|gpl)"
 _LGPL = r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
-_BY = r"(?:cc|creative commons) (?:by|attribution)"
+_BY = r"(?:cc by(?= (?:\d|nc|nd|sa|license)\b|$)|creative commons (?:by|attribution))"
 _NC = r"(?:nc|non ?commercial)"
 _ND = r"(?:nd|no ?deriv\w*)"
 _SA = r"(?:sa|share ?alike)"
@@ -33,14 +34,14 @@ _SA = r"(?:sa|share ?alike)"
 # The wording, in a normalised sentence, that gives it each identifier. Of several that start at
 # the same word, the first counts.
 SENTENCES = {
-    "denial": rf"(?:not|never|no longer|isn t) (?:\w+ ){{1,2}}{_UNDER}\w+",
+    "denial": rf"(?:not|never|no longer|isn t) (?:\w+ ){{1,2}}(?=under){_UNDER}\w+",
     "copyright": r"copyright (?:c )?\d{4}",
     "rights_reserved": r"all rights reserved",
     "as_is": r"(?:software|program|work) is provided (?:by [\w ]{1,80} )?as is",
-    "mit_name": rf"{_UNDER}(?:mit|expat) license|licensed {_UNDER}mit",
+    "mit_name": rf"{_UNDER}(?:mit|expat) license|(?:licensed {_UNDER}|{_TAG})mit",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"above copyright notice and this permission notice shall be included",
-    "isc_name": rf"{_UNDER}isc license",
+    "isc_name": rf"{_UNDER}isc license|{_TAG}isc",
     "isc_grant": r"distribute this software for any purpose with or without fee is hereby granted",
     "bsd3_name": rf"{_UNDER}(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
     "bsd2_name": rf"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
@@ -64,12 +65,12 @@ SENTENCES = {
     "gpl_name": rf"{_UNDER}{_GPL}",
     "any_later": r"or (?:at your option )?any later version|(?<=\d )or later",
     "gnu_no_warranty": r"distributed in the hope that it will be useful but without any warranty",
-    "cc_by_nc_nd_name": rf"{_UNDER}{_BY} {_NC} {_ND}",
-    "cc_by_nc_sa_name": rf"{_UNDER}{_BY} {_NC} {_SA}",
-    "cc_by_nc_name": rf"{_UNDER}{_BY} {_NC}",
-    "cc_by_nd_name": rf"{_UNDER}{_BY} {_ND}",
-    "cc_by_sa_name": rf"{_UNDER}{_BY} {_SA}",
-    "cc_by_name": rf"{_UNDER}{_BY}",
+    "cc_by_nc_nd_name": rf"{_BY} {_NC} {_ND}",
+    "cc_by_nc_sa_name": rf"{_BY} {_NC} {_SA}",
+    "cc_by_nc_name": rf"{_BY} {_NC}",
+    "cc_by_nd_name": rf"{_BY} {_ND}",
+    "cc_by_sa_name": rf"{_BY} {_SA}",
+    "cc_by_name": _BY,
     "cc0_name": rf"{_UNDER}(?:cc|creative commons(?: cc)?) (?:0|zero)",
     "unlicense_grant": r"free and unencumbered software released into the public domain",
     "public_domain": r"(?:released|placed|dedicated) (?:in|into|to) the public domain",

@@ -34,7 +34,8 @@ _FINDINGS = """
 # A sentence ends at a stop before white space, or at a line with nothing but comment marks.
 _SENTENCE_END = re.compile(r"[.!?](?<!\b[vV]\.)\s+|\n[ \t\r#*/;%-]*\n\s*")
 _WORD = re.compile(r"[^\W\d_]+|\d+")
-_KNOWN = re.compile("|".join(rf"\b(?P<{name}>{words})\b" for name, words in SENTENCES.items()))
+_WORDINGS = "|".join(f"(?P<{name}>{words})" for name, words in SENTENCES.items())
+_KNOWN = re.compile(rf"\b(?:{_WORDINGS})\b")
 _UNKNOWN = re.compile(rf"\b(?:{UNKNOWN_WORDING})\b")
 
 

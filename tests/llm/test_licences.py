@@ -36,6 +36,9 @@ NOTICES = [
     ("Under GPLv3. Under the LGPL 2.1 or later.", ["GPL-3.0", "LGPL-2.1-or-later"], "copyleft"),
     ("Under CC BY-NC-SA 4.0. Icons under CC0.", ["CC-BY-NC-SA", "CC0-1.0"], "restricted"),
     ("Under CC BY 4.0. All rights reserved.", ["All-Rights-Reserved", "CC-BY"], "proprietary"),
+    ("// SPDX-License-Identifier: GPL-2.0-or-later\nint x;", ["GPL-2.0-or-later"], "copyleft"),
+    ("License: MIT\nPhoto by Nobody (CC BY-SA 3.0)", ["CC-BY-SA", "MIT"], "copyleft"),
+    ("I was put in cc by mistake, and it is not released under CC BY-NC.", [], "none"),
     ("Licensed under the Frobnicator Licence.", ["Unknown"], "unknown"),
     ("This file is not licensed under the MIT License.", [], "none"),
     ("They studied at MIT, and keep a driving license under the seat.", [], "none"),
