@@ -3,9 +3,10 @@
 import os
 from array import array
 from collections.abc import Sequence
-from itertools import batched, chain, islice
+from itertools import batched, chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
@@ -14,15 +15,15 @@ from tokenizers import Tokenizer
 
 from segmentry.llm.texts import text_bytes
 
-# A worker remembers the ids of this many words of up to this many bytes: about 200 MB.
-MAX_CACHED_WORDS = 1_250_000
+# A worker remembers the ids of this many words of up to this many bytes: about 160 MB.
+MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD_BYTES = 32
 
 ID_BYTES = 4
 
 _WORDS_PER_CALL = 256
 _SEPARATOR = b" \x01 "
-_PROBE = b" It's  one\tword\nafter, another's 12 3.\r\n\n'll end "
+_PROBE = " It's  One\tword\nafter, another's. 12 3.\r\n\n'll END?! Qzxvétk... "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,15 +35,17 @@ class Encoder:
     """A tokenizer that tasks can use; only the submitting machine needs its file.
 
     It adds no special tokens, and never truncates or pads. ``by_word`` suits vocabularies that
-    drop white space: they encode a text as they encode its words, so each frequent word needs
-    encoding only once, which is several times faster.
+    ignore case and white space and keep punctuation apart from letters. They encode a text as they
+    encode its words, so a frequent word needs encoding only once, which is several times faster.
     """
 
     def __init__(self, spark: SparkSession, file: str, by_word: bool = False):
         definition = Path(file).read_text(encoding="utf-8")
-        own, probe = _LoadedTokenizer(definition), pa.array([_PROBE])
+        own = _LoadedTokenizer(definition)
+        added = [f"a{token}." for token in own.tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *added], pa.binary())
         if by_word and own.encode_by_word(probe) != own.encode_whole(probe):
-            raise ValueError(f"White space matters to {file}, so it cannot encode word by word")
+            raise ValueError(f"{file} gives other ids word by word than for a whole text")
         self.vocabulary_size = max(own.tokenizer.get_vocab().values()) + 1
         self._by_word = by_word
         self._shared = spark.sparkContext.broadcast({"definition": definition})
@@ -74,6 +77,7 @@ class _LoadedTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self._model = self.tokenizer.model
         self._separator_ids = self._ids(_SEPARATOR)
         self._known = {}
 
@@ -82,20 +86,30 @@ class _LoadedTokenizer:
 
     def encode_by_word(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        words = split.values.view(pa.binary()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._look_up(distinct), pa.binary()).take(words.indices)
+        words = split.values.dictionary_encode()
+        parts = map(self._look_up, _stems_and_marks(words.dictionary))
+        ids = pc.binary_join_element_wise(*parts, b"").take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        gaps = [i for i, ids in enumerate(found) if ids is None]
-        calls = batched((words[i] for i in gaps), _WORDS_PER_CALL)
-        for i, ids in zip(gaps, chain.from_iterable(map(self._ids_of_each, calls)), strict=True):
-            found[i] = ids
-        short = ((words[i], found[i]) for i in gaps if len(words[i]) <= MAX_CACHED_WORD_BYTES)
-        self._known.update(islice(short, MAX_CACHED_WORDS - len(self._known)))
-        return found
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        distinct = pieces.view(pa.binary()).dictionary_encode()
+        words = distinct.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, words), object)
+        is_new = np.equal(ids, None)
+        is_plain = np.asarray(pc.ascii_is_alpha(distinct.dictionary.view(pa.string())))
+        plain, other = is_new & is_plain, is_new & ~is_plain
+        ids[plain] = np.fromiter(map(self._ids_of_letters, words[plain]), object)
+        calls = map(self._ids_of_each, batched(words[other], _WORDS_PER_CALL))
+        ids[other] = np.fromiter(chain.from_iterable(calls), object)
+
+        is_short = pc.binary_length(distinct.dictionary).to_numpy() <= MAX_CACHED_WORD_BYTES
+        kept = np.flatnonzero(is_new & is_short)[: MAX_CACHED_WORDS - len(self._known)]
+        self._known.update(zip(words[kept], ids[kept], strict=True))
+        return pa.array(ids, pa.binary()).take(distinct.indices)
+
+    def _ids_of_letters(self, word: bytes) -> bytes:
+        """A run of a to z needs no normalising or splitting, so the model takes it directly."""
+        return array("I", [token.id for token in self._model.tokenize(word.decode())]).tobytes()
 
     def _ids_of_each(self, words: Sequence[bytes]) -> list[bytes]:
         """One call for all words, unless the separator's ids also turn up within one of them."""
@@ -109,3 +123,12 @@ class _LoadedTokenizer:
         texts = [text.decode(errors="replace")]
         (encoding,) = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return array("I", encoding.ids).tobytes()
+
+
+def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Cut off a final mark that follows a letter, and put words of A to Z into lower case."""
+    raw = words.view(pa.binary())
+    is_cut = pc.match_substring_regex(raw, "[A-Za-z][.,;:!?]$")
+    stems = pc.if_else(is_cut, pc.binary_slice(raw, 0, -1), raw).view(pa.string())
+    marks = pc.if_else(is_cut, pc.binary_replace_slice(raw, 0, -1, ""), b"")
+    return pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems), marks

@@ -49,7 +49,7 @@ def test_encoding_by_word_equals_encoding_whole_texts(plain_ids, encoder, pieces
 
 def test_a_vocabulary_that_keeps_white_space_encodes_whole_texts_only(spark):
     file, text = tokenizer_file("byte_bpe_50k.json"), "two  spaces\n"
-    with pytest.raises(ValueError, match="White space matters"):
+    with pytest.raises(ValueError, match="word by word"):
         Encoder(spark, file, by_word=True)
     assert Tokenizer.from_file(file).decode(*encoded(Encoder(spark, file), [text])) == text
 
