@@ -3,7 +3,7 @@
 import os
 from array import array
 from collections.abc import Sequence
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +21,7 @@ MAX_CACHED_WORD_BYTES = 32
 
 ID_BYTES = 4
 
+_TEXT_BYTES_PER_STEP = 1 << 22
 _WORDS_PER_CALL = 256
 _SEPARATOR = b" \x01 "
 _PROBE = " It's  One\tword\nafter, another's. 12 3.\r\n\n'll END?! Qzxvétk... "
@@ -85,6 +86,11 @@ class _LoadedTokenizer:
         return pa.array([self._ids(text.as_py()) for text in texts], pa.binary())
 
     def encode_by_word(self, texts: pa.Array) -> pa.Array:
+        steps = np.cumsum(pc.binary_length(texts)) // _TEXT_BYTES_PER_STEP
+        borders = [0, *np.flatnonzero(np.diff(steps)) + 1, len(texts)]
+        return pa.concat_arrays([self._encode_step(texts[a:b]) for a, b in pairwise(borders)])
+
+    def _encode_step(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
         words = split.values.dictionary_encode()
         parts = map(self._look_up, _stems_and_marks(words.dictionary))

@@ -47,6 +47,13 @@ def test_encoding_by_word_equals_encoding_whole_texts(plain_ids, encoder, pieces
     assert encoded(encoder, texts) == list(map(plain_ids, texts))
 
 
+def test_steps_and_a_full_cache_do_not_change_the_ids(spark, plain_ids, monkeypatch):
+    monkeypatch.setattr("segmentry.llm.tokenizing._TEXT_BYTES_PER_STEP", 100)
+    monkeypatch.setattr("segmentry.llm.tokenizing.MAX_CACHED_WORDS", 20)
+    texts = [text or "" for _, text, _, _ in ODD_DOCUMENTS]
+    assert encoded(jobs.corpus_encoder(spark), texts) == list(map(plain_ids, texts))
+
+
 def test_a_vocabulary_that_keeps_white_space_encodes_whole_texts_only(spark):
     file, text = tokenizer_file("byte_bpe_50k.json"), "two  spaces\n"
     with pytest.raises(ValueError, match="word by word"):
