@@ -19,8 +19,6 @@ from segmentry.sources.files import write_record
 # The matrix is broadcast, at 8 bytes a cell. Input partitions are merged to keep within this.
 MAX_MATRIX_CELLS = 1 << 23
 
-_PIECES_PER_TASK = 8
-
 
 def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add a ``shard`` from 0 and a gapless ``slot`` from 0 within it, every order equally likely.
@@ -108,12 +106,14 @@ def _shard_of_rank(shards: int) -> Column:
 
 def _permute_shards(dealt: DataFrame, shards: int, seed: int) -> DataFrame:
     """Number each shard's rows by a new draw. Tasks take ranges of the draw, not whole shards."""
-    pieces = math.ceil(_PIECES_PER_TASK * shuffle_partitions(dealt.sparkSession) / shards)
+    pieces = math.ceil(shuffle_partitions(dealt.sparkSession) / shards)
     drawn = dealt.withColumn("_draw", F.xxhash64(F.lit(seed), "shard", "_sender", "_rank"))
-    rows = drawn.withColumn("_piece", F.floor((F.col("_draw") / 2.0**64 + 0.5) * pieces))
+    piece = f"int(shard * {pieces} + (((_draw >> 32) + {2**31}) * {pieces} >> 32))"
+    rows = drawn.withColumn("_piece", F.expr(piece))
 
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("_piece")) - F.col("count")
-    starts = rows.groupBy("shard", "_piece").count().withColumn("_start", earlier).drop("count")
-    place = F.row_number().over(Window.partitionBy("shard", "_piece").orderBy("_draw", "_sender"))
-    placed = rows.withColumn("_place", place).join(F.broadcast(starts), ["shard", "_piece"])
+    starts = rows.groupBy("shard", "_piece").count().select("_piece", earlier.alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_piece").orderBy("_draw", "_sender"))
+    received = rows.repartitionById(shards * pieces, "_piece").withColumn("_place", place)
+    placed = received.join(F.broadcast(starts), "_piece")
     return placed.withColumn("slot", F.expr("_start + _place - 1"))
