@@ -49,7 +49,7 @@ def nearest_neighbours(
     ``target_recall`` against brute force for a sample of ``tuning_rows`` corpus rows. A query that
     finds fewer than ``k`` is compared with everything, so only a tiny corpus gives fewer.
     """
-    items, asked = _distinct_items(corpus, k), stage(_usable(queries).distinct())
+    items, asked = _fold_copies(corpus, k), stage(_usable(queries).distinct())
     n_items = items.count()
     dimensions = items.unionByName(asked).agg(F.max(F.size("embedding"))).first()[0] or 1
     hasher = CrossPolytopeHash.draw(dimensions, tables, n_items / cell_vectors, seed)
@@ -68,7 +68,7 @@ def nearest_neighbours(
 
 def exact_neighbours(corpus: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The true answer to ``nearest_neighbours``, from every query against every block of rows."""
-    return _search_all(_distinct_items(corpus, k), stage(_usable(queries).distinct()), k)
+    return _search_all(_fold_copies(corpus, k), stage(_usable(queries).distinct()), k)
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:
@@ -83,10 +83,18 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("bigint"), "embedding")
 
 
-def _distinct_items(corpus: DataFrame, k: int) -> DataFrame:
-    """Copies of a vector tie, so its k + 1 smallest ids stand for them all in any answer."""
-    copies = top_per_group(_usable(corpus).distinct(), ["embedding"], ["vec_id"], k + 1)
-    return stage(copies.select("vec_id", "embedding"))
+def _fold_copies(corpus: DataFrame, k: int) -> DataFrame:
+    """Copies of a vector tie, so its k + 1 smallest ids stand for them all in any answer.
+
+    Counting digests first spares all vectors without so many copies a shuffle.
+    """
+    usable = _usable(corpus)
+    digested = usable.withColumn("digest", F.xxhash64("embedding"))
+    frequent = stage(digested.groupBy("digest").count().where(F.col("count") > k + 1))
+    marked = join_lookups(digested, [(frequent, ["digest"])])
+    rare = marked.where("count IS NULL").select(usable.columns)
+    copies = marked.where("count IS NOT NULL").select(usable.columns).distinct()
+    return stage(rare.union(top_per_group(copies, ["embedding"], ["vec_id"], k + 1).drop("place")))
 
 
 def _probes_needed(
