@@ -16,6 +16,7 @@ from segmentry.session import build_session
 from segmentry.sources.database import import_table
 from segmentry.sources.parquet import write_table
 from segmentry.sources.tables import SCHEMAS
+from segmentry.sources.versions import current_version
 from segmentry.streaming import latest, monthly, segments, snapshot
 from segmentry.streaming.feeds import UNTIL_CAUGHT_UP, read_feed
 
@@ -72,7 +73,9 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     offered = {"output_dir": options.output, "refresh": options.refresh}
     wanted = offered.keys() & inspect.signature(function).parameters
     result = function(spark, options.data, **{name: offered[name] for name in wanted})
-    write_table(result, f"{options.output}/results", options.job).show()
+    folder = f"{options.output}/results"
+    write_table(result, folder, options.job).show()
+    print("Stored in", current_version(spark, f"{folder}/{options.job}").path)
 
 
 def _start_stream(spark: SparkSession, options: argparse.Namespace) -> StreamingQuery:

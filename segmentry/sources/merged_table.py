@@ -10,6 +10,7 @@ from segmentry.operators.columns import conform
 from segmentry.scratch import local_table
 from segmentry.sources.files import list_names, read_record, write_record
 from segmentry.sources.parquet import write_table
+from segmentry.sources.versions import current_version
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class MergedTable:
         ]
 
     def _write_part(self, name: str, rows: DataFrame) -> dict[str, int]:
-        """Store a part, over what a stopped attempt left, and give its size unless it is empty."""
+        """Store a part, superseding any stopped attempt, and give its size unless it is empty."""
         size = write_table(conform(rows, self.schema), f"{self.path}/parts", name).count()
         return {name: size} if size else {}
 
@@ -70,7 +71,7 @@ class MergedTable:
         return conform(self.resolve(self._read_parts(parts)), self.schema)
 
     def _read_parts(self, parts: Iterable[str]) -> DataFrame:
-        folders = [f"{self.path}/parts/{name}" for name in parts]
+        folders = [current_version(self.spark, f"{self.path}/parts/{name}").path for name in parts]
         if not folders:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)

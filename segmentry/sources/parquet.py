@@ -1,6 +1,6 @@
 """Delivering a job's tables as Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,6 +9,7 @@ from segmentry.functions.sql_text import quote
 from segmentry.operators.columns import split_xy
 from segmentry.scratch import new_folder
 from segmentry.session import concurrently
+from segmentry.sources.versions import Version, current_version, write_version
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -17,17 +18,21 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def write_table(
-    df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    notes: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Store the rows as ``<folder>/<name>``, in place of an earlier table, and read them back.
+    """Store the rows as the new version of the table ``<folder>/<name>``, and read them back.
 
     With ``partition_by`` each value gets a subfolder that can be read on its own. Every task
-    writes its own share of each value, so a dominant value never gathers in one task.
+    writes its own share of each value, so a dominant value never gathers in one task. ``notes``
+    are kept in the version's record, beside its schema.
     """
-    path = f"{folder}/{name}"
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return read_table(df.sparkSession, path, df.schema)
+    spark, record = df.sparkSession, {**(notes or {}), "schema": df.schema.jsonValue()}
+    writer = df.write.partitionBy(*partition_by)
+    return read_version(spark, write_version(spark, f"{folder}/{name}", writer.parquet, record))
 
 
 def write_features_and_target(df: DataFrame, target: str, key: str, folder: str, name: str) -> None:
@@ -40,6 +45,12 @@ def write_features_and_target(df: DataFrame, target: str, key: str, folder: str,
     )
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stored table with the types and column order of ``schema``, even if it has no rows."""
-    return spark.read.schema(schema).parquet(path).selectExpr(*map(quote, schema.names))
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The rows of the last complete ``write_table`` to ``<folder>/<name>``."""
+    return read_version(spark, current_version(spark, f"{folder}/{name}"))
+
+
+def read_version(spark: SparkSession, version: Version) -> DataFrame:
+    """A complete version with the types and column order it was given, even if it has no rows."""
+    schema = StructType.fromJson(version.record["schema"])
+    return spark.read.schema(schema).parquet(version.path).selectExpr(*map(quote, schema.names))

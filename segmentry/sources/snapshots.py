@@ -6,13 +6,9 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from segmentry.sources.files import read_record, write_record
-from segmentry.sources.parquet import read_table, write_table
-
-# Written after the last row, so that a snapshot without it is known to be incomplete.
-RECORD_NAME = "_snapshot.json"
+from segmentry.sources.parquet import read_version, write_table
+from segmentry.sources.versions import all_versions
 
 
 class Snapshot(NamedTuple):
@@ -40,20 +36,13 @@ def cached_source(
     """The snapshot ``<folder>/<name>``; ``build`` is called only if it cannot be reused.
 
     ``source`` says what the rows are made from, such as a query text or the stamp of another
-    snapshot. A stored copy is reused if it is complete, has the same source and no refresh is
-    asked for. Otherwise it is replaced.
+    snapshot. The latest version is reused if it is complete, has the same source and no refresh is
+    asked for. Otherwise a new version takes its place.
     """
-    record_file = f"{folder}/{name}/{RECORD_NAME}"
-    record = read_record(spark, record_file)
-    if record and record["source"] == source and not refresh:
-        schema = StructType.fromJson(record["schema"])
-        return Snapshot(read_table(spark, f"{folder}/{name}", schema), record["stamp"])
-
-    rows = build()
-    if record:
-        write_record(spark, record_file, None)
-    stored, stamp = write_table(rows, folder, name, partition_by), uuid.uuid4().hex
-    write_record(
-        spark, record_file, {"source": source, "stamp": stamp, "schema": rows.schema.jsonValue()}
-    )
-    return Snapshot(stored, stamp)
+    latest = next(all_versions(spark, f"{folder}/{name}"), None)
+    if latest and latest.record and latest.record.get("source") == source and not refresh:
+        return Snapshot(read_version(spark, latest), latest.record["stamp"])
+
+    stamp = uuid.uuid4().hex
+    notes = {"source": source, "stamp": stamp}
+    return Snapshot(write_table(build(), folder, name, partition_by, notes), stamp)

@@ -8,11 +8,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from segmentry.operators.columns import conform
-from segmentry.operators.joins import latest_per_key
-from segmentry.plans.properties.acquire import sold_properties
+from segmentry.operators.columns import conform, select_columns
+from segmentry.operators.joins import join_latest, latest_per_key
+from segmentry.plans.properties.acquire import as_transactions, located_properties
 from segmentry.plans.properties.domain import STUDY_YEAR
+from segmentry.scratch import stage_bucketed
+from segmentry.session import shuffle_partitions
 from segmentry.sources.merged_table import MergedTable
 from segmentry.streaming.feeds import UNTIL_CAUGHT_UP
 
@@ -29,15 +32,25 @@ def snapshot_table(
     return MergedTable(spark, f"{folder}/merged_snapshot", schema, latest)
 
 
+def stage_parcels(table: MergedTable, properties: DataFrame) -> DataFrame:
+    """The located parcels with just the table's columns, bucketed so no merge shuffles them."""
+    located = located_properties(properties)
+    wanted = [c for c in StructType.fromDDL(table.schema).names if c in located.columns]
+    buckets = shuffle_partitions(table.spark)
+    return stage_bucketed(select_columns(located, wanted), "parcelid", buckets)
+
+
 def merge_transactions(
-    table: MergedTable, batch_no: int, batch: DataFrame, properties: DataFrame
+    table: MergedTable, batch_no: int, batch: DataFrame, parcels: DataFrame
 ) -> None:
     """Merge a batch: a later date replaces a parcel's rows and an equal one adds to them.
 
     A sale after the study year deletes the parcel's rows. It leaves a marker with only the parcel
     and the date, which keeps sales of the study year out even if they arrive afterwards.
+    ``parcels`` comes from ``stage_parcels``.
     """
-    sales = conform(sold_properties(batch, properties, since=FIRST_DAY), table.schema)
+    transactions = as_transactions(batch).where(F.col("tdate") >= FIRST_DAY)
+    sales = conform(join_latest(transactions, parcels, "parcelid", "tdate"), table.schema)
     in_year = sales.tdate <= LAST_DAY
     details = [c for c in sales.columns if c not in ("parcelid", "tdate")]
     changes = sales.withColumns({c: F.when(in_year, sales[c]) for c in details})
@@ -46,10 +59,10 @@ def merge_transactions(
 
 def merge_batches(table: MergedTable, batches: Iterable[DataFrame], properties: DataFrame) -> None:
     """Merge a sequence of batches, starting with the first that the table does not have yet."""
-    last_merged = table.last_batch()
+    last_merged, parcels = table.last_batch(), stage_parcels(table, properties)
     for batch_no, batch in enumerate(batches):
         if batch_no > last_merged:
-            merge_transactions(table, batch_no, batch, properties)
+            merge_transactions(table, batch_no, batch, parcels)
 
 
 def track_snapshot(
@@ -58,10 +71,14 @@ def track_snapshot(
     table: MergedTable,
     trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Start merging each batch of a stream. The stream numbers them, so give it its own table."""
+    """Start merging each batch of a stream. The stream numbers them, so give it its own table.
+
+    The properties are read once per start.
+    """
+    parcels = stage_parcels(table, properties)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        merge_transactions(table, batch_no, batch, properties)
+        merge_transactions(table, batch_no, batch, parcels)
 
     writer = feed.writeStream.foreachBatch(merge).trigger(**trigger)
     return writer.start(checkpointLocation=f"{table.path}/progress")

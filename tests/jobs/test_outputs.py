@@ -20,6 +20,8 @@ from segmentry.plans.properties import (
     workflow_sql,
 )
 from segmentry.plans.tips_sql import TIPS_MEANS_BY_SMOKER
+from segmentry.sources.parquet import read_table
+from segmentry.sources.versions import current_version
 from segmentry.streaming.latest import latest_transactions_table
 from tests import odd_tables
 from tests.support import assert_matches_sql, assert_rows
@@ -29,8 +31,20 @@ COUNTY_FOLDERS = ["county=Los Angeles", "county=Orange", "county=Ventura"]
 
 
 @pytest.fixture
-def stored(spark, tmp_path):
-    return lambda name: spark.read.parquet(str(tmp_path / name)).toPandas()
+def current(spark, tmp_path):
+    """The folder of a stored table's current version."""
+    return lambda name: Path(current_version(spark, str(tmp_path / name)).path)
+
+
+@pytest.fixture
+def stored(spark, current):
+    """A stored table, or one subfolder of it, as a reader without this library finds it."""
+    return lambda name, part="": spark.read.parquet(str(current(name) / part)).toPandas()
+
+
+@pytest.fixture
+def subfolders(current):
+    return lambda name: sorted(entry.name for entry in current(name).iterdir() if entry.is_dir())
 
 
 @pytest.fixture
@@ -44,20 +58,15 @@ def own_tables(odd_dir, tmp_path):
     return Path(shutil.copytree(odd_dir, tmp_path / "tables"))
 
 
-def subfolders(table):
-    return sorted(folder.name for folder in table.iterdir() if folder.is_dir())
-
-
 def files_of(table):
     return sorted(table.rglob("*.parquet"))
 
 
-def test_each_county_gets_a_folder_that_a_second_run_replaces(run, stored, tmp_path):
+def test_each_county_gets_a_folder_that_a_second_run_replaces(run, stored, subfolders):
     first, second = run(acquire.export_by_county), run(acquire.export_by_county)
-    assert sorted(first.id) == sorted(second.id) and subfolders(
-        tmp_path / "county_properties"
-    ) == COUNTY_FOLDERS
-    orange = stored("county_properties/county=Orange")
+    assert sorted(first.id) == sorted(second.id)
+    assert subfolders("county_properties") == COUNTY_FOLDERS
+    orange = stored("county_properties", "county=Orange")
     assert set(orange.fips) == {6059} and orange.shape == ((first.county == "Orange").sum(), 59)
 
 
@@ -80,16 +89,14 @@ def test_the_snapshot_profile_stores_top_values_and_gaps(run, stored):
     top, gaps = stored("snapshot_top_values"), stored("snapshot_missing_by_row")
     assert top.groupby("column_name").n_rows.max().to_dict() == report.top_count.to_dict()
     assert top.place.max() == 10
-    assert gaps.transaction_id.nunique() == report.n_rows.iloc[
-        0
-    ] and gaps.n_missing.sum() == report.n_missing.sum()
+    assert gaps.transaction_id.nunique() == report.n_rows.iloc[0]
+    assert gaps.n_missing.sum() == report.n_missing.sum()
 
 
 def test_pruned_tables_hold_exactly_what_is_reported(spark, odd_dir, run, stored):
     report = run(selection.prune_sparse_properties).set_index("column_name")
-    assert stored(
-        "pruned_properties"
-    ).count().to_dict() == report.n_present_after.dropna().to_dict()
+    present = stored("pruned_properties").count()
+    assert present.to_dict() == report.n_present_after.dropna().to_dict()
     cases = run(selection.single_unit_complete_cases)
     complete = stored("single_unit_complete_cases")
     assert complete.shape == complete.dropna().shape == (len(cases), cases.n_kept_columns[0])
@@ -112,58 +119,51 @@ def test_the_wide_table_has_a_column_per_land_use(run, stored):
         (features.prepare_tax_value_matrix, "tax_value", "id", "taxvaluedollarcnt"),
     ],
 )
-def test_features_and_target_are_stored_apart(run, stored, tmp_path, job, name, key, target):
+def test_features_and_target_are_stored_apart(run, stored, subfolders, job, name, key, target):
     result, inputs, targets = run(job), stored(f"{name}_features"), stored(f"{name}_target")
     assert target not in inputs and set(targets) == {key, "split", target}
-    assert subfolders(tmp_path / f"{name}_features") == subfolders(
-        tmp_path / f"{name}_target"
-    ) == SPLIT_FOLDERS
+    assert subfolders(f"{name}_features") == subfolders(f"{name}_target") == SPLIT_FOLDERS
     rejoined = inputs.merge(targets, on=[key, "split"])[result.columns]
     assert rejoined.set_index(key).sort_index().equals(result.set_index(key).sort_index())
 
 
-def test_exploration_tables_are_stored_by_split_and_county(run, stored, tmp_path):
+def test_exploration_tables_are_stored_by_split_and_county(run, stored, subfolders):
     table = run(exploration.prepare_exploration_table)
-    assert table.finishedsquarefeet12.isna().all() and "finishedsquarefeet12" not in stored(
-        "exploration_table"
-    )
-    assert subfolders(tmp_path / "exploration_table") == SPLIT_FOLDERS
+    assert table.finishedsquarefeet12.isna().all()
+    assert "finishedsquarefeet12" not in stored("exploration_table")
+    assert subfolders("exploration_table") == SPLIT_FOLDERS
     run(exploration.county_outlier_free_train)
-    assert subfolders(tmp_path / "outlier_free_train") == COUNTY_FOLDERS
+    assert subfolders("outlier_free_train") == COUNTY_FOLDERS
 
 
-def test_mall_jobs_store_their_tables(run, stored, tmp_path):
+def test_mall_jobs_store_their_tables(run, stored, subfolders):
     report = run(mall.mall_summary_report).set_index("column_name")
     bins = stored("mall_histograms").groupby("column_name").n
-    assert set(
-        bins.size()
-    ) == {20} and bins.sum().to_dict() == report.n_present.drop("gender").to_dict()
+    assert set(bins.size()) == {20}
+    assert bins.sum().to_dict() == report.n_present.drop("gender").to_dict()
     assert set(stored("mall_top_values").column_name) == set(report.index)
 
     prepared = run(mall.prepare_mall_rank_scaled)
     assert set(stored("mall_train_ranks").customer_id) == set(
         prepared.customer_id[prepared.split == "train"]
     )
-    assert subfolders(tmp_path / "mall_scaled") == SPLIT_FOLDERS and len(
-        stored("mall_scaled")
-    ) == len(prepared)
+    assert subfolders("mall_scaled") == SPLIT_FOLDERS
+    assert len(stored("mall_scaled")) == len(prepared)
 
 
 def test_period_jobs_quarantine_raw_lines_and_store_histograms(run, stored):
     lines, quarantine = run(periods.read_period_files), stored("period_quarantine")
-    assert len(stored("period_readings")) == (
-        lines.status == "ok"
-    ).sum() == len(lines) - len(quarantine)
+    n_ok = (lines.status == "ok").sum()
+    assert len(stored("period_readings")) == n_ok == len(lines) - len(quarantine)
     statuses = quarantine.set_index("line_text").status
     assert (statuses["1e999,one,a"], statuses["\r\r"]) == ("bad_number", "field_count")
 
     summary, bins = run(periods.period_summary), stored("period_histograms").groupby("segment").n
-    assert set(
-        bins.size()
-    ) == {5} and bins.sum().to_dict() == summary.set_index("segment").n.to_dict()
+    assert set(bins.size()) == {5}
+    assert bins.sum().to_dict() == summary.set_index("segment").n.to_dict()
 
 
-def test_the_workflow_resumes_even_a_stopped_refresh(spark, own_tables, tmp_path, monkeypatch):
+def test_the_workflow_resumes_a_stopped_refresh(spark, own_tables, tmp_path, current, monkeypatch):
     def run_workflow(refresh=False):
         return workflow.run_acquire_and_prepare(
             spark, str(own_tables), str(tmp_path / "out"), refresh
@@ -184,7 +184,8 @@ def test_the_workflow_resumes_even_a_stopped_refresh(spark, own_tables, tmp_path
     refreshed = files_of(tmp_path / "out" / "snapshot")
     assert_matches_sql(run_workflow(), str(own_tables), workflow_sql.RUN_ACQUIRE_AND_PREPARE)
     assert files_of(tmp_path / "out" / "snapshot") == refreshed
-    assert not set(files_of(tmp_path / "out")) & set(finished)
+    for stage in "snapshot", "exploration", "features", "matrix":
+        assert not set(files_of(current(f"out/{stage}"))) & set(finished)
 
 
 def test_the_workflow_names_a_lacking_column(spark, own_tables):
@@ -223,7 +224,7 @@ def test_the_command_line_lists_runs_and_streams(spark, odd_dir, tmp_path, capsy
 
     folders = ["--data", odd_dir, "--output", str(tmp_path)]
     cli.main(["run", "tips_means_by_smoker", *folders])
-    result = spark.read.parquet(str(tmp_path / "results" / "tips_means_by_smoker"))
+    result = read_table(spark, f"{tmp_path}/results", "tips_means_by_smoker")
     assert_matches_sql(result, odd_dir, TIPS_MEANS_BY_SMOKER)
 
     name = "predictions_2017"

@@ -3,6 +3,7 @@
 import random
 import shutil
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
@@ -12,13 +13,13 @@ from segmentry.plans.properties.acquire_sql import (
     LATEST_TRANSACTION_PER_PARCEL,
     WITH_SALES,
 )
-from segmentry.plans.properties.domain import load_properties
+from segmentry.plans.properties.domain import load_feed, load_properties
 from segmentry.scratch import local_table
 from segmentry.sources.tables import SCHEMAS
 from segmentry.streaming import latest, monthly, segments, snapshot
 from segmentry.streaming.feeds import read_feed
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_rows, column_of
+from tests.support import assert_matches_sql, assert_rows, column_of, plan_of
 
 
 @pytest.fixture
@@ -130,3 +131,16 @@ def test_batches_add_replace_and_delete_for_good(spark, odd_dir, tmp_path):
             snapshot.current_snapshot(table), "transaction_id", "transaction_id"
         ) == stored
         batches.append(batch.where("raise_error('an earlier batch was read again') IS NULL"))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_merge_shuffles_only_its_batch_and_leaves_the_tax_roll_alone(spark, odd_dir, tmp_path):
+    table = snapshot.snapshot_table(spark, str(tmp_path))
+    parcels = snapshot.stage_parcels(table, load_properties(spark, odd_dir))
+    assert parcels.columns == ["parcelid", "fips", "regionidzip"]
+
+    merged = {}
+    recorder = SimpleNamespace(schema=table.schema, merge=merged.__setitem__)
+    snapshot.merge_transactions(recorder, 0, load_feed(spark, odd_dir).where("id = 1"), parcels)
+    assert plan_of(merged[0]).count("Exchange") == 1
+    assert not any("properties_2017" in file for file in merged[0].inputFiles())
