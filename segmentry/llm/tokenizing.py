@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from segmentry.llm.texts import text_bytes
 
-# A worker remembers the ids of this many words of up to this many bytes: about 160 MB.
+# A worker remembers the ids of this many words of up to this many bytes: about 35 MB.
 MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD_BYTES = 32
 
@@ -24,6 +24,7 @@ ID_BYTES = 4
 _TEXT_BYTES_PER_STEP = 1 << 22
 _WORDS_PER_CALL = 256
 _SEPARATOR = b" \x01 "
+_WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _PROBE = " It's  One\tword\nafter, another's. 12 3.\r\n\n'll END?! Qzxvétk... "
 
 
@@ -80,7 +81,7 @@ class _LoadedTokenizer:
         self.tokenizer.no_padding()
         self._model = self.tokenizer.model
         self._separator_ids = self._ids(_SEPARATOR)
-        self._known = {}
+        self._known = _WORD_IDS.empty_table()
 
     def encode_whole(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._ids(text.as_py()) for text in texts], pa.binary())
@@ -93,25 +94,33 @@ class _LoadedTokenizer:
     def _encode_step(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
         words = split.values.dictionary_encode()
-        parts = map(self._look_up, _stems_and_marks(words.dictionary))
-        ids = pc.binary_join_element_wise(*parts, b"").take(words.indices)
+        stems, marks = _stems_and_marks(words.dictionary)
+        parts, n = self._look_up(pa.concat_arrays([stems.view(pa.binary()), marks])), len(stems)
+        ids = pc.binary_join_element_wise(parts[:n], parts[n:], b"").take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
-        distinct = pieces.view(pa.binary()).dictionary_encode()
-        words = distinct.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, words), object)
-        is_new = np.equal(ids, None)
-        is_plain = np.asarray(pc.ascii_is_alpha(distinct.dictionary.view(pa.string())))
-        plain, other = is_new & is_plain, is_new & ~is_plain
-        ids[plain] = np.fromiter(map(self._ids_of_letters, words[plain]), object)
-        calls = map(self._ids_of_each, batched(words[other], _WORDS_PER_CALL))
-        ids[other] = np.fromiter(chain.from_iterable(calls), object)
-
-        is_short = pc.binary_length(distinct.dictionary).to_numpy() <= MAX_CACHED_WORD_BYTES
-        kept = np.flatnonzero(is_new & is_short)[: MAX_CACHED_WORDS - len(self._known)]
-        self._known.update(zip(words[kept], ids[kept], strict=True))
-        return pa.array(ids, pa.binary()).take(distinct.indices)
+        """The known words lie in plain arrays, which one scan matches against a step's words."""
+        distinct = pieces.dictionary_encode()
+        words = distinct.dictionary
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        new = self._encode_words(words.filter(pc.invert(pc.is_in(words, known["word"]))))
+        self._remember(new)
+        found = pa.concat_tables([known, new])
+        ids = found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+        return ids.take(distinct.indices)
+
+    def _encode_words(self, words: pa.Array) -> pa.Table:
+        is_plain = pc.ascii_is_alpha(words.view(pa.string()))
+        plain, other = (words.filter(mask).to_pylist() for mask in (is_plain, pc.invert(is_plain)))
+        calls = map(self._ids_of_each, batched(other, _WORDS_PER_CALL))
+        ids = [*map(self._ids_of_letters, plain), *chain.from_iterable(calls)]
+        return pa.table([plain + other, ids], schema=_WORD_IDS)
+
+    def _remember(self, new: pa.Table) -> None:
+        short = new.filter(pc.less_equal(pc.binary_length(new["word"]), MAX_CACHED_WORD_BYTES))
+        if kept := short[: MAX_CACHED_WORDS - len(self._known)]:
+            self._known = pa.concat_tables([self._known, kept]).combine_chunks()
 
     def _ids_of_letters(self, word: bytes) -> bytes:
         """A run of a to z needs no normalising or splitting, so the model takes it directly."""
