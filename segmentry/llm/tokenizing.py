@@ -89,7 +89,10 @@ class _LoadedTokenizer:
     def encode_by_word(self, texts: pa.Array) -> pa.Array:
         steps = np.cumsum(pc.binary_length(texts)) // _TEXT_BYTES_PER_STEP
         borders = [0, *np.flatnonzero(np.diff(steps)) + 1, len(texts)]
-        return pa.concat_arrays([self._encode_step(texts[a:b]) for a, b in pairwise(borders)])
+        ids = pa.concat_arrays([self._encode_step(texts[a:b]) for a, b in pairwise(borders)])
+        # Arrow would keep the steps' working memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return ids
 
     def _encode_step(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
