@@ -12,14 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.sources.tables import SCHEMAS, table_path
+from segmentry.sources.tables import SCHEMAS
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """The result of DuckDB SQL over the source tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE TABLE {name} AS FROM '{table_path(data_dir, name)}'")
+        for name in tables:
+            connection.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(statement))
 
 
@@ -33,9 +33,11 @@ def column_of(df: DataFrame, name: str, order: str = "id") -> list:
     return [row[name] for row in sorted(df.collect(), key=lambda row: row[order])]
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, data_dir: str, statement: str, tables: Iterable[str] = SCHEMAS
+) -> None:
     """The same column names, types and rows as the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    actual, expected = result.toArrow(), run_sql(data_dir, statement, tables)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(_tuples(actual), _tuples(expected))
