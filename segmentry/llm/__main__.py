@@ -11,6 +11,9 @@ JOBS = {
     for job in (
         jobs.document_languages,
         jobs.document_licences,
+        jobs.document_quality,
+        jobs.document_runs,
+        jobs.embedding_negatives,
         jobs.embedding_neighbours,
         jobs.exact_groups,
         jobs.shuffled_shards,

@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.llm.exact_dedup import exact_duplicates
+from segmentry.llm.hard_negatives import mine_hard_negatives
 from segmentry.llm.language import LanguageModel, identify_language
 from segmentry.llm.licences import scan_licences
 from segmentry.llm.mixing import cycling_weights, plan_mix
 from segmentry.llm.neighbours import nearest_neighbours
 from segmentry.llm.packing import pack_batches
+from segmentry.llm.periodic_runs import find_runs, strongest_run
+from segmentry.llm.quality import judge_quality
 from segmentry.llm.sharding import shuffle_into_shards
 from segmentry.llm.simhash import near_duplicates
 from segmentry.llm.texts import text_bytes
@@ -26,6 +29,10 @@ END_ID = 1
 QUERY_EVERY = 50
 NEIGHBOURS = 5
 SHARDS = 16
+ANCHOR_EVERY = 100
+
+# The quality rules that hold for any language and kind of text.
+BASE_RULES = ["length", "repeated_words"]
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -134,3 +141,40 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, whether it fails a base rule, and whether it passes all rules."""
+    judged = judge_quality(load(spark, data_dir).select("doc_id", "text")).drop("text")
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    base_failed = F.arrays_overlap("failed_rules", F.lit(BASE_RULES)).alias("base_failed")
+    return judged.select(*first, base_failed, "kept", *judged.drop(*first, "kept").columns)
+
+
+def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``run_report`` of the documents."""
+    return run_report(load(spark, data_dir))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its strongest, and digests of its runs and collapsed text."""
+    found = find_runs(docs.select("doc_id", "text")).withColumn("best", strongest_run("runs"))
+    listed = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n'))"
+    return found.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "best.*",
+        "1000 * best.length div best.period AS exponent_milli",
+        f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``training_triplets`` of the embeddings."""
+    return training_triplets(load(spark, data_dir, "embeddings"))
+
+
+def training_triplets(vectors: DataFrame) -> DataFrame:
+    """Five hard negatives for each of the five best positives of every hundredth vector."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % ANCHOR_EVERY == 0)
