@@ -1,10 +1,11 @@
-"""Small metadata files on any file system that Spark can reach."""
+"""Names and small pieces of metadata on any file system that Spark can reach."""
 
 import json
+import re
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -39,15 +40,26 @@ def read_record(spark: SparkSession, file: str) -> dict[str, Any] | None:
         stream.close()
 
 
-def first_file_columns(table: DataFrame) -> list[str]:
-    """The columns in the footer of a Parquet table's first file, read without starting a job."""
-    spark, files = table.sparkSession, table._jdf.inputFiles()
-    if not len(files):
-        return []
-    file_system, path = _locate(spark, unquote(files[0]))
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    schema = reader.readFooter(file_system.getConf(), path).getFileMetaData().getSchema()
-    return [schema.getFieldName(i) for i in range(schema.getFieldCount())]
+def read_tail(spark: SparkSession, file: str, count: int) -> bytes:
+    """The last ``count`` bytes of a file, or all of a shorter one."""
+    file_system, path = _locate(spark, file)
+    stream = file_system.open(path)
+    try:
+        stream.seek(max(file_system.getFileStatus(path).getLen() - count, 0))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def path_depth(spark: SparkSession, location: str) -> int:
+    """The number of names in a location's absolute path."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).depth()
+
+
+def literal_path(uri: str) -> str:
+    """A URI that Spark has reported, as a path that its readers do not take for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
 
 
 def _locate(spark: SparkSession, location: str):

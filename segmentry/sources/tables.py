@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.operators.columns import nan_to_null
-from segmentry.sources.files import first_file_columns
+from segmentry.sources.footers import require_schema
 
 SCHEMAS = {
     "properties_2017": """
@@ -63,13 +63,10 @@ def table_path(data_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table with its declared schema, and with null as its only missing value.
 
-    A stored table that lacks a declared column is refused, as it would be read as all null.
+    Every file's footer is checked first. A table is refused, with a file's name, if that file has a
+    wrong type or lacks a declared column, which would be read as null.
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if not set(table.columns) <= set(first_file_columns(table)) and table.inputFiles():
-        # The folder names of a partitioned table hold further columns.
-        stored = {column.lower() for column in spark.read.parquet(path).columns}
-        if lacking := [column for column in table.columns if column not in stored]:
-            raise ValueError(f"Table {name} lacks the columns: {', '.join(lacking)}")
+    require_schema(table, path)
     return nan_to_null(table) if name in _NAN_MEANS_MISSING else table
