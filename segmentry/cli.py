@@ -1,4 +1,4 @@
-"""The command line: import source tables, list the jobs, run one, or feed a stream."""
+"""The command line: take in tables, list the jobs, run one, or feed a stream."""
 
 import argparse
 import inspect
@@ -12,8 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from segmentry.plans import all_jobs
 from segmentry.plans.mall import segmentation_file
 from segmentry.plans.properties.domain import load_properties
+from segmentry.plans.properties.imports import import_extracts
 from segmentry.session import build_session
+from segmentry.sources.csv import NULL_MARKERS
 from segmentry.sources.database import import_table
+from segmentry.sources.deliveries import load_deliveries
 from segmentry.sources.parquet import write_table
 from segmentry.sources.tables import SCHEMAS
 from segmentry.sources.versions import current_version
@@ -31,6 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print("\n".join(f"{name:34}{job.__doc__.splitlines()[0]}" for name, job in jobs))
     elif options.command == "import":
         _import_table(build_session(), options)
+    elif options.command == "load":
+        _load_files(build_session(), options)
     elif options.command == "run":
         _run_job(build_session(), options)
     else:
@@ -51,6 +56,14 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("--connection", required=True, type=Path, help="JSON file of JDBC options")
     copy.add_argument("--remote", help="the table's name in the database, if it differs")
     copy.add_argument("--readers", type=int, default=16, help="number of parallel connections")
+    copy.add_argument("--split-by", nargs="+", default=(), help="columns to balance the readers by")
+
+    load = commands.add_parser("load", parents=[output], help="store delivered files as one table")
+    load.add_argument("format", choices=["csv", "parquet"])
+    load.add_argument("name", help="name of the stored table")
+    load.add_argument("--files", required=True, help="folder of CSV files or Parquet deliveries")
+    load.add_argument("--schema", required=True, help="a source table's name, or 'id bigint, ...'")
+    load.add_argument("--null", nargs="*", default=NULL_MARKERS, help="CSV's missing-value markers")
 
     run = commands.add_parser("run", parents=[data, output], help="run a job and store its result")
     run.add_argument("job", choices=all_jobs(), metavar="job")
@@ -65,7 +78,18 @@ def _parser() -> argparse.ArgumentParser:
 
 def _import_table(spark: SparkSession, options: argparse.Namespace) -> None:
     connection = json.loads(options.connection.read_text())
-    import_table(spark, connection, options.data, options.table, options.remote, options.readers)
+    source = options.remote, options.readers, options.split_by
+    import_table(spark, connection, options.data, options.table, *source)
+
+
+def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    schema, folder = SCHEMAS.get(options.schema, options.schema), options.output
+    if options.format == "csv":
+        import_extracts(spark, options.files, folder, schema, options.null, options.name)
+    else:
+        intake = load_deliveries(spark, options.files, schema, folder, options.name)
+        intake.refused_files.select("file", "fault").show(truncate=False)
+    print("Stored in", current_version(spark, f"{folder}/{options.name}").path)
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
