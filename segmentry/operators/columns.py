@@ -24,6 +24,17 @@ def require_unused(df: DataFrame, name: str) -> None:
         raise ValueError(f"The result has a column {name}; rename that of the table first")
 
 
+def unused_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:
+    """The names, each with as many trailing ``_`` as make it new; Spark ignores their case."""
+    used, names = {*map(str.lower, taken)}, []
+    for name in wanted:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """The names of the numeric columns, in table order."""
     numeric = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]

@@ -1,15 +1,16 @@
 """Pearson correlations on the rows that each pair of columns allows."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
-from segmentry.functions.sql_text import quote
+from segmentry.functions.sql_text import quote, text
+from segmentry.operators import pair_moments
 from segmentry.operators.aggregates import aggregate
-from segmentry.operators.columns import numeric_columns
+from segmentry.operators.columns import numeric_columns, with_formulas
+from segmentry.operators.duplicates import union_all
 from segmentry.operators.filters import filter_not_null
-from segmentry.scratch import local_table
+from segmentry.operators.reshape import widen
 
 
 def correlate(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -29,23 +30,40 @@ def correlate(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFram
 def corr_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``column_a``, ``column_b``, ``n`` and ``r`` for all ordered pairs of columns, in one pass.
 
-    Each pair of columns is computed once and mirrored. Tasks shuffle one row per pair.
+    A pair has the ``n`` rows in which both values are present and finite, and ``r`` is null if
+    either is constant on those. Tasks multiply whole batches, so a wide table's rows are never
+    repeated per pair. Each task shuffles one row of moments per pair, and the result is mirrored.
     """
     columns = numeric_columns(df) if columns is None else columns
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    x, y = (f"row[array({', '.join(map(str, side))})[pair]]" for side in zip(*pairs, strict=True))
-    values = ", ".join(f"double({quote(c)})" for c in columns)
-    paired = (
-        df.selectExpr(f"array({values}) AS row")
-        .selectExpr("row", f"explode(sequence(0, {len(pairs) - 1})) AS pair")
-        .selectExpr("pair", f"{x} AS x", f"{y} AS y")
+    if not columns:
+        raise ValueError("There are no columns to work on")
+    numbers = df.selectExpr(*[f"double({quote(c)}) AS _x{i}" for i, c in enumerate(columns)])
+    moments = numbers.mapInArrow(pair_moments.sum_pairs, pair_moments.SCHEMA)
+    all_pairs = df.sparkSession.range(len(columns), numPartitions=1).selectExpr(
+        "id AS a", f"explode(sequence(id, {len(columns) - 1})) AS b", "0L AS n"
     )
-    mirrored = {(pair, a, b) for pair, (i, j) in enumerate(pairs) for a, b in [(i, j), (j, i)]}
-    named = [(pair, columns[a], columns[b]) for pair, a, b in sorted(mirrored)]
-    cells = local_table(df.sparkSession, named, "pair int, column_a string, column_b string")
-    return cells.join(correlate(paired, "x", "y", ["pair"]), "pair", "left").selectExpr(
-        "column_a",
-        "column_b",
-        "coalesce(n, 0) AS n",
-        "IF(column_a = column_b, signum(r), r) AS r",
+    names = f"array({', '.join(map(text, columns))})"
+    return (
+        _merged(union_all([moments, all_pairs]))
+        .selectExpr("n", "r", "explode(array_distinct(array(array(a, b), array(b, a)))) AS pair")
+        .selectExpr(f"{names}[pair[0]] AS column_a", f"{names}[pair[1]] AS column_b", "n", "r")
     )
+
+
+def wide_correlations(matrix: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``r`` of a ``corr_matrix`` with a row per ``column_name`` and a column per variable."""
+    named = matrix.withColumnRenamed("column_a", "column_name")
+    return widen(named, "column_name", "column_b", "r", columns)
+
+
+def _merged(moments: DataFrame) -> DataFrame:
+    """Each pair's ``n`` and ``r``, from the tasks' moments and the gaps between their means."""
+    pair = "OVER (PARTITION BY a, b)"
+    means = {f"mean_{s}": f"pivot_{s} - min(pivot_{s}) {pair} + shift_{s}" for s in "ab"}
+    gaps = {
+        f"gap_{s}": f"mean_{s} - try_divide(sum(n * mean_{s}) {pair}, sum(n) {pair})" for s in "ab"
+    }
+    spreads = " * ".join(f"sqrt(sum(squares_{s} + n * gap_{s} * gap_{s}))" for s in "ab")
+    measures = ["sum(n) AS n", f"try_divide(sum(products + n * gap_a * gap_b), {spreads}) AS r"]
+    pairs = aggregate(with_formulas(with_formulas(moments, means), gaps), ["a", "b"], measures)
+    return with_formulas(pairs, {"r": "IF(a = b OR abs(r) > 1, signum(r), r)"})

@@ -9,10 +9,10 @@ from pyspark.sql.types import ArrayType
 
 from segmentry.functions.sql_text import as_column, quote
 from segmentry.operators.aggregates import aggregate, group_size, sorted_levels
-from segmentry.operators.columns import nan_to_null, numeric_columns, select_columns
+from segmentry.operators.columns import nan_to_null, numeric_columns, select_columns, with_formulas
 from segmentry.operators.filters import filter_not_null
 from segmentry.operators.ordering import number_rows, top_per_group
-from segmentry.operators.reshape import name_columns, stack_typed
+from segmentry.operators.reshape import name_columns, stack_typed, widen
 from segmentry.scratch import hold
 
 
@@ -51,13 +51,17 @@ def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
     return {columns[row.column_no]: row[slots[row.column_no]] for row in top.collect()}
 
 
-def crosstab(df: DataFrame, rows: str, columns: str) -> DataFrame:
+def crosstab(df: DataFrame, rows: str, columns: str, wide: bool = False) -> DataFrame:
     """The count ``n`` for every level of ``rows`` with every level of ``columns``, zeros included.
 
     Rows that lack either value are left out. Either side may have any number of levels; for those
-    of the side with fewer see ``sorted_levels``.
+    of the side with fewer see ``sorted_levels``. The ``wide`` form has a column of counts for each
+    level of ``columns``, which must then be few.
     """
     observed = hold(group_size(df, [rows, columns]))
+    if wide:
+        counts = widen(observed, rows, columns, "n", sorted_levels(observed, columns))
+        return with_formulas(counts, {c: f"coalesce({quote(c)}, 0)" for c in counts.columns[1:]})
     n_rows, n_columns = observed.agg(*[F.count_distinct(quote(c)) for c in (rows, columns)]).first()
     long, short = (rows, columns) if n_rows >= n_columns else (columns, rows)
     levels = F.lit(sorted_levels(observed, short)).cast(ArrayType(df.schema[short].dataType))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from segmentry.functions.sql_text import quote, text
+from segmentry.operators.columns import unused_names
 from segmentry.operators.filters import filter_not_null
 from segmentry.scratch import local_table
 
@@ -68,6 +69,19 @@ def with_all_columns(
     return with_all_levels(summary, "column_no", range(len(columns)), zero)
 
 
+def widen(cells: DataFrame, rows: str, columns: str, value: str, levels: Sequence) -> DataFrame:
+    """The wide form of a long matrix: a row per value of ``rows``, and a column per given level.
+
+    A column is named after its level, with a trailing ``_`` if that name is taken.
+    """
+    names = unused_names(map(str, levels), [rows])
+    by_level = F.map_from_entries(F.collect_list(F.struct(quote(columns), quote(value))))
+    lines = cells.groupBy(quote(rows)).agg(by_level.alias("_cells"))
+    kind = cells.schema[columns].dataType
+    picks = [F.try_element_at("_cells", F.lit(level).cast(kind)) for level in levels]
+    return lines.select(quote(rows), *picks).toDF(rows, *names)
+
+
 def stack_labels(df: DataFrame, labels: Mapping[str, Column], name: str, label: str) -> DataFrame:
     """Repeat each row for every labelling that gives it a label.
 

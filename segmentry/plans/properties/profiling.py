@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from segmentry.operators import sketches
 from segmentry.operators.aggregates import count_distinct
 from segmentry.operators.columns import rename_columns
-from segmentry.operators.correlation import corr_matrix
+from segmentry.operators.correlation import corr_matrix, wide_correlations
 from segmentry.operators.frequencies import crosstab, top_values, value_counts
 from segmentry.operators.joins import join_lookups
 from segmentry.operators.outliers import outlier_summary
@@ -26,7 +26,7 @@ from segmentry.plans.properties.domain import (
     load_properties,
     measure_columns,
 )
-from segmentry.scratch import checkpoint, stage
+from segmentry.scratch import checkpoint, hold, stage
 from segmentry.session import concurrently
 from segmentry.sources.parquet import output_folder, write_table
 from segmentry.sources.tables import load_table
@@ -110,6 +110,21 @@ def property_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame
     return corr_matrix(latest_sales(spark, data_dir), CORRELATED)
 
 
+@job
+def correlate_all_property_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Correlate every numeric column of the whole tax roll, keys aside, with every other.
+
+    Also stores ``property_correlations``, the square table behind a heat map.
+    """
+    properties, folder = load_properties(spark, data_dir), output_folder(spark, output_dir)
+    columns = measure_columns(properties)
+    matrix = hold(corr_matrix(properties, columns))
+    write_table(wide_correlations(matrix, columns), folder, "property_correlations")
+    return matrix
+
+
 @job
 def land_use_heating_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of properties for every land use with every heating system."""

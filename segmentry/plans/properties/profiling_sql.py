@@ -102,3 +102,18 @@ PROPERTY_OUTLIER_SUMMARY = sql.outlier_summary_of(
 )
 
 PROFILE_PROPERTY_SNAPSHOT = f"{WITH_SALES} {sql.profile_of('snapshot', SNAPSHOT_TYPES)}"
+
+# DuckDB's own correlation loses digits on huge values, so each pair's least ones are taken off.
+CORRELATE_ALL_PROPERTY_COLUMNS = f"""
+WITH cells AS MATERIALIZED {sql.cells_of("properties_2017", MEASURES, "id,")}, pairs AS (
+    SELECT a.column_name AS column_a, b.column_name AS column_b,
+           IF(b.x IS NULL, NULL, a.x) AS x, IF(a.x IS NULL, NULL, b.x) AS y
+    FROM (FROM cells WHERE x IS NOT NULL OR id IS NULL) a
+    JOIN (FROM cells WHERE x IS NOT NULL OR id IS NULL) b ON a.id IS NOT DISTINCT FROM b.id
+), shifted AS (
+    SELECT column_a, column_b, x - min(x) OVER pair AS dx, y - min(y) OVER pair AS dy
+    FROM pairs WINDOW pair AS (PARTITION BY column_a, column_b)
+)
+SELECT column_a, column_b, count(dx) AS n, IF(max(dx) > 0 AND max(dy) > 0, corr(dx, dy), NULL) AS r
+FROM shifted GROUP BY ALL
+"""
