@@ -33,7 +33,8 @@ def kmeans_by_group(
 ) -> DataFrame:
     """Fit ``k`` centres for each of a few ``levels`` of a group, and label its rows by them.
 
-    All levels share the same passes. Rows of any other level get no label.
+    All levels share the same passes. Rows of any other level get no label. For any number of
+    groups, see ``group_kmeans``.
     """
     point = point_of(features)
     fits = kmeans_fit_many(df, {v: F.when(as_column(group) == v, point) for v in levels}, [k])

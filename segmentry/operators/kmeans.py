@@ -35,7 +35,6 @@ MAX_ITERATIONS = 300
 TOLERANCE = 1e-4
 
 CANDIDATES_PER_DRAW = 500
-RESTARTS = 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -194,7 +193,7 @@ def _lloyd_step(
     steps = []
     for (_, centres), total in zip(models, totals, strict=True):
         sizes, costs = total[:, 0].astype(np.int64), total[:, 1]
-        means = _means(total[:, 2 : 2 + centres.shape[1]], sizes, centres)
+        means = point_blocks.means_of(total[:, 2 : 2 + centres.shape[1]], sizes, centres)
         remaining = np.maximum(costs - sizes * ((means - centres) ** 2).sum(axis=1), 0)
         measured = Clustering(centres, sizes, costs, iteration)
         steps.append((measured, replace(measured, centres=means, inertias=remaining)))
@@ -202,43 +201,8 @@ def _lloyd_step(
 
 
 def _best_start(summary: Clustering, k: int, rng: np.random.Generator) -> np.ndarray:
-    """The best centres that ``RESTARTS`` runs from k-means++ seeds find for a summary."""
-    points, weights = summary.centres[summary.sizes > 0], summary.sizes[summary.sizes > 0]
-    if len(points) <= k:
-        return points
-    origin = np.average(points, axis=0, weights=weights)
-    points = points - origin
-    runs, costs = _seed_runs(points, weights, k, rng), np.full(RESTARTS, np.inf)
-    improving = np.arange(RESTARTS)
-    while len(improving):
-        distances = _squared_distances(runs[improving], points)
-        shares = (distances.argmin(axis=1, keepdims=True) == np.arange(k)[:, None]) * weights
-        runs[improving] = _means(shares @ points, shares.sum(axis=2), runs[improving])
-        earlier, costs[improving] = costs[improving], distances.min(axis=1) @ weights
-        improving = improving[costs[improving] < earlier * (1 - TOLERANCE)]
-    return np.array(sorted((runs[costs.argmin()] + origin).tolist()))
-
-
-def _seed_runs(
-    points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
-) -> np.ndarray:
-    """K-means++ seeds (Arthur and Vassilvitskii, 2007), indexed by run, centre and axis."""
-    seeds, gaps = [], np.ones((RESTARTS, len(points)))
-    while len(seeds) < k:
-        picked = points[np.argmax(weights * gaps / rng.exponential(size=gaps.shape), axis=1)]
-        distances = _squared_distances(picked, points)
-        gaps = np.minimum(gaps, distances) if seeds else distances
-        seeds.append(picked)
-    return np.stack(seeds, axis=1)
-
-
-def _squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    norms = (centres**2).sum(axis=-1, keepdims=True) + (points**2).sum(axis=1)
-    return np.maximum(norms - 2 * centres @ points.T, 0)
-
-
-def _means(sums: np.ndarray, sizes: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
-    return np.divide(sums, sizes[..., None], out=if_empty.copy(), where=sizes[..., None] > 0)
+    is_used = summary.sizes > 0
+    return point_blocks.best_of_restarts(summary.centres[is_used], summary.sizes[is_used], k, rng)
 
 
 def _variance(summary: Clustering) -> float:

@@ -1,7 +1,8 @@
 """The per-task steps of k-means. Each is a ``mapInArrow`` function over blocks of points.
 
 A block is one Arrow batch of a point set, stored as a single binary value. Passes then move a few
-large values from the JVM instead of converting every row again.
+large values from the JVM instead of converting every row again. Where every group has a model of
+its own, a block is instead one row's list ``_numbers``, with a weight and coordinates per point.
 """
 
 import sys
@@ -17,6 +18,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_SCHEMA = "set_no bigint, n_points bigint, numbers binary"
 CANDIDATE_SCHEMA = "set_no bigint, arrival double, point array<double>"
 
+RESTARTS = 32
+
+# A restart ends once an iteration lowers its cost by less than this share.
+_LEAST_GAIN = 1e-4
+
+_MAX_ITERATIONS = 1000
 _SCORES_PER_PRODUCT = 1 << 15
 
 # Scores this close, relative to the squared lengths behind them, may differ only by rounding.
@@ -82,6 +89,112 @@ def sum_clusters(
         yield pa.record_batch(columns, ["model", "cluster", *names])
 
 
+def condense_each(
+    size: int, seed: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each row's points by the weights and means of at most ``size`` small clusters."""
+    for batch in batches:
+        summaries = []
+        for weights, points in _weighted_points(batch):
+            rng, gaps = np.random.default_rng(seed), np.ones(len(points))
+            labels = np.zeros(len(points), int)
+            for cluster in range(min(size, len(points))):
+                picked = points[np.argmax(weights * gaps / rng.exponential(size=len(gaps)))]
+                distances = ((points - picked) ** 2).sum(axis=1)
+                is_nearer = (distances < gaps) | (cluster == 0)
+                labels[is_nearer], gaps[is_nearer] = cluster, distances[is_nearer]
+            summaries.append(np.column_stack(_totals(points, weights, labels)).tolist())
+        yield batch.drop_columns("_numbers").append_column("_numbers", pa.array(summaries))
+
+
+def cluster_each(k: int, seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each row's points by their ``_centres``, in ascending order.
+
+    The best of the restarts competes with a start from the most remote points, which finds lone
+    outliers that random seeds can miss.
+    """
+    for batch in batches:
+        centres = []
+        for weights, points in _weighted_points(batch):
+            best = best_of_restarts(points, weights, k, np.random.default_rng(seed))
+            runs = [_settle(points, weights, start, k) for start in (best, best[:1])]
+            centres.append(sorted(min(runs, key=lambda run: run[1])[0].tolist()))
+        yield batch.drop_columns("_numbers").append_column("_centres", pa.array(centres))
+
+
+def best_of_restarts(
+    points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> np.ndarray:
+    """The best centres that ``RESTARTS`` runs from k-means++ seeds find for a few points."""
+    if len(points) <= k:
+        return points
+    origin = np.average(points, axis=0, weights=weights)
+    points = points - origin
+    runs, costs = _seed_runs(points, weights, k, rng), np.full(RESTARTS, np.inf)
+    improving = np.arange(RESTARTS)
+    while len(improving):
+        distances = _squared_distances(runs[improving], points)
+        shares = (distances.argmin(axis=1, keepdims=True) == np.arange(k)[:, None]) * weights
+        runs[improving] = means_of(shares @ points, shares.sum(axis=2), runs[improving])
+        earlier, costs[improving] = costs[improving], distances.min(axis=1) @ weights
+        improving = improving[costs[improving] < earlier * (1 - _LEAST_GAIN)]
+    return np.array(sorted((runs[costs.argmin()] + origin).tolist()))
+
+
+def means_of(sums: np.ndarray, sizes: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
+    """The clusters' means from their coordinate sums and sizes."""
+    return np.divide(sums, sizes[..., None], out=if_empty.copy(), where=sizes[..., None] > 0)
+
+
+def _seed_runs(
+    points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> np.ndarray:
+    """K-means++ seeds (Arthur and Vassilvitskii, 2007), indexed by run, centre and axis."""
+    seeds, gaps = [], np.ones((RESTARTS, len(points)))
+    while len(seeds) < k:
+        picked = points[np.argmax(weights * gaps / rng.exponential(size=gaps.shape), axis=1)]
+        distances = _squared_distances(picked, points)
+        gaps = np.minimum(gaps, distances) if seeds else distances
+        seeds.append(picked)
+    return np.stack(seeds, axis=1)
+
+
+def _squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    norms = (centres**2).sum(axis=-1, keepdims=True) + (points**2).sum(axis=1)
+    return np.maximum(norms - 2 * centres @ points.T, 0)
+
+
+def _settle(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, k: int
+) -> tuple[np.ndarray, float]:
+    """Lloyd's final centres and cost. A lacking or empty centre starts at the costliest point."""
+    earlier = None
+    for _ in range(_MAX_ITERATIONS):
+        labels, distances = _nearest(points.T, centres)
+        if len(centres) < k and distances.any():
+            centres = np.vstack([centres, points[np.argmax(weights * distances)]])
+        elif np.array_equal(labels, earlier) or len(centres) == len(points):
+            break
+        else:
+            centres, earlier = _totals(points, weights, labels)[1], labels
+    return centres, weights @ distances
+
+
+def _totals(points: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The weights and the means of the clusters that have points."""
+    sizes = np.bincount(labels, weights)
+    sums = np.column_stack([np.bincount(labels, weights * axis) for axis in points.T])
+    return sizes[sizes > 0], sums[sizes > 0] / sizes[sizes > 0, None]
+
+
+def _weighted_points(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row's weights and points, sorted so that the order of their arrival plays no part."""
+    for numbers in batch["_numbers"]:
+        rows = numbers.values.flatten().to_numpy().reshape(len(numbers), -1)
+        points, places = np.unique(rows[:, 1:], axis=0, return_inverse=True)
+        yield np.bincount(places.ravel(), rows[:, 0]), points
+
+
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """Each block's set number, weights, draws and coordinates, the last with one row per axis."""
     for batch in batches:
@@ -106,6 +219,7 @@ def _labels(axes: np.ndarray, centres: np.ndarray) -> np.ndarray:
     slack = _NEAR_TIE * (half_norms.max() + (points**2).sum(axis=0))
     shortlisted = scores <= scores.min(axis=0) + slack
     labels, tied = shortlisted.argmax(axis=0), shortlisted.sum(axis=0) > 1
-    squares = ((x - c[:, None]) ** 2 for x, c in zip(axes[:, tied], centres.T, strict=True))
-    labels[tied] = sum(squares).argmin(axis=0)
+    if tied.any():
+        squares = ((x - c[:, None]) ** 2 for x, c in zip(axes[:, tied], centres.T, strict=True))
+        labels[tied] = sum(squares).argmin(axis=0)
     return labels

@@ -47,7 +47,7 @@ def fit_standard(df: DataFrame, columns: Sequence[str], weight: str | None = Non
 
     ``weight`` is a SQL expression for how many rows a row stands for.
     """
-    return _fit(df, columns, lambda column: _standard_scale(column, weight))
+    return _fit(df, columns, lambda column: standard_scale_measure(column, weight))
 
 
 def minmax_scale(
@@ -81,17 +81,8 @@ def minmax_scale_by_group(
     return with_formulas(joined, formulas).drop(*scales.values())
 
 
-def _fit(df: DataFrame, columns: Sequence[str], scale: Callable[[str], str]) -> Scaler:
-    learned = df.selectExpr(*map(scale, columns)).first()
-    return Scaler(dict(zip(columns, map(tuple, learned), strict=True)))
-
-
-def _range_scale(column: str) -> str:
-    low, high = f"min({finite(column)})", f"max({finite(column)})"
-    return f"array({low}, IF({low} = {high}, 1D, {high} - {low}))"
-
-
-def _standard_scale(column: str, weight: str | None) -> str:
+def standard_scale_measure(column: str, weight: str | None = None) -> str:
+    """SQL for an aggregate that gives a column's standardising offset and span as an array."""
     value = finite(column)
     mean, deviation = f"avg({value})", f"stddev_pop({value})"
     if weight:
@@ -100,3 +91,13 @@ def _standard_scale(column: str, weight: str | None) -> str:
         deviation = f"sqrt({squares_between(weight, value)} / {total})"
     flat = f"min({value}) = max({value}) OR {deviation} = 0"
     return f"IF({flat}, array(min({value}), 1D), array({mean}, {deviation}))"
+
+
+def _fit(df: DataFrame, columns: Sequence[str], scale: Callable[[str], str]) -> Scaler:
+    learned = df.selectExpr(*map(scale, columns)).first() if columns else ()
+    return Scaler(dict(zip(columns, map(tuple, learned), strict=True)))
+
+
+def _range_scale(column: str) -> str:
+    low, high = f"min({finite(column)})", f"max({finite(column)})"
+    return f"array({low}, IF({low} = {high}, 1D, {high} - {low}))"
