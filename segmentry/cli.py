@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from segmentry.plans import all_jobs
-from segmentry.plans.mall import segmentation_file
+from segmentry.plans.mall import segmentation_folder
 from segmentry.plans.properties.domain import load_properties
 from segmentry.plans.properties.imports import import_extracts
 from segmentry.session import build_session
@@ -107,7 +107,7 @@ def _start_stream(spark: SparkSession, options: argparse.Namespace) -> Streaming
     trigger = {"processingTime": options.every} if options.every else UNTIL_CAUGHT_UP
     if options.stream == "customer-segments":
         customers = read_feed(spark, options.feed, "mall_customers")
-        return segments.label_customers(customers, segmentation_file(folder), folder, trigger)
+        return segments.label_customers(customers, segmentation_folder(folder), folder, trigger)
 
     feed = read_feed(spark, options.feed, "predictions_2017")
     if options.stream == "latest-transactions":

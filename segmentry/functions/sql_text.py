@@ -14,8 +14,8 @@ def quote(name: str) -> str:
 
 
 def text(value: str) -> str:
-    """A string constant."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string constant, in which Spark substitutes no ``${variable}``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def double(value: float | None) -> str:

@@ -4,58 +4,105 @@ Levels are sorted in the column's own type, text by code point. ``suffix`` names
 columns; without one they replace the originals.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from segmentry.functions.scalar import label_codes
-from segmentry.functions.sql_text import as_column, quote
+from segmentry.functions.sql_text import as_column, quote, text
 from segmentry.operators.aggregates import sorted_levels
-from segmentry.operators.columns import with_formulas
-from segmentry.operators.filters import FitOn, rows_to_fit
-from segmentry.operators.joins import join_lookups
+from segmentry.operators.columns import require_unused, select_columns, unused_names, with_formulas
+from segmentry.operators.filters import FitOn, filter_not_null, rows_to_fit
+from segmentry.operators.joins import fits_broadcast, join_lookups
 from segmentry.operators.ordering import number_rows
 from segmentry.operators.reshape import stack_typed
-from segmentry.scratch import stage_parts
+from segmentry.scratch import hold, stage_parts
+from segmentry.session import concurrently
 
 # The code of null and of a value that was not among the levels.
 UNKNOWN_CODE = -1
 
+# So few text levels are searched one by one, which is cheaper than a join.
+MAX_LISTED_LEVELS = 32
+
 
 @dataclass(frozen=True)
 class OrdinalEncoder:
     """Each column's levels with their 0-based ``_code``, as tables of any size."""
 
     dictionaries: Mapping[str, DataFrame]
+    known_sizes: Mapping[str, int] | None = None
+
+    def sizes(self) -> Mapping[str, int]:
+        """The number of levels of each column."""
+        return self.known_sizes or {c: levels.count() for c, levels in self.dictionaries.items()}
 
     def transform(self, df: DataFrame, suffix: str = "") -> DataFrame:
         """Code any table that has the columns."""
-        codes = {column: f"_code{i}" for i, column in enumerate(self.dictionaries)}
-        lookups = [
-            (dictionary.withColumnRenamed("_code", codes[column]), [column])
-            for column, dictionary in self.dictionaries.items()
-        ]
-        formulas = {c + suffix: f"coalesce({code}, {UNKNOWN_CODE})" for c, code in codes.items()}
-        return with_formulas(join_lookups(df, lookups), formulas).drop(*codes.values())
+        lookups, formulas = {}, {}
+        for column, dictionary in self.dictionaries.items():
+            if (code := _position_among_few(dictionary, column)) is None:
+                code = f"_code{len(lookups)}"
+                lookups[code] = dictionary.withColumnRenamed("_code", code), [column]
+            formulas[column + suffix] = f"coalesce({code}, {UNKNOWN_CODE})"
+        return with_formulas(join_lookups(df, lookups.values()), formulas).drop(*lookups)
+
+    def ranking_also(self, df: DataFrame) -> "OrdinalEncoder":
+        """An encoder that also codes a table's unseen values, by the number of smaller levels."""
+        steps = [partial(_with_unseen, levels, df, c) for c, levels in self.dictionaries.items()]
+        extended = concurrently(df.sparkSession, *steps)
+        return OrdinalEncoder(dict(zip(self.dictionaries, extended, strict=True)))
+
+    def sparse_indicators(self, df: DataFrame, vector: str | None = None) -> DataFrame:
+        """One-hot codes for any number of levels, which laid end to end number one 0/1 vector.
+
+        Adds its length ``n_positions`` and the ascending ``positions`` of its ones, of which a null
+        or unseen value has none. ``vector`` names a further column that has it as MLlib's type.
+        """
+        for name in filter(None, ["n_positions", "positions", vector]):
+            require_unused(df, name)
+        *starts, length = accumulate(map(self.sizes().get, self.dictionaries), initial=0)
+        codes = [quote(f"{column}__code") for column in self.dictionaries]
+        ones = [f"nullif({c}, {UNKNOWN_CODE}) + {n}" for c, n in zip(codes, starts, strict=True)]
+        positions = f"array_compact(CAST(array({', '.join(ones)}) AS array<bigint>))"
+        encoded = self.transform(df, "__code").selectExpr(
+            *map(quote, df.columns), f"{length}L AS n_positions", f"{positions} AS positions"
+        )
+        return encoded.withColumn(vector, _ml_vector("positions", length)) if vector else encoded
 
 
 def fit_ordinal(df: DataFrame, columns: Sequence[str]) -> OrdinalEncoder:
-    """Number the distinct values of all columns in one distributed sort.
+    """Number the distinct values of all columns in one sort, which is distributed unless short.
 
     Each dictionary is stored on its own, so that a short one is broadcast even if another has as
     many levels as the table has rows.
     """
+    if not columns:
+        return OrdinalEncoder({})
     cells, slots = stack_typed(df, columns, keep_null=False)
-    values = cells.columns[1:]
-    levels = number_rows(cells.distinct(), values, "place", by=["column_no"])
-    codes = levels.selectExpr("column_no", *values, "place - 1 AS _code")
-    parts = zip(columns, slots, stage_parts(codes, "column_no", len(columns)), strict=True)
-    return OrdinalEncoder(
-        {c: part.selectExpr(f"{slot} AS {quote(c)}", "_code") for c, slot, part in parts}
-    )
+    values, levels, sizes = cells.columns[1:], hold(cells.distinct(), stage_if_long=False), None
+    if levels.isLocal():
+        place = F.row_number().over(Window.partitionBy("column_no").orderBy(*values))
+        numbered = hold(levels.coalesce(1).withColumn("place", place.cast("bigint")))
+        parts = [numbered.where(f"column_no = {i}") for i in range(len(columns))]
+        counts = Counter(number for (number,) in numbered.select("column_no").collect())
+        sizes = {column: counts[i] for i, column in enumerate(columns)}
+    else:
+        numbered = number_rows(levels, values, "place", by=["column_no"])
+        parts = stage_parts(numbered, "column_no", len(columns))
+    dictionaries = {
+        column: part.selectExpr(f"{slot} AS {quote(column)}", "place - 1 AS _code")
+        for column, slot, part in zip(columns, slots, parts, strict=True)
+    }
+    return OrdinalEncoder(dictionaries, sizes)
 
 
 def ordinal_encode(
@@ -97,14 +144,43 @@ def add_indicators(df: DataFrame, column: str, levels: Mapping[str, Any]) -> Dat
 def one_hot(df: DataFrame, column: str, keep_source: bool = False) -> DataFrame:
     """Add an indicator ``<column>_<level>`` for every level found, in ascending order.
 
-    Spark takes names that differ only in case for the same, so later ones get a trailing ``_``.
+    Later names that differ only in case get a trailing ``_``. For more levels than
+    ``sorted_levels`` allows, see ``OrdinalEncoder.sparse_indicators``.
     """
-    taken, levels = {c.lower() for c in df.columns}, {}
-    for level in sorted_levels(df, column):
-        name = f"{column}_{level}"
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        levels[name] = level
-    encoded = add_indicators(df, column, levels)
+    levels = sorted_levels(df, column)
+    names = unused_names([f"{column}_{level}" for level in levels], df.columns)
+    encoded = add_indicators(df, column, dict(zip(names, levels, strict=True)))
     return encoded if keep_source else encoded.drop(column)
+
+
+def _position_among_few(dictionary: DataFrame, column: str) -> str | None:
+    """SQL for a value's code if the dictionary is a short list of texts, else None."""
+    if dictionary.schema[column].dataType != StringType() or not fits_broadcast(dictionary):
+        return None
+    entries = dictionary.selectExpr("_code", quote(column)).take(MAX_LISTED_LEVELS + 1)
+    if not 0 < len(entries) <= MAX_LISTED_LEVELS:
+        return None
+    listed = ", ".join(f"{text(level)}, {code}L" for code, level in entries)
+    return f"try_element_at(map({listed}), {quote(column)})"
+
+
+def _with_unseen(dictionary: DataFrame, df: DataFrame, column: str) -> DataFrame:
+    """An unseen value's place among all values, less that among the unseen, counts the levels."""
+    values = select_columns(filter_not_null(df, [column]), [column]).distinct()
+    unseen = hold(values.join(dictionary, column, "left").where("_code IS NULL"))
+    if unseen.isEmpty():
+        return dictionary
+    among_all = number_rows(dictionary.unionByName(unseen), [column], "_among_all")
+    placed = number_rows(among_all.where("_code IS NULL"), ["_among_all"], "_among_unseen")
+    ranked = placed.selectExpr(quote(column), "_among_all - _among_unseen AS _code")
+    return dictionary.unionByName(hold(ranked))
+
+
+def _ml_vector(positions: str, length: int) -> Column:
+    """Spark has no constructor for its vector type, but parses one from JSON within the JVM."""
+    if length >= 2**31:
+        raise ValueError(f"An MLlib vector cannot have {length} positions")
+    ones = f"array_repeat(1D, size({positions}))"
+    parts = f"named_struct('type', 0, 'size', {length}, 'indices', {positions}, 'values', {ones})"
+    as_json = F.expr(f"to_json(named_struct('vector', {parts}))")
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]

@@ -76,7 +76,7 @@ def latest_per_key(events: DataFrame, key: str, time: str) -> DataFrame:
     latest = _latest_by_window(dated.where(~hot.is_hot), key, time)
     if not hot.count:
         return latest
-    return latest.unionByName(_latest_of_few_keys(dated.where(hot.is_hot), key, time))
+    return latest.unionByName(_latest_of_few_keys(hot.rows_of(dated), key, time))
 
 
 def join_latest(events: DataFrame, entities: DataFrame, key: str, time: str) -> DataFrame:
@@ -86,10 +86,20 @@ def join_latest(events: DataFrame, entities: DataFrame, key: str, time: str) ->
     joined = _latest_by_window(dated.where(~hot.is_hot), key, time).join(entities, [key])
     if not hot.count:
         return joined
-    hot_latest = _latest_of_few_keys(dated.where(hot.is_hot), key, time)
+    hot_latest = _latest_of_few_keys(hot.rows_of(dated), key, time)
     return joined.unionByName(hot.join_in_place(hot_latest, entities, "inner"))
 
 
+def join_distinct(events: DataFrame, entities: DataFrame, key: str) -> DataFrame:
+    """Each distinct event that has an entity, joined to it. No event is shuffled twice."""
+    keyed = filter_not_null(events, [key])
+    hot = HotKeys.find(keyed, [key])
+    joined = keyed.where(~hot.is_hot).repartition(as_column(key)).distinct().join(entities, [key])
+    if not hot.count:
+        return joined
+    return joined.unionByName(hot.join_in_place(hot.rows_of(keyed).distinct(), entities, "inner"))
+
+
 def _latest_by_window(events: DataFrame, key: str, time: str) -> DataFrame:
     """One shuffle on the key serves the window, the removal of copies and a following join."""
     latest = F.max(as_column(time)).over(Window.partitionBy(as_column(key)))

@@ -1,57 +1,57 @@
-"""From mixed features to an all-numeric matrix, learned in a single pass."""
+"""From mixed features to an all-numeric matrix."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from segmentry.functions.sql_text import finite, quote, text
+from segmentry.functions.sql_text import finite, quote
 from segmentry.operators.columns import with_formulas
-from segmentry.operators.encoding import UNKNOWN_CODE
+from segmentry.operators.encoding import UNKNOWN_CODE, OrdinalEncoder, fit_ordinal
 from segmentry.operators.missing import replace_infinite
 from segmentry.operators.scaling import Scaler
+from segmentry.session import concurrently
 
 
 @dataclass(frozen=True)
 class MatrixEncoder:
-    """``ordinal_encode``, ``cap_infinite`` and ``minmax_scale`` as one small, storable model.
+    """``ordinal_encode``, ``cap_infinite`` and ``minmax_scale`` as one model.
 
-    It holds each category's sorted levels, and the finite range of every feature, codes included.
-    The top of a range is also the cap. The categories must come from short code lists; for any
-    others, ``ordinal_encode`` keeps the levels distributed.
+    It holds the categories' dictionaries, which may have any size, and the finite range of every
+    feature, codes included. The top of a range is also the cap.
     """
 
-    levels: Mapping[str, Sequence[str]]
+    codes: OrdinalEncoder
     ranges: Mapping[str, Sequence[float | None]]
 
     @classmethod
     def fit(
         cls, train: DataFrame, features: Sequence[str], categories: Sequence[str]
     ) -> "MatrixEncoder":
-        """Learn from the train rows; ``categories`` are the text columns among ``features``."""
+        """Learn from the train rows; ``categories`` are the columns to code among ``features``.
+
+        The range of a code follows from the number of levels, so no row is coded to learn it.
+        """
 
         def ends(column: str) -> str:
-            if column not in categories:
-                return f"array(min({finite(column)}), max({finite(column)}))"
-            lowest = f"min(IF({quote(column)} IS NULL, {UNKNOWN_CODE}, 0))"
-            return f"array({lowest}, size(collect_set({quote(column)})) - 1)"
-
-        levels = [f"array_sort(collect_set({quote(column)}))" for column in categories]
-        learned = train.selectExpr(*levels, *map(ends, features)).first()
-        return cls(
-            dict(zip(categories, learned[: len(levels)], strict=True)),
-            dict(zip(features, learned[len(levels) :], strict=True)),
+            if column in categories:
+                return f"array(min(IF({quote(column)} IS NULL, {UNKNOWN_CODE}, 0)))"
+            return f"array(min({finite(column)}), max({finite(column)}))"
+
+        codes, learned = concurrently(
+            train.sparkSession,
+            lambda: fit_ordinal(train, categories),
+            train.selectExpr(*map(ends, features)).first,
         )
+        ranges = dict(zip(features, learned, strict=True))
+        return cls(codes, ranges | {c: [*ranges[c], size - 1] for c, size in codes.sizes().items()})
 
     def transform(self, df: DataFrame, suffix: str = "") -> DataFrame:
-        """Code, cap and scale by a plain projection; with a ``suffix`` the originals stay."""
-        numbers = {column + suffix: quote(column) for column in self.ranges}
-        for column, levels in self.levels.items():
-            known = f"CAST(array({', '.join(map(text, levels))}) AS array<string>)"
-            place = f"nullif(array_position({known}, {quote(column)}), 0)"
-            numbers[column + suffix] = f"coalesce({place} - 1, {UNKNOWN_CODE})"
+        """Code, cap and scale any table that has the features; with a ``suffix`` they stay too."""
+        numbers = {c + suffix: quote(c) for c in self.ranges if c not in self.codes.dictionaries}
+        coded = self.codes.transform(with_formulas(df, numbers), suffix)
         caps, scales = {}, {}
         for column, (low, high) in self.ranges.items():
             caps[column + suffix] = high
             scales[column + suffix] = (low, 1 if low in (None, high) else high - low)
-        return Scaler(scales).transform(replace_infinite(with_formulas(df, numbers), caps))
+        return Scaler(scales).transform(replace_infinite(coded, caps))

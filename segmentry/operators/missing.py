@@ -76,14 +76,22 @@ def impute(
     Columns filled by mean or median become doubles, and infinities count in both. The smallest
     mode wins a tie. A column without values to learn from keeps its nulls.
     """
-    known = rows_to_fit(df, fit_on)
+    values = fill_values(rows_to_fit(df, fit_on), mean, median, mode)
+    filled = fill_constant(df, {column: values[column] for column in mode if column in values})
+    return fill_numbers(filled, {column: values[column] for column in (*mean, *median)})
+
+
+def fill_values(
+    known: DataFrame, mean: Sequence[str], median: Sequence[str], mode: Sequence[str]
+) -> dict[str, Any]:
+    """The values that ``impute`` learns; a column without any has None or is left out."""
     means, medians, most_frequent = concurrently(
-        df.sparkSession,
+        known.sparkSession,
         lambda: _means(known, mean) if mean else {},
         lambda: column_medians(known, median) if median else {},
         lambda: modes(known, mode) if mode else {},
     )
-    return fill_numbers(fill_constant(df, most_frequent), means | medians)
+    return means | medians | most_frequent
 
 
 def fill_numbers(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:

@@ -12,7 +12,7 @@ from segmentry.operators.aggregates import group_size
 from segmentry.operators.kmeans import kmeans_fit
 from segmentry.operators.scaling import Scaler, fit_standard
 from segmentry.scratch import checkpoint
-from segmentry.sources.files import read_record, write_record
+from segmentry.sources.versions import current_version, write_version
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,17 +35,15 @@ class Segmentation:
         labelled = clusters.kmeans_assign(scaled, features, self.centres)
         return clusters.cluster_profile(labelled, self.scaler.columns, features, by, weight, also)
 
-    def save(self, spark: SparkSession, file: str) -> None:
-        """Store the model as one JSON file."""
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as a folder's new version; a stop leaves the earlier one current."""
         record = {"scales": dict(self.scaler.scales), "centres": self.centres.tolist()}
-        write_record(spark, file, record)
+        write_version(spark, folder, lambda path: None, record)
 
     @classmethod
-    def load(cls, spark: SparkSession, file: str) -> "Segmentation":
-        """A stored model, which labels exactly as the one that was saved."""
-        record = read_record(spark, file)
-        if record is None:
-            raise FileNotFoundError(f"There is no complete segmentation at {file}")
+    def load(cls, spark: SparkSession, folder: str) -> "Segmentation":
+        """The last model that was saved completely, which labels exactly as it did then."""
+        record = current_version(spark, folder).record
         scales = {column: tuple(scale) for column, scale in record["scales"].items()}
         return cls(Scaler(scales), np.array(record["centres"]))
 

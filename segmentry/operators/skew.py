@@ -58,6 +58,10 @@ class HotKeys:
         ]
         return cls(columns, len(found), F.expr(is_hot), F.expr(" AND ".join(["true", *matches])))
 
+    def rows_of(self, df: DataFrame) -> DataFrame:
+        """The rows of hot keys in a table whose keys are not null, by a filter that scans use."""
+        return df.where(self.may_match & self.is_hot)
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         """An inner or left join that shuffles only the rows of ordinary keys."""
         ordinary = rows.where(~self.is_hot).join(lookup, list(self.columns), how)
@@ -70,7 +74,7 @@ class HotKeys:
 
         If the keys are frequent in ``lookup`` too, Spark's own handling of skew takes over.
         """
-        partners = lookup.where(self.may_match & self.is_hot)
+        partners = self.rows_of(lookup)
         if partners.count() <= MAX_BROADCAST_PARTNERS:
             partners = F.broadcast(partners)
         return hot_rows.join(partners, list(self.columns), how)

@@ -22,14 +22,26 @@ LEFT JOIN described USING (column_name) LEFT JOIN outliers USING (column_name)
 
 _KEPT = "count({c}) OVER () >= round_even(count(*) OVER () / 2, 0) AS {c}_kept"
 _RANK = "CASE WHEN {c}_kept THEN dense_rank() OVER (ORDER BY {c}) - 1 END AS {c}_rank"
+_TRAIN_RANK = """CASE WHEN {c}_kept THEN (
+    SELECT count(DISTINCT seen.{c}) FROM complete seen
+    WHERE seen.split = 'train' AND seen.{c} < t.{c}
+) END AS {c}_rank"""
 
-PREPARE_MALL_RANK_SCALED = f"""
-WITH judged AS (
-    SELECT *, {sql.each(_KEPT, _COLUMNS)}
-    FROM mall_customers
-), ranked AS (
-    SELECT customer_id, {sql.split_of("customer_id")} AS split, {sql.each(_RANK, _COLUMNS)}
-    FROM judged WHERE {sql.each("({c} IS NOT NULL OR NOT {c}_kept)", _COLUMNS, " AND ")}
-)
-SELECT *, {sql.each(sql.scaled_by_train(value="{c}_rank") + " AS {c}_scaled", _COLUMNS)} FROM ranked
-"""
+
+def _rank_scaled(rank: str) -> str:
+    scaled = sql.scaled_by_train(value="{c}_rank") + " AS {c}_scaled"
+    return f"""
+    WITH judged AS (
+        SELECT *, {sql.each(_KEPT, _COLUMNS)} FROM mall_customers
+    ), complete AS (
+        SELECT *, {sql.split_of("customer_id")} AS split
+        FROM judged WHERE {sql.each("({c} IS NOT NULL OR NOT {c}_kept)", _COLUMNS, " AND ")}
+    ), ranked AS (
+        SELECT customer_id, split, {sql.each(rank, _COLUMNS)} FROM complete t
+    )
+    SELECT *, {sql.each(scaled, _COLUMNS)} FROM ranked
+    """
+
+
+PREPARE_MALL_RANK_SCALED = _rank_scaled(_RANK)
+RANK_UNSEEN_CUSTOMERS = _rank_scaled(_TRAIN_RANK)

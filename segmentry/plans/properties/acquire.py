@@ -12,7 +12,7 @@ from segmentry.operators.aggregates import aggregate, group_max
 from segmentry.operators.columns import rename_columns
 from segmentry.operators.duplicates import duplicate_rows
 from segmentry.operators.filters import filter_date_range, filter_not_null, rows_by_key
-from segmentry.operators.joins import join_latest, join_lookups
+from segmentry.operators.joins import join_distinct, join_latest, join_lookups
 from segmentry.plans import job
 from segmentry.plans.properties.domain import STUDY_YEAR, in_counties, load_feed, load_properties
 from segmentry.scratch import stage
@@ -43,12 +43,12 @@ OUTCOMES = {
     "kept": "true",
 }
 
+_SALE_COLUMNS = ["parcelid", "id AS transaction_id", "transactiondate AS tdate", "logerror"]
+
 
 def as_transactions(feed: DataFrame) -> DataFrame:
     """The feed's deliveries that name a parcel and a date, under the snapshot's column names."""
-    return filter_not_null(feed, ["parcelid", "transactiondate"]).selectExpr(
-        "parcelid", "id AS transaction_id", "transactiondate AS tdate", "logerror"
-    )
+    return filter_not_null(feed, ["parcelid", "transactiondate"]).selectExpr(*_SALE_COLUMNS)
 
 
 def located_properties(properties: DataFrame) -> DataFrame:
@@ -102,6 +102,17 @@ def latest_sales(spark: SparkSession, data_dir: str, year: int | None = STUDY_YE
     return filter_date_range(sold_properties(feed, properties, since=first), "tdate", first, last)
 
 
+def sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction of a property with coordinates, once, with the columns of the snapshot.
+
+    Unlike the snapshot it also has superseded and undated sales, and those of other years.
+    """
+    transactions = load_feed(spark, data_dir).selectExpr(*_SALE_COLUMNS)
+    properties = located_properties(load_properties(spark, data_dir))
+    sales = join_distinct(transactions, properties, "parcelid")
+    return with_descriptions(sales, data_dir, CODE_LISTS)
+
+
 def county_errors(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``county``, ``logerror`` and further columns of the latest sales that have the first two."""
     sales = in_counties(latest_sales(spark, data_dir)).where("logerror IS NOT NULL")

@@ -24,6 +24,15 @@ SNAPSHOT_TYPES = {
     **{f"{name}desc": "string" for name in _OWN_LISTS + _SHARED_LISTS},
 }
 
+
+def described(sales: str) -> str:
+    """The rows of a table of sales with the description of each code."""
+    return f"""
+    SELECT {sales}.*, {sql.each("{c}desc", sorted(_OWN_LISTS + _SHARED_LISTS))} FROM {sales}
+    {sql.each(_OWN_JOIN, _OWN_LISTS, " ")} {sql.each(_SHARED_JOIN, _SHARED_LISTS, " ")}
+    """
+
+
 WITH_SALES = f"""
 WITH transactions AS (
     SELECT DISTINCT parcelid, id AS transaction_id, transactiondate AS tdate, logerror
@@ -39,10 +48,7 @@ WITH transactions AS (
     SELECT *, {COUNTY} AS county FROM sales WHERE county IS NOT NULL
 ), county_errors AS (
     FROM county_sales WHERE logerror IS NOT NULL
-), snapshot AS (
-    SELECT sales.*, {sql.each("{c}desc", sorted(_OWN_LISTS + _SHARED_LISTS))}
-    FROM sales {sql.each(_OWN_JOIN, _OWN_LISTS, " ")} {sql.each(_SHARED_JOIN, _SHARED_LISTS, " ")}
-)"""
+), snapshot AS ({described("sales")})"""
 
 ACQUIRE_PROPERTY_SNAPSHOT = f"{WITH_SALES} FROM snapshot"
 

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.operators.aggregates import aggregate, moment_measures, pooled_mean
+from segmentry.ml.clustering import GroupKMeans
+from segmentry.ml.storage import load_model, save_model
+from segmentry.operators.aggregates import aggregate, group_mean, moment_measures, pooled_mean
 from segmentry.operators.clusters import inertia_measure, kmeans_assign, kmeans_by_group
 from segmentry.operators.inference import anova_from_moments
 from segmentry.operators.joins import with_summary
@@ -107,6 +109,29 @@ def county_property_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.drop(*features)
 
 
+@job
+def segment_every_zip(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    group: str = "regionidzip",
+    k: int = 3,
+) -> DataFrame:
+    """Give every zip code, or other ``group``, its own segments by place, age and size.
+
+    Each group's scaling and centres are stored as ``<group>_model``, and the properties are
+    labelled from there. ``<group>_profiles`` has each cluster's size and means in original units.
+    """
+    features, folder = PLACE_AGE_AND_SIZE, output_folder(spark, output_dir)
+    columns = dict.fromkeys(["id", group, *features])
+    rows = drop_incomplete(load_properties(spark, data_dir).select(*columns))
+    model_folder = f"{folder}/{group}_model"
+    save_model(spark, GroupKMeans(features=features, by=[group], k=k).fit(rows), model_folder)
+    labelled = load_model(spark, model_folder).transform(rows)
+    write_table(group_mean(labelled, [group, "cluster"], features), folder, f"{group}_profiles")
+    return labelled.select("id", group, "cluster", "sq_distance", "n_clusters")
+
+
 @job
 def cluster_error_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the sales by place, age and size, then test whether their pricing errors differ."""

@@ -2,22 +2,33 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.scalar import cast_int
+from segmentry.ml.cleaning import (
+    ColumnPruner,
+    GapFiller,
+    GapFillerModel,
+    RowPruner,
+    RowPrunerModel,
+    Splitter,
+)
+from segmentry.ml.stage import Stage
+from segmentry.ml.storage import load_model, save_model, stage_of
 from segmentry.operators.columns import conform, drop_columns, numeric_columns, rename_columns
 from segmentry.operators.distributions import bar_counts, histogram
 from segmentry.operators.duplicates import union_all
 from segmentry.operators.encoding import ordinal_encode
-from segmentry.operators.missing import fill_constant, impute, prune_missing
+from segmentry.operators.missing import fill_constant
 from segmentry.operators.outliers import iqr_filter
 from segmentry.operators.profile import describe
 from segmentry.operators.scaling import minmax_scale, minmax_scale_by_group
-from segmentry.operators.splitting import IS_TRAIN, assign_split, split_tables
+from segmentry.operators.splitting import IS_TRAIN, split_tables
 from segmentry.plans import job
-from segmentry.plans.properties.acquire import acquire_property_snapshot
+from segmentry.plans.properties.acquire import acquire_property_snapshot, sales_history
 from segmentry.plans.properties.domain import FLOOR_AREA, with_county
-from segmentry.scratch import checkpoint, stage
+from segmentry.scratch import stage
 from segmentry.session import concurrently
 from segmentry.sources.parquet import output_folder, write_table
 
@@ -86,14 +97,63 @@ SHORT_NAMES = {
     "regionidzip": "zip",
 }
 
+# The usual columns of the sales history; the stored tables have all surviving ones.
+HISTORY_SCHEMA = """
+    transaction_id bigint, parcelid bigint, tdate date, logerror double, county string,
+    heatingorsystemdesc string, n_present int, is_kept boolean, buildingqualitytypeid bigint,
+    regionidcity bigint, regionidzip bigint, yearbuilt bigint, censustractandblock bigint,
+    taxamount double, taxvaluedollarcnt double, structuretaxvaluedollarcnt double,
+    landtaxvaluedollarcnt double, finishedsquarefeet12 double, calculatedfinishedsquarefeet double,
+    fullbathcnt double, lotsizesquarefeet double
+"""
+
+
+class SaleLabeller(Stage, Transformer):
+    """Names each sale's county and its absent heating, and drops the ``REDUNDANT`` columns."""
+
+    def _transform(self, sales: DataFrame) -> DataFrame:
+        labelled = fill_constant(with_county(sales), {"heatingorsystemdesc": "None"})
+        return drop_columns(labelled, REDUNDANT)
+
+
+def exploration_pipeline(columns: Sequence[str] | None = None) -> Pipeline:
+    """The stages that prune, split and fill labelled sales.
+
+    Pruning comes first, so a column is judged by its recorded values and not by filled ones. If
+    only some ``columns`` are of interest, the fill values of the others are not learned.
+    """
+    median, mode = (
+        [c for c in filled if columns is None or c in columns]
+        for filled in (FILLED_BY_MEDIAN, FILLED_BY_MODE)
+    )
+    stages = [
+        ColumnPruner(share=0.5),
+        RowPruner(share=0.75, ignore=["transaction_id"]),
+        Splitter(key="transaction_id", seed=123),
+        GapFiller(median=median, mode=mode, fit_on=IS_TRAIN, skip_absent=True),
+    ]
+    return Pipeline(stages=stages)
+
 
 def exploration_table(snapshot: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Label, prune, split and fill a stored snapshot.
+    """Label, prune, split and fill a stored snapshot, keeping all surviving or only ``columns``."""
+    return _prune_split_and_fill(SaleLabeller().transform(snapshot), columns)
+
+
+def fit_exploration(snapshot: DataFrame) -> PipelineModel:
+    """All that a snapshot teaches about cleaning sales: its columns, row threshold and fills."""
+    labeller = SaleLabeller()
+    cleaning = exploration_pipeline().fit(stage(labeller.transform(snapshot)))
+    return PipelineModel([labeller, *cleaning.stages])
 
-    Pruning comes first, so a column is judged by its recorded values and not by filled ones. All
-    surviving columns are kept, or only those among ``columns``, which spares learning the others.
+
+def clean_or_mark(sales: DataFrame, model: PipelineModel) -> DataFrame:
+    """Clean any sales by a fitted exploration, each on its own, with ``n_present`` and ``is_kept``.
+
+    Too sparse rows stay, unfilled, so that they can be set aside as they were recorded.
     """
-    return _prune_split_and_fill(_labelled(snapshot), columns)
+    pruner, filler = stage_of(model, RowPrunerModel), stage_of(model, GapFillerModel)
+    return model.transform(sales, {pruner.mark_only: True, filler.where: "is_kept"}).drop("split")
 
 
 def exploration_train(
@@ -178,23 +238,36 @@ def prepare_exploration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return minmax_scale(coded, numeric_columns(coded, ["transaction_id"]), IS_TRAIN)
 
 
+@job
+def prepare_sales_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the exploration's learned cleaning, and apply it to all sales ever recorded.
+
+    The model goes to ``exploration_model``, the cleaned sales with every surviving column to
+    ``sales_history``, and those with too few values to ``sales_history_quarantine``.
+    """
+    folder = output_folder(spark, output_dir)
+    model_folder = f"{folder}/exploration_model"
+    save_model(spark, fit_exploration(acquire_property_snapshot(spark, data_dir)), model_folder)
+    sales = stage(clean_or_mark(sales_history(spark, data_dir), load_model(spark, model_folder)))
+    kept, too_sparse = sales.where("is_kept").drop("n_present"), sales.where("NOT is_kept")
+    concurrently(
+        spark,
+        lambda: write_table(kept.drop("is_kept"), folder, "sales_history"),
+        lambda: write_table(too_sparse.drop("is_kept"), folder, "sales_history_quarantine"),
+    )
+    return conform(sales, HISTORY_SCHEMA)
+
+
 def _explore_sources(
     spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    labelled = stage(_labelled(acquire_property_snapshot(spark, data_dir)))
+    labelled = stage(SaleLabeller().transform(acquire_property_snapshot(spark, data_dir)))
     return _prune_split_and_fill(labelled, columns)
 
 
-def _labelled(snapshot: DataFrame) -> DataFrame:
-    labelled = fill_constant(with_county(snapshot), {"heatingorsystemdesc": "None"})
-    return drop_columns(labelled, REDUNDANT)
-
-
 def _prune_split_and_fill(labelled: DataFrame, columns: Sequence[str] | None) -> DataFrame:
-    pruned = prune_missing(labelled, ignore=["transaction_id"])
-    kept = [c for c in pruned.columns if columns is None or c in columns]
-    rows = assign_split(pruned, "transaction_id", seed=123).select("split", *kept)
-    by_median = [c for c in FILLED_BY_MEDIAN if c in kept]
-    by_mode = [c for c in FILLED_BY_MODE if c in kept]
-    train = checkpoint(rows.where(IS_TRAIN).select(*by_median, *by_mode))
-    return impute(rows, median=by_median, mode=by_mode, fit_on=train)
+    table = exploration_pipeline(columns).fit(labelled).transform(labelled)
+    kept = [c for c in table.columns if c != "split" and (columns is None or c in columns)]
+    return table.select("split", *kept)

@@ -1,7 +1,7 @@
 """The exploration table and the views taken of it, stated in DuckDB SQL."""
 
 from segmentry.plans import common_sql as sql
-from segmentry.plans.properties.acquire_sql import COUNTY, SNAPSHOT_TYPES, WITH_SALES
+from segmentry.plans.properties.acquire_sql import COUNTY, SNAPSHOT_TYPES, WITH_SALES, described
 from segmentry.plans.properties.exploration import EXPLORATION_SCHEMA
 from segmentry.plans.properties.features_sql import FILLED_BY_MEDIAN, FILLED_BY_MODE
 from segmentry.plans.properties.selection_sql import with_density
@@ -43,6 +43,33 @@ WITH_EXPLORATION = f"""{WITH_SALES}, labelled AS (
 
 PREPARE_EXPLORATION_TABLE = f"{WITH_EXPLORATION} FROM exploration"
 
+_SALE = "parcelid tdate logerror county heatingorsystemdesc".split()
+_IF_SURVIVING = "CASE WHEN {c}_kept THEN {c} END AS {c}"
+
+PREPARE_SALES_HISTORY = f"""{WITH_EXPLORATION}, learned AS (
+    SELECT {sql.each("count({c}) >= round_even(count(*) / 2, 0) AS {c}_kept", _COUNTED)}
+    FROM labelled
+), all_sales AS (
+    SELECT DISTINCT t.id AS transaction_id, transactiondate AS tdate, logerror, p.*
+    FROM predictions_2017 t JOIN properties_2017 p ON t.parcelid = p.parcelid
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+), counted AS (
+    SELECT *, {sql.each("({c}_kept AND {c} IS NOT NULL)::int", _COUNTED, " + ")} AS n_present,
+           round_even(0.75 * ({sql.each("{c}_kept::int", _COUNTED, " + ")}), 0) AS threshold
+    FROM learned, (
+        SELECT * REPLACE (coalesce(heatingorsystemdesc, 'None') AS heatingorsystemdesc),
+               {COUNTY} AS county
+        FROM ({described("all_sales")})
+    )
+), judged AS (
+    SELECT transaction_id, {sql.each(_IF_SURVIVING, _SALE)}, n_present,
+           n_present >= threshold AS is_kept, {sql.each(_IF_SURVIVING, _BY_MODE + _BY_MEDIAN)}
+    FROM counted
+)
+SELECT * REPLACE ({sql.each(FILLED_BY_MODE, _BY_MODE)}, {sql.each(FILLED_BY_MEDIAN, _BY_MEDIAN)})
+FROM judged WHERE is_kept UNION ALL FROM judged WHERE NOT is_kept
+"""
+
 READABLE_EXPLORATION_TRAIN = f"""{WITH_EXPLORATION}
 SELECT * REPLACE (trunc(squarefeet)::bigint AS squarefeet) FROM (
     SELECT * EXCLUDE (split) RENAME (

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.scalar import cast_int, round_values
 from segmentry.functions.sql_text import quote
+from segmentry.ml.encoding import SparseOneHot
+from segmentry.ml.storage import load_model, save_model
 from segmentry.operators.columns import rename_columns
 from segmentry.operators.encoding import one_hot, ordinal_encode, rank_encode
 from segmentry.operators.filters import filter_not_null
@@ -102,6 +104,21 @@ def one_hot_land_use(
     return encoded.select("id", land_use, indicators.cast("array<int>").alias("indicators"))
 
 
+@job
+def sparse_encode_properties(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give every property one sparse indicator vector for its census block, zoning and zip code.
+
+    The train rows' levels, however many, are stored as ``one_hot_model`` and applied from there.
+    """
+    columns = ["censustractandblock", "propertyzoningdesc", "regionidzip"]
+    rows = assign_split(load_properties(spark, data_dir).select("id", *columns), "id", seed=123)
+    model_folder = f"{output_folder(spark, output_dir)}/one_hot_model"
+    save_model(spark, SparseOneHot(columns=columns, fit_on=IS_TRAIN).fit(rows), model_folder)
+    return load_model(spark, model_folder).transform(rows).drop(*columns)
+
+
 @job
 def standard_scale_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise property measures to the mean and spread of the train rows."""

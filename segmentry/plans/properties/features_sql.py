@@ -115,3 +115,16 @@ SELECT id, split, taxvaluedollarcnt,
        {sql.each(sql.scaled_by_train(value="t.{c}") + " AS {c}", _TAX_FEATURES)}
 FROM t WHERE {sql.each("{c} IS NOT NULL", _REQUIRED, " AND ")}
 """
+
+_SPARSE = ["censustractandblock", "propertyzoningdesc", "regionidzip"]
+
+SPARSE_ENCODE_PROPERTIES = f"""{_WITH_SPLIT}, coded AS (
+    SELECT id, split, [{sql.each(sql.code_among("train"), _SPARSE)}] AS codes,
+           (SELECT [{sql.each("count(DISTINCT {c})", _SPARSE)}] FROM train) AS sizes
+    FROM t
+)
+SELECT id, split, list_sum(sizes)::bigint AS n_positions,
+       [codes[i] + [0, sizes[1], sizes[1] + sizes[2]][i] FOR i IN [1, 2, 3] IF codes[i] >= 0]
+           AS positions
+FROM coded
+"""

@@ -1,12 +1,16 @@
 """From the snapshot to the features, target and scaled matrix of a pricing error model."""
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
 
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions.scalar import cast_int
+from segmentry.ml.cleaning import GapFiller, Projection
+from segmentry.ml.encoding import MatrixCoder
+from segmentry.ml.stage import Stage
+from segmentry.ml.storage import load_model, save_model
 from segmentry.operators.columns import drop_columns
 from segmentry.operators.encoding import add_indicators
 from segmentry.operators.matrix import MatrixEncoder
@@ -35,7 +39,6 @@ from segmentry.plans.properties.domain import (
 )
 from segmentry.scratch import hold, local_table, stage
 from segmentry.session import concurrently
-from segmentry.sources.files import read_record, write_record
 from segmentry.sources.parquet import output_folder, write_features_and_target, write_table
 
 TARGET = "logerror"
@@ -92,35 +95,22 @@ NEVER_FEATURES = [
 ]
 
 
-@dataclass(frozen=True)
-class Preparation:
-    """All that the train rows teach about turning a property into a row of the model matrix."""
-
-    medians: Mapping[str, float | None]
-    encoder: MatrixEncoder
-
-    @classmethod
-    def fit(cls, snapshot: DataFrame) -> "Preparation":
-        """Learn the medians, codes, caps and ranges from a snapshot's train rows."""
-        train = stage(_split(_derive(snapshot)).where(IS_TRAIN).select(*FEATURES))
-        medians = column_medians(train, FILLED_BY_MEDIAN)
-        return cls(medians, MatrixEncoder.fit(_fill(train, medians), FEATURES, CATEGORIES))
+class FeatureDeriver(Stage, Transformer):
+    """Derives the ``FEATURES`` of properties that have their descriptions, gaps and all."""
 
-    def transform(self, described: DataFrame) -> DataFrame:
-        """Give properties that have their descriptions the scaled ``FEATURES``, row by row."""
-        return self.encoder.transform(_fill(_derive(described), self.medians))
+    def _transform(self, described: DataFrame) -> DataFrame:
+        return _derive(described)
 
-    def save(self, spark: SparkSession, file: str) -> None:
-        """Store the preparation as one JSON file."""
-        write_record(spark, file, asdict(self))
 
-    @classmethod
-    def load(cls, spark: SparkSession, file: str) -> "Preparation":
-        """A stored preparation, which prepares exactly as the one that was saved."""
-        record = read_record(spark, file)
-        if record is None:
-            raise FileNotFoundError(f"There is no complete preparation at {file}")
-        return cls(record["medians"], MatrixEncoder(**record["encoder"]))
+def fit_preparation(snapshot: DataFrame) -> PipelineModel:
+    """All that the train rows teach about turning a property into a row of the model matrix."""
+    train = stage(_split(_derive(snapshot)).where(IS_TRAIN).select(*FEATURES))
+    stages = [
+        GapFiller(median=FILLED_BY_MEDIAN),
+        Projection(formulas={c: f"try_cast({c} AS bigint)" for c in WHOLE_NUMBERS}),
+        MatrixCoder(features=FEATURES, categories=CATEGORIES),
+    ]
+    return PipelineModel([FeatureDeriver(), *Pipeline(stages=stages).fit(train).stages])
 
 
 def feature_table(snapshot: DataFrame, plausible_only: bool = False) -> DataFrame:
@@ -153,11 +143,11 @@ def features_from_sources(
     return feature_table(snapshot, plausible_only)
 
 
-def prepare_tax_roll(spark: SparkSession, data_dir: str, preparation_file: str) -> DataFrame:
+def prepare_tax_roll(spark: SparkSession, data_dir: str, model_folder: str) -> DataFrame:
     """The scaled features of every property with coordinates. No transaction is read."""
     properties = located_properties(load_properties(spark, data_dir))
     described = with_descriptions(properties, data_dir, USED_CODE_LISTS)
-    prepared = Preparation.load(spark, preparation_file).transform(described)
+    prepared = load_model(spark, model_folder).transform(described)
     return prepared.select("property_id", "parcelid", *FEATURES)
 
 
@@ -190,10 +180,11 @@ def prepare_model_matrix(
 def apply_stored_preparation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store what the sold train rows teach, and prepare the whole tax roll from the stored file."""
-    file = f"{output_folder(spark, output_dir)}/preparation.json"
-    Preparation.fit(acquire_property_snapshot(spark, data_dir, USED_CODE_LISTS)).save(spark, file)
-    return prepare_tax_roll(spark, data_dir, file)
+    """Store what the sold train rows teach as ``preparation``, and prepare the tax roll by it."""
+    model_folder = f"{output_folder(spark, output_dir)}/preparation"
+    snapshot = acquire_property_snapshot(spark, data_dir, USED_CODE_LISTS)
+    save_model(spark, fit_preparation(snapshot), model_folder)
+    return prepare_tax_roll(spark, data_dir, model_folder)
 
 
 @job

@@ -76,11 +76,12 @@ def stage_parts(df: DataFrame, column: str, count: int) -> list[DataFrame]:
     ]
 
 
-def hold(summary: DataFrame) -> DataFrame:
+def hold(summary: DataFrame, stage_if_long: bool = True) -> DataFrame:
     """Compute a summary once, in a form whose true size the planner knows.
 
     A short summary becomes a local table, and nothing is written. One with very many groups stays
-    distributed, and is staged from the shuffle output that the first look at it has left.
+    distributed, and is staged from the shuffle output that the first look at it has left. A caller
+    that stores a long summary in its own way may take it unstaged, and tell it by ``isLocal``.
     """
     # Unlike a second action on the summary itself, actions on its executed plan reuse its stages.
     spark, frame = summary.sparkSession, summary._jdf
@@ -88,7 +89,7 @@ def hold(summary: DataFrame) -> DataFrame:
     shuffled = DataFrame(spark._jsparkSession.internalCreateDataFrame(*executed), spark)
     first_rows = shuffled.limit(MAX_LOCAL_ROWS + 1).toArrow()
     if first_rows.num_rows > MAX_LOCAL_ROWS:
-        return stage(shuffled)
+        return stage(shuffled) if stage_if_long else shuffled
     return spark.createDataFrame(first_rows, shuffled.schema)
 
 

@@ -16,14 +16,14 @@ SCHEMA = "customer_id bigint, is_train boolean, cluster int, sq_distance double"
 
 
 def label_customers(
-    feed: DataFrame, model_file: str, folder: str, trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP
+    feed: DataFrame, model_folder: str, folder: str, trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Start appending the segment of every arriving customer who has all measures.
 
     The model is read once and becomes constants in a stateless plan. Spark's file sink commits
     each batch once, also across restarts.
     """
-    model = Segmentation.load(feed.sparkSession, model_file)
+    model = Segmentation.load(feed.sparkSession, model_folder)
     labelled = model.transform(for_segmenting(filter_not_null(feed, MEASURES)))
     rows = labelled.selectExpr("customer_id", f"{IS_TRAIN} AS is_train", "cluster", "sq_distance")
     return rows.writeStream.trigger(**trigger).start(

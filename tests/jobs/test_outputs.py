@@ -206,7 +206,7 @@ def test_the_audit_accounts_for_every_delivery(spark, odd_dir, run, stored):
 def test_a_stored_preparation_needs_no_transactions(spark, own_tables, tmp_path):
     first = modelling.apply_stored_preparation(spark, str(own_tables), str(tmp_path)).collect()
     (own_tables / "predictions_2017.parquet").unlink()
-    later = modelling.prepare_tax_roll(spark, str(own_tables), str(tmp_path / "preparation.json"))
+    later = modelling.prepare_tax_roll(spark, str(own_tables), str(tmp_path / "preparation"))
     assert_rows(later, first, tolerance=0)
 
 

@@ -5,12 +5,14 @@ import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from segmentry.sources.tables import SCHEMAS
 
@@ -90,6 +92,23 @@ def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
         saboteur.join()
 
 
+@contextmanager
+def watching_driver() -> Iterator[list[int]]:
+    """Note the number of rows of every result that is fetched to the driver."""
+    sizes = []
+
+    def watched(fetch):
+        def counting(df):
+            sizes.append(len(rows := fetch(df)))
+            return rows
+
+        return counting
+
+    ways = {name: watched(getattr(ClassicDataFrame, name)) for name in ("collect", "toArrow")}
+    with patch.multiple(ClassicDataFrame, **ways, toPandas=None, toLocalIterator=None):
+        yield sizes
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist()]
 

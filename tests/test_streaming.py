@@ -92,7 +92,7 @@ def test_customers_are_labelled_once_by_the_stored_model(spark, odd_dir, tmp_pat
     mall.publish_mall_segmentation(spark, odd_dir, folder)
     deliver(
         "mall_customers",
-        lambda feed: segments.label_customers(feed, mall.segmentation_file(folder), folder),
+        lambda feed: segments.label_customers(feed, mall.segmentation_folder(folder), folder),
     )
     at_rest = mall.segment_mall_customers(spark, odd_dir).dropna(subset=mall.MEASURES)
     expected = at_rest.selectExpr("customer_id", "split = 'train'", "cluster", "sq_distance")
