@@ -51,10 +51,14 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stage_bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Stage rows in sorted buckets of ``key``, so that joins on it shuffle only the other side."""
+def stage_bucketed(df: DataFrame, key: str, buckets: int, is_grouped: bool = False) -> DataFrame:
+    """Stage rows in sorted buckets of ``key``, so that joins on it shuffle only the other side.
+
+    Rows that are grouped already, with few keys in each partition, are written without a shuffle.
+    """
     spark, name = df.sparkSession, f"segmentry_{uuid.uuid4().hex}"
-    writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    grouped = df if is_grouped else df.repartition(buckets, key)
+    writer = grouped.write.bucketBy(buckets, key).sortBy(key)
     writer.saveAsTable(name, format="parquet", path=new_folder(spark, "staged"))
     staged = spark.table(name)
     # Only the catalog entry goes. The files stay, and the plan has noted their layout.
