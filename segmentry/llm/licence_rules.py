@@ -1,15 +1,22 @@
-"""The sentences by which licences are known, and the sequences of them that grant each one."""
+"""The sentences by which licences are known, and the sequences of them that grant each one.
+
+Templates are regular expressions for a whole normalised sentence: its words and numbers in lower
+case, with one space between them and no punctuation.
+"""
 
 from typing import NamedTuple
 
 # Every known sentence, in lower case, contains one of these.
 KEYWORDS = (
-    "licen", "copyright", "reserved", "permission", "warrant", "distribut", "endorse", "under",
-    "domain", "provided", "unencumbered", "misrepresent", "subject", "cc by", "cc-by", "commons",
+    "licen", "copyright", "©", "reserved", "permission", "warrant", "distribut", "endorse", "under",
+    "domain", "provided", "misrepresent", "advertising", "terms", "commercial", "cc by", "cc-by",
+    "cc0", "commons",
 )
 
-# Spellings that count as the same word in a normalised sentence.
+# Spellings that count as the same words in a normalised sentence.
 SPELLINGS = {
+    "©": "copyright",
+    "+": "or later",
     "licence": "license",
     "licenced": "licensed",
     "licences": "licenses",
@@ -20,69 +27,165 @@ SPELLINGS = {
     "agplv": "agpl version",
 }
 
-_TAG = r"license (?:identifier )?"
-_UNDER = rf"(?:under (?:the terms (?:and conditions )?of )?(?:the |an? )?|{_TAG})"
-_VERSION = r"(?: license)?(?: version)?"
-_FREE_SOFTWARE = r"(?: as published by the free software foundation)?(?: either)?(?: version)?"
-_GPL = r"(?:gnu )?(?:general public license|gpl)"
-_LGPL = r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
-_BY = r"(?:cc by(?= (?:\d|nc|nd|sa|license)\b|$)|creative commons (?:by|attribution))"
+# The words that extend a licence to its later versions count as one, since their "or" is no choice
+# between licences.
+LATER_VERSIONS = r"or (?:at your option )?(?:any )?later(?: version)?"
+ONWARDS = "onwards"
+
+_PUBLISHER = r"(?: as published by the free software foundation)?"
+_VERSION = rf"(?: license)?{_PUBLISHER}(?: either)?(?: version)?"
+_FIXED = r"(?: 0)?(?: of the license)?(?: only)?"
+_ONWARDS = rf"(?: 0)?(?: of the license)? {ONWARDS}"
+_GPL = rf"(?:gnu )?(?:general public license(?: gpl)?|gpl){_VERSION}"
+_LGPL = rf"(?:gnu )?(?:(?:lesser|library) general public license(?: lgpl)?|lgpl){_VERSION}"
+_AGPL = rf"(?:gnu )?(?:affero general public license(?: agpl)?|agpl){_VERSION}"
+_BY = r"(?:cc by|creative commons (?:by|attribution))"
 _NC = r"(?:nc|non ?commercial)"
-_ND = r"(?:nd|no ?deriv\w*)"
+_ND = r"(?:nd|no ?deriv\w*(?: works)?)"
 _SA = r"(?:sa|share ?alike)"
+_EDITION = r"(?: \d \d)?(?: international| unported| generic| universal)?"
+
+# The whole name of each licence, without a leading article or a final "license".
+NAMES = {
+    "mit_name": r"mit|expat",
+    "isc_name": r"isc",
+    "zlib_name": r"zlib",
+    "bsd3_name": r"bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd",
+    "bsd2_name": r"bsd 2 clause|2 clause bsd|simplified bsd",
+    "apache2_name": rf"apache(?: software)?{_VERSION} 2(?: 0)?",
+    "mpl2_name": rf"(?:mozilla public|mpl){_VERSION} 2(?: 0)?",
+    "epl2_name": rf"(?:eclipse public|epl){_VERSION} 2(?: 0)?",
+    "agpl3_later_name": rf"{_AGPL} 3{_ONWARDS}",
+    "agpl3_name": rf"{_AGPL}(?: 3{_FIXED})?",
+    "lgpl3_later_name": rf"{_LGPL} 3{_ONWARDS}",
+    "lgpl3_name": rf"{_LGPL} 3{_FIXED}",
+    "lgpl21_later_name": rf"{_LGPL} 2 1{_ONWARDS}",
+    "lgpl21_name": rf"{_LGPL} 2 1{_FIXED}",
+    "lgpl_name": _LGPL,
+    "gpl3_later_name": rf"{_GPL} 3{_ONWARDS}",
+    "gpl3_name": rf"{_GPL} 3{_FIXED}",
+    "gpl2_later_name": rf"{_GPL} 2{_ONWARDS}",
+    "gpl2_name": rf"{_GPL} 2{_FIXED}",
+    "gpl_name": _GPL,
+    "cc_by_nc_nd_name": rf"{_BY} {_NC} {_ND}{_EDITION}",
+    "cc_by_nc_sa_name": rf"{_BY} {_NC} {_SA}{_EDITION}",
+    "cc_by_nc_name": rf"{_BY} {_NC}{_EDITION}",
+    "cc_by_nd_name": rf"{_BY} {_ND}{_EDITION}",
+    "cc_by_sa_name": rf"{_BY} {_SA}{_EDITION}",
+    "cc_by_name": rf"{_BY}{_EDITION}",
+    "cc0_name": rf"(?:cc|creative commons(?: cc)?) (?:0|zero){_EDITION}",
+    "unlicense_name": r"unlicense",
+}
 
-# The wording, in a normalised sentence, that gives it each identifier. Of several that start at
-# the same word, the first counts.
+# Words that deny a statement, and words that limit it or make it past or hypothetical. No slot of a
+# grant takes one of them, and no slot at all takes the words of another notice.
+_DENYING = "not|no|never|none|nothing|neither|nor|cannot|isn|aren|wasn|weren|hasn|haven|doesn|won"
+_LIMITING = (
+    "except|unless|but|only|if|whether|until|once|was|were|formerly|previously|originally|will|"
+    "would|should|could|might"
+)
+_OTHER_WORD = rf"(?!(?:under|licen\w*|{_BY}|all rights)\b)\w+"
+_SLOT = rf"(?:(?!(?:{_DENYING}|{_LIMITING})\b){_OTHER_WORD} ){{0,14}}?"
+_REST = r"(?: (?!licensed|spdx|rights reserved|under (?:the )?(?:gnu|[al]?gpl|cc|creative))\w+)*"
+_SUBJECT = rf"{_SLOT}(?:licen\w* )?"
+_REMARK = (
+    r"(?: at your option| the license(?: you may not use this file except in compliance with the "
+    rf"license)?| (?:see|(?:that|which) (?:can be found|is available)){_REST})?"
+)
+
+# Sentences whose slot ``names`` holds licence names, joined by "and" or "or".
+NAMING_SENTENCES = (
+    r"(?:spdx )?license(?: identifier)? (?P<names>.+)",
+    rf"{_SUBJECT}(?:under|subject to) (?:the terms (?:and conditions )?of )?"
+    rf"(?:either (?:of )?|both )?(?P<names>.+?){_REMARK}",
+    rf"{_SLOT}(?P<names>(?:{_BY} (?:\d|{_NC}|{_ND}|{_SA})|cc 0 1)\b.*)",
+)
+
+# The other known sentences, by identifier.
 SENTENCES = {
-    "denial": rf"(?:not|never|no longer|isn t) (?:\w+ ){{1,2}}(?=under){_UNDER}\w+",
-    "copyright": r"copyright (?:c )?\d{4}",
-    "rights_reserved": r"all rights reserved",
-    "as_is": r"(?:software|program|work) is provided (?:by [\w ]{1,80} )?as is",
-    "mit_name": rf"{_UNDER}(?:mit|expat) license|(?:licensed {_UNDER}|{_TAG})mit",
-    "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
-    "mit_notice": r"above copyright notice and this permission notice shall be included",
-    "isc_name": rf"{_UNDER}isc license|{_TAG}isc",
-    "isc_grant": r"distribute this software for any purpose with or without fee is hereby granted",
-    "bsd3_name": rf"{_UNDER}(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
-    "bsd2_name": rf"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "bsd_grant": r"redistribution and use in source and binary forms with or without modification",
-    "bsd_source": r"redistributions of source code must retain",
-    "bsd_binary": r"redistributions in binary form must reproduce",
-    "bsd_endorse": r"may (?:not )?be used to endorse or promote products",
-    "zlib_origin": r"origin of this software must not be misrepresented",
-    "zlib_altered": r"must not be misrepresented as being the original software",
-    "apache2_name": rf"{_UNDER}apache(?: software)?{_VERSION} 2",
-    "apache_copy": r"you may obtain a copy of the license at",
-    "apache_as_is": r"distributed under the license is distributed on an as is basis",
-    "mpl2_name": rf"(?:{_UNDER}|subject to the terms of the )(?:mozilla public|mpl){_VERSION} 2",
-    "epl2_name": rf"{_UNDER}(?:eclipse public|epl){_VERSION} 2",
-    "agpl_name": rf"{_UNDER}(?:gnu )?(?:affero general public license|agpl)",
-    "lgpl3_name": rf"{_UNDER}{_LGPL}{_FREE_SOFTWARE} 3",
-    "lgpl21_name": rf"{_UNDER}{_LGPL}{_FREE_SOFTWARE} 2 1",
-    "lgpl_name": rf"{_UNDER}{_LGPL}",
-    "gpl3_name": rf"{_UNDER}{_GPL}{_FREE_SOFTWARE} 3",
-    "gpl2_name": rf"{_UNDER}{_GPL}{_FREE_SOFTWARE} 2",
-    "gpl_name": rf"{_UNDER}{_GPL}",
-    "any_later": r"or (?:at your option )?any later version|(?<=\d )or later",
-    "gnu_no_warranty": r"distributed in the hope that it will be useful but without any warranty",
-    "cc_by_nc_nd_name": rf"{_BY} {_NC} {_ND}",
-    "cc_by_nc_sa_name": rf"{_BY} {_NC} {_SA}",
-    "cc_by_nc_name": rf"{_BY} {_NC}",
-    "cc_by_nd_name": rf"{_BY} {_ND}",
-    "cc_by_sa_name": rf"{_BY} {_SA}",
-    "cc_by_name": _BY,
-    "cc0_name": rf"{_UNDER}(?:cc|creative commons(?: cc)?) (?:0|zero)",
-    "unlicense_grant": r"free and unencumbered software released into the public domain",
-    "public_domain": r"(?:released|placed|dedicated) (?:in|into|to) the public domain",
+    "rights_reserved": rf"(?:{_OTHER_WORD} ){{0,30}}all rights reserved(?: {_OTHER_WORD}){{0,8}}",
+    "copyright": rf"(?:copyright )+(?:c|\d{{4}}|year|yyyy)(?: {_OTHER_WORD}){{0,30}}",
+    "as_is": rf"\w+ (?:software|program|work) is provided (?:by {_SLOT})?as is{_REST}",
+    "mit_grant": (
+        r"permission is hereby granted free of charge to any person obtaining a copy(?: of this "
+        r"software(?: and associated documentation files(?: the software)?)?)?(?: to deal in the "
+        r"software without restriction(?: including without limitation the rights to use copy "
+        r"modify merge publish distribute sublicense and or sell copies of the software and to "
+        r"permit persons to whom the software is furnished to do so subject to the following "
+        r"conditions)?)?"
+    ),
+    "mit_notice": (
+        r"the above copyright notice and this permission notice (?:including the next paragraph )?"
+        r"shall be included in all copies(?: or substantial portions of the software)?"
+    ),
+    "isc_grant": (
+        r"permission to use copy modify and (?:or )?distribute this software for any purpose with "
+        r"or without fee is hereby granted(?: provided that the above copyright notice and this "
+        r"permission notice appear in all copies)?"
+    ),
+    "bsd_grant": (
+        r"redistribution and use in source and binary forms with or without modification are "
+        r"permitted(?: provided that the following conditions are met)?"
+    ),
+    "bsd_source": rf"redistributions of source code must retain {_SLOT}(?:notice|disclaimer)",
+    "bsd_binary": (
+        rf"redistributions in binary form must reproduce {_SLOT}(?:notice|disclaimer)(?: in the "
+        r"documentation and or other materials provided with the distribution)?"
+    ),
+    "bsd_advertising": rf"all advertising materials mentioning features or use of this{_REST}",
+    "bsd_endorse": (
+        r"(?:neither the|no|the) names? (?:\w+ ){0,20}may (?:not )?be used to endorse or promote "
+        r"products (?:derived from this software )?without (?:specific prior written )?permission"
+    ),
+    "zlib_grant": (
+        r"permission is granted to anyone to use this software for any purpose including "
+        r"commercial applications and to alter it and redistribute it freely subject to the "
+        r"following restrictions"
+    ),
+    "apache_copy": rf"you may obtain a copy of the license at{_REST}",
+    "apache_as_is": (
+        r"unless required by applicable law or agreed to in writing software distributed under the "
+        rf"license is distributed on an as is basis{_REST}"
+    ),
+    "gnu_no_warranty": rf"{_SLOT}is distributed in the hope that it will be useful but{_REST}",
+    "unlicense_grant": r"this is free and unencumbered software released into the public domain",
+    "public_domain": rf"{_SLOT}(?:released|placed|dedicated) (?:in|into|to) the public domain",
+    # The titles and the closing sentences of full licence texts.
+    "apache2_title": r"apache license version 2 0 january 2004(?: https? www apache org licenses)?",
+    "agpl3_title": r"gnu affero general public license version 3 19 november 2007",
+    "gpl3_title": r"gnu general public license version 3 29 june 2007",
+    "gpl2_title": r"gnu general public license version 2 june 1991",
+    "lgpl3_title": r"gnu lesser general public license version 3 29 june 2007",
+    "lgpl21_title": r"gnu lesser general public license version 2 1 february 1999",
+    "mpl2_title": r"mozilla public license version 2 0",
+    "end_of_terms": r"end of terms and conditions",
+    "apache_closing": rf"see the license for the specific language governing permissions{_REST}",
+    "gnu_closing": rf"(?:if this is what you want to do|for more information on this and){_REST}",
+    "gpl3_closing": r"but first please read https? www gnu org \w+ why not lgpl html",
+    "lgpl3_closing": rf"if the library as you received it specifies that a proxy can{_REST}",
+    "lgpl21_closing": rf"{_SLOT}hereby disclaims all copyright interest in the library{_REST}",
+    "mpl2_closing": rf"this source code form is incompatible with secondary licenses as{_REST}",
 }
 
-# The identifier of a sentence that grants or names a licence in words that are not known.
+# The identifier of one or more sentences that say nothing of licences, or deny having one.
+GAP = "gap"
+DENIAL = (
+    rf"(?!.*\b(?:except|unless|but|only|without|other)\b)(?:(?!under )\w+ )*?(?:{_DENYING}) "
+    r"(?:\w+ ){0,5}(?:under|the public domain)\b(?!.*\bunder\b).*"
+)
+
+# The identifier of any other sentence with one of these wordings. A person has to read it.
 UNKNOWN = "unknown"
-UNKNOWN_WORDING = r"licensed under|under (?:\w+ ){1,8}license|spdx license identifier"
+UNKNOWN_WORDING = (
+    r"licensed under|under (?:\w+ ){1,8}license|spdx license identifier|rights reserved|"
+    rf"under (?:\w+ ){{0,5}}(?:[al]?gpl|{_BY})|{_BY} (?:\d|{_NC}|{_ND}|{_SA})|"
+    r"permission is hereby granted|redistribution and use in source|"
+    r"(?:non ?|not for |no )commercial (?:use|purposes)"
+)
 
 
 class LicenceRule(NamedTuple):
-    """Sentence identifiers, in order, that grant a licence; one ending in ``?`` may be absent."""
+    """Adjacent sentence identifiers that grant a licence; ``( | ) ? *`` work as in a pattern."""
 
     licence: str
     category: str
@@ -92,35 +195,59 @@ class LicenceRule(NamedTuple):
 # From the least restrictive category to the most.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "unknown", "restricted", "proprietary")
 
-_HOLDER = "copyright? rights_reserved?"
-_BSD = f"{_HOLDER} bsd_grant bsd_source bsd_binary"
+# What may precede the sentences of a known licence. The rights that a holder reserves here are
+# those that the licence then grants.
+HOLDER = "copyright rights_reserved?"
+
+
+def _full_text(title: str, quoted: str, closing: str) -> str:
+    """A whole licence, which talks about licences throughout and quotes a notice of its own."""
+    body = f"( {GAP} | {UNKNOWN} | copyright | gnu_no_warranty | end_of_terms | {quoted} )*"
+    return f"{title} ( {body} ( {closing} | end_of_terms ) )?"
+
 
 # At each sentence the first rule that fits wins, so a longer rule precedes its own beginning.
 RULES = (
-    LicenceRule("MIT", "permissive", f"{_HOLDER} mit_grant mit_notice? as_is?"),
-    LicenceRule("MIT", "permissive", "mit_name"),
-    LicenceRule("ISC", "permissive", f"{_HOLDER} isc_grant as_is?"),
-    LicenceRule("ISC", "permissive", "isc_name"),
-    LicenceRule("BSD-3-Clause", "permissive", f"{_BSD} bsd_endorse as_is?"),
+    LicenceRule("MIT", "permissive", "mit_grant mit_notice? as_is? | mit_name"),
+    LicenceRule("ISC", "permissive", "isc_grant as_is? | isc_name"),
+    LicenceRule("BSD-4-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_advertising"),
+    LicenceRule("BSD-3-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_endorse as_is?"),
     LicenceRule("BSD-3-Clause", "permissive", "bsd3_name"),
-    LicenceRule("BSD-2-Clause", "permissive", f"{_BSD} as_is?"),
-    LicenceRule("BSD-2-Clause", "permissive", "bsd2_name"),
-    LicenceRule("Zlib", "permissive", "zlib_origin zlib_altered"),
-    LicenceRule("Apache-2.0", "permissive", f"{_HOLDER} apache2_name apache_copy apache_as_is?"),
-    LicenceRule("Apache-2.0", "permissive", "apache2_name"),
+    LicenceRule("BSD-2-Clause", "permissive", "bsd_grant bsd_source bsd_binary as_is? | bsd2_name"),
+    LicenceRule("Zlib", "permissive", "zlib_grant | zlib_name"),
+    LicenceRule("Apache-2.0", "permissive", "apache2_name apache_copy?"),
+    LicenceRule(
+        "Apache-2.0",
+        "permissive",
+        _full_text("apache2_title", "apache2_name | apache_copy | apache_as_is", "apache_closing"),
+    ),
     LicenceRule("MPL-2.0", "copyleft", "mpl2_name"),
+    LicenceRule("MPL-2.0", "copyleft", _full_text("mpl2_title", "mpl2_name", "mpl2_closing")),
     LicenceRule("EPL-2.0", "copyleft", "epl2_name"),
-    LicenceRule("AGPL-3.0-or-later", "copyleft", "agpl_name any_later gnu_no_warranty?"),
-    LicenceRule("AGPL-3.0", "copyleft", "agpl_name gnu_no_warranty?"),
-    LicenceRule("LGPL-3.0-or-later", "copyleft", "lgpl3_name any_later gnu_no_warranty?"),
+    LicenceRule("AGPL-3.0-or-later", "copyleft", "agpl3_later_name gnu_no_warranty?"),
+    LicenceRule("AGPL-3.0", "copyleft", "agpl3_name gnu_no_warranty?"),
+    LicenceRule(
+        "AGPL-3.0", "copyleft", _full_text("agpl3_title", "agpl3_later_name", "gnu_closing")
+    ),
+    LicenceRule("LGPL-3.0-or-later", "copyleft", "lgpl3_later_name gnu_no_warranty?"),
     LicenceRule("LGPL-3.0", "copyleft", "lgpl3_name gnu_no_warranty?"),
-    LicenceRule("LGPL-2.1-or-later", "copyleft", "lgpl21_name any_later gnu_no_warranty?"),
+    LicenceRule("LGPL-3.0", "copyleft", _full_text("lgpl3_title", "gpl_name", "lgpl3_closing")),
+    LicenceRule("LGPL-2.1-or-later", "copyleft", "lgpl21_later_name gnu_no_warranty?"),
     LicenceRule("LGPL-2.1", "copyleft", "lgpl21_name gnu_no_warranty?"),
+    LicenceRule(
+        "LGPL-2.1", "copyleft", _full_text("lgpl21_title", "lgpl21_later_name", "lgpl21_closing")
+    ),
     LicenceRule("LGPL", "copyleft", "lgpl_name gnu_no_warranty?"),
-    LicenceRule("GPL-3.0-or-later", "copyleft", "gpl3_name any_later gnu_no_warranty?"),
+    LicenceRule("GPL-3.0-or-later", "copyleft", "gpl3_later_name gnu_no_warranty?"),
     LicenceRule("GPL-3.0", "copyleft", "gpl3_name gnu_no_warranty?"),
-    LicenceRule("GPL-2.0-or-later", "copyleft", "gpl2_name any_later gnu_no_warranty?"),
+    LicenceRule(
+        "GPL-3.0",
+        "copyleft",
+        _full_text("gpl3_title", "gpl3_later_name | gnu_closing", "gpl3_closing"),
+    ),
+    LicenceRule("GPL-2.0-or-later", "copyleft", "gpl2_later_name gnu_no_warranty?"),
     LicenceRule("GPL-2.0", "copyleft", "gpl2_name gnu_no_warranty?"),
+    LicenceRule("GPL-2.0", "copyleft", _full_text("gpl2_title", "gpl2_later_name", "gnu_closing")),
     LicenceRule("GPL", "copyleft", "gpl_name gnu_no_warranty?"),
     LicenceRule("CC-BY-NC-ND", "restricted", "cc_by_nc_nd_name"),
     LicenceRule("CC-BY-NC-SA", "restricted", "cc_by_nc_sa_name"),
@@ -129,8 +256,8 @@ RULES = (
     LicenceRule("CC-BY-SA", "copyleft", "cc_by_sa_name"),
     LicenceRule("CC-BY", "permissive", "cc_by_name"),
     LicenceRule("CC0-1.0", "public_domain", "cc0_name"),
-    LicenceRule("Unlicense", "public_domain", "unlicense_grant"),
+    LicenceRule("Unlicense", "public_domain", "unlicense_grant | unlicense_name"),
     LicenceRule("Public-Domain", "public_domain", "public_domain"),
-    LicenceRule("All-Rights-Reserved", "proprietary", "copyright? rights_reserved"),
-    LicenceRule("Unknown", "unknown", UNKNOWN),
+    LicenceRule("All-Rights-Reserved", "proprietary", "rights_reserved"),
+    LicenceRule("Unknown", "unknown", f"{UNKNOWN} | bsd_grant"),
 )

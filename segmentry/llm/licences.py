@@ -1,12 +1,14 @@
 """Finding licences by their sentences (German, Manabe and Inoue, 2010).
 
-A text is cut into sentences. Those with a legal keyword are normalised and mapped to the
-identifiers of known licence sentences, and ordered rules read the sequence of identifiers.
+A text is cut into sentences. Those with a legal keyword are normalised and matched, each as a
+whole, against the templates of known licence sentences. Ordered rules then read the sequence of
+identifiers, in which all other sentences leave a gap that an ordinary notice cannot span.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,14 @@ from pyspark.sql.types import DataType
 
 from segmentry.llm.licence_rules import (
     CATEGORIES,
+    DENIAL,
+    GAP,
+    HOLDER,
     KEYWORDS,
+    LATER_VERSIONS,
+    NAMES,
+    NAMING_SENTENCES,
+    ONWARDS,
     RULES,
     SENTENCES,
     SPELLINGS,
@@ -28,88 +37,174 @@ from segmentry.llm.rows import Carried
 from segmentry.llm.texts import text_bytes
 
 _FINDINGS = """
-    array<struct<licence: string, category: string, sentences: array<string>, start: int, end: int>>
+    array<struct<
+        licence: string, category: string, sentences: array<string>, start: int, end: int,
+        is_binding: boolean
+    >>
 """
 
-# A sentence ends at a stop before white space, or at a line with nothing but comment marks.
-_SENTENCE_END = re.compile(r"[.!?](?<!\b[vV]\.)\s+|\n[ \t\r#*/;%-]*\n\s*")
-_WORD = re.compile(r"[^\W\d_]+|\d+")
-_WORDINGS = "|".join(f"(?P<{name}>{words})" for name, words in SENTENCES.items())
-_KNOWN = re.compile(rf"\b(?:{_WORDINGS})\b")
+# No template fits a sentence of more characters or lines, and no notice has more holders.
+_LONGEST_SENTENCE = 1000
+_MOST_LINES = 12
+_MOST_HOLDERS = 50
+
+# A sentence ends at a stop before white space, unless that follows an initial or abbreviation; at
+# a line with nothing but comment marks; or at the number of a list item.
+_SENTENCE_END = re.compile(
+    r"[.!?](?<!\b[vV]\.)(?<!\b[vV]er\.)(?<! [A-Z]\.)(?! and | or )\s+"
+    r"|\n[ \t\r#*/;%-]*+(?:\n\s*|\d\d?[.)] )"
+)
+# A line that does not go on in lower case may start a sentence, and a tag ends with its line.
+_LINE_END = re.compile(r"\n(?![ \t#*/;%-]*+[a-z])|(?i:license-identifier:)[^\n]{0,200}\n")
+_WORD = re.compile(r"[^\W\d_]+|\d+|©|(?<=\d)\+")
+_LATER_VERSIONS = re.compile(rf"\b{LATER_VERSIONS}\b")
+_KNOWN = re.compile("|".join(f"(?P<{name}>{words})" for name, words in SENTENCES.items()))
+_NAMING = [re.compile(template) for template in NAMING_SENTENCES]
+_ANY_NAME = "|".join(f"(?P<{name}>{words})" for name, words in NAMES.items())
+_EXCEPTION = r" with (?:\w+ ){1,4}(?:exception|note)(?: \d+)*"
+_NAME = re.compile(rf"(?:the |an? )?(?:{_ANY_NAME})(?: licenses?)?(?:{_EXCEPTION})?")
+_DENIAL = re.compile(DENIAL)
+# A line that opens like this starts a sentence, whatever the line before it denies.
+_CAPITALISED_GRANT = re.compile(r"\n\W*[A-Z][a-z]+ (?:[a-z]+ )*under\b")
 _UNKNOWN = re.compile(rf"\b(?:{UNKNOWN_WORDING})\b")
 
+# Rules read a text as a string with one letter per identifier.
+_LETTERS = {name: chr(0x100 + i) for i, name in enumerate([GAP, UNKNOWN, *NAMES, *SENTENCES])}
+
+
+class Sentence(NamedTuple):
+    """An identifier and its span. The licences that one sentence offers a choice of are options."""
+
+    identifier: str
+    start: int
+    end: int
+    is_option: bool = False
+
 
 def scan_licences(docs: DataFrame, rules: Sequence[LicenceRule] = RULES) -> DataFrame:
     """Add the licence notices that each whole text contains, without any shuffle.
 
     ``findings`` lists every notice with its sentence identifiers and its span in characters, from
     0 and without ``end``. ``licences`` has their distinct names in order, and ``category`` is the
-    most restrictive among them. Case, punctuation, comment marks and line wrapping do not matter.
+    most restrictive among the binding ones. All are binding, except that of licences joined only
+    by "or" the least restrictive is. Case, punctuation, comment marks and line wrapping do not
+    matter. A denial grants nothing, and licence wording that fits no template is ``Unknown``.
 
     A null or empty text, like any without a notice, gets empty lists and the category ``none``.
     Of rules that fit at the same sentence the first wins. Repeated rows are scanned alike, and no
-    rows give no rows.
+    rows give no rows. The three result columns replace input columns of the same names.
     """
-    findings_type = DataType.fromDDL(_FINDINGS)
+    findings_type, pattern = DataType.fromDDL(_FINDINGS), _compile(rules)
 
     @F.arrow_udf(findings_type)
     def find(texts: pa.Array) -> pa.Array:
         decoded = (text.as_py().decode(errors="replace") for text in texts)
-        findings = [[*_apply_rules([*identify_sentences(text)], rules)] for text in decoded]
+        findings = [_apply_rules(identify_sentences(text), rules, pattern) for text in decoded]
         return pa.array(findings, to_arrow_type(findings_type))
 
     carried = Carried(docs)
+    binding = F.filter("findings", lambda finding: finding["is_binding"])
     scanned = carried.rows.withColumn("findings", find(text_bytes(carried["text"]))).withColumns(
         {
             "licences": F.array_sort(F.array_distinct("findings.licence")),
-            "category": _strictest(F.col("findings.category")),
+            "category": _strictest(binding["category"]),
         }
     )
     return carried.restore(scanned, ["licences", "category", "findings"])
 
 
-def identify_sentences(text: str) -> Iterator[tuple[str, int, int]]:
-    """The identifier, start and end of each licence sentence; a run-on one may have several."""
+def identify_sentences(text: str) -> list[Sentence]:
+    """A text's licence sentences in order, with a gap wherever words lie between two of them."""
     if not _has_keyword(text):
-        return
-    borders = [0, *[stop.end() for stop in _SENTENCE_END.finditer(text)], len(text)]
+        return []
+    sentences, borders = [], [0, *[stop.end() for stop in _SENTENCE_END.finditer(text)], len(text)]
     for start, end in pairwise(borders):
-        sentence = text[start:end].rstrip()
-        if _has_keyword(sentence):
-            words = " ".join(SPELLINGS.get(word, word) for word in _WORD.findall(sentence.lower()))
-            names = [known.lastgroup for known in _KNOWN.finditer(words)]
-            if not names and _UNKNOWN.search(words):
-                names = [UNKNOWN]
-            yield from ((name, start, start + len(sentence)) for name in names)
+        for sentence in _identify_lines(text, start, end) if _has_keyword(text[start:end]) else ():
+            if sentences and any(map(str.isalpha, text[sentences[-1].end : sentence.start])):
+                sentences.append(Sentence(GAP, sentences[-1].end, sentence.start))
+            sentences.append(sentence)
+    return sentences
+
+
+def _identify_lines(text: str, start: int, end: int) -> Iterator[Sentence]:
+    """Notices often lack a stop, so the longest runs of lines that are known sentences count."""
+    borders = [start, *[line.end() for line in _LINE_END.finditer(text, start, end - 1)], end]
+    first, unread = 0, start
+    while first < len(borders) - 1:
+        for last in range(min(first + _MOST_LINES, len(borders) - 1), first, -1):
+            if known := _identify(text, borders[first], borders[last]):
+                yield from _unknown(text, unread, borders[first])
+                yield from known
+                first, unread = last, borders[last]
+                break
+        else:
+            first += 1
+    yield from _unknown(text, unread, end)
+
+
+def _identify(text: str, start: int, end: int) -> list[Sentence]:
+    """The identifiers of a span that is one whole known sentence: one for each licence it names."""
+    if end - start > _LONGEST_SENTENCE or not _has_keyword(sentence := text[start:end].rstrip()):
+        return []
+    words, span = _normalise(sentence), (start, start + len(sentence))
+    if known := _KNOWN.fullmatch(words):
+        has_holder = known.lastgroup == "rights_reserved" and words.startswith("copyright")
+        return [Sentence(name, *span) for name in ["copyright"] * has_holder + [known.lastgroup]]
+    if _DENIAL.fullmatch(words) and not _CAPITALISED_GRANT.search(sentence):
+        return [Sentence(GAP, *span)]
+    for template in () if sentence.endswith("?") else _NAMING:
+        if naming := template.fullmatch(words):
+            parts = re.split(" (and or|and|or) ", naming["names"])
+            matches = map(_NAME.fullmatch, parts[::2])
+            names = [match.lastgroup if match else UNKNOWN for match in matches]
+            if set(names) != {UNKNOWN}:
+                return [Sentence(name, *span, set(parts[1::2]) == {"or"}) for name in names]
+    return []
+
+
+def _unknown(text: str, start: int, end: int) -> list[Sentence]:
+    sentence = text[start:end].rstrip()
+    is_legal = _has_keyword(sentence) and _UNKNOWN.search(_normalise(sentence))
+    return [Sentence(UNKNOWN, start, start + len(sentence))] if is_legal else []
+
+
+def _normalise(sentence: str) -> str:
+    words = " ".join(SPELLINGS.get(word, word) for word in _WORD.findall(sentence.lower()))
+    return _LATER_VERSIONS.sub(ONWARDS, words)
 
 
 def _has_keyword(text: str) -> bool:
     return any(map(text.lower().__contains__, KEYWORDS))
 
 
-def _apply_rules(sentences: list[tuple], rules: Sequence[LicenceRule]) -> Iterator[tuple]:
-    """The findings from left to right; each sentence belongs to at most one."""
-    names, first = [name for name, _, _ in sentences], 0
-    while first < len(names):
-        for rule in rules:
-            if (end := _match(rule, names, first)) > first:
-                span = sentences[first][1], sentences[end - 1][2]
-                yield rule.licence, rule.category, names[first:end], *span
-                first = end
-                break
-        else:
-            first += 1
+def _compile(rules: Sequence[LicenceRule]) -> re.Pattern:
+    """One pattern over identifier letters, whose group i + 1 is rule i."""
+
+    def spell(sentences: str) -> str:
+        letters = re.sub(r"\w+", lambda name: _LETTERS[name[0]], sentences)
+        return letters.replace(" ", "").replace("(", "(?:")
+
+    def notice(rule: LicenceRule) -> str:
+        holder = "copyright" if rule.category in ("unknown", "proprietary") else HOLDER
+        return f"(?:{spell(holder)}){{0,{_MOST_HOLDERS}}}+({spell(rule.sentences)})"
+
+    return re.compile("|".join(map(notice, rules)))
 
 
-def _match(rule: LicenceRule, names: list[str], first: int) -> int:
-    """Where the rule's sentences end if they start at ``first``, else ``first``."""
-    end = first
-    for wanted in rule.sentences.split():
-        if names[end : end + 1] == [wanted.removesuffix("?")]:
-            end += 1
-        elif not wanted.endswith("?"):
-            return first
-    return end
+def _apply_rules(
+    sentences: list[Sentence], rules: Sequence[LicenceRule], pattern: re.Pattern
+) -> list[tuple]:
+    """The findings from left to right; each identifier belongs to at most one."""
+    matches = pattern.finditer("".join(_LETTERS[sentence.identifier] for sentence in sentences))
+    notices = [(rules[match.lastindex - 1], sentences[slice(*match.span())]) for match in matches]
+    strictest_first = sorted(notices, key=lambda notice: -CATEGORIES.index(notice[0].category))
+    mildest = {own[-1].start: rule.category for rule, own in strictest_first}
+    findings = []
+    for rule, own in notices:
+        is_binding = not own[-1].is_option or rule.category == mildest[own[-1].start]
+        identifiers = [sentence.identifier for sentence in own]
+        findings.append((*rule[:2], identifiers, own[0].start, own[-1].end, is_binding))
+    return findings
 
 
 def _strictest(categories: Column) -> Column:

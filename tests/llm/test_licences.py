@@ -1,7 +1,13 @@
 """Licence scans. The notices are shortened, and their holders are made up for the tests."""
 
+import random
+import re
+from pathlib import Path
+
+import pytest
+
 from segmentry.llm import jobs
-from segmentry.llm.licence_rules import CATEGORIES, RULES, SENTENCES, UNKNOWN
+from segmentry.llm.licence_rules import CATEGORIES, GAP, NAMES, RULES, SENTENCES, UNKNOWN
 from segmentry.llm.licences import scan_licences
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS
 from tests.support import assert_rows, column_of, plan_of
@@ -23,6 +29,22 @@ included in all copies. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY."""
 GPL = """# You can redistribute it under the terms of the GNU General Public License as
 # published by the Free Software Foundation; either version 2 of the License, or
 # (at your option) any later version."""
+APACHE = """# Copyright 2020 Nobody Inc. and others. All Rights Reserved.
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License."""
+RESERVED = "Copyright (c) 2020 Nobody. All rights reserved."
+ORDINARY = " The weather was fine. "
+TAG = "SPDX-License-Identifier:"
 
 NOTICES = [
     (BSD, ["BSD-2-Clause"], "permissive"),
@@ -42,6 +64,32 @@ NOTICES = [
     ("Licensed under the Frobnicator Licence.", ["Unknown"], "unknown"),
     ("This file is not licensed under the MIT License.", [], "none"),
     ("They studied at MIT, and keep a driving license under the seat.", [], "none"),
+    (APACHE, ["Apache-2.0"], "permissive"),
+    (f"{TAG} MIT AND GPL-3.0-only", ["GPL-3.0", "MIT"], "copyleft"),
+    (f"{TAG} GPL-2.0+ OR MIT", ["GPL-2.0-or-later", "MIT"], "permissive"),
+    (f"{TAG} (MIT OR ISC) AND LicenseRef-Own", ["ISC", "MIT", "Unknown"], "unknown"),
+    (f"{TAG} GPL-2.0 WITH Classpath-exception-2.0", ["GPL-2.0"], "copyleft"),
+    (f"{TAG} MIT WITH Commons-Clause", ["Unknown"], "unknown"),
+    ("Dual-licensed under the MIT and GPL licenses.", ["GPL", "MIT"], "copyleft"),
+    ("This work has been released into the public domain.", ["Public-Domain"], "public_domain"),
+    ("This work has not been released into the public domain.", [], "none"),
+    ("THIS FILE IS NOT\nLICENSED UNDER THE MIT LICENSE.", [], "none"),
+    ("no | la | que\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC"], "restricted"),
+    ("You may not copy it except under the GPL.", ["Unknown"], "unknown"),
+    ("It was formerly released under the MIT License.", ["Unknown"], "unknown"),
+    ("Is it released under the MIT License?", ["Unknown"], "unknown"),
+    ("Released under the MIT License for non-commercial use.", ["Unknown"], "unknown"),
+    (MIT.replace("this software.", "this software, for teaching."), ["Unknown"], "unknown"),
+    (f"{RESERVED} Licensed under the MIT License.", ["MIT"], "permissive"),
+    ("© 2020 Nobody, all rights reserved\nLicense: MIT", ["MIT"], "permissive"),
+    (RESERVED + ORDINARY * 5000 + MIT[23:], ["All-Rights-Reserved", "MIT"], "proprietary"),
+    (f"{MIT[:-1]}\nPhotos under CC BY-ND 4.0", ["CC-BY-ND", "MIT"], "restricted"),
+    (f"{RESERVED} Licensed under our terms.", ["All-Rights-Reserved", "Unknown"], "proprietary"),
+    (
+        f"Licensed under the GPL v2 only.{ORDINARY * 500}It runs under Python 3 or later.",
+        ["GPL-2.0"],
+        "copyleft",
+    ),
 ]
 
 # The licence lines that occur in the sample corpus.
@@ -53,12 +101,73 @@ SAMPLE_LINES = {
     "MIT": "under the MIT License",
 }
 
+# The sentences of which random texts are made.
+SPOKEN = {
+    "holder": "Copyright (c) 2020 Nobody",
+    "reserved": "All rights reserved",
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy",
+    "GPL-3.0": "This work is licensed under the GNU General Public\nLicense, version 3",
+    "bsd": "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted",
+    "source": "Redistributions of source code must retain the above notice",
+    "binary": "Redistributions in binary form must reproduce the above notice",
+    "endorse": "No name may be used to endorse or promote products without permission",
+    "Unknown": "Licensed under the Frobnicator Licence",
+    "denial": "It is not released under the MIT License",
+    "ordinary": "The cat sleeps under the table",
+}
+
+FULL_TEXTS = Path("/usr/share/common-licenses")
+
 
 def test_notices_are_recognised_by_their_sentences_in_order(table):
     scanned = scan_licences(table("text string", [text for text, _, _ in NOTICES]))
     assert_rows(scanned.select("text", "licences", "category"), NOTICES)
 
 
+@pytest.mark.skipif(not FULL_TEXTS.is_dir(), reason="this system keeps no licence texts")
+def test_a_full_licence_text_is_one_finding(table):
+    names = {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "BSD": "BSD-3-Clause"}
+    names |= {name: name for name in ["Apache-2.0", "LGPL-2.1", "MPL-2.0"]}
+    texts = [(FULL_TEXTS / file).read_text() for file in names]
+    followed = f"{texts[0]}\nThe rest is licensed under the Frobnicator Licence."
+    scanned = scan_licences(table("text string", [*texts, followed]))
+    found = [[finding.licence for finding in row] for row in column_of(scanned, "findings")]
+    assert found == [*[[name] for name in names.values()], ["GPL-2.0", "Unknown"]]
+
+
+def plain_licences(names):
+    """The licences that a sequence of ``SPOKEN`` sentences grants, by looking at neighbours."""
+    found = []
+    for i, name in enumerate(names):
+        before, after = names[:i][-1:], names[i + 1 :]
+        if name == "bsd" and after[:2] == ["source", "binary"]:
+            found.append("BSD-3-Clause" if after[2:3] == ["endorse"] else "BSD-2-Clause")
+        elif name == "reserved":
+            while after[:1] == ["holder"]:
+                after = after[2:] if after[1:2] == ["reserved"] else after[1:]
+            grants = ["MIT"], ["GPL-3.0"], ["bsd", "source", "binary"]
+            is_granted = after[:1] in grants or after[:3] in grants
+            found += [] if before == ["holder"] and is_granted else ["All-Rights-Reserved"]
+        elif name in ("MIT", "GPL-3.0", "Unknown", "bsd"):
+            found.append(name.replace("bsd", "Unknown"))
+    return found
+
+
+def test_random_sequences_of_sentences_match_a_plain_reading(table):
+    rng = random.Random(0)
+    runs = [*map(str.split, SPOKEN), ["holder", "reserved"], ["bsd", "source", "binary"]] * 2
+    runs.append(["bsd", "source", "binary", "endorse"])
+    sequences = [sum(rng.choices(runs, k=rng.randint(1, 7)), []) for _ in range(1500)]
+    texts = [
+        "".join(SPOKEN[name] + rng.choice([". ", ".\n # ", "\n\n"]) for name in names)
+        for names in sequences
+    ]
+    scanned = column_of(scan_licences(table("text string", texts)), "findings")
+    for names, findings in zip(sequences, scanned, strict=True):
+        assert [finding.licence for finding in findings] == plain_licences(names), names
+
+
 def test_a_finding_at_the_end_of_a_long_text_has_its_span(table):
     text = f"😀 {LONG_TEXT}.\n{MIT}\nMore words."
     ((finding,),) = column_of(scan_licences(table("text string", [text])), "findings")
@@ -85,5 +194,5 @@ def test_odd_rows_and_no_rows_have_no_licence(odd_docs, documents):
 
 def test_rules_name_only_known_sentences_and_categories():
     for rule in RULES:
-        assert set(rule.sentences.replace("?", "").split()) <= {*SENTENCES, UNKNOWN}
+        assert set(re.findall(r"\w+", rule.sentences)) <= {*NAMES, *SENTENCES, GAP, UNKNOWN}
         assert rule.category in CATEGORIES
