@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentry.operators.duplicates import repeat_rows
-from segmentry.scratch import stage
+from segmentry.scratch import stage, stage_bucketed
+from segmentry.session import shuffle_partitions
 
 
 class Carried:
@@ -35,6 +36,24 @@ class Carried:
         return worked.select(*own, *results)
 
 
+def stage_by_sender(df: DataFrame) -> DataFrame:
+    """Stage rows with their partition as ``_sender``, and their ``_rank`` from 0 within it.
+
+    Storing them means that planning, dealing and any retry all see the same senders and ranks.
+    """
+    spark = df.sparkSession
+    # The low 33 bits of this id count the rows of a partition.
+    places = {"_sender": F.spark_partition_id(), "_rank": F.monotonically_increasing_id() % 2**33}
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(4 * shuffle_partitions(spark), most_buckets)
+    return stage_bucketed(df.withColumns(places), "_sender", buckets, is_grouped=True)
+
+
+def with_sender_plan(staged: DataFrame, plans: DataFrame) -> DataFrame:
+    """Join each ``_sender``'s one row of ``plans``, which travels to where its staged rows lie."""
+    return staged.join(plans.hint("shuffle_hash"), "_sender")
+
+
 def take_rows(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
     """Carry out decisions that were made on narrow rows, shuffling the documents once.
 

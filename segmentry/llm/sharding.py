@@ -6,18 +6,19 @@ out by those counts, and each shard permutes what it receives. Rows pass only th
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmentry.llm.rows import Carried
-from segmentry.scratch import new_folder, stage
+from segmentry.llm.rows import Carried, stage_by_sender, with_sender_plan
+from segmentry.scratch import new_folder
 from segmentry.session import shuffle_partitions
 from segmentry.sources.files import write_record
 
-# The matrix is broadcast, at 8 bytes a cell. Input partitions are merged to keep within this.
-MAX_MATRIX_CELLS = 1 << 23
+# The matrix is drawn and stored in blocks of whole rows, with about this many cells each.
+BLOCK_CELLS = 1 << 20
 
 
 def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -26,12 +27,15 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     Shard sizes are at most one row apart, the larger ones first. The same seed gives the same
     result on input that is partitioned and ordered the same. Values play no part, so nulls, long
     texts and repeated rows are dealt like any other. With too few rows, the last shards are empty.
+    The two result columns replace input columns of the same names.
     """
-    if not 1 <= shards <= MAX_MATRIX_CELLS:
-        raise ValueError(f"shards must be between 1 and {MAX_MATRIX_CELLS}")
+    if shards < 1:
+        raise ValueError("shards must be at least 1")
     carried = Carried(df)
-    senders = _permute_partitions(carried.rows.coalesce(MAX_MATRIX_CELLS // shards), seed)
-    addressed = senders.join(F.broadcast(_dealing_plan(senders, shards, seed)), "_sender")
+    draw = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
+    permuted = carried.rows.withColumn("_draw", draw).sortWithinPartitions("_draw")
+    senders = stage_by_sender(permuted.drop("_draw"))
+    addressed = with_sender_plan(senders, _dealing_plan(senders, shards, seed))
     dealt = addressed.withColumn("shard", _shard_of_rank(shards)).drop("_ends")
     return carried.restore(_permute_shards(dealt, shards, seed), ["shard", "slot"])
 
@@ -41,16 +45,30 @@ def write_shards(shuffled: DataFrame, folder: str) -> None:
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def communication_matrix(sizes: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
-    """How many rows each partition (row) sends to each shard (column).
+def communication_matrix(
+    sizes: np.ndarray, shards: int, rng: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """How many rows each partition (row) sends to each shard (column), in blocks of rows.
 
-    Shard after shard draws its rows without replacement from those that are left.
+    Each block of partitions first draws its places in the shards, without replacement, from those
+    that are left. It then shares them among its partitions in the same way.
     """
-    matrix, left = np.zeros((len(sizes), shards), np.int64), sizes
     smaller, n_larger = divmod(int(sizes.sum()), shards)
-    for shard in range(shards):
-        matrix[:, shard] = _hypergeometric(left, smaller + (shard < n_larger), rng)
-        left = left - matrix[:, shard]
+    room, step = smaller + (np.arange(shards) < n_larger), math.ceil(BLOCK_CELLS / shards)
+    for block in np.split(sizes, range(step, len(sizes), step)):
+        places = _hypergeometric(room, block.sum(), rng)
+        room = room - places
+        yield _with_margins(block, places, rng)
+
+
+def _with_margins(rows: np.ndarray, columns: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """A hypergeometric matrix with these sums, drawn line by line along its shorter side."""
+    if len(rows) > len(columns):
+        return _with_margins(columns, rows, rng).T
+    matrix = np.zeros((len(rows), len(columns)), np.int64)
+    for line, wanted in zip(matrix, rows, strict=True):
+        line[:] = _hypergeometric(columns, wanted, rng)
+        columns = columns - line
     return matrix
 
 
@@ -70,26 +88,16 @@ def _hypergeometric(pool: np.ndarray, wanted: int, rng: np.random.Generator) ->
     return drawn
 
 
-def _permute_partitions(rows: DataFrame, seed: int) -> DataFrame:
-    """Give each row its partition as ``_sender`` and a random ``_rank`` from 0 within it.
-
-    Storing them means that counting, dealing and any retry all see the same senders and ranks.
-    """
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), F.monotonically_increasing_id()))
-    # The low 33 bits of this id count the rows of a partition.
-    places = {"_sender": F.spark_partition_id(), "_rank": F.monotonically_increasing_id() % 2**33}
-    return stage(drawn.sortWithinPartitions("_draw").withColumns(places).drop("_draw"))
-
-
 def _dealing_plan(senders: DataFrame, shards: int, seed: int) -> DataFrame:
     """For each ``_sender``, the ranks at which its rows for each shard end, as ``_ends``."""
     spark = senders.sparkSession
     sizes = dict(sorted(senders.groupBy("_sender").count().collect()))
-    counts = np.array(list(sizes.values()), np.int64)
-    ends = communication_matrix(counts, shards, np.random.default_rng(seed)).cumsum(axis=1)
-    file = f"{new_folder(spark, 'matrix')}/ends.json"
-    write_record(spark, file, {"_sender": list(sizes), "_ends": ends.tolist()})
-    stored = spark.read.schema("_sender array<int>, _ends array<array<bigint>>").json(file)
+    counts, numbers = np.array(list(sizes.values()), np.int64), iter(sizes)
+    folder, rng = new_folder(spark, "matrix"), np.random.default_rng(seed)
+    for block_no, block in enumerate(communication_matrix(counts, shards, rng)):
+        record = {"_sender": [next(numbers) for _ in block], "_ends": block.cumsum(axis=1).tolist()}
+        write_record(spark, f"{folder}/block{block_no}.json", record)
+    stored = spark.read.schema("_sender array<int>, _ends array<array<bigint>>").json(folder)
     return stored.selectExpr("inline(arrays_zip(_sender, _ends))")
 
 
@@ -106,7 +114,8 @@ def _shard_of_rank(shards: int) -> Column:
 
 def _permute_shards(dealt: DataFrame, shards: int, seed: int) -> DataFrame:
     """Number each shard's rows by a new draw. Tasks take ranges of the draw, not whole shards."""
-    pieces = math.ceil(shuffle_partitions(dealt.sparkSession) / shards)
+    tasks = shuffle_partitions(dealt.sparkSession)
+    pieces = math.ceil(tasks / shards)
     drawn = dealt.withColumn("_draw", F.xxhash64(F.lit(seed), "shard", "_sender", "_rank"))
     piece = f"int(shard * {pieces} + (((_draw >> 32) + {2**31}) * {pieces} >> 32))"
     rows = drawn.withColumn("_piece", F.expr(piece))
@@ -114,6 +123,7 @@ def _permute_shards(dealt: DataFrame, shards: int, seed: int) -> DataFrame:
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("_piece")) - F.col("count")
     starts = rows.groupBy("shard", "_piece").count().select("_piece", earlier.alias("_start"))
     place = F.row_number().over(Window.partitionBy("_piece").orderBy("_draw", "_sender"))
-    received = rows.repartitionById(shards * pieces, "_piece").withColumn("_place", place)
-    placed = received.join(F.broadcast(starts), "_piece")
+    received = rows.repartitionById(min(shards * pieces, 2 * tasks), "_piece")
+    # The starts have one short row per shard or task.
+    placed = received.withColumn("_place", place).join(F.broadcast(starts), "_piece")
     return placed.withColumn("slot", F.expr("_start + _place - 1"))

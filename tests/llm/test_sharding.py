@@ -4,6 +4,7 @@ import math
 import re
 import zlib
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -19,21 +20,44 @@ def assert_exact_places(rows, shards):
     assert sorted((row.shard, row.slot) for row in rows) == sorted(places)
 
 
+def whole_matrix(sizes, shards, rng):
+    return np.vstack(list(communication_matrix(sizes, shards, rng)))
+
+
 def test_the_matrix_has_exact_margins_for_a_trillion_rows():
     sizes = np.array([10**12, 0, 3, 7 * 10**9])
-    matrix = communication_matrix(sizes, 16, np.random.default_rng(0))
+    matrix = whole_matrix(sizes, 16, np.random.default_rng(0))
     assert (matrix >= 0).all() and (matrix.sum(axis=1) == sizes).all()
     assert np.ptp(matrix.sum(axis=0)) == 1
 
 
-def test_the_matrix_follows_the_hypergeometric_law():
+@pytest.mark.parametrize("block_cells", [3, 6, 9])
+def test_the_matrix_follows_the_hypergeometric_law(monkeypatch, block_cells):
+    monkeypatch.setattr("segmentry.llm.sharding.BLOCK_CELLS", block_cells)
     rng, draws = np.random.default_rng(0), 4000
-    matrices = np.array([communication_matrix(np.array([5, 3, 4]), 3, rng) for _ in range(draws)])
+    matrices = np.array([whole_matrix(np.array([5, 3, 4]), 3, rng) for _ in range(draws)])
     law = [math.comb(5, n) * math.comb(7, 4 - n) / math.comb(12, 4) for n in range(5)]
     for shard in range(3):
         assert np.bincount(matrices[:, 0, shard]) / draws == pytest.approx(law, abs=0.025)
 
 
+def test_matrices_are_as_likely_as_among_all_permutations(monkeypatch):
+    monkeypatch.setattr("segmentry.llm.sharding.BLOCK_CELLS", 6)
+    senders, rng, draws = [0, 0, 1, 2, 2, 3, 3], np.random.default_rng(0), 6000
+    exact = Counter(tuple(np.bincount(order[:4], minlength=4)) for order in permutations(senders))
+    drawn = Counter(tuple(whole_matrix(np.bincount(senders), 2, rng)[:, 0]) for _ in range(draws))
+    assert drawn.keys() == exact.keys()
+    assert all(abs(drawn[key] / draws - n / exact.total()) < 0.015 for key, n in exact.items())
+
+
+def test_ten_thousand_shards_leave_a_thousand_partitions_unmerged(spark):
+    shuffled = shuffle_into_shards(spark.range(25_000, numPartitions=1000), 10_000)
+    assert sum("/staged-" in file for file in shuffled.inputFiles()) == 1000
+    plan = plan_of(shuffled)
+    assert not re.search("Python|Arrow|Pandas|Coalesce", plan) and "Bucketed: true" in plan
+    assert_exact_places(shuffled.collect(), 10_000)
+
+
 def test_the_sample_corpus_is_sharded_without_python(spark, sample_dir):
     shuffled = jobs.shuffled_shards(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas|RDD", plan_of(shuffled))
@@ -58,7 +82,7 @@ def test_no_trace_of_the_input_order_is_left(spark):
 
 @pytest.mark.parametrize("shards", [1, 5, 40])
 def test_odd_rows_are_dealt_and_stored_whole(odd_docs, monkeypatch, tmp_path, shards):
-    monkeypatch.setattr("segmentry.llm.sharding.MAX_MATRIX_CELLS", 80)
+    monkeypatch.setattr("segmentry.llm.sharding.BLOCK_CELLS", 80)
     write_shards(shuffle_into_shards(odd_docs, shards), str(tmp_path / "shards"))
     rows = odd_docs.sparkSession.read.parquet(str(tmp_path / "shards")).collect()
     assert_rows([row[:4] for row in rows], ODD_DOCUMENTS)
