@@ -4,13 +4,15 @@ Learning adds up n-gram counts within each task and shuffles only those totals.
 log-probabilities is broadcast, and each batch of texts is scored as a sparse product with it.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +24,15 @@ UNDETERMINED = "und"
 LONGEST_NGRAM = 3
 BUCKET_BITS = 17
 
-# Each language takes half a megabyte of the broadcast matrix.
-MAX_LANGUAGES = 256
+# Each language takes half a megabyte of the matrix, which is counted and scored in such blocks.
+BLOCK_LANGUAGES = 32
 
 _CHARACTERS_PER_STEP = 1 << 15
 _TEXTS_PER_STEP = 256
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _LETTER = r"\p{L}"
+_BY_CHANCE = -BUCKET_BITS * np.log(2)
+_UNIDENTIFIED = {"lang_pred": UNDETERMINED, "score": 0.0, "familiarity": 0.0}
 
 # Turns ASCII digits, punctuation and control characters into spaces.
 _KEEP_LETTERS = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
@@ -36,48 +40,57 @@ _KEEP_LETTERS = bytes(code if code > 127 or chr(code).isalpha() else 32 for code
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities of the languages, and of each n-gram bucket (row) in each (column)."""
+    """Log-probabilities of the languages, and of each n-gram bucket (row) in each (column).
+
+    ``typical`` is each language's mean log-probability over the n-grams that it was learned from.
+    """
 
     languages: Sequence[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    typical: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, smoothing: float = 0.1) -> "LanguageModel":
         """Learn from every row that has a ``lang``, and from the whole of its ``text``.
 
-        A language none of whose texts has a letter is not learned.
+        There may be any number of languages. One none of whose texts has a letter is not learned.
         """
         labelled = docs.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
-        sizes = dict(sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"A model can tell at most {MAX_LANGUAGES} languages apart")
-
+        sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
         texts = labelled.where(F.col("text").rlike(_LETTER)).withColumn("text", text_bytes("text"))
-        subtotals = texts.mapInArrow(partial(_count_cells, list(sizes)), "cell bigint, n bigint")
+        numbers = {language: number for number, language in enumerate(sizes)}
+        subtotals = texts.mapInArrow(partial(_count_cells, numbers), "cell bigint, n bigint")
         totals = subtotals.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros((1 << BUCKET_BITS, len(sizes)))
+        counts = np.zeros((len(sizes), 1 << BUCKET_BITS), np.float32)
         counts.reshape(-1)[totals["cell"].to_numpy()] = totals["n"].to_numpy()
 
-        learned = counts.any(axis=0)
-        smoothed = counts[:, learned] + smoothing
-        documents = np.array(list(sizes.values()))[learned]
+        learned = counts.any(axis=1)
+        counts, documents = counts[learned], np.array(list(sizes.values()))[learned]
+        n_ngrams = counts.sum(axis=1)
+        logs = np.log((counts + smoothing) / (n_ngrams[:, None] + smoothing * counts.shape[1]))
         return cls(
             list(compress(sizes, learned)),
             np.log(documents / documents.sum()),
-            np.log(smoothed / smoothed.sum(axis=0)).astype(np.float32, order="C"),
+            logs.T,
+            np.vecdot(counts, logs) / n_ngrams,
         )
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add each text's likeliest language ``lang_pred`` and its posterior probability ``score``.
+    """Add each text's likeliest language ``lang_pred``, its ``score`` and its ``familiarity``.
+
+    The score is the posterior probability, which only compares the learned languages. The
+    familiarity tells whether the text is in that language at all. It is the log-likelihood per
+    n-gram, on a scale where blind guessing has 0 and the language's training texts have 1.
 
     Only ``text`` counts, all of it, and ties go to the first language in code point order. A text
-    that is null or has no letter gets ``und`` and 0, as does every text if the model knows no
-    language. Repeated rows are scored alike, and no rows give no rows.
+    that is null or has no letter gets ``und`` and zeros, as does every text if the model knows no
+    language. Repeated rows are scored alike, and no rows give no rows. The three result columns
+    replace input columns of the same names.
     """
     carried = Carried(docs)
-    return carried.restore(_with_predictions(carried, model), ["lang_pred", "score"])
+    return carried.restore(_with_predictions(carried, model), list(_UNIDENTIFIED))
 
 
 def keep_languages(
@@ -85,18 +98,19 @@ def keep_languages(
     model: LanguageModel,
     languages: Sequence[str] | None = None,
     min_score: float = 0.5,
+    min_familiarity: float = 0.7,
 ) -> DataFrame:
-    """The unchanged rows identified, with ``min_score`` or more, as one of ``languages``.
+    """The unchanged rows that ``identify_language`` puts in one of ``languages`` surely enough.
 
-    By default any language of the model will do. A model that knows none cannot judge, so it
-    rejects only the texts without a letter.
+    By default any language of the model will do, and what goes are other languages, gibberish and
+    encoded data. A model that knows none cannot judge, so it rejects only texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))
     carried = Carried(docs)
     is_wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
-    predicted = _with_predictions(carried, model)
-    return carried.restore(predicted.where(is_wanted & (F.col("score") >= min_score)))
+    is_sure = (F.col("score") >= min_score) & (F.col("familiarity") >= min_familiarity)
+    return carried.restore(_with_predictions(carried, model).where(is_wanted & is_sure))
 
 
 def ngram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -125,39 +139,55 @@ def _words(text: bytes) -> str:
 
 
 def _count_cells(
-    languages: list[str], batches: Iterable[pa.RecordBatch]
+    numbers: Mapping[str, int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The task's number of n-grams in each cell of the model's flattened matrix."""
-    totals = np.zeros(len(languages) << BUCKET_BITS, np.int64)
+    """The task's number of n-grams in each cell of the flattened language-by-bucket matrix."""
+    totals = defaultdict(partial(np.zeros, 1 << BUCKET_BITS, np.int64))
+
+    def hand_over(language: str) -> pa.RecordBatch:
+        counts = totals.pop(language)
+        (buckets,) = counts.nonzero()
+        cells = numbers[language] << BUCKET_BITS | buckets
+        return pa.record_batch({"cell": cells, "n": counts[buckets]})
+
     for batch in batches:
-        labels = np.array([languages.index(lang) for lang in batch["lang"].to_pylist()])
-        for rows, buckets, counts in ngram_counts(batch["text"]):
-            np.add.at(totals, buckets * len(languages) + labels[rows], counts)
-    cells = np.flatnonzero(totals)
-    yield pa.record_batch({"cell": cells, "n": totals[cells]})
+        for language in batch["lang"].unique().to_pylist():
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            for _, buckets, counts in ngram_counts(texts):
+                np.add.at(totals[language], buckets, counts)
+            if len(totals) > BLOCK_LANGUAGES:
+                yield hand_over(language)
+    yield from map(hand_over, list(totals))
 
 
 def _with_predictions(carried: Carried, model: LanguageModel) -> DataFrame:
     if not model.languages:
-        return carried.rows.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    languages, log_priors = pa.array(model.languages), model.log_priors
-    matrix = carried.rows.sparkSession.sparkContext.broadcast(model.log_probabilities)
+        return carried.rows.withColumns({name: F.lit(v) for name, v in _UNIDENTIFIED.items()})
+    languages, log_priors, typical = pa.array(model.languages), model.log_priors, model.typical
+    context = carried.rows.sparkSession.sparkContext
+    parts = np.hsplit(model.log_probabilities, range(0, len(typical), BLOCK_LANGUAGES)[1:])
+    blocks = [context.broadcast(np.ascontiguousarray(part)) for part in parts]
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, familiarity: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        logs = np.tile(log_priors, (len(texts), 1))
+        likelihoods, n_ngrams = np.zeros((len(texts), len(languages))), np.zeros(len(texts))
         for rows, buckets, counts in ngram_counts(texts):
-            starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-            terms = matrix.value.take(buckets, axis=0) * counts[:, None]
-            logs[rows[starts]] += np.add.reduceat(terms, starts)
+            firsts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+            terms = (block.value.take(buckets, axis=0) * counts[:, None] for block in blocks)
+            likelihoods[rows[firsts]] += np.hstack([np.add.reduceat(t, firsts) for t in terms])
+            n_ngrams[rows[firsts]] += np.add.reduceat(counts, firsts)
+        logs = likelihoods + log_priors
+        best = logs.argmax(axis=1)
         scores = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-        best = languages.take(logs.argmax(axis=1))
-        return pa.StructArray.from_arrays([best, scores], ["lang", "score"])
+        per_ngram = likelihoods[np.arange(len(texts)), best] / n_ngrams
+        familiarities = (per_ngram - _BY_CHANCE) / (typical[best] - _BY_CHANCE)
+        found = [languages.take(best), scores, familiarities]
+        return pa.StructArray.from_arrays(found, list(_UNIDENTIFIED))
 
     has_letter = carried["text"].rlike(_LETTER)
     return carried.rows.withColumn("_best", predict(text_bytes(carried["text"]))).withColumns(
         {
-            "lang_pred": F.when(has_letter, F.col("_best.lang")).otherwise(UNDETERMINED),
-            "score": F.when(has_letter, F.col("_best.score")).otherwise(0.0),
+            name: F.when(has_letter, F.col("_best")[name]).otherwise(value)
+            for name, value in _UNIDENTIFIED.items()
         }
     )

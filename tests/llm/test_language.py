@@ -1,5 +1,8 @@
 """Language identification."""
 
+import math
+import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -48,6 +51,53 @@ def test_the_score_is_the_naive_bayes_posterior(documents, model):
     assert row.score == pytest.approx(np.exp(logs).max() / np.exp(logs).sum(), rel=1e-4)
 
 
+def plain_ngrams(text):
+    spaced = f"  {' '.join(re.findall(r'[^ -@]+', text.lower()))}  "
+    return Counter(spaced[i : i + n] for i in range(len(spaced) - 2) for n in (1, 2, 3))
+
+
+def test_predictions_match_naive_bayes_without_hashing(documents, model):
+    seen = {lang: Counter() for lang in SYLLABLES}
+    for _, text, lang, _ in TRAINING:
+        seen[lang] += plain_ngrams(text)
+
+    def log_chance(ngram, lang):
+        return math.log((seen[lang][ngram] + 0.1) / (seen[lang].total() + 0.1 * 2**17))
+
+    mixed = [(prose(i, i % 5), prose(i, i % 3, "bb"), prose(i, i % 2, "cc")) for i in range(90)]
+    docs = documents([(i, f"{', '.join(parts)} ne", None, None) for i, parts in enumerate(mixed)])
+    for row in identify_language(docs, model).collect():
+        ngrams = plain_ngrams(row.text).items()
+        logs = {lang: sum(n * log_chance(ngram, lang) for ngram, n in ngrams) for lang in seen}
+        assert row.lang_pred == max(logs, key=logs.get)
+        odds = sum(math.exp(log - logs[row.lang_pred]) for log in logs.values())
+        assert row.score == pytest.approx(1 / odds, abs=0.01)
+
+
+def test_three_hundred_languages_are_learned_and_told_apart(documents):
+    def text(language, seed):
+        letters = [chr(0x4E00 + 5 * language + i) for i in range(5)]
+        return "".join(random.Random(seed).choices(letters, k=60))
+
+    training = [(i, text(i % 300, i), f"{i % 300:03}", None) for i in range(600)]
+    unseen = documents([(i, text(i, -i - 999), f"{i:03}", None) for i in range(300)])
+    model = LanguageModel.fit(documents(training).coalesce(2))
+    assert identify_language(unseen.coalesce(2), model).where("lang_pred = lang").count() == 300
+
+
+def test_other_languages_and_gibberish_go_and_clean_documents_stay(spark, sample_dir, documents):
+    rng, docs = random.Random(0), jobs.load(spark, sample_dir)
+    strange = [
+        "今天天气很好，我们一起去公园散步，然后回家吃晚饭。",
+        "Сегодня хорошая погода, и мы вместе идём гулять в парк.",
+        "".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=600)),
+        rng.randbytes(300).hex(),
+    ]
+    model = LanguageModel.fit(docs)
+    assert keep_languages(documents([(0, text, None, None) for text in strange]), model).isEmpty()
+    assert keep_languages(docs, model).count() >= 0.99 * docs.count()
+
+
 def test_held_out_sample_documents_are_identified(spark, sample_dir):
     predicted = jobs.document_languages(spark, sample_dir)
     rows = predicted.join(jobs.load(spark, sample_dir), "doc_id").where("held_out").collect()
