@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from segmentry.llm.boosting import BoostedTrees
 from segmentry.llm.rows import Carried
+from segmentry.operators.duplicates import union_all
 from segmentry.operators.joins import join_lookups
 from segmentry.scratch import stage
 
@@ -43,7 +44,7 @@ _LEXICAL_FEATURES = {
     "suffix_length": f"length({_SUFFIX})",
     "extension_length": "length(regexp_extract(path, '[.]([^./]*)$'))",
 }
-FEATURES = [*_LEXICAL_FEATURES, "suffix_share", "suffix_block_rate"]
+FEATURES = ["host_words", "path_words", *_LEXICAL_FEATURES, "suffix_share", "suffix_block_rate"]
 
 # A suffix's block rate is drawn toward the overall rate as if by this many further URLs.
 _PRIOR_URLS = 20
@@ -59,23 +60,31 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Boosted trees, and the statistics of each host suffix that are among their features."""
+    """Boosted trees, with the suffix statistics and the words of which their features are made."""
 
     trees: BoostedTrees
     suffixes: DataFrame
     block_rate: float
+    words: Sequence[str] = ()
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_urls: int = 50_000, trees: int = 40, depth: int = 4
+        cls,
+        labelled: DataFrame,
+        words: Sequence[str] = (),
+        max_urls: int = 50_000,
+        trees: int = 40,
+        depth: int = 4,
     ) -> "UrlModel":
         """Learn from rows of ``url`` and a boolean ``blocked``, skipping those without a label.
 
-        Suffix statistics count every labelled row. The trees are fitted to at most ``max_urls``
-        distinct URLs, chosen by their hash. A model without labels gives every URL one half.
+        A repeated URL counts once, with the mean of its labels. Suffix statistics count every
+        URL, and the trees are fitted to at most ``max_urls``, chosen by their hash. They also see
+        how many of the suspicious ``words`` a host and a path have. A model without labels gives
+        every URL one half.
         """
-        labels = labelled.select("url", F.col("blocked").cast("double")).dropna(subset="blocked")
-        parsed = stage(_with_host_and_path(labels, F.col("url")))
+        distinct = labelled.groupBy("url").agg(F.expr("avg(double(blocked)) AS blocked"))
+        parsed = stage(_with_host_and_path(distinct.dropna(subset="blocked"), F.col("url")))
         total, block_rate = parsed.selectExpr("count(*)", "coalesce(avg(blocked), 0.5D)").first()
         smoothed = (F.sum("blocked") + _PRIOR_URLS * block_rate) / (F.count("*") + _PRIOR_URLS)
         suffixes = stage(
@@ -85,13 +94,34 @@ class UrlModel:
         )
 
         draw = F.shiftrightunsigned(F.xxhash64("url"), 11) / 2**53
-        drawn = parsed.where(draw < max_urls / max(total, 1))
-        distinct = drawn.groupBy("url", "host", "path").agg(F.avg("blocked").alias("blocked"))
-        sample = _with_features(distinct, suffixes, block_rate).orderBy(draw, "url").limit(max_urls)
-        rows = np.array(sample.select(*FEATURES, "blocked").collect(), float)
-        rows = rows.reshape(-1, len(FEATURES) + 1)
+        drawn = _with_features(parsed.where(draw * total < max_urls), suffixes, block_rate, words)
+        sample = drawn.orderBy(draw, "url").limit(max_urls).select(*FEATURES, "blocked")
+        rows = np.array(sample.collect(), float).reshape(-1, len(FEATURES) + 1)
         fitted = BoostedTrees.fit(FEATURES, rows[:, :-1], rows[:, -1], trees, depth)
-        return cls(fitted, suffixes, block_rate)
+        return cls(fitted, suffixes, block_rate, words)
+
+
+def evaluate_on_unseen_hosts(
+    labelled: DataFrame, words: Sequence[str] = (), folds: int = 4, **settings
+) -> DataFrame:
+    """The ``precision`` and ``recall`` of blocking, when each URL's host was left out of the fit.
+
+    Hosts are hashed into ``folds``, and each fold is judged by a model of the others. The one row
+    also has ``n_urls`` and ``n_blocked`` by the labels. A measure without any cases is null.
+    """
+    labels = labelled.select("url", "blocked").dropna(subset="blocked").distinct()
+    parsed = stage(_with_host_and_path(labels, F.col("url")))
+    fold, judged = F.pmod(F.xxhash64("host"), folds), []
+    for number in range(folds):
+        model = UrlModel.fit(parsed.where(fold != number), words, **settings)
+        judged.append(judge_urls(parsed.where(fold == number), model))
+    caught = "count_if(blocked AND verdict = 'block')"
+    return union_all(judged).selectExpr(
+        "count(*) AS n_urls",
+        "count_if(blocked) AS n_blocked",
+        f"try_divide({caught}, count_if(verdict = 'block')) AS precision",
+        f"try_divide({caught}, count_if(blocked)) AS recall",
+    )
 
 
 def judge_urls(
@@ -104,26 +134,30 @@ def judge_urls(
     the next ``/``, ``?`` or ``#``, with A to Z in lower case, and the path on to ``?`` or ``#``.
 
     A URL that is null or lacks ``://`` has an empty host and path, and the model judges it. Long
-    URLs count whole, repeated rows are judged alike, and no rows give no rows.
+    URLs count whole, repeated rows are judged alike, and no rows give no rows. The five result
+    columns replace input columns of the same names.
     """
     carried = Carried(pages)
     ruled = _with_rule(_with_host_and_path(carried.rows, carried["url"]), rules)
-    featured = _with_features(ruled, model.suffixes, model.block_rate)
+    featured = _with_features(ruled, model.suffixes, model.block_rate, model.words)
     scored = featured.withColumn("block_score", model.trees.probability())
     by_model = F.when(F.col("block_score") > threshold, "block").otherwise("allow")
     judged = scored.withColumn("verdict", F.coalesce("verdict", by_model))
     return carried.restore(judged, ["host", "path", "rule", "verdict", "block_score"])
 
 
-def labels_from_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
+def labels_from_words(pages: DataFrame, words: Sequence[str], min_in_page: int = 3) -> DataFrame:
     """Weak labels for want of better ones: a ``url`` is ``blocked`` if its host has such a word.
 
-    The trees never see words, so they carry the labels over to other hosts of the same shape. A
-    URL without a host gets no label.
+    If the table has ``html``, so is one whose page shows ``min_in_page`` different ones outside its
+    tags. A URL without a host gets no label.
     """
-    parsed = _with_host_and_path(pages.selectExpr("url AS given"), F.col("given"))
-    has_word = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))
-    return parsed.select("given", F.when(F.col("host") != "", has_word)).toDF("url", "blocked")
+    html = F.col("html") if "html" in pages.columns else F.lit("")
+    shown = F.lower(F.regexp_replace(F.coalesce(html, F.lit("")), "<[^<>]*>", " "))
+    given = pages.select(F.col("url").alias("given"), shown.alias("shown"))
+    parsed = _with_host_and_path(given, F.col("given"))
+    is_unwanted = (_words_in("host", words) > 0) | (_words_in("shown", words) >= min_in_page)
+    return parsed.select("given", F.when(F.col("host") != "", is_unwanted)).toDF("url", "blocked")
 
 
 def lexical_features(pages: DataFrame) -> DataFrame:
@@ -152,7 +186,16 @@ def _with_rule(parsed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return parsed.withColumns({"rule": outcome[0], "verdict": outcome[1]})
 
 
-def _with_features(parsed: DataFrame, suffixes: DataFrame, block_rate: float) -> DataFrame:
+def _with_features(
+    parsed: DataFrame, suffixes: DataFrame, block_rate: float, words: Sequence[str]
+) -> DataFrame:
     joined = join_lookups(parsed.withColumn("suffix", F.expr(_SUFFIX)), [(suffixes, ["suffix"])])
     filled = joined.fillna({"suffix_share": 0.0, "suffix_block_rate": block_rate})
-    return filled.select("*", *_lexical_columns())
+    counts = [_words_in(F.lower(part), words).alias(f"{part}_words") for part in ("host", "path")]
+    return filled.select("*", *counts, *_lexical_columns())
+
+
+def _words_in(text: Column | str, words: Sequence[str]) -> Column:
+    """How many of the words are whole runs of a to z in a text."""
+    listed = F.lit(list(words)).cast("array<string>")
+    return F.size(F.array_intersect(F.split(text, "[^a-z]+"), listed))

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from segmentry.llm import jobs
 from segmentry.llm.boosting import BoostedTrees
-from segmentry.llm.url_filter import UrlModel, judge_urls, labels_from_words, lexical_features
+from segmentry.llm.url_filter import (
+    UrlModel,
+    evaluate_on_unseen_hosts,
+    judge_urls,
+    labels_from_words,
+    lexical_features,
+)
 from tests.llm.corpora import prose
 from tests.support import assert_rows, column_of, plan_of
 
@@ -66,10 +72,58 @@ def test_the_longest_rule_wins_and_the_model_judges_the_rest(table):
 
 def test_only_whole_words_of_the_host_label_a_url(table):
     urls = ["http://Top-CASINO7.com/", "http://alphabet.com/casino", "casino", None]
-    labels = labels_from_words(table("url string", urls), jobs.UNWANTED_HOST_WORDS)
+    labels = labels_from_words(table("url string", urls), jobs.UNWANTED_WORDS)
     assert_rows(labels, zip(urls, [True, False, None, None], strict=True))
 
 
+def test_a_page_that_shows_several_unwanted_words_labels_its_url(table):
+    pages = ["<p>Casino, <b>poker</b> and SLOTS</p>", "<a id='casino poker'>bet bet bet</a>", None]
+    rows = table("url string, html string", [(f"http://site{i}/", p) for i, p in enumerate(pages)])
+    assert column_of(labels_from_words(rows, jobs.UNWANTED_WORDS), "blocked", "url") == [1, 0, 0]
+
+
+def test_copies_of_one_url_do_not_crowd_out_the_sample(table):
+    labelled = table("url string, blocked boolean", map(made_up_url, range(1000)))
+    copies = labelled.limit(1).withColumn("id", F.expr("explode(sequence(1, 100000))"))
+    flooded = UrlModel.fit(labelled.union(copies), max_urls=1001)
+    assert flooded.trees == UrlModel.fit(labelled, max_urls=1001).trees
+
+
+def test_unseen_hosts_show_what_the_trees_only_memorised(table):
+    telling = table("url string, blocked boolean", map(made_up_url, range(2000)))
+    found = evaluate_on_unseen_hosts(telling, folds=2).first()
+    assert min(found.precision, found.recall) > 0.95
+
+    urls = [(f"http://{'x' * n}.org/{path}", n % 2 == 0) for n in range(1, 41) for path in "abcdef"]
+    found = evaluate_on_unseen_hosts(table("url string, blocked boolean", urls), folds=2).first()
+    assert (found.n_urls, found.n_blocked) == (240, 120) and found.precision < 0.6
+
+
+def test_the_sample_pages_teach_words_and_not_hyphens(spark, sample_dir, table):
+    labels = labels_from_words(jobs.load(spark, sample_dir, "pages"), jobs.UNWANTED_WORDS)
+    hosts = ["red-cross", "casino", "porn"]
+    urls = table("url string", [f"https://{host}.example.org/en/1" for host in hosts])
+    judged = judge_urls(urls, UrlModel.fit(labels, jobs.UNWANTED_WORDS))
+    assert column_of(judged, "verdict") == ["allow", "block", "block"]
+
+
+def plain_verdict(url, is_unwanted):
+    host, path = re.match("([^/?#]*)([^?#]*)", url.partition("://")[2]).groups()
+    host = host.lower()
+    fitting = [
+        (len(rule.host + rule.path), rule.host + rule.path, rule.verdict)
+        for rule in jobs.URL_RULES
+        if (host == rule.host or host.endswith(f".{rule.host}")) and path.startswith(rule.path)
+    ]
+    return host, path, *max(fitting, default=(0, None, "block" if is_unwanted else "allow"))[1:]
+
+
+def test_the_job_follows_the_rules_and_then_the_given_labels(spark, sample_dir):
+    pages = jobs.load(spark, sample_dir, "pages").withColumn("blocked", F.expr("url LIKE '%?%'"))
+    expected = [(page.page_id, *plain_verdict(page.url, page.blocked)) for page in pages.collect()]
+    assert_rows(jobs.url_verdicts(spark, sample_dir, pages).drop("block_score"), expected)
+
+
 def test_features_have_their_hand_values(table):
     url = "http://my-2nd.site.info/a//b.html?x=1&y&&z=3#f&g"
     entropy = -sum(n / len(url) * math.log2(n / len(url)) for n in Counter(url).values())
