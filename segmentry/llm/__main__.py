@@ -21,6 +21,7 @@ JOBS = {
         jobs.source_mix,
         jobs.stored_tokens,
         jobs.training_batches,
+        jobs.url_model_accuracy,
         jobs.url_verdicts,
     )
 }
@@ -32,10 +33,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("--data", required=True, help="folder of the source tables")
     parser.add_argument("--output", required=True, help="folder for everything that is stored")
+    parser.add_argument("--labels", help="Parquet table of url and blocked, for the URL jobs")
     options = parser.parse_args(arguments)
-    job = JOBS[options.job]
-    stores = {"output_dir": options.output} if job is jobs.stored_tokens else {}
-    result = job(build_session(), options.data, **stores)
+    spark, job = build_session(), JOBS[options.job]
+    given = {"output_dir": options.output} if job is jobs.stored_tokens else {}
+    given |= {"labels": spark.read.parquet(options.labels)} if options.labels else {}
+    result = job(spark, options.data, **given)
     result.write.parquet(f"{options.output}/results/{options.job}")
 
 

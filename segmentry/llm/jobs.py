@@ -17,7 +17,13 @@ from segmentry.llm.simhash import near_duplicates
 from segmentry.llm.texts import text_bytes
 from segmentry.llm.token_store import TokenStore
 from segmentry.llm.tokenizing import ID_BYTES, Encoder, tokenizer_file
-from segmentry.llm.url_filter import Rule, UrlModel, judge_urls, labels_from_words
+from segmentry.llm.url_filter import (
+    Rule,
+    UrlModel,
+    evaluate_on_unseen_hosts,
+    judge_urls,
+    labels_from_words,
+)
 from segmentry.sources.parquet import output_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -42,8 +48,8 @@ URL_RULES = (
     Rule("block", "net", "/fr/"),
 )
 
-# Words that mark gambling, adult, drug and spam hosts, and so label the URLs to learn from.
-UNWANTED_HOST_WORDS = (
+# Words that mark gambling, adult, drug and spam sites.
+UNWANTED_WORDS = (
     "casino", "poker", "slots", "bet", "bets", "betting", "adult", "porn", "xxx", "escort",
     "pills", "viagra", "cialis", "spam", "warez",
 )
@@ -96,11 +102,22 @@ def stored_tokens(
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page: by the rules, else by trees that learn from the unwanted hosts."""
-    pages = load(spark, data_dir, "pages").select("page_id", "url")
-    model = UrlModel.fit(labels_from_words(pages, UNWANTED_HOST_WORDS))
-    return judge_urls(pages, model, URL_RULES).drop("url")
+def url_verdicts(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+    """Allow or block each page: by the rules, else by trees that learn from ``labels``.
+
+    These are rows of ``url`` and ``blocked``. Without any, unwanted words label the pages.
+    """
+    pages = load(spark, data_dir, "pages")
+    model = UrlModel.fit(_url_labels(pages, labels), UNWANTED_WORDS)
+    return judge_urls(pages.select("page_id", "url"), model, URL_RULES).drop("url")
+
+
+def url_model_accuracy(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None
+) -> DataFrame:
+    """The precision and recall of the trees of ``url_verdicts`` on hosts they have not seen."""
+    pages = load(spark, data_dir, "pages")
+    return evaluate_on_unseen_hosts(_url_labels(pages, labels), UNWANTED_WORDS)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +131,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_batches(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The length bucket, batch and slot of every sequence of the tokenized documents."""
-    return pack_batches(load(spark, data_dir), corpus_encoder(spark, tokenizer_dir).count)
+    """The tokenized documents as padded sequences, batch after batch."""
+    return pack_batches(load(spark, data_dir), corpus_encoder(spark, tokenizer_dir), END_ID)
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,3 +195,7 @@ def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_triplets(vectors: DataFrame) -> DataFrame:
     """Five hard negatives for each of the five best positives of every hundredth vector."""
     return mine_hard_negatives(vectors, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def _url_labels(pages: DataFrame, labels: DataFrame | None) -> DataFrame:
+    return labels_from_words(pages, UNWANTED_WORDS) if labels is None else labels

@@ -1,64 +1,91 @@
-"""Training batches from length buckets whose boundaries minimise padding."""
+"""Training batches from length buckets whose boundaries minimise padding.
 
-from collections import deque
-from collections.abc import Mapping
-from itertools import accumulate
+Texts are tokenized once, and their ids are staged. All planning works on narrow rows, whose
+results travel to the staged ids. Those are then shuffled once, straight into their batches.
+"""
 
-from pyspark.sql import DataFrame
+import math
+import random
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+from itertools import accumulate, count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.llm.texts import Measure, word_count
-from segmentry.operators.duplicates import repeat_rows
+from segmentry.llm.rows import stage_by_sender, with_sender_plan
+from segmentry.llm.texts import even_slices, text_bytes
+from segmentry.llm.tokenizing import ID_BYTES, Encoder
 from segmentry.operators.ordering import number_rows
-from segmentry.scratch import local_table, stage
+from segmentry.scratch import local_table
+from segmentry.session import shuffle_partitions
 
+_SEQUENCE_SCHEMA = "doc_id bigint, text_hash bigint, offset bigint, n_tokens bigint, ids binary"
 _LAYOUT_SCHEMA = """
     n_tokens bigint, bucket int, padded_length bigint, batch_size bigint, first_batch bigint
 """
+_TEXT_BYTES_PER_STEP = 8_000_000
 
 
 def pack_batches(
     docs: DataFrame,
-    measure: Measure = word_count,
+    encoder: Encoder,
+    end_id: int,
+    pad_id: int | None = None,
     max_length: int = 4096,
     buckets: int = 16,
     batch_tokens: int = 65_536,
     seed: int = 0,
 ) -> DataFrame:
-    """Place every token of every document, and an end token for each, in a padded batch.
+    """Put every token of every document, and ``end_id`` after each, into a padded batch.
 
     A document is cut into sequences of ``max_length`` tokens and a shorter last one. The histogram
     of all their lengths decides the boundaries of at most ``buckets`` buckets. Within a bucket,
     sequences are padded to its boundary and fill batches of at most ``batch_tokens`` in seeded
-    order, so only its last batch can have room left.
+    order, so only one of its batches can have room left. The seed also interleaves the buckets.
 
     Returns, per sequence: ``doc_id``, ``copy``, ``offset`` (of its first token in the document),
-    ``n_tokens``, ``bucket``, ``padded_length``, and ``batch_id`` and ``slot``, both gapless from
-    0. Rows with the same id and size are all placed, independently, and ``copy`` numbers them
-    from 0. A null or empty text is just the end token, and a null id is an id like any other.
-    Order and partitioning do not matter. Other columns are ignored, and no rows give no rows.
+    ``n_tokens``, ``bucket``, ``padded_length``, ``batch_id`` and ``slot`` (both gapless from 0),
+    ``text_hash`` and ``input_ids``. These are the tokens and then ``pad_id``, by default the end
+    id, as the bytes of an array of ``id_type``. Partitions hold whole batches, in order.
+
+    ``text_hash`` tells apart the texts of a repeated id. Rows with the same id and text are all
+    placed, independently, and ``copy`` numbers them from 0. A null or empty text is just the end
+    token, and a null id is an id like any other. Order and partitioning do not matter. Other
+    columns are ignored, and no rows give no rows.
     """
     if buckets < 1 or not 1 <= max_length <= batch_tokens:
         raise ValueError("There must be a bucket, and a batch must hold a sequence of max_length")
-    sized = docs.select("doc_id", (measure(F.col("text")) + 1).alias("size"))
-    copies = repeat_rows(stage(sized.groupBy("doc_id", "size").count()), "count", "copy")
-    cut = copies.withColumn("offset", F.expr(f"explode(sequence(0L, size - 1, {max_length}L))"))
-    sequences = cut.selectExpr(
-        "doc_id", "copy", "offset", f"least(size - offset, {max_length}) AS n_tokens"
-    )
+    spark, pad_id = docs.sparkSession, end_id if pad_id is None else pad_id
+    kind = id_type(encoder, end_id, pad_id)
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes("text").alias("text"))
+    cut = partial(_cut_sequences, encoder, end_id, max_length, kind)
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    sequences = stage_by_sender(hashed.mapInArrow(cut, _SEQUENCE_SCHEMA))
 
     # The histogram and the layout have at most max_length rows.
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
-    rows = _layout(histogram, bucket_boundaries(histogram, buckets), batch_tokens)
-    layout = F.broadcast(local_table(docs.sparkSession, rows, _LAYOUT_SCHEMA))
-    order = [F.xxhash64(F.lit(seed), *sequences.columns), *sequences.columns]
-    return number_rows(sequences.join(layout, "n_tokens"), order, "place", ["bucket"]).selectExpr(
-        *sequences.columns,
-        "bucket",
-        "padded_length",
-        "first_batch + (place - 1) div batch_size AS batch_id",
-        "int((place - 1) % batch_size) AS slot",
-    )
+    layout, n_batches = _layout(histogram, bucket_boundaries(histogram, buckets), batch_tokens)
+    plans = _plans(sequences, local_table(spark, layout, _LAYOUT_SCHEMA), n_batches, seed)
+    placed = with_sender_plan(sequences, plans).withColumn("plan", F.expr("plans[int(_rank)]"))
+    described = ["doc_id", "plan.copy", "offset", "n_tokens", "plan.bucket", "plan.padded_length"]
+    rows = placed.select(*described, "plan.batch_id", "plan.slot", "text_hash", "ids")
+
+    tasks = shuffle_partitions(spark)
+    task = F.expr(f"int(batch_id * {tasks} div {max(n_batches, 1)})")
+    batches = rows.repartitionById(tasks, task).sortWithinPartitions("batch_id", "slot")
+    padding = np.array(pad_id, kind).tobytes().hex()
+    padded = F.expr(f"rpad(ids, int(padded_length * {kind.itemsize}), X'{padding}')")
+    return batches.withColumn("input_ids", padded).drop("ids")
+
+
+def id_type(encoder: Encoder, *special_ids: int) -> np.dtype:
+    """The type of packed ids: little-endian, unsigned, and of 16 bits if all fit, else of 32."""
+    return np.dtype("<u2" if max([encoder.vocabulary_size - 1, *special_ids]) < 2**16 else "<u4")
 
 
 def bucket_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
@@ -108,8 +135,10 @@ def _add_bucket(
     return [cost(i, j) for j, i in enumerate(cuts)], cuts
 
 
-def _layout(histogram: Mapping[int, int], boundaries: list[int], batch_tokens: int) -> list[tuple]:
-    """For each length: its bucket, and that bucket's boundary, batch size and first batch."""
+def _layout(
+    histogram: Mapping[int, int], boundaries: list[int], batch_tokens: int
+) -> tuple[list[tuple], int]:
+    """Each length's bucket with its boundary, batch size and first batch; and the batch count."""
     rows, first_batch, below = [], 0, 0
     for bucket, boundary in enumerate(boundaries):
         lengths = [length for length in histogram if below < length <= boundary]
@@ -117,4 +146,57 @@ def _layout(histogram: Mapping[int, int], boundaries: list[int], batch_tokens: i
         rows += [(length, bucket, boundary, batch_size, first_batch) for length in lengths]
         first_batch += (sum(map(histogram.get, lengths)) + batch_size - 1) // batch_size
         below = boundary
-    return rows
+    return rows, first_batch
+
+
+def _plans(sequences: DataFrame, layout: DataFrame, n_batches: int, seed: int) -> DataFrame:
+    """For each ``_sender``, the ``plans`` of its sequences in the order of their ranks."""
+    address = ["_sender", "_rank"]
+    narrow = sequences.selectExpr("struct(doc_id, text_hash, offset) AS key", "n_tokens", *address)
+    copies = number_rows(narrow, address, "nth", ["key"])
+    order = [F.xxhash64(F.lit(seed), "key", "nth"), "key", "nth"]
+    numbered = number_rows(copies.join(F.broadcast(layout), "n_tokens"), order, "place", ["bucket"])
+    batch = _interleaved(F.expr("first_batch + (place - 1) div batch_size"), n_batches, seed)
+    plan = F.struct(
+        "_rank",
+        F.expr("nth - 1 AS copy"),
+        "bucket",
+        "padded_length",
+        batch.alias("batch_id"),
+        F.expr("int((place - 1) % batch_size) AS slot"),
+    )
+    return numbered.groupBy("_sender").agg(F.sort_array(F.collect_list(plan)).alias("plans"))
+
+
+def _interleaved(batch: Column, n_batches: int, seed: int) -> Column:
+    """A permutation of the batch numbers that spreads each bucket's evenly over the whole order.
+
+    It takes steps of about the golden section, from a seeded start.
+    """
+    n_batches = max(n_batches, 1)
+    golden = round(n_batches * (math.sqrt(5) - 1) / 2)
+    step = next(step for step in count(golden) if math.gcd(step, n_batches) == 1)
+    start = random.Random(seed).randrange(n_batches)
+    return ((batch.cast("decimal(19, 0)") * step + start) % n_batches).cast("bigint")
+
+
+def _cut_sequences(
+    encoder: Encoder,
+    end_id: int,
+    max_length: int,
+    kind: np.dtype,
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for step in even_slices(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_PER_STEP):
+            encoded = encoder.encode(batch["text"][step])
+            sizes = pc.binary_length(encoded).to_numpy() // ID_BYTES
+            ids = np.frombuffer(b"".join(encoded.to_pylist()), np.uint32).astype(kind)
+            ids = np.insert(ids, sizes.cumsum(), end_id)
+
+            owners = np.repeat(np.arange(len(sizes)), sizes // max_length + 1)
+            offsets = (np.arange(len(owners)) - np.searchsorted(owners, owners)) * max_length
+            lengths = np.minimum(sizes[owners] + 1 - offsets, max_length)
+            pieces = [piece.tobytes() for piece in np.split(ids, lengths.cumsum()[:-1])]
+            named = batch[step].select(["doc_id", "text_hash"]).take(owners).columns
+            yield pa.record_batch([*named, offsets, lengths, pieces], _SEQUENCE_SCHEMA.split()[::2])

@@ -7,7 +7,6 @@ forwards and one backwards, give the stretch around it.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from segmentry.llm.difference_cover import ExtensionIndex
 from segmentry.llm.rows import Carried
-from segmentry.llm.texts import text_bytes
+from segmentry.llm.texts import even_slices, text_bytes
 
 RUN_TYPE = "struct<start: bigint, length: bigint, period: bigint>"
 
@@ -43,7 +42,7 @@ def find_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) -> Data
 
     @F.arrow_udf(f"struct<runs: array<{RUN_TYPE}>, collapsed: binary>")
     def scan(texts: pa.Array) -> pa.Array:
-        steps = _slices(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_PER_STEP)
+        steps = even_slices(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_PER_STEP)
         return pa.concat_arrays([_scan(texts[step], min_repeats, min_words) for step in steps])
 
     carried = Carried(docs)
@@ -118,7 +117,7 @@ def _grid(
     spacings = np.maximum(min_words, min_repeats * periods) - periods
     origins = np.repeat(firsts, n_periods) + spacings - 1
     n_points = (np.repeat(sizes, n_periods) - periods) // spacings
-    for part in _slices(n_points, _GRID_POINTS_PER_STEP):
+    for part in even_slices(n_points, _GRID_POINTS_PER_STEP):
         counts = n_points[part]
         points = origins[part].repeat(counts) + spacings[part].repeat(counts) * _count_up(counts)
         yield points, points + periods[part].repeat(counts)
@@ -127,9 +126,3 @@ def _grid(
 def _count_up(counts: np.ndarray) -> np.ndarray:
     """The numbers from 0 to below each count, one range after the other."""
     return np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts)
-
-
-def _slices(sizes: np.ndarray, total: int) -> list[slice]:
-    """Consecutive slices whose sizes add up to about ``total``, or to one larger size."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // total)) + 1
-    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)])]

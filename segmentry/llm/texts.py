@@ -1,7 +1,9 @@
 """Texts as the operators see them: UTF-8 bytes, with words between ASCII white space."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +27,9 @@ def word_count(text: Column | str) -> Column:
 def fold_case_and_space(text: Column) -> Column:
     """A text in lower case, with one space between its words and none around them."""
     return F.trim(F.regexp_replace(F.lower(text), WHITE_SPACE, " "))
+
+
+def even_slices(sizes: np.ndarray, total: int) -> list[slice]:
+    """Consecutive slices whose sizes add up to about ``total``, or to one larger size."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // total)) + 1
+    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)])]

@@ -1,6 +1,7 @@
 """Exact duplicates by content sort."""
 
-from collections import Counter
+import hashlib
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
@@ -27,6 +28,17 @@ def test_odd_rows_match_sql(odd_docs):
     assert_rows(exact_duplicates(odd_docs, keep="largest"), groups_by_sql(odd_docs))
 
 
+def test_odd_rows_match_a_plain_dictionary(odd_docs):
+    groups, expected = defaultdict(list), []
+    for doc_id, text, *_ in ODD_DOCUMENTS:
+        groups[text or ""].append(doc_id)
+    for text, ids in groups.items():
+        ids.sort(key=lambda doc_id: (doc_id is not None, doc_id or 0), reverse=True)
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        expected += [(doc_id, ids[0], len(ids), i == 0, digest) for i, doc_id in enumerate(ids)]
+    assert_rows(exact_duplicates(odd_docs, keep="largest"), expected)
+
+
 @pytest.mark.usefixtures("many_ranges")
 def test_copies_that_fill_several_ranges_and_batches_are_one_group(spark, documents):
     opening = prose(0, 50)

@@ -2,15 +2,27 @@
 
 import pytest
 
+import corpus_pipeline
 from segmentry.llm import jobs
 from tests.support import assert_rows, losing_shuffle_output
 
 
 @pytest.mark.usefixtures("many_ranges")
 @pytest.mark.parametrize(
-    "job", [jobs.exact_groups, jobs.source_mix, jobs.stored_tokens, jobs.shuffled_shards]
+    "job",
+    [
+        jobs.exact_groups,
+        jobs.simhash_groups,
+        jobs.source_mix,
+        jobs.stored_tokens,
+        jobs.training_batches,
+        jobs.shuffled_shards,
+        jobs.embedding_neighbours,
+        jobs.embedding_negatives,
+        corpus_pipeline.run,
+    ],
 )
-def test_jobs_that_number_sorted_rows_recover_alike(spark, sample_dir, job):
+def test_jobs_that_shuffle_recover_alike(spark, sample_dir, job):
     undisturbed = job(spark, sample_dir).collect()
     with losing_shuffle_output(spark) as lost:
         disturbed = job(spark, sample_dir).collect()

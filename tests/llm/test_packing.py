@@ -3,42 +3,47 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from segmentry.llm import jobs
+from segmentry.llm.jobs import END_ID
 from segmentry.llm.packing import bucket_boundaries, pack_batches
 from tests.llm.corpora import ODD_DOCUMENTS
-from tests.support import assert_rows
+from tests.support import largest_share, plan_of
 
 
 def padded_size(histogram, boundaries):
     return sum(n * min(b for b in boundaries if b >= length) for length, n in histogram.items())
 
 
-def assert_sound_packing(rows, sizes, max_length, buckets, batch_tokens):
-    """``sizes`` lists each document's id and its number of tokens with the end token."""
-    sequences = [
-        (doc_id, copy, offset, min(size - offset, max_length))
-        for (doc_id, size), copies in Counter(sizes).items()
-        for copy in range(copies)
-        for offset in range(0, size, max_length)
-    ]
-    assert_rows([row[:4] for row in rows], sequences)
+def assert_sound_packing(rows, docs, max_length, buckets, batch_tokens, pad_id=END_ID):
+    """``docs`` lists each document's id and its tokens, from which none may be lost or moved."""
+    rebuilt, batches = defaultdict(list), defaultdict(list)
     boundaries = bucket_boundaries(Counter(row.n_tokens for row in rows), buckets)
-    batches = defaultdict(list)
-    for row in rows:
-        assert row.padded_length == boundaries[row.bucket]
+    for row in sorted(rows, key=lambda row: row.offset):
+        ids = np.frombuffer(row.input_ids, "<u2" if pad_id < 2**16 else "<u4").tolist()
+        tokens = rebuilt[row.doc_id, row.text_hash, row.copy]
+        assert row.offset == len(tokens) and row.offset % max_length == 0
+        assert ids[row.n_tokens :] == [pad_id] * (row.padded_length - row.n_tokens)
+        assert row.padded_length == boundaries[row.bucket] <= max_length
         assert row.padded_length == min(b for b in boundaries if b >= row.n_tokens)
+        tokens += ids[: row.n_tokens]
         batches[row.batch_id].append(row)
-    assert sorted(batches) == list(range(len(batches)))
-    for number, batch in list(batches.items()):
+    assert Counter((key[0], *tokens) for key, tokens in rebuilt.items()) == Counter(
+        (doc_id, *tokens, END_ID) for doc_id, tokens in docs
+    )
+
+    places = [(i, slot) for i in range(len(batches)) for slot in range(len(batches[i]))]
+    assert [(row.batch_id, row.slot) for row in rows] == places
+    with_room = []
+    for batch in batches.values():
         (length,) = {row.padded_length for row in batch}
-        assert sorted(row.slot for row in batch) == list(range(len(batch)))
         assert len(batch) * length <= batch_tokens
-        is_last = all(row.padded_length != length for row in batches[number + 1])
-        assert is_last or len(batch) == batch_tokens // length
+        with_room += [length] * (len(batch) < batch_tokens // length)
+    assert len(with_room) == len(set(with_room))
 
 
 @settings(deadline=None, max_examples=300)
@@ -55,30 +60,39 @@ def test_no_other_boundaries_pad_less(histogram, buckets):
     assert padded_size(histogram, found) == least
 
 
-def test_every_token_of_the_sample_corpus_is_placed(spark, sample_dir, plain_ids):
-    docs = jobs.load(spark, sample_dir).collect()
-    sizes = [(doc.doc_id, len(plain_ids(doc.text)) + 1) for doc in docs]
-    rows = jobs.training_batches(spark, sample_dir).collect()
-    assert_sound_packing(rows, sizes, 4096, 16, 65_536)
+def test_every_sample_document_is_rebuilt_from_its_batches(spark, sample_dir, plain_ids):
+    docs = [(doc.doc_id, plain_ids(doc.text)) for doc in jobs.load(spark, sample_dir).collect()]
+    batches = jobs.training_batches(spark, sample_dir)
+    assert "Bucketed: true" in plan_of(batches)
+    assert_sound_packing(batches.collect(), docs, 4096, 16, 65_536)
 
 
-def test_odd_rows_are_placed_alike_in_any_partitioning(odd_docs):
-    limits = {"max_length": 1000, "buckets": 3, "batch_tokens": 4500}
-    rows = pack_batches(odd_docs, **limits).collect()
-    sizes = [(i, len((text or "").encode().split()) + 1) for i, text, _, _ in ODD_DOCUMENTS]
-    assert_sound_packing(rows, sizes, **limits)
-    assert_rows(pack_batches(odd_docs.repartition(5), **limits), rows)
+def test_odd_rows_are_placed_alike_in_any_partitioning(odd_docs, encoder, plain_ids):
+    limits = {"max_length": 1000, "buckets": 3, "batch_tokens": 4500, "pad_id": 70_000}
+    rows = pack_batches(odd_docs, encoder, END_ID, **limits).collect()
+    assert_sound_packing(rows, [(i, plain_ids(text)) for i, text, *_ in ODD_DOCUMENTS], **limits)
+    assert pack_batches(odd_docs.repartition(5), encoder, END_ID, **limits).collect() == rows
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_one_length_may_fill_many_tasks(documents):
-    docs = [(min(i, 300), "a b", None, None) for i in range(500)]
+def test_one_length_may_fill_many_tasks(documents, encoder, plain_ids):
+    docs = [(min(i, 300), "a b" if i % 3 else "b a", None, None) for i in range(500)]
     limits = {"max_length": 8, "buckets": 4, "batch_tokens": 22}
-    rows = pack_batches(documents(docs), **limits).collect()
-    assert_sound_packing(rows, [(doc[0], 3) for doc in docs], **limits)
+    packed = pack_batches(documents(docs), encoder, END_ID, **limits)
+    assert_sound_packing(packed.collect(), [(i, plain_ids(text)) for i, text, *_ in docs], **limits)
+    assert largest_share(packed) < 0.2
 
 
-def test_no_documents_give_no_batches(documents):
-    assert pack_batches(documents([])).collect() == []
+def test_short_and_long_batches_alternate_in_a_seeded_order(documents, encoder):
+    docs = documents([(i, "a " * (3 if i % 3 else 7), None, None) for i in range(600)])
+    limits = {"max_length": 8, "batch_tokens": 16}
+    one, other = (pack_batches(docs, encoder, END_ID, seed=s, **limits).collect() for s in (0, 1))
+    buckets = np.array([row.bucket for row in one if row.slot == 0])
+    assert (abs(buckets.reshape(10, 20).mean(axis=1) - 0.5) <= 0.15).all()
+    assert [row.doc_id for row in one] != [row.doc_id for row in other]
+
+
+def test_no_documents_give_no_batches(documents, encoder):
+    assert pack_batches(documents([]), encoder, END_ID).collect() == []
     with pytest.raises(ValueError, match="max_length"):
-        pack_batches(documents([]), max_length=10, batch_tokens=9)
+        pack_batches(documents([]), encoder, END_ID, max_length=10, batch_tokens=9)

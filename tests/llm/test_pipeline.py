@@ -2,7 +2,10 @@
 
 from collections import Counter
 
+import numpy as np
+
 import corpus_pipeline
+from segmentry.llm import jobs
 from segmentry.scratch import stage
 from tests.llm.corpora import prose
 
@@ -22,11 +25,12 @@ def ids(rows):
 
 def test_each_stage_decides_on_odd_rows(odd_docs):
     after = rows_after_each_stage(odd_docs)
-    assert ids(after["language_id"]) == Counter([1, 1, 2, 2, 6, 7, 8, 10, 11, -5, None, None])
-    assert ids(after["exact_dedup"]) == Counter([2, 2, 6, 7, 8, 10, 11, -5, None])
-    assert ids(after["simhash_near_dedup"]) == Counter([2, 2, 6, 8, 10, -5, None])
+    # Document 8 has letters, but is in none of the labelled languages.
+    assert ids(after["language_id"]) == Counter([1, 1, 2, 2, 6, 7, 10, 11, -5, None, None])
+    assert ids(after["exact_dedup"]) == Counter([2, 2, 6, 7, 10, 11, -5, None])
+    assert ids(after["simhash_near_dedup"]) == Counter([2, 2, 6, 10, -5, None])
     # The long text's source dwarfs the others, which all reach their three passes.
-    assert ids(after["source_mixing"]) == Counter([6, *[2, 2, 8, 10, -5, None] * 3])
+    assert ids(after["source_mixing"]) == Counter([6, *[2, 2, 10, -5, None] * 3])
     assert ids(row for row in after["packing"] if row.offset == 0) == ids(after["source_mixing"])
 
 
@@ -34,11 +38,17 @@ def test_no_documents_pass_through_every_stage(documents):
     assert not any(rows_after_each_stage(documents([])).values())
 
 
-def test_a_run_packs_the_clean_documents_and_no_copies(spark, documents, tmp_path):
+def test_a_run_packs_the_clean_documents_and_no_copies(spark, documents, plain_ids, tmp_path):
     clean = [(i, prose(i, 2000, lang), lang, "web") for i, lang in enumerate(["aa", "bb"] * 8)]
     exact_copy, near_copy = (-1, *clean[0][1:]), (20, clean[2][1] + " ka", "aa", "web")
     docs = documents([*clean, exact_copy, near_copy, (21, "404", "aa", "web")])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    assert ids(corpus_pipeline.run(spark, str(tmp_path)).where("offset = 0").collect()) == Counter(
-        range(16)
-    )
+    sequences = corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id", "offset").collect()
+    assert ids(row for row in sequences if row.offset == 0) == Counter(range(16))
+    stored = [np.frombuffer(row.input_ids, "<u2")[: row.n_tokens] for row in sequences]
+    expected = [[*plain_ids(text), jobs.END_ID] for _, text, _, _ in clean]
+    assert np.array_equal(np.concatenate(stored), np.concatenate(expected))
+
+
+def test_the_first_stage_keeps_only_the_named_languages(spark, odd_docs):
+    assert ids(corpus_pipeline.language_id(spark, odd_docs, "unused", ["bb"]).collect()) == {2: 1}
