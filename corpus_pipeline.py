@@ -1,10 +1,12 @@
 """From raw documents to training batches: identify, deduplicate twice, mix and pack.
 
 A stage takes the session, the documents that its predecessor kept and the data folder. All but the
-last return rows of their input, with every column unchanged. No rows give no rows.
+last return rows of their input, with every column unchanged. Every stage reads whole texts, however
+long, and no rows give no rows.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,13 +20,16 @@ from segmentry.scratch import stage
 from segmentry.session import build_session
 
 
-def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that are more likely in one of the corpus's languages than not.
+def language_id(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep the texts that read like one of ``languages``, by default of all labelled ones.
 
-    Null and letterless texts go. A row without a ``lang`` teaches nothing, but is judged like any
-    other, and repeated rows share their fate.
+    Null and letterless texts go, as do gibberish and unlabelled languages. A row without a ``lang``
+    teaches nothing, but is judged like any other. Repeated rows share their fate, and a tie between
+    languages goes to the first by name.
     """
-    return keep_languages(docs, LanguageModel.fit(docs.where(~jobs.is_held_out())))
+    return keep_languages(docs, LanguageModel.fit(docs), languages)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,16 +49,17 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Leave out or repeat rows, ids included, until each source has its weight's share of words.
 
     Null is a source of its own. Null and empty texts come with a source's whole passes only.
+    A seeded hash chooses among the rows of equal length, repeated ones included.
     """
     return mix_sources(docs, cycling_weights(docs, jobs.SOURCE_WEIGHTS))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens of all rows, repeats included, in batches; long texts are cut, not lost.
+    """Put the tokens of all rows, repeats included, in padded batches; long texts are cut up.
 
-    A null or empty text is just its end token.
+    A null or empty text is just its end token. A seeded hash orders sequences of equal length.
     """
-    return pack_batches(docs, jobs.corpus_encoder(spark).count)
+    return pack_batches(docs, jobs.corpus_encoder(spark), jobs.END_ID)
 
 
 STAGES = [
@@ -65,11 +71,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, languages: Sequence[str] | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet."""
     docs = jobs.load(spark, sf_dir)
     for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+        options = {"languages": languages} if apply_stage is language_id else {}
+        docs = stage(apply_stage(spark, docs, sf_dir, **options))
     return docs
 
 
@@ -77,5 +84,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
     parser.add_argument("--output", required=True, help="new folder for the table of batches")
-    options = parser.parse_args()
-    run(build_session(), options.data).write.parquet(options.output)
+    parser.add_argument("--languages", nargs="+", help="the values of lang to keep; by default all")
+    given = parser.parse_args()
+    batches = run(build_session(), given.data, given.languages)
+    batches.sortWithinPartitions("batch_id", "slot").write.parquet(given.output)
