@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from segmentry.llm.cross_polytope import CrossPolytopeHash
 from segmentry.operators.joins import join_lookups
 from segmentry.operators.ordering import top_per_group
-from segmentry.scratch import stage
+from segmentry.scratch import hold, stage
+from segmentry.session import shuffle_partitions
 
-# The vectors and queries that a tile is meant to hold; their scores take 16 MB.
+# The most vectors and queries that a tile is meant to hold; their scores take 16 MB.
 TILE_VECTORS = 4096
 TILE_QUERIES = 512
 
@@ -151,11 +152,17 @@ def _search_cells(items: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         for side in (items, queries)
     )
     sizes = items.selectExpr("cell", "true AS is_item").union(queries.selectExpr("cell", "false"))
-    slices = sizes.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(is_item) / {TILE_VECTORS}) AS item_slices"),
-        F.expr(f"ceil(count_if(NOT is_item) / {TILE_QUERIES}) AS query_slices"),
+    counts = [F.expr("count_if(is_item) AS n_items"), F.expr("count_if(NOT is_item) AS n_queries")]
+    cells = hold(sizes.groupBy("cell").agg(*counts))
+    (n_rows,) = cells.selectExpr("coalesce(sum(n_items + n_queries), 0)").first()
+    # A tile fills at most half an average task, so a crowded cell does not make a few slow ones.
+    tile_vectors = min(TILE_VECTORS, n_rows // (2 * shuffle_partitions(items.sparkSession)) + 1)
+    slices = cells.selectExpr(
+        "cell",
+        f"ceil(n_items / {tile_vectors}) AS item_slices",
+        f"ceil(n_queries / {TILE_QUERIES}) AS query_slices",
     )
-    crowded = stage(slices.where("item_slices * query_slices > 1"))
+    crowded = hold(slices.where("item_slices * query_slices > 1"))
 
     tile = ["cell", "item_slice", "query_slice"]
     item_tiles = _in_tiles(items, crowded, "item", "query").groupBy(*tile)
