@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentry.operators.duplicates import repeat_rows
+from segmentry.operators.joins import join_lookups
 from segmentry.scratch import stage, stage_bucketed
 from segmentry.session import shuffle_partitions
 
@@ -62,7 +63,27 @@ def take_rows(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFram
     """
     carried = Carried(docs)
     wanted = stage(decisions.groupBy("row_key").agg(F.sum(copies).alias("_copies")))
-    occurrence = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    keyed = carried.rows.withColumn("row_key", carried.row_key())
-    distinct = keyed.withColumn("_occurrence", occurrence).where("_occurrence = 1")
+    distinct = _one_per_key(carried.rows.withColumn("row_key", carried.row_key()))
     return carried.restore(repeat_rows(distinct.join(wanted, "row_key"), "_copies", "_copy"))
+
+
+def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``row_key`` that ``decisions`` has as ``kept``, as most are.
+
+    Only the keys that lose rows are looked up, so the documents stay where they lie unless those
+    keys are too many to broadcast.
+    """
+    carried = Carried(docs)
+    keys = decisions.groupBy("row_key").agg(F.expr("any(kept) AS kept"), F.expr("count(*) AS n"))
+    losing = stage(keys.where("NOT kept OR n > 1").drop("n"))
+    keyed = carried.rows.withColumn("row_key", carried.row_key())
+    marked = join_lookups(keyed, [(losing, ["row_key"])])
+    kept = marked.where("kept IS NULL")
+    if not losing.where("kept").isEmpty():
+        kept = kept.union(_one_per_key(marked.where("kept")))
+    return carried.restore(kept)
+
+
+def _one_per_key(keyed: DataFrame) -> DataFrame:
+    occurrence = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    return keyed.withColumn("_occurrence", occurrence).where("_occurrence = 1").drop("_occurrence")

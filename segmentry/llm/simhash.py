@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.llm.components import connected_components
-from segmentry.llm.rows import Carried, take_rows
+from segmentry.llm.rows import Carried, keep_rows
 from segmentry.llm.texts import text_bytes
 from segmentry.operators.joins import join_inner, join_lookups
 from segmentry.scratch import stage
@@ -65,8 +65,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """Exactly one unchanged row of each group of ``near_duplicates``, with the smallest id."""
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    return take_rows(docs, groups.where("kept").select("row_key").distinct(), F.lit(1))
+    return keep_rows(docs, near_duplicates(docs, shingle_words, max_distance))
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
