@@ -34,8 +34,10 @@ def test_job_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
         "iqr_multiplier_sweep",
         "minmax_scale_by_county",
         "ordinal_encode_from_train",
+        "prepare_sales_history",
         "repeated_transactions",
         "sort_by_year_built",
+        "sparse_encode_properties",
         "zip_value_counts",
     ],
 )

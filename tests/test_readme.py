@@ -1,11 +1,12 @@
-"""The example in the README."""
+"""The examples in the README."""
 
 import re
 from pathlib import Path
 
 
-def test_the_example_runs(spark, sample_dir, capsys):
+def test_the_examples_run(spark, sample_dir, tmp_path, capsys):
     readme = Path(__file__).parents[1] / "README.md"
-    (example,) = re.findall(r"```python\n(.*?)```", readme.read_text(encoding="utf-8"), re.DOTALL)
-    exec(example, {"spark": spark, "data_dir": sample_dir})
-    assert "f_statistic" in capsys.readouterr().out
+    examples = re.findall(r"```python\n(.*?)```", readme.read_text(encoding="utf-8"), re.DOTALL)
+    exec("".join(examples), {"spark": spark, "data_dir": sample_dir, "model_dir": str(tmp_path)})
+    shown = capsys.readouterr().out
+    assert "f_statistic" in shown and "n_positions" in shown
