@@ -72,8 +72,8 @@ def check_files(spark: SparkSession, location: str, schema: StructType) -> DataF
     return _check_files(spark, location, _types_of(schema))
 
 
-def require_schema(table: DataFrame, location: str) -> None:
-    """Refuse a Parquet table, naming a file, unless all its files have the table's schema."""
+def first_fault(table: DataFrame, location: str) -> str | None:
+    """What is wrong with the first file that lacks its Parquet table's schema, and its name."""
     spark, files = table.sparkSession, table._jdf.inputFiles()
     # The folder names of a partitioned table hold further columns.
     folders = unquote(files[0]).rpartition("/")[0] if len(files) else ""
@@ -86,8 +86,7 @@ def require_schema(table: DataFrame, location: str) -> None:
     else:
         verdicts = _check_files(spark, location, declared)
         faulty = verdicts.where("fault IS NOT NULL").orderBy("file").take(1)
-    if faulty:
-        raise ValueError(f"{unquote(faulty[0].file)} {faulty[0].fault}")
+    return f"{faulty[0].fault} (see {unquote(faulty[0].file)})" if faulty else None
 
 
 def _check_files(spark: SparkSession, location: str, declared: Mapping[str, str]) -> DataFrame:
@@ -136,7 +135,7 @@ def _judge(file: str, footer: bytes, declared: Mapping[str, str]) -> Verdict:
     try:
         metadata = pq.read_metadata(pa.BufferReader(footer))
     except (OSError, pa.ArrowException):
-        return Verdict(file, "unreadable", fault="is no whole Parquet file")
+        return Verdict(file, "unreadable", fault="has no readable Parquet footer")
 
     stored = {f.name.lower(): _type_name(f.type) for f in metadata.schema.to_arrow_schema()}
     if lacking := [column for column in declared if column.lower() not in stored]:

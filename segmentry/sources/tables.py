@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.operators.columns import nan_to_null
-from segmentry.sources.footers import require_schema
+from segmentry.sources.footers import first_fault
 
 SCHEMAS = {
     "properties_2017": """
@@ -68,5 +68,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    require_schema(table, path)
+    if fault := first_fault(table, path):
+        raise ValueError(f"Table {name} {fault}")
     return nan_to_null(table) if name in _NAN_MEANS_MISSING else table

@@ -59,7 +59,7 @@ def test_one_faulty_file_among_many_refuses_its_table(spark, odd_dir, tmp_path,
     }
     for message, faulty in faults.items():
         pq.write_table(faulty, folder / "part-1.parquet")
-        with pytest.raises(ValueError, match=f"part-1.parquet {message}"):
+        with pytest.raises(ValueError, match=f"{name} {message} .*/part-1.parquet"):
             load_table(spark, str(tmp_path), name)
 
 
@@ -84,7 +84,7 @@ def test_only_wholly_sound_deliveries_are_loaded(spark, delivered, tmp_path):
         "lacking/text.parquet": "holds x as string, not double",
         "typed/bad.parquet": "holds id as double, not bigint; x as bigint, not double",
         "hollow/bad.parquet": "lacks the columns: id",
-        "cut.parquet": "is no whole Parquet file",
+        "cut.parquet": "has no readable Parquet footer",
     }
 
 
