@@ -1,19 +1,19 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
 from array import array
 from collections.abc import Sequence
-from itertools import batched, chain, pairwise
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from segmentry.llm.texts import text_bytes
+from segmentry.llm.texts import even_slices
 
 # A worker remembers the ids of this many words of up to this many bytes: about 35 MB.
 MAX_CACHED_WORDS = 1_000_000
@@ -25,7 +25,12 @@ _TEXT_BYTES_PER_STEP = 1 << 22
 _WORDS_PER_CALL = 256
 _SEPARATOR = b" \x01 "
 _WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
-_PROBE = " It's  One\tword\nafter, another's. 12 3.\r\n\n'll END?! Qzxvétk... "
+_PROBE = " It's  One\tword\nafter, another's. 12 3.\r\n\n'll END?! Qzxvétk... Größe***"
+
+# The letters of ASCII and Latin-1, the UTF-8 bytes of a word of them, and marks that may end it.
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_LATIN_WORD = r"^(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+$"
+_FINAL_MARKS = ".,;:!?*#$%&\")]"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -62,15 +67,6 @@ class Encoder:
         loaded = shared["loaded"]
         return loaded.encode_by_word(texts) if self._by_word else loaded.encode_whole(texts)
 
-    def count(self, text: Column | str) -> Column:
-        """The number of ids of a text; null has none."""
-
-        @F.arrow_udf("bigint")
-        def count_tokens(texts: pa.Array) -> pa.Array:
-            return pc.divide(pc.binary_length(self.encode(texts)), ID_BYTES)
-
-        return count_tokens(text_bytes(text))
-
 
 class _LoadedTokenizer:
     """One process's copy of a tokenizer, with the ids of the words that it has met."""
@@ -81,15 +77,15 @@ class _LoadedTokenizer:
         self.tokenizer.no_padding()
         self._model = self.tokenizer.model
         self._separator_ids = self._ids(_SEPARATOR)
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _LATIN_LETTERS}
         self._known = _WORD_IDS.empty_table()
 
     def encode_whole(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._ids(text.as_py()) for text in texts], pa.binary())
 
     def encode_by_word(self, texts: pa.Array) -> pa.Array:
-        steps = np.cumsum(pc.binary_length(texts)) // _TEXT_BYTES_PER_STEP
-        borders = [0, *np.flatnonzero(np.diff(steps)) + 1, len(texts)]
-        ids = pa.concat_arrays([self._encode_step(texts[a:b]) for a, b in pairwise(borders)])
+        steps = even_slices(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_PER_STEP)
+        ids = pa.concat_arrays([self._encode_step(texts[step]) for step in steps])
         # Arrow would keep the steps' working memory for as long as the worker lives.
         pa.default_memory_pool().release_unused()
         return ids
@@ -106,19 +102,32 @@ class _LoadedTokenizer:
         """The known words lie in plain arrays, which one scan matches against a step's words."""
         distinct = pieces.dictionary_encode()
         words = distinct.dictionary
-        known = self._known.filter(pc.is_in(self._known["word"], words))
-        new = self._encode_words(words.filter(pc.invert(pc.is_in(words, known["word"]))))
+        matches = pc.index_in(self._known["word"], words)
+        known_places = matches.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), known_places)
+        known_ids = self._known["ids"].filter(matches.is_valid()).chunks
+        new = self._encode_words(words.take(new_places))
         self._remember(new)
-        found = pa.concat_tables([known, new])
-        ids = found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
-        return ids.take(distinct.indices)
+        order = np.empty(len(words), np.int32)
+        order[np.append(known_places, new_places)] = np.arange(len(words))
+        return pa.concat_arrays([*known_ids, *new["ids"].chunks]).take(order[distinct.indices])
 
     def _encode_words(self, words: pa.Array) -> pa.Table:
-        is_plain = pc.ascii_is_alpha(words.view(pa.string()))
-        plain, other = (words.filter(mask).to_pylist() for mask in (is_plain, pc.invert(is_plain)))
-        calls = map(self._ids_of_each, batched(other, _WORDS_PER_CALL))
-        ids = [*map(self._ids_of_letters, plain), *chain.from_iterable(calls)]
-        return pa.table([plain + other, ids], schema=_WORD_IDS)
+        """A run of Latin letters needs no splitting, so the model takes its spelling directly."""
+        given, plain = words.to_pylist(), pc.match_substring_regex(words, _LATIN_WORD).to_pylist()
+        other = [word for word, is_plain in zip(given, plain, strict=True) if not is_plain]
+        other_ids = chain.from_iterable(map(self._ids_of_each, batched(other, _WORDS_PER_CALL)))
+        ids = [
+            self._ids_of_letters(word) if is_plain else next(other_ids)
+            for word, is_plain in zip(given, plain, strict=True)
+        ]
+        return pa.table([words, ids], schema=_WORD_IDS)
+
+    def _spelling(self, letter: str) -> str:
+        """A letter as the model gets it, after normalising and any mapping of its bytes."""
+        normaliser, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letter = normaliser.normalize_str(letter) if normaliser else letter
+        return splitter.pre_tokenize_str(letter)[0][0] if splitter else letter
 
     def _remember(self, new: pa.Table) -> None:
         short = new.filter(pc.less_equal(pc.binary_length(new["word"]), MAX_CACHED_WORD_BYTES))
@@ -126,8 +135,8 @@ class _LoadedTokenizer:
             self._known = pa.concat_tables([self._known, kept]).combine_chunks()
 
     def _ids_of_letters(self, word: bytes) -> bytes:
-        """A run of a to z needs no normalising or splitting, so the model takes it directly."""
-        return array("I", [token.id for token in self._model.tokenize(word.decode())]).tobytes()
+        spelled = word.decode() if word.isascii() else word.decode().translate(self._spellings)
+        return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
 
     def _ids_of_each(self, words: Sequence[bytes]) -> list[bytes]:
         """One call for all words, unless the separator's ids also turn up within one of them."""
@@ -144,9 +153,8 @@ class _LoadedTokenizer:
 
 
 def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Cut off a final mark that follows a letter, and put words of A to Z into lower case."""
-    raw = words.view(pa.binary())
-    is_cut = pc.match_substring_regex(raw, "[A-Za-z][.,;:!?]$")
-    stems = pc.if_else(is_cut, pc.binary_slice(raw, 0, -1), raw).view(pa.string())
-    marks = pc.if_else(is_cut, pc.binary_replace_slice(raw, 0, -1, ""), b"")
-    return pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems), marks
+    """Cut the final marks off words of Latin letters, and put their A to Z into lower case."""
+    stems = pc.ascii_rtrim(words, _FINAL_MARKS)
+    is_plain = pc.match_substring_regex(stems.view(pa.binary()), _LATIN_WORD)
+    marks = pc.utf8_ltrim(pc.if_else(is_plain, words, ""), _LATIN_LETTERS)
+    return pc.if_else(is_plain, pc.ascii_lower(stems), words), marks.view(pa.binary())

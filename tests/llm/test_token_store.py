@@ -1,5 +1,6 @@
 """Tokenizing, the wavelet matrix and the store of token shards."""
 
+import string
 import zlib
 from pathlib import Path
 
@@ -47,6 +48,12 @@ def test_encoding_by_word_equals_encoding_whole_texts(plain_ids, encoder, pieces
     assert encoded(encoder, texts) == list(map(plain_ids, texts))
 
 
+def test_any_latin_word_with_any_final_marks_has_its_plain_ids(plain_ids, encoder):
+    characters, marks = [*map(chr, range(0x20, 0x180))], string.punctuation
+    texts = [" ".join(f"{c}A{c}{mark}{mark}. {c}{mark}" for mark in marks) for c in characters]
+    assert encoded(encoder, texts) == list(map(plain_ids, texts))
+
+
 def test_steps_and_a_full_cache_do_not_change_the_ids(spark, plain_ids, monkeypatch):
     monkeypatch.setattr("segmentry.llm.tokenizing._TEXT_BYTES_PER_STEP", 100)
     monkeypatch.setattr("segmentry.llm.tokenizing.MAX_CACHED_WORDS", 20)
