@@ -1,8 +1,9 @@
 """Nearest neighbours by cosine, from multiprobe cross-polytope tables and exact reranking.
 
 Every vector is sent to its cell in each table, and every query to its most promising cells. Each
-cell scores its candidates exactly and passes on only each query's best. A crowded cell is cut into
-tiles of bounded size, all of which are searched.
+cell scores its candidates exactly and passes on only each query's best. Consecutive cells share
+their first axes and so are probed together. They form a district, to which a query travels only
+once. A crowded district is cut into tiles of bounded size, all of which are searched.
 
 Both sides are tables of ``vec_id`` and ``embedding``. A row takes no part if its id is null or its
 vector is null, empty or zero, or has a null or non-finite component. Shorter vectors count as
@@ -24,11 +25,12 @@ from segmentry.operators.ordering import top_per_group
 from segmentry.scratch import hold, stage
 from segmentry.session import shuffle_partitions
 
-# The most vectors and queries that a tile is meant to hold; their scores take 16 MB.
-TILE_VECTORS = 4096
-TILE_QUERIES = 512
+# The most vectors and queries that a tile is meant to hold.
+TILE_VECTORS = 32_768
+TILE_QUERIES = 16_384
 
 _CELLS_PER_BATCH = 1 << 20
+_SCORES_PER_STEP = 1 << 21
 _SCORED = "query_id bigint, vec_id bigint, score double"
 _PAIRS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -147,45 +149,66 @@ def _search_all(items: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 def _search_cells(items: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Rank, for each query, the items with which it shares one of its ``cells``."""
-    items, queries = (
-        side.select("vec_id", "embedding", F.explode("cells").alias("cell"))
-        for side in (items, queries)
-    )
-    sizes = items.selectExpr("cell", "true AS is_item").union(queries.selectExpr("cell", "false"))
-    counts = [F.expr("count_if(is_item) AS n_items"), F.expr("count_if(NOT is_item) AS n_queries")]
-    cells = hold(sizes.groupBy("cell").agg(*counts))
-    (n_rows,) = cells.selectExpr("coalesce(sum(n_items + n_queries), 0)").first()
-    # A tile fills at most half an average task, so a crowded cell does not make a few slow ones.
-    tile_vectors = min(TILE_VECTORS, n_rows // (2 * shuffle_partitions(items.sparkSession)) + 1)
-    slices = cells.selectExpr(
-        "cell",
-        f"ceil(n_items / {tile_vectors}) AS item_slices",
-        f"ceil(n_queries / {TILE_QUERIES}) AS query_slices",
+    homes = items.select(F.explode("cells").alias("cell"))
+    n_homes, n_cells = homes.agg(F.count("*"), F.count_distinct("cell")).first()
+    # A tile fills at most half an average task, and an average district half a tile.
+    tile_vectors = min(TILE_VECTORS, n_homes // (2 * shuffle_partitions(items.sparkSession)) + 1)
+    width = max(tile_vectors * n_cells // (2 * n_homes + 1), 1)
+    items, queries = _in_districts(items, width), _in_districts(queries, width)
+
+    both = items.withColumn("is_item", F.lit(True)).union(queries.selectExpr("*", "false"))
+    slices = both.groupBy("district").agg(
+        F.expr(f"ceil(count_if(is_item) / {tile_vectors}) AS item_slices"),
+        F.expr(f"ceil(count_if(NOT is_item) / {TILE_QUERIES}) AS query_slices"),
     )
     crowded = hold(slices.where("item_slices * query_slices > 1"))
 
-    tile = ["cell", "item_slice", "query_slice"]
+    tile = ["district", "item_slice", "query_slice"]
     item_tiles = _in_tiles(items, crowded, "item", "query").groupBy(*tile)
     query_tiles = _in_tiles(queries, crowded, "query", "item").groupBy(*tile)
     scored = item_tiles.cogroup(query_tiles).applyInArrow(
-        lambda tile_items, tile_queries: _best_pairs(tile_items, tile_queries, k), _SCORED
+        lambda tile_items, tile_queries: _search_tile(tile_items, tile_queries, k), _SCORED
     )
     pairs = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = top_per_group(pairs, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
 
+def _in_districts(rows: DataFrame, width: int) -> DataFrame:
+    """Each vector once per ``district`` of ``width`` consecutive cells, with its cells there."""
+    districts = f"explode(array_distinct(transform(cells, cell -> cell div {width}))) AS district"
+    own_cells = F.expr(f"filter(cells, cell -> cell div {width} = district)")
+    return rows.selectExpr("*", districts).withColumn("cells", own_cells)
+
+
 def _in_tiles(rows: DataFrame, crowded: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row into one slice of its own side, and copy it to every slice of the other."""
-    return join_lookups(rows, [(crowded, ["cell"])]).selectExpr(
+    return join_lookups(rows, [(crowded, ["district"])]).selectExpr(
         *rows.columns,
         f"pmod(xxhash64(vec_id, embedding), coalesce({own}_slices, 1)) AS {own}_slice",
         f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_slice",
     )
 
 
+def _search_tile(items: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` best items in each of the tile's cells that it probes."""
+    found, members = [_PAIRS.empty_table()], dict(_by_cell(items))
+    for cell, askers in _by_cell(queries):
+        if cell in members:
+            parts = askers.to_batches(_SCORES_PER_STEP // len(members[cell]) + 1)
+            found += [_best_pairs(members[cell], pa.table(part), k) for part in parts]
+    return pa.concat_tables(found)
+
+
+def _by_cell(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    cells, vectors = rows["cells"].combine_chunks(), rows.drop_columns("cells").combine_chunks()
+    numbers, owners = cells.flatten().to_numpy(), cells.value_parent_indices().to_numpy()
+    for cell in np.unique(numbers):
+        yield cell, vectors.take(owners[numbers == cell])
+
+
 def _best_pairs(items: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` best items of one tile."""
+    """Each query's ``k`` best among some items."""
     if not len(items) or not len(queries):
         return _PAIRS.empty_table()
     items, query_ids = items.sort_by("vec_id"), queries["vec_id"].to_numpy()
