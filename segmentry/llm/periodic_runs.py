@@ -34,7 +34,7 @@ def find_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) -> Data
     single spaces the words that lie in no run, or only in the first period of their runs.
 
     A null or empty text has no runs and collapses to the empty text. Memory grows with the longest
-    text, by about 150 bytes a word. Repeated rows are treated alike, and no rows give no rows.
+    text, by about 100 bytes a word. Repeated rows are treated alike, and no rows give no rows.
     Other columns pass through, null or not, unless a result column of the same name replaces them.
     """
     if min_repeats < 2:
