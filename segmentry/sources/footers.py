@@ -4,7 +4,6 @@ Spark reads a column that a file lacks as null, and fails on a wrong type only w
 upon it. Here tasks read each file's footer, and no rows, to find both beforehand.
 """
 
-import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -14,15 +13,20 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from segmentry.scratch import hold, local_table
-from segmentry.session import shuffle_partitions
-from segmentry.sources.files import read_tail
+from segmentry.sources.files import path_depth, read_tail
+from segmentry.sources.listing import (
+    arrow_location,
+    folder_keys,
+    folders_below,
+    input_files,
+    list_files,
+)
 
 # Sending the code with the task lets it run on executors that lack this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -73,15 +77,19 @@ def check_files(spark: SparkSession, location: str, schema: StructType) -> DataF
 
 
 def first_fault(table: DataFrame, location: str) -> str | None:
-    """What is wrong with the first file that lacks its Parquet table's schema, and its name."""
-    spark, files = table.sparkSession, table._jdf.inputFiles()
-    # The folder names of a partitioned table hold further columns.
-    folders = unquote(files[0]).rpartition("/")[0] if len(files) else ""
-    partitions = re.findall(r"/([^/=]+)=", re.search(r"(/[^/=]+=[^/]*)*$", folders)[0].lower())
+    """What is wrong with the first file that its Parquet table misreads or skips, and its name."""
+    spark, files = table.sparkSession, input_files(table)
+    depth = path_depth(spark, location)
+    is_one_file = len(files) == 1 and not folders_below(files[0], depth - 1)
+    if not is_one_file:
+        files = input_files(list_files(spark, location))
+    if skipped := _skipped(files, depth):
+        return f"has a file in a place where it would not be read (see {unquote(skipped[0])})"
+    partitions = {key.lower() for file in files[:1] for key in folder_keys(file, depth)}
     declared = _types_of(field for field in table.schema if field.name.lower() not in partitions)
 
     if len(files) <= MAX_FILES_WITHOUT_JOB:
-        verdicts = [_judge_on_driver(spark, declared, file) for file in sorted(files)]
+        verdicts = [_judge_on_driver(spark, declared, file) for file in files]
         faulty = [verdict for verdict in verdicts if verdict.fault]
     else:
         verdicts = _check_files(spark, location, declared)
@@ -89,12 +97,17 @@ def first_fault(table: DataFrame, location: str) -> str | None:
     return f"{faulty[0].fault} (see {unquote(faulty[0].file)})" if faulty else None
 
 
+def _skipped(files: list[str], depth: int) -> list[str]:
+    """Spark reads only ``key=value`` subfolders if there are any, and else no subfolder at all."""
+    unpartitioned = [file for file in files if not folder_keys(file, depth)]
+    if len(unpartitioned) < len(files):
+        return unpartitioned
+    return [file for file in files if folders_below(file, depth)]
+
+
 def _check_files(spark: SparkSession, location: str, declared: Mapping[str, str]) -> DataFrame:
-    # Without its column of contents, this source only lists the files.
-    listed = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-    files = listed.selectExpr("_metadata.file_path AS file").coalesce(shuffle_partitions(spark))
     task = partial(_judge_in_task, declared, to_arrow_schema(StructType.fromDDL(VERDICT_SCHEMA)))
-    verdicts = hold(files.mapInArrow(task, VERDICT_SCHEMA))
+    verdicts = hold(list_files(spark, location).mapInArrow(task, VERDICT_SCHEMA))
 
     unreached = [file for (file,) in verdicts.where("status IS NULL").select("file").collect()]
     with ThreadPoolExecutor(_READER_THREADS) as pool:
@@ -107,7 +120,7 @@ def _judge_in_task(
 ) -> Iterator[pa.RecordBatch]:
     def judge(file: str) -> Verdict:
         try:
-            file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))
+            file_system, path = arrow_location(file)
             with file_system.open_input_file(path) as opened:
                 size = opened.size()
                 footer = _footer(lambda count: opened.read_at(count, max(size - count, 0)))

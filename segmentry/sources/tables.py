@@ -64,7 +64,8 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table with its declared schema, and with null as its only missing value.
 
     Every file's footer is checked first. A table is refused, with a file's name, if that file has a
-    wrong type or lacks a declared column, which would be read as null.
+    wrong type, lacks a declared column, which would be read as null, or lies where Spark would pass
+    over it: in a plain subfolder, or beside ``key=value`` subfolders.
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)

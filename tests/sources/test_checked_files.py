@@ -63,6 +63,25 @@ def test_one_faulty_file_among_many_refuses_its_table(spark, odd_dir, tmp_path,
             load_table(spark, str(tmp_path), name)
 
 
+@pytest.mark.parametrize(
+    ("read", "skipped"), [(["a"], "late/b"), ([], "late/b"), (["day=1/a", "day=2/a"], "z")]
+)
+def test_a_file_that_spark_would_pass_over_refuses_its_table(spark, tmp_path, read, skipped):
+    name = "unique_properties"
+
+    def deliver(file):
+        path = tmp_path / "year=2017" / f"{name}.parquet" / f"{file}.parquet"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({"parcelid": [1]}), path)
+
+    for number, file in enumerate(read, 1):
+        deliver(file)
+        assert load_table(spark, f"{tmp_path}/year=2017", name).count() == number
+    deliver(skipped)
+    with pytest.raises(ValueError, match=f"would not be read .*/{skipped}.parquet"):
+        load_table(spark, f"{tmp_path}/year=2017", name)
+
+
 @pytest.mark.usefixtures("any_size")
 def test_only_wholly_sound_deliveries_are_loaded(spark, delivered, tmp_path):
     intake = load_deliveries(spark, delivered, SCHEMA, str(tmp_path), "rows")
@@ -92,7 +111,7 @@ def test_files_that_tasks_cannot_open_get_the_same_verdicts(spark, delivered, mo
     schema = StructType.fromDDL(SCHEMA)
     reached = check_files(spark, delivered, schema).collect()
     unknown = SimpleNamespace(from_uri=lambda uri: FileSystem.from_uri(f"unknown{uri}"))
-    monkeypatch.setattr("segmentry.sources.footers.FileSystem", unknown)
+    monkeypatch.setattr("segmentry.sources.listing.FileSystem", unknown)
     assert_rows(check_files(spark, delivered, schema), reached)
 
 
