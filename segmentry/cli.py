@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from segmentry.plans import all_jobs
 from segmentry.plans.mall import segmentation_folder
 from segmentry.plans.properties.domain import load_properties
-from segmentry.plans.properties.imports import import_extracts
+from segmentry.plans.properties.imports import import_extracts, sift_extracts
 from segmentry.session import build_session
 from segmentry.sources.csv import NULL_MARKERS
 from segmentry.sources.database import import_table
@@ -64,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--files", required=True, help="folder of CSV files or Parquet deliveries")
     load.add_argument("--schema", required=True, help="a source table's name, or 'id bigint, ...'")
     load.add_argument("--null", nargs="*", default=NULL_MARKERS, help="CSV's missing-value markers")
+    load.add_argument("--set-aside", action="store_true", help="store faulty CSV rows apart")
 
     run = commands.add_parser("run", parents=[data, output], help="run a job and store its result")
     run.add_argument("job", choices=all_jobs(), metavar="job")
@@ -84,7 +85,11 @@ def _import_table(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
     schema, folder = SCHEMAS.get(options.schema, options.schema), options.output
-    if options.format == "csv":
+    if options.format == "csv" and options.set_aside:
+        sifted = sift_extracts(spark, options.files, folder, schema, options.null, options.name)
+        print(sifted.rejected_rows.count(), "rows were set aside")
+        sifted.rejected_rows.select("fault.*").show(truncate=100)
+    elif options.format == "csv":
         import_extracts(spark, options.files, folder, schema, options.null, options.name)
     else:
         intake = load_deliveries(spark, options.files, schema, folder, options.name)

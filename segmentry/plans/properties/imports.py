@@ -1,11 +1,14 @@
 """Taking in the property tables from files that others have delivered."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.operators.aggregates import aggregate
+from segmentry.scratch import stage
+from segmentry.session import concurrently
 from segmentry.sources.csv import read_csv
 from segmentry.sources.deliveries import load_deliveries
 from segmentry.sources.parquet import write_table
@@ -21,6 +24,16 @@ EXTRACT_NULL_MARKERS = ("", "NA", "NaN", "N/A", "null")
 # The name of the daily delivery to which a transaction belongs.
 DELIVERY_OF_TRANSACTION = "coalesce(string(transactiondate), 'undated')"
 
+# Extracts may have any of the columns, and line breaks inside their texts.
+_AS_EXTRACTS = {"multi_line": True, "exact_columns": False, "header_column": "file_header"}
+
+
+class Sifted(NamedTuple):
+    """The stored sound rows, and the stored faulty ones."""
+
+    rows: DataFrame
+    rejected_rows: DataFrame
+
 
 def import_extracts(
     spark: SparkSession,
@@ -34,16 +47,44 @@ def import_extracts(
 
     Each row keeps its ``file_header``, which tells a column that its file lacked from a gap.
     """
-    rows = read_csv(
+    rows = read_csv(spark, location, schema, null_markers=null_markers, **_AS_EXTRACTS)
+    return write_table(rows, output_dir, name)
+
+
+def sift_extracts(
+    spark: SparkSession,
+    location: str,
+    output_dir: str,
+    schema: str = EXTRACT_SCHEMA,
+    null_markers: Sequence[str] = EXTRACT_NULL_MARKERS,
+    name: str = "property_extracts",
+) -> Sifted:
+    """``import_extracts`` that sets faulty rows aside, so that one of them cannot stop a long load.
+
+    They are stored as ``<name>_rejected_rows``, with the values that did fit and the ``fault`` of
+    ``read_csv``, which holds all other text. The files are parsed once.
+    """
+    options = {**_AS_EXTRACTS, "null_markers": null_markers, "fault_column": "fault"}
+    marked = stage(read_csv(spark, location, schema, **options))
+    stored = concurrently(
         spark,
-        location,
-        schema,
-        null_markers=null_markers,
-        multi_line=True,
-        exact_columns=False,
-        header_column="file_header",
+        lambda: write_table(marked.where("fault IS NULL").drop("fault"), output_dir, name),
+        lambda: write_table(marked.where("fault IS NOT NULL"), output_dir, f"{name}_rejected_rows"),
     )
-    return write_table(rows, output_dir, name)
+    return Sifted(*stored)
+
+
+def load_county_rolls(spark: SparkSession, location: str, output_dir: str) -> DataFrame:
+    """Store the counties' CSV exports of the tax roll as ``tax_roll``, and account for every row.
+
+    The result has the rows of both stored tables. ``is_loaded`` tells them apart, and ``misfits``
+    lists a rejected row's unreadable values as ``column=text``, for its county to mend.
+    """
+    sifted = sift_extracts(spark, location, output_dir, SCHEMAS["properties_2017"], name="tax_roll")
+    both = sifted.rows.unionByName(sifted.rejected_rows, allowMissingColumns=True)
+    pairs = "transform(map_entries(fault.bad_values), bad -> concat(bad.key, '=', bad.value))"
+    marks = {"is_loaded": F.isnull("fault"), "misfits": F.array_join(F.expr(pairs), "; ")}
+    return both.withColumns(marks).drop("file_header", "fault")
 
 
 def load_daily_feed(spark: SparkSession, location: str, output_dir: str) -> DataFrame:

@@ -4,13 +4,18 @@ import csv
 import gzip
 import io
 import random
+import zlib
 from datetime import date, datetime
+from decimal import Decimal
+from itertools import permutations
 
+import pandas as pd
 import pytest
 
 from segmentry import cli
 from segmentry.plans.properties.imports import import_extracts
-from segmentry.sources.csv import file_headers, read_csv
+from segmentry.sources.csv import read_csv
+from segmentry.sources.csv_headers import file_headers
 from segmentry.sources.parquet import read_table
 from tests.support import assert_rows, plan_of
 
@@ -22,8 +27,10 @@ def folder(tmp_path):
     def write(files):
         (tmp_path / "in").mkdir()
         for name, content in files.items():
-            raw = content.encode()
-            (tmp_path / "in" / name).write_bytes(gzip.compress(raw) if ".gz" in name else raw)
+            file = tmp_path / "in" / name
+            file.parent.mkdir(parents=True, exist_ok=True)
+            pack = {".gz": gzip.compress, ".deflate": zlib.compress}.get(file.suffix, bytes)
+            file.write_bytes(pack(content.encode()))
         return str(tmp_path / "in")
 
     return write
@@ -117,6 +124,105 @@ def test_headers_are_found_without_sorting_the_lines(spark, folder):
     assert [row.header for row in headers.collect()] == ["x,note"]
 
 
+def test_only_the_opening_of_a_file_is_read_for_its_header(spark, tmp_path):
+    lines = "".join(f"{i},{random.Random(i).random()}\n" for i in range(50_000))
+    # The archive is cut short on purpose, so that reading it to its end would fail.
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(f"x,y\n{lines}".encode())[:-1000])
+    assert [row.header for row in file_headers(spark, str(tmp_path)).collect()] == ["x,y"]
+
+
+def test_long_headers_and_those_that_only_spark_unpacks_are_found(spark, folder):
+    wide = ",".join(f"column{i}" for i in range(3000))
+    files = folder({"wide.csv": "\n" * 5000 + wide + "\r\n", "a.csv.deflate": "\ny,x\n1,2\n"})
+    assert {row.header for row in file_headers(spark, files).collect()} == {wide + "\r", "y,x"}
+
+
+def test_files_at_any_depth_are_read_and_folders_give_columns(spark, folder):
+    files = {
+        "top.csv": "x\n1\n",
+        "late/again/a.csv": "x\n2\n",
+        "sold in=a%2Fb+c é/a.csv": "x\n3\n",
+        "old/sold in=100%/deeper/a.csv": "x\n4\n",
+        "sold in=__HIVE_DEFAULT_PARTITION__/a.csv": "x\n5\n",
+        "sold in=folder/a.csv": "x,Sold In\n6,file\n",
+    }
+    rows = read_csv(spark, folder(files), "x int, `sold in` string", exact_columns=False)
+    assert_rows(rows, enumerate([None, None, "a/b+c é", "100%", None, "file"], 1))
+
+
+def test_each_file_is_divided_by_its_own_separator(spark, folder):
+    files = {
+        "commas.csv": 'x,"a;b"\n1,p;q\n',
+        "semicolons.csv": '"a;b";x\np,q;2\n',
+        "tabs.csv": 'x\t"a;b"\n3\tp|q\n',
+        "spaced.csv": "a;b , x\n p , 4\n",
+    }
+    rows = read_csv(spark, folder(files), "x int, `a;b` string")
+    assert_rows(rows, enumerate(["p;q", "p,q", "p|q", " p "], 1))
+
+
+def test_a_file_without_a_header_is_refused_even_where_columns_may_lack(spark, folder):
+    files = folder({"y=1/headed.csv": "x,z\n1,2\n", "y=2/bare.csv": "3,4\n5,6\n"})
+    with pytest.raises(ValueError, match="bare.csv has the columns"):
+        read_csv(spark, files, "x int, y int", exact_columns=False)
+
+
+@pytest.mark.parametrize(("most_files", "n_scans"), [(5000, 1), (50, 3)])
+def test_many_headers_share_a_scan(spark, folder, monkeypatch, most_files, n_scans):
+    monkeypatch.setattr("segmentry.sources.csv.MAX_FILES_PER_MIXED_SCAN", most_files)
+    headers = [",".join(names) for names in permutations("abcde")]
+    files = {f"é [{i}] 5%20+.csv": f"{header}\n{header}\n" for i, header in enumerate(headers)}
+    rows = read_csv(spark, folder(files), header_column="header")
+    assert plan_of(rows).count("FileScan csv") == n_scans
+    assert_rows(rows, [(*"abcde", header) for header in headers])
+
+
+def test_whole_numbers_with_gaps_come_back_from_a_data_frame_export(spark, folder):
+    export = pd.DataFrame({"year": [1950, None], "block": [None, 60371234567890]}).to_csv()
+    rows = read_csv(spark, folder({"a.csv": export}), "row_id int, year int, block bigint")
+    assert_rows(rows, [(0, 1950, None), (1, None, 60371234567890)])
+
+
+@pytest.mark.parametrize(
+    ("kind", "fitting", "misfits"),
+    [
+        ("bigint", {" -7.00": -7, f"{2**63 - 1}.0": 2**63 - 1}, ["1.05", ".0", "1L", str(2**63)]),
+        ("double", {"1e3": 1000.0, " .5 ": 0.5, "-inf": -float("inf")}, ["1d", "4f", "0x1p3"]),
+        ("decimal(5,2)", {"1.2300": Decimal("1.23")}, ["1.239", "1234.5", "."]),
+        ("date", {"2017-1-2 00:00:00": date(2017, 1, 2)}, ["2017", "2017-01-02 or so"]),
+        ("timestamp", {"2017-01-02T03:04": datetime(2017, 1, 2, 3, 4)}, ["03:04", "2017"]),
+    ],
+)
+def test_no_value_is_rounded_or_guessed(spark, folder, kind, fitting, misfits):
+    content = "text,x\n" + "".join(f"{text},{text}\n" for text in [*fitting, *misfits])
+    rows = read_csv(spark, folder({"a.csv": content}), f"text string, x {kind}", fault_column="f")
+    expected = [(*pair, None) for pair in fitting.items()] + [(bad, None, bad) for bad in misfits]
+    assert_rows(rows.select("text", "x", "f.bad_values.x"), expected)
+
+
+def test_a_shifted_line_is_noticed_even_if_few_columns_are_wanted(spark, folder):
+    files = folder({"bad.csv": "name,x,y\nlot 1,2,3,4\n"})
+    with pytest.raises(Exception, match="bad.csv"):
+        read_csv(spark, files, "x int", exact_columns=False).collect()
+
+
+def test_the_command_line_sets_faulty_rows_aside_with_all_their_text(spark, folder, tmp_path):
+    files = folder({"a.csv": "x,y\n1,NA\n2,two\nthree,3.5\n", "b.csv": "y,x\n5,4\n6\n7,8,9"})
+    arguments = ["--files", files, "--schema", "x int, y int", "--output", str(tmp_path)]
+    cli.main(["load", "csv", "points", *arguments, "--set-aside"])
+    assert_rows(read_table(spark, str(tmp_path), "points"), [(1, None, "x,y"), (4, 5, "y,x")])
+    rejected = read_table(spark, str(tmp_path), "points_rejected_rows")
+    assert_rows(
+        rejected.selectExpr("x", "y", "right(fault.file, 5)", "fault.bad_line", "fault.bad_values"),
+        [
+            (2, None, "a.csv", None, {"y": "two"}),
+            (None, None, "a.csv", None, {"x": "three", "y": "3.5"}),
+            (None, None, "b.csv", "6", {}),
+            (None, None, "b.csv", "7,8,9", {}),
+        ],
+    )
+
+
 def test_extracts_written_by_another_tool_come_back_unchanged(spark, folder, tmp_path):
     rng, files, expected = random.Random(0), {}, []
     for number in range(12):
