@@ -5,15 +5,20 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from segmentry.functions.sql_text import as_column, quote
-from segmentry.operators.aggregates import aggregate, group_size, sorted_levels
+from segmentry.operators.aggregates import group_size, sorted_levels
 from segmentry.operators.columns import nan_to_null, numeric_columns, select_columns, with_formulas
+from segmentry.operators.duplicates import union_all
 from segmentry.operators.filters import filter_not_null
+from segmentry.operators.joins import join_inner
 from segmentry.operators.ordering import number_rows, top_per_group
 from segmentry.operators.reshape import name_columns, stack_typed, widen
-from segmentry.scratch import hold
+from segmentry.scratch import hold, stage
+from segmentry.session import shuffle_partitions
+
+# A cross table's empty cells are made for about this many levels at a time.
+LEVELS_PER_BLOCK = 1024
 
 
 def value_counts(
@@ -54,9 +59,8 @@ def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
 def crosstab(df: DataFrame, rows: str, columns: str, wide: bool = False) -> DataFrame:
     """The count ``n`` for every level of ``rows`` with every level of ``columns``, zeros included.
 
-    Rows that lack either value are left out. Either side may have any number of levels; for those
-    of the side with fewer see ``sorted_levels``. The ``wide`` form has a column of counts for each
-    level of ``columns``, which must then be few.
+    Rows that lack either value are left out. Both sides may have any number of levels. The ``wide``
+    form has a column of counts for each of the ``sorted_levels`` of ``columns``, which must be few.
     """
     observed = hold(group_size(df, [rows, columns]))
     if wide:
@@ -64,10 +68,25 @@ def crosstab(df: DataFrame, rows: str, columns: str, wide: bool = False) -> Data
         return with_formulas(counts, {c: f"coalesce({quote(c)}, 0)" for c in counts.columns[1:]})
     n_rows, n_columns = observed.agg(*[F.count_distinct(quote(c)) for c in (rows, columns)]).first()
     long, short = (rows, columns) if n_rows >= n_columns else (columns, rows)
-    levels = F.lit(sorted_levels(observed, short)).cast(ArrayType(df.schema[short].dataType))
-    grid = select_columns(observed, [long]).distinct().withColumn(short, F.explode(levels))
-    cells = observed.unionByName(grid.withColumn("n", F.lit(0)))
-    return aggregate(cells, [rows, columns], ["sum(n) AS n"])
+    empty = _empty_cells(select_columns(observed, [long, short]), min(n_rows, n_columns))
+    return observed.unionByName(empty.withColumn("n", F.lit(0)))
+
+
+def _empty_cells(filled: DataFrame, n_levels: int) -> DataFrame:
+    """The pairs of a first and a second column's levels that are not among the ``filled`` ones.
+
+    The ``n_levels`` of the second are hashed into blocks, and each line of the table takes what it
+    lacks from each block. So the empty cells arise on all tasks, and none is ever shuffled.
+    """
+    n_blocks, tasks = n_levels // LEVELS_PER_BLOCK + 1, shuffle_partitions(filled.sparkSession)
+    cells = filled.toDF("line", "level").withColumn("block", F.pmod(F.hash("level"), n_blocks))
+    blocks = stage(cells.groupBy("block").agg(F.collect_set("level").alias("levels")))
+    lines = cells.select("line").distinct()
+    visits = lines.selectExpr("line", f"explode(sequence(0, {n_blocks - 1})) AS block")
+    dealt = union_all([cells, visits]).repartition(tasks, "line", "block")
+    seen = dealt.groupBy("line", "block").agg(F.collect_list("level").alias("seen"))
+    lacking = F.explode(F.array_except("levels", "seen"))
+    return join_inner(seen, blocks, ["block"]).select("line", lacking).toDF(*filled.columns)
 
 
 def _most_frequent(

@@ -115,6 +115,21 @@ def test_either_side_of_a_cross_table_may_be_the_long_one(spark):
         assert cells.where("n = int(many % 2 = few)").count() == cells.count() == 20_002
 
 
+def test_both_sides_of_a_cross_table_may_be_longer_than_a_pivot(spark):
+    cells = frequencies.crosstab(spark.range(10_001).selectExpr("id AS a", "-id AS b"), "a", "b")
+    totals = cells.selectExpr("count(*)", "count_if(n = int(a = -b))", "sum(a + b)", "sum(n)")
+    assert totals.first() == (10_001**2, 10_001**2, 0, 10_001)
+
+
+@pytest.mark.usefixtures("any_size")
+def test_every_empty_cell_comes_once_from_its_block(table, monkeypatch):
+    monkeypatch.setattr("segmentry.operators.frequencies.LEVELS_PER_BLOCK", 3)
+    pairs = [(f"line {i % 3 and i % 29}", i * i % 23 / 2) for i in range(150)]
+    lines, levels = map(set, zip(*pairs, strict=True))
+    cells = frequencies.crosstab(table("block string, line double", pairs), "block", "line")
+    assert_rows(cells, [(a, b, pairs.count((a, b))) for a in lines for b in levels])
+
+
 def test_a_matrix_is_coded_capped_and_scaled_by_the_train_rows(table):
     values = [(1.0, "it's", "b"), (5.0, None, "a"), (INF, "a", "a"), (9.0, "new", "new")]
     rows = table("x double, gappy string, full string", values)
