@@ -9,6 +9,7 @@ from segmentry.functions.sql_text import as_column
 from segmentry.ml.stage import Learner, Setting, Stage
 from segmentry.operators.columns import nan_to_null, require_unused, select_columns, with_formulas
 from segmentry.operators.missing import fill_values, required_values, sparse_columns
+from segmentry.operators.outliers import Fences
 from segmentry.operators.profile import row_null_count, table_info
 from segmentry.operators.splitting import assign_split
 from segmentry.scratch import checkpoint, local_table
@@ -78,6 +79,35 @@ class RowPrunerModel(Stage, Model):
         return df.withColumns(marks)
 
 
+class _HasFencedColumns(Stage):
+    columns = Setting("numeric columns to judge")
+    by = Setting("columns whose values make a group with fences of its own", ())
+
+
+class OutlierPruner(Learner, _HasFencedColumns):
+    """Learns the ``outliers.Fences`` of a table, or of each of any number of groups."""
+
+    k = Setting("interquartile ranges between a quartile and its fence", 6)
+
+    def _fit(self, df: DataFrame) -> Transformer:
+        own = self.settings
+        if not (columns := self._present(df, own.columns)):
+            return Projection()
+        fences = Fences.fit(self._known_rows(df), columns, own.k, own.by)
+        return OutlierPrunerModel({"groups": fences.groups}, columns=columns, by=own.by)
+
+
+class OutlierPrunerModel(_HasFencedColumns, Model):
+    """Drops the rows beyond the fences in ``groups``. Those of a null or unseen group stay."""
+
+    mark_only = Setting("whether to keep all rows, and name their outlying columns", False)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        own = self.settings
+        fences = Fences(own.columns, own.by, self.tables["groups"])
+        return fences.mark(df) if own.mark_only else fences.inside(df)
+
+
 class GapFiller(Learner):
     """Learns the means, exact medians and modes of ``missing.impute``."""
 

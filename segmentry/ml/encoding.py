@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from segmentry.ml.stage import Learner, Setting, Stage
 from segmentry.operators.encoding import OrdinalEncoder, fit_ordinal
 from segmentry.operators.matrix import MatrixEncoder
-from segmentry.operators.scaling import Scaler, fit_minmax, fit_standard
+from segmentry.operators.scaling import GroupScaler, Scaler, fit_minmax, fit_standard
+from segmentry.scratch import hold
 
 _SCALINGS = {"minmax": fit_minmax, "standard": fit_standard}
 
@@ -76,14 +77,19 @@ class SparseOneHotModel(Stage, Model):
 
 
 class ColumnScaler(Learner, _HasSuffix):
-    """Learns the offsets and spans of ``operators.scaling``."""
+    """Learns the offsets and spans of ``operators.scaling``, for a table or each of its groups."""
 
     columns = Setting("numeric columns to scale")
     method = Setting(" or ".join(_SCALINGS), "minmax")
+    by = Setting("columns whose values make a group with scales of its own", ())
 
-    def _fit(self, df: DataFrame) -> "ColumnScalerModel":
+    def _fit(self, df: DataFrame) -> "ColumnScalerModel | GroupScalerModel":
         own = self.settings
-        scaler = _SCALINGS[own.method](self._known_rows(df), self._present(df, own.columns))
+        rows, columns = self._known_rows(df), self._present(df, own.columns)
+        if own.by:
+            groups = hold(GroupScaler.fit(rows, columns, own.by, own.method).groups)
+            return GroupScalerModel({"groups": groups}, by=own.by, suffix=own.suffix)
+        scaler = _SCALINGS[own.method](rows, columns)
         return ColumnScalerModel(scales=scaler.scales, suffix=own.suffix)
 
 
@@ -96,6 +102,16 @@ class ColumnScalerModel(_HasSuffix, Model):
         return Scaler(self.settings.scales).transform(df, self.settings.suffix)
 
 
+class GroupScalerModel(_HasSuffix, Model):
+    """Scales by the table ``groups``. A row of a null or unseen group gets nulls."""
+
+    by = Setting("columns whose values make a group")
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        own = self.settings
+        return GroupScaler(own.by, self.tables["groups"]).transform(df, own.suffix)
+
+
 class MatrixCoder(Learner, _HasSuffix):
     """Learns the codes, caps and ranges of a ``MatrixEncoder``."""
 

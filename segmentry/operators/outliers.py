@@ -4,12 +4,13 @@ A missing value is never an outlier. Where the quartiles are equal, every other
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from segmentry.functions.sql_text import double, quote, text
 from segmentry.operators.aggregates import aggregate
-from segmentry.operators.columns import numeric_columns, select_columns
+from segmentry.operators.columns import numeric_columns, require_unused, select_columns
 from segmentry.operators.filters import filter_not_null
 from segmentry.operators.joins import join_inner, with_summary
 from segmentry.operators.profile import describe_values
@@ -21,6 +22,45 @@ from segmentry.scratch import checkpoint, hold
 FENCE_TOLERANCE = 1e-9
 
 _HINGES = {"q1": 0.25, "q3": 0.75}
+_SIDES = "_low", "_high"
+
+
+@dataclass(frozen=True)
+class Fences:
+    """Learned fences, as a table of ``groups``: ``by``, ``<column>_low`` and ``<column>_high``.
+
+    A null or unseen group has none, and so no outliers.
+    """
+
+    columns: Sequence[str]
+    by: Sequence[str]
+    groups: DataFrame
+
+    @classmethod
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], k: float = 6, by: Sequence[str] = ()
+    ) -> "Fences":
+        """The fences that ``iqr_filter`` would apply to these rows, for any number of groups."""
+        limits = _limits(df, columns, _fences("", k, FENCE_TOLERANCE), by)
+        names = [column + side for column in columns for side in _SIDES]
+        return cls(columns, by, hold(limits).toDF(*by, *names))
+
+    def inside(self, df: DataFrame) -> DataFrame:
+        """The rows of any table that have no value beyond a fence."""
+        kept = self._joined(df).where(f"NOT {_any_outside('', self.columns)}")
+        return select_columns(kept, df.columns)
+
+    def mark(self, df: DataFrame) -> DataFrame:
+        """Add ``outlying``, the names of the columns in which a row lies beyond a fence."""
+        require_unused(df, "outlying")
+        tests = zip(_outside("", self.columns), self.columns, strict=True)
+        names = ", ".join(f"IF({test}, {text(column)}, NULL)" for test, column in tests)
+        outlying = f"array_compact(array({names})) AS outlying"
+        return self._joined(df).selectExpr(*map(quote, df.columns), outlying)
+
+    def _joined(self, df: DataFrame) -> DataFrame:
+        hidden = [f"{side}{i}" for i in range(len(self.columns)) for side in _SIDES]
+        return with_summary(df, self.groups.toDF(*self.by, *hidden), self.by)
 
 
 def upper_outlier_distance(value: str, fence: str) -> str:
@@ -114,14 +154,20 @@ def upper_fence(k: float) -> str:
 def _with_limits(
     df: DataFrame, columns: Sequence[str], limits: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Give each row ``<limit><i>``: a formula of the quartiles of column i within its group."""
+    return with_summary(filter_not_null(df, by), _limits(df, columns, limits, by), by)
+
+
+def _limits(
+    df: DataFrame, columns: Sequence[str], limits: Mapping[str, str], by: Sequence[str]
+) -> DataFrame:
+    """Each group's ``<limit><i>``: a formula of the quartiles of column i."""
     quartiles = named_quantiles(stack_numbers(df, columns, by), [*by, "column_no"], _HINGES)
     wide = [
         f"max(IF(column_no = {i}, {formula}, NULL)) AS {name}{i}"
         for i in range(len(columns))
         for name, formula in limits.items()
     ]
-    return with_summary(filter_not_null(df, by), aggregate(quartiles, by, wide), by)
+    return aggregate(quartiles, by, wide)
 
 
 def _fences(tag: str, k: float, tolerance: float) -> dict[str, str]:
@@ -131,8 +177,11 @@ def _fences(tag: str, k: float, tolerance: float) -> dict[str, str]:
     }
 
 
+def _outside(tag: str, columns: Sequence[str]) -> list[str]:
+    # Spark takes NaN for the greatest number, but here it is a missing one.
+    values = [f"nanvl(double({quote(column)}), NULL)" for column in columns]
+    return [f"{value} < {tag}_low{i} OR {value} > {tag}_high{i}" for i, value in enumerate(values)]
+
+
 def _any_outside(tag: str, columns: Sequence[str]) -> str:
-    tests = [
-        f"{quote(c)} < {tag}_low{i} OR {quote(c)} > {tag}_high{i}" for i, c in enumerate(columns)
-    ]
-    return f"coalesce({' OR '.join(tests)}, false)"
+    return f"coalesce({' OR '.join(_outside(tag, columns))}, false)"

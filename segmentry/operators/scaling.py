@@ -37,6 +37,31 @@ class Scaler:
         return with_formulas(df, formulas)
 
 
+@dataclass(frozen=True)
+class GroupScaler:
+    """The table ``groups`` has a row per group: ``by``, and each column's [offset, span]."""
+
+    by: Sequence[str]
+    groups: DataFrame
+
+    @classmethod
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], by: Sequence[str], method: str = "minmax"
+    ) -> "GroupScaler":
+        """The ``minmax`` or ``standard`` scales of each of any number of groups."""
+        scale = {"minmax": _range_scale, "standard": standard_scale_measure}[method]
+        return cls(by, aggregate(df, by, [f"{scale(c)} AS {quote(c)}" for c in columns]))
+
+    def transform(self, df: DataFrame, suffix: str = "") -> DataFrame:
+        """Scale each row by its group's scales; a null or unseen group gives null."""
+        scales = {c: f"_scale{i}" for i, c in enumerate(self.groups.columns[len(self.by) :])}
+        joined = with_summary(df, self.groups.toDF(*self.by, *scales.values()), self.by)
+        formulas = {
+            c + suffix: f"({quote(c)} - {scale}[0]) / {scale}[1]" for c, scale in scales.items()
+        }
+        return with_formulas(joined, formulas).drop(*scales.values())
+
+
 def fit_minmax(df: DataFrame, columns: Sequence[str]) -> Scaler:
     """A scaler that maps each column's finite values to the range 0 to 1."""
     return _fit(df, columns, _range_scale)
@@ -72,13 +97,7 @@ def minmax_scale_by_group(
     suffix: str = "",
 ) -> DataFrame:
     """``minmax_scale`` with each group's own ranges, for any number of groups."""
-    scales = {column: f"_scale{i}" for i, column in enumerate(columns)}
-    measures = [f"{_range_scale(column)} AS {scale}" for column, scale in scales.items()]
-    joined = with_summary(df, aggregate(rows_to_fit(df, fit_on), by, measures), by)
-    formulas = {
-        c + suffix: f"({quote(c)} - {scale}[0]) / {scale}[1]" for c, scale in scales.items()
-    }
-    return with_formulas(joined, formulas).drop(*scales.values())
+    return GroupScaler.fit(rows_to_fit(df, fit_on), columns, by).transform(df, suffix)
 
 
 def standard_scale_measure(column: str, weight: str | None = None) -> str:

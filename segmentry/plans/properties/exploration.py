@@ -10,10 +10,13 @@ from segmentry.ml.cleaning import (
     ColumnPruner,
     GapFiller,
     GapFillerModel,
+    OutlierPruner,
+    OutlierPrunerModel,
     RowPruner,
     RowPrunerModel,
     Splitter,
 )
+from segmentry.ml.encoding import ColumnScaler
 from segmentry.ml.stage import Stage
 from segmentry.ml.storage import load_model, save_model, stage_of
 from segmentry.operators.columns import conform, drop_columns, numeric_columns, rename_columns
@@ -76,6 +79,9 @@ EXPLORATION_SCHEMA = """
 # Numbers that name or date a property rather than measure it.
 NOT_MEASURES = ["transaction_id", "parcelid", "regionidzip", "yearbuilt"]
 
+# The measures by which a sale is compared with its neighbourhood.
+SCREENED = [FLOOR_AREA, "lotsizesquarefeet", "taxvaluedollarcnt", "taxamount"]
+
 # The columns that a model takes as categories.
 CATEGORIES = [
     "propertycountylandusecode",
@@ -230,6 +236,35 @@ def county_scaled_train(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def screen_sales_by_zip(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    group: str = "regionidzip",
+    k: float = 6,
+) -> DataFrame:
+    """Judge and scale every sale, held out or not, by the train sales of its own zip code.
+
+    Each ``group`` learns its fences, and then its ranges from the train rows within them. Both are
+    stored as ``<group>_screening`` and applied from there. No sale is dropped: ``outlying`` names,
+    with commas, the measures in which it is extreme for its group.
+    """
+    snapshot = acquire_property_snapshot(spark, data_dir)
+    sales = stage(snapshot.select("transaction_id", group, *SCREENED))
+    stages = [
+        Splitter(key="transaction_id", seed=123),
+        OutlierPruner(columns=SCREENED, k=k, by=[group], fit_on=IS_TRAIN),
+        ColumnScaler(columns=SCREENED, by=[group], fit_on=IS_TRAIN),
+    ]
+    model_folder = f"{output_folder(spark, output_dir)}/{group}_screening"
+    save_model(spark, Pipeline(stages=stages).fit(sales), model_folder)
+    model = load_model(spark, model_folder)
+    screened = model.transform(sales, {stage_of(model, OutlierPrunerModel).mark_only: True})
+    outlying = "array_join(outlying, ',') AS outlying"
+    return screened.selectExpr("transaction_id", "split", group, outlying, *SCREENED)
+
+
 @job
 def prepare_exploration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration table as numbers only: categories coded and all scaled by the train rows."""

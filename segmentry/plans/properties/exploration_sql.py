@@ -106,6 +106,26 @@ SELECT transaction_id, county,
 FROM outlier_free t
 """
 
+_SCREENED = "calculatedfinishedsquarefeet lotsizesquarefeet taxvaluedollarcnt taxamount".split()
+_HINGES = f"{sql.quartile('{c}', 0.25)} AS {{c}}_q1, {sql.quartile('{c}', 0.75)} AS {{c}}_q3"
+_NAME_IF_OUTLYING = """IF({c} < {c}_q1 - 6 * ({c}_q3 - {c}_q1) - 1e-9
+    OR {c} > {c}_q3 + 6 * ({c}_q3 - {c}_q1) + 1e-9, '{c}', NULL)"""
+
+SCREEN_SALES_BY_ZIP = f"""{WITH_SALES}, drawn AS (
+    SELECT *, {sql.split_of("transaction_id")} AS own_split FROM snapshot
+), hinges AS (
+    SELECT regionidzip, {sql.each(_HINGES, _SCREENED)}
+    FROM drawn WHERE own_split = 'train' GROUP BY regionidzip
+), screened AS (
+    SELECT *, concat_ws(',', {sql.each(_NAME_IF_OUTLYING, _SCREENED)}) AS outlying,
+           IF(outlying = '' AND regionidzip IS NOT NULL, own_split, 'unused') AS split
+    FROM drawn LEFT JOIN hinges USING (regionidzip)
+)
+SELECT transaction_id, own_split AS split, regionidzip, outlying,
+       {sql.each(sql.scaled_by_train("PARTITION BY regionidzip", "t.{c}") + " AS {c}", _SCREENED)}
+FROM screened t
+"""
+
 PREPARE_EXPLORATION_MATRIX = f"""{WITH_EXPLORATION}, coded AS (
     SELECT * REPLACE ({sql.each(sql.code_among("explored") + " AS {c}", _CATEGORIES)})
     FROM exploration t

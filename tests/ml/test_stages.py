@@ -9,11 +9,19 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import SparseVector
 
-from segmentry.ml.cleaning import ColumnPruner, GapFiller, RowPruner, RowPrunerModel, Splitter
+from segmentry.ml.cleaning import (
+    ColumnPruner,
+    GapFiller,
+    OutlierPruner,
+    RowPruner,
+    RowPrunerModel,
+    Splitter,
+)
 from segmentry.ml.encoding import ColumnScaler, MatrixCoder, OrdinalCoder, RankCoder, SparseOneHot
 from segmentry.ml.storage import load_model, save_model, stage_of
+from segmentry.scratch import MAX_LOCAL_ROWS
 from tests.odd_tables import TEXTS
-from tests.support import assert_rows, column_of
+from tests.support import assert_rows, column_of, watching_driver
 
 
 @pytest.fixture
@@ -48,6 +56,52 @@ def test_new_rows_are_pruned_by_what_was_learned_and_not_by_their_own_gaps(table
     assert_rows(marked.select("id", "n_present", "is_kept"), [(0, 1, True), (1, 0, False)])
 
 
+@pytest.mark.usefixtures("any_size")
+def test_new_rows_are_judged_by_the_stored_fences_of_their_group(table, reloaded):
+    schema = "zip string, x int, `y.z` double"
+    known = [(name, i * step, i / 2) for name, step in {"a": 1, "b": 100}.items() for i in range(5)]
+    model = reloaded(OutlierPruner(columns=["x", "y.z"], k=1, by=["zip"]), table(schema, known))
+    outlying = {
+        ("a", 5, -0.5): [],
+        ("a", 6, -0.6): ["x", "y.z"],
+        ("b", 6, math.inf): ["y.z"],
+        ("b", -101, None): ["x"],
+        ("b", None, math.nan): [],
+        ("unseen", 999, 9.0): [],
+        (None, 999, 9.0): [],
+    }
+    new = table(schema, outlying)
+    marked = model.transform(new, {model.mark_only: True})
+    assert column_of(marked, "outlying") == list(outlying.values())
+    assert column_of(kept := model.transform(new), "id") == [0, 4, 5, 6]
+    assert kept.columns == new.columns
+
+
+def test_fences_of_a_whole_table_come_from_the_chosen_rows(table, reloaded):
+    rows = table("x int", [0, 1, 2, 3, 4, 5, 6, 600, 700, 800])
+    model = reloaded(OutlierPruner(columns=["x"], k=1, fit_on="id < 5"), rows)
+    assert column_of(model.transform(rows), "x") == [0, 1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize(("method", "scaled"), [("minmax", [2, 1]), ("standard", [3, 1])])
+def test_new_rows_are_scaled_by_the_stored_scales_of_their_group(table, reloaded, method, scaled):
+    known = table("zip int, x int", [(1, 2), (1, 6), (2, 9), (None, 1)])
+    model = reloaded(ColumnScaler(columns=["x"], method=method, by=["zip"], suffix="_z"), known)
+    new = table("zip int, x int", [(1, 10), (2, 10), (3, 10), (None, 10)])
+    assert column_of(model.transform(new), "x_z") == [*scaled, None, None]
+
+
+def test_fences_and_scales_of_many_groups_stay_off_the_driver(spark, reloaded):
+    n_groups = 3 * MAX_LOCAL_ROWS
+    values = "id div 6 + IF(id % 6 = 5, 1000, id % 6) AS x"
+    rows = spark.range(6 * n_groups).selectExpr("id", "id div 6 AS zip", values)
+    stages = [OutlierPruner(columns=["x"], by=["zip"]), ColumnScaler(columns=["x"], by=["zip"])]
+    with watching_driver() as fetched:
+        scaled = reloaded(Pipeline(stages=stages), rows).transform(rows)
+        assert scaled.count() == scaled.where("x = id % 6 / 4").count() == 5 * n_groups
+    assert max(fetched) <= MAX_LOCAL_ROWS + 1
+
+
 def test_fill_values_keep_their_types_in_storage(table, reloaded):
     schema = "x int, `y.z` double, day date, price decimal(20,2), big bigint, blank string"
     usual = date(2017, 1, 2), Decimal("0.10"), 2**63 - 1, None
@@ -62,7 +116,13 @@ def test_fill_values_keep_their_types_in_storage(table, reloaded):
 
 @pytest.mark.parametrize(
     "learner",
-    [GapFiller(mode=["gone"]), RankCoder(columns=["gone"]), ColumnScaler(columns=["gone"])],
+    [
+        GapFiller(mode=["gone"]),
+        RankCoder(columns=["gone"]),
+        ColumnScaler(columns=["gone"]),
+        ColumnScaler(columns=["gone"], by=["x"]),
+        OutlierPruner(columns=["gone"]),
+    ],
     ids=lambda learner: type(learner).__name__,
 )
 def test_an_absent_column_is_an_error_unless_it_may_be_skipped(table, learner):
