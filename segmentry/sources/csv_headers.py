@@ -122,7 +122,8 @@ def _layout(
     names = _column_names([name.strip() for name in given], row_id)
     own = {*map(str.lower, names)}
     keys = tuple(key for key in keys if key.lower() not in own)
-    return Layout(Shape(separator, len(names), header != line, keys), header, [*names, *keys], files)
+    shape = Shape(separator, len(names), header != line, keys)
+    return Layout(shape, header, [*names, *keys], files)
 
 
 def _column_names(header: Sequence[str], row_id: str) -> list[str]:
