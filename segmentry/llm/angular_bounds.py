@@ -35,12 +35,15 @@ class Cell:
 
 
 def score_bounds(
-    norm: float, angles: np.ndarray, other_norms: np.ndarray, other_angles: np.ndarray
+    norms: np.ndarray, angles: np.ndarray, other_norms: np.ndarray, other_angles: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Bounds on one vector's inner product with others, whose angles have a row per reference."""
-    own = angles[:, None]
+    """Bounds on the inner products of one vector, or each of several, with others.
+
+    The angles have an entry per reference on their first axis, and per other vector on their last.
+    """
+    own = angles[..., None]
     lowest, highest = np.cos(own + other_angles).max(axis=0), np.cos(own - other_angles).min(axis=0)
-    return _scores(lowest, highest, norm * other_norms)
+    return _scores(lowest, highest, np.multiply.outer(norms, other_norms))
 
 
 def norms_and_angles(vectors: np.ndarray, references: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -14,11 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.llm.angular_bounds import Cell, norms_and_angles, reference_directions, score_bounds
+from segmentry.llm.angular_bounds import Cell, norms_and_angles, reference_directions
+from segmentry.llm.score_tiles import Tile, padded
 from segmentry.operators.ordering import top_per_group
 from segmentry.scratch import stage
 from segmentry.session import shuffle_partitions
@@ -134,7 +134,7 @@ class _Index:
         dimensions = longest or 1
         draw = F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / 2**53
         sample = quantised.where(draw * n_rows < 2 * sample_rows).orderBy(draw).limit(sample_rows)
-        sampled = _matrix(sample.toArrow()["codes"].combine_chunks(), dimensions)
+        sampled = padded(sample.toArrow()["codes"].combine_chunks(), dimensions)
         references = reference_directions(sampled, n_references)
 
         schema = f"{quantised.schema.toDDL()}, norm double, angles array<float>, cell bigint"
@@ -174,58 +174,9 @@ class _Index:
         return top_per_group(hits, ["anchor", "window"], [F.desc("score"), "vec_id"], k, "rank")
 
 
-class Tile:
-    """Some stored rows of one cell, in memory."""
-
-    def __init__(self, rows: pa.RecordBatch, dimensions: int):
-        self._ids, self._norms = rows["vec_id"].to_numpy(), rows["norm"].to_numpy()
-        self._codes = _matrix(rows["codes"], dimensions).astype(np.int32)
-        self._angles = np.ascontiguousarray(_matrix(rows["angles"]).T)
-        self._reference = self._angles[:, 0].argmin()
-        labels = rows["label"].dictionary_encode()
-        self._label_names, self._labels = labels.dictionary, labels.indices.to_numpy()
-
-    def answer(self, requests: pa.RecordBatch, k: int, same_label: bool) -> pa.RecordBatch:
-        """The tile's ``k`` best rows in each window of each request."""
-        labels = pc.index_in(requests["label"], self._label_names).fill_null(-1).to_numpy()
-        codes = _matrix(requests["codes"], self._codes.shape[1])
-        angles = _matrix(requests["angles"])
-        plain = requests.select(["anchor", "vec_id", "norm", "lows", "highs"]).to_pydict().values()
-        hits = []
-        for i, (anchor, own_id, norm, lows, highs) in enumerate(zip(*plain, strict=True)):
-            is_eligible = ((self._labels == labels[i]) == same_label) & (self._ids != own_id)
-            rows = self.overlapping(np.flatnonzero(is_eligible), norm, angles[i], lows, highs)
-            ids, scores = self._ids[rows], self._scores(rows, codes[i], norm)
-            for window, (low, high) in enumerate(zip(lows, highs, strict=True)):
-                best = _best(np.flatnonzero((low <= scores) & (scores <= high)), scores, ids, k)
-                hits += [(anchor, window, ids[row], scores[row]) for row in best]
-        columns = np.array(hits, np.int64).reshape(-1, 4).T
-        return pa.record_batch(list(columns), ["anchor", "window", "vec_id", "score"])
-
-    def overlapping(
-        self, rows: np.ndarray, norm: float, angles: np.ndarray, lows: list[int], highs: list[int]
-    ) -> np.ndarray:
-        """Those ``rows`` that may score in a window, by the tile's reference and the anchor's."""
-        used = [self._reference, angles.argmin()]
-        stored = np.array([self._angles[reference][rows] for reference in used])
-        least, most = score_bounds(norm, angles[used], self._norms[rows], stored)
-        return rows[(np.maximum(least, np.c_[lows]) <= np.minimum(most, np.c_[highs])).any(axis=0)]
-
-    def _scores(self, rows: np.ndarray, codes: np.ndarray, norm: float) -> np.ndarray:
-        fits_32_bits = max(self._norms.max(), 1) * norm < 2**30
-        own = codes.astype(np.int32 if fits_32_bits else np.int64)
-        return np.einsum("ij,j->i", self._codes.take(rows, axis=0), own).astype(np.int64)
-
-
-def _best(rows: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    if len(rows) > k:
-        rows = rows[scores[rows] >= np.partition(scores[rows], -k)[-k]]
-    return rows[np.lexsort((ids[rows], -scores[rows]))[:k]]
-
-
 def _measure(references: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        norms, angles = norms_and_angles(_matrix(batch["codes"], references.shape[1]), references)
+        norms, angles = norms_and_angles(padded(batch["codes"], references.shape[1]), references)
         lists = pa.ListArray.from_arrays(range(0, angles.size + 1, len(references)), angles.ravel())
         columns = [*batch.columns, norms, lists, angles.argmin(axis=1)]
         yield pa.record_batch(columns, [*batch.schema.names, "norm", "angles", "cell"])
@@ -235,7 +186,7 @@ def _overlapping_cells(
     cells: Mapping[range, Cell], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        norms, angles = batch["norm"].to_numpy(), _matrix(batch["angles"])
+        norms, angles = batch["norm"].to_numpy(), padded(batch["angles"])
         owners = batch["lows"].value_parent_indices().to_numpy()
         lows, highs = (batch[end].flatten().to_numpy() for end in ("lows", "highs"))
         for tiles, cell in cells.items():
@@ -258,12 +209,3 @@ def _search_tile(
         if stored and n_stored < len(batch):
             tile = tile or Tile(pa.concat_batches(stored), dimensions)
             yield tile.answer(batch[n_stored:], k, same_label)
-
-
-def _matrix(lists: pa.Array, width: int | None = None) -> np.ndarray:
-    """Lists of numbers as the rows of a matrix, padded with zeros to ``width``."""
-    values, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-    is_given = np.arange(sizes.max() if width is None else width) < sizes[:, None]
-    matrix = np.zeros(is_given.shape, values.dtype)
-    matrix[is_given] = values
-    return matrix

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from segmentry.llm import jobs
 from segmentry.llm.angular_bounds import Cell, norms_and_angles, reference_directions, score_bounds
-from segmentry.llm.hard_negatives import Tile, mine_hard_negatives
+from segmentry.llm.hard_negatives import mine_hard_negatives
 from segmentry.llm.jobs_sql import EMBEDDING_NEGATIVES
+from segmentry.llm.score_tiles import Tile
 from segmentry.scratch import local_table
 from tests.support import assert_matches_sql, assert_rows
 
@@ -75,10 +76,36 @@ def test_the_bounds_spare_most_clustered_rows_their_scoring():
     stored = dict(vec_id=rows, label=rows, codes=[*vectors], norm=norms, angles=[*angles])
     tile, scores = Tile(pa.record_batch(stored), 16), vectors @ vectors[0]
     low, high = int(0.8 * scores.max()), int(scores.max())
-    scored = tile.overlapping(rows, norms[0], angles[0], [low], [high])
+    request = {name: column[:1] for name, column in stored.items()}
+    anchors = tile.anchors(pa.record_batch({**request, "lows": [[low]], "highs": [[high]]}))
+    scored = np.flatnonzero(tile.overlaps(anchors, rows))
     assert set(np.flatnonzero(scores >= low)) <= set(scored) and len(scored) < len(vectors) / 15
 
 
+@pytest.mark.parametrize("same_label", [False, True])
+@pytest.mark.parametrize("largest", [1, 700, 2**12, 2**23, 2**28])
+def test_a_tile_answers_uneven_windows_exactly_at_any_magnitude(monkeypatch, largest, same_label):
+    monkeypatch.setattr("segmentry.llm.score_tiles.BLOCK_ANCHORS", 7)
+    monkeypatch.setattr("segmentry.llm.score_tiles.BLOCK_ROWS", 45)
+    rng = np.random.default_rng(largest)
+    codes = rng.integers(-largest, largest + 1, (200, 12))
+    ids, labels, scores = rng.integers(0, 150, 200), rng.integers(0, 3, 200), codes @ codes.T
+    norms, angles = norms_and_angles(codes, reference_directions(codes, 4))
+    ends = [rng.choice(own, (2, 1 + anchor % 4)) for anchor, own in enumerate(scores)]
+    stored = dict(vec_id=ids, label=labels, codes=[*codes], norm=norms, angles=[*angles])
+    asked = dict(anchor=range(200), lows=[own[0] for own in ends], highs=[own[1] for own in ends])
+    found = Tile(pa.record_batch(stored), 12).answer(pa.record_batch(stored | asked), 3, same_label)
+
+    expected = []
+    for anchor, own in enumerate(scores):
+        is_eligible = ((labels == labels[anchor]) == same_label) & (ids != ids[anchor])
+        ranked = sorted(zip(-own[is_eligible], ids[is_eligible], strict=True))
+        for window, (low, high) in enumerate(ends[anchor].T):
+            inside = [(anchor, window, i, -score) for score, i in ranked if low <= -score <= high]
+            expected += inside[:3]
+    assert sorted(zip(*found.to_pydict().values(), strict=True)) == sorted(expected)
+
+
 @pytest.mark.parametrize("scale", [4, 256, 2**24])
 def test_clustered_vectors_match_brute_force(spark, monkeypatch, scale):
     monkeypatch.setattr("segmentry.llm.hard_negatives.TILE_COMPONENTS", 16 * 60)
