@@ -5,7 +5,7 @@ import csv
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import count
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from segmentry.scratch import hold
 from segmentry.sources.files import literal_path, path_depth
-from segmentry.sources.listing import arrow_location, folder_keys, list_files
+from segmentry.sources.listing import arrow_location, folder_values, list_files
 
 # Sending the code with the task lets it run on executors that lack this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,16 +34,23 @@ class Shape(NamedTuple):
     separator: str
     width: int
     ends_in_return: bool
-    folder_keys: tuple[str, ...]
 
 
 class Layout(NamedTuple):
-    """Files of one shape and header. ``names`` are those of their fields, then of their folders."""
+    """Files of one header, each with the values that its folders give.
+
+    ``names`` are those of the fields, and then those of the folders' values.
+    """
 
     shape: Shape
     header: str
     names: list[str]
-    files: list[str]
+    files: dict[str, list[str | None]]
+
+    @property
+    def has_folder_values(self) -> bool:
+        """Whether any column comes from the names of folders."""
+        return len(self.names) > self.shape.width
 
 
 def find_layouts(spark: SparkSession, path: str, separators: str, row_id: str) -> list[Layout]:
@@ -51,12 +58,13 @@ def find_layouts(spark: SparkSession, path: str, separators: str, row_id: str) -
 
     Only file names are collected, which Spark's own listing has brought to the driver already.
     """
-    depth, alike = path_depth(spark, path), defaultdict(list)
+    depth, alike = path_depth(spark, path), defaultdict(dict)
     by_header = file_headers(spark, path).groupBy("header").agg(F.collect_list("file"))
     for line, files in by_header.collect():
         for file in sorted(files):
-            alike[line, folder_keys(file, depth)].append(file)
-    return [_layout(*kind, files, separators, row_id) for kind, files in sorted(alike.items())]
+            values = folder_values(file, depth)
+            alike[line, *values][file] = values
+    return [_layout(kind[0], alike[kind], separators, row_id) for kind in sorted(alike)]
 
 
 def file_headers(spark: SparkSession, path: str) -> DataFrame:
@@ -109,21 +117,19 @@ def _skim_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
     return firsts.select("file", F.regexp_extract("line", r"^[^\r]*\r?", 0).alias("header"))
 
 
-def _layout(
-    line: str, keys: tuple[str, ...], files: list[str], separators: str, row_id: str
-) -> Layout:
+def _layout(line: str, files: Mapping[str, Mapping], separators: str, row_id: str) -> Layout:
     header = line.removesuffix("\r")
     unquoted = re.sub('"[^"]*"', "", header)
     separator = next((mark for mark in separators if mark in unquoted), separators[0])
     try:
         (given,) = csv.reader([header], delimiter=separator, strict=True)
     except csv.Error as error:
-        raise ValueError(f"The header of {files[0]} is not one whole line of CSV") from error
+        raise ValueError(f"The header of {min(files)} is not one whole line of CSV") from error
     names = _column_names([name.strip() for name in given], row_id)
     own = {*map(str.lower, names)}
-    keys = tuple(key for key in keys if key.lower() not in own)
-    shape = Shape(separator, len(names), header != line, keys)
-    return Layout(shape, header, [*names, *keys], files)
+    keys = [key for key in files[min(files)] if key.lower() not in own]
+    values = {file: [found[key] for key in keys] for file, found in files.items()}
+    return Layout(Shape(separator, len(names), header != line), header, [*names, *keys], values)
 
 
 def _column_names(header: Sequence[str], row_id: str) -> list[str]:

@@ -22,7 +22,7 @@ from segmentry.scratch import hold, local_table
 from segmentry.sources.files import path_depth, read_tail
 from segmentry.sources.listing import (
     arrow_location,
-    folder_keys,
+    folder_values,
     folders_below,
     input_files,
     list_files,
@@ -78,14 +78,13 @@ def check_files(spark: SparkSession, location: str, schema: StructType) -> DataF
 
 def first_fault(table: DataFrame, location: str) -> str | None:
     """What is wrong with the first file that its Parquet table misreads or skips, and its name."""
-    spark, files = table.sparkSession, input_files(table)
-    depth = path_depth(spark, location)
-    is_one_file = len(files) == 1 and not folders_below(files[0], depth - 1)
+    spark, files, partitions = table.sparkSession, table._jdf.inputFiles(), set()
+    is_one_file = len(files) == 1 and unquote(files[0]).endswith(location)
     if not is_one_file:
-        files = input_files(list_files(spark, location))
-    if skipped := _skipped(files, depth):
-        return f"has a file in a place where it would not be read (see {unquote(skipped[0])})"
-    partitions = {key.lower() for file in files[:1] for key in folder_keys(file, depth)}
+        files, depth = input_files(list_files(spark, location)), path_depth(spark, location)
+        if skipped := _skipped(files, depth):
+            return f"has a file in a place where it would not be read (see {unquote(skipped[0])})"
+        partitions = {key.lower() for file in files[:1] for key in folder_values(file, depth)}
     declared = _types_of(field for field in table.schema if field.name.lower() not in partitions)
 
     if len(files) <= MAX_FILES_WITHOUT_JOB:
@@ -99,7 +98,7 @@ def first_fault(table: DataFrame, location: str) -> str | None:
 
 def _skipped(files: list[str], depth: int) -> list[str]:
     """Spark reads only ``key=value`` subfolders if there are any, and else no subfolder at all."""
-    unpartitioned = [file for file in files if not folder_keys(file, depth)]
+    unpartitioned = [file for file in files if not folder_values(file, depth)]
     if len(unpartitioned) < len(files):
         return unpartitioned
     return [file for file in files if folders_below(file, depth)]

@@ -13,6 +13,9 @@ from segmentry.session import shuffle_partitions
 # Sending the code with the task lets it run on executors that lack this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What a partitioned table has in a folder's name in place of a null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """The URI of every ``file`` under a location, at any depth, but for hidden and empty ones."""
@@ -33,9 +36,10 @@ def folders_below(file: str, depth: int) -> list[str]:
     return [unquote(name) for name in urlsplit(file).path.split("/")[1 + depth : -1]]
 
 
-def folder_keys(file: str, depth: int) -> tuple[str, ...]:
+def folder_values(file: str, depth: int) -> dict[str, str | None]:
     """The columns that a file's folders hold for all its rows, by names like ``key=value``."""
-    return tuple(name.partition("=")[0] for name in folders_below(file, depth) if "=" in name)
+    pairs = [name.split("=", 1) for name in folders_below(file, depth) if "=" in name]
+    return {unquote(key): None if value == _NULL_FOLDER else unquote(value) for key, value in pairs}
 
 
 def arrow_location(file: str) -> tuple[FileSystem, str]:

@@ -137,7 +137,9 @@ def test_long_headers_and_those_that_only_spark_unpacks_are_found(spark, folder)
     assert {row.header for row in file_headers(spark, files).collect()} == {wide + "\r", "y,x"}
 
 
-def test_files_at_any_depth_are_read_and_folders_give_columns(spark, folder):
+@pytest.mark.parametrize("most_files", [2, 5000])
+def test_subfolders_are_read_and_give_columns(spark, folder, monkeypatch, most_files):
+    monkeypatch.setattr("segmentry.sources.csv.MAX_FILES_PER_MIXED_SCAN", most_files)
     files = {
         "top.csv": "x\n1\n",
         "late/again/a.csv": "x\n2\n",
