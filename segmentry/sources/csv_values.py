@@ -14,8 +14,6 @@ _DAY = r"\d{4}-\d\d?-\d\d?"
 
 # The form that a value must have in a column of these declared types.
 _DECLARED_FORMS = {
-    "float": _FRACTION,
-    "double": _FRACTION,
     "date": rf"{_DAY}([ T]00:00(:00(\.0+)?)?)?",
     "timestamp": rf"{_DAY}([ T].*)?",
     "timestamp_ntz": rf"{_DAY}([ T][\d:.]*)?",
@@ -39,11 +37,15 @@ def parsed(field: str, kind: DataType) -> str:
     A whole number may end in ``.0``, as data frame tools write it in a column with gaps.
     """
     name = kind.simpleString()
-    cast = f"try_cast({field} AS {name})"
     if isinstance(kind, IntegralType):
         without_zeros = f"regexp_replace({field}, {text(r'\.0*\s*\z')}, '')"
-        return f"coalesce({cast}, try_cast({without_zeros} AS {name}))"
-    form = _DECLARED_FORMS.get(name)
+        # A cast that fails costs the JVM an exception, so the zeros go before it is tried.
+        return f"try_cast(IF(contains({field}, '.'), {without_zeros}, {field}) AS {name})"
+    cast, form = f"try_cast({field} AS {name})", _DECLARED_FORMS.get(name)
+    if name in ("float", "double"):
+        # Only Java's type suffixes and hexadecimals need the pattern, which costs more than a cast.
+        is_suspect = " OR ".join(f"contains({field}, '{letter}')" for letter in "dDfFxX")
+        return f"IF(({is_suspect}) AND NOT {_has_form(field, _FRACTION)}, NULL, {cast})"
     if isinstance(kind, DecimalType):
         form = rf"[-+]?\d*(\.\d{{0,{kind.scale}}}0*)?"
     return f"IF({_has_form(field, form)}, {cast}, NULL)" if form else cast
