@@ -65,6 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--schema", required=True, help="a source table's name, or 'id bigint, ...'")
     load.add_argument("--null", nargs="*", default=NULL_MARKERS, help="CSV's missing-value markers")
     load.add_argument("--set-aside", action="store_true", help="store faulty CSV rows apart")
+    load.add_argument("--legacy-encoding", help="of CSV text that is not UTF-8, as windows-1252")
+    pairs = {"nargs": 2, "action": "append", "default": []}
+    load.add_argument("--alias", metavar=("THEIRS", "OURS"), help="a CSV column's names", **pairs)
 
     run = commands.add_parser("run", parents=[data, output], help="run a job and store its result")
     run.add_argument("job", choices=all_jobs(), metavar="job")
@@ -85,12 +88,14 @@ def _import_table(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
     schema, folder = SCHEMAS.get(options.schema, options.schema), options.output
+    extracts = options.files, folder, schema, options.null, options.name
+    dialect = {"aliases": dict(options.alias), "legacy_encoding": options.legacy_encoding}
     if options.format == "csv" and options.set_aside:
-        sifted = sift_extracts(spark, options.files, folder, schema, options.null, options.name)
+        sifted = sift_extracts(spark, *extracts, **dialect)
         print(sifted.rejected_rows.count(), "rows were set aside")
         sifted.rejected_rows.select("fault.*").show(truncate=100)
     elif options.format == "csv":
-        import_extracts(spark, options.files, folder, schema, options.null, options.name)
+        import_extracts(spark, *extracts, **dialect)
     else:
         intake = load_deliveries(spark, options.files, schema, folder, options.name)
         intake.refused_files.select("file", "fault").show(truncate=False)

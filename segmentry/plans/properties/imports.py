@@ -1,7 +1,7 @@
 """Taking in the property tables from files that others have delivered."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,21 @@ EXTRACT_SCHEMA = """
 # How the senders of extracts write a missing value.
 EXTRACT_NULL_MARKERS = ("", "NA", "NaN", "N/A", "null")
 
+# What the assessors' older systems call the columns of an extract, and how they encode its text.
+ASSESSOR_NAMES = {
+    "Record No.": "id",
+    "Nº": "id",
+    "Bedrooms": "bedroomcnt",
+    "Recámaras": "bedroomcnt",
+    "Bathrooms": "bathroomcnt",
+    "Baños": "bathroomcnt",
+    "Year built": "yearbuilt",
+    "Año": "yearbuilt",
+    "Zoning": "propertyzoningdesc",
+    "Zonificación": "propertyzoningdesc",
+}
+ASSESSOR_ENCODING = "windows-1252"
+
 # The name of the daily delivery to which a transaction belongs.
 DELIVERY_OF_TRANSACTION = "coalesce(string(transactiondate), 'undated')"
 
@@ -42,15 +57,23 @@ def import_extracts(
     schema: str = EXTRACT_SCHEMA,
     null_markers: Sequence[str] = EXTRACT_NULL_MARKERS,
     name: str = "property_extracts",
+    **dialect: Any,
 ) -> DataFrame:
     """Store a folder of CSV extracts, whatever columns each has, as one typed table.
 
     Each row keeps its ``file_header``, which tells a column that its file lacked from a gap.
+    ``dialect`` takes further options of ``read_csv``, such as ``aliases``.
     """
-    rows = read_csv(spark, location, schema, null_markers=null_markers, **_AS_EXTRACTS)
+    rows = read_csv(spark, location, schema, null_markers=null_markers, **_AS_EXTRACTS | dialect)
     return write_table(rows, output_dir, name)
 
 
+def import_assessor_extracts(spark: SparkSession, location: str, output_dir: str) -> DataFrame:
+    """Store the extracts of older systems, with their own names and encodings, as one table."""
+    dialect = {"aliases": ASSESSOR_NAMES, "legacy_encoding": ASSESSOR_ENCODING}
+    return import_extracts(spark, location, output_dir, name="assessor_extracts", **dialect)
+
+
 def sift_extracts(
     spark: SparkSession,
     location: str,
@@ -58,13 +81,14 @@ def sift_extracts(
     schema: str = EXTRACT_SCHEMA,
     null_markers: Sequence[str] = EXTRACT_NULL_MARKERS,
     name: str = "property_extracts",
+    **dialect: Any,
 ) -> Sifted:
     """``import_extracts`` that sets faulty rows aside, so that one of them cannot stop a long load.
 
     They are stored as ``<name>_rejected_rows``, with the values that did fit and the ``fault`` of
     ``read_csv``, which holds all other text. The files are parsed once.
     """
-    options = {**_AS_EXTRACTS, "null_markers": null_markers, "fault_column": "fault"}
+    options = {**_AS_EXTRACTS, **dialect, "null_markers": null_markers, "fault_column": "fault"}
     marked = stage(read_csv(spark, location, schema, **options))
     stored = concurrently(
         spark,

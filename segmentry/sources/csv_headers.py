@@ -6,6 +6,7 @@ import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -22,18 +23,29 @@ from segmentry.sources.listing import arrow_location, folder_values, list_files
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _USUAL_HEADER_BYTES = 1 << 12
-_FIRST_LINE = re.compile(rb"(?:[ \t]*[\r\n])*+(?P<line>[^\r\n]*)(?P<end>[\r\n]?)")
+_FIRST_LINE = re.compile(r"(?:[ \t]*[\r\n])*+(?P<line>[^\r\n]*)(?P<end>[\r\n]?)")
+_HEADERS = "file string, header string, encoding string"
 
 # The endings of compressed files that Spark unpacks and Arrow does not.
 _ONLY_SPARK_UNPACKS = (".deflate", ".gzip", ".lz4", ".snappy", ".zstd")
 
 
+class Conventions(NamedTuple):
+    """How headers are written, in the terms of ``csv.read_csv``."""
+
+    separators: str
+    row_id: str
+    aliases: Mapping[str, str]
+    legacy_encoding: str | None
+
+
 class Shape(NamedTuple):
     """All that a parser must know of a file. Files of one shape can share a scan."""
 
     separator: str
     width: int
     ends_in_return: bool
+    header_encoding: str
 
 
 class Layout(NamedTuple):
@@ -53,58 +65,79 @@ class Layout(NamedTuple):
         return len(self.names) > self.shape.width
 
 
-def find_layouts(spark: SparkSession, path: str, separators: str, row_id: str) -> list[Layout]:
+def find_layouts(spark: SparkSession, path: str, conventions: Conventions) -> list[Layout]:
     """The layouts of all files under a path, in a fixed order.
 
     Only file names are collected, which Spark's own listing has brought to the driver already.
     """
     depth, alike = path_depth(spark, path), defaultdict(dict)
-    by_header = file_headers(spark, path).groupBy("header").agg(F.collect_list("file"))
-    for line, files in by_header.collect():
+    headers = file_headers(spark, path, conventions.legacy_encoding)
+    by_header = headers.groupBy("header", "encoding").agg(F.collect_list("file"))
+    for line, encoding, files in by_header.collect():
         for file in sorted(files):
             values = folder_values(file, depth)
-            alike[line, *values][file] = values
-    return [_layout(kind[0], alike[kind], separators, row_id) for kind in sorted(alike)]
+            alike[line, encoding, *values][file] = values
+    return [_layout(*kind[:2], alike[kind], conventions) for kind in sorted(alike)]
 
 
-def file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``file`` with its ``header``: the first line that is not blank, with any final CR.
+def file_headers(spark: SparkSession, path: str, legacy_encoding: str | None = None) -> DataFrame:
+    """Each ``file`` with its ``header`` and the ``encoding`` in which that is written.
 
-    Files that Arrow cannot reach or unpack are skimmed by Spark, at the cost of a pass over them.
+    The header is the first line that is not blank, with any final CR. Files that Arrow cannot reach
+    or unpack are skimmed by Spark, at the cost of a pass over them.
     """
-    opened = hold(list_files(spark, path).mapInArrow(_read_headers, "file string, header string"))
-    found = opened.where("header != ''")
-    unreached = [literal_path(row.file) for row in opened.where("header IS NULL").collect()]
-    return found.union(_skim_headers(spark, unreached)) if unreached else found
-
-
-def _read_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    task = partial(_read_headers, legacy_encoding)
+    opened = hold(list_files(spark, path).mapInArrow(task, _HEADERS))
+    if unreached := [literal_path(row.file) for row in opened.where("header IS NULL").collect()]:
+        opened = opened.union(_skim_openings(spark, unreached).mapInArrow(task, _HEADERS))
+    return opened.where("header != ''")
+
+
+def _read_headers(
+    legacy_encoding: str | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A blank file has an empty header, and one that cannot be read from here has none."""
+
+    def read(file: str, opening: bytes | None = None) -> dict[str, str]:
+        try:
+            with _open(file) if opening is None else pa.BufferReader(opening) as stream:
+                header, encoding = _header(stream, legacy_encoding)
+        except (OSError, pa.ArrowException):
+            return {"file": file}
+        return {"file": file, "header": header, "encoding": encoding}
+
+    schema = pa.schema(dict.fromkeys(_HEADERS.split()[::2], pa.string()))
     for batch in batches:
-        headers = pa.array(map(_read_header, batch["file"].to_pylist()), pa.string())
-        yield batch.append_column("header", headers)
+        yield pa.RecordBatch.from_pylist([read(**row) for row in batch.to_pylist()], schema)
 
 
-def _read_header(file: str) -> str | None:
-    """Empty for a blank file, and None for one that cannot be read from here."""
+def _open(file: str) -> pa.NativeFile:
     if file.endswith(_ONLY_SPARK_UNPACKS):
-        return None
-    try:
-        file_system, path = arrow_location(file)
-        with file_system.open_input_stream(path) as stream:
-            return _first_line(stream)
-    except (OSError, pa.ArrowException):
-        return None
+        raise OSError(f"Arrow cannot unpack {file}")
+    file_system, path = arrow_location(file)
+    return file_system.open_input_stream(path)
 
 
-def _first_line(stream: pa.NativeFile) -> str:
+def _header(stream: pa.NativeFile, legacy_encoding: str | None) -> tuple[str, str]:
     opening = stream.read(_USUAL_HEADER_BYTES).removeprefix(codecs.BOM_UTF8)
-    while not (found := _FIRST_LINE.match(opening))["end"] and (more := stream.read(len(opening))):
-        opening += more
-    line = found["line"] + found["end"].removesuffix(b"\n")
-    return line.decode(errors="replace") if line.strip() else ""
+    if opening.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return _first_line(opening, stream, "utf-16"), "utf-16"
+    line = _first_line(opening, stream, "latin-1").encode("latin-1")
+    try:
+        return line.decode(), "utf-8"
+    except UnicodeDecodeError:
+        encoding = legacy_encoding or "utf-8"
+        return line.decode(encoding, "replace"), encoding
+
 
+def _first_line(opening: bytes, rest: pa.NativeFile, encoding: str) -> str:
+    found = _FIRST_LINE.match(opening.decode(encoding, "ignore"))
+    if not found["end"] and (more := rest.read(len(opening))):
+        return _first_line(opening + more, rest, encoding)
+    return found["line"] + found["end"].removesuffix("\n") if found["line"].strip() else ""
 
-def _skim_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
+
+def _skim_openings(spark: SparkSession, paths: list[str]) -> DataFrame:
     numbered = (
         spark.read.text(paths, lineSep="\n")
         .where(r"_metadata.file_block_start = 0 AND value RLIKE '\\S'")
@@ -114,22 +147,32 @@ def _skim_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
     firsts = numbered.groupBy("file_path").agg(
         F.collect_set("file_path")[0].alias("file"), F.min_by("value", "place").alias("line")
     )
-    return firsts.select("file", F.regexp_extract("line", r"^[^\r]*\r?", 0).alias("header"))
+    return firsts.selectExpr("file", "binary(line) AS opening")
 
 
-def _layout(line: str, files: Mapping[str, Mapping], separators: str, row_id: str) -> Layout:
-    header = line.removesuffix("\r")
+def _layout(
+    line: str, encoding: str, files: Mapping[str, Mapping], conventions: Conventions
+) -> Layout:
+    header, separators = line.removesuffix("\r"), conventions.separators
+    if "\N{REPLACEMENT CHARACTER}" in header:
+        raise ValueError(f"The header of {min(files)} is not {encoding}; give its legacy_encoding")
     unquoted = re.sub('"[^"]*"', "", header)
     separator = next((mark for mark in separators if mark in unquoted), separators[0])
     try:
         (given,) = csv.reader([header], delimiter=separator, strict=True)
     except csv.Error as error:
         raise ValueError(f"The header of {min(files)} is not one whole line of CSV") from error
-    names = _column_names([name.strip() for name in given], row_id)
-    own = {*map(str.lower, names)}
-    keys = [key for key in files[min(files)] if key.lower() not in own]
+
+    aliases = {alias.strip().lower(): name for alias, name in conventions.aliases.items()}
+    spelled = _column_names([name.strip() for name in given], conventions.row_id)
+    names = [aliases.get(name.lower(), name) for name in spelled]
+    if len(own := {*map(str.lower, names)}) < len(names):
+        raise ValueError(f"{min(files)} has a column under two of its names: {spelled}")
+    keys = {key: aliases.get(key.lower(), key) for key in files[min(files)]}
+    keys = {key: name for key, name in keys.items() if name.lower() not in own}
     values = {file: [found[key] for key in keys] for file, found in files.items()}
-    return Layout(Shape(separator, len(names), header != line), header, [*names, *keys], values)
+    shape = Shape(separator, len(names), header != line, encoding)
+    return Layout(shape, header, [*names, *keys.values()], values)
 
 
 def _column_names(header: Sequence[str], row_id: str) -> list[str]:

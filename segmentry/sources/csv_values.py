@@ -1,13 +1,18 @@
-"""Typing the text of CSV fields without changing what it says.
+"""Decoding and typing the text of CSV fields without changing what it says.
 
-Spark's own casts are lenient: ``4f`` is a double, ``2017`` a date, and decimals are rounded. Here a
-value must also have the form of its type.
+Spark's own reader replaces bytes that are not UTF-8, and its casts are lenient: ``4f`` is a double,
+``2017`` a date, and decimals are rounded. Here a value must also have the form of its type.
 """
 
+import codecs
+
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from segmentry.functions.sql_text import text
 
+# Text read in this encoding has one character for each byte, so nothing is lost.
+BYTEWISE = "ISO-8859-1"
+
 _WHOLE = r"[-+]?\d+"
 _FRACTION = r"[-+]?((\d+(\.\d*)?|\.\d+)(e[-+]?\d+)?|inf|infinity|nan)"
 _DAY = r"\d{4}-\d\d?-\d\d?"
@@ -31,12 +36,31 @@ _INFERRED_FORMS = {
 }
 
 
+def decoded(field: str, legacy_encoding: str | None) -> str:
+    """SQL for the text of a field that was read ``BYTEWISE``: UTF-8 if it is, else the legacy one.
+
+    Without a legacy encoding, other bytes stay as they are, for ``parsed`` to refuse.
+    """
+    recoded = f"string(encode({field}, '{BYTEWISE}'))"
+    if legacy_encoding:
+        as_read, as_meant = (text(_upper_half(name)) for name in (BYTEWISE, legacy_encoding))
+        recoded = f"nvl(try_validate_utf8({recoded}), translate({field}, {as_read}, {as_meant}))"
+    return f"IF(length({field}) < octet_length({field}), {recoded}, {field})"
+
+
+def printable(field: str) -> str:
+    """SQL for a ``decoded`` text as a report shows it: byte by byte if it is not UTF-8."""
+    return f"coalesce(try_validate_utf8({field}), decode(binary({field}), '{BYTEWISE}'))"
+
+
 def parsed(field: str, kind: DataType) -> str:
     """SQL for the value that a field's text spells, or null if it is none of that type.
 
     A whole number may end in ``.0``, as data frame tools write it in a column with gaps.
     """
     name = kind.simpleString()
+    if name == "string":
+        return f"try_validate_utf8({field})"
     if isinstance(kind, IntegralType):
         without_zeros = f"regexp_replace({field}, {text(r'\.0*\s*\z')}, '')"
         # A cast that fails costs the JVM an exception, so the zeros go before it is tried.
@@ -61,5 +85,15 @@ def narrowest_type(field: str) -> str:
     return f"CASE {' '.join(choices)} ELSE 'string' END"
 
 
+def _upper_half(encoding: str) -> str:
+    """The characters of the bytes from 128. One that has none keeps its number, as in Windows."""
+    decoder, lower = codecs.getincrementaldecoder(encoding), [*map(chr, range(128))]
+    letters = [decoder("replace").decode(bytes([byte])) for byte in range(256)]
+    if not all(letters) or letters[:128] != lower:
+        raise ValueError(f"{encoding} is no single-byte extension of ASCII")
+    upper = enumerate(letters[128:], 128)
+    return "".join(letter.replace("\N{REPLACEMENT CHARACTER}", chr(byte)) for byte, letter in upper)
+
+
 def _has_form(field: str, form: str) -> str:
     return f"{field} RLIKE {text(rf'(?i)\A\s*({form})\s*\z')}"
