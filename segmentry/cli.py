@@ -16,7 +16,7 @@ from segmentry.plans.properties.imports import import_extracts, sift_extracts
 from segmentry.session import build_session
 from segmentry.sources.csv import NULL_MARKERS
 from segmentry.sources.database import import_table
-from segmentry.sources.deliveries import load_deliveries
+from segmentry.sources.deliveries import Rule, load_deliveries
 from segmentry.sources.parquet import write_table
 from segmentry.sources.tables import SCHEMAS
 from segmentry.sources.versions import current_version
@@ -28,7 +28,10 @@ STREAMS = ["latest-transactions", "monthly-errors", "snapshot", "customer-segmen
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "load" and options.format == "csv" and options.rule:
+        parser.error("--rule applies only to Parquet deliveries")
     if options.command == "list":
         jobs = sorted(all_jobs().items())
         print("\n".join(f"{name:34}{job.__doc__.splitlines()[0]}" for name, job in jobs))
@@ -68,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--legacy-encoding", help="of CSV text that is not UTF-8, as windows-1252")
     pairs = {"nargs": 2, "action": "append", "default": []}
     load.add_argument("--alias", metavar=("THEIRS", "OURS"), help="a CSV column's names", **pairs)
+    load.add_argument("--rule", metavar=("COLUMN", "SQL"), help="that Parquet rows obey", **pairs)
 
     run = commands.add_parser("run", parents=[data, output], help="run a job and store its result")
     run.add_argument("job", choices=all_jobs(), metavar="job")
@@ -97,7 +101,8 @@ def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.format == "csv":
         import_extracts(spark, *extracts, **dialect)
     else:
-        intake = load_deliveries(spark, options.files, schema, folder, options.name)
+        rules = [Rule(*given) for given in options.rule]
+        intake = load_deliveries(spark, options.files, schema, folder, options.name, rules)
         intake.refused_files.select("file", "fault").show(truncate=False)
     print("Stored in", current_version(spark, f"{folder}/{options.name}").path)
 

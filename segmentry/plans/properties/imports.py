@@ -10,7 +10,7 @@ from segmentry.operators.aggregates import aggregate
 from segmentry.scratch import stage
 from segmentry.session import concurrently
 from segmentry.sources.csv import read_csv
-from segmentry.sources.deliveries import load_deliveries
+from segmentry.sources.deliveries import Rule, load_deliveries
 from segmentry.sources.parquet import write_table
 from segmentry.sources.tables import SCHEMAS
 
@@ -39,6 +39,16 @@ ASSESSOR_ENCODING = "windows-1252"
 # The name of the daily delivery to which a transaction belongs.
 DELIVERY_OF_TRANSACTION = "coalesce(string(transactiondate), 'undated')"
 
+# The name of the district's delivery to which a property belongs.
+DELIVERY_OF_PROPERTY = "coalesce(string(regionidzip), 'unplaced')"
+
+# What every row of the tax roll must obey for its district's delivery to be loaded.
+ROLL_RULES = (
+    Rule("parcelid", "parcelid IS NOT NULL"),
+    Rule("fips", "fips IN (6037, 6059, 6111)"),
+    Rule("regionidzip", "regionidzip BETWEEN 0 AND 99999"),
+)
+
 # Extracts may have any of the columns, and line breaks inside their texts.
 _AS_EXTRACTS = {"multi_line": True, "exact_columns": False, "header_column": "file_header"}
 
@@ -121,3 +131,16 @@ def load_daily_feed(spark: SparkSession, location: str, output_dir: str) -> Data
     days = intake.rows.withColumn("delivery", F.expr(DELIVERY_OF_TRANSACTION))
     loaded = aggregate(days, ["delivery"], ["count(*) n_loaded", "count(logerror) n_with_logerror"])
     return intake.deliveries.drop("n_files").join(loaded, "delivery", "left").fillna(0)
+
+
+def load_district_rolls(spark: SparkSession, location: str, output_dir: str) -> DataFrame:
+    """Store the deliveries of the tax roll, one per zip code, that obey all ``ROLL_RULES``.
+
+    ``n_rows`` is what a delivery's files hold, and ``n_loaded`` what the stored table has of it.
+    """
+    schema = SCHEMAS["properties_2017"]
+    intake = load_deliveries(spark, location, schema, output_dir, "tax_roll", ROLL_RULES)
+    districts = intake.rows.withColumn("delivery", F.expr(DELIVERY_OF_PROPERTY))
+    loaded = aggregate(districts, ["delivery"], ["count(*) AS n_loaded"])
+    verdicts = intake.deliveries.select("delivery", "status", "n_rows")
+    return verdicts.join(loaded, "delivery", "left").fillna(0)

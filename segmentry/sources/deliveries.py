@@ -1,16 +1,27 @@
 """Loading delivered Parquet files, each delivery whole or not at all."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from segmentry.functions.sql_text import quote, text
 from segmentry.scratch import hold, local_table
 from segmentry.sources.files import literal_path, path_depth
 from segmentry.sources.footers import check_files
 from segmentry.sources.parquet import write_table
 
+_FINDINGS = ["status", "bad_column", "fault"]
+
+
+class Rule(NamedTuple):
+    """A SQL condition on a column's rows. As with SQL's CHECK, only false breaks it, not null."""
+
+    column: str
+    condition: str
+
 
 class Intake(NamedTuple):
     """The stored rows of the sound deliveries, a row per delivery, and a row per refused file."""
@@ -21,26 +32,52 @@ class Intake(NamedTuple):
 
 
 def load_deliveries(
-    spark: SparkSession, location: str, schema: StructType | str, folder: str, name: str
+    spark: SparkSession,
+    location: str,
+    schema: StructType | str,
+    folder: str,
+    name: str,
+    rules: Sequence[Rule] = (),
 ) -> Intake:
     """Store the sound deliveries as the table ``name``, and list the others' faulty files.
 
     A delivery is a file or a folder of files directly under ``location``, and is named after it,
-    without any leading ``key=``. It is sound if ``check_files`` finds no fault in any of its files.
+    without any leading ``key=``. It is sound if ``check_files`` finds no fault in any of its files,
+    and no row breaks a ``NOT NULL`` of the schema or one of the ``rules``, which gives its file the
+    status ``broken_rule``. Rows are tested only in deliveries whose footers are all in order.
+
     ``deliveries`` gives each ``delivery`` its ``n_files`` and ``n_rows``, and the ``status`` and
     ``bad_column`` of its alphabetically first fault. The table has exactly the declared columns.
-    The faulty files are stored as ``<name>_refused_files``. No row of a refused delivery is read.
+    The faulty files are stored as ``<name>_refused_files``.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    below_location = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{1,{path_depth(spark, location) + 1}}}"
-    last_name = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"
-    files = (
-        check_files(spark, location, schema)
-        .withColumn("path", F.regexp_extract("file", below_location, 0))
-        .withColumn("delivery", F.expr(f"regexp_replace({last_name}, '^[^=]*=', '')"))
+    filled = [Rule(f.name, f"{quote(f.name)} IS NOT NULL") for f in schema if not f.nullable]
+    files = _with_delivery(check_files(spark, location, schema), path_depth(spark, location))
+    deliveries = _summarise(files)
+    rows = _sound_rows(deliveries, schema)
+    if rows is not None and (filled or rules):
+        files = _with_findings(files, _breaches(rows, [*filled, *rules]))
+        deliveries = _summarise(files)
+        rows = _sound_rows(deliveries, schema)
+
+    refused = files.where("fault IS NOT NULL").drop("path")
+    return Intake(
+        write_table(local_table(spark, [], schema) if rows is None else rows, folder, name),
+        deliveries.drop("path"),
+        write_table(refused, folder, f"{name}_refused_files"),
     )
+
+
+def _with_delivery(files: DataFrame, depth: int) -> DataFrame:
+    below_location = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{1,{depth + 1}}}"
+    last_name = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"
+    placed = files.withColumn("path", F.regexp_extract("file", below_location, 0))
+    return placed.withColumn("delivery", F.expr(f"regexp_replace({last_name}, '^[^=]*=', '')"))
+
+
+def _summarise(files: DataFrame) -> DataFrame:
     first_fault = "min(IF(fault IS NULL, NULL, struct(status, bad_column)))"
-    deliveries = hold(
+    return hold(
         files.groupBy("delivery", "path").agg(
             F.expr(f"coalesce({first_fault}.status, 'ok') AS status"),
             F.expr(f"{first_fault}.bad_column AS bad_column"),
@@ -49,12 +86,35 @@ def load_deliveries(
         )
     )
 
+
+def _sound_rows(deliveries: DataFrame, schema: StructType) -> DataFrame | None:
     sound = [literal_path(row.path) for row in deliveries.where("status = 'ok'").collect()]
-    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-    rows = reader.parquet(*sound) if sound else local_table(spark, [], schema)
-    refused = files.where("fault IS NOT NULL").drop("path")
-    return Intake(
-        write_table(rows, folder, name),
-        deliveries.drop("path"),
-        write_table(refused, folder, f"{name}_refused_files"),
+    reader = deliveries.sparkSession.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(*sound) if sound else None
+
+
+def _breaches(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The ``_FINDINGS`` of each file whose rows break a rule.
+
+    The filter reaches the scan, which so reads only the rules' columns, and skips the row groups
+    whose statistics show them to be sound.
+    """
+    is_broken = [f"NOT ({rule.condition})" for rule in rules]
+    tallies = ", ".join(
+        f"struct({text(rule.column)} AS name, {text(rule.condition)} AS rule, count_if({test}) AS n)"
+        for rule, test in zip(rules, is_broken, strict=True)
     )
+    by_file = rows.where(" OR ".join(is_broken)).groupBy(F.col("_metadata.file_path").alias("file"))
+    in_words = "transform(broken, b -> concat(b.rule, ' in ', b.n, ' of its rows'))"
+    return by_file.agg(F.expr(f"filter(array({tallies}), b -> b.n > 0) AS broken")).selectExpr(
+        "file",
+        "'broken_rule' AS status",
+        "broken[0].name AS bad_column",
+        f"concat('breaks ', array_join({in_words}, '; ')) AS fault",
+    )
+
+
+def _with_findings(files: DataFrame, findings: DataFrame) -> DataFrame:
+    later = hold(findings.select("file", F.struct(*_FINDINGS).alias("later")))
+    merged = {name: F.coalesce(f"later.{name}", name) for name in _FINDINGS}
+    return files.join(later, "file", "left").withColumns(merged).drop("later")

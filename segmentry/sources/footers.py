@@ -5,7 +5,7 @@ upon it. Here tasks read each file's footer, and no rows, to find both beforehan
 """
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from segmentry.scratch import hold, local_table
 from segmentry.sources.files import path_depth, read_tail
@@ -27,6 +27,7 @@ from segmentry.sources.listing import (
     input_files,
     list_files,
 )
+from segmentry.sources.stored_types import Declared, declared_types, misfits
 
 # Sending the code with the task lets it run on executors that lack this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,18 +40,6 @@ VERDICT_SCHEMA = "file string, status string, bad_column string, fault string, n
 _READER_THREADS = 32
 _USUAL_FOOTER_BYTES = 1 << 16
 
-# The other stored types that Spark reads as a declared type without any loss.
-_SMALL_INTEGERS = {"void", "tinyint", "uint8", "smallint"}
-_READABLE_AS = {
-    "smallint": _SMALL_INTEGERS,
-    "int": {*_SMALL_INTEGERS, "uint16"},
-    "bigint": {*_SMALL_INTEGERS, "uint16", "int", "uint32"},
-    "double": {*_SMALL_INTEGERS, "uint16", "int", "float"},
-    "string": {"binary"},
-    "date": {"void"},
-    "timestamp_ntz": {"timestamp", "date"},
-}
-
 
 class Verdict(NamedTuple):
     """What a file's footer shows; see ``check_files``."""
@@ -68,12 +57,14 @@ def check_files(spark: SparkSession, location: str, schema: StructType) -> DataF
     ``status`` is ``missing_column``, else ``wrong_type``, else ``ok``; or ``unreadable`` for a file
     that is no whole Parquet file. ``bad_column`` is the first declared column at fault, ``fault``
     says all in words, and ``n_rows`` is the footer's count. The order and case of names, further
-    columns and all-null columns do no harm, nor does a narrower type that Spark widens.
+    columns and all-null columns do no harm, nor does a narrower type that Spark widens. The same
+    holds within structs, arrays and maps, whose fields are named like ``owners.element.name``. A
+    name that is stored twice, in any case, counts as a wrong type.
 
     Files on a file system that Arrow cannot open from a task have their footers fetched through
     Spark's driver instead.
     """
-    return _check_files(spark, location, _types_of(schema))
+    return _check_files(spark, location, declared_types(schema))
 
 
 def first_fault(table: DataFrame, location: str) -> str | None:
@@ -85,7 +76,7 @@ def first_fault(table: DataFrame, location: str) -> str | None:
         if skipped := _skipped(files, depth):
             return f"has a file in a place where it would not be read (see {unquote(skipped[0])})"
         partitions = {key.lower() for file in files[:1] for key in folder_values(file, depth)}
-    declared = _types_of(field for field in table.schema if field.name.lower() not in partitions)
+    declared = declared_types(f for f in table.schema if f.name.lower() not in partitions)
 
     if len(files) <= MAX_FILES_WITHOUT_JOB:
         verdicts = [_judge_on_driver(spark, declared, file) for file in files]
@@ -104,7 +95,7 @@ def _skipped(files: list[str], depth: int) -> list[str]:
     return [file for file in files if folders_below(file, depth)]
 
 
-def _check_files(spark: SparkSession, location: str, declared: Mapping[str, str]) -> DataFrame:
+def _check_files(spark: SparkSession, location: str, declared: Declared) -> DataFrame:
     task = partial(_judge_in_task, declared, to_arrow_schema(StructType.fromDDL(VERDICT_SCHEMA)))
     verdicts = hold(list_files(spark, location).mapInArrow(task, VERDICT_SCHEMA))
 
@@ -115,7 +106,7 @@ def _check_files(spark: SparkSession, location: str, declared: Mapping[str, str]
 
 
 def _judge_in_task(
-    declared: Mapping[str, str], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+    declared: Declared, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def judge(file: str) -> Verdict:
         try:
@@ -132,7 +123,7 @@ def _judge_in_task(
         yield pa.RecordBatch.from_pylist(verdicts, schema)
 
 
-def _judge_on_driver(spark: SparkSession, declared: Mapping[str, str], file: str) -> Verdict:
+def _judge_on_driver(spark: SparkSession, declared: Declared, file: str) -> Verdict:
     return _judge(file, _footer(partial(read_tail, spark, unquote(file))), declared)
 
 
@@ -143,34 +134,18 @@ def _footer(read_last: Callable[[int], bytes]) -> bytes:
     return tail if needed <= len(tail) else read_last(needed)
 
 
-def _judge(file: str, footer: bytes, declared: Mapping[str, str]) -> Verdict:
+def _judge(file: str, footer: bytes, declared: Declared) -> Verdict:
     try:
-        metadata = pq.read_metadata(pa.BufferReader(footer))
+        # Spark reads its own 96-bit timestamps, which Arrow would show as nanoseconds.
+        parsed = pq.ParquetFile(pa.BufferReader(footer), coerce_int96_timestamp_unit="us")
     except (OSError, pa.ArrowException):
         return Verdict(file, "unreadable", fault="has no readable Parquet footer")
 
-    stored = {f.name.lower(): _type_name(f.type) for f in metadata.schema.to_arrow_schema()}
-    if lacking := [column for column in declared if column.lower() not in stored]:
+    found, n_rows = misfits(parsed.schema_arrow, declared), parsed.metadata.num_rows
+    if lacking := [misfit.field for misfit in found if not misfit.stored]:
         fault = f"lacks the columns: {', '.join(lacking)}"
-        return Verdict(file, "missing_column", lacking[0], fault, metadata.num_rows)
-    misfits = {
-        column: f"{column} as {stored[column.lower()]}, not {kind}"
-        for column, kind in declared.items()
-        if stored[column.lower()] not in {kind, *_READABLE_AS.get(kind, ())}
-    }
-    if misfits:
-        fault = f"holds {'; '.join(misfits.values())}"
-        return Verdict(file, "wrong_type", next(iter(misfits)), fault, metadata.num_rows)
-    return Verdict(file, "ok", n_rows=metadata.num_rows)
-
-
-def _type_name(stored: pa.DataType) -> str:
-    """Spark's name for a type, or Arrow's for one that Spark lacks."""
-    try:
-        return from_arrow_type(stored).simpleString()
-    except TypeError:
-        return str(stored)
-
-
-def _types_of(fields: Iterable[StructField]) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in fields}
+        return Verdict(file, "missing_column", lacking[0], fault, n_rows)
+    if found:
+        held = [f"{field} as {' and as '.join(stored)}, not {kind}" for field, kind, stored in found]
+        return Verdict(file, "wrong_type", found[0].field, f"holds {'; '.join(held)}", n_rows)
+    return Verdict(file, "ok", n_rows=n_rows)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from segmentry import cli
 from segmentry.plans.properties.imports import load_daily_feed
-from segmentry.sources.deliveries import load_deliveries
+from segmentry.sources.deliveries import Rule, load_deliveries
 from segmentry.sources.footers import MAX_FILES_WITHOUT_JOB, check_files
 from segmentry.sources.parquet import read_table
 from segmentry.sources.tables import load_table, table_path
@@ -146,3 +146,26 @@ def test_the_command_line_names_refused_files(spark, delivered, tmp_path, capsys
     cli.main(["load", "parquet", "rows", *arguments])
     assert "typed/bad.parquet" in capsys.readouterr().out
     assert read_table(spark, str(tmp_path), "rows").count() == 5
+
+
+@pytest.mark.usefixtures("any_size")
+def test_one_row_that_breaks_a_rule_refuses_its_delivery(spark, delivered, tmp_path):
+    gaps = pa.table({"id": [None, None, 7], "x": [0.5, 2.0, None]})
+    pq.write_table(gaps, f"{delivered}/day=a+b [1] 5%20/gaps.parquet")
+    schema, rules = "id bigint NOT NULL, x double", [Rule("x", "x < 1")]
+    intake = load_deliveries(spark, delivered, schema, str(tmp_path), "rows", rules)
+    assert_rows(intake.rows, [(1, 0.5), (1, 0.5), (2, None)])
+    expected = [
+        ("a+b [1] 5%20", "id", "breaks `id` IS NOT NULL in 2 of its rows; x < 1 in 1 of its rows"),
+        ("single.parquet", "x", "breaks x < 1 in 1 of its rows"),
+    ]
+    broken = intake.refused_files.where("status = 'broken_rule'")
+    assert_rows(broken.select("delivery", "bad_column", "fault"), expected)
+    assert intake.refused_files.count() == 7
+
+
+def test_the_command_line_takes_rules_that_may_refuse_all(spark, delivered, tmp_path, capsys):
+    arguments = ["--files", delivered, "--schema", SCHEMA, "--output", str(tmp_path)]
+    cli.main(["load", "parquet", "rows", *arguments, "--rule", "id", "id > 100"])
+    assert "breaks id > 100" in capsys.readouterr().out
+    assert read_table(spark, str(tmp_path), "rows").isEmpty()
