@@ -40,6 +40,15 @@ class OrdinalCoderModel(_HasSuffix, Model):
     def _transform(self, df: DataFrame) -> DataFrame:
         return OrdinalEncoder(self.tables).transform(df, self.settings.suffix)
 
+    def decode(self, df: DataFrame) -> DataFrame:
+        """Turn this model's codes back into levels."""
+        return OrdinalEncoder(self.tables).decode(df, self.settings.suffix)
+
+    def extended(self, df: DataFrame) -> "OrdinalCoderModel":
+        """A model with the same codes, followed by new ones for the values that only ``df`` has."""
+        dictionaries = OrdinalEncoder(self.tables).extended(df).dictionaries
+        return OrdinalCoderModel(dictionaries, suffix=self.settings.suffix)
+
 
 class RankCoder(_LevelLearner, _HasSuffix):
     """Learns each column's distinct values, among which later values are ranked."""
@@ -131,5 +140,11 @@ class MatrixCoderModel(_HasSuffix, Model):
     ranges = Setting("least and greatest finite value or code of each feature")
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        encoder = MatrixEncoder(OrdinalEncoder(self.tables), self.settings.ranges)
-        return encoder.transform(df, self.settings.suffix)
+        return self._encoder().transform(df, self.settings.suffix)
+
+    def coverage(self, df: DataFrame) -> DataFrame:
+        """The ``MatrixEncoder.coverage`` of rows that the earlier stages have prepared."""
+        return self._encoder().coverage(df)
+
+    def _encoder(self) -> MatrixEncoder:
+        return MatrixEncoder(OrdinalEncoder(self.tables), self.settings.ranges)

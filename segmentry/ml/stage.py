@@ -9,12 +9,12 @@ from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from segmentry.operators.columns import require_columns
 from segmentry.operators.filters import rows_to_fit
 from segmentry.session import concurrently
 from segmentry.sources.files import list_names, read_record, write_record
+from segmentry.sources.parquet import read_files, write_files
 
 _METADATA = "metadata/part-00000"
 _REQUIRED = object()
@@ -83,13 +83,14 @@ class _StageWriter(MLWriter):
         if list_names(spark, path):
             raise FileExistsError(f"{path} is not empty")
         tables = enumerate(stage.tables.values())
-        concurrently(spark, *[partial(df.write.parquet, f"{path}/table{i}") for i, df in tables])
+        writes = [partial(write_files, df, f"{path}/table{i}") for i, df in tables]
+        manifests = concurrently(spark, *writes)
         record = {
             "class": _class_name(type(stage)),
             "uid": stage.uid,
             "sparkVersion": spark.version,
             "paramMap": vars(stage.settings),
-            "tables": {name: table.schema.jsonValue() for name, table in stage.tables.items()},
+            "tables": dict(zip(stage.tables, manifests, strict=True)),
         }
         write_record(spark, f"{path}/{_METADATA}", record)
 
@@ -105,8 +106,8 @@ class _StageReader(MLReader):
         if record is None or record["class"] != _class_name(self._kind):
             raise FileNotFoundError(f"There is no complete {self._kind.__name__} at {path}")
         tables = {
-            name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/table{i}")
-            for i, (name, schema) in enumerate(record["tables"].items())
+            name: read_files(spark, f"{path}/table{i}", manifest)
+            for i, (name, manifest) in enumerate(record["tables"].items())
         }
         return self._kind(tables, **record["paramMap"])._resetUid(record["uid"])
 

@@ -5,7 +5,7 @@ from importlib import import_module
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import SparkSession
 
-from segmentry.sources.versions import current_version, write_version
+from segmentry.sources.versions import all_versions, current_version, write_version
 
 
 def save_model(spark: SparkSession, model: Transformer, folder: str) -> None:
@@ -18,8 +18,16 @@ def save_model(spark: SparkSession, model: Transformer, folder: str) -> None:
     write_version(spark, folder, model.save, record)
 
 
+def has_model(spark: SparkSession, folder: str) -> bool:
+    """Whether any save to the folder was completed."""
+    return any(version.record for version in all_versions(spark, folder))
+
+
 def load_model(spark: SparkSession, folder: str) -> Transformer:
-    """The last model that was saved completely, which transforms exactly as it did then."""
+    """The last model that was saved completely, which transforms exactly as it did then.
+
+    A model whose tables have since lost or gained files raises ``DamagedTableError``.
+    """
     path, record = current_version(spark, folder)
     return getattr(import_module(record["module"]), record["class"]).load(path)
 

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import NullType, NumericType, StringType, StructType
 
 from segmentry.functions.scalar import label_codes
 from segmentry.functions.sql_text import as_column, quote, text
@@ -46,7 +46,8 @@ class OrdinalEncoder:
         return self.known_sizes or {c: levels.count() for c, levels in self.dictionaries.items()}
 
     def transform(self, df: DataFrame, suffix: str = "") -> DataFrame:
-        """Code any table that has the columns."""
+        """Code any table that has the columns, in the levels' types or numbers for numbers."""
+        self._require_like_types(df)
         lookups, formulas = {}, {}
         for column, dictionary in self.dictionaries.items():
             if (code := _position_among_few(dictionary, column)) is None:
@@ -55,8 +56,28 @@ class OrdinalEncoder:
             formulas[column + suffix] = f"coalesce({code}, {UNKNOWN_CODE})"
         return with_formulas(join_lookups(df, lookups.values()), formulas).drop(*lookups)
 
+    def decode(self, df: DataFrame, suffix: str = "") -> DataFrame:
+        """Turn the codes that ``transform`` gave back into levels; an unknown code gives null."""
+        lookups, formulas = {}, {}
+        for number, (column, dictionary) in enumerate(self.dictionaries.items()):
+            formulas[column] = level = f"_level{number}"
+            lookups[level] = dictionary.toDF(level, column + suffix), [column + suffix]
+        return with_formulas(join_lookups(df, lookups.values()), formulas).drop(*lookups)
+
+    def extended(self, df: DataFrame) -> "OrdinalEncoder":
+        """An encoder that keeps every code, and gives a table's unseen values the next, ascending.
+
+        Rows that were coded earlier, and models trained on them, so stay valid. The table is read
+        once, and only distinct values are joined.
+        """
+        self._require_like_types(df)
+        found, sizes = fit_ordinal(df, list(self.dictionaries)).dictionaries, self.sizes()
+        steps = [partial(_appended, self.dictionaries[c], sizes[c], found[c], c) for c in found]
+        return OrdinalEncoder(dict(zip(found, concurrently(df.sparkSession, *steps), strict=True)))
+
     def ranking_also(self, df: DataFrame) -> "OrdinalEncoder":
         """An encoder that also codes a table's unseen values, by the number of smaller levels."""
+        self._require_like_types(df)
         steps = [partial(_with_unseen, levels, df, c) for c, levels in self.dictionaries.items()]
         extended = concurrently(df.sparkSession, *steps)
         return OrdinalEncoder(dict(zip(self.dictionaries, extended, strict=True)))
@@ -78,6 +99,16 @@ class OrdinalEncoder:
         )
         return encoded.withColumn(vector, _ml_vector("positions", length)) if vector else encoded
 
+    def _require_like_types(self, df: DataFrame) -> None:
+        """Spark would join 400 to both the levels '400' and '0400', and so repeat its row."""
+        given_fields = select_columns(df, list(self.dictionaries)).schema
+        for field, (column, levels) in zip(given_fields, self.dictionaries.items(), strict=True):
+            sides = field.dataType, levels.schema[column].dataType
+            are_numbers = all(isinstance(kind, NumericType) for kind in sides)
+            given, learned = (kind.simpleString() for kind in sides)
+            if given != learned and not are_numbers and NullType() not in sides:
+                raise ValueError(f"Column {column} is {given}, but its levels are {learned}")
+
 
 def fit_ordinal(df: DataFrame, columns: Sequence[str]) -> OrdinalEncoder:
     """Number the distinct values of all columns in one sort, which is distributed unless short.
@@ -164,6 +195,14 @@ def _position_among_few(dictionary: DataFrame, column: str) -> str | None:
     return f"try_element_at(map({listed}), {quote(column)})"
 
 
+def _appended(dictionary: DataFrame, size: int, found: DataFrame, column: str) -> DataFrame:
+    unseen = hold(found.join(dictionary.drop("_code"), column, "left_anti"))
+    if unseen.isEmpty():
+        return dictionary
+    numbered = number_rows(unseen, ["_code"], "_place")
+    return hold(dictionary.union(numbered.selectExpr(quote(column), f"_place - 1 + {size}")))
+
+
 def _with_unseen(dictionary: DataFrame, df: DataFrame, column: str) -> DataFrame:
     """An unseen value's place among all values, less that among the unseen, counts the levels."""
     values = select_columns(filter_not_null(df, [column]), [column]).distinct()

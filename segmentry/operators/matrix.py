@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from segmentry.functions.sql_text import finite, quote
-from segmentry.operators.columns import with_formulas
+from segmentry.functions.sql_text import double, finite, quote, text
+from segmentry.operators.columns import select_columns, with_formulas
 from segmentry.operators.encoding import UNKNOWN_CODE, OrdinalEncoder, fit_ordinal
 from segmentry.operators.missing import replace_infinite
 from segmentry.operators.scaling import Scaler
@@ -55,3 +55,29 @@ class MatrixEncoder:
             caps[column + suffix] = high
             scales[column + suffix] = (low, 1 if low in (None, high) else high - low)
         return Scaler(scales).transform(replace_infinite(coded, caps))
+
+    def coverage(self, df: DataFrame) -> DataFrame:
+        """Count, in one pass, each feature's values that lie outside of what was learned.
+
+        ``n_unseen`` are of an unknown level, or of a number that had no finite train value.
+        ``n_below`` and ``n_above`` lie beyond the train range, and may be scaled past 0 or 1.
+        """
+
+        def counts(column: str) -> str:
+            value = quote(column)
+            if column in self.codes.dictionaries:
+                is_unseen, below, above = f"{quote(f'{column}__code')} < 0", "false", "false"
+            else:
+                value = f"nanvl(double({value}), NULL)"
+                low, high = map(double, self.ranges[column])
+                is_unseen, below, above = f"{low} IS NULL", f"{value} < {low}", f"{value} > {high}"
+            return f"""struct(
+                {text(column)} AS column_name, count(*) AS n_rows,
+                count_if({value} IS NULL) AS n_missing,
+                count_if({value} IS NOT NULL AND {is_unseen}) AS n_unseen,
+                count_if({below}) AS n_below, count_if({above}) AS n_above
+            )"""
+
+        coded = self.codes.transform(select_columns(df, list(self.ranges)), "__code")
+        features = f"array({', '.join(map(counts, self.ranges))}) AS features"
+        return coded.selectExpr(features).selectExpr("inline(features)")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.scalar import cast_int, round_values
 from segmentry.functions.sql_text import quote
-from segmentry.ml.encoding import SparseOneHot
-from segmentry.ml.storage import load_model, save_model
+from segmentry.ml.encoding import OrdinalCoder, SparseOneHot
+from segmentry.ml.storage import has_model, load_model, save_model
 from segmentry.operators.columns import rename_columns
 from segmentry.operators.encoding import one_hot, ordinal_encode, rank_encode
 from segmentry.operators.filters import filter_not_null
@@ -38,6 +38,9 @@ CATEGORY_CODE_NAMES = {
     "yearbuilt": "year_cc",
 }
 
+# The categories whose levels grow with the tax roll.
+OPEN_CATEGORIES = ["censustractandblock", "propertyzoningdesc", "regionidzip"]
+
 
 @job
 def derive_property_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,13 +115,31 @@ def sparse_encode_properties(
 
     The train rows' levels, however many, are stored as ``one_hot_model`` and applied from there.
     """
-    columns = ["censustractandblock", "propertyzoningdesc", "regionidzip"]
+    columns = OPEN_CATEGORIES
     rows = assign_split(load_properties(spark, data_dir).select("id", *columns), "id", seed=123)
     model_folder = f"{output_folder(spark, output_dir)}/one_hot_model"
     save_model(spark, SparseOneHot(columns=columns, fit_on=IS_TRAIN).fit(rows), model_folder)
     return load_model(spark, model_folder).transform(rows).drop(*columns)
 
 
+@job
+def extend_stored_codes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Code every property's census block, zoning and zip code by codes that never change.
+
+    The first run learns the model ``code_book`` from the train rows. Every run appends the levels
+    that are new, and stores the longer book as the next version.
+    """
+    columns, book = OPEN_CATEGORIES, f"{output_folder(spark, output_dir)}/code_book"
+    rows = assign_split(load_properties(spark, data_dir).select("id", *columns), "id", seed=123)
+    if not has_model(spark, book):
+        coder = OrdinalCoder(columns=columns, fit_on=IS_TRAIN, suffix="_code")
+        save_model(spark, coder.fit(rows), book)
+    save_model(spark, load_model(spark, book).extended(rows), book)
+    return load_model(spark, book).transform(rows).drop(*columns)
+
+
 @job
 def standard_scale_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise property measures to the mean and spread of the train rows."""

@@ -128,3 +128,15 @@ SELECT id, split, list_sum(sizes)::bigint AS n_positions,
            AS positions
 FROM coded
 """
+
+# The train rows' levels come first, and the others after them.
+_LASTING_CODE = """coalesce((
+    SELECT code FROM (
+        SELECT {c} AS level,
+               row_number() OVER (ORDER BY NOT bool_or(split = 'train'), {c}) - 1 AS code
+        FROM t WHERE {c} IS NOT NULL GROUP BY {c}
+    ) WHERE level = roll.{c}), -1) AS {c}_code"""
+
+EXTEND_STORED_CODES = f"""{_WITH_SPLIT}
+SELECT id, split, {sql.each(_LASTING_CODE, _SPARSE)} FROM t roll
+"""

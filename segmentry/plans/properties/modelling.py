@@ -10,7 +10,7 @@ from segmentry.functions.scalar import cast_int
 from segmentry.ml.cleaning import GapFiller, Projection
 from segmentry.ml.encoding import MatrixCoder
 from segmentry.ml.stage import Stage
-from segmentry.ml.storage import load_model, save_model
+from segmentry.ml.storage import has_model, load_model, save_model
 from segmentry.operators.columns import drop_columns
 from segmentry.operators.encoding import add_indicators
 from segmentry.operators.matrix import MatrixEncoder
@@ -145,9 +145,7 @@ def features_from_sources(
 
 def prepare_tax_roll(spark: SparkSession, data_dir: str, model_folder: str) -> DataFrame:
     """The scaled features of every property with coordinates. No transaction is read."""
-    properties = located_properties(load_properties(spark, data_dir))
-    described = with_descriptions(properties, data_dir, USED_CODE_LISTS)
-    prepared = load_model(spark, model_folder).transform(described)
+    prepared = load_model(spark, model_folder).transform(_described_roll(spark, data_dir))
     return prepared.select("property_id", "parcelid", *FEATURES)
 
 
@@ -182,11 +180,25 @@ def apply_stored_preparation(
 ) -> DataFrame:
     """Store what the sold train rows teach as ``preparation``, and prepare the tax roll by it."""
     model_folder = f"{output_folder(spark, output_dir)}/preparation"
-    snapshot = acquire_property_snapshot(spark, data_dir, USED_CODE_LISTS)
-    save_model(spark, fit_preparation(snapshot), model_folder)
+    _store_preparation(spark, data_dir, model_folder)
     return prepare_tax_roll(spark, data_dir, model_folder)
 
 
+@job
+def audit_stored_preparation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count the tax roll's values that the stored ``preparation`` has not met.
+
+    Many of them call for a new fit. If none is stored yet, the sold train rows first teach one.
+    """
+    model_folder = f"{output_folder(spark, output_dir)}/preparation"
+    if not has_model(spark, model_folder):
+        _store_preparation(spark, data_dir, model_folder)
+    *earlier, coder = load_model(spark, model_folder).stages
+    return coder.coverage(PipelineModel(earlier).transform(_described_roll(spark, data_dir)))
+
+
 @job
 def prune_features_after_imputing(
     spark: SparkSession,
@@ -235,6 +247,16 @@ def prune_features_after_imputing(
     )
 
 
+def _store_preparation(spark: SparkSession, data_dir: str, model_folder: str) -> None:
+    snapshot = acquire_property_snapshot(spark, data_dir, USED_CODE_LISTS)
+    save_model(spark, fit_preparation(snapshot), model_folder)
+
+
+def _described_roll(spark: SparkSession, data_dir: str) -> DataFrame:
+    properties = located_properties(load_properties(spark, data_dir))
+    return with_descriptions(properties, data_dir, USED_CODE_LISTS)
+
+
 def _with_county_features(properties: DataFrame) -> DataFrame:
     return add_indicators(with_features(with_county(properties)), "county", COUNTY_INDICATORS)
 

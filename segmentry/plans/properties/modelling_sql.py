@@ -76,6 +76,19 @@ SELECT id AS property_id, parcelid, matrix.* EXCLUDE (transaction_id, split)
 FROM matrix JOIN properties_2017 ON id = transaction_id WHERE split = 'roll'
 """
 
+_GAPS = "'{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_missing"
+_OUTSIDE_RANGE = f"""SELECT {_GAPS}, count({{c}}) FILTER (low IS NULL) AS n_unseen,
+        count(*) FILTER ({{c}} < low) AS n_below, count(*) FILTER ({{c}} > high) AS n_above
+    FROM roll, (SELECT min({{c}}) low, max({{c}}) high FROM train_features WHERE isfinite({{c}}))"""
+_OUTSIDE_LEVELS = f"""SELECT {_GAPS}, count({{c}}) - count(level), 0, 0
+    FROM roll LEFT JOIN (SELECT DISTINCT {{c}} AS level FROM train_features) ON {{c}} = level"""
+
+AUDIT_STORED_PREPARATION = f"""{WITH_SALES}, {feature_steps(rows=_SALES_AND_ROLL)},
+roll AS (FROM features WHERE split = 'roll')
+{sql.each(_OUTSIDE_RANGE, [c for c in _FEATURES if c not in _CATEGORIES], " UNION ALL ")}
+UNION ALL {sql.each(_OUTSIDE_LEVELS, _CATEGORIES, " UNION ALL ")}
+"""
+
 _CARRIED = [
     c
     for c in dict.fromkeys([*SNAPSHOT_TYPES, *_FEATURES])

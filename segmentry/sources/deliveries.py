@@ -101,8 +101,8 @@ def _breaches(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     is_broken = [f"NOT ({rule.condition})" for rule in rules]
     tallies = ", ".join(
-        f"struct({text(rule.column)} AS name, {text(rule.condition)} AS rule, count_if({test}) AS n)"
-        for rule, test in zip(rules, is_broken, strict=True)
+        f"struct({text(column)} AS name, {text(condition)} AS rule, count_if({test}) AS n)"
+        for (column, condition), test in zip(rules, is_broken, strict=True)
     )
     by_file = rows.where(" OR ".join(is_broken)).groupBy(F.col("_metadata.file_path").alias("file"))
     in_words = "transform(broken, b -> concat(b.rule, ' in ', b.n, ' of its rows'))"

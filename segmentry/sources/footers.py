@@ -146,6 +146,6 @@ def _judge(file: str, footer: bytes, declared: Declared) -> Verdict:
         fault = f"lacks the columns: {', '.join(lacking)}"
         return Verdict(file, "missing_column", lacking[0], fault, n_rows)
     if found:
-        held = [f"{field} as {' and as '.join(stored)}, not {kind}" for field, kind, stored in found]
+        held = [f"{name} as {' and as '.join(stored)}, not {kind}" for name, kind, stored in found]
         return Verdict(file, "wrong_type", found[0].field, f"holds {'; '.join(held)}", n_rows)
     return Verdict(file, "ok", n_rows=n_rows)

@@ -1,6 +1,9 @@
 """Delivering a job's tables as Parquet."""
 
+import hashlib
 from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,9 +12,14 @@ from segmentry.functions.sql_text import quote
 from segmentry.operators.columns import split_xy
 from segmentry.scratch import new_folder
 from segmentry.session import concurrently
+from segmentry.sources.listing import input_files
 from segmentry.sources.versions import Version, current_version, write_version
 
 
+class DamagedTableError(OSError):
+    """A stored table no longer has exactly the files that were written, as after a partial copy."""
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a job delivers to: the one given, else a new one in the shared folder."""
     return output_dir or new_folder(spark, "output")
@@ -28,11 +36,10 @@ def write_table(
 
     With ``partition_by`` each value gets a subfolder that can be read on its own. Every task
     writes its own share of each value, so a dominant value never gathers in one task. ``notes``
-    are kept in the version's record, beside its schema.
+    are kept in the version's record, beside its manifest.
     """
-    spark, record = df.sparkSession, {**(notes or {}), "schema": df.schema.jsonValue()}
-    writer = df.write.partitionBy(*partition_by)
-    return read_version(spark, write_version(spark, f"{folder}/{name}", writer.parquet, record))
+    spark, write = df.sparkSession, partial(write_files, df, partition_by=partition_by)
+    return read_version(spark, write_version(spark, f"{folder}/{name}", write, dict(notes or {})))
 
 
 def write_features_and_target(df: DataFrame, target: str, key: str, folder: str, name: str) -> None:
@@ -52,5 +59,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_version(spark: SparkSession, version: Version) -> DataFrame:
     """A complete version with the types and column order it was given, even if it has no rows."""
-    schema = StructType.fromJson(version.record["schema"])
-    return spark.read.schema(schema).parquet(version.path).selectExpr(*map(quote, schema.names))
+    return read_files(spark, version.path, version.record)
+
+
+def write_files(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> dict[str, Any]:
+    """Write rows to a new folder, and give its manifest: the schema and a digest of the files."""
+    df.write.partitionBy(*partition_by).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    return {"schema": df.schema.jsonValue(), "files": _files_of(written)}
+
+
+def read_files(spark: SparkSession, path: str, manifest: Mapping[str, Any]) -> DataFrame:
+    """The rows of ``write_files``, wherever their folder has moved, unless files came or went."""
+    schema = StructType.fromJson(manifest["schema"])
+    rows = spark.read.schema(schema).parquet(path)
+    if (written := manifest.get("files")) and written != (found := _files_of(rows)):
+        raise DamagedTableError(
+            f"{path} has {found['count']} data files, not the {written['count']} that were written"
+        )
+    return rows.selectExpr(*map(quote, schema.names))
+
+
+def _files_of(rows: DataFrame) -> dict[str, Any]:
+    """Spark's file names are unique to a write, and a file that was cut short fails by itself."""
+    names = sorted(file.rpartition("/")[2] for file in input_files(rows))
+    return {"count": len(names), "digest": hashlib.sha256("/".join(names).encode()).hexdigest()}

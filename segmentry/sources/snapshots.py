@@ -3,11 +3,12 @@
 import hashlib
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.sources.parquet import read_version, write_table
+from segmentry.sources.parquet import DamagedTableError, read_version, write_table
 from segmentry.sources.versions import all_versions
 
 
@@ -36,12 +37,13 @@ def cached_source(
     """The snapshot ``<folder>/<name>``; ``build`` is called only if it cannot be reused.
 
     ``source`` says what the rows are made from, such as a query text or the stamp of another
-    snapshot. The latest version is reused if it is complete, has the same source and no refresh is
-    asked for. Otherwise a new version takes its place.
+    snapshot. The latest version is reused if it is complete, still has all its files, has the same
+    source and no refresh is asked for. Otherwise a new version takes its place.
     """
     latest = next(all_versions(spark, f"{folder}/{name}"), None)
     if latest and latest.record and latest.record.get("source") == source and not refresh:
-        return Snapshot(read_version(spark, latest), latest.record["stamp"])
+        with suppress(DamagedTableError):
+            return Snapshot(read_version(spark, latest), latest.record["stamp"])
 
     stamp = uuid.uuid4().hex
     notes = {"source": source, "stamp": stamp}

@@ -24,11 +24,11 @@ class Version(NamedTuple):
 
 
 def write_version(
-    spark: SparkSession, table: str, write: Callable[[str], None], record: dict[str, Any]
+    spark: SparkSession, table: str, write: Callable[[str], dict | None], record: dict[str, Any]
 ) -> Version:
-    """Let ``write`` fill the next version of the table in the folder ``table``."""
+    """Let ``write`` fill the next version in the folder ``table``, and add to its record."""
     path = f"{table}/v{max(_numbers(spark, table), default=0) + 1}"
-    write(path)
+    record = record | (write(path) or {})
     write_record(spark, f"{path}/{RECORD_NAME}", record)
     return Version(path, record)
 
