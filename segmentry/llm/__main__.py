@@ -9,6 +9,7 @@ from segmentry.session import build_session
 JOBS = {
     job.__name__: job
     for job in (
+        jobs.collapsed_documents,
         jobs.document_languages,
         jobs.document_licences,
         jobs.document_quality,
@@ -16,6 +17,8 @@ JOBS = {
         jobs.embedding_negatives,
         jobs.embedding_neighbours,
         jobs.exact_groups,
+        jobs.quality_documents,
+        jobs.quality_losses,
         jobs.shuffled_shards,
         jobs.simhash_groups,
         jobs.source_mix,
@@ -34,10 +37,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder of the source tables")
     parser.add_argument("--output", required=True, help="folder for everything that is stored")
     parser.add_argument("--labels", help="Parquet table of url and blocked, for the URL jobs")
+    parser.add_argument("--thresholds", help="JSON lines of thresholds, for the quality_ jobs")
     options = parser.parse_args(arguments)
     spark, job = build_session(), JOBS[options.job]
     given = {"output_dir": options.output} if job is jobs.stored_tokens else {}
     given |= {"labels": spark.read.parquet(options.labels)} if options.labels else {}
+    given |= {"thresholds": spark.read.json(options.thresholds)} if options.thresholds else {}
     result = job(spark, options.data, **given)
     result.write.parquet(f"{options.output}/results/{options.job}")
 

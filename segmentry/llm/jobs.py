@@ -1,5 +1,7 @@
 """Each corpus operator applied, with production settings, to a whole table of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,15 @@ from segmentry.llm.licences import scan_licences
 from segmentry.llm.mixing import cycling_weights, plan_mix
 from segmentry.llm.neighbours import nearest_neighbours
 from segmentry.llm.packing import pack_batches
-from segmentry.llm.periodic_runs import find_runs, strongest_run
-from segmentry.llm.quality import judge_quality
+from segmentry.llm.periodic_runs import collapse_runs, find_runs, strongest_run
+from segmentry.llm.quality import (
+    THRESHOLDS,
+    Threshold,
+    judge_quality,
+    keep_quality,
+    read_thresholds,
+    rule_losses,
+)
 from segmentry.llm.sharding import shuffle_into_shards
 from segmentry.llm.simhash import near_duplicates
 from segmentry.llm.texts import text_bytes
@@ -168,6 +177,25 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, base_failed, "kept", *judged.drop(*first, "kept").columns)
 
 
+def quality_losses(
+    spark: SparkSession, data_dir: str, thresholds: DataFrame | None = None
+) -> DataFrame:
+    """The documents and words that each source loses to each default or given threshold."""
+    return rule_losses(judge_quality(load(spark, data_dir), _thresholds(thresholds)), ["source"])
+
+
+def quality_documents(
+    spark: SparkSession, data_dir: str, thresholds: DataFrame | None = None
+) -> DataFrame:
+    """The documents that pass the default or the given thresholds."""
+    return keep_quality(load(spark, data_dir), _thresholds(thresholds))
+
+
+def collapsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, in their own layout, with each run cut down to its first period."""
+    return collapse_runs(load(spark, data_dir))
+
+
 def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``run_report`` of the documents."""
     return run_report(load(spark, data_dir))
@@ -197,5 +225,9 @@ def training_triplets(vectors: DataFrame) -> DataFrame:
     return mine_hard_negatives(vectors, F.col("vec_id") % ANCHOR_EVERY == 0)
 
 
+def _thresholds(table: DataFrame | None) -> Sequence[Threshold]:
+    return THRESHOLDS if table is None else read_thresholds(table)
+
+
 def _url_labels(pages: DataFrame, labels: DataFrame | None) -> DataFrame:
     return labels_from_words(pages, UNWANTED_WORDS) if labels is None else labels

@@ -68,6 +68,18 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
 FROM judged
 """
 
+QUALITY_LOSSES = f"""
+WITH broken AS (
+    SELECT source, unnest(IF(kept, [NULL], failed_rules)) AS rule, n_words AS words,
+           len(failed_rules) <= 1 AS is_alone
+    FROM ({DOCUMENT_QUALITY}) JOIN documents USING (doc_id)
+)
+SELECT source, rule, count(*) AS n_docs, sum(words)::BIGINT AS n_words,
+       count(*) FILTER (is_alone) AS n_docs_alone,
+       sum(IF(is_alone, words, 0))::BIGINT AS n_words_alone
+FROM broken GROUP BY source, rule
+"""
+
 # Reads the vectors from the table that is put in for {vectors}.
 TRAINING_TRIPLETS = """
 WITH usable AS (

@@ -24,14 +24,19 @@ RUN_TYPE = "struct<start: bigint, length: bigint, period: bigint>"
 _TEXT_BYTES_PER_STEP = 1 << 20
 _GRID_POINTS_PER_STEP = 1 << 18
 
+_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
-def find_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) -> DataFrame:
+
+def find_runs(
+    docs: DataFrame, min_repeats: int = 4, min_words: int = 6, keep_layout: bool = False
+) -> DataFrame:
     """Add the ``runs`` of each whole text, and the ``collapsed`` text, without any shuffle.
 
     A run is a stretch of words with smallest ``period`` q that no neighbouring word extends, and
     whose ``length`` is at least ``min_words`` and ``min_repeats`` times q. Runs may overlap or
     nest, and are listed by ``start``, in words from 0, and then by period. ``collapsed`` joins with
-    single spaces the words that lie in no run, or only in the first period of their runs.
+    single spaces the words that lie in no run, or only in the first period of their runs. With
+    ``keep_layout`` it is the text itself, less each other word and the white space before it.
 
     A null or empty text has no runs and collapses to the empty text. Memory grows with the longest
     text, by about 100 bytes a word. Repeated rows are treated alike, and no rows give no rows.
@@ -43,7 +48,8 @@ def find_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) -> Data
     @F.arrow_udf(f"struct<runs: array<{RUN_TYPE}>, collapsed: binary>")
     def scan(texts: pa.Array) -> pa.Array:
         steps = even_slices(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_PER_STEP)
-        return pa.concat_arrays([_scan(texts[step], min_repeats, min_words) for step in steps])
+        found = [_scan(texts[step], min_repeats, min_words, keep_layout) for step in steps]
+        return pa.concat_arrays(found)
 
     carried = Carried(docs)
     scanned = carried.rows.withColumn("_found", scan(text_bytes(carried["text"]))).withColumns(
@@ -52,6 +58,20 @@ def find_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) -> Data
     return carried.restore(scanned, ["runs", "collapsed"])
 
 
+def collapse_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) -> DataFrame:
+    """The same rows and columns, with every run of ``find_runs`` cut down to its first period.
+
+    Lines and paragraphs keep their layout, and a text without runs, be it null or empty, stays
+    exactly as it is. Very long texts, repeated rows and empty tables are treated as there.
+    """
+    carried = Carried(docs)
+    texts = carried.rows.withColumn("text", carried["text"])
+    found = find_runs(texts, min_repeats, min_words, keep_layout=True)
+    cleaned = F.when(F.col("text").isNotNull(), F.col("collapsed"))
+    place = carried.rows.columns[docs.columns.index("text")]
+    return carried.restore(found.withColumn(place, cleaned))
+
+
 def strongest_run(runs: Column | str) -> Column:
     """The run with the greatest exact length over period, the first on ties; null without runs."""
 
@@ -62,7 +82,7 @@ def strongest_run(runs: Column | str) -> Column:
     return F.aggregate(runs, F.lit(None).cast(RUN_TYPE), stronger)
 
 
-def _scan(texts: pa.Array, min_repeats: int, min_words: int) -> pa.Array:
+def _scan(texts: pa.Array, min_repeats: int, min_words: int, keep_layout: bool) -> pa.Array:
     """Search several texts as one sequence, in which each ends with a symbol of its own."""
     pieces = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
     is_word = pc.not_equal(pieces.values, "")
@@ -78,11 +98,29 @@ def _scan(texts: pa.Array, min_repeats: int, min_words: int) -> pa.Array:
     runs = pa.record_batch(fields).to_struct_array()
 
     opened, closed = (np.bincount(at, minlength=len(symbols)) for at in (starts + periods, ends))
-    kept = np.flatnonzero(np.delete(np.cumsum(opened - closed), borders[1:] - 1) == 0)
+    is_kept = np.delete(np.cumsum(opened - closed), borders[1:] - 1) == 0
+    collapsed = _cut_out(texts, is_kept) if keep_layout else _join_words(words, sizes, is_kept)
+    found = [pa.ListArray.from_arrays(first_runs, runs), collapsed]
+    return pa.StructArray.from_arrays(found, ["runs", "collapsed"])
+
+
+def _join_words(words: pa.Array, sizes: np.ndarray, is_kept: np.ndarray) -> pa.Array:
+    kept = np.flatnonzero(is_kept)
     first_kept = np.searchsorted(kept, np.append(0, sizes.cumsum()))
     kept_words = pa.ListArray.from_arrays(first_kept, words.view(pa.binary()).take(kept))
-    found = [pa.ListArray.from_arrays(first_runs, runs), pc.binary_join(kept_words, b" ")]
-    return pa.StructArray.from_arrays(found, ["runs", "collapsed"])
+    return pc.binary_join(kept_words, b" ")
+
+
+def _cut_out(texts: pa.Array, is_kept: np.ndarray) -> pa.Array:
+    """A cut starts where the word before ends. A text's first word is kept, so no cut leaves it."""
+    content = np.frombuffer(b" ".join([*texts.to_pylist(), b""]), np.uint8)
+    text_ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1) - 1
+    is_space = _IS_SPACE[content]
+    word_ends = np.flatnonzero(~is_space[:-1] & is_space[1:]) + 1
+    widths = np.diff(word_ends, prepend=0, append=len(content))
+    stays = np.repeat(np.append(is_kept, True), widths)
+    spans = map(slice, np.append(0, text_ends[:-1] + 1), text_ends)
+    return pa.array([content[span][stays[span]].tobytes() for span in spans], pa.binary())
 
 
 def _runs(

@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.predicates import any_of
+from segmentry.functions.sql_text import quote
 from segmentry.llm.rows import Carried
 from segmentry.llm.texts import WORD
 
 WINDOW_WORDS = 3
 
+# Every threshold becomes a part of the query plan.
+MAX_THRESHOLDS = 1_000
+
 # What is counted in a text. A line lies between line feeds, and counts only if it has a word.
 COUNTS = {
     "n_words": "words",
@@ -42,13 +46,18 @@ STOP_WORDS = (
 
 
 class Threshold(NamedTuple):
-    """Bounds, both included, on one of the ``COUNTS`` or on its ratio to the count ``per``."""
+    """Bounds, both included, on one of the ``COUNTS`` or on its ratio to the count ``per``.
+
+    With ``applies_to``, a SQL condition on a document's own columns, they bind only where it is
+    true, so that one table can hold other bounds for each language or source.
+    """
 
     name: str
     count: str
     per: str | None = None
     at_least: float | None = None
     at_most: float | None = None
+    applies_to: str | None = None
 
 
 THRESHOLDS = (
@@ -65,6 +74,14 @@ THRESHOLDS = (
 )
 
 
+def read_thresholds(table: DataFrame) -> list[Threshold]:
+    """The rows of a table whose columns are named like a ``Threshold``'s, ordered by name."""
+    rows = table.take(MAX_THRESHOLDS + 1)
+    if len(rows) > MAX_THRESHOLDS:
+        raise ValueError(f"A threshold table has at most {MAX_THRESHOLDS} rows")
+    return sorted((Threshold(**row.asDict()) for row in rows), key=lambda rule: rule.name)
+
+
 def judge_quality(
     docs: DataFrame,
     thresholds: Sequence[Threshold] = THRESHOLDS,
@@ -77,13 +94,8 @@ def judge_quality(
     rows are judged alike, and no rows give no rows. Other columns pass through, null or not, unless
     a result column of the same name replaces them.
     """
-    carried = Carried(docs)
-    # Spark copies a projected expression into every rule and later filter, but not a generated one.
-    counted = carried.rows.select("*", F.inline(F.array(_counts(carried["text"], stop_words))))
-    names = [F.when(_is_broken(threshold), threshold.name) for threshold in thresholds]
-    failed = F.array_compact(F.array(*names).cast("array<string>"))
-    judged = counted.withColumns({"failed_rules": failed, "kept": F.size(failed) == 0})
-    return carried.restore(judged, [*COUNTS, "failed_rules", "kept"])
+    judged = _judged(docs, thresholds, stop_words)
+    return Carried(docs).restore(judged, [*COUNTS, "failed_rules", "kept"])
 
 
 def keep_quality(
@@ -92,9 +104,46 @@ def keep_quality(
     stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
+    return Carried(docs).restore(_judged(docs, thresholds, stop_words).where("kept"))
+
+
+def rule_losses(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What each ``rule`` costs each group of the rows of ``judge_quality``, for tuning its bounds.
+
+    ``n_docs`` and ``n_words`` count the documents that break it, and ``n_docs_alone`` and
+    ``n_words_alone`` those that would be kept without it. The null rule stands for the kept
+    documents. Null is a group like any other, repeated rows count each time, and a rule that no
+    document breaks has no row. Only partial sums are shuffled.
+    """
+    broken = judged.selectExpr(
+        *map(quote, by),
+        "explode_outer(failed_rules) AS _rule",
+        "n_words AS _words",
+        "size(failed_rules) <= 1 AS _is_alone",
+    )
+    return broken.groupBy(*map(quote, by), F.col("_rule").alias("rule")).agg(
+        F.expr("count(*) AS n_docs"),
+        F.expr("sum(_words) AS n_words"),
+        F.expr("count_if(_is_alone) AS n_docs_alone"),
+        F.expr("sum(IF(_is_alone, _words, 0)) AS n_words_alone"),
+    )
+
+
+def _judged(
+    docs: DataFrame, thresholds: Sequence[Threshold], stop_words: Sequence[str]
+) -> DataFrame:
+    """The ``Carried`` rows of the documents, with the results of ``judge_quality``."""
     carried = Carried(docs)
-    judged = judge_quality(carried.rows.withColumn("text", carried["text"]), thresholds, stop_words)
-    return carried.restore(judged.where("kept"))
+    scopes = {f"_applies{i}": rule.applies_to or "true" for i, rule in enumerate(thresholds)}
+    scoped = docs.selectExpr("*", *scopes.values()).toDF(*carried.rows.columns, *scopes)
+    # Spark copies a projected expression into every rule and later filter, but not a generated one.
+    counted = scoped.select("*", F.inline(F.array(_counts(carried["text"], stop_words))))
+    names = [
+        F.when(F.col(scope) & _is_broken(rule), rule.name)
+        for scope, rule in zip(scopes, thresholds, strict=True)
+    ]
+    failed = F.array_distinct(F.array_compact(F.array(*names).cast("array<string>")))
+    return counted.withColumns({"failed_rules": failed, "kept": F.size(failed) == 0})
 
 
 def _is_broken(threshold: Threshold) -> Column:

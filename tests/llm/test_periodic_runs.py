@@ -1,6 +1,7 @@
 """Longest common extensions and periodic runs against brute force."""
 
 import random
+import re
 from itertools import permutations
 from os.path import commonprefix
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from segmentry.llm import jobs
 from segmentry.llm.difference_cover import COVER, MODULUS, ExtensionIndex
-from segmentry.llm.periodic_runs import find_runs
+from segmentry.llm.periodic_runs import collapse_runs, find_runs
 from tests.llm.corpora import LONG_TEXT
 from tests.llm.plain_runs import plain_collapsed, plain_report, plain_runs, words_of
 from tests.support import assert_rows, plan_of
@@ -94,3 +95,31 @@ def test_the_job_matches_brute_force(spark, sample_dir):
     docs = jobs.load(spark, sample_dir).collect()
     expected = [(row.doc_id, *plain_report(words_of(row.text))) for row in docs]
     assert_rows(jobs.document_runs(spark, sample_dir), expected)
+
+
+def without_repeats(text):
+    runs = plain_runs(words_of(text))
+    dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+    pieces = re.findall(r"\s*\S+|\s+", text or "", re.ASCII)
+    return text and "".join(piece for i, piece in enumerate(pieces) if i not in dropped)
+
+
+@pytest.mark.parametrize("step", [1 << 20, 90])
+def test_collapsing_keeps_the_layout(documents, monkeypatch, step):
+    monkeypatch.setattr("segmentry.llm.periodic_runs._TEXT_BYTES_PER_STEP", step)
+    texts = [None, "", " \n", *["\n " * (i % 3) + repetitive(i)[: -1 - i % 2] for i in range(200)]]
+    docs = documents([(i, text, "en", None) for i, text in enumerate(texts)])
+    expected = [(i, without_repeats(text), "en", None) for i, text in enumerate(texts)]
+    assert_rows(collapse_runs(docs), expected)
+
+
+def test_collapsing_changes_nothing_but_the_runs(documents, odd_docs):
+    looping = "Title\n\n  Start." + " Buy now!" * 200_000 + "\n\nEnd\tof it.\n"
+    collapsed = collapse_runs(documents([(1, looping, None, None)] * 2))
+    assert_rows(collapsed, [(1, "Title\n\n  Start. Buy now!\n\nEnd\tof it.\n", None, None)] * 2)
+
+    docs = odd_docs.drop("tags").withColumns({"runs": F.lit(1), "collapsed": F.lit("mine")})
+    cleaned = collapse_runs(docs)
+    assert cleaned.dtypes == docs.dtypes and "Exchange" not in plan_of(cleaned)
+    assert_rows(cleaned.drop("text"), docs.drop("text").collect())
+    assert collapse_runs(docs.limit(0)).collect() == []

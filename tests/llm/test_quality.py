@@ -1,5 +1,6 @@
 """The quality rules against plain Python and against their SQL."""
 
+import json
 import random
 import re
 import unicodedata
@@ -9,8 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmentry.llm import jobs
-from segmentry.llm.jobs_sql import DOCUMENT_QUALITY
-from segmentry.llm.quality import COUNTS, STOP_WORDS, Threshold, judge_quality, keep_quality
+from segmentry.llm.__main__ import main
+from segmentry.llm.jobs_sql import DOCUMENT_QUALITY, QUALITY_LOSSES
+from segmentry.llm.quality import (
+    COUNTS,
+    STOP_WORDS,
+    Threshold,
+    judge_quality,
+    keep_quality,
+    rule_losses,
+)
 from tests.llm.corpora import ODD_DOCUMENTS, prose
 from tests.support import assert_matches_sql, assert_rows, column_of, plan_of
 
@@ -116,3 +125,45 @@ def test_the_verdicts_agree_with_the_labels(spark, sample_dir):
     )
     agrees = F.expr("avg(int(kept = (quality = 1)))")
     assert labelled.where("NOT base_failed").agg(agrees).first()[0] > 0.97
+
+
+def test_a_threshold_binds_only_where_it_applies(documents):
+    rules = [
+        Threshold("length", "n_words", at_least=3, applies_to="lang = 'en'"),
+        Threshold("length", "n_words", at_least=2, applies_to="kept = 'mine'"),
+    ]
+    rows = [(0, "a b", "en", None), (1, "a b", "de", None), (2, "a b", None, None)]
+    docs = documents([*rows, (3, None, "en", None)]).withColumn("kept", F.lit("mine"))
+    failed = column_of(judge_quality(docs, rules), "failed_rules", "doc_id")
+    assert failed == [["length"], [], [], ["length"]]
+    assert_rows(keep_quality(docs, rules), [(*row, "mine") for row in rows[1:]])
+
+
+def test_losses_tell_what_only_one_rule_removes(documents):
+    rules = [Threshold("short", "n_words", at_least=2), Threshold("signs", "n_symbols", at_most=0)]
+    texts = [("a b c", "x"), ("#", "x"), ("# b", "x"), ("# b", "x"), (None, None)]
+    judged = judge_quality(documents([(0, text, None, source) for text, source in texts]), rules)
+    expected = [
+        ("x", None, 1, 3, 1, 3),
+        ("x", "short", 1, 1, 0, 0),
+        ("x", "signs", 3, 5, 2, 4),
+        (None, "short", 1, 0, 1, 0),
+    ]
+    assert_rows(rule_losses(judged, ["source"]), expected)
+    assert rule_losses(judged.limit(0)).collect() == []
+
+
+def test_the_losses_match_their_sql(spark, sample_dir):
+    losses = jobs.quality_losses(spark, sample_dir)
+    assert_matches_sql(losses, sample_dir, QUALITY_LOSSES, ["documents"])
+
+
+def test_the_command_line_takes_a_threshold_table(spark, sample_dir, tmp_path):
+    rule = {"name": "length", "count": "n_words", "at_least": 200, "applies_to": "lang = 'en'"}
+    (tmp_path / "rules.json").write_text(json.dumps(rule))
+    folders = ["--data", sample_dir, "--output", str(tmp_path)]
+    main(["quality_documents", *folders, "--thresholds", f"{tmp_path}/rules.json"])
+    docs = jobs.load(spark, sample_dir).collect()
+    expected = [row for row in docs if row.lang != "en" or plain_counts(row.text)[0] >= 200]
+    assert len(expected) < len(docs)
+    assert_rows(spark.read.parquet(f"{tmp_path}/results/quality_documents"), expected)
