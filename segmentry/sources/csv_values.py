@@ -62,9 +62,15 @@ def parsed(field: str, kind: DataType) -> str:
     if name == "string":
         return f"try_validate_utf8({field})"
     if isinstance(kind, IntegralType):
-        without_zeros = f"regexp_replace({field}, {text(r'\.0*\s*\z')}, '')"
-        # A cast that fails costs the JVM an exception, so the zeros go before it is tried.
-        return f"try_cast(IF(contains({field}, '.'), {without_zeros}, {field}) AS {name})"
+        # A cast that fails costs the JVM an exception, so no text with a point reaches it. The
+        # usual single zero is cut off without the pattern, which costs more than the cast.
+        zeros = text(r"\.0*\s*\z")
+        digits = (
+            f"CASE WHEN endswith({field}, '.0') THEN left({field}, octet_length({field}) - 2)"
+            f" WHEN NOT contains({field}, '.') THEN {field}"
+            f" WHEN {field} RLIKE {zeros} THEN regexp_replace({field}, {zeros}, '') END"
+        )
+        return f"try_cast({digits} AS {name})"
     cast, form = f"try_cast({field} AS {name})", _DECLARED_FORMS.get(name)
     if name in ("float", "double"):
         # Only Java's type suffixes and hexadecimals need the pattern, which costs more than a cast.
